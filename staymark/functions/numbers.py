@@ -22,3 +22,8 @@ def ceil_div(dividend: Column, divisor: Column | int) -> Column:
 def sum_where(condition: Column, value: str) -> Column:
     """Aggregate: the sum of ``value`` over the rows that meet ``condition``, 0 if none do."""
     return or_zero(F.sum(F.when(condition, F.col(value))))
+
+
+def as_percent(share: str) -> Column:
+    """A share as the nearest whole percentage."""
+    return F.round(F.col(share) * 100).cast("int")

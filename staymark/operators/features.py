@@ -51,9 +51,7 @@ def term_features(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return members.select("member_id", features.alias("features"))
 
 
-def member_features(
-    bundle: Bundle, vocabulary: Vocabulary, end: Column | None = None
-) -> DataFrame:
+def member_features(bundle: Bundle, vocabulary: Vocabulary, end: Column | None = None) -> DataFrame:
     """Each label row with the activity features as columns and the term features as a map."""
     counts = count_terms(term_mentions(bundle.web_visits, bundle.claims))
     terms = term_features(counts, vocabulary)
@@ -70,12 +68,12 @@ def to_vectors(members: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return members.withColumn("features", F.map_concat(activity, terms)).drop(*ACTIVITY_FEATURES)
 
 
-def feature_vectors(bundle: Bundle, vocabulary: Vocabulary) -> DataFrame:
+def feature_vectors(bundle: Bundle, vocabulary: Vocabulary, end: Column | None = None) -> DataFrame:
     """Each label row with its complete model input as ``features``.
 
     The id, signup date, outreach flag and target stay beside the map and never enter it.
     """
-    return to_vectors(member_features(bundle, vocabulary), vocabulary)
+    return to_vectors(member_features(bundle, vocabulary, end), vocabulary)
 
 
 def to_wide(members: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -96,6 +94,5 @@ def to_long(vectors: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ()
     cells = vectors.select(
         "member_id", *keep, F.explode_outer("features").alias("position", "feature_value")
     )
-    names = vocabulary.feature_table(vectors.sparkSession)
-    non_zero = cells.where(F.col("feature_value") != 0).join(names, "position")
+    non_zero = vocabulary.with_names(cells.where(F.col("feature_value") != 0))
     return non_zero.select("member_id", "feature", "feature_value", *keep)

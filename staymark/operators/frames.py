@@ -1,6 +1,6 @@
 """General DataFrame helpers, including the size checks around collects and broadcasts."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import Any
@@ -33,6 +33,12 @@ def stacked(rows: Iterable[Sequence[Column]]) -> Column:
     return F.inline(F.array(*[F.struct(*columns) for columns in rows]))
 
 
+def matching_names(conditions: Mapping[str, Column]) -> Column:
+    """A generator that gives one row for each condition that holds, with that condition's name."""
+    names = [F.when(condition, name) for name, condition in conditions.items()]
+    return F.explode(F.array_compact(F.array(*names)))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) -> DataFrame:
     """A few Python rows as a table that is read without starting Python workers."""
     schema = StructType.fromDDL(ddl)
@@ -49,15 +55,20 @@ def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Join narrow ``table``, unique on ``on``, to ``rows`` in which one key may dominate.
+    """Join ``table`` to ``rows`` in which one key may dominate.
 
     The table is counted and broadcast if it is small. Otherwise it is replicated over salts, and
     each row picks a salt from its ``spread_by`` column, which splits a hot key over many tasks.
     """
     table = materialize(table)
-    if table.count() <= MAX_BROADCAST_ROWS:
+    if table.count() <= max_broadcast_rows:
         return rows.join(F.broadcast(table), list(on), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))

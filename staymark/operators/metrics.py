@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymark.functions.numbers import or_zero
-from staymark.operators.frames import named, stacked
+from staymark.operators.frames import named
 from staymark.operators.running import running_totals
 
 DEFAULT_THRESHOLD = 0.5
@@ -20,6 +20,14 @@ def is_flagged(threshold: float | Column = DEFAULT_THRESHOLD, score: str = "scor
     return F.col(score) >= threshold
 
 
+def list_outcome(threshold: float) -> list[Column]:
+    """Aggregates: how many members a threshold lists, and the share of them who churned."""
+    listed = is_flagged(threshold)
+    return named(
+        outreach_size=F.count_if(listed), observed_precision=F.avg(F.when(listed, F.col("churn")))
+    )
+
+
 def score_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``positives`` and ``negatives`` at each distinct score; a large tie collapses map-side."""
     return scored.groupBy(*by, "score").agg(

@@ -88,12 +88,12 @@ def rank_configurations(
     return cutoffs.withColumn("rank", F.row_number().over(standing).cast("long"))
 
 
-def winners(leaderboard: DataFrame) -> list[Row]:
-    """The first-ranked row of a leaderboard, one for each recall floor."""
-    rows = leaderboard.where(F.col("rank") == 1).collect()
+def leaders(leaderboard: DataFrame, places: int = 1) -> list[Row]:
+    """The rows in a leaderboard's first places, best first. Having none is an error."""
+    rows = leaderboard.where(F.col("rank") <= places).collect()
     if not rows:
         raise ValueError("the sweep holds no configuration to choose from")
-    return rows
+    return sorted(rows, key=lambda row: row["rank"])
 
 
 def outreach_list(scores: DataFrame, threshold: float) -> DataFrame:

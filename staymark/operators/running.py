@@ -17,6 +17,14 @@ from staymark.sources.workspace import materialize
 Order = Sequence[Column | str]
 
 
+def range_slices(rows: DataFrame, order: Order) -> DataFrame:
+    """Add ``_slice``, which rises with ``order`` and splits the rows into task-sized parts.
+
+    Spark samples range bounds anew on every evaluation, so the result is pinned in storage.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+
+
 def running_totals(
     rows: DataFrame, order: Order, sums: Mapping[str, Column], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -24,12 +32,7 @@ def running_totals(
 
     ``order`` should leave no ties within a group, and the ``by`` columns must not be null.
     """
-    # Range bounds are sampled anew on every evaluation, so slice numbers are pinned in storage.
-    sliced = materialize(
-        rows.repartitionByRange(*by, *order).withColumns(
-            {"_slice": F.spark_partition_id(), "_everyone": F.lit(True)}
-        )
-    )
+    sliced = range_slices(rows.withColumn("_everyone", F.lit(True)), [*by, *order])
     group = list(by) or ["_everyone"]
     offsets = _slice_offsets(sliced, group, sums)
     so_far = (

@@ -104,9 +104,13 @@ class Vocabulary:
         return {feature.name: position for position, feature in enumerate(self.features)}
 
     def feature_table(self, spark: SparkSession) -> DataFrame:
-        """``(position, feature, block)``, marked for broadcast."""
+        """``(position, feature, block)`` of every feature."""
         rows = [(position, item.name, item.block) for position, item in enumerate(self.features)]
-        return F.broadcast(small_table(spark, rows, "position int, feature string, block string"))
+        return small_table(spark, rows, "position int, feature string, block string")
+
+    def with_names(self, cells: DataFrame) -> DataFrame:
+        """Add the ``feature`` and ``block`` that each row's ``position`` stands for."""
+        return cells.join(F.broadcast(self.feature_table(cells.sparkSession)), "position")
 
     def term_table(self, spark: SparkSession) -> DataFrame:
         """Each term's number, count column and feature positions, marked for broadcast."""

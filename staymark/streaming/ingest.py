@@ -1,0 +1,98 @@
+"""The streaming job that loads CSV deliveries into the typed tables."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from staymark.operators import deliveries
+from staymark.operators.deliveries import LINE_KEY
+from staymark.operators.frames import concurrently, union_all
+from staymark.sources.schemas import CSV_NAMES
+from staymark.sources.stored import StoredTable
+from staymark.sources.workspace import materialize, output_folder
+from staymark.streaming.runner import applied, is_due, read_stream, run_stream
+
+_FILE_KEY = ["drop_id", "file_name"]
+
+
+def stream_csv_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    poll_interval: str | None = None,
+) -> DataFrame:
+    """Load arriving CSV lines exactly once into eight typed tables; return the ledger per file."""
+    folder = f"{output_folder(spark, output_dir)}/csv_ingest"
+    lines = deliveries.lines_of(read_stream(spark, data_dir, "csv_lines"), list(CSV_NAMES))
+    loader = DeliveryLoader(spark, folder)
+    run_stream(lines, loader, folder, poll_interval)
+    return loader.ledger.read()
+
+
+class DeliveryLoader:
+    """A batch handler for delivered lines.
+
+    Every arrival leaves a receipt, by which a repeat is recognised however late it comes. Receipts
+    are committed after the typed tables, so a replayed batch sees the same lines as new.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.tables = {name: StoredTable(spark, f"{folder}/{name}") for name in CSV_NAMES}
+        self.quarantine = StoredTable(spark, f"{folder}/quarantine")
+        self.ledger = StoredTable(spark, f"{folder}/ledger", key=_FILE_KEY)
+        self._receipts = StoredTable(spark, f"{folder}/receipts", partition_by=["drop_id"])
+
+    def __call__(self, lines: DataFrame, batch_id: int) -> None:
+        if is_due(self._receipts, batch_id):
+            self._load(lines, batch_id)
+        if is_due(self.ledger, batch_id):
+            receipts = self._receipts_of(self._receipts.read_last_write())
+            self.ledger.upsert(_ledger(receipts), applied(batch_id))
+
+    def _load(self, lines: DataFrame, batch_id: int) -> None:
+        arrivals = lines.groupBy(*lines.columns).agg(F.count("*").alias("copies"))
+        arrivals = materialize(self._mark_repeats(arrivals, lines))
+        is_record = ~F.col("is_repeat") & ~deliveries.is_skipped()
+        parsed = materialize(deliveries.parse_lines(arrivals.where(is_record), list(CSV_NAMES)))
+
+        outputs = [(table, deliveries.accepted(parsed, name)) for name, table in self.tables.items()]
+        outputs.append((self.quarantine, deliveries.rejected(parsed)))
+        concurrently(
+            lines.sparkSession,
+            [partial(t.append, rows, applied(batch_id)) for t, rows in outputs if is_due(t, batch_id)],
+        )
+
+        passed_over = F.when(F.col("is_repeat"), "repeated").otherwise("skipped")
+        judged = F.when(F.col("reason").isNull(), "loaded").otherwise("rejected")
+        receipts = union_all(
+            [
+                arrivals.where(~is_record).withColumn("outcome", passed_over),
+                parsed.withColumn("outcome", judged),
+            ]
+        ).select(*LINE_KEY, "copies", "outcome", "member_id")
+        self._receipts.compact().append(receipts, applied(batch_id))
+
+    def _mark_repeats(self, arrivals: DataFrame, lines: DataFrame) -> DataFrame:
+        if not self._receipts.exists:
+            return arrivals.withColumn("is_repeat", F.lit(False))
+        firsts = self._receipts_of(lines).where(F.col("outcome") != "repeated")
+        seen = firsts.select(*LINE_KEY, F.lit(True).alias("is_repeat"))
+        return arrivals.join(seen, list(LINE_KEY), "left").fillna(False, "is_repeat")
+
+    def _receipts_of(self, rows: DataFrame) -> DataFrame:
+        """The receipts of the deliveries that ``rows`` belong to; no others are read."""
+        return self._receipts.read().where(F.col("drop_id").isin(deliveries.drop_ids(rows)))
+
+
+def _ledger(receipts: DataFrame) -> DataFrame:
+    outcome = F.col("outcome")
+    return receipts.groupBy(*_FILE_KEY).agg(
+        F.sum("copies").alias("received_rows"),
+        (F.sum("copies") - F.count_if(outcome != "repeated")).alias("repeated_rows"),
+        *[
+            F.count_if(outcome == name).alias(f"{name}_lines")
+            for name in ("skipped", "rejected", "loaded")
+        ],
+        F.count_distinct(F.when(outcome == "loaded", F.col("member_id"))).alias("members"),
+    )

@@ -1,0 +1,52 @@
+"""Lapses in app use, kept exact while late sessions withdraw, split or close them."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from staymark.functions.times import epoch_micros, event_date
+from staymark.sources.stored import StoredTable
+from staymark.streaming.runner import applied, is_due
+from staymark.streaming.tallies import Tallies
+
+LAPSE_HOURS = 336
+_LAPSE_MICROS = LAPSE_HOURS * 3600 * 10**6
+
+
+class LapseAlerts:
+    """A batch handler for ``(member_id, event_ts)`` sessions.
+
+    A lapse is longer than a day, so each member's first and last session of each day are all the
+    state needed. The clock is the latest session of any member.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.current = StoredTable(spark, f"{folder}/current", key=["member_id"])
+        self._days = Tallies(spark, f"{folder}/tallies")
+
+    def __call__(self, sessions: DataFrame, batch_id: int) -> None:
+        if not is_due(self.current, batch_id):
+            return
+        arrived = self._days.add(sessions.withColumn("day", event_date()), batch_id)
+        earlier_clock = self.current.notes.get("clock")
+        last_micros = epoch_micros("last_ts")
+        clock = arrived.agg(F.greatest(F.max(last_micros), F.lit(earlier_clock))).first()[0]
+
+        affected = arrived.select("member_id")
+        if earlier_clock is not None:
+            # Silent members lapse without any row of their own, as the clock passes them.
+            came_due = (last_micros + _LAPSE_MICROS).between(earlier_clock + 1, clock)
+            affected = affected.union(self._days.table.read().where(came_due).select("member_id"))
+        alerts = _lapses(self._days.of(affected), clock)
+        self.current.upsert(alerts, {**applied(batch_id), "clock": clock}, withdrawn=affected)
+
+
+def _lapses(days: DataFrame, clock: int | None) -> DataFrame:
+    next_session = F.lead("first_ts").over(Window.partitionBy("member_id").orderBy("day"))
+    pauses = days.select(
+        "member_id",
+        F.col("last_ts").alias("last_session_ts"),
+        (F.col("last_ts") + F.expr(f"INTERVAL {LAPSE_HOURS} HOURS")).alias("alert_ts"),
+        next_session.alias("returned_ts"),
+    )
+    silent_until = F.coalesce(epoch_micros("returned_ts"), F.lit(clock))
+    return pauses.where(silent_until >= epoch_micros("alert_ts"))
