@@ -1,0 +1,39 @@
+"""Cross-validation of any Spark ML classifier, on the same folds as the boosted trees."""
+
+from functools import partial
+
+from pyspark.ml import Estimator
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from staymark.models.folds import ClassCounts
+from staymark.models.training import TrainingSet
+from staymark.operators.features import dense_values
+from staymark.operators.frames import concurrently, union_all
+from staymark.sources.workspace import materialize
+
+
+def estimator_held_out_scores(training: TrainingSet, estimator: Estimator) -> DataFrame:
+    """``(member_id, churn, fold, score)`` from one class-weighted fit per fold.
+
+    The estimator is given the columns ``features``, ``label`` and ``weight``, and has to produce
+    ``probability``. The result feeds the same ranking and metric operators as any other scores.
+    """
+    vector = array_to_vector(dense_values("features", len(training.vocabulary.features)))
+    members = materialize(
+        training.vectors.select("member_id", "churn", "fold", vector.alias("features"))
+    )
+    classes = ClassCounts.of(members).require_both_classes()
+
+    def score_fold(fold: int) -> DataFrame:
+        learners = members.where(F.col("fold") != fold)
+        model = estimator.fit(
+            learners.withColumns({"label": F.col("churn"), "weight": classes.weights(fold)})
+        )
+        scored = model.transform(members.where(F.col("fold") == fold))
+        score = vector_to_array("probability")[1].alias("score")
+        return scored.select("member_id", "churn", "fold", score)
+
+    fits = [partial(score_fold, fold) for fold in classes.folds]
+    return union_all(concurrently(members.sparkSession, fits))

@@ -55,12 +55,12 @@ class ClassCounts:
         """The weight at which the churners being fitted count as much as the non-churners."""
         return self.outside(held_out, 0) / max(self.outside(held_out, 1), 1)
 
-    def weights(self) -> Column:
-        """Each member's weight in a balanced fit on all members."""
-        return F.when(F.col("churn") == 1, self.churner_weight()).otherwise(1.0)
+    def weights(self, held_out: int | None = None) -> Column:
+        """Each member's weight in a balanced fit."""
+        return F.when(F.col("churn") == 1, self.churner_weight(held_out)).otherwise(1.0)
 
     def require_both_classes(self, label: str = "churn") -> Self:
         """Fail unless every label is 0 or 1, and both occur."""
         if (found := {churn for _, churn in self.counts}) != {0, 1}:
-            raise ValueError(f"fitting needs both classes of {label}, 0 and 1, but found {[*found]}")
+            raise ValueError(f"fitting needs both classes of {label}, 0 and 1, not {[*found]}")
         return self

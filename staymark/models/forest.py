@@ -57,8 +57,8 @@ class Columns:
         node = np.zeros((trees, self.members), np.intp)
         for _ in range(splits.bit_length()):
             split = node + tree_start
-            goes_right = self._values.take(column_start.take(split) + member) > threshold.take(split)
-            node = 2 * node + 1 + goes_right
+            value = self._values.take(column_start.take(split) + member)
+            node = 2 * node + 1 + (value > threshold.take(split))
         return node - splits
 
 
@@ -114,7 +114,8 @@ class Forest(NamedTuple):
         for tree, node in enumerate(columns.leaves(self.feature, self.threshold) + splits):
             for _ in range(splits.bit_length()):
                 parent = (node - 1) // 2
-                parts[member, credited[tree, parent]] += expected[tree, node] - expected[tree, parent]
+                change = expected[tree, node] - expected[tree, parent]
+                parts[member, credited[tree, parent]] += change
                 node = parent
         return parts
 

@@ -207,7 +207,8 @@ def _best_splits(sums: np.ndarray, step: Step, bins: Bins) -> np.ndarray:
     splits["gain"] = gain[node, best]
     splits["cover"] = cover[:, node, best].T
     # On a binary grid, margins come out the same however the trees are grouped for summing.
-    splits["value"] = np.rint(settings["learning_rate"] * newton_step[:, node, best].T * 2**32) / 2**32
+    value = settings["learning_rate"] * newton_step[:, node, best].T
+    splits["value"] = np.rint(value * 2**32) / 2**32
     return splits
 
 
@@ -246,4 +247,5 @@ def _row(fit: int, **values: bytes | int) -> pa.RecordBatch:
 def _decoded(batches: Batches) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     for batch in batches:
         for row in batch.to_pylist():
-            yield row["fit"], np.frombuffer(row["sums"], np.int64), np.frombuffer(row["top"], RANKED)
+            sums, top = np.frombuffer(row["sums"], np.int64), np.frombuffer(row["top"], RANKED)
+            yield row["fit"], sums, top

@@ -33,10 +33,11 @@ def text_churn_scores(
     weights = _word_weights(train_readings, train_words, train_labels)
     learners = _member_leanings(train_labels, train_readings, train_words, weights)
     other_half = F.when(_half() == 0, F.col("leaning_1")).otherwise(F.col("leaning_0"))
+    learners = learners.withColumn("leaning", other_half)
 
     volume = F.log1p("visits_with_text")
     inputs = [F.col("leaning"), volume, F.col("leaning") * volume]
-    risk = fit_logistic(learners.withColumn("leaning", other_half), inputs, "churn", standardize=True)
+    risk = fit_logistic(learners, inputs, "churn", standardize=True)
 
     scored = _member_leanings(roster, _readings(visits), _page_words(visits), weights)
     return scored.withColumn("leaning", (F.col("leaning_0") + F.col("leaning_1")) / 2).select(
@@ -88,7 +89,10 @@ def _word_weights(readings: DataFrame, page_words: DataFrame, labels: DataFrame)
         class_share = classes.outside(None, churn) / classes.counts.total()
         return F.ln(F.sum(f"readers_{half}_{churn}") / class_share + PRIOR_READERS)
 
-    leanings = [(log_lift(h, 1) - log_lift(h, 0)).cast(_EXACT).alias(f"leaning_{h}") for h in HALVES]
+    leanings = [
+        (log_lift(half, 1) - log_lift(half, 0)).cast(_EXACT).alias(f"leaning_{half}")
+        for half in HALVES
+    ]
     return materialize(words.agg(*leanings))
 
 

@@ -33,7 +33,8 @@ def segment_profiles(profiles: DataFrame, segments: int, seed: int = SEED) -> Da
     """
     if profiles.isEmpty():
         return profiles.withColumns({"segment": F.lit(1), "squared_distance": F.lit(0.0)})
-    distinct = profiles.groupBy("profile").count().withColumn("features", array_to_vector("profile"))
+    distinct = profiles.groupBy("profile").count()
+    distinct = distinct.withColumn("features", array_to_vector("profile"))
     learner = KMeans(k=segments, weightCol="count", seed=seed, maxIter=200, tol=1e-4)
     centres = learner.fit(distinct).clusterCenters()
 

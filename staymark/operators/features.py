@@ -96,3 +96,9 @@ def to_long(vectors: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ()
     )
     non_zero = vocabulary.with_names(cells.where(F.col("feature_value") != 0))
     return non_zero.select("member_id", "feature", "feature_value", *keep)
+
+
+def dense_values(features: str, width: int) -> Column:
+    """A feature map as an array of all ``width`` values."""
+    positions = F.sequence(F.lit(0), F.lit(width - 1))
+    return F.transform(positions, lambda position: or_zero(F.col(features)[position]))

@@ -20,9 +20,8 @@ def is_flagged(threshold: float | Column = DEFAULT_THRESHOLD, score: str = "scor
     return F.col(score) >= threshold
 
 
-def list_outcome(threshold: float) -> list[Column]:
-    """Aggregates: how many members a threshold lists, and the share of them who churned."""
-    listed = is_flagged(threshold)
+def list_outcome(listed: Column) -> list[Column]:
+    """Aggregates: how many members are ``listed``, and the share of them who churned."""
     return named(
         outreach_size=F.count_if(listed), observed_precision=F.avg(F.when(listed, F.col("churn")))
     )

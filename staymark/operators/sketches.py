@@ -57,7 +57,8 @@ def bounded_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     bins = 2**AUC_BIN_BITS
     shares = F.expr(f"array({', '.join(f'{cut / bins}D' for cut in range(1, bins))})")
     churner_score = F.when(F.col("churn") == 1, F.col("score"))
-    cuts = scored.groupBy(*by).agg(F.percentile_approx(churner_score, shares, 4 * bins).alias("cuts"))
+    quantiles = F.percentile_approx(churner_score, shares, 4 * bins)
+    cuts = scored.groupBy(*by).agg(quantiles.alias("cuts"))
     located = lookup(scored, cuts, by, spread_by="member_id", max_broadcast_rows=10_000)
     histogram = _with_bin(located).groupBy(*by, "bin").agg(
         F.count_if(F.col("churn") == 1).alias("positives"),

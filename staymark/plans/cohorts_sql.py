@@ -31,7 +31,8 @@ _THEME_WORDS = ", ".join(
 COHORT_CONTENT_EXPOSURE = f"""
 WITH words AS (
     SELECT member_id, visit, lower(unnest(regexp_extract_all(text, '[A-Za-z]+'))) AS word
-    FROM (SELECT member_id, row_number() OVER () AS visit, concat_ws(' ', title, description) AS text
+    FROM (SELECT member_id, row_number() OVER () AS visit,
+                 concat_ws(' ', title, description) AS text
           FROM web_visits)
 ), reading AS (
     SELECT member_id, theme, count(DISTINCT visit) AS n

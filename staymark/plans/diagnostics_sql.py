@@ -70,7 +70,8 @@ both_sides AS (
     SELECT feature, value, 1 AS is_train FROM train
     UNION ALL SELECT feature, value, 0 FROM ({feature_values(SCORING_FEATURE_TABLE)})
 ), deciles AS (
-    SELECT feature, list_distinct([sorted[(i * len(sorted) + 9) // 10] FOR i IN range(1, 10)]) AS cuts
+    SELECT feature,
+           list_distinct([sorted[(i * len(sorted) + 9) // 10] FOR i IN range(1, 10)]) AS cuts
     FROM (SELECT feature, list(value ORDER BY value) AS sorted FROM train GROUP BY feature)
 ), placed AS (
     SELECT *, len([cut FOR cut IN cuts IF cut < value]) AS bin,

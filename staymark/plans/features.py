@@ -6,6 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staymark.functions.terms import claim_chapter, visit_topic
+from staymark.functions.times import event_date
 from staymark.operators import activity, features, snapshots, terms
 from staymark.operators.frames import union_all
 from staymark.operators.vocabulary import Vocabulary
@@ -17,6 +19,7 @@ from staymark.sources.tables import (
     read_scoring_bundle,
     read_table,
     read_training_bundle,
+    untreated,
 )
 from staymark.sources.workspace import materialize, output_folder
 
@@ -31,6 +34,22 @@ def observation_window_end(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def untreated_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the members that models learn from: those whose outcome outreach did not touch."""
+    return untreated(read_table(spark, data_dir, "churn_labels"))
+
+
+def tagged_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag every web visit with its date and topic, to see what the topic rule makes of a URL."""
+    visits = read_table(spark, data_dir, "web_visits").select("member_id", "url", "event_ts")
+    return visits.withColumns({"visit_date": event_date(), "topic": visit_topic()})
+
+
+def tagged_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag every claim with the chapter that its code is counted under."""
+    return read_table(spark, data_dir, "claims").withColumn("chapter", claim_chapter())
+
+
 def app_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise how often, for how long and how recently each member used the app."""
     bundle = read_bundle(spark, data_dir, TRAIN)
@@ -95,11 +114,12 @@ def claim_chapter_matrix(
     vocabulary = Vocabulary.learn(mentions)
     path = f"{output_folder(spark, output_dir)}/claim_chapter_matrix"
     wide = _store_matrix(terms.count_terms(mentions), vocabulary, path)
-    chapters = vocabulary.terms(terms.CHAPTER)
-    cells = F.array(*[F.struct(F.lit(c.text), wide[c.column("count")].alias("n")) for c in chapters])
-    return wide.select(
-        "member_id", F.inline(cells.cast("array<struct<chapter: string, claim_count: long>>"))
-    )
+    cells = [
+        F.struct(F.lit(term.text), F.col(term.column("count")).alias("claim_count"))
+        for term in vocabulary.terms(terms.CHAPTER)
+    ]
+    row = F.array(*cells).cast("array<struct<chapter: string, claim_count: long>>")
+    return wide.select("member_id", F.inline(row))
 
 
 def feature_vocabulary(

@@ -136,6 +136,14 @@ OBSERVATION_WINDOW_END = f"""
 SELECT 'train' AS bundle, * FROM ({_ends("")}) UNION ALL SELECT 'test', * FROM ({_ends("test_")})
 """
 
+UNTREATED_COHORT = "SELECT * FROM churn_labels WHERE outreach = 0"
+
+TAGGED_VISITS = f"""
+SELECT member_id, url, event_ts, event_ts::DATE AS visit_date, {TOPIC} AS topic FROM web_visits
+"""
+
+TAGGED_CLAIMS = "SELECT *, nullif(icd_code[1], '') AS chapter FROM claims"
+
 APP_FEATURES = _app_features("")
 WEB_FEATURES = _web_features("")
 CLAIMS_FEATURES = _claims_features("")

@@ -1,5 +1,6 @@
 """Jobs that fit models beside the main one: baselines, segments and the effect of outreach."""
 
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,15 +8,22 @@ from staymark.functions.numbers import or_zero
 from staymark.functions.times import event_date
 from staymark.models.boosting import fit_booster
 from staymark.models.churn_model import probability
+from staymark.models.estimators import estimator_held_out_scores
+from staymark.models.folds import FOLDS
 from staymark.models.growth import Fit
 from staymark.models.linear import fit_logistic
 from staymark.models.page_text import text_churn_scores
 from staymark.models.segments import segment_profiles, topic_profiles
-from staymark.models.settings import TREES, TreeSettings
+from staymark.models.settings import SEED, TREES, TreeSettings
 from staymark.models.training import TrainingSet
 from staymark.operators import activity, terms
 from staymark.operators.features import feature_vectors
-from staymark.operators.ranking import riskiest_first
+from staymark.operators.ranking import (
+    DEFAULT_MIN_RECALL,
+    best_cutoffs,
+    precision_curve,
+    riskiest_first,
+)
 from staymark.operators.running import with_position
 from staymark.operators.vocabulary import Vocabulary
 from staymark.sources.schemas import TRAIN
@@ -41,6 +49,16 @@ def logistic_churn_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.select("member_id", risk.alias("churn_probability"))
 
 
+def random_forest_challenger(
+    spark: SparkSession, data_dir: str, min_recall: float = DEFAULT_MIN_RECALL, folds: int = FOLDS
+) -> DataFrame:
+    """Cross-validate a random forest on the sweep's folds, for a row to hold against its winner."""
+    training = TrainingSet.of(read_training_bundle(spark, data_dir), folds)
+    forest = RandomForestClassifier(numTrees=50, maxDepth=6, weightCol="weight", seed=SEED)
+    curve = precision_curve(materialize(estimator_held_out_scores(training, forest)))
+    return best_cutoffs(curve, [min_recall]).drop("min_recall", "flagged", "flagged_churners")
+
+
 def page_text_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the second population from the titles and descriptions of the pages they read."""
     return text_churn_scores(

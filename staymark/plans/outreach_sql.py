@@ -26,6 +26,8 @@ LEFT JOIN (SELECT member_id, max(event_ts) AS last_visit FROM test_web_visits GR
     USING (member_id)
 """
 
+THRESHOLD_CLASSIFY = "SELECT *, (score >= 0.5)::INT AS predicted_churn FROM member_scores"
+
 _WINNERS = " UNION ALL ".join(f"FROM ({standings(pct)}) WHERE rank = 1" for pct in (5, 10, 20, 50))
 
 THRESHOLD_TRANSFER = f"""

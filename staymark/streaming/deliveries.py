@@ -56,12 +56,14 @@ class DeliveryLoader:
         is_record = ~F.col("is_repeat") & ~deliveries.is_skipped()
         parsed = materialize(deliveries.parse_lines(arrivals.where(is_record), list(CSV_NAMES)))
 
-        outputs = [(table, deliveries.accepted(parsed, name)) for name, table in self.tables.items()]
-        outputs.append((self.quarantine, deliveries.rejected(parsed)))
-        concurrently(
-            lines.sparkSession,
-            [partial(t.append, rows, applied(batch_id)) for t, rows in outputs if is_due(t, batch_id)],
-        )
+        outputs = {self.tables[name]: deliveries.accepted(parsed, name) for name in self.tables}
+        outputs[self.quarantine] = deliveries.rejected(parsed)
+        appends = [
+            partial(table.append, rows, applied(batch_id))
+            for table, rows in outputs.items()
+            if is_due(table, batch_id)
+        ]
+        concurrently(lines.sparkSession, appends)
 
         passed_over = F.when(F.col("is_repeat"), "repeated").otherwise("skipped")
         judged = F.when(F.col("reason").isNull(), "loaded").otherwise("rejected")

@@ -1,4 +1,4 @@
-"""A DuckDB statement of the ledger that the job in ``ingest`` ends up with."""
+"""A DuckDB statement of the ledger that the job in ``deliveries`` ends up with."""
 
 from staymark.plans.ingest_sql import KNOWN_FILE, PARSED_LINES
 

@@ -35,8 +35,8 @@ def stream_daily_engagement(
     def by_group(tallies: DataFrame) -> DataFrame:
         outreach = F.col("outreach")
         group = F.when(outreach == 1, "treated").when(outreach == 0, "untreated")
-        members = tallies.join(labels, "member_id", "left")
-        return members.groupBy("event_date", group.otherwise("unlabelled").alias("member_group")).agg(
+        group = group.otherwise("unlabelled").alias("member_group")
+        return tallies.join(labels, "member_id", "left").groupBy("event_date", group).agg(
             sum_where(F.col("is_app"), "events").alias("app_sessions"),
             sum_where(~F.col("is_app"), "events").alias("web_visit_count"),
             F.count_distinct("member_id").alias("active_members"),

@@ -97,6 +97,7 @@ def stream_outreach_queue(
     folder = f"{output_folder(spark, output_dir)}/outreach_queue"
     contacted = read_table(spark, data_dir, "test_churn_labels").where(F.col("outreach") == 1)
     risky = read_stream(spark, data_dir, "member_scores").where(is_flagged(threshold))
+    risky = risky.withColumnRenamed("score", "churn_probability")
     queue = StoredTable(spark, f"{folder}/current")
     order = riskiest_first("churn_probability")
 
@@ -110,7 +111,7 @@ def stream_outreach_queue(
         head = waiting.orderBy(*order).limit(capacity)
         queue.replace(head.select("member_id", rank, "churn_probability"), applied(batch_id))
 
-    run_stream(risky.withColumnRenamed("score", "churn_probability"), publish, folder, poll_interval)
+    run_stream(risky, publish, folder, poll_interval)
     return queue.read()
 
 

@@ -85,11 +85,10 @@ class Rescorer:
         features = activity.features_from_summaries(members, [_summary(tallies)], end)
         counts = tallies.where(F.col("kind").isin(TOPIC, CHAPTER, CODE))
         terms = term_features(counts.withColumnRenamed("events", "mentions"), vocabulary)
-        activity_rows = sum(F.col(name) for name in activity.ROW_COUNTS.values())
-        complete = features.join(terms, "member_id", "left").withColumn("activity_rows", activity_rows)
-        scores = to_vectors(complete, vocabulary).select(
-            "member_id", "activity_rows", probability(self._model.booster).alias("churn_probability")
-        )
+        log_rows = sum(F.col(name) for name in activity.ROW_COUNTS.values())
+        complete = features.join(terms, "member_id", "left").withColumn("activity_rows", log_rows)
+        score = probability(self._model.booster).alias("churn_probability")
+        scores = to_vectors(complete, vocabulary).select("member_id", "activity_rows", score)
         self.current.upsert(scores, {**applied(batch_id), "basis": self._basis})
 
 

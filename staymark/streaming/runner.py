@@ -23,7 +23,7 @@ SETUP_BATCH = -1
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Stream ``<name>.parquet``: a single file, or a folder to which files are added."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=MAX_BYTES_PER_BATCH)
     # The file source accepts a single file only when a pattern names it.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
 

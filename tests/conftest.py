@@ -5,7 +5,8 @@ import os
 import pytest
 
 from staymark.session import build_session
-from tests.support import session_settings
+from tests.awkward import awkward_tables
+from tests.support import session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -23,12 +24,28 @@ def spark():
 
 
 @pytest.fixture
-def many_partitions(spark):
-    """Keep small shuffles spread over all partitions, as they would be on large data."""
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+def cluster_like(spark):
+    """Plan as for large data, in a time zone with daylight saving, which must change nothing."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "5",
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+    with session_settings(spark, settings):
         yield
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
