@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Takes most of the fixed latency out of each Python task, of which boosting runs hundreds.
     "spark.python.unix.domain.socket.enabled": "true",
+    # Recording the Python call site of every expression doubles the cost of building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Per-member streaming state outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -100,7 +100,7 @@ class StoredTable:
             return self.replace(rows, notes)
         overrides = list(self._commit["overrides"])
         if withdrawn is not None:
-            keys = withdrawn.select(*self._commit["key"]).distinct()
+            keys = withdrawn.select(*self._commit["key"], F.lit(True).alias("withdrawn")).distinct()
             overrides.append(self._write(keys, self._commit, content="keys"))
         version = self._write(rows, self._commit)
         versions = [*self._commit["versions"], version]

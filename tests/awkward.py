@@ -31,9 +31,9 @@ _DAYS = (-430, -56, -28, -27, -14, -7, -1, 0, 0, 0, 1, 6, 7, 13, 14, 28)
 _MINUTES = (0, 30, 60, 135, 165, 180, 780, 1380, 1410)
 
 CSV_FIELDS = {
-    "id": ("1", "2", "3", "77", "007", '"4"', "9" * 18, "9" * 19, "-1", " 5", "1.0", "١", "NA", ""),
+    "id": ("5", "6", "1", "77", "007", '"4"', "9" * 18, "9" * 19, "-1", " 5", "1.0", "١", "NA", ""),
     "text": ("a", '"b,c"', '"say ""hi"""', " x ", "\\", '""', '"NULL"', "nan", "é", 'a"b', '"a"b'),
-    "date": ("2025-03-01", "2024-02-29", '"2025-01-31"', "2025-02-29", "2025-3-1", "0000-01-01", ""),
+    "date": ("", "2024-02-29", '"2025-01-31"', "2025-02-29", "2025-3-1", "0000-01-01"),
     "time": (
         "2025-03-09 02:30:00",
         "2025-03-10 00:00:00",

@@ -16,6 +16,9 @@ def spark():
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.buffer.pageSize": "2m",
             "spark.ui.showConsoleProgress": "false",
         }
     )

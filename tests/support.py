@@ -1,16 +1,24 @@
 """Helpers to write small tables and to compare results."""
 
+import importlib.util
 import math
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from staymark.sources.folders import Folder
 from staymark.sources.schemas import SCHEMAS
+from staymark.sources.stored import StoredTable
 
 # Spark's names for DuckDB's column types.
 _SPARK_TYPES = {
@@ -48,6 +56,30 @@ def read_rows(data_dir, name):
     return [tuple(record.values()) for record in table.to_pylist()]
 
 
+def read_frame(data_dir, name):
+    """An input table as a pandas frame."""
+    return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pandas()
+
+
+def sql_frame(data_dir, sql):
+    """The result of a DuckDB query as a pandas frame."""
+    columns, rows = run_sql(data_dir, sql)
+    return pd.DataFrame(rows, columns=[name for name, _ in columns])
+
+
+def read_stored(spark, path):
+    """The current rows of a stored table."""
+    return StoredTable(spark, str(path)).read()
+
+
+def sql_of(job):
+    """The constant named like the job in the ``_sql`` module beside it, if there is one."""
+    module = f"{job.__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), job.__name__.upper(), None)
+
+
 def run_sql(data_dir, sql):
     """The ``(name, Spark type)`` columns and the rows of a DuckDB query over the input tables."""
     connection = duckdb.connect()
@@ -95,6 +127,26 @@ def session_settings(spark, settings):
             spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_at_commit(table_name, skip=0):
+    """Expect the block's job to die after writing data for a table, just before committing it."""
+    publish = Folder.publish_text
+    commits = count()
+
+    def publish_or_stop(folder, name, text):
+        if Path(folder.path).name == table_name and next(commits) >= skip:
+            raise Stopped("stopped on purpose")
+        publish(folder, name, text)
+
+    with patch.object(Folder, "publish_text", publish_or_stop):
+        with pytest.raises((Stopped, StreamingQueryException), match="stopped on purpose"):
+            yield
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
