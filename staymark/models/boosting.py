@@ -14,7 +14,7 @@ Members' running margins live in a reliable checkpoint, so a lost executor costs
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -57,7 +57,7 @@ def boost(
     classes = ClassCounts.of(vectors).require_both_classes()
     members = classes.counts.total()
     bins = learn_bins(vectors, members)
-    growths = [Growth(fit, classes, np.unique(bins.feature)) for fit in fits]
+    growths = [Growth(fit, classes) for fit in fits]
     if progress is not None and progress.exists:
         _restore(growths, progress)
 
@@ -110,6 +110,7 @@ class _TrainingTable:
         """Deepen the growing trees of all unfinished fits by one level."""
         lanes = self._lanes()
         sums = self._rows.mapInArrow(self._task(histograms.sum_gradients, lanes), SUMS_SCHEMA)
+        lanes = {no: [step.without_trees() for step in lanes[no] if step] for no in lanes}
         choose = self._task(histograms.choose_splits, lanes)
         if self._shards * histograms.bytes_per_shard(lanes, self._bins) <= MAX_COLLECTED_BYTES:
             results = choose(sums.toArrow().to_batches())
@@ -153,7 +154,7 @@ class _TrainingTable:
         lanes = [steps[start : start + width] for start in range(0, len(steps), width)]
         return {lane_no: lane for lane_no, lane in enumerate(lanes) if any(lane)}
 
-    def _task(self, function, lanes: Lanes):
+    def _task(self, function: Callable, lanes: Lanes) -> Callable:
         return partial(function, lanes=lanes, bins=self._bins)
 
 

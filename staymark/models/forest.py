@@ -40,26 +40,27 @@ class Columns:
     def __init__(self, cells: Cells, features: np.ndarray):
         self.members = cells.members
         self.features = np.union1d(features, [NO_SPLIT])
-        wanted = np.isin(cells.feature, self.features)
+        place = np.zeros(max(cells.feature.max(initial=0), self.features[-1]) + 1, np.intp)
+        place[self.features[1:]] = np.arange(1, len(self.features))
         self._values = np.full((len(self.features), cells.members), -np.inf)
-        self._values[self.index_of(cells.feature[wanted]), cells.row[wanted]] = cells.value[wanted]
+        self._values.put(place.take(cells.feature) * cells.members + cells.row, cells.value)
+        # Unwanted features have landed in the first column, which stands for NO_SPLIT.
+        self._values[0] = -np.inf
 
     def index_of(self, features: np.ndarray) -> np.ndarray:
         """The places of features in ``self.features``."""
         return np.searchsorted(self.features, features)
 
     def leaves(self, feature: np.ndarray, threshold: np.ndarray) -> np.ndarray:
-        """The leaf that each member reaches in each tree, as a trees-by-members array."""
-        trees, splits = feature.shape
-        column_start = (self.index_of(feature) * self.members).ravel()
-        tree_start = np.arange(trees)[:, None] * splits
+        """Where each member comes out, counted from the left, below one tree's given splits."""
+        column_start = self.index_of(feature) * self.members
         member = np.arange(self.members)
-        node = np.zeros((trees, self.members), np.intp)
-        for _ in range(splits.bit_length()):
-            split = node + tree_start
-            value = self._values.take(column_start.take(split) + member)
-            node = 2 * node + 1 + (value > threshold.take(split))
-        return node - splits
+        node = np.zeros(self.members, np.intp)
+        for _ in range(len(feature).bit_length()):
+            goes_right = self._values.take(column_start.take(node) + member) > threshold.take(node)
+            node += node + 1
+            node += goes_right
+        return node - len(feature)
 
 
 class Forest(NamedTuple):
@@ -94,10 +95,9 @@ class Forest(NamedTuple):
 
     def margins(self, columns: Columns) -> np.ndarray:
         """The log-odds that the trees add for each member."""
-        leaves = columns.leaves(self.feature, self.threshold)
         total = np.zeros(columns.members)
-        for values, reached in zip(self.value, leaves, strict=True):
-            total += values.take(reached)
+        for feature, threshold, value in zip(self.feature, self.threshold, self.value, strict=True):
+            total += value.take(columns.leaves(feature, threshold))
         return total
 
     def contributions(self, columns: Columns) -> np.ndarray:
@@ -111,7 +111,8 @@ class Forest(NamedTuple):
         credited = columns.index_of(self.feature)
         member = np.arange(columns.members)
         parts = np.zeros((columns.members, len(columns.features)))
-        for tree, node in enumerate(columns.leaves(self.feature, self.threshold) + splits):
+        for tree in range(self.size):
+            node = columns.leaves(self.feature[tree], self.threshold[tree]) + splits
             for _ in range(splits.bit_length()):
                 parent = (node - 1) // 2
                 change = expected[tree, node] - expected[tree, parent]

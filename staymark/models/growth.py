@@ -2,7 +2,7 @@
 
 import hashlib
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -43,7 +43,7 @@ class Fit:
 class Growth:
     """A fit in progress. ``hits`` counts the churners in the held-out top k after each tree."""
 
-    def __init__(self, fit: Fit, classes: ClassCounts, features: np.ndarray):
+    def __init__(self, fit: Fit, classes: ClassCounts):
         self.fit = fit
         self.churner_weight = classes.churner_weight(fit.held_out) if fit.balanced else 1.0
         churners = classes.outside(fit.held_out, 1) * self.churner_weight
@@ -54,7 +54,6 @@ class Growth:
         self.passes = 0
         self.hits: list[int] = []
         self.trees_in_margins = 0
-        self._features = np.setdiff1d(features, np.array(fit.without, features.dtype))
         self._passes_between_trees = 1 if fit.settings.overlap else fit.settings.max_depth
 
     @property
@@ -85,12 +84,12 @@ class Growth:
         levels = self._growing_levels()
         return Step(
             fit=fit_no,
-            settings=asdict(self.fit.settings),
+            settings=vars(self.fit.settings),
             intercept=self.intercept,
             churner_weight=self.churner_weight,
             held_out=self.fit.held_out,
             top_k=self.top_k,
-            features=self._features,
+            without=self.fit.without,
             finished=self.forest.trees(self.trees_in_margins, self.finished_trees),
             growing=self.forest.trees(self.finished_trees, self.finished_trees + len(levels)),
             levels=list(levels.values()),

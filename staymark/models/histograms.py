@@ -6,7 +6,7 @@ depend on how members are partitioned or on the order in which partial sums arri
 
 import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -51,12 +51,16 @@ class Step(NamedTuple):
     churner_weight: float
     held_out: int | None
     top_k: int
-    features: np.ndarray
-    finished: Forest
-    growing: Forest
+    without: tuple[int, ...]
+    finished: Forest | None
+    growing: Forest | None
     levels: Sequence[int]
     seeds: Sequence[int]
 
+    def without_trees(self) -> Self:
+        """All that merging sums and choosing splits need, which is much less to send."""
+        return self._replace(finished=None, growing=None)
+
 
 class Block:
     """Up to ``BLOCK_ROWS`` binned members of one lane, with that lane's steps."""
@@ -66,12 +70,12 @@ class Block:
         self.churn = batch["churn"].to_numpy()
         self.fold = batch["fold"].to_numpy()
         self.lottery = batch["lottery"].to_numpy().view(np.uint64)
-        self.entries = np.diff(batch["bins"].offsets.to_numpy()).astype(np.intp)
-        self.bin = batch["bins"].flatten().to_numpy().astype(np.intp)
         self._stored = batch["margins"].flatten().to_numpy().reshape(batch.num_rows, -1)
-        rows = np.repeat(np.arange(batch.num_rows), self.entries)
+        self._sizes = np.diff(batch["bins"].offsets.to_numpy()).astype(np.intp)
+        self._bin = batch["bins"].flatten().to_numpy().astype(np.intp)
+        rows = np.repeat(np.arange(batch.num_rows), self._sizes)
         inside_bin = np.nextafter(bins.threshold, np.inf)
-        cells = Cells(batch.num_rows, rows, bins.feature[self.bin], inside_bin[self.bin])
+        cells = Cells(batch.num_rows, rows, bins.feature[self._bin], inside_bin[self._bin])
         forests = [trees for step in steps if step for trees in (step.finished, step.growing)]
         self.columns = Columns(cells, np.concatenate([trees.feature.ravel() for trees in forests]))
 
@@ -80,6 +84,12 @@ class Block:
         step, stored = self.steps[place], self._stored[:, place]
         return stored + step.finished.margins(self.columns) if step else stored
 
+    def add_to_bins(self, sums: np.ndarray, start: np.ndarray, amount: np.ndarray) -> None:
+        """Add each member's amount to all their bins, in the histogram at their ``start``."""
+        cell = np.repeat(start, self._sizes)
+        cell += self._bin
+        np.add.at(sums, cell, np.repeat(amount, self._sizes))
+
 
 Lanes = Mapping[int, Sequence[Step | None]]
 Batches = Iterable[pa.RecordBatch]
@@ -158,20 +168,20 @@ def _histograms(block: Block, step: Step, margin: np.ndarray, bin_count: int) ->
     both = (gradient << 32) + curvature
 
     width = bin_count + 1
-    sums = np.zeros(sum(2**level for level in step.levels) * width, np.int64)
-    start = 0
+    halves = np.zeros((2, sum(2**level for level in step.levels) * width), np.int64)
+    sums, start = halves[0], 0
     for tree, (level, seed) in enumerate(zip(step.levels, step.seeds, strict=True)):
-        above = (slice(tree, tree + 1), slice(2**level - 1))
-        [node] = block.columns.leaves(step.growing.feature[above], step.growing.threshold[above])
+        above = (tree, slice(2**level - 1))
+        node = block.columns.leaves(step.growing.feature[above], step.growing.threshold[above])
         # Multiplying a member's hash by the tree's odd seed gives a fresh uniform draw.
         drawn = both * (block.lottery * np.uint64(seed | 1) <= step.settings["subsample"] * 2.0**64)
         node_start = start + node * width
-        cell = np.repeat(node_start, block.entries)
-        cell += block.bin
-        np.add.at(sums, cell, np.repeat(drawn, block.entries))
+        block.add_to_bins(sums, node_start, drawn)
         np.add.at(sums, node_start + bin_count, drawn)
         start += 2**level * width
-    return np.concatenate([sums >> 32, sums & 0xFFFFFFFF])
+    np.bitwise_and(sums, 0xFFFFFFFF, out=halves[1])
+    sums >>= 32
+    return halves.ravel()
 
 
 def _held_out(block: Block, step: Step, margin: np.ndarray) -> np.ndarray:
@@ -214,12 +224,13 @@ def _best_splits(sums: np.ndarray, step: Step, bins: Bins) -> np.ndarray:
 
 def _drawn_bins(step: Step, bins: Bins) -> np.ndarray:
     """For each node, the bins of the features that its tree drew."""
-    count = int(np.ceil(step.settings["colsample_bytree"] * len(step.features)))
-    drawn = np.empty((len(step.seeds), len(bins.feature)), bool)
+    features, feature_of_bin = np.unique(bins.feature, return_inverse=True)
+    usable = np.flatnonzero(~np.isin(features, step.without))
+    count = int(np.ceil(step.settings["colsample_bytree"] * len(usable)))
+    drawn = np.zeros((len(step.seeds), len(features)), bool)
     for tree, seed in enumerate(step.seeds):
-        features = np.random.default_rng(seed).permutation(step.features)[:count]
-        drawn[tree] = np.isin(bins.feature, features)
-    return np.repeat(drawn, 2 ** np.array(step.levels, np.intp), axis=0)
+        drawn[tree, np.random.default_rng(seed).permutation(usable)[:count]] = True
+    return np.repeat(drawn[:, feature_of_bin], 2 ** np.array(step.levels, np.intp), axis=0)
 
 
 def _unit(step: Step) -> float:

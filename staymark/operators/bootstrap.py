@@ -25,10 +25,12 @@ def resampled_aucs(points: DataFrame, resamples: int, seed: int) -> DataFrame:
     """
 
     def draw(key: tuple[int], chunk: pd.DataFrame) -> pd.DataFrame:
-        chunk = chunk.sort_values("point_no")
+        sizes = chunk.sort_values("point_no")[["positives", "negatives"]].to_numpy()
+        # Neighbouring scores that hold the same single class can be drawn as one.
+        continues_run = ((sizes[1:] == 0) & (sizes[:-1] == 0)).any(axis=1)
+        runs = np.add.reduceat(sizes, np.flatnonzero(np.append(True, ~continues_run)))
         generator = np.random.default_rng([seed, *key])
-        positives = generator.poisson(chunk["positives"], (resamples, len(chunk)))
-        negatives = generator.poisson(chunk["negatives"], (resamples, len(chunk)))
+        positives, negatives = (generator.poisson(size, (resamples, len(runs))) for size in runs.T)
         beaten_by = positives.cumsum(axis=1) - positives / 2
         return pd.DataFrame(
             {
@@ -43,6 +45,8 @@ def resampled_aucs(points: DataFrame, resamples: int, seed: int) -> DataFrame:
     chunk_no = floor_div(F.col("point_no"), SCORES_PER_CHUNK).alias("chunk")
     schema = "chunk long, resample long, positives double, negatives double, wins_within double"
     cells = points.select(chunk_no, "point_no", "positives", "negatives")
+    # The work per row is large, so the number of tasks must not be left to follow the bytes.
+    cells = cells.repartition(points.sparkSession.sparkContext.defaultParallelism, "chunk")
     chunks = materialize(cells.groupBy("chunk").applyInPandas(draw, schema))
     chunks = running_totals(chunks, ["chunk"], {"so_far": F.col("positives")}, by=["resample"])
     wins = F.col("wins_within") + F.col("negatives") * (F.col("so_far") - F.col("positives"))

@@ -15,7 +15,9 @@ from pyspark.sql.types import StructType
 from staymark.sources.workspace import materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
-SALTS = 32
+MAX_CONCURRENT_ACTIONS = 10
+HOT_KEYS = 10_000
+ROWS_PER_SALT = 1_000_000
 
 
 def named(**columns: Column) -> list[Column]:
@@ -64,19 +66,27 @@ def lookup(
 ) -> DataFrame:
     """Join ``table`` to ``rows`` in which one key may dominate.
 
-    The table is counted and broadcast if it is small. Otherwise it is replicated over salts, and
-    each row picks a salt from its ``spread_by`` column, which splits a hot key over many tasks.
+    The table is counted, and broadcast if it is small. Otherwise the most frequent keys are salted:
+    their rows spread over tasks by ``spread_by``, and only their table rows are replicated.
     """
-    table = materialize(table)
+    on, table = list(on), materialize(table)
     if table.count() <= max_broadcast_rows:
-        return rows.join(F.broadcast(table), list(on), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+        return rows.join(F.broadcast(table), on, how)
+
+    hottest = rows.groupBy(*on).count().orderBy(F.desc("count")).limit(HOT_KEYS)
+    hot = materialize(hottest.select(*on, F.ceil(F.col("count") / ROWS_PER_SALT).alias("_salts")))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(hot), on, "left").withColumn("_salt", salt).drop("_salts")
+
+    spread = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
+    copies = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -40,7 +40,7 @@ def given_mondays(spark: SparkSession, days: Sequence[date]) -> DataFrame:
     """``snapshot_date`` for each of ``days``, which must all be Mondays."""
     if others := [str(day) for day in days if day.weekday() != 0]:
         raise ValueError(f"snapshots are taken on Mondays, not on {', '.join(others)}")
-    return small_table(spark, [(day,) for day in days], "snapshot_date date")
+    return small_table(spark, [(day,) for day in set(days)], "snapshot_date date")
 
 
 def weekly_features(bundle: Bundle, mondays: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def weekly_features(bundle: Bundle, mondays: DataFrame) -> DataFrame:
         limits = [F.col("since") <= monday, F.col("until") > monday, F.col("signup_date") < monday]
         return F.least(*limits, F.lit(True))
 
-    calendar = mondays.agg(F.collect_set("snapshot_date")).scalar()
+    calendar = mondays.agg(F.collect_list("snapshot_date")).scalar()
     dated = states.join(labels, "member_id").withColumn("calendar", calendar)
     return dated.withColumn("snapshot_date", F.explode(F.filter("calendar", is_current))).select(
         "snapshot_date",

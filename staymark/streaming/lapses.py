@@ -31,13 +31,15 @@ class LapseAlerts:
         last_micros = epoch_micros("last_ts")
         clock = arrived.agg(F.greatest(F.max(last_micros), F.lit(earlier_clock))).first()[0]
 
-        affected = arrived.select("member_id")
-        if earlier_clock is not None:
-            # Silent members lapse without any row of their own, as the clock passes them.
-            came_due = (last_micros + _LAPSE_MICROS).between(earlier_clock + 1, clock)
-            affected = affected.union(self._days.table.read().where(came_due).select("member_id"))
-        alerts = _lapses(self._days.of(affected), clock)
-        self.current.upsert(alerts, {**applied(batch_id), "clock": clock}, withdrawn=affected)
+        notes = {**applied(batch_id), "clock": clock}
+        if earlier_clock is None:
+            self.current.replace(_lapses(arrived, clock), notes)
+            return
+        # Silent members lapse without any row of their own, as the clock passes them.
+        came_due = (last_micros + _LAPSE_MICROS).between(earlier_clock + 1, clock)
+        affected = arrived.unionByName(self._days.table.read().where(came_due))
+        alerts = _lapses(self._days.of_members(affected), clock)
+        self.current.upsert(alerts, notes, withdrawn=affected)
 
 
 def _lapses(days: DataFrame, clock: int | None) -> DataFrame:

@@ -70,17 +70,20 @@ class Rescorer:
         self._model, self._roster = model, roster
         self._basis = {"model": model.fingerprint, "window_end": window_end}
         if self.current.exists and self.current.notes["basis"] != self._basis:
-            self._rescore(roster, self.current.notes["batch_id"])
+            self._rescore(roster, self._tallies.of_members(roster), self.current.notes["batch_id"])
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
-        if is_due(self.current, batch_id):
-            touched = self._tallies.add(events, batch_id).select("member_id").distinct()
-            active = self._roster.join(touched, "member_id", "left_semi")
-            self._rescore(active if self.current.exists else self._roster, batch_id)
-
-    def _rescore(self, members: DataFrame, batch_id: int) -> None:
+        if not is_due(self.current, batch_id):
+            return
+        arrived = self._tallies.add(events, batch_id)
+        if self.current.exists:
+            active = self._roster.join(arrived.select("member_id").distinct(), "member_id")
+            self._rescore(active, materialize(self._tallies.of_members(active)), batch_id)
+        else:
+            self._rescore(self._roster, arrived, batch_id)
+
+    def _rescore(self, members: DataFrame, tallies: DataFrame, batch_id: int) -> None:
         vocabulary = self._model.vocabulary
-        tallies = materialize(self._tallies.of(members.select("member_id")))
         end = as_timestamp(F.lit(self._basis["window_end"]))
         features = activity.features_from_summaries(members, [_summary(tallies)], end)
         counts = tallies.where(F.col("kind").isin(TOPIC, CHAPTER, CODE))

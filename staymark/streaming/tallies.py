@@ -5,14 +5,18 @@ late rows. They are kept as a table rather than as one state value per member, s
 account with very many distinct pages spreads over all tasks.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staymark.operators.frames import collect_bounded, lookup
 from staymark.sources.stored import StoredTable
 from staymark.streaming.runner import applied, is_due
 
+MAX_DAYS = 100_000
+
 
 def tally(events: DataFrame) -> DataFrame:
     """``events``, ``first_ts`` and ``last_ts`` by every column other than ``event_ts``."""
@@ -35,8 +39,8 @@ def merge_tallies(tallies: DataFrame) -> DataFrame:
 class Tallies:
     """Stored tallies, to which each micro-batch appends its own."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
-        self.table = StoredTable(spark, path, partition_by=partition_by)
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = StoredTable(spark, path)
 
     def add(self, events: DataFrame, batch_id: int) -> DataFrame:
         """Take in a micro-batch, once, and return its own tallies."""
@@ -44,27 +48,39 @@ class Tallies:
             self.table.compact(merge_tallies).append(tally(events), applied(batch_id))
         return self.table.read_last_write()
 
-    def of(self, keys: DataFrame) -> DataFrame:
-        """The complete, merged tallies that match any row of ``keys``."""
-        return merge_tallies(self.table.read().join(keys.distinct(), keys.columns, "left_semi"))
+    def of_members(self, rows: DataFrame) -> DataFrame:
+        """The complete tallies of the members in ``rows``; only those are shuffled."""
+        members = rows.select("member_id").distinct()
+        theirs = lookup(self.table.read(), members, ["member_id"], "first_ts", how="left_semi")
+        return merge_tallies(theirs)
+
+    def of_days(self, rows: DataFrame) -> DataFrame:
+        """The complete tallies of each ``event_date`` in ``rows``.
+
+        This is a filter rather than a join, which would gather a whole day in one task.
+        """
+        days = collect_bounded(rows.select("event_date").distinct(), MAX_DAYS, "days in one batch")
+        is_wanted = F.col("event_date").isin([row.event_date for row in days])
+        return merge_tallies(self.table.read().where(is_wanted))
 
 
 class TalliedTable:
-    """A batch handler that re-derives a stored table's rows for the keys that a batch touches."""
+    """A batch handler that re-derives the stored rows of the members, or days, a batch touches."""
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         derive: Callable[[DataFrame], DataFrame],
-        key: str = "member_id",
-        partition_by: Sequence[str] = (),
+        key: Literal["member_id", "event_date"] = "member_id",
     ):
         self.current = StoredTable(spark, f"{folder}/current", key=[key])
-        self._tallies = Tallies(spark, f"{folder}/tallies", partition_by)
-        self._derive, self._key = derive, key
+        self._tallies = Tallies(spark, f"{folder}/tallies")
+        self._complete = self._tallies.of_members if key == "member_id" else self._tallies.of_days
+        self._derive = derive
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
         if is_due(self.current, batch_id):
-            touched = self._tallies.add(events, batch_id).select(self._key)
-            self.current.upsert(self._derive(self._tallies.of(touched)), applied(batch_id))
+            arrived = self._tallies.add(events, batch_id)
+            tallies = self._complete(arrived) if self.current.exists else arrived
+            self.current.upsert(self._derive(tallies), applied(batch_id))

@@ -6,7 +6,7 @@ import pytest
 
 from staymark.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import session_settings, write_tables
+from tests.support import CLUSTER_LIKE, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -28,14 +28,7 @@ def spark():
 
 @pytest.fixture
 def cluster_like(spark):
-    """Plan as for large data, in a time zone with daylight saving, which must change nothing."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "5",
-        "spark.sql.session.timeZone": "America/New_York",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, CLUSTER_LIKE):
         yield
 
 

@@ -20,6 +20,14 @@ from staymark.sources.folders import Folder
 from staymark.sources.schemas import SCHEMAS
 from staymark.sources.stored import StoredTable
 
+# Plan as for large data, in a time zone with daylight saving. Neither may change any result.
+CLUSTER_LIKE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "5",
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
 # Spark's names for DuckDB's column types.
 _SPARK_TYPES = {
     "BIGINT": "bigint",

@@ -117,7 +117,7 @@ def test_overlapping_trees_take_exact_newton_steps(vectors):
     settings = TreeSettings(learning_rate=0.5, trees=6)
     [growth] = boost(vectors, [Fit(settings, balanced=False)])
     intercept, forest = growth.booster
-    leaves = Columns(CELLS, forest.feature).leaves(forest.feature, forest.threshold)
+    leaves = list(map(Columns(CELLS, forest.feature).leaves, forest.feature, forest.threshold))
     for tree in range(forest.size):
         chance = Booster(intercept, forest.trees(0, tree)).probabilities(CELLS)
         gradient = np.bincount(leaves[tree], chance - CHURN, 16)

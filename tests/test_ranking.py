@@ -57,10 +57,11 @@ def test_one_huge_tie_is_spread_over_all_slices(spark):
 
 
 def test_a_table_too_large_to_broadcast_is_joined_by_salt(spark, scored, monkeypatch):
-    monkeypatch.setattr(frames, "SALTS", 3)
-    names = small_table(spark, [(1, "left")], "churn int, name string")
-    salted = lookup(scored, names, ["churn"], "member_id", how="left", max_broadcast_rows=0)
-    assert_same_rows(salted.collect(), scored.join(names, "churn", "left").collect())
+    monkeypatch.setattr(frames, "HOT_KEYS", 1)
+    monkeypatch.setattr(frames, "ROWS_PER_SALT", 1)
+    names = small_table(spark, [(0.6, "hot"), (0.9, "cold")], "score double, name string")
+    salted = lookup(scored, names, ["score"], "member_id", how="left", max_broadcast_rows=0)
+    assert_same_rows(salted.collect(), scored.join(names, "score", "left").collect())
 
 
 def test_best_cutoffs(scored):
