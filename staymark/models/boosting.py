@@ -31,16 +31,20 @@ from staymark.models.storage import read_boosters, tree_table
 from staymark.sources.stored import StoredTable
 from staymark.sources.workspace import materialize
 
-# A lane is a group of fits whose histograms one task builds; each has its own copy of the members.
-FITS_PER_LANE = 16
-# A task gets enough work to be worth starting, and at most this many members.
-MIN_MEMBER_FITS_PER_TASK = 5_000
-MAX_MEMBERS_PER_TASK = 1_000_000
-# Histograms are added up in a tree with this fan-in, or collected if together they are this small.
+# Members are split into shards: one per core, as far as these sizes allow.
+MIN_MEMBERS_PER_SHARD = 10_000
+MAX_MEMBERS_PER_SHARD = 1_000_000
+# Fits are grouped into lanes, and a task builds the histograms of one lane over one shard.
+MAX_FITS_PER_LANE = 16
+MAX_HISTOGRAM_CELLS_PER_LANE = 10_000_000
+# No task adds up more than this many partial histograms of a fit.
 MERGE_FAN_IN = 64
-MAX_COLLECTED_BYTES = 4 * 2**20
 
-PASSES_PER_CHECKPOINT = 10
+# Tasks replay the latest trees of a lane until there are this many, or this many per fit on a table
+# of several shards; then those trees are added to the checkpointed margins.
+REPLAYED_TREES_PER_LANE = 150
+REPLAYED_TREES_PER_FIT = 15
+
 PASSES_PER_SAVE = 40
 
 
@@ -65,8 +69,6 @@ def boost(
     try:
         passes = 0
         while not all(growth.is_done for growth in growths):
-            if passes and passes % PASSES_PER_CHECKPOINT == 0:
-                table.store_margins()
             if passes and passes % PASSES_PER_SAVE == 0 and progress is not None:
                 _save(growths, progress, vectors)
             table.run_pass()
@@ -86,13 +88,17 @@ class _TrainingTable:
 
     def __init__(self, vectors: DataFrame, bins: Bins, members: int, growths: Sequence[Growth]):
         self._bins, self._growths = bins, growths
-        lanes = math.ceil(len(growths) / FITS_PER_LANE)
-        self._lane_width = math.ceil(len(growths) / lanes)
         cores = vectors.sparkSession.sparkContext.defaultParallelism
-        worthwhile = members * self._lane_width // MIN_MEMBER_FITS_PER_TASK
         self._shards = max(
-            min(worthwhile, cores // lanes), math.ceil(members / MAX_MEMBERS_PER_TASK)
+            min(members // MIN_MEMBERS_PER_SHARD, cores), math.ceil(members / MAX_MEMBERS_PER_SHARD)
+        )
+        cells_per_fit = len(bins.feature) * max(g.forest.feature.shape[1] for g in growths)
+        self._lane_width = min(
+            math.ceil(len(growths) / math.ceil(cores / self._shards)),
+            math.ceil(MAX_HISTOGRAM_CELLS_PER_LANE / cells_per_fit),
+            MAX_FITS_PER_LANE,
         )
+        lanes = math.ceil(len(growths) / self._lane_width)
         binned = vectors.select(
             "member_id",
             "churn",
@@ -108,20 +114,31 @@ class _TrainingTable:
 
     def run_pass(self) -> None:
         """Deepen the growing trees of all unfinished fits by one level."""
-        lanes = self._lanes()
+        if self._is_replay_costly():
+            self._store_margins()
+        for row in self._splits(self._lanes()).collect():
+            self._growths[row.fit].advance(np.frombuffer(row.splits, SPLIT), row.hits)
+
+    def release(self) -> None:
+        """Free the cached copy."""
+        self._rows.unpersist()
+
+    def _splits(self, lanes: Lanes) -> DataFrame:
+        if self._shards == 1:
+            whole_pass = self._task(histograms.sum_and_choose, lanes)
+            return self._rows.mapInArrow(whole_pass, SPLITS_SCHEMA)
         sums = self._rows.mapInArrow(self._task(histograms.sum_gradients, lanes), SUMS_SCHEMA)
         lanes = {no: [step.without_trees() for step in lanes[no] if step] for no in lanes}
         choose = self._task(histograms.choose_splits, lanes)
-        if self._shards * histograms.bytes_per_shard(lanes, self._bins) <= MAX_COLLECTED_BYTES:
-            results = choose(sums.toArrow().to_batches())
-        else:
-            merged = self._gather_by_fit(sums, lanes)
-            results = merged.mapInArrow(choose, SPLITS_SCHEMA).toArrow().to_batches()
-        for row in [row for batch in results for row in batch.to_pylist()]:
-            self._growths[row["fit"]].advance(np.frombuffer(row["splits"], SPLIT), row["hits"])
-
-    def store_margins(self) -> None:
-        """Fold the finished trees into the margins, so that later passes need not replay them."""
+        return self._gather_by_fit(sums, lanes).mapInArrow(choose, SPLITS_SCHEMA)
+
+    def _is_replay_costly(self) -> bool:
+        behind = max(g.finished_trees - g.trees_in_margins for g in self._growths if not g.is_done)
+        if self._shards > 1 and behind >= REPLAYED_TREES_PER_FIT:
+            return True
+        return behind * self._lane_width >= REPLAYED_TREES_PER_LANE
+
+    def _store_margins(self) -> None:
         update = self._task(histograms.store_margins, self._lanes())
         updated = materialize(self._rows.mapInArrow(update, self._rows.schema))
         self.release()
@@ -129,10 +146,6 @@ class _TrainingTable:
         for growth in self._growths:
             growth.trees_in_margins = growth.finished_trees
 
-    def release(self) -> None:
-        """Free the cached copy."""
-        self._rows.unpersist()
-
     def _gather_by_fit(self, sums: DataFrame, lanes: Lanes) -> DataFrame:
         """Bring each fit's sums into one partition, with at most ``MERGE_FAN_IN`` rows per fit."""
         merge = partial(histograms.merge_sums, lanes=lanes)

@@ -123,6 +123,11 @@ def choose_splits(batches: Batches, lanes: Lanes, bins: Bins) -> Iterator[pa.Rec
         yield _row(fit, splits=splits.tobytes(), hits=int(top["churn"].sum()))
 
 
+def sum_and_choose(batches: Batches, lanes: Lanes, bins: Bins) -> Iterator[pa.RecordBatch]:
+    """Map and reduce in one, for a population so small that it forms a single shard."""
+    return choose_splits(sum_gradients(batches, lanes, bins), lanes, bins)
+
+
 def store_margins(batches: Batches, lanes: Lanes, bins: Bins) -> Iterator[pa.RecordBatch]:
     """Add the finished trees to each member's stored margins."""
     for block in _blocks(batches, lanes, bins):
@@ -132,15 +137,6 @@ def store_margins(batches: Batches, lanes: Lanes, bins: Bins) -> Iterator[pa.Rec
         yield block.batch.drop_columns("margins").append_column("margins", updated)
 
 
-def bytes_per_shard(lanes: Lanes, bins: Bins) -> int:
-    """The most that ``sum_gradients`` emits for one shard of the members, however large it is."""
-    node_bytes = 2 * np.int64().itemsize * (len(bins.feature) + 1)
-    return sum(
-        node_bytes * sum(2**level for level in step.levels) + RANKED.itemsize * step.top_k
-        for step in _by_fit(lanes).values()
-    )
-
-
 class _Totals:
     def __init__(self, lanes: Lanes):
         self._steps = _by_fit(lanes)

@@ -36,7 +36,7 @@ class TrainingSet:
     @classmethod
     def of(cls, bundle: Bundle, folds: int | None = None, seed: int = SEED) -> Self:
         """Prepare a bundle, with a stratified ``fold`` column if ``folds`` is given."""
-        vocabulary = learn_vocabulary(bundle)
+        vocabulary = learn_vocabulary(bundle.web_visits, bundle.claims)
         if folds is not None:
             bundle = replace(bundle, churn_labels=assign_folds(bundle.churn_labels, folds, seed))
         return cls(materialize(feature_vectors(bundle, vocabulary)), vocabulary)

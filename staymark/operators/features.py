@@ -7,7 +7,7 @@ produced only at the moment a wide table is written.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymark.functions.numbers import or_zero, sum_where
@@ -16,10 +16,22 @@ from staymark.operators.terms import CODE, TOPIC, count_terms, term_mentions
 from staymark.operators.vocabulary import Vocabulary
 from staymark.sources.tables import Bundle
 
+MIN_TERM_ROWS_SETTING = "spark.staymark.minTermRows"
 
-def learn_vocabulary(bundle: Bundle) -> Vocabulary:
-    """The vocabulary of a bundle's logs, treated and unlabelled members included."""
-    return Vocabulary.learn(term_mentions(bundle.web_visits, bundle.claims))
+
+def min_term_rows(spark: SparkSession) -> int:
+    """How many log rows a term needs to become a model feature; by default, one.
+
+    It is a session setting so that all jobs, in training and in scoring, agree on it. Raise it when
+    URLs carry so many one-off query strings that the vocabulary gets too large.
+    """
+    return int(spark.conf.get(MIN_TERM_ROWS_SETTING, "1"))
+
+
+def learn_vocabulary(web_visits: DataFrame, claims: DataFrame) -> Vocabulary:
+    """The model vocabulary of the training logs, treated and unlabelled members included."""
+    usage = term_mentions(web_visits, claims).groupBy("kind", "term").count()
+    return Vocabulary.learn(usage.where(F.col("count") >= min_term_rows(usage.sparkSession)))
 
 
 def term_features(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:

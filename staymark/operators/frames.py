@@ -56,6 +56,16 @@ def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
     return collected
 
 
+def prefiltered(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Spare a coming shuffle the rows that match none of ``keys``, if those are few to broadcast.
+
+    This only saves work: with many keys nothing is dropped, so the caller still has to join.
+    """
+    if keys.count() > MAX_BROADCAST_ROWS:
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

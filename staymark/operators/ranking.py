@@ -12,6 +12,17 @@ from staymark.operators.running import running_totals, with_position
 
 DEFAULT_MIN_RECALL = 0.1
 
+# The columns of ``best_cutoffs`` by which models are compared.
+CUTOFF_SUMMARY = (
+    "members",
+    "churners",
+    "roc_auc",
+    "best_top_n",
+    "best_precision",
+    "best_recall",
+    "threshold",
+)
+
 
 def riskiest_first(score: str = "score") -> list[Column]:
     """The order of every list: highest score first, ties to the lowest member id."""

@@ -62,14 +62,14 @@ def correlations(values: DataFrame, features: Sequence[str]) -> DataFrame:
         for name in names
     ]
     members = materialize(ranked.groupBy("member_id").agg(F.array(*entries).alias("entries")))
-    pairs = {pair: (None, None) for pair in combinations(range(len(names)), 2)}
+    pairs = dict.fromkeys(combinations(range(len(names)), 2), (None, None))
     if members.count() > 1:
         vectors = members.select(array_to_vector("entries").alias("vector"))
         matrix = Correlation.corr(vectors, "vector").first()[0].toArray()
-        spearman = matrix[len(names) :, len(names) :]
-        pairs |= {
-            pair: (matrix[pair], spearman[pair]) for pair in pairs if not math.isnan(spearman[pair])
-        }
+        for a, b in pairs:
+            pearson, spearman = matrix[a, b], matrix[len(names) + a, len(names) + b]
+            if not math.isnan(pearson + spearman):
+                pairs[a, b] = (pearson, spearman)
     return small_table(
         values.sparkSession,
         [(names[a], names[b], *measures) for (a, b), measures in pairs.items()],

@@ -1,18 +1,21 @@
 """Approximate aggregates with stated error bounds, in which only sketches are shuffled."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymark.functions.numbers import or_zero
 from staymark.operators import metrics
-from staymark.operators.frames import lookup
+from staymark.operators.activity import with_member
+from staymark.operators.frames import lookup, union_all
 
 # 2^14 registers: a standard error of 0.8%, and exact for small counts.
 HLL_PRECISION = 14
 # The frequent-items sketch errs by under 3.5 / TRACKED_MEMBERS of the rows.
 TRACKED_MEMBERS = 6000
+# Tasks' sketches are first merged in this many groups, so that no task has to merge them all.
+SKETCH_GROUPS = 1000
 # 2^9 - 1 cut points between 2^9 score bins.
 AUC_BIN_BITS = 9
 
@@ -33,17 +36,31 @@ def weekly_reach(visits: DataFrame) -> DataFrame:
     )
 
 
-def heavy_members(log: DataFrame, min_share: float) -> DataFrame:
+def heavy_members(logs: Mapping[str, DataFrame], min_share: float) -> DataFrame:
     """Every member who holds ``min_share`` of a log's attributed rows, and none far below it."""
     error = 3.5 / TRACKED_MEMBERS
     if min_share <= 2 * error:
         raise ValueError(f"shares up to {2 * error:.2%} are within the sketch's error")
-    candidates = min(int(1 / (min_share - 2 * error)) + 1, TRACKED_MEMBERS)
-    sketch = log.where(F.col("member_id").isNotNull()).agg(
-        F.expr(f"approx_top_k(member_id, {candidates}, {TRACKED_MEMBERS})").alias("top"),
-        F.count("*").alias("log_rows"),
+    partials = union_all(
+        with_member(log)
+        .select("member_id")
+        .withColumn("group", F.spark_partition_id() % SKETCH_GROUPS)
+        .groupBy("group")
+        .agg(
+            F.lit(name).alias("log_name"),
+            F.expr(f"approx_top_k_accumulate(member_id, {TRACKED_MEMBERS})").alias("sketch"),
+            F.count("*").alias("log_rows"),
+        )
+        for name, log in logs.items()
+    )
+    merged = partials.groupBy("log_name").agg(
+        F.expr(f"approx_top_k_combine(sketch, {TRACKED_MEMBERS})").alias("sketch"),
+        F.sum("log_rows").alias("log_rows"),
     )
-    estimates = sketch.select(F.inline("top").alias("member_id", "estimated_rows"), "log_rows")
+    # No more members than this can have an estimate that high.
+    candidates = min(int(1 / (min_share - 2 * error)) + 1, TRACKED_MEMBERS)
+    top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {candidates})"))
+    estimates = merged.select("log_name", top.alias("member_id", "estimated_rows"), "log_rows")
     return estimates.where(F.col("estimated_rows") >= F.col("log_rows") * (min_share - error))
 
 
@@ -74,7 +91,7 @@ def bounded_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         *metrics.class_sizes(),
         estimate.alias("roc_auc"),
         (estimate - margin).alias("auc_low"),
-        (estimate + margin).alias("auc_high"),
+        F.when(estimate + margin > 1, 1.0).otherwise(estimate + margin).alias("auc_high"),
     )
 
 

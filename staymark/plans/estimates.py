@@ -9,7 +9,6 @@ from staymark.functions.terms import visit_topic
 from staymark.functions.times import week_start
 from staymark.operators import sketches
 from staymark.operators.activity import activity_features, activity_values
-from staymark.operators.frames import union_all
 from staymark.operators.metrics import is_flagged
 from staymark.sources.schemas import LOG_TIME_COLUMNS, SIDES, table_name
 from staymark.sources.tables import read_table, read_training_bundle
@@ -29,12 +28,8 @@ def approx_topic_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_members(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
     """Find shared or automated accounts that dominate a log and would distort the features."""
     names = [table_name(side, log) for side in SIDES for log in LOG_TIME_COLUMNS]
-    return union_all(
-        sketches.heavy_members(read_table(spark, data_dir, name), min_share).select(
-            F.lit(name).alias("log_name"), "*"
-        )
-        for name in names
-    )
+    logs = {name: read_table(spark, data_dir, name) for name in names}
+    return sketches.heavy_members(logs, min_share)
 
 
 def approx_sweep_auc(spark: SparkSession, data_dir: str) -> DataFrame:

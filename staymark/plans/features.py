@@ -127,14 +127,15 @@ def feature_vocabulary(
 ) -> DataFrame:
     """Store the terms that become model columns; show what the scoring logs add or lack."""
     mentions = union_all(
-        _read_mentions(spark, data_dir, side).withColumn("side", F.lit(side)) for side in SIDES
+        terms.term_mentions(*_term_logs(spark, data_dir, side)).withColumn("side", F.lit(side))
+        for side in SIDES
     )
     usage = materialize(
         mentions.where(F.col("term").isNotNull())
         .groupBy("kind", "term")
         .agg(*[F.count_if(F.col("side") == side).alias(f"{side}_rows") for side in SIDES])
     )
-    vocabulary = Vocabulary.learn(usage.where(F.col("train_rows") > 0))
+    vocabulary = Vocabulary.learn(usage.where(F.col("train_rows") >= features.min_term_rows(spark)))
     columns = vocabulary.term_table(spark).select("kind", "term", "term_no", "column_name")
     store(columns, f"{output_folder(spark, output_dir)}/vocabulary", vocabulary.as_notes())
     return usage.join(columns, ["kind", "term"], "left")
@@ -147,16 +148,16 @@ def training_feature_table(
 
     The vocabulary behind the topic, chapter and code columns is committed with the table.
     """
-    bundle = read_training_bundle(spark, data_dir)
+    vocabulary = features.learn_vocabulary(*_term_logs(spark, data_dir, TRAIN))
     path = f"{output_folder(spark, output_dir)}/training_features"
-    return _store_feature_table(bundle, features.learn_vocabulary(bundle), path)
+    return _store_feature_table(read_training_bundle(spark, data_dir), vocabulary, path)
 
 
 def scoring_feature_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the scoring population's features, with its own window end and the training columns."""
-    vocabulary = Vocabulary.learn(_read_mentions(spark, data_dir, TRAIN))
+    vocabulary = features.learn_vocabulary(*_term_logs(spark, data_dir, TRAIN))
     path = f"{output_folder(spark, output_dir)}/scoring_features"
     return _store_feature_table(read_scoring_bundle(spark, data_dir), vocabulary, path)
 
@@ -164,14 +165,14 @@ def scoring_feature_table(
 def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the non-zero cells of the model's input for the untreated members, beside the target."""
     bundle = read_training_bundle(spark, data_dir)
-    vocabulary = features.learn_vocabulary(bundle)
+    vocabulary = features.learn_vocabulary(bundle.web_visits, bundle.claims)
     return features.to_long(features.feature_vectors(bundle, vocabulary), vocabulary, ["churn"])
 
 
 def aligned_scoring_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Express the scoring population's topics, chapters and codes in the training vocabulary."""
-    vocabulary = Vocabulary.learn(_read_mentions(spark, data_dir, TRAIN))
-    counts = terms.count_terms(_read_mentions(spark, data_dir, TEST))
+    vocabulary = features.learn_vocabulary(*_term_logs(spark, data_dir, TRAIN))
+    counts = terms.count_terms(terms.term_mentions(*_term_logs(spark, data_dir, TEST)))
     roster = read_table(spark, data_dir, "test_churn_labels")
     members = features.term_features(counts, vocabulary).join(roster, "member_id", "left_semi")
     return features.to_long(members, vocabulary)
@@ -203,11 +204,8 @@ def _as_of_window_end(members: DataFrame, bundle: Bundle) -> DataFrame:
     return members.withColumn("window_end", activity.window_end(bundle))
 
 
-def _read_mentions(spark: SparkSession, data_dir: str, side: str) -> DataFrame:
-    return terms.term_mentions(
-        read_table(spark, data_dir, table_name(side, "web_visits")),
-        read_table(spark, data_dir, table_name(side, "claims")),
-    )
+def _term_logs(spark: SparkSession, data_dir: str, side: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, table_name(side, log)) for log in ("web_visits", "claims")]
 
 
 def _store_matrix(counts: DataFrame, vocabulary: Vocabulary, path: str) -> DataFrame:

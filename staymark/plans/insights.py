@@ -19,6 +19,7 @@ from staymark.models.training import TrainingSet
 from staymark.operators import activity, terms
 from staymark.operators.features import feature_vectors
 from staymark.operators.ranking import (
+    CUTOFF_SUMMARY,
     DEFAULT_MIN_RECALL,
     best_cutoffs,
     precision_curve,
@@ -54,9 +55,9 @@ def random_forest_challenger(
 ) -> DataFrame:
     """Cross-validate a random forest on the sweep's folds, for a row to hold against its winner."""
     training = TrainingSet.of(read_training_bundle(spark, data_dir), folds)
-    forest = RandomForestClassifier(numTrees=50, maxDepth=6, weightCol="weight", seed=SEED)
+    forest = RandomForestClassifier(weightCol="weight", seed=SEED)
     curve = precision_curve(materialize(estimator_held_out_scores(training, forest)))
-    return best_cutoffs(curve, [min_recall]).drop("min_recall", "flagged", "flagged_churners")
+    return best_cutoffs(curve, [min_recall]).select(*CUTOFF_SUMMARY)
 
 
 def page_text_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:

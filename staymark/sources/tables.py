@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 
 from staymark.sources.csv_files import read_csv
 from staymark.sources.folders import Folder
-from staymark.sources.schemas import BUNDLE_SCHEMAS, CSV_NAMES, SCHEMAS, TEST, TRAIN, table_name
+from staymark.sources.schemas import (
+    BUNDLE_SCHEMAS,
+    CSV_NAMES,
+    LABEL_VALUES,
+    SCHEMAS,
+    TEST,
+    TRAIN,
+    table_name,
+)
+from staymark.sources.stored import StoredTable
 
 
 @dataclass(frozen=True)
@@ -39,15 +48,25 @@ def untreated(labels: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet`` or, failing that, the table's file in a CSV export."""
+    """Read ``<name>.parquet``; failing that, the table as loaded from deliveries, or its CSV."""
     folder = Folder(spark, data_dir)
     parquet = f"{name}.parquet"
-    if name in CSV_NAMES and not folder.has(parquet) and folder.has(CSV_NAMES[name]):
-        optional = ["churn"] if name == table_name(TEST, "churn_labels") else []
-        return read_csv(spark, folder.child(CSV_NAMES[name]), SCHEMAS[name], optional)
+    if name in CSV_NAMES and not folder.has(parquet):
+        if (loaded := StoredTable(spark, folder.child(name))).exists:
+            return _current_records(loaded.read(), name)
+        if folder.has(CSV_NAMES[name]):
+            optional = ["churn"] if name == table_name(TEST, "churn_labels") else []
+            return read_csv(spark, folder.child(CSV_NAMES[name]), SCHEMAS[name], optional)
     return spark.read.schema(SCHEMAS[name]).parquet(folder.child(parquet))
 
 
+def latest_labels(delivered: DataFrame) -> DataFrame:
+    """Of each member's delivered label lines, the one that came last."""
+    line = F.struct("drop_id", "line_no", *LABEL_VALUES)
+    latest = delivered.groupBy("member_id").agg(F.max(line).alias("line"))
+    return latest.select("member_id", "line.*")
+
+
 def read_bundle(spark: SparkSession, data_dir: str, side: str) -> Bundle:
     """Read the four tables of the ``train`` or ``test`` population, treated members included."""
     return Bundle(
@@ -69,3 +88,8 @@ def read_labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label rows, with ``score``, of the members that the model in use has scored."""
     scores = read_table(spark, data_dir, "member_scores").where(F.col("score").isNotNull())
     return scores.join(read_table(spark, data_dir, "test_churn_labels"), "member_id")
+
+
+def _current_records(loaded: DataFrame, name: str) -> DataFrame:
+    records = latest_labels(loaded) if name.endswith("churn_labels") else loaded
+    return records.select(*SCHEMAS[name].names)

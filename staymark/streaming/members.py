@@ -99,6 +99,9 @@ def stream_outreach_queue(
     risky = read_stream(spark, data_dir, "member_scores").where(is_flagged(threshold))
     risky = risky.withColumnRenamed("score", "churn_probability")
     queue = StoredTable(spark, f"{folder}/current")
+    rules = {"threshold": threshold, "capacity": capacity}
+    if queue.notes.get("rules", rules) != rules:
+        raise ValueError(f"the queue in {folder} has only kept members by {queue.notes['rules']}")
     order = riskiest_first("churn_probability")
 
     def publish(scores: DataFrame, batch_id: int) -> None:
@@ -109,7 +112,8 @@ def stream_outreach_queue(
             waiting = waiting.unionByName(queue.read().drop("rank"))
         rank = F.row_number().over(Window.orderBy(*order)).cast("long").alias("rank")
         head = waiting.orderBy(*order).limit(capacity)
-        queue.replace(head.select("member_id", rank, "churn_probability"), applied(batch_id))
+        notes = {**applied(batch_id), "rules": rules}
+        queue.replace(head.select("member_id", rank, "churn_probability"), notes)
 
     run_stream(risky, publish, folder, poll_interval)
     return queue.read()

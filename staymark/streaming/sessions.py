@@ -25,7 +25,7 @@ class BrowsingSessions:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.current = StoredTable(spark, f"{folder}/current", key=_SESSION_KEY)
-        self._pages = Tallies(spark, f"{folder}/tallies")
+        self._pages = Tallies(spark, f"{folder}/tallies", sort_by="slot")
 
     def __call__(self, visits: DataFrame, batch_id: int) -> None:
         if not is_due(self.current, batch_id):
@@ -40,7 +40,8 @@ class BrowsingSessions:
             stored = self.current.read().join(pieces, "member_id", "left_semi")
             pieces = union_all([pieces, stored.withColumn("is_new", F.lit(False))])
         changed = materialize(_changed_pieces(pieces))
-        sessions = _measured(changed, self._pages.table.read())
+        earliest = changed.agg(F.min(_slot("session_start"))).first()[0]
+        sessions = _measured(changed, self._pages.table.read().where(F.col("slot") >= earliest))
         self.current.upsert(sessions, applied(batch_id), withdrawn=changed.where(~F.col("is_new")))
 
 

@@ -37,15 +37,20 @@ def merge_tallies(tallies: DataFrame) -> DataFrame:
 
 
 class Tallies:
-    """Stored tallies, to which each micro-batch appends its own."""
+    """Stored tallies, to which each micro-batch appends its own.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Files are sorted by ``sort_by``, so that a filter on it skips most of their row groups.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, sort_by: str | None = None):
         self.table = StoredTable(spark, path)
+        self._sort_by = sort_by
 
     def add(self, events: DataFrame, batch_id: int) -> DataFrame:
         """Take in a micro-batch, once, and return its own tallies."""
         if is_due(self.table, batch_id):
-            self.table.compact(merge_tallies).append(tally(events), applied(batch_id))
+            self.table.compact(lambda tallies: self._sorted(merge_tallies(tallies)))
+            self.table.append(self._sorted(tally(events)), applied(batch_id))
         return self.table.read_last_write()
 
     def of_members(self, rows: DataFrame) -> DataFrame:
@@ -63,6 +68,9 @@ class Tallies:
         is_wanted = F.col("event_date").isin([row.event_date for row in days])
         return merge_tallies(self.table.read().where(is_wanted))
 
+    def _sorted(self, tallies: DataFrame) -> DataFrame:
+        return tallies.sortWithinPartitions(self._sort_by) if self._sort_by else tallies
+
 
 class TalliedTable:
     """A batch handler that re-derives the stored rows of the members, or days, a batch touches."""
@@ -75,8 +83,9 @@ class TalliedTable:
         key: Literal["member_id", "event_date"] = "member_id",
     ):
         self.current = StoredTable(spark, f"{folder}/current", key=[key])
-        self._tallies = Tallies(spark, f"{folder}/tallies")
-        self._complete = self._tallies.of_members if key == "member_id" else self._tallies.of_days
+        by_day = key == "event_date"
+        self._tallies = Tallies(spark, f"{folder}/tallies", sort_by=key if by_day else None)
+        self._complete = self._tallies.of_days if by_day else self._tallies.of_members
         self._derive = derive
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:

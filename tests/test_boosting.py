@@ -127,11 +127,9 @@ def test_overlapping_trees_take_exact_newton_steps(vectors):
 
 def test_shards_lanes_and_merge_levels_change_no_bit(spark, vectors, fitted, monkeypatch):
     for name, value in {
-        "MAX_MEMBERS_PER_TASK": 200,
-        "FITS_PER_LANE": 3,
+        "MAX_MEMBERS_PER_SHARD": 200,
         "MERGE_FAN_IN": 2,
-        "MAX_COLLECTED_BYTES": 0,
-        "PASSES_PER_CHECKPOINT": 4,
+        "REPLAYED_TREES_PER_FIT": 3,
     }.items():
         monkeypatch.setattr(boosting, name, value)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):

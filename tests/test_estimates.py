@@ -66,7 +66,7 @@ def test_heavy_members(spark, data_dir):
 def test_heavy_members_among_more_members_than_the_sketch_tracks(spark):
     member = F.when(F.col("id") < 3000, -1).when(F.col("id") % 130 == 0, -2).otherwise(F.col("id"))
     log = spark.range(300_000, numPartitions=7).select(member.alias("member_id"))
-    [heavy] = sketches.heavy_members(log, 0.01).collect()
+    [heavy] = sketches.heavy_members({"log": log}, 0.01).collect()
     assert heavy.member_id == -1
     assert heavy.estimated_rows == pytest.approx(3000, abs=300)
 

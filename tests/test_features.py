@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from staymark.functions.times import as_timestamp
 from staymark.operators.activity import activity_features
+from staymark.operators.features import MIN_TERM_ROWS_SETTING
 from staymark.operators.terms import topic_mentions
 from staymark.operators.vocabulary import Vocabulary
 from staymark.plans import features, features_sql
@@ -126,6 +127,14 @@ def test_callers_can_bring_their_own_topic_rule(spark, export_dir):
         Vocabulary.learn(mentions, max_terms=1)
 
 
+def test_rare_terms_can_be_left_out_but_stay_in_the_ratios(spark, export_dir):
+    session = spark.newSession()
+    session.conf.set(MIN_TERM_ROWS_SETTING, "2")
+    cells = features.model_matrix(session, export_dir).where("member_id = 2").collect()
+    term_cells = {cell.feature: cell.feature_value for cell in cells if ":" in cell.feature}
+    assert term_cells == {"topic:diet": 1, "topic_ratio:diet": 0.5, "chapter:E": 1}
+
+
 def test_an_unreadable_date_fails_a_plain_csv_read(spark, export_dir):
     # A deliberately impossible date, made up for the test.
     (export_dir / "train/claims.csv").write_text(EXPORT["claims"] + "1,I10,2024-02-30\n")

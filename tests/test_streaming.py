@@ -122,6 +122,8 @@ def test_a_higher_score_pushes_the_last_member_out_of_the_queue(spark, tmp_path)
     add_rows(data_dir, "member_scores", [(4, 0.9)])
     queue = members.stream_outreach_queue(spark, data_dir, tmp_path, capacity=2)
     assert queue.collect() == [(4, 1, 0.9), (2, 2, 0.7)]
+    with pytest.raises(ValueError, match="has only kept"):
+        members.stream_outreach_queue(spark, data_dir, tmp_path, capacity=3)
 
 
 def test_a_stream_can_start_before_any_file_arrives(spark, tmp_path):

@@ -53,7 +53,7 @@ def test_the_whole_job_writes_the_list_and_the_winner(spark, ranked, run_dir):
         listed[["member_id", "rank", "churn_probability"]].itertuples(index=False),
     )
     summary = read_stored(spark, run_dir / "outreach_summary").collect()
-    assert_same_rows(summary, [(len(listed), listed.churn.mean())])
+    assert_same_rows(summary, [(ranked.threshold[0], len(listed), listed.churn.mean())])
 
     winner = StoredTable(spark, run_dir / "tuning/winner/fold_models")
     model = ChurnModel.load(spark, run_dir / "model")
