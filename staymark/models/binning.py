@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staymark.functions.numbers import floor_div
 from staymark.models.forest import Cells
-from staymark.models.histograms import Bins
+from staymark.models.histograms import Bins, pack
 
 QUANTILES = 64
 SIGNIFICANT_BITS = 8
@@ -38,9 +38,9 @@ def learn_bins(vectors: DataFrame, members: int) -> Bins:
 
 
 def bins_of(features: Column | str, bins: Bins) -> Column:
-    """The numbers of the bins that a feature map's entries fall in."""
+    """The packed numbers of the bins that a feature map's entries fall in."""
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("binary")
     def locate(maps: pa.Array) -> pa.Array:
         cells = Cells.from_maps(maps)
         # Complex numbers sort by real part first, so one search covers all features.
@@ -48,7 +48,7 @@ def bins_of(features: Column | str, bins: Bins) -> Column:
         below = np.searchsorted(edges, cells.feature + 1j * cells.value) - 1
         in_a_bin = (below >= 0) & (bins.feature[below] == cells.feature)
         offsets = np.searchsorted(cells.row[in_a_bin], np.arange(cells.members + 1))
-        return pa.ListArray.from_arrays(offsets, below[in_a_bin].astype(np.int32))
+        return pack(below[in_a_bin].astype(np.int32), offsets)
 
     return locate(features)
 

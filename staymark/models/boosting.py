@@ -31,7 +31,8 @@ from staymark.models.storage import read_boosters, tree_table
 from staymark.sources.stored import StoredTable
 from staymark.sources.workspace import materialize
 
-# Members are split into shards: one per core, as far as these sizes allow.
+# Members are split into shards: enough to keep all cores busy, as far as these sizes allow.
+TASKS_PER_CORE = 2
 MIN_MEMBERS_PER_SHARD = 10_000
 MAX_MEMBERS_PER_SHARD = 1_000_000
 # Fits are grouped into lanes, and a task builds the histograms of one lane over one shard.
@@ -83,21 +84,27 @@ def fit_booster(vectors: DataFrame, fit: Fit = Fit()) -> Booster:
     return boost(vectors, [fit])[0].booster
 
 
+def task_layout(members: int, fits: int, cells_per_fit: int, cores: int) -> tuple[int, int]:
+    """The number of shards, and of fits per lane.
+
+    More shards mean more histograms to shuffle and more lanes mean more copies of the members, so
+    neither is raised beyond what memory demands or idle cores can use.
+    """
+    widest = min(math.ceil(MAX_HISTOGRAM_CELLS_PER_LANE / cells_per_fit), MAX_FITS_PER_LANE)
+    to_fill_cores = math.ceil(TASKS_PER_CORE * cores / math.ceil(fits / widest))
+    shards = min(to_fill_cores, members // MIN_MEMBERS_PER_SHARD)
+    shards = max(shards, math.ceil(members / MAX_MEMBERS_PER_SHARD))
+    return shards, min(math.ceil(fits / math.ceil(cores / shards)), widest)
+
+
 class _TrainingTable:
     """The binned members, split into shards and repeated for each lane of fits."""
 
     def __init__(self, vectors: DataFrame, bins: Bins, members: int, growths: Sequence[Growth]):
         self._bins, self._growths = bins, growths
         cores = vectors.sparkSession.sparkContext.defaultParallelism
-        self._shards = max(
-            min(members // MIN_MEMBERS_PER_SHARD, cores), math.ceil(members / MAX_MEMBERS_PER_SHARD)
-        )
         cells_per_fit = len(bins.feature) * max(g.forest.feature.shape[1] for g in growths)
-        self._lane_width = min(
-            math.ceil(len(growths) / math.ceil(cores / self._shards)),
-            math.ceil(MAX_HISTOGRAM_CELLS_PER_LANE / cells_per_fit),
-            MAX_FITS_PER_LANE,
-        )
+        self._shards, self._lane_width = task_layout(members, len(growths), cells_per_fit, cores)
         lanes = math.ceil(len(growths) / self._lane_width)
         binned = vectors.select(
             "member_id",
@@ -105,10 +112,9 @@ class _TrainingTable:
             "fold",
             F.xxhash64("member_id").alias("lottery"),
             bins_of("features", bins).alias("bins"),
+            F.lit(np.zeros(self._lane_width).tobytes()).alias("margins"),
         )
-        copies = binned.withColumn("lane", F.explode(F.lit(list(range(lanes))))).withColumn(
-            "margins", F.array_repeat(F.lit(0.0), self._lane_width)
-        )
+        copies = binned.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
         task = F.col("lane") * self._shards + F.pmod(F.hash("member_id"), F.lit(self._shards))
         self._rows = materialize(copies.repartitionById(lanes * self._shards, task)).persist()
 

@@ -31,8 +31,11 @@ SPLIT = np.dtype(
 
 
 class Bins(NamedTuple):
-    """Candidate splits, sorted. Bin ``i`` holds the values above ``threshold[i]``, up to and
-    including the same feature's next threshold; smaller values are in no bin."""
+    """Candidate splits, sorted by feature and threshold.
+
+    Bin ``i`` holds the values above ``threshold[i]``, up to and including the same feature's next
+    threshold. Values up to a feature's first threshold are in no bin.
+    """
 
     feature: np.ndarray
     threshold: np.ndarray
@@ -62,6 +65,21 @@ class Step(NamedTuple):
         return self._replace(finished=None, growing=None)
 
 
+def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Runs of numbers as binary values, which cross to and from the JVM far faster than arrays."""
+    ends = pa.py_buffer((offsets * values.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, ends, pa.py_buffer(values)])
+
+
+def unpack(column: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """All the numbers in a packed column, and how many each row has."""
+    column = column.cast(pa.large_binary())
+    _, ends, data = column.buffers()
+    offsets = np.frombuffer(ends, np.int64, len(column) + 1, 8 * column.offset)
+    values = np.frombuffer(data[offsets[0] : offsets[-1]], dtype)
+    return values, np.diff(offsets) // values.itemsize
+
+
 class Block:
     """Up to ``BLOCK_ROWS`` binned members of one lane, with that lane's steps."""
 
@@ -70,12 +88,13 @@ class Block:
         self.churn = batch["churn"].to_numpy()
         self.fold = batch["fold"].to_numpy()
         self.lottery = batch["lottery"].to_numpy().view(np.uint64)
-        self._stored = batch["margins"].flatten().to_numpy().reshape(batch.num_rows, -1)
-        self._sizes = np.diff(batch["bins"].offsets.to_numpy()).astype(np.intp)
-        self._bin = batch["bins"].flatten().to_numpy().astype(np.intp)
+        self._stored = unpack(batch["margins"], np.float64)[0].reshape(batch.num_rows, -1)
+        numbers, self._sizes = unpack(batch["bins"], np.int32)
+        self._bin = numbers.astype(np.intp)
         rows = np.repeat(np.arange(batch.num_rows), self._sizes)
-        inside_bin = np.nextafter(bins.threshold, np.inf)
-        cells = Cells(batch.num_rows, rows, bins.feature[self._bin], inside_bin[self._bin])
+        # Any value inside a bin takes the same way through a tree as the member's real one.
+        inside_bin = (bins.feature, np.nextafter(bins.threshold, np.inf))
+        cells = Cells(batch.num_rows, rows, *(side.take(self._bin) for side in inside_bin))
         forests = [trees for step in steps if step for trees in (step.finished, step.growing)]
         self.columns = Columns(cells, np.concatenate([trees.feature.ravel() for trees in forests]))
 
@@ -133,8 +152,8 @@ def store_margins(batches: Batches, lanes: Lanes, bins: Bins) -> Iterator[pa.Rec
     for block in _blocks(batches, lanes, bins):
         margins = np.column_stack([block.margins(place) for place in range(len(block.steps))])
         offsets = np.arange(0, margins.size + 1, len(block.steps))
-        updated = pa.ListArray.from_arrays(offsets, margins.ravel())
-        yield block.batch.drop_columns("margins").append_column("margins", updated)
+        column_no = block.batch.schema.get_field_index("margins")
+        yield block.batch.set_column(column_no, "margins", pack(margins.ravel(), offsets))
 
 
 class _Totals:

@@ -10,7 +10,7 @@ from staymark.models import boosting
 from staymark.models.binning import learn_bins
 from staymark.models.boosting import boost
 from staymark.models.forest import Booster, Cells, Columns
-from staymark.models.growth import Fit
+from staymark.models.growth import Fit, Growth
 from staymark.models.settings import DEFAULT_GRID, TreeSettings, draw_configs
 from staymark.models.storage import read_boosters, tree_table
 from staymark.operators.frames import small_table
@@ -136,6 +136,28 @@ def test_shards_lanes_and_merge_levels_change_no_bit(spark, vectors, fitted, mon
         assert_same_fits(boost(vectors.orderBy(F.rand(1)), MIXED_FITS), fitted)
 
 
+def test_losing_all_cached_data_before_every_pass_changes_nothing(
+    spark, vectors, fitted, monkeypatch
+):
+    step = Growth.step
+
+    def step_after_loss(growth, fit_no):
+        spark.catalog.clearCache()
+        return step(growth, fit_no)
+
+    monkeypatch.setattr(Growth, "step", step_after_loss)
+    monkeypatch.setattr(boosting, "REPLAYED_TREES_PER_LANE", 4)
+    assert_same_fits(boost(vectors, MIXED_FITS[:1]), fitted[:1])
+
+
+@pytest.mark.parametrize("cores", [1, 8, 4000])
+@pytest.mark.parametrize("members", [2, 10**6, 10**10])
+def test_a_tasks_members_and_histograms_stay_bounded(members, cores):
+    shards, fits_per_lane = boosting.task_layout(members, 120, cells_per_fit=10**6, cores=cores)
+    assert 1 <= members / shards <= 10**6
+    assert 1 <= fits_per_lane <= 10
+
+
 def test_a_stopped_fit_resumes_to_the_same_trees(spark, vectors, fitted, tmp_path, monkeypatch):
     monkeypatch.setattr(boosting, "PASSES_PER_SAVE", 5)
     with stopped_at_commit(tmp_path.name, skip=1):
