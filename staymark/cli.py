@@ -23,7 +23,7 @@ from staymark.plans import (
     sweeps,
     training,
 )
-from staymark.session import build_session
+from staymark.session import build_session, local_settings
 from staymark.streaming import deliveries, engagement, members, rescoring
 
 JOB_MODULES = (
@@ -68,16 +68,18 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
         command.add_argument("--save-to", help="write the result to this new Parquet folder")
+        command.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and show the first rows of its result or save all of them."""
     options = vars(build_parser().parse_args(argv))
-    job, save_to = jobs()[options.pop("job")], options.pop("save_to")
+    name, save_to, cores = (options.pop(option) for option in ("job", "save_to", "local"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("staymark").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    spark = build_session(local_settings(cores) if cores else None)
+    result = jobs()[name](spark, **options)
     if save_to:
         result.write.parquet(save_to)
     else:

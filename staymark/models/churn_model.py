@@ -43,7 +43,7 @@ class ChurnModel:
     @property
     def fingerprint(self) -> str:
         """A digest that changes whenever the scores could."""
-        digest = hashlib.sha256(repr((self.booster.intercept, self.vocabulary.entries)).encode())
+        digest = hashlib.sha256(repr((self.booster.intercept, self.vocabulary)).encode())
         for array in self.booster.forest:
             digest.update(array.tobytes())
         return digest.hexdigest()

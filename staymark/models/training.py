@@ -1,6 +1,6 @@
 """A population prepared for fitting, and its cross-validation."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -34,9 +34,16 @@ class TrainingSet:
     vocabulary: Vocabulary
 
     @classmethod
-    def of(cls, bundle: Bundle, folds: int | None = None, seed: int = SEED) -> Self:
+    def of(
+        cls,
+        bundle: Bundle,
+        folds: int | None = None,
+        seed: int = SEED,
+        label_inputs: Sequence[str] = (),
+    ) -> Self:
         """Prepare a bundle, with a stratified ``fold`` column if ``folds`` is given."""
         vocabulary = learn_vocabulary(bundle.web_visits, bundle.claims)
+        vocabulary = vocabulary.with_label_inputs(label_inputs)
         if folds is not None:
             bundle = replace(bundle, churn_labels=assign_folds(bundle.churn_labels, folds, seed))
         return cls(materialize(feature_vectors(bundle, vocabulary)), vocabulary)

@@ -70,21 +70,24 @@ def member_features(bundle: Bundle, vocabulary: Vocabulary, end: Column | None =
     return activity_features(bundle, end).join(terms, "member_id", "left")
 
 
-def to_vectors(members: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Fold the activity columns of ``member_features`` into the map, giving the model's input."""
-    activity = F.map_from_arrays(
-        F.lit([vocabulary.positions[name] for name in ACTIVITY_FEATURES]),
-        F.array(*[or_zero(name).cast("double") for name in ACTIVITY_FEATURES]),
+def model_input(vocabulary: Vocabulary, **assumed: Column) -> Column:
+    """The complete feature map of a ``member_features`` row, with any ``assumed`` column values."""
+    names = [*ACTIVITY_FEATURES, *vocabulary.label_inputs]
+    from_columns = F.map_from_arrays(
+        F.lit([vocabulary.positions[name] for name in names]),
+        F.array(*[or_zero(assumed.get(name, name)).cast("double") for name in names]),
     )
     terms = F.coalesce("features", F.create_map().cast("map<int, double>"))
-    return members.withColumn("features", F.map_concat(activity, terms)).drop(*ACTIVITY_FEATURES)
+    return F.map_concat(from_columns, terms)
 
 
-def feature_vectors(bundle: Bundle, vocabulary: Vocabulary, end: Column | None = None) -> DataFrame:
-    """Each label row with its complete model input as ``features``.
+def to_vectors(members: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Fold the activity columns of ``member_features`` into the map."""
+    return members.withColumn("features", model_input(vocabulary)).drop(*ACTIVITY_FEATURES)
 
-    The id, signup date, outreach flag and target stay beside the map and never enter it.
-    """
+
+def feature_vectors(bundle: Bundle, vocabulary: Vocabulary, end: Column | None = None) -> DataFrame:
+    """Each label row, target included, with its complete model input as ``features``."""
     return to_vectors(member_features(bundle, vocabulary, end), vocabulary)
 
 
@@ -96,7 +99,7 @@ def to_wide(members: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         if feature.term is not None:
             cell_type = "double" if feature.is_ratio else "bigint"
             columns.append(f"{cell_type}(coalesce(features[{position}], 0)) AS {feature.column}")
-        elif feature.column in present:
+        elif feature.column in ACTIVITY_FEATURES and feature.column in present:
             columns.append(feature.column)
     return members.selectExpr(*columns)
 

@@ -5,7 +5,7 @@ so that a scored population always has the columns that the model was fitted on.
 """
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple, Self
 
@@ -54,9 +54,10 @@ class Feature(NamedTuple):
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The known ``(kind, text)`` pairs, sorted."""
+    """The known ``(kind, text)`` pairs, sorted, and any numeric label columns used as inputs."""
 
     entries: tuple[tuple[str, str], ...]
+    label_inputs: tuple[str, ...] = ()
 
     @classmethod
     def of(cls, entries: Iterable[Sequence[str]]) -> Self:
@@ -72,11 +73,17 @@ class Vocabulary:
     @classmethod
     def from_notes(cls, notes: Notes) -> Self:
         """The vocabulary that was committed with a stored table or model."""
-        return cls.of(notes["vocabulary"])
+        return cls.of(notes["vocabulary"]).with_label_inputs(notes["label_inputs"])
 
     def as_notes(self) -> Notes:
         """The vocabulary as metadata to commit with a stored table or model."""
-        return {"vocabulary": self.entries}
+        return {"vocabulary": self.entries, "label_inputs": self.label_inputs}
+
+    def with_label_inputs(self, columns: Sequence[str]) -> Self:
+        """The vocabulary with these label columns, such as ``outreach``, as its last features."""
+        if "churn" in columns:
+            raise ValueError("churn is the target and cannot be a model input")
+        return replace(self, label_inputs=tuple(columns))
 
     def terms(self, kind: str) -> list[Term]:
         """The terms of one kind."""
@@ -96,6 +103,7 @@ class Vocabulary:
             *[_count_of(term, "claims") for term in self.terms(CODE)],
             *[_ratio_of(term, "claims") for term in self.terms(CODE)],
             *[Feature(name, name, "tenure") for name in TENURE_FEATURES],
+            *[Feature(name, name, "labels") for name in self.label_inputs],
         )
 
     @cached_property

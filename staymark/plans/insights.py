@@ -17,7 +17,7 @@ from staymark.models.segments import segment_profiles, topic_profiles
 from staymark.models.settings import SEED, TREES, TreeSettings
 from staymark.models.training import TrainingSet
 from staymark.operators import activity, terms
-from staymark.operators.features import feature_vectors
+from staymark.operators.features import member_features, model_input
 from staymark.operators.ranking import (
     CUTOFF_SUMMARY,
     DEFAULT_MIN_RECALL,
@@ -98,18 +98,16 @@ def outreach_uplift_scores(spark: SparkSession, data_dir: str, trees: int = TREE
     feature, and scores each member both ways. The estimate is causal only as far as the features
     explain who was contacted.
     """
-    training = TrainingSet.of(read_bundle(spark, data_dir, TRAIN))
-    outreach_position = F.lit(len(training.vocabulary.features))
+    training = TrainingSet.of(read_bundle(spark, data_dir, TRAIN), label_inputs=["outreach"])
+    booster = fit_booster(training.vectors, Fit(TreeSettings(trees=trees), balanced=False))
 
-    def features_if(outreach: Column) -> Column:
-        return F.map_concat("features", F.create_map(outreach_position, outreach.cast("double")))
+    def churn_chance(outreach: int) -> Column:
+        return probability(booster, model_input(training.vocabulary, outreach=F.lit(outreach)))
 
-    observed = training.vectors.withColumn("features", features_if(F.col("outreach")))
-    booster = fit_booster(observed, Fit(TreeSettings(trees=trees), balanced=False))
-    chances = feature_vectors(read_scoring_bundle(spark, data_dir), training.vocabulary).select(
+    chances = member_features(read_scoring_bundle(spark, data_dir), training.vocabulary).select(
         "member_id",
-        probability(booster, features_if(F.lit(0))).alias("untreated_probability"),
-        probability(booster, features_if(F.lit(1))).alias("treated_probability"),
+        churn_chance(outreach=0).alias("untreated_probability"),
+        churn_chance(outreach=1).alias("treated_probability"),
     )
     uplift = F.col("untreated_probability") - F.col("treated_probability")
     members = materialize(chances.withColumn("uplift", uplift))

@@ -9,8 +9,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Boosting checkpoints its working table repeatedly; let Spark clear the superseded copies.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Takes most of the fixed latency out of each Python task, of which boosting runs hundreds.
-    "spark.python.unix.domain.socket.enabled": "true",
     # Recording the Python call site of every expression doubles the cost of building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Per-member streaming state outgrows the heap.
@@ -21,6 +19,21 @@ RECOMMENDED_SETTINGS = {
 }
 
 
+def local_settings(cores: int, memory: str = "6g") -> dict[str, str]:
+    """Settings for running on this machine alone."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.shuffle.partitions": str(cores),
+        # The rest cuts fixed costs, which dominate on small tables.
+        "spark.python.unix.domain.socket.enabled": "true",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.buffer.pageSize": "4m",
+    }
+
+
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session; ``settings`` add to and override the recommended ones."""
     merged = {**RECOMMENDED_SETTINGS, **(settings or {})}

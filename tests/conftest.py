@@ -4,24 +4,14 @@ import os
 
 import pytest
 
-from staymark.session import build_session
+from staymark.session import build_session, local_settings
 from tests.awkward import awkward_tables
 from tests.support import CLUSTER_LIKE, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.buffer.pageSize": "2m",
-            "spark.ui.showConsoleProgress": "false",
-        }
-    )
+    session = build_session({**local_settings(cores=8), "spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,6 +1,8 @@
 """Streams reach the batch result whatever the batches, their order, stops and restarts."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
 import pytest
@@ -132,3 +134,22 @@ def test_a_stream_can_start_before_any_file_arrives(spark, tmp_path):
     add_rows(tmp_path / "in", "web_visits", [(1, "https://a.test/sleep", None, None, None)])
     interests = members.stream_main_interest(spark, tmp_path / "in", tmp_path)
     assert interests.collect() == [(1, 1, 1, "sleep", 1.0)]
+
+
+def test_a_polling_job_takes_in_files_until_it_is_stopped(spark, tmp_path):
+    def deliver(member):
+        add_rows(tmp_path, "web_visits", [(member, "https://a.test/diet", None, None, None)])
+
+    deliver(1)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(members.stream_main_interest, spark, tmp_path, tmp_path, "1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(2)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert {row.member_id for row in job.result().collect()} == {1, 2}

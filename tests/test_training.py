@@ -6,10 +6,14 @@ from pathlib import Path
 import pytest
 
 from staymark.models import tuning
+from staymark.models.boosting import boost
 from staymark.models.churn_model import ChurnModel
+from staymark.models.growth import Fit
 from staymark.models.settings import TreeSettings
+from staymark.models.training import TrainingSet, held_out_scores
 from staymark.plans import explanations, sweeps_sql, training
 from staymark.sources.stored import StoredTable
+from staymark.sources.tables import read_bundle, read_training_bundle
 from tests.awkward import awkward_tables
 from tests.support import (
     add_rows,
@@ -128,6 +132,29 @@ def test_a_stopped_run_on_awkward_tables_completes_with_drawn_candidates(spark,
     assert read_stored(spark, tmp_path / "tuning/leaderboard").count() == 12
 
 
+def test_a_model_can_be_fitted_together_with_its_threshold(spark, tiny_dir):
+    prepared = TrainingSet.of(read_training_bundle(spark, tiny_dir), folds=3)
+    settings = TreeSettings(trees=4)
+    model = prepared.fit_with_threshold(min_recall=1.0, settings=settings)
+    assert model.fingerprint == prepared.fit(settings).fingerprint
+
+    fits = boost(prepared.vectors, [Fit(settings, held_out=fold) for fold in (1, 2, 3)])
+    scores = held_out_scores(prepared.vectors, {(0, f.fit.held_out): f.booster for f in fits})
+    assert model.threshold == min(row.score for row in scores.collect() if row.churn)
+
+
+def test_label_inputs_are_stored_with_the_model(spark, tmp_path):
+    labels = [(member, None, member % 2, member % 2) for member in range(40)]
+    bundle = read_bundle(spark, write_tables(tmp_path, churn_labels=labels), "train")
+    prepared = TrainingSet.of(bundle, label_inputs=["outreach"])
+    prepared.fit(TreeSettings(trees=2)).save(spark, tmp_path / "model")
+
+    scores = ChurnModel.load(spark, tmp_path / "model").score(bundle).toPandas()
+    assert pairwise_auc(scores.churn, scores.churn_probability) == 1
+    with pytest.raises(ValueError, match="target"):
+        prepared.vocabulary.with_label_inputs(["churn"])
+
+
 def test_the_final_model_uses_the_winners_settings(spark, tiny_dir, tmp_path):
     members = training.train_final_model(spark, tiny_dir, tmp_path / "new", trees=20).toPandas()
     winner = sql_frame(tiny_dir, f"FROM ({sweeps_sql.SWEEP_LEADERBOARD}) WHERE rank = 1")
