@@ -44,6 +44,18 @@ JOB_MODULES = (
     rescoring,
 )
 
+# The options that many jobs share; a job's own options are explained in its description.
+OPTION_HELP = {
+    "data_dir": "the folder with the input tables",
+    "output_dir": "where to write; by default a new folder below spark.checkpoint.dir",
+    "model_dir": "the folder of a stored model",
+    "min_recall": "the share of all churners that a list has to reach",
+    "threshold": "the lowest score that counts as predicted churn",
+    "folds": "the number of cross-validation folds",
+    "trees": "the most trees that a model may have",
+    "poll_interval": "keep running and look for new files this often, such as '5 minutes'",
+}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that return a table, by name."""
@@ -65,6 +77,7 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
+        command.formatter_class = argparse.RawDescriptionHelpFormatter
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
         command.add_argument("--save-to", help="write the result to this new Parquet folder")
@@ -87,14 +100,16 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _option(parameter: inspect.Parameter) -> dict[str, Any]:
+    meaning = OPTION_HELP.get(parameter.name, "")
     if parameter.default is parameter.empty:
-        return {"required": True}
+        return {"required": True, "help": meaning}
     kind = parameter.annotation
     if isinstance(kind, UnionType):
         [kind] = [choice for choice in get_args(kind) if choice is not NoneType]
     if kind is bool:
-        return {"action": "store_true"}
-    option = {"default": parameter.default, "help": "default: %(default)s"}
+        return {"action": "store_true", "help": meaning}
+    shown_default = " (default: %(default)s)" if parameter.default else ""
+    option = {"default": parameter.default, "help": meaning + shown_default}
     if get_origin(kind) is Sequence:
         [kind] = get_args(kind)
         option["nargs"] = "+"

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymark.functions.numbers import floor_div
-from staymark.models.forest import Cells
+from staymark.models.forest import Cells, sort_key
 from staymark.models.histograms import Bins, pack
 
 QUANTILES = 64
@@ -43,9 +43,7 @@ def bins_of(features: Column | str, bins: Bins) -> Column:
     @F.arrow_udf("binary")
     def locate(maps: pa.Array) -> pa.Array:
         cells = Cells.from_maps(maps)
-        # Complex numbers sort by real part first, so one search covers all features.
-        edges = bins.feature + 1j * bins.threshold
-        below = np.searchsorted(edges, cells.feature + 1j * cells.value) - 1
+        below = np.searchsorted(sort_key(*bins), sort_key(cells.feature, cells.value)) - 1
         in_a_bin = (below >= 0) & (bins.feature[below] == cells.feature)
         offsets = np.searchsorted(cells.row[in_a_bin], np.arange(cells.members + 1))
         return pack(below[in_a_bin].astype(np.int32), offsets)

@@ -13,6 +13,7 @@ Spark jobs. Two things bring that down to about 100:
 Members' running margins live in a reliable checkpoint, so a lost executor costs one task's work.
 """
 
+import logging
 import math
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -47,6 +48,9 @@ REPLAYED_TREES_PER_LANE = 150
 REPLAYED_TREES_PER_FIT = 15
 
 PASSES_PER_SAVE = 40
+PASSES_PER_LOG = 10
+
+log = logging.getLogger(__name__)
 
 
 def boost(
@@ -69,7 +73,9 @@ def boost(
     table = _TrainingTable(vectors, bins, members, growths)
     try:
         passes = 0
-        while not all(growth.is_done for growth in growths):
+        while running := [growth for growth in growths if not growth.is_done]:
+            if passes % PASSES_PER_LOG == 0:
+                log.info("pass %d: %d of %d fits left", running[0].passes, len(running), len(fits))
             if passes and passes % PASSES_PER_SAVE == 0 and progress is not None:
                 _save(growths, progress, vectors)
             table.run_pass()

@@ -1,6 +1,7 @@
 """Fitted trees as arrays, and their application to one Arrow batch of members inside a task."""
 
 import sys
+from collections.abc import Sequence
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -13,6 +14,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 NO_SPLIT = -1
 
 
+def sort_key(feature: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """Pairs as complex numbers, which NumPy sorts and searches by feature and then by value."""
+    return feature + 1j * value
+
+
+def nodes_at(level: int) -> slice:
+    """The nodes at one depth of a tree."""
+    return slice(2**level - 1, 2 ** (level + 1) - 1)
+
+
 class Cells(NamedTuple):
     """The entries of a batch of sparse feature vectors."""
 
@@ -30,37 +41,35 @@ class Cells(NamedTuple):
         return cls(len(maps), rows, maps.keys.to_numpy()[entries], maps.items.to_numpy()[entries])
 
 
-class Columns:
-    """A dense copy of just the features that some trees split on.
+class Decisions:
+    """Which way each member of a batch goes at every distinct split of some forests.
 
-    An absent entry goes left at every split. That is the way of a 0, provided that features which
-    can be negative are present for every member.
+    Trees repeat the same few splits, so each is evaluated once and trees are walked with cheap mask
+    operations. An absent entry goes left. That is the way of a 0, provided that features which can
+    be negative are present for every member.
     """
 
-    def __init__(self, cells: Cells, features: np.ndarray):
+    def __init__(self, cells: Cells, forests: Sequence["Forest"]):
         self.members = cells.members
-        self.features = np.union1d(features, [NO_SPLIT])
-        place = np.zeros(max(cells.feature.max(initial=0), self.features[-1]) + 1, np.intp)
-        place[self.features[1:]] = np.arange(1, len(self.features))
-        self._values = np.full((len(self.features), cells.members), -np.inf)
-        self._values.put(place.take(cells.feature) * cells.members + cells.row, cells.value)
-        # Unwanted features have landed in the first column, which stands for NO_SPLIT.
-        self._values[0] = -np.inf
-
-    def index_of(self, features: np.ndarray) -> np.ndarray:
-        """The places of features in ``self.features``."""
-        return np.searchsorted(self.features, features)
-
-    def leaves(self, feature: np.ndarray, threshold: np.ndarray) -> np.ndarray:
+        self._splits = np.unique(np.concatenate([forest.splits.ravel() for forest in forests]))
+        features, column = np.unique(self._splits.real.astype(np.intp), return_inverse=True)
+        # Features that no split uses share one spare, last column.
+        column_of = np.full(max(cells.feature.max(initial=0), features.max(initial=0)) + 2, -1)
+        column_of[features] = np.arange(len(features))
+        values = np.full((len(features) + 1, self.members), -np.inf)
+        values.put(column_of.take(cells.feature) * self.members + cells.row, cells.value)
+        self._goes_right = np.empty((len(self._splits), self.members), bool)
+        for split, threshold in enumerate(self._splits.imag):
+            np.greater(values[column[split]], threshold, out=self._goes_right[split])
+
+    def leaves(self, splits: np.ndarray) -> np.ndarray:
         """Where each member comes out, counted from the left, below one tree's given splits."""
-        column_start = self.index_of(feature) * self.members
-        member = np.arange(self.members)
-        node = np.zeros(self.members, np.intp)
-        for _ in range(len(feature).bit_length()):
-            goes_right = self._values.take(column_start.take(node) + member) > threshold.take(node)
-            node += node + 1
-            node += goes_right
-        return node - len(feature)
+        goes_right = self._goes_right[np.searchsorted(self._splits, splits)]
+        leaf = np.zeros(self.members, np.int16)
+        for level in range(len(splits).bit_length()):
+            is_at_node = leaf == np.arange(2**level, dtype=np.int16)[:, None]
+            leaf += leaf + (is_at_node & goes_right[nodes_at(level)]).any(axis=0)
+        return leaf.astype(np.intp)
 
 
 class Forest(NamedTuple):
@@ -89,36 +98,41 @@ class Forest(NamedTuple):
         """The number of trees."""
         return len(self.feature)
 
+    @property
+    def splits(self) -> np.ndarray:
+        """Each node's feature and threshold as one ``sort_key``."""
+        return sort_key(self.feature, self.threshold)
+
     def trees(self, start: int, stop: int) -> Self:
         """A run of consecutive trees."""
         return type(self)(*[array[start:stop] for array in self])
 
-    def margins(self, columns: Columns) -> np.ndarray:
+    def margins(self, decisions: Decisions) -> np.ndarray:
         """The log-odds that the trees add for each member."""
-        total = np.zeros(columns.members)
-        for feature, threshold, value in zip(self.feature, self.threshold, self.value, strict=True):
-            total += value.take(columns.leaves(feature, threshold))
+        total = np.zeros(decisions.members)
+        for splits, value in zip(self.splits, self.value, strict=True):
+            total += value.take(decisions.leaves(splits))
         return total
 
-    def contributions(self, columns: Columns) -> np.ndarray:
-        """Each of ``columns.features``' part in each member's margin, as members by features.
+    def contributions(self, cells: Cells) -> tuple[np.ndarray, np.ndarray]:
+        """The features split on, and each one's part in each member's margin, as members by those.
 
         Every step down a tree changes the expected leaf value, and the change is credited to the
         feature split on. A member's parts sum to their margin minus the average margin.
         """
-        splits = self.feature.shape[1]
-        expected = self._expected_values()
-        credited = columns.index_of(self.feature)
-        member = np.arange(columns.members)
-        parts = np.zeros((columns.members, len(columns.features)))
-        for tree in range(self.size):
-            node = columns.leaves(self.feature[tree], self.threshold[tree]) + splits
-            for _ in range(splits.bit_length()):
+        decisions, expected = Decisions(cells, [self]), self._expected_values()
+        features = np.unique(self.feature)
+        credited = np.searchsorted(features, self.feature)
+        member = np.arange(cells.members)
+        parts = np.zeros((cells.members, len(features)))
+        for tree, splits in enumerate(self.splits):
+            node = decisions.leaves(splits) + len(splits)
+            for _ in range(len(splits).bit_length()):
                 parent = (node - 1) // 2
                 change = expected[tree, node] - expected[tree, parent]
                 parts[member, credited[tree, parent]] += change
                 node = parent
-        return parts
+        return features, parts
 
     def _expected_values(self) -> np.ndarray:
         """The cover-weighted mean leaf value below every node."""
@@ -138,7 +152,7 @@ class Booster(NamedTuple):
 
     def probabilities(self, cells: Cells) -> np.ndarray:
         """Each member's probability of the positive class."""
-        return sigmoid(self.intercept + self.forest.margins(Columns(cells, self.forest.feature)))
+        return sigmoid(self.intercept + self.forest.margins(Decisions(cells, [self.forest])))
 
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:

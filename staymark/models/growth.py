@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from staymark.models.folds import ClassCounts
-from staymark.models.forest import Booster, Forest
+from staymark.models.forest import Booster, Forest, nodes_at
 from staymark.models.histograms import Step
 from staymark.models.settings import SEED, TreeSettings
 
@@ -102,7 +102,7 @@ class Growth:
             self.hits.append(hits)
         for tree, level in self._growing_levels().items():
             chosen, splits = splits[: 2**level], splits[2**level :]
-            nodes = slice(2**level - 1, 2 ** (level + 1) - 1)
+            nodes = nodes_at(level)
             self.forest.feature[tree, nodes] = chosen["feature"]
             self.forest.threshold[tree, nodes] = chosen["threshold"]
             self.forest.gain[tree, nodes] = chosen["gain"]

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from staymark.models.forest import NO_SPLIT, Cells, Columns, Forest, sigmoid
+from staymark.models.forest import NO_SPLIT, Cells, Decisions, Forest, sigmoid
 
 # Tasks receive this module with their closure, so executors need only NumPy and PyArrow.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -89,25 +89,19 @@ class Block:
         self.fold = batch["fold"].to_numpy()
         self.lottery = batch["lottery"].to_numpy().view(np.uint64)
         self._stored = unpack(batch["margins"], np.float64)[0].reshape(batch.num_rows, -1)
-        numbers, self._sizes = unpack(batch["bins"], np.int32)
-        self._bin = numbers.astype(np.intp)
-        rows = np.repeat(np.arange(batch.num_rows), self._sizes)
+        numbers, self.sizes = unpack(batch["bins"], np.int32)
+        self.bin = numbers.astype(np.intp)
+        rows = np.repeat(np.arange(batch.num_rows), self.sizes)
         # Any value inside a bin takes the same way through a tree as the member's real one.
         inside_bin = (bins.feature, np.nextafter(bins.threshold, np.inf))
-        cells = Cells(batch.num_rows, rows, *(side.take(self._bin) for side in inside_bin))
+        cells = Cells(batch.num_rows, rows, *(side.take(self.bin) for side in inside_bin))
         forests = [trees for step in steps if step for trees in (step.finished, step.growing)]
-        self.columns = Columns(cells, np.concatenate([trees.feature.ravel() for trees in forests]))
+        self.decisions = Decisions(cells, forests)
 
     def margins(self, place: int) -> np.ndarray:
         """What all finished trees of the fit at one place in the lane add to the log-odds."""
         step, stored = self.steps[place], self._stored[:, place]
-        return stored + step.finished.margins(self.columns) if step else stored
-
-    def add_to_bins(self, sums: np.ndarray, start: np.ndarray, amount: np.ndarray) -> None:
-        """Add each member's amount to all their bins, in the histogram at their ``start``."""
-        cell = np.repeat(start, self._sizes)
-        cell += self._bin
-        np.add.at(sums, cell, np.repeat(amount, self._sizes))
+        return stored + step.finished.margins(self.decisions) if step else stored
 
 
 Lanes = Mapping[int, Sequence[Step | None]]
@@ -175,28 +169,29 @@ class _Totals:
 
 def _histograms(block: Block, step: Step, margin: np.ndarray, bin_count: int) -> np.ndarray:
     """Gradient sums, then curvature sums, by node and bin; a last bin has the node's total."""
+    if not step.levels:
+        return np.empty(0, np.int64)
     probability = sigmoid(margin)
     weight = np.where(block.churn == 1, step.churner_weight, 1.0) / _unit(step)
     weight[block.fold == step.held_out] = 0
     gradient = np.rint((probability - block.churn) * weight).astype(np.int64)
     curvature = np.rint(probability * (1 - probability) * weight).astype(np.int64)
     both = (gradient << 32) + curvature
+    per_entry = np.repeat(both, block.sizes)
 
     width = bin_count + 1
-    halves = np.zeros((2, sum(2**level for level in step.levels) * width), np.int64)
-    sums, start = halves[0], 0
-    for tree, (level, seed) in enumerate(zip(step.levels, step.seeds, strict=True)):
-        above = (tree, slice(2**level - 1))
-        node = block.columns.leaves(step.growing.feature[above], step.growing.threshold[above])
+    trees = []
+    for splits, level, seed in zip(step.growing.splits, step.levels, step.seeds, strict=True):
         # Multiplying a member's hash by the tree's odd seed gives a fresh uniform draw.
-        drawn = both * (block.lottery * np.uint64(seed | 1) <= step.settings["subsample"] * 2.0**64)
-        node_start = start + node * width
-        block.add_to_bins(sums, node_start, drawn)
-        np.add.at(sums, node_start + bin_count, drawn)
-        start += 2**level * width
-    np.bitwise_and(sums, 0xFFFFFFFF, out=halves[1])
-    sums >>= 32
-    return halves.ravel()
+        is_drawn = block.lottery * np.uint64(seed | 1) <= step.settings["subsample"] * 2.0**64
+        # Members who are not drawn go to an extra first histogram, which is discarded.
+        start = (block.decisions.leaves(splits[: 2**level - 1]) + 1) * width * is_drawn
+        sums = np.zeros((2**level + 1) * width, np.int64)
+        cell = np.repeat(start, block.sizes)
+        np.add.at(sums, np.add(cell, block.bin, out=cell), per_entry)
+        np.add.at(sums, start + bin_count, both)
+        trees.append(sums[width:])
+    return np.concatenate([sums >> 32 for sums in trees] + [sums & 0xFFFFFFFF for sums in trees])
 
 
 def _held_out(block: Block, step: Step, margin: np.ndarray) -> np.ndarray:

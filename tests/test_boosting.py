@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from staymark.models import boosting
 from staymark.models.binning import learn_bins
 from staymark.models.boosting import boost
-from staymark.models.forest import Booster, Cells, Columns
+from staymark.models.forest import Booster, Cells, Decisions
 from staymark.models.growth import Fit, Growth
 from staymark.models.settings import DEFAULT_GRID, TreeSettings, draw_configs
 from staymark.models.storage import read_boosters, tree_table
@@ -117,7 +117,7 @@ def test_overlapping_trees_take_exact_newton_steps(vectors):
     settings = TreeSettings(learning_rate=0.5, trees=6)
     [growth] = boost(vectors, [Fit(settings, balanced=False)])
     intercept, forest = growth.booster
-    leaves = list(map(Columns(CELLS, forest.feature).leaves, forest.feature, forest.threshold))
+    leaves = list(map(Decisions(CELLS, [forest]).leaves, forest.splits))
     for tree in range(forest.size):
         chance = Booster(intercept, forest.trees(0, tree)).probabilities(CELLS)
         gradient = np.bincount(leaves[tree], chance - CHURN, 16)
@@ -199,11 +199,11 @@ def test_samples_follow_the_seed_and_the_settings(fitted):
 
 def test_contributions_add_up_to_the_margin(fitted):
     forest = fitted[0].forest
-    columns = Columns(CELLS, forest.feature)
+    margins = forest.margins(Decisions(CELLS, [forest]))
     average = ((forest.value * forest.cover).sum(axis=1) / forest.cover.sum(axis=1)).sum()
-    parts = forest.contributions(columns)
-    np.testing.assert_allclose(parts.sum(axis=1) + average, forest.margins(columns), atol=1e-12)
-    assert not parts[:, 0].any()
+    features, parts = forest.contributions(CELLS)
+    np.testing.assert_allclose(parts.sum(axis=1) + average, margins, atol=1e-12)
+    assert not parts[:, features == -1].any()
 
 
 def test_boosters_survive_storage_exactly(spark, fitted):
