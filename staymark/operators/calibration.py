@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymark.functions.numbers import floor_div
-from staymark.operators.running import range_slices
+from staymark.operators.running import range_slices, slice_count
 
 BANDS = 10
 SLICES_PER_MERGE = 128
@@ -39,9 +39,9 @@ def isotonic_steps(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     counts = scored.groupBy(*by, F.col("score").alias("min_score")).agg(
         F.count("*").alias("members"), F.sum("churn").alias("churners")
     )
-    steps = range_slices(counts, [*by, "min_score"]).withColumn("max_score", F.col("min_score"))
-    last_slice = steps.agg(F.max("_slice")).first()[0]
-    steps = _pool_violators(steps, by)
+    sliced = range_slices(counts, [*by, "min_score"])
+    last_slice = slice_count(sliced) - 1
+    steps = _pool_violators(sliced.withColumn("max_score", F.col("min_score")), by)
     while last_slice:
         last_slice //= SLICES_PER_MERGE
         merged = steps.withColumn("_slice", floor_div(F.col("_slice"), SLICES_PER_MERGE))

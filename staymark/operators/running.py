@@ -25,6 +25,11 @@ def range_slices(rows: DataFrame, order: Order) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
 
 
+def slice_count(sliced: DataFrame) -> int:
+    """How many slices a result of ``range_slices`` has; at least 1."""
+    return max(sliced.rdd.getNumPartitions(), 1)
+
+
 def running_totals(
     rows: DataFrame, order: Order, sums: Mapping[str, Column], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -34,13 +39,17 @@ def running_totals(
     """
     sliced = range_slices(rows.withColumn("_everyone", F.lit(True)), [*by, *order])
     group = list(by) or ["_everyone"]
-    offsets = _slice_offsets(sliced, group, sums)
     so_far = (
         Window.partitionBy(*group, "_slice")
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return sliced.join(offsets, [*group, "_slice"]).select(
+    # Hashing slice numbers would pile several slices on one task and leave other tasks idle.
+    slices, offsets = (
+        table.repartitionById(slice_count(sliced), "_slice")
+        for table in (sliced, _slice_offsets(sliced, group, sums))
+    )
+    return slices.join(offsets.hint("shuffle_hash"), [*group, "_slice"]).select(
         *rows.columns,
         *[
             (F.col(f"_{name}_before") + F.sum(value).over(so_far)).alias(name)
