@@ -33,9 +33,8 @@ from staymark.sources.stored import StoredTable
 from staymark.sources.workspace import materialize
 
 # Members are split into shards: enough to keep all cores busy, as far as these sizes allow.
-TASKS_PER_CORE = 2
 MIN_MEMBERS_PER_SHARD = 10_000
-MAX_MEMBERS_PER_SHARD = 1_000_000
+MAX_MEMBERS_TIMES_FITS_PER_TASK = 1_000_000
 # Fits are grouped into lanes, and a task builds the histograms of one lane over one shard.
 MAX_FITS_PER_LANE = 16
 MAX_HISTOGRAM_CELLS_PER_LANE = 10_000_000
@@ -94,12 +93,12 @@ def task_layout(members: int, fits: int, cells_per_fit: int, cores: int) -> tupl
     """The number of shards, and of fits per lane.
 
     More shards mean more histograms to shuffle and more lanes mean more copies of the members, so
-    neither is raised beyond what memory demands or idle cores can use.
+    neither is raised beyond what task size demands or idle cores can use.
     """
-    widest = min(math.ceil(MAX_HISTOGRAM_CELLS_PER_LANE / cells_per_fit), MAX_FITS_PER_LANE)
-    to_fill_cores = math.ceil(TASKS_PER_CORE * cores / math.ceil(fits / widest))
-    shards = min(to_fill_cores, members // MIN_MEMBERS_PER_SHARD)
-    shards = max(shards, math.ceil(members / MAX_MEMBERS_PER_SHARD))
+    widest = min(math.ceil(MAX_HISTOGRAM_CELLS_PER_LANE / cells_per_fit), MAX_FITS_PER_LANE, fits)
+    to_fill_cores = math.ceil(cores / math.ceil(fits / widest))
+    to_keep_tasks_short = math.ceil(members * widest / MAX_MEMBERS_TIMES_FITS_PER_TASK)
+    shards = max(min(to_fill_cores, members // MIN_MEMBERS_PER_SHARD), to_keep_tasks_short)
     return shards, min(math.ceil(fits / math.ceil(cores / shards)), widest)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from staymark.functions.numbers import or_zero, sum_where
 from staymark.operators.activity import ACTIVITY_FEATURES, activity_features
-from staymark.operators.terms import CODE, TOPIC, count_terms, term_mentions
+from staymark.operators.terms import CODE, TOPIC, term_mentions
 from staymark.operators.vocabulary import Vocabulary
 from staymark.sources.tables import Bundle
 
@@ -34,15 +34,21 @@ def learn_vocabulary(web_visits: DataFrame, claims: DataFrame) -> Vocabulary:
     return Vocabulary.learn(usage.where(F.col("count") >= min_term_rows(usage.sparkSession)))
 
 
-def term_features(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def term_features(mentions: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``(member_id, features)`` with the counts and ratios of the vocabulary's terms.
 
-    Unknown and null terms get no feature, but stay in the denominators of the ratios.
+    Unknown and null terms get no feature, but stay in the denominators of the ratios. They are
+    pooled before the shuffle, so no member has more rows than the vocabulary has terms.
     """
-    located = counts.join(vocabulary.term_table(counts.sparkSession), ["kind", "term"], "left")
+    counts = (
+        mentions.join(vocabulary.term_table(mentions.sparkSession), ["kind", "term"], "left")
+        .groupBy("member_id", "kind", "count_position", "ratio_position")
+        .agg(F.sum("mentions").alias("mentions"))
+    )
     is_topic = F.col("kind") == TOPIC
     cell = F.struct("count_position", "ratio_position", "mentions", is_topic.alias("is_topic"))
-    members = located.groupBy("member_id").agg(
+    # Partial lists would save no bytes, so the counts are shuffled as plain rows.
+    members = counts.repartition("member_id").groupBy("member_id").agg(
         F.collect_list(F.when(F.col("count_position").isNotNull(), cell)).alias("cells"),
         sum_where(is_topic, "mentions").alias("visits"),
         sum_where(F.col("kind") == CODE, "mentions").alias("claims"),
@@ -65,8 +71,7 @@ def term_features(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def member_features(bundle: Bundle, vocabulary: Vocabulary, end: Column | None = None) -> DataFrame:
     """Each label row with the activity features as columns and the term features as a map."""
-    counts = count_terms(term_mentions(bundle.web_visits, bundle.claims))
-    terms = term_features(counts, vocabulary)
+    terms = term_features(term_mentions(bundle.web_visits, bundle.claims), vocabulary)
     return activity_features(bundle, end).join(terms, "member_id", "left")
 
 

@@ -1,4 +1,7 @@
-"""Members' topics, chapters and codes in long form: one row per member, kind and term."""
+"""Members' topics, chapters and codes in long form: ``(member_id, kind, term, mentions)``.
+
+Straight from a log, each row is one mention; once counted, a member has one row per term.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,31 +16,31 @@ CODE = "code"
 
 
 def topic_mentions(web_visits: DataFrame, topic: Column | None = None) -> DataFrame:
-    """``(member_id, kind, term)`` for each visit; ``topic`` replaces the URL rule if given."""
+    """A mention for each visit; ``topic`` replaces the URL rule if given."""
     term = visit_topic() if topic is None else topic
-    return with_member(web_visits).select("member_id", *named(kind=F.lit(TOPIC), term=term))
+    return with_member(web_visits).select("member_id", *_mention(TOPIC, term))
 
 
 def chapter_mentions(claims: DataFrame) -> DataFrame:
-    """``(member_id, kind, term)`` for each claim that has a chapter."""
-    mentions = with_member(claims).select("member_id", *_chapter_mention())
+    """A mention for each claim that has a chapter."""
+    mentions = with_member(claims).select("member_id", *_mention(CHAPTER, claim_chapter()))
     return mentions.where(F.col("term").isNotNull())
 
 
 def code_mentions(claims: DataFrame) -> DataFrame:
-    """``(member_id, kind, term)`` for each claim. Null codes stay, for they count in totals."""
-    return with_member(claims).select("member_id", *_code_mention())
+    """A mention for each claim. Null codes stay, for they count in totals."""
+    return with_member(claims).select("member_id", *_mention(CODE, F.col("icd_code")))
 
 
 def term_mentions(web_visits: DataFrame, claims: DataFrame) -> DataFrame:
     """The topic, chapter and code mentions together, from one scan of each log."""
-    diagnoses = stacked([_chapter_mention(), _code_mention()])
+    diagnoses = stacked([_mention(CHAPTER, claim_chapter()), _mention(CODE, F.col("icd_code"))])
     return topic_mentions(web_visits).union(with_member(claims).select("member_id", diagnoses))
 
 
 def count_terms(mentions: DataFrame) -> DataFrame:
-    """``(member_id, kind, term, mentions)``: how often each member has each term."""
-    return mentions.groupBy("member_id", "kind", "term").agg(F.count("*").alias("mentions"))
+    """How often each member has each term."""
+    return mentions.groupBy("member_id", "kind", "term").agg(F.sum("mentions").alias("mentions"))
 
 
 def with_shares(counts: DataFrame) -> DataFrame:
@@ -60,9 +63,5 @@ def main_interests(topic_counts: DataFrame) -> DataFrame:
     )
 
 
-def _chapter_mention() -> list[Column]:
-    return named(kind=F.lit(CHAPTER), term=claim_chapter())
-
-
-def _code_mention() -> list[Column]:
-    return named(kind=F.lit(CODE), term=F.col("icd_code"))
+def _mention(kind: str, term: Column) -> list[Column]:
+    return named(kind=F.lit(kind), term=term, mentions=F.lit(1))

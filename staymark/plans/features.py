@@ -113,7 +113,7 @@ def claim_chapter_matrix(
     mentions = terms.chapter_mentions(read_table(spark, data_dir, "claims"))
     vocabulary = Vocabulary.learn(mentions)
     path = f"{output_folder(spark, output_dir)}/claim_chapter_matrix"
-    wide = _store_matrix(terms.count_terms(mentions), vocabulary, path)
+    wide = _store_matrix(mentions, vocabulary, path)
     cells = [
         F.struct(F.lit(term.text), F.col(term.column("count")).alias("claim_count"))
         for term in vocabulary.terms(terms.CHAPTER)
@@ -172,9 +172,9 @@ def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def aligned_scoring_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Express the scoring population's topics, chapters and codes in the training vocabulary."""
     vocabulary = features.learn_vocabulary(*_term_logs(spark, data_dir, TRAIN))
-    counts = terms.count_terms(terms.term_mentions(*_term_logs(spark, data_dir, TEST)))
+    mentions = terms.term_mentions(*_term_logs(spark, data_dir, TEST))
     roster = read_table(spark, data_dir, "test_churn_labels")
-    members = features.term_features(counts, vocabulary).join(roster, "member_id", "left_semi")
+    members = features.term_features(mentions, vocabulary).join(roster, "member_id", "left_semi")
     return features.to_long(members, vocabulary)
 
 
@@ -208,8 +208,8 @@ def _term_logs(spark: SparkSession, data_dir: str, side: str) -> list[DataFrame]
     return [read_table(spark, data_dir, table_name(side, log)) for log in ("web_visits", "claims")]
 
 
-def _store_matrix(counts: DataFrame, vocabulary: Vocabulary, path: str) -> DataFrame:
-    wide = features.to_wide(features.term_features(counts, vocabulary), vocabulary)
+def _store_matrix(mentions: DataFrame, vocabulary: Vocabulary, path: str) -> DataFrame:
+    wide = features.to_wide(features.term_features(mentions, vocabulary), vocabulary)
     return store(wide, path, vocabulary.as_notes())
 
 

@@ -127,7 +127,7 @@ def test_overlapping_trees_take_exact_newton_steps(vectors):
 
 def test_shards_lanes_and_merge_levels_change_no_bit(spark, vectors, fitted, monkeypatch):
     for name, value in {
-        "MAX_MEMBERS_PER_SHARD": 200,
+        "MIN_MEMBERS_PER_SHARD": 200,
         "MERGE_FAN_IN": 2,
         "REPLAYED_TREES_PER_FIT": 3,
     }.items():
