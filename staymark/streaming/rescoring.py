@@ -39,7 +39,7 @@ def stream_member_rescoring(
     if window_end is None:
         window_end = activity.log_ends(bundle).selectExpr("string(window_end)").first()[0]
 
-    roster = bundle.churn_labels.select("member_id", "signup_date")
+    roster = bundle.churn_labels.drop("churn")
     rescorer = Rescorer(spark, folder, model, roster, window_end)
     logs = [read_stream(spark, data_dir, f"test_{name}") for name in bundle.logs]
     run_stream(_feature_events(*logs), rescorer, folder, poll_interval)
@@ -53,8 +53,8 @@ def stream_member_rescoring(
 class Rescorer:
     """A batch handler that upserts the scores of the roster members whom a batch touches.
 
-    Scores rest on a model and a window end. Whenever either differs from what the stored scores
-    rest on, the whole roster is rescored from the stored tallies.
+    Scores rest on a model, a roster and a window end. If a job restarts with any of them changed,
+    the whole roster is first rescored from the stored tallies.
     """
 
     def __init__(
@@ -68,21 +68,23 @@ class Rescorer:
         self.current = StoredTable(spark, f"{folder}/current", key=["member_id"])
         self._tallies = Tallies(spark, f"{folder}/tallies")
         self._model, self._roster = model, roster
-        self._basis = {"model": model.fingerprint, "window_end": window_end}
+        roster_hash = roster.agg(F.bit_xor(F.xxhash64(*roster.columns))).first()[0]
+        self._basis = {"model": model.fingerprint, "roster": roster_hash, "window_end": window_end}
         if self.current.exists and self.current.notes["basis"] != self._basis:
-            self._rescore(roster, self._tallies.of_members(roster), self.current.notes["batch_id"])
+            scores = self._scores(roster, self._tallies.of_members(roster))
+            self.current.replace(scores, {**self.current.notes, "basis": self._basis})
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
         if not is_due(self.current, batch_id):
             return
-        arrived = self._tallies.add(events, batch_id)
+        members, tallies = self._roster, self._tallies.add(events, batch_id)
         if self.current.exists:
-            active = self._roster.join(arrived.select("member_id").distinct(), "member_id")
-            self._rescore(active, materialize(self._tallies.of_members(active)), batch_id)
-        else:
-            self._rescore(self._roster, arrived, batch_id)
+            members = members.join(tallies.select("member_id").distinct(), "member_id")
+            tallies = materialize(self._tallies.of_members(members))
+        notes = {**applied(batch_id), "basis": self._basis}
+        self.current.upsert(self._scores(members, tallies), notes)
 
-    def _rescore(self, members: DataFrame, tallies: DataFrame, batch_id: int) -> None:
+    def _scores(self, members: DataFrame, tallies: DataFrame) -> DataFrame:
         vocabulary = self._model.vocabulary
         end = as_timestamp(F.lit(self._basis["window_end"]))
         features = activity.features_from_summaries(members, [_summary(tallies)], end)
@@ -91,8 +93,7 @@ class Rescorer:
         log_rows = sum(F.col(name) for name in activity.ROW_COUNTS.values())
         complete = features.join(terms, "member_id", "left").withColumn("activity_rows", log_rows)
         score = probability(self._model.booster).alias("churn_probability")
-        scores = to_vectors(complete, vocabulary).select("member_id", "activity_rows", score)
-        self.current.upsert(scores, {**applied(batch_id), "basis": self._basis})
+        return to_vectors(complete, vocabulary).select("member_id", "activity_rows", score)
 
 
 def _feature_events(app_usage: DataFrame, web_visits: DataFrame, claims: DataFrame) -> DataFrame:

@@ -77,9 +77,8 @@ def test_each_line_is_loaded_or_quarantined_once(spark, awkward_dir, tmp_path):
 
 
 def test_streamed_scores_equal_batch_scores(spark, awkward_dir, tmp_path):
-    model = TrainingSet.of(read_training_bundle(spark, awkward_dir)).fit(
-        TreeSettings(trees=20, colsample_bytree=0.1, min_child_weight=0.1)
-    )
+    prepared = TrainingSet.of(read_training_bundle(spark, awkward_dir), label_inputs=["outreach"])
+    model = prepared.fit(TreeSettings(trees=20, colsample_bytree=0.1, min_child_weight=0.1))
     model.save(spark, tmp_path / "model")
     job = rescoring.stream_member_rescoring
     options = {"model_dir": tmp_path / "model"}
@@ -96,6 +95,11 @@ def test_streamed_scores_equal_batch_scores(spark, awkward_dir, tmp_path):
         assert scores.churn_probability.equals(scores.batch_probability)
     assert not fixed_end.churn_probability.equals(own_end.churn_probability)
 
+    add_rows(tmp_path / "in", "test_churn_labels", [(42, None, None, 0)])
+    newcomer = job(spark, tmp_path / "in", tmp_path, **options).where("member_id = 42").first()
+    assert newcomer.activity_rows == sum(row[0] == 42 for row in logs) > 0
+    assert newcomer.churn_probability == newcomer.batch_probability
+
 
 def test_a_late_visit_joins_two_sessions(spark, tmp_path):
     def visit(minutes):
