@@ -96,7 +96,7 @@ def test_streamed_scores_equal_batch_scores(spark, awkward_dir, tmp_path):
     assert not fixed_end.churn_probability.equals(own_end.churn_probability)
 
     add_rows(tmp_path / "in", "test_churn_labels", [(42, None, None, 0)])
-    newcomer = job(spark, tmp_path / "in", tmp_path, **options).where("member_id = 42").first()
+    [newcomer] = job(spark, tmp_path / "in", tmp_path, **options).where("member_id = 42").collect()
     assert newcomer.activity_rows == sum(row[0] == 42 for row in logs) > 0
     assert newcomer.churn_probability == newcomer.batch_probability
 
