@@ -1,5 +1,6 @@
 """Small-file access through the same Hadoop file systems that Spark reads tables from."""
 
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -14,6 +15,16 @@ class Folder:
         configuration = spark._jsc.hadoopConfiguration()
         self._file_system = self._hadoop_path(self.path).getFileSystem(configuration)
 
+    @property
+    def uri(self) -> str:
+        """The folder's absolute path with its scheme, which means the same on every machine."""
+        return self._file_system.makeQualified(self._hadoop_path(self.path)).toString()
+
+    def create(self) -> Self:
+        """Make the folder, unless it exists."""
+        self._file_system.mkdirs(self._hadoop_path(self.path))
+        return self
+
     def child(self, name: str) -> str:
         """The full path of an entry."""
         return f"{self.path}/{name}"
