@@ -61,7 +61,9 @@ class TextEncoder:
         words = arrays.spaced_words(texts)
         data, offsets = arrays.flat_bytes(words.vocabulary)
         stems = pc.ascii_rtrim(words.vocabulary, string.punctuation)
-        stems = pc.if_else(pc.utf8_is_alpha(stems), stems, words.vocabulary)
+        # From "İ" on, a letter may normalise to a letter and a mark, which joins the punctuation.
+        is_apart = pc.and_(pc.utf8_is_alpha(stems), pc.less(pc.utf8_slice_codeunits(stems, -1), "İ"))
+        stems = pc.if_else(is_apart, stems, words.vocabulary)
         cuts = np.repeat(offsets, 2)[:-1]
         cuts[1::2] += pc.binary_length(stems).to_numpy()
         ids, ends = arrays.flat_lists(self._speller(arrays.cut_bytes(data, cuts, pa.string())))
