@@ -38,8 +38,8 @@ KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "xoxb-", "xoxp-", "sk_li
 class Generator(NamedTuple):
     """Proposes the leftmost non-overlapping matches of ``pattern`` as spans of ``kind``.
 
-    Only texts that match the cheap ``hint`` can have any. A match that passes ``check`` is valid,
-    and the valid matches of a ``base`` generator are personal data whatever a model thinks.
+    Only texts that match the cheap ``hint`` can have any. A match that passes ``check`` is valid.
+    A ``base`` generator proposes only those, and they are personal data whatever a model thinks.
     """
 
     kind: str
@@ -156,7 +156,8 @@ _ANY_HINT = "[0-9@:]|dot|DOT|[A-Z]{20}"
 def candidates(text: Column) -> Column:
     """An array of ``(kind, start, end, value, before, after, valid, base)``, in code points."""
     proposed = F.concat(*[_proposals(text, generator) for generator in GENERATORS])
-    return F.when(text.rlike(_ANY_HINT), proposed).otherwise(F.array())
+    usable = F.filter(proposed, lambda span: span["valid"] | ~span["base"])
+    return F.when(text.rlike(_ANY_HINT), usable).otherwise(F.array())
 
 
 def features(candidate: Column) -> Column:
@@ -203,7 +204,7 @@ def _proposals(text: Column, generator: Generator) -> Column:
                     before=F.right(gaps[i], F.lit(CONTEXT_CHARACTERS)),
                     after=F.left(gaps[i + 1], F.lit(CONTEXT_CHARACTERS)),
                     valid=valid,
-                    base=valid if generator.base else F.lit(False),
+                    base=F.lit(generator.base),
                 )
             )
 
