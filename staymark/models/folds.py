@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymark.models.settings import SEED
-from staymark.operators.frames import collect_bounded
+from staymark.operators.frames import collect_bounded, quoted_columns
 from staymark.operators.running import with_position
 
 FOLDS = 10
@@ -22,7 +22,7 @@ def assign_folds(labels: DataFrame, folds: int = FOLDS, seed: int = SEED) -> Dat
     shuffled = labels.withColumn("_lot", F.xxhash64(F.lit(seed), "member_id"))
     dealt = with_position(shuffled, ["churn", "_lot", "member_id"], "_turn")
     fold = ((F.col("_turn") - 1) % folds + 1).cast("int")
-    return dealt.select(*labels.columns, fold.alias("fold"))
+    return dealt.select(*quoted_columns(labels), fold.alias("fold"))
 
 
 @dataclass(frozen=True)

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymark.functions.numbers import floor_div
-from staymark.operators.running import range_slices, slice_count
+from staymark.operators.running import range_slices
 
 BANDS = 10
 SLICES_PER_MERGE = 128
@@ -39,8 +40,8 @@ def isotonic_steps(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     counts = scored.groupBy(*by, F.col("score").alias("min_score")).agg(
         F.count("*").alias("members"), F.sum("churn").alias("churners")
     )
-    sliced = range_slices(counts, [*by, "min_score"])
-    last_slice = slice_count(sliced) - 1
+    sliced, slices = range_slices(counts, [*by, "min_score"])
+    last_slice = slices - 1
     steps = _pool_violators(sliced.withColumn("max_score", F.col("min_score")), by)
     while last_slice:
         last_slice //= SLICES_PER_MERGE
@@ -61,17 +62,32 @@ def isotonic_steps(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 def _pool_violators(steps: DataFrame, by: Sequence[str]) -> DataFrame:
     def pool(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("min_score")
-        pooled = []
-        sizes = zip(frame["members"].tolist(), frame["churners"].tolist(), strict=True)
-        for last, (members, churners) in enumerate(sizes):
-            first = last
-            # Rates are compared as integer cross products, so equal rates always pool.
-            while pooled and pooled[-1][3] * members >= churners * pooled[-1][2]:
-                first, _, earlier_members, earlier_churners = pooled.pop()
-                members, churners = members + earlier_members, churners + earlier_churners
-            pooled.append((first, last, members, churners))
-        firsts, lasts, members, churners = map(list, zip(*pooled, strict=True))
-        max_score = frame["max_score"].to_numpy()[lasts]
-        return frame.iloc[firsts].assign(max_score=max_score, members=members, churners=churners)
+        members, churners = frame["members"].to_numpy(), frame["churners"].to_numpy()
+        firsts = _step_starts(members, churners)
+        return frame.iloc[firsts].assign(
+            max_score=np.maximum.reduceat(frame["max_score"].to_numpy(), firsts),
+            members=np.add.reduceat(members, firsts),
+            churners=np.add.reduceat(churners, firsts),
+        )
 
     return steps.groupBy(*by, "_slice").applyInPandas(pool, steps.schema)
+
+
+def _step_starts(members: np.ndarray, churners: np.ndarray) -> np.ndarray:
+    """Where the pooled steps begin: at the corners of the lower hull of the running totals.
+
+    A run is one step unless some point lies below its chord, and then the lowest is a corner. Depths
+    are integer cross products, so equal rates always pool. Each run takes one vectorised pass.
+    """
+    exact = np.int64 if members.sum() < 2**31 else object
+    x, y = (np.append(0, counts.cumsum()).astype(exact) for counts in (members, churners))
+    starts, runs = [], [(0, len(members))]
+    while runs:
+        start, stop = runs.pop()
+        across, up = x[start:stop] - x[start], y[start:stop] - y[start]
+        depths = across * (y[stop] - y[start]) - up * (x[stop] - x[start])
+        if (corner := start + depths.argmax()) == start:
+            starts.append(start)
+        else:
+            runs += [(corner, stop), (start, corner)]
+    return np.array(starts)

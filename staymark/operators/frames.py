@@ -10,11 +10,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from staymark.sources.workspace import materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_TEXT_BYTES = 64 << 20
 MAX_CONCURRENT_ACTIONS = 10
 HOT_KEYS = 10_000
 ROWS_PER_SALT = 1_000_000
@@ -25,6 +26,11 @@ def named(**columns: Column) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def quoted_columns(rows: DataFrame) -> list[str]:
+    """The column names, quoted so that ``select`` takes them as they are, dots and all."""
+    return ["`" + name.replace("`", "``") + "`" for name in rows.columns]
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
@@ -76,19 +82,23 @@ def lookup(
 ) -> DataFrame:
     """Join ``table`` to ``rows`` in which one key may dominate.
 
-    The table is counted, and broadcast if it is small. Otherwise the most frequent keys are salted:
-    their rows spread over tasks by ``spread_by``, and only their table rows are replicated.
+    The table is broadcast if its rows are few and its texts short. Otherwise the most frequent keys
+    are salted: their rows spread over tasks by ``spread_by``, and their table rows are replicated.
     """
     on, table = list(on), materialize(table)
-    if table.count() <= max_broadcast_rows:
+    texts = [field.name for field in table.schema if field.dataType == StringType()]
+    count, text_bytes = table.agg(F.count("*"), F.sum(F.octet_length(F.concat_ws("", *texts)))).first()
+    if count <= max_broadcast_rows and (text_bytes or 0) <= MAX_BROADCAST_TEXT_BYTES:
         return rows.join(F.broadcast(table), on, how)
 
-    hottest = rows.groupBy(*on).count().orderBy(F.desc("count")).limit(HOT_KEYS)
-    hot = materialize(hottest.select(*on, F.ceil(F.col("count") / ROWS_PER_SALT).alias("_salts")))
+    key = F.xxhash64(*[F.col(name).cast("string") for name in on])
+    sizes = rows.groupBy(key.alias("_key")).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+    hot = materialize(sizes.orderBy(F.desc("_salts")).limit(HOT_KEYS))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(F.broadcast(hot), on, "left").withColumn("_salt", salt).drop("_salts")
+        keyed = side.withColumn("_key", key).join(F.broadcast(hot), "_key", "left")
+        return keyed.withColumn("_salt", salt).drop("_key", "_salts")
 
     spread = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
     copies = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from staymark.functions.numbers import or_zero
 from staymark.operators.frames import named
-from staymark.operators.running import running_totals
+from staymark.operators.running import descending, running_totals
 
 DEFAULT_THRESHOLD = 0.5
 
@@ -42,7 +42,7 @@ def operating_points(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         "true_positives": F.col("positives"),
         "false_positives": F.col("negatives"),
     }
-    return running_totals(counts, [F.desc("score")], sums, by)
+    return running_totals(counts, descending("score"), sums, by)
 
 
 def area_under_roc() -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from staymark.functions.numbers import ceil_div, floor_div
 from staymark.operators.frames import named, stacked
 from staymark.operators.metrics import area_under_roc, class_sizes, is_flagged
-from staymark.operators.running import running_totals, with_position
+from staymark.operators.running import descending, running_totals, with_position
 
 DEFAULT_MIN_RECALL = 0.1
 
@@ -26,7 +26,7 @@ CUTOFF_SUMMARY = (
 
 def riskiest_first(score: str = "score") -> list[Column]:
     """The order of every list: highest score first, ties to the lowest member id."""
-    return [F.desc(score), F.asc("member_id")]
+    return [*descending(score), F.col("member_id")]
 
 
 def precision_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -85,16 +85,17 @@ def best_cutoffs(
 
 
 def rank_configurations(
-    sweep_scores: DataFrame, min_recalls: Sequence[float] = (DEFAULT_MIN_RECALL,)
+    sweep_scores: DataFrame,
+    min_recalls: Sequence[float] = (DEFAULT_MIN_RECALL,),
+    by: str = "config_id",
 ) -> DataFrame:
     """``best_cutoffs`` of each configuration's pooled folds, with a ``rank`` per recall floor.
 
-    The best precision wins, then the higher AUC, then the configuration tried first.
+    The best precision wins, then the higher AUC, then the configuration with the lowest ``by``.
     """
-    by = ["config_id"]
-    cutoffs = best_cutoffs(precision_curve(sweep_scores, by), min_recalls, by)
+    cutoffs = best_cutoffs(precision_curve(sweep_scores, [by]), min_recalls, [by])
     standing = Window.partitionBy("min_recall").orderBy(
-        F.desc("best_precision"), F.desc_nulls_last("roc_auc"), "config_id"
+        F.desc("best_precision"), F.desc_nulls_last("roc_auc"), by
     )
     return cutoffs.withColumn("rank", F.row_number().over(standing).cast("long"))
 
@@ -107,6 +108,13 @@ def leaders(leaderboard: DataFrame, places: int = 1) -> list[Row]:
     return sorted(rows, key=lambda row: row["rank"])
 
 
+def ranked_members(members: DataFrame, threshold: float) -> DataFrame:
+    """Add everyone's ``rank`` by ``churn_probability``, the ``threshold`` and who is ``listed``."""
+    ranked = with_position(members, riskiest_first("churn_probability"), "rank")
+    is_listed = is_flagged(threshold, "churn_probability")
+    return ranked.withColumns({"threshold": F.lit(threshold), "listed": is_listed})
+
+
 def outreach_list(scores: DataFrame, threshold: float) -> DataFrame:
     """``(member_id, rank, churn_probability)`` of everyone who scores at least ``threshold``."""
     listed = scores.where(is_flagged(threshold)).select("member_id", "score")

@@ -1,9 +1,11 @@
 """Running totals and positions over a global order, without funnelling it through one task.
 
-A plain ``Window.partitionBy(group).orderBy(...)`` sorts each group in a single task. Here the rows
-are range-partitioned into slices, so that a large group, or a large tie broken by a later sort
-column, spreads over many tasks. Each slice is summed on its own and shifted by the sums of the
-slices before it.
+A plain ``Window.partitionBy(group).orderBy(...)`` sorts each group in a single task. Here sampled
+cut points divide the order into slices, so that a large group, or a large tie broken by a later
+sort key, spreads over many tasks. The rows are shuffled once, by slice; each slice is summed on its
+own and shifted by the sums of the slices before it, which are combined map-side.
+
+An order is a list of keys that ascend with nulls first; ``descending`` gives those of a number.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,22 +14,43 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymark.functions.numbers import or_zero
+from staymark.operators.frames import quoted_columns
 from staymark.sources.workspace import materialize
 
 Order = Sequence[Column | str]
 
+SAMPLES_PER_SLICE = 50
 
-def range_slices(rows: DataFrame, order: Order) -> DataFrame:
-    """Add ``_slice``, which rises with ``order`` and splits the rows into task-sized parts.
 
-    Spark samples range bounds anew on every evaluation, so the result is pinned in storage.
-    """
-    return materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+def descending(number: str) -> list[Column]:
+    """The keys that put the largest value of a numeric column first, and nulls last."""
+    return [F.isnull(number), -F.col(number)]
 
 
-def slice_count(sliced: DataFrame) -> int:
-    """How many slices a result of ``range_slices`` has; at least 1."""
-    return max(sliced.rdd.getNumPartitions(), 1)
+def range_slices(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
+    """Add ``_slice``, which rises with ``order`` and cuts the rows into parts; give their number.
+
+    There is one part per partition of ``rows``, or per core if the session shuffles that widely.
+    """
+    spark, rows = rows.sparkSession, materialize(rows)
+    widest = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = max(rows.rdd.getNumPartitions(), min(widest, spark.sparkContext.defaultParallelism))
+    keys = [F.col(key) if isinstance(key, str) else key for key in order]
+    keyed = rows.withColumn("_key", F.struct(*[key.alias(f"k{no}") for no, key in enumerate(keys)]))
+
+    share = min(SAMPLES_PER_SLICE * slices / max(rows.count(), 1), 1.0)
+    sample = keyed.sample(share, seed=0).agg(F.sort_array(F.collect_list("_key")).alias("keys"))
+    step = F.ceil(F.size("keys") / slices)
+    chosen = F.filter("keys", lambda _, place: (place > 0) & (place % step == 0))
+    cuts = F.from_json(F.lit(sample.select(F.to_json(chosen)).first()[0]), sample.schema[0].dataType)
+
+    # A binary search for the number of cuts up to each row's key.
+    sliced = keyed.withColumn("_slice", F.lit(0))
+    for bit in reversed(range((slices - 1).bit_length())):
+        ahead = F.col("_slice") + 2**bit
+        is_past = F.get(cuts, ahead - 1) <= F.col("_key")
+        sliced = sliced.withColumn("_slice", F.when(is_past, ahead).otherwise(F.col("_slice")))
+    return sliced.drop("_key"), slices
 
 
 def running_totals(
@@ -37,7 +60,7 @@ def running_totals(
 
     ``order`` should leave no ties within a group, and the ``by`` columns must not be null.
     """
-    sliced = range_slices(rows.withColumn("_everyone", F.lit(True)), [*by, *order])
+    sliced, count = range_slices(rows.withColumn("_everyone", F.lit(True)), [*by, *order])
     group = list(by) or ["_everyone"]
     so_far = (
         Window.partitionBy(*group, "_slice")
@@ -46,11 +69,11 @@ def running_totals(
     )
     # Hashing slice numbers would pile several slices on one task and leave other tasks idle.
     slices, offsets = (
-        table.repartitionById(slice_count(sliced), "_slice")
+        table.repartitionById(count, "_slice")
         for table in (sliced, _slice_offsets(sliced, group, sums))
     )
     return slices.join(offsets.hint("shuffle_hash"), [*group, "_slice"]).select(
-        *rows.columns,
+        *quoted_columns(rows),
         *[
             (F.col(f"_{name}_before") + F.sum(value).over(so_far)).alias(name)
             for name, value in sums.items()
