@@ -52,6 +52,29 @@ class Folder:
         if self.has(name) or not self._file_system.rename(draft, self._entry(name)):
             raise FileExistsError(f"{self.child(name)} was written by another job")
 
+    def touch(self, name: str) -> None:
+        """Create an empty file, unless it exists."""
+        self._file_system.createNewFile(self._entry(name))
+
+    def files_below(self, name: str) -> dict[str, int]:
+        """The sizes of all files below a folder, by their paths from it."""
+        sizes = {}
+        for status in self._file_system.listStatus(self._entry(name)):
+            child = status.getPath().getName()
+            if status.isDirectory():
+                inner = self.files_below(f"{name}/{child}")
+                sizes |= {f"{child}/{path}": size for path, size in inner.items()}
+            else:
+                sizes[child] = status.getLen()
+        return sizes
+
+    def move(self, source: str, target: str) -> None:
+        """Give a file another place inside this folder, unless it is there already."""
+        destination = self._entry(target)
+        self._file_system.mkdirs(destination.getParent())
+        if not (self.has(target) or self._file_system.rename(self._entry(source), destination)):
+            raise OSError(f"could not move {self.child(source)} to {self.child(target)}")
+
     def remove(self, name: str) -> None:
         """Delete an entry that the caller created earlier in this run."""
         self._file_system.delete(self._entry(name), True)

@@ -1,54 +1,73 @@
-"""Result tables that change atomically.
+"""Result tables that a rerun replaces, and that any Parquet or CSV reader can read.
 
-Every write goes to a new ``version=...`` folder and becomes visible only once a small commit file
-lists it. A job that stops halfway therefore leaves the previous table readable, a table can be
-rewritten from itself, and progress markers (``notes``) change together with the data. An upsert
-writes only the changed rows, and the versions are merged when there are many.
+A table's folder holds its current files and nothing else that a reader would see. New files are
+written below ``_drafts``. Once a small file in ``_commits`` lists them, together with any progress
+markers (``notes``), they move into place, and the files that they replace move to ``_history``. So
+a job that stops before its commit leaves the old table, and one that stops after it leaves moves
+that are completed when the table is next opened.
 
 A table has one writer at a time. Nothing that an earlier run wrote is ever deleted.
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
-from typing import Any, Self
+from collections.abc import Callable, Collection, Mapping, Sequence
+from typing import Any, NamedTuple, Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from staymark.operators.frames import collect_bounded
 from staymark.sources.folders import Folder
+from staymark.sources.workspace import materialize
+
+MAX_PARTITIONS = 1_000_000
+# An append merges a partition's small files once there are more than this many.
+MAX_SMALL_FILES = 16
+SMALL_FILE_BYTES = 8 << 20
 
-MAX_LIVE_VERSIONS = 16
-_VERSION = "version"
 _FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true", "escape": '"'}}
+_HIDDEN = "hidden_partition"
 
 Notes = Mapping[str, Any]
 
 
+class _File(NamedTuple):
+    name: str
+    partition: str
+    size: int
+
+
 class StoredTable:
     """A Parquet or CSV table in a folder, as of the moment it is opened.
 
-    ``key`` names the columns that ``upsert`` matches on; it need not be unique. An existing table
-    remembers its key and format, so readers pass only the path.
+    ``partition_by`` divides it into parts that are read and rewritten separately. It is a column,
+    which gets one folder per value, or an SQL expression, which readers never see; the values must
+    be non-null numbers or dates. An existing table remembers its partitioning and its format, so
+    readers pass only the path. What was read from a table is good until its next write.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
+        partition_by: str | None = None,
         file_format: str = "parquet",
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._layout = {"key": list(key), "partition_by": list(partition_by), "format": file_format}
         self._commit_no = _last_commit_no(self._folder)
-        self._commit = {**self._layout, "versions": [], "overrides": [], "notes": {}}
+        self._commit = {"partition_by": partition_by, "format": file_format, "files": [], "notes": {}}
+        self._written_here: set[str] = set()
         if self.exists:
             self._commit = json.loads(self._folder.read_text(_commit_file(self._commit_no)))
-        self._written_here: set[str] = set()
+            self._move_files()
+
+    @property
+    def path(self) -> str:
+        """The table's folder."""
+        return self._folder.path
 
     @property
     def exists(self) -> bool:
@@ -60,96 +79,122 @@ class StoredTable:
         """The metadata committed with the latest write."""
         return self._commit["notes"]
 
-    @property
-    def live_folders(self) -> list[str]:
-        """The folders that make up the table now. Other ``version=`` folders are history."""
-        return [self._folder.child(name) for name in sorted(self._live())]
-
-    def read(self) -> DataFrame:
-        """The table's current rows."""
-        rows = self._scan(self._commit["versions"])
-        if self._commit["overrides"]:
-            key = self._commit["key"]
-            overrides = self._scan(self._commit["overrides"])
-            newest = overrides.groupBy(*key).agg(F.max(_VERSION).alias("_overridden_in"))
-            same_key = [rows[name] == newest[name] for name in key]
-            is_older = rows[_VERSION] < newest["_overridden_in"]
-            rows = rows.join(newest, [*same_key, is_older], "left_anti")
-        return rows.drop(_VERSION)
-
-    def read_last_write(self) -> DataFrame:
-        """Only the rows of the latest write."""
-        return self._scan(self._commit["versions"][-1:]).drop(_VERSION)
-
-    def replace(self, rows: DataFrame, notes: Notes | None = None) -> Self:
-        """Make ``rows`` the whole table."""
-        return self._rewrite(rows, self._layout, notes)
-
-    def append(self, rows: DataFrame, notes: Notes | None = None) -> Self:
-        """Add ``rows`` to the table."""
-        versions = [*self._commit["versions"], self._write(rows, self._commit)]
-        return self._publish(rows, notes, versions=versions)
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table's current rows; given ``partitions``, no other's files are touched."""
+        if not self.exists:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        schema, file_format = StructType.fromJson(self._commit["schema"]), self._commit["format"]
+        reader = self._spark.read.format(file_format).schema(schema)
+        reader.options(basePath=self.path, pathGlobFilter="part-*", **_FORMAT_OPTIONS[file_format])
+        if partitions is None:
+            rows = reader.load(self.path)
+        else:
+            rows = reader.load([self._folder.child(file.name) for file in self._files(partitions)])
+        return rows.select(*schema.names) if self._commit["partition_by"] in schema.names else rows
+
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The current rows of only those partitions that ``rows`` belong in."""
+        return self.read(self._partitions_of(rows))
+
+    def replace(
+        self, rows: DataFrame, notes: Notes | None = None, partitions: Collection[str] | None = None
+    ) -> Self:
+        """Put ``rows`` in place of the whole table, or only of the given ``partitions``."""
+        return self._write(rows, notes, retired=self._files(partitions))
+
+    def append(
+        self,
+        rows: DataFrame,
+        notes: Notes | None = None,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> Self:
+        """Add ``rows``. Small files that have piled up are rewritten, through ``merge``."""
+        small: dict[str, list[_File]] = {}
+        for file in self._files():
+            if file.size < SMALL_FILE_BYTES:
+                small.setdefault(file.partition, []).append(file)
+        piled = [file for files in small.values() if len(files) > MAX_SMALL_FILES for file in files]
+        if piled:
+            reader = self._spark.read.schema(rows.schema).option("basePath", self.path)
+            rows = rows.unionByName(merge(reader.parquet(*[self._folder.child(f.name) for f in piled])))
+        return self._write(rows, notes, retired=piled)
 
     def upsert(
-        self, rows: DataFrame, notes: Notes | None = None, withdrawn: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        notes: Notes | None = None,
+        withdrawn: DataFrame | None = None,
     ) -> Self:
-        """Put ``rows`` in place of the stored rows with their keys or with a ``withdrawn`` key."""
-        if not self._commit["key"]:
-            raise ValueError(f"{self._folder.path} has no key to upsert on")
+        """Put ``rows`` in place of the stored rows with their ``key``, or that of a ``withdrawn`` row.
+
+        The key need not be unique. Only the partitions of those rows are read and rewritten.
+        """
         if not self.exists:
             return self.replace(rows, notes)
-        overrides = list(self._commit["overrides"])
-        if withdrawn is not None:
-            keys = withdrawn.select(*self._commit["key"], F.lit(True).alias("withdrawn")).distinct()
-            overrides.append(self._write(keys, self._commit, content="keys"))
-        version = self._write(rows, self._commit)
-        versions = [*self._commit["versions"], version]
-        self._publish(rows, notes, versions=versions, overrides=[*overrides, version])
-        return self.compact()
-
-    def compact(self, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Self:
-        """If the table has many versions, rewrite it through ``merge`` as a single one."""
-        if len(self._commit["versions"]) <= MAX_LIVE_VERSIONS:
-            return self
-        layout = {name: self._commit[name] for name in self._layout}
-        return self._rewrite(merge(self.read()), layout, self.notes)
-
-    def _rewrite(self, rows: DataFrame, layout: Mapping[str, Any], notes: Notes | None) -> Self:
-        # The versions superseded just now stay until the next rewrite, for readers in mid-scan.
-        expired = self._written_here - self._live()
-        self._publish(rows, notes, **layout, versions=[self._write(rows, layout)], overrides=[])
-        for name in expired:
-            self._folder.remove(name)
-        self._written_here -= expired
+        rows = materialize(rows)
+        gone = rows if withdrawn is None else rows.unionByName(withdrawn, allowMissingColumns=True)
+        partitions = self._partitions_of(gone)
+        kept = self.read(partitions).join(gone.select(*key).distinct(), list(key), "left_anti")
+        return self.replace(rows.unionByName(kept), notes, partitions)
+
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        values = rows.select(F.expr(self._commit["partition_by"]).cast("string")).distinct()
+        return {value for (value,) in collect_bounded(values, MAX_PARTITIONS, "partitions")}
+
+    def _files(self, partitions: Collection[str] | None = None) -> list[_File]:
+        files = map(_File._make, self._commit["files"])
+        return [file for file in files if partitions is None or file.partition in partitions]
+
+    def _write(self, rows: DataFrame, notes: Notes | None, retired: Sequence[_File]) -> Self:
+        draft, commit_no = f"_drafts/{uuid4().hex}", self._commit_no + 1
+        added = self._write_draft(rows, draft)
+        commit = self._commit | {
+            "schema": rows.schema.jsonValue(),
+            "notes": dict(notes or {}),
+            "files": sorted(set(self._files()).difference(retired).union(added)),
+            "moves": {
+                **{file.name: f"_history/{commit_no:08d}/{file.name}" for file in retired},
+                **{source: file.name for file, source in added.items()},
+            },
+        }
+        self._folder.publish_text(_commit_file(commit_no), json.dumps(commit))
+        self._commit, self._commit_no = commit, commit_no
+        self._move_files()
+
+        self._folder.remove(draft)
+        for name in self._written_here.intersection(file.name for file in retired):
+            self._folder.remove(commit["moves"][name])
+            self._written_here.remove(name)
+        self._written_here.update(file.name for file in added)
         return self
 
-    def _live(self) -> set[str]:
-        return {*self._commit["versions"], *self._commit["overrides"]}
-
-    def _write(self, rows: DataFrame, layout: Mapping[str, Any], content: str = "rows") -> str:
-        # Names sort in order of effect: by commit, and within one commit keys before rows.
-        name = f"{_VERSION}={self._commit_no + 1:08d}-{content}-{uuid4().hex[:8]}"
-        writer = rows.write.format(layout["format"]).options(**_FORMAT_OPTIONS[layout["format"]])
-        writer.partitionBy(*layout["partition_by"]).save(self._folder.child(name))
-        self._written_here.add(name)
-        return name
-
-    def _publish(self, rows: DataFrame, notes: Notes | None, **changes: Any) -> Self:
-        commit = {**self._commit, **changes}
-        commit.update(schema=rows.schema.jsonValue(), notes=dict(notes or {}))
-        self._folder.publish_text(_commit_file(self._commit_no + 1), json.dumps(commit))
-        self._commit, self._commit_no = commit, self._commit_no + 1
-        return self
-
-    def _scan(self, versions: Sequence[str]) -> DataFrame:
-        if not self.exists:
-            raise FileNotFoundError(f"no table has been written to {self._folder.path}")
-        file_format = self._commit["format"]
-        schema = StructType.fromJson(self._commit["schema"]).add(_VERSION, "string")
-        reader = self._spark.read.format(file_format).schema(schema)
-        reader = reader.options(basePath=self._folder.path, **_FORMAT_OPTIONS[file_format])
-        rows = reader.load([self._folder.child(name) for name in versions])
-        return rows.select(*schema.names) if self._commit["partition_by"] else rows
+    def _write_draft(self, rows: DataFrame, draft: str) -> dict[_File, str]:
+        """Write the rows; give the files as the table will hold them, and where each is now."""
+        partition_by, file_format = self._commit["partition_by"], self._commit["format"]
+        is_hidden = partition_by is not None and partition_by not in rows.columns
+        if is_hidden:
+            rows, partition_by = rows.withColumn(_HIDDEN, F.expr(partition_by)), _HIDDEN
+        writer = rows.write
+        if partition_by:
+            writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+        writer.save(self._folder.child(draft), file_format, **_FORMAT_OPTIONS[file_format])
+
+        added = {}
+        for source, size in self._folder.files_below(draft).items():
+            folder, _, leaf = source.rpartition("/")
+            if leaf.startswith("part-"):
+                partition = folder.partition("=")[2]
+                name = leaf.replace("part-", f"part-{partition}-") if is_hidden else source
+                added[_File(name, partition, size)] = f"{draft}/{source}"
+        return added
+
+    def _move_files(self) -> None:
+        marker = f"{_commit_file(self._commit_no)}.moved"
+        if not self._folder.has(marker):
+            for source, target in self._commit["moves"].items():
+                self._folder.move(source, target)
+            self._folder.touch(marker)
 
 
 def store(rows: DataFrame, path: str, notes: Notes | None = None) -> DataFrame:
@@ -157,6 +202,18 @@ def store(rows: DataFrame, path: str, notes: Notes | None = None) -> DataFrame:
     return StoredTable(rows.sparkSession, path).replace(rows, notes).read()
 
 
+def member_table(spark: SparkSession, path: str) -> StoredTable:
+    """A table in hash buckets of ``member_id``: one per shuffle partition of its first session."""
+    buckets = spark.conf.get("spark.sql.shuffle.partitions")
+    return StoredTable(spark, path, partition_by=f"pmod(hash(member_id), {buckets})")
+
+
+def result_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where a job's result ``name`` is, given that job's output folder or the result's own."""
+    given = Folder(spark, folder)
+    return given.child(name) if given.has(name) else given.path
+
+
 def _commit_file(commit_no: int) -> str:
     return f"_commits/{commit_no:08d}.json"
 

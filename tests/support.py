@@ -18,7 +18,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from staymark.sources.folders import Folder
 from staymark.sources.schemas import SCHEMAS
-from staymark.sources.stored import StoredTable
 
 # Plan as for large data, in a time zone with daylight saving. Neither may change any result.
 CLUSTER_LIKE = {
@@ -76,8 +75,14 @@ def sql_frame(data_dir, sql):
 
 
 def read_stored(spark, path):
-    """The current rows of a stored table."""
-    return StoredTable(spark, str(path)).read()
+    """A stored Parquet table as any other program would read it."""
+    return spark.read.parquet(str(path))
+
+
+def read_outreach_list(spark, output_dir):
+    """A job's CSV list as any other program would read it."""
+    columns = "member_id long, rank long, churn_probability double"
+    return spark.read.csv(f"{output_dir}/outreach_list", columns, header=True, enforceSchema=False)
 
 
 def sql_of(job):

@@ -1,7 +1,6 @@
 """Running totals, cutoffs and reports against brute force and values worked out by hand."""
 
 from itertools import accumulate
-from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -12,8 +11,7 @@ from staymark.operators import frames, metrics, ranking
 from staymark.operators.frames import lookup, small_table
 from staymark.operators.running import range_slices
 from staymark.plans import evaluation, outreach
-from staymark.sources.stored import StoredTable
-from tests.support import assert_same_rows, read_stored, write_tables
+from tests.support import assert_same_rows, read_outreach_list, read_stored, write_tables
 
 SCORED = [
     (1, 1, 0.9),
@@ -51,8 +49,9 @@ def test_the_curve_equals_a_sorted_list(spark, draws):
 @pytest.mark.usefixtures("cluster_like")
 def test_one_huge_tie_is_spread_over_all_slices(spark):
     tied = spark.range(50_000).select(F.col("id").alias("member_id"), F.lit(0.5).alias("score"))
-    sizes = dict(range_slices(tied, ranking.riskiest_first()).groupBy("_slice").count().collect())
-    assert len(sizes) == 5
+    sliced, slices = range_slices(tied.coalesce(1), ranking.riskiest_first())
+    sizes = dict(sliced.groupBy("_slice").count().collect())
+    assert len(sizes) == slices == 5
     assert max(sizes.values()) < 15_000
 
 
@@ -110,12 +109,12 @@ def test_evaluation_writes_its_report_at_the_best_threshold(spark, tmp_path):
 @pytest.mark.usefixtures("cluster_like")
 def test_a_rerun_replaces_the_csv_list_which_is_in_rank_order(spark, sample_dir, tmp_path):
     longer = outreach.outreach_list_export(spark, sample_dir, tmp_path, min_recall=0.5).count()
-    listed = outreach.outreach_list_export(spark, sample_dir, tmp_path).count()
+    listed = outreach.outreach_list_export(spark, sample_dir, tmp_path).collect()
+    assert_same_rows(read_outreach_list(spark, tmp_path).collect(), listed)
 
-    [folder] = StoredTable(spark, tmp_path / "outreach_list").live_folders
-    parts = [part.read_text().splitlines() for part in sorted(Path(folder).glob("*.csv"))]
+    parts = [part.read_text().splitlines() for part in sorted(tmp_path.glob("outreach_list/*.csv"))]
     assert len(parts) > 1
     assert {lines[0] for lines in parts} == {"member_id,rank,churn_probability"}
     ranks = [int(line.split(",")[1]) for lines in parts for line in lines[1:]]
-    assert ranks == list(range(1, listed + 1))
-    assert listed < longer
+    assert ranks == list(range(1, len(listed) + 1))
+    assert len(listed) < longer

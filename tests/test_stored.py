@@ -1,15 +1,15 @@
-"""Stored tables change atomically and never delete what they did not write."""
+"""Stored tables are replaced whole, read plainly, and never delete what they did not write."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from staymark.operators.frames import small_table
 from staymark.sources import stored
+from staymark.sources.folders import Folder
 from staymark.sources.stored import StoredTable
 from staymark.sources.workspace import shared_folder
-from tests.support import assert_same_rows, read_stored, stopped_at_commit
+from tests.support import Stopped, assert_same_rows, read_stored, stopped_at_commit
 
 
 @pytest.fixture
@@ -17,39 +17,65 @@ def rows(spark):
     return lambda *values: small_table(spark, values, "key long, value string")
 
 
-def test_a_rerun_replaces_the_table_and_leaves_other_files_alone(spark, tmp_path, rows):
-    (tmp_path / "notes.txt").write_text("not the table's")
-    [first_folder] = StoredTable(spark, tmp_path).replace(rows((1, "a"))).live_folders
+def test_a_rerun_replaces_the_table_and_keeps_what_the_earlier_run_wrote(spark, tmp_path, rows):
+    StoredTable(spark, tmp_path).replace(rows((1, "a")))
     later_run = StoredTable(spark, tmp_path)
     for value in "bcd":
         later_run.replace(rows((2, value)), {"value": value})
 
     assert_same_rows(read_stored(spark, tmp_path).collect(), [(2, "d")])
+    assert_same_rows(read_stored(spark, tmp_path / "_history/*").collect(), [(1, "a")])
     assert StoredTable(spark, tmp_path).notes == {"value": "d"}
+
+
+def test_other_files_in_the_folder_are_left_alone(spark, tmp_path, rows):
+    (tmp_path / "notes.txt").write_text("not the table's")
+    for value in "ab":
+        table = StoredTable(spark, tmp_path).replace(rows((1, value)))
+    assert table.read().collect() == [(1, "b")]
     assert (tmp_path / "notes.txt").exists()
-    assert Path(first_folder).exists()
 
 
-def test_a_stop_leaves_the_previous_table(spark, tmp_path, rows):
-    table = StoredTable(spark, tmp_path, key=["key"]).replace(rows((1, "a")), {"step": 1})
+def test_a_stop_before_the_commit_leaves_the_previous_table(spark, tmp_path, rows):
+    table = StoredTable(spark, tmp_path, "key % 2").replace(rows((1, "a")), {"step": 1})
     with stopped_at_commit(tmp_path.name):
-        table.upsert(rows((1, "b")), {"step": 2})
+        table.upsert(rows((1, "b")), ["key"], {"step": 2})
     assert_same_rows(read_stored(spark, tmp_path).collect(), [(1, "a")])
     assert StoredTable(spark, tmp_path).notes == {"step": 1}
 
 
-def test_upserts_replace_whole_keys_across_compactions(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_LIVE_VERSIONS", 3)
-    table = StoredTable(spark, tmp_path, key=["key"])
-    table.upsert(rows((1, "a"), (1, "b"), (2, "a"), (3, "a")))
-    table.upsert(rows((1, "c"), (4, "c")))
-    table.upsert(rows((4, "d")), withdrawn=rows((2, None), (4, None)))
-    assert_same_rows(table.read().collect(), [(1, "c"), (3, "a"), (4, "d")])
+def test_a_stop_after_the_commit_is_completed_by_the_next_run(spark, tmp_path, rows, monkeypatch):
+    table, move = StoredTable(spark, tmp_path).replace(rows((1, "a"))), Folder.move
+
+    def move_and_stop(*arguments):
+        move(*arguments)
+        raise Stopped
+
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(Folder, "move", move_and_stop)
+        table.replace(rows((1, "b")), {"step": 2})
+    assert StoredTable(spark, tmp_path).notes == {"step": 2}
+    assert_same_rows(read_stored(spark, tmp_path).collect(), [(1, "b")])
+
+
+def test_upserts_replace_whole_keys_and_rewrite_only_their_partitions(spark, tmp_path, rows):
+    table = StoredTable(spark, tmp_path, "key % 2")
+    table.upsert(rows((1, "a"), (1, "b"), (2, "a"), (3, "a")), ["key"])
+    table.upsert(rows((1, "c"), (4, "c")), ["key"])
+    odd_files = table.read(["1"]).inputFiles()
+    table.upsert(rows((4, "d")), ["key"], withdrawn=rows((2, None), (4, None)))
+
+    assert_same_rows(read_stored(spark, tmp_path).collect(), [(1, "c"), (3, "a"), (4, "d")])
+    assert table.read_beside(rows((5, None))).inputFiles() == odd_files
+
 
-    table.upsert(rows((2, "e")), {"step": 4})
-    assert len(table.live_folders) == 1
-    assert table.notes == {"step": 4}
-    assert_same_rows(table.read().collect(), [(1, "c"), (2, "e"), (3, "a"), (4, "d")])
+def test_appends_merge_the_small_files_that_pile_up(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_SMALL_FILES", 2)
+    table = StoredTable(spark, tmp_path, "key")
+    for value in "abcdef":
+        table.append(rows((1, value)))
+        assert len(table.read().inputFiles()) <= 3
+    assert_same_rows(table.read().collect(), [(1, value) for value in "abcdef"])
 
 
 def test_a_second_writer_is_refused(spark, tmp_path, rows):
@@ -61,7 +87,7 @@ def test_a_second_writer_is_refused(spark, tmp_path, rows):
 
 def test_reading_an_unwritten_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        read_stored(spark, tmp_path)
+        StoredTable(spark, tmp_path).read()
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
