@@ -1,21 +1,17 @@
 """Fit many boosted-tree classifiers in shared passes over one distributed table.
 
-Fitted one by one, level by level, a sweep of 12 settings by 10 folds by 100 trees is about 50,000
-Spark jobs. Two things bring that down to about 100:
+Each pass deepens every model's current tree by one level, on the exact gradients of all its earlier
+trees. Tasks sum their shard's gradients into histograms, Spark shuffles those by fit, and only the
+chosen splits come back. Fitted one by one, a sweep of 12 settings by 10 folds by 100 trees would be
+about 50,000 Spark jobs; sharing the passes, it is about 500.
 
-* All fits share each pass. Tasks sum gradients into histograms, Spark shuffles those by fit, and
-  only the chosen splits come back. What is shuffled does not grow with a partition's members.
-* Trees overlap: each pass starts a tree and deepens every unfinished one. A tree's last split and
-  its leaf values use the gradients of all earlier trees, as in plain boosting; its upper splits
-  are chosen on gradients at most ``max_depth - 1`` trees old. ``TreeSettings(overlap=False)``
-  grows strictly one tree after another.
-
-Members' running margins live in a reliable checkpoint, so a lost executor costs one task's work.
+There is one binned copy of the members for all fits. It holds their running margins and lives in a
+reliable checkpoint, so a lost executor costs one task's work.
 """
 
 import logging
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -27,27 +23,25 @@ from staymark.models.binning import bins_of, learn_bins
 from staymark.models.folds import ClassCounts
 from staymark.models.forest import Booster
 from staymark.models.growth import Fit, Growth
-from staymark.models.histograms import SPLIT, SPLITS_SCHEMA, SUMS_SCHEMA, Bins, Lanes
+from staymark.models.histograms import SPLIT, SPLITS_SCHEMA, SUMS_SCHEMA, Bins, Steps
 from staymark.models.storage import read_boosters, tree_table
 from staymark.sources.stored import StoredTable
 from staymark.sources.workspace import materialize
 
-# Members are split into shards: enough to keep all cores busy, as far as these sizes allow.
-MIN_MEMBERS_PER_SHARD = 10_000
-MAX_MEMBERS_TIMES_FITS_PER_TASK = 1_000_000
-# Fits are grouped into lanes, and a task builds the histograms of one lane over one shard.
-MAX_FITS_PER_LANE = 16
-MAX_HISTOGRAM_CELLS_PER_LANE = 10_000_000
+# There are always several shards, and up to one per core if each can have this many members.
+MIN_SHARDS = 2
+MIN_MEMBERS_PER_SHARD = 1_500
+# A task works in blocks and emits one histogram per fit however large its shard, so shards are big.
+MAX_MEMBERS_PER_SHARD = 1_000_000
+# Fits whose histograms together have more cells than this take turns in a pass.
+MAX_HISTOGRAM_CELLS = 10_000_000
 # No task adds up more than this many partial histograms of a fit.
 MERGE_FAN_IN = 64
+# Tasks replay a fit's latest trees until there are this many; then the margins are checkpointed.
+REPLAYED_TREES = 20
 
-# Tasks replay the latest trees of a lane until there are this many, or this many per fit on a table
-# of several shards; then those trees are added to the checkpointed margins.
-REPLAYED_TREES_PER_LANE = 150
-REPLAYED_TREES_PER_FIT = 15
-
-PASSES_PER_SAVE = 40
-PASSES_PER_LOG = 10
+PASSES_PER_SAVE = 100
+PASSES_PER_LOG = 50
 
 log = logging.getLogger(__name__)
 
@@ -74,7 +68,7 @@ def boost(
         passes = 0
         while running := [growth for growth in growths if not growth.is_done]:
             if passes % PASSES_PER_LOG == 0:
-                log.info("pass %d: %d of %d fits left", running[0].passes, len(running), len(fits))
+                log.info("pass %d: %d of %d fits left", passes, len(running), len(fits))
             if passes and passes % PASSES_PER_SAVE == 0 and progress is not None:
                 _save(growths, progress, vectors)
             table.run_pass()
@@ -89,102 +83,85 @@ def fit_booster(vectors: DataFrame, fit: Fit = Fit()) -> Booster:
     return boost(vectors, [fit])[0].booster
 
 
-def task_layout(members: int, fits: int, cells_per_fit: int, cores: int) -> tuple[int, int]:
-    """The number of shards, and of fits per lane.
-
-    More shards mean more histograms to shuffle and more lanes mean more copies of the members, so
-    neither is raised beyond what task size demands or idle cores can use.
-    """
-    widest = min(math.ceil(MAX_HISTOGRAM_CELLS_PER_LANE / cells_per_fit), MAX_FITS_PER_LANE, fits)
-    to_fill_cores = math.ceil(cores / math.ceil(fits / widest))
-    to_keep_tasks_short = math.ceil(members * widest / MAX_MEMBERS_TIMES_FITS_PER_TASK)
-    shards = max(min(to_fill_cores, members // MIN_MEMBERS_PER_SHARD), to_keep_tasks_short)
-    return shards, min(math.ceil(fits / math.ceil(cores / shards)), widest)
+def shard_count(members: int, cores: int) -> int:
+    """More shards mean more histograms to shuffle, so there are no more than cores or size ask for."""
+    to_fill_cores = min(cores, math.ceil(members / MIN_MEMBERS_PER_SHARD))
+    return max(MIN_SHARDS, to_fill_cores, math.ceil(members / MAX_MEMBERS_PER_SHARD))
 
 
 class _TrainingTable:
-    """The binned members, split into shards and repeated for each lane of fits."""
+    """The binned members in shards, each with one margin per fit."""
 
     def __init__(self, vectors: DataFrame, bins: Bins, members: int, growths: Sequence[Growth]):
         self._bins, self._growths = bins, growths
-        cores = vectors.sparkSession.sparkContext.defaultParallelism
-        cells_per_fit = len(bins.feature) * max(g.forest.feature.shape[1] for g in growths)
-        self._shards, self._lane_width = task_layout(members, len(growths), cells_per_fit, cores)
-        lanes = math.ceil(len(growths) / self._lane_width)
+        self._shards = shard_count(members, vectors.sparkSession.sparkContext.defaultParallelism)
         binned = vectors.select(
             "member_id",
             "churn",
             "fold",
             F.xxhash64("member_id").alias("lottery"),
             bins_of("features", bins).alias("bins"),
-            F.lit(np.zeros(self._lane_width).tobytes()).alias("margins"),
         )
-        copies = binned.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-        task = F.col("lane") * self._shards + F.pmod(F.hash("member_id"), F.lit(self._shards))
-        self._rows = materialize(copies.repartitionById(lanes * self._shards, task)).persist()
+        shards = binned.repartition(self._shards, "member_id")
+        margins = F.lit(np.zeros(len(growths)).tobytes())
+        self._rows = materialize(shards.withColumn("margins", margins)).persist()
 
     def run_pass(self) -> None:
         """Deepen the growing trees of all unfinished fits by one level."""
-        if self._is_replay_costly():
-            self._store_margins()
-        for row in self._splits(self._lanes()).collect():
-            self._growths[row.fit].advance(np.frombuffer(row.splits, SPLIT), row.hits)
+        running = {no: growth for no, growth in enumerate(self._growths) if not growth.is_done}
+        if max(g.finished_trees - g.trees_in_margins for g in running.values()) >= REPLAYED_TREES:
+            self._store_margins(running)
+        for steps in self._turns(running):
+            for fit_no, splits, ranked in self._splits(steps).collect():
+                running[fit_no].advance(np.frombuffer(splits, SPLIT), np.frombuffer(ranked, np.int64))
 
     def release(self) -> None:
         """Free the cached copy."""
         self._rows.unpersist()
 
-    def _splits(self, lanes: Lanes) -> DataFrame:
-        if self._shards == 1:
-            whole_pass = self._task(histograms.sum_and_choose, lanes)
-            return self._rows.mapInArrow(whole_pass, SPLITS_SCHEMA)
-        sums = self._rows.mapInArrow(self._task(histograms.sum_gradients, lanes), SUMS_SCHEMA)
-        lanes = {no: [step.without_trees() for step in lanes[no] if step] for no in lanes}
-        choose = self._task(histograms.choose_splits, lanes)
-        return self._gather_by_fit(sums, lanes).mapInArrow(choose, SPLITS_SCHEMA)
-
-    def _is_replay_costly(self) -> bool:
-        behind = max(g.finished_trees - g.trees_in_margins for g in self._growths if not g.is_done)
-        if self._shards > 1 and behind >= REPLAYED_TREES_PER_FIT:
-            return True
-        return behind * self._lane_width >= REPLAYED_TREES_PER_LANE
-
-    def _store_margins(self) -> None:
-        update = self._task(histograms.store_margins, self._lanes())
+    def _turns(self, running: dict[int, Growth]) -> Iterator[Steps]:
+        steps, cells = {}, 0
+        for fit_no, growth in running.items():
+            steps[fit_no] = growth.step()
+            cells += 2 ** steps[fit_no].level * len(self._bins.feature)
+            if cells >= MAX_HISTOGRAM_CELLS:
+                yield steps
+                steps, cells = {}, 0
+        if steps:
+            yield steps
+
+    def _splits(self, steps: Steps) -> DataFrame:
+        sums = self._rows.mapInArrow(self._task(histograms.sum_gradients, steps), SUMS_SCHEMA)
+        steps = {fit_no: step.without_trees() for fit_no, step in steps.items()}
+        choose = self._task(histograms.choose_splits, steps)
+        return self._gather_by_fit(sums).mapInArrow(choose, SPLITS_SCHEMA)
+
+    def _store_margins(self, running: dict[int, Growth]) -> None:
+        update = self._task(histograms.store_margins, {no: g.step() for no, g in running.items()})
         updated = materialize(self._rows.mapInArrow(update, self._rows.schema))
         self.release()
         self._rows = updated.persist()
-        for growth in self._growths:
+        for growth in running.values():
             growth.trees_in_margins = growth.finished_trees
 
-    def _gather_by_fit(self, sums: DataFrame, lanes: Lanes) -> DataFrame:
+    def _gather_by_fit(self, sums: DataFrame) -> DataFrame:
         """Bring each fit's sums into one partition, with at most ``MERGE_FAN_IN`` rows per fit."""
-        merge = partial(histograms.merge_sums, lanes=lanes)
         fits, rows_per_fit = len(self._growths), self._shards
         while rows_per_fit > MERGE_FAN_IN:
             groups = math.ceil(rows_per_fit / MERGE_FAN_IN)
             task = F.col("fit") * groups + F.col("source") % groups
             spread = sums.withColumn("source", F.spark_partition_id())
-            sums = spread.repartitionById(fits * groups, task).mapInArrow(merge, SUMS_SCHEMA)
-            rows_per_fit = groups
-        return sums.repartitionById(min(fits, len(lanes) * self._shards), F.col("fit"))
-
-    def _lanes(self) -> Lanes:
-        steps = [
-            None if growth.is_done else growth.step(fit_no)
-            for fit_no, growth in enumerate(self._growths)
-        ]
-        width = self._lane_width
-        lanes = [steps[start : start + width] for start in range(0, len(steps), width)]
-        return {lane_no: lane for lane_no, lane in enumerate(lanes) if any(lane)}
+            spread = spread.repartitionById(fits * groups, task)
+            sums, rows_per_fit = spread.mapInArrow(histograms.merge_sums, SUMS_SCHEMA), groups
+        return sums.repartitionById(min(fits, self._shards), F.col("fit"))
 
-    def _task(self, function: Callable, lanes: Lanes) -> Callable:
-        return partial(function, lanes=lanes, bins=self._bins)
+    def _task(self, function: Callable, steps: Steps) -> Callable:
+        return partial(function, steps=steps, bins=self._bins)
 
 
 def _save(growths: Sequence[Growth], progress: StoredTable, vectors: DataFrame) -> None:
     boosters = {str(no): Booster(g.intercept, g.forest) for no, g in enumerate(growths)}
-    counters = [{"passes": growth.passes, "hits": growth.hits} for growth in growths]
+    counters = [{"levels": growth.levels, "hits": growth.hits} for growth in growths]
     progress.replace(tree_table(vectors.sparkSession, boosters), {"fits": counters})
 
 
@@ -192,4 +169,4 @@ def _restore(growths: Sequence[Growth], progress: StoredTable) -> None:
     boosters = read_boosters(progress.read())
     for fit_no, (growth, saved) in enumerate(zip(growths, progress.notes["fits"], strict=True)):
         growth.forest = boosters[str(fit_no)].forest
-        growth.passes, growth.hits = saved["passes"], list(saved["hits"])
+        growth.levels, growth.hits = saved["levels"], list(saved["hits"])

@@ -12,6 +12,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NO_SPLIT = -1
+# Trees are walked together as far as this many members times leaves allow.
+_WALKED_CELLS = 1_000_000
 
 
 def sort_key(feature: np.ndarray, value: np.ndarray) -> np.ndarray:
@@ -42,16 +44,16 @@ class Cells(NamedTuple):
 
 
 class Decisions:
-    """Which way each member of a batch goes at every distinct split of some forests.
+    """Which way each member of a batch goes at each of the given splits.
 
     Trees repeat the same few splits, so each is evaluated once and trees are walked with cheap mask
     operations. An absent entry goes left. That is the way of a 0, provided that features which can
     be negative are present for every member.
     """
 
-    def __init__(self, cells: Cells, forests: Sequence["Forest"]):
+    def __init__(self, cells: Cells, splits: Sequence[np.ndarray]):
         self.members = cells.members
-        self._splits = np.unique(np.concatenate([forest.splits.ravel() for forest in forests]))
+        self._splits = np.unique(np.concatenate([some.ravel() for some in splits]))
         features, column = np.unique(self._splits.real.astype(np.intp), return_inverse=True)
         # Features that no split uses share one spare, last column.
         column_of = np.full(max(cells.feature.max(initial=0), features.max(initial=0)) + 2, -1)
@@ -63,12 +65,15 @@ class Decisions:
             np.greater(values[column[split]], threshold, out=self._goes_right[split])
 
     def leaves(self, splits: np.ndarray) -> np.ndarray:
-        """Where each member comes out, counted from the left, below one tree's given splits."""
-        goes_right = self._goes_right[np.searchsorted(self._splits, splits)]
-        leaf = np.zeros(self.members, np.int16)
-        for level in range(len(splits).bit_length()):
-            is_at_node = leaf == np.arange(2**level, dtype=np.int16)[:, None]
-            leaf += leaf + (is_at_node & goes_right[nodes_at(level)]).any(axis=0)
+        """Where each member comes out, counted from the left, below a tree's given top splits.
+
+        Given one row of splits per tree, it walks all those trees at once.
+        """
+        numbers = np.searchsorted(self._splits, splits)
+        leaf = np.zeros((*splits.shape[:-1], self.members), np.int16)
+        for level in range(splits.shape[-1].bit_length()):
+            is_at_node = leaf[..., None, :] == np.arange(2**level, dtype=np.int16)[:, None]
+            leaf += leaf + (is_at_node & self._goes_right[numbers[..., nodes_at(level)]]).any(axis=-2)
         return leaf.astype(np.intp)
 
 
@@ -109,9 +114,11 @@ class Forest(NamedTuple):
 
     def margins(self, decisions: Decisions) -> np.ndarray:
         """The log-odds that the trees add for each member."""
-        total = np.zeros(decisions.members)
-        for splits, value in zip(self.splits, self.value, strict=True):
-            total += value.take(decisions.leaves(splits))
+        total, splits, leaves = np.zeros(decisions.members), self.splits, self.value.shape[1]
+        at_once = max(_WALKED_CELLS // max(decisions.members * leaves, 1), 1)
+        for first in range(0, self.size, at_once):
+            trees = np.arange(first, min(first + at_once, self.size))
+            total += self.value.take(decisions.leaves(splits[trees]) + leaves * trees[:, None]).sum(0)
         return total
 
     def contributions(self, cells: Cells) -> tuple[np.ndarray, np.ndarray]:
@@ -120,7 +127,7 @@ class Forest(NamedTuple):
         Every step down a tree changes the expected leaf value, and the change is credited to the
         feature split on. A member's parts sum to their margin minus the average margin.
         """
-        decisions, expected = Decisions(cells, [self]), self._expected_values()
+        decisions, expected = Decisions(cells, [self.splits]), self._expected_values()
         features = np.unique(self.feature)
         credited = np.searchsorted(features, self.feature)
         member = np.arange(cells.members)
@@ -152,7 +159,8 @@ class Booster(NamedTuple):
 
     def probabilities(self, cells: Cells) -> np.ndarray:
         """Each member's probability of the positive class."""
-        return sigmoid(self.intercept + self.forest.margins(Decisions(cells, [self.forest])))
+        decisions = Decisions(cells, [self.forest.splits])
+        return sigmoid(self.intercept + self.forest.margins(decisions))
 
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:

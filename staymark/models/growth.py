@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,13 +11,12 @@ from staymark.models.folds import ClassCounts
 from staymark.models.forest import Booster, Forest, nodes_at
 from staymark.models.histograms import Step
 from staymark.models.settings import SEED, TreeSettings
+from staymark.models.top_k import Search
 
 PATIENCE = 50
 
-# Early stopping watches the churn share among the highest-scored quarter of the held-out fold, or
-# among its top MAX_TOP_K members if that is fewer.
+# Early stopping watches the churn share among the highest-scored quarter of the held-out fold.
 TOP_SHARE = 0.25
-MAX_TOP_K = 5000
 
 
 @dataclass(frozen=True)
@@ -30,6 +30,7 @@ class Fit:
         patience: Stop after this many boosting rounds without a better held-out precision.
         balanced: Whether churners are weighted to count as much as non-churners.
         without: The positions of features that it may not use.
+        only: If given, the positions of the only features that it may use.
     """
 
     settings: TreeSettings = TreeSettings()
@@ -37,7 +38,8 @@ class Fit:
     held_out: int | None = None
     patience: int | None = None
     balanced: bool = True
-    without: tuple[int, ...] = ()
+    without: Sequence[int] = ()
+    only: Sequence[int] | None = None
 
 
 class Growth:
@@ -49,17 +51,17 @@ class Growth:
         churners = classes.outside(fit.held_out, 1) * self.churner_weight
         self.intercept = math.log(max(churners, 0.5) / max(classes.outside(fit.held_out, 0), 0.5))
         watched = classes.fold_size(fit.held_out) if fit.patience else 0
-        self.top_k = min(math.ceil(watched * TOP_SHARE), MAX_TOP_K)
+        self.top_k = math.ceil(watched * TOP_SHARE)
         self.forest = Forest.blank(fit.settings.trees, fit.settings.max_depth)
-        self.passes = 0
+        self.levels = 0
         self.hits: list[int] = []
         self.trees_in_margins = 0
-        self._passes_between_trees = 1 if fit.settings.overlap else fit.settings.max_depth
+        self._search: Search | None = None
 
     @property
     def finished_trees(self) -> int:
         """The number of trees that have their leaves."""
-        return self._started_by(self.passes - self.fit.settings.max_depth)
+        return self.levels // self.fit.settings.max_depth
 
     @property
     def kept_trees(self) -> int:
@@ -79,44 +81,47 @@ class Growth:
         """The model, with its kept trees only."""
         return Booster(self.intercept, self.forest.trees(0, self.kept_trees))
 
-    def step(self, fit_no: int) -> Step:
+    def step(self) -> Step:
         """What the next pass has to compute for this fit."""
-        levels = self._growing_levels()
+        tree, level = divmod(self.levels, self.fit.settings.max_depth)
+        if self.top_k and tree > len(self.hits) and self._search is None:
+            self._search = Search.start(self.top_k, self.forest.value[:tree])
         return Step(
-            fit=fit_no,
             settings=vars(self.fit.settings),
             intercept=self.intercept,
             churner_weight=self.churner_weight,
             held_out=self.fit.held_out,
-            top_k=self.top_k,
             without=self.fit.without,
-            finished=self.forest.trees(self.trees_in_margins, self.finished_trees),
-            growing=self.forest.trees(self.finished_trees, self.finished_trees + len(levels)),
-            levels=list(levels.values()),
-            seeds=[self._tree_seed(tree) for tree in levels],
+            only=self.fit.only,
+            level=level,
+            seed=self._tree_seed(tree),
+            search=self._search,
+            finished=self.forest.trees(self.trees_in_margins, tree)._replace(gain=None, cover=None),
+            growing=self.forest.trees(tree, tree + 1).splits.ravel()[: 2**level - 1],
         )
 
-    def advance(self, splits: np.ndarray, hits: int) -> None:
-        """Take in a pass's result: one more level of each growing tree, and a held-out count."""
-        if self.top_k and self.finished_trees > len(self.hits):
-            self.hits.append(hits)
-        for tree, level in self._growing_levels().items():
-            chosen, splits = splits[: 2**level], splits[2**level :]
-            nodes = nodes_at(level)
-            self.forest.feature[tree, nodes] = chosen["feature"]
-            self.forest.threshold[tree, nodes] = chosen["threshold"]
-            self.forest.gain[tree, nodes] = chosen["gain"]
-            if level == self.fit.settings.max_depth - 1:
-                self.forest.value[tree] = chosen["value"].ravel()
-                self.forest.cover[tree] = chosen["cover"].ravel()
-        self.passes += 1
-
-    def _started_by(self, pass_no: int) -> int:
-        return min(max(pass_no // self._passes_between_trees + 1, 0), self.forest.size)
-
-    def _growing_levels(self) -> dict[int, int]:
-        growing = range(self.finished_trees, self._started_by(self.passes))
-        return {tree: self.passes - tree * self._passes_between_trees for tree in growing}
+    def advance(self, splits: np.ndarray, ranked: np.ndarray) -> None:
+        """Take in a pass's result: one more level of the growing tree, and held-out counts.
+
+        The top k of the last round is searched for while the next tree grows. In the rare case that
+        this takes more passes than the tree has levels, the tree waits for its leaves.
+        """
+        if self._search is not None:
+            self._search = self._search.narrowed(ranked)
+            if not self._search.open_places:
+                self.hits.append(self._search.hits)
+                self._search = None
+        tree, level = divmod(self.levels, self.fit.settings.max_depth)
+        is_last = level == self.fit.settings.max_depth - 1
+        if tree == self.forest.size or (is_last and self._search is not None):
+            return
+        self.forest.feature[tree, nodes_at(level)] = splits["feature"]
+        self.forest.threshold[tree, nodes_at(level)] = splits["threshold"]
+        self.forest.gain[tree, nodes_at(level)] = splits["gain"]
+        if is_last:
+            self.forest.value[tree] = splits["value"].ravel()
+            self.forest.cover[tree] = splits["cover"].ravel()
+        self.levels += 1
 
     def _tree_seed(self, tree: int) -> int:
         digest = hashlib.blake2b(f"{self.fit.seed}/{tree}".encode(), digest_size=8).digest()

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 
 from staymark.models.forest import NO_SPLIT, Cells, Decisions, Forest, sigmoid
+from staymark.models.top_k import MARGIN_GRID, Search, merge_counts
 
 # Tasks receive this module with their closure, so executors need only NumPy and PyArrow.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -21,10 +22,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCK_ROWS = 2**12
 UNITS = 2**18
 
-SUMS_SCHEMA = "fit int, sums binary, top binary"
-SPLITS_SCHEMA = "fit int, splits binary, hits long"
+SUMS_SCHEMA = "fit int, sums binary, ranked binary"
+SPLITS_SCHEMA = "fit int, splits binary, ranked binary"
 
-RANKED = np.dtype([("margin", "f8"), ("member_id", "i8"), ("churn", "i8")])
 SPLIT = np.dtype(
     [("feature", "i4"), ("threshold", "f8"), ("gain", "f8"), ("value", "2f8"), ("cover", "2f8")]
 )
@@ -44,21 +44,21 @@ class Bins(NamedTuple):
 class Step(NamedTuple):
     """What one fit needs from one pass.
 
-    ``finished`` are the trees not yet added to the stored margins. The ``growing`` trees are each
-    due a split of all nodes at their entry in ``levels``, and draw their samples from ``seeds``.
+    ``finished`` are the trees not yet added to the stored margins. The next tree has the ``growing``
+    splits so far, is due a split of all nodes at ``level``, and draws its samples from ``seed``.
     """
 
-    fit: int
     settings: Mapping[str, float]
     intercept: float
     churner_weight: float
     held_out: int | None
-    top_k: int
-    without: tuple[int, ...]
+    without: Sequence[int]
+    only: Sequence[int] | None
+    level: int
+    seed: int
+    search: Search | None
     finished: Forest | None
-    growing: Forest | None
-    levels: Sequence[int]
-    seeds: Sequence[int]
+    growing: np.ndarray | None
 
     def without_trees(self) -> Self:
         """All that merging sums and choosing splits need, which is much less to send."""
@@ -80,126 +80,89 @@ def unpack(column: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
     return values, np.diff(offsets) // values.itemsize
 
 
+# The steps of the fits that take part in a pass, by their numbers.
+Steps = Mapping[int, Step]
+Batches = Iterable[pa.RecordBatch]
+
+
 class Block:
-    """Up to ``BLOCK_ROWS`` binned members of one lane, with that lane's steps."""
+    """Up to ``BLOCK_ROWS`` binned members, and their way through the trees of the given steps."""
 
-    def __init__(self, batch: pa.RecordBatch, steps: Sequence[Step | None], bins: Bins):
-        self.batch, self.steps = batch, steps
+    def __init__(self, batch: pa.RecordBatch, steps: Steps, bins: Bins):
+        self.batch = batch
+        self.member_id = batch["member_id"].to_numpy()
         self.churn = batch["churn"].to_numpy()
         self.fold = batch["fold"].to_numpy()
         self.lottery = batch["lottery"].to_numpy().view(np.uint64)
-        self._stored = unpack(batch["margins"], np.float64)[0].reshape(batch.num_rows, -1)
+        self.margins = unpack(batch["margins"], np.float64)[0].reshape(batch.num_rows, -1).T.copy()
         numbers, self.sizes = unpack(batch["bins"], np.int32)
         self.bin = numbers.astype(np.intp)
         rows = np.repeat(np.arange(batch.num_rows), self.sizes)
         # Any value inside a bin takes the same way through a tree as the member's real one.
         inside_bin = (bins.feature, np.nextafter(bins.threshold, np.inf))
         cells = Cells(batch.num_rows, rows, *(side.take(self.bin) for side in inside_bin))
-        forests = [trees for step in steps if step for trees in (step.finished, step.growing)]
-        self.decisions = Decisions(cells, forests)
+        splits = [some for step in steps.values() for some in (step.finished.splits, step.growing)]
+        self.decisions = Decisions(cells, splits)
+        for fit, step in steps.items():
+            self.margins[fit] += step.finished.margins(self.decisions)
 
-    def margins(self, place: int) -> np.ndarray:
-        """What all finished trees of the fit at one place in the lane add to the log-odds."""
-        step, stored = self.steps[place], self._stored[:, place]
-        return stored + step.finished.margins(self.decisions) if step else stored
 
-
-Lanes = Mapping[int, Sequence[Step | None]]
-Batches = Iterable[pa.RecordBatch]
+def sum_gradients(batches: Batches, steps: Steps, bins: Bins) -> Iterator[pa.RecordBatch]:
+    """Map: reduce a shard to one row of histograms and held-out counts per fit."""
+    parts = (
+        (fit, _histograms(block, fit, step, len(bins.feature)), _held_out_counts(block, fit, step))
+        for block in _blocks(batches, steps, bins)
+        for fit, step in steps.items()
+    )
+    return _as_batches(_added_up(parts), "sums")
 
 
-def sum_gradients(batches: Batches, lanes: Lanes, bins: Bins) -> Iterator[pa.RecordBatch]:
-    """Map: reduce a partition to one row of histograms and top held-out members per fit."""
-    totals = _Totals(lanes)
-    for block in _blocks(batches, lanes, bins):
-        for place, step in enumerate(block.steps):
-            if step:
-                margin = step.intercept + block.margins(place)
-                sums = _histograms(block, step, margin, len(bins.feature))
-                totals.add(step.fit, sums, _held_out(block, step, margin))
-    return totals.batches()
-
-
-def merge_sums(batches: Batches, lanes: Lanes) -> Iterator[pa.RecordBatch]:
+def merge_sums(batches: Batches) -> Iterator[pa.RecordBatch]:
     """Combine: add up the rows of each fit."""
-    totals = _Totals(lanes)
-    for fit, sums, top in _decoded(batches):
-        totals.add(fit, sums, top)
-    return totals.batches()
-
-
-def choose_splits(batches: Batches, lanes: Lanes, bins: Bins) -> Iterator[pa.RecordBatch]:
-    """Reduce: from all rows of a fit, its nodes' best splits and the churners in its top k."""
-    steps = _by_fit(lanes)
-    for fit, sums, top in _decoded(merge_sums(batches, lanes)):
-        splits = _best_splits(sums.reshape(2, -1, len(bins.feature) + 1), steps[fit], bins)
-        yield _row(fit, splits=splits.tobytes(), hits=int(top["churn"].sum()))
+    return _as_batches(_added_up(_decoded(batches)), "sums")
 
 
-def sum_and_choose(batches: Batches, lanes: Lanes, bins: Bins) -> Iterator[pa.RecordBatch]:
-    """Map and reduce in one, for a population so small that it forms a single shard."""
-    return choose_splits(sum_gradients(batches, lanes, bins), lanes, bins)
+def choose_splits(batches: Batches, steps: Steps, bins: Bins) -> Iterator[pa.RecordBatch]:
+    """Reduce: from all rows of a fit, its nodes' best splits and its held-out counts."""
+    chosen = {
+        fit: (_best_splits(sums.reshape(2, -1, len(bins.feature) + 1), steps[fit], bins), ranked)
+        for fit, (sums, ranked) in _added_up(_decoded(batches)).items()
+    }
+    return _as_batches(chosen, "splits")
 
 
-def store_margins(batches: Batches, lanes: Lanes, bins: Bins) -> Iterator[pa.RecordBatch]:
+def store_margins(batches: Batches, steps: Steps, bins: Bins) -> Iterator[pa.RecordBatch]:
     """Add the finished trees to each member's stored margins."""
-    for block in _blocks(batches, lanes, bins):
-        margins = np.column_stack([block.margins(place) for place in range(len(block.steps))])
-        offsets = np.arange(0, margins.size + 1, len(block.steps))
+    for block in _blocks(batches, steps, bins):
+        offsets = np.arange(0, block.margins.size + 1, len(block.margins))
         column_no = block.batch.schema.get_field_index("margins")
-        yield block.batch.set_column(column_no, "margins", pack(margins.ravel(), offsets))
+        yield block.batch.set_column(column_no, "margins", pack(block.margins.T.ravel(), offsets))
 
 
-class _Totals:
-    def __init__(self, lanes: Lanes):
-        self._steps = _by_fit(lanes)
-        self._totals: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-
-    def add(self, fit: int, sums: np.ndarray, top: np.ndarray) -> None:
-        if fit in self._totals:
-            earlier_sums, earlier_top = self._totals[fit]
-            sums, top = sums + earlier_sums, np.concatenate([earlier_top, top])
-        best_first = np.lexsort((top["member_id"], -top["margin"]))
-        self._totals[fit] = sums, top[best_first[: self._steps[fit].top_k]]
-
-    def batches(self) -> Iterator[pa.RecordBatch]:
-        for fit, (sums, top) in self._totals.items():
-            yield _row(fit, sums=sums.tobytes(), top=top.tobytes())
-
-
-def _histograms(block: Block, step: Step, margin: np.ndarray, bin_count: int) -> np.ndarray:
+def _histograms(block: Block, fit: int, step: Step, bin_count: int) -> np.ndarray:
     """Gradient sums, then curvature sums, by node and bin; a last bin has the node's total."""
-    if not step.levels:
-        return np.empty(0, np.int64)
-    probability = sigmoid(margin)
+    probability = sigmoid(step.intercept + block.margins[fit])
     weight = np.where(block.churn == 1, step.churner_weight, 1.0) / _unit(step)
-    weight[block.fold == step.held_out] = 0
+    # Multiplying a member's hash by the tree's odd seed gives a fresh uniform draw.
+    is_drawn = block.lottery * np.uint64(step.seed | 1) <= step.settings["subsample"] * 2.0**64
+    weight *= is_drawn & (block.fold != step.held_out)
     gradient = np.rint((probability - block.churn) * weight).astype(np.int64)
     curvature = np.rint(probability * (1 - probability) * weight).astype(np.int64)
     both = (gradient << 32) + curvature
-    per_entry = np.repeat(both, block.sizes)
-
-    width = bin_count + 1
-    trees = []
-    for splits, level, seed in zip(step.growing.splits, step.levels, step.seeds, strict=True):
-        # Multiplying a member's hash by the tree's odd seed gives a fresh uniform draw.
-        is_drawn = block.lottery * np.uint64(seed | 1) <= step.settings["subsample"] * 2.0**64
-        # Members who are not drawn go to an extra first histogram, which is discarded.
-        start = (block.decisions.leaves(splits[: 2**level - 1]) + 1) * width * is_drawn
-        sums = np.zeros((2**level + 1) * width, np.int64)
-        cell = np.repeat(start, block.sizes)
-        np.add.at(sums, np.add(cell, block.bin, out=cell), per_entry)
-        np.add.at(sums, start + bin_count, both)
-        trees.append(sums[width:])
-    return np.concatenate([sums >> 32 for sums in trees] + [sums & 0xFFFFFFFF for sums in trees])
-
-
-def _held_out(block: Block, step: Step, margin: np.ndarray) -> np.ndarray:
+
+    start = block.decisions.leaves(step.growing) * (bin_count + 1)
+    sums = np.zeros(2**step.level * (bin_count + 1), np.int64)
+    cell = np.repeat(start, block.sizes)
+    np.add.at(sums, np.add(cell, block.bin, out=cell), np.repeat(both, block.sizes))
+    np.add.at(sums, start + bin_count, both)
+    return np.concatenate([sums >> 32, sums & 0xFFFFFFFF])
+
+
+def _held_out_counts(block: Block, fit: int, step: Step) -> np.ndarray:
+    if step.search is None:
+        return np.empty(0, np.int64)
     rows = np.flatnonzero(block.fold == step.held_out)
-    ranked = np.empty(len(rows), RANKED)
-    ranked["margin"], ranked["churn"] = margin[rows], block.churn[rows]
-    ranked["member_id"] = block.batch["member_id"].to_numpy()[rows]
-    return ranked
+    return step.search.count(block.margins[fit, rows], block.member_id[rows], block.churn[rows])
 
 
 def _best_splits(sums: np.ndarray, step: Step, bins: Bins) -> np.ndarray:
@@ -228,45 +191,53 @@ def _best_splits(sums: np.ndarray, step: Step, bins: Bins) -> np.ndarray:
     splits["cover"] = cover[:, node, best].T
     # On a binary grid, margins come out the same however the trees are grouped for summing.
     value = settings["learning_rate"] * newton_step[:, node, best].T
-    splits["value"] = np.rint(value * 2**32) / 2**32
+    splits["value"] = np.rint(value * MARGIN_GRID) / MARGIN_GRID
     return splits
 
 
 def _drawn_bins(step: Step, bins: Bins) -> np.ndarray:
-    """For each node, the bins of the features that its tree drew."""
-    features, feature_of_bin = np.unique(bins.feature, return_inverse=True)
-    usable = np.flatnonzero(~np.isin(features, step.without))
+    """The bins of the features that the growing tree drew."""
+    opens_feature = np.diff(bins.feature, prepend=NO_SPLIT) > 0
+    features = bins.feature[opens_feature]
+    is_usable = np.isin(features, step.without, invert=True)
+    usable = np.flatnonzero(is_usable if step.only is None else is_usable & np.isin(features, step.only))
     count = int(np.ceil(step.settings["colsample_bytree"] * len(usable)))
-    drawn = np.zeros((len(step.seeds), len(features)), bool)
-    for tree, seed in enumerate(step.seeds):
-        drawn[tree, np.random.default_rng(seed).permutation(usable)[:count]] = True
-    return np.repeat(drawn[:, feature_of_bin], 2 ** np.array(step.levels, np.intp), axis=0)
+    drawn = np.zeros(len(features), bool)
+    drawn[np.random.default_rng(step.seed).permutation(usable)[:count]] = True
+    return drawn[opens_feature.cumsum() - 1]
 
 
 def _unit(step: Step) -> float:
     return max(step.churner_weight, 1.0) / UNITS
 
 
-def _blocks(batches: Batches, lanes: Lanes, bins: Bins) -> Iterator[Block]:
+def _blocks(batches: Batches, steps: Steps, bins: Bins) -> Iterator[Block]:
     for batch in batches:
-        lane_of_row = batch["lane"].to_numpy()
-        for lane in lanes.keys() & set(np.unique(lane_of_row).tolist()):
-            rows = batch.filter(lane_of_row == lane)
-            for start in range(0, rows.num_rows, BLOCK_ROWS):
-                yield Block(rows.slice(start, BLOCK_ROWS), lanes[lane], bins)
+        for start in range(0, batch.num_rows, BLOCK_ROWS):
+            yield Block(batch.slice(start, BLOCK_ROWS), steps, bins)
 
 
-def _by_fit(lanes: Lanes) -> dict[int, Step]:
-    return {step.fit: step for steps in lanes.values() for step in steps if step}
+def _added_up(parts: Iterable[tuple]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    totals = {}
+    for fit, sums, ranked in parts:
+        if fit in totals:
+            sums, ranked = sums + totals[fit][0], merge_counts(ranked, totals[fit][1])
+        totals[fit] = sums, ranked
+    return totals
 
 
-def _row(fit: int, **values: bytes | int) -> pa.RecordBatch:
-    columns = {name: [value] for name, value in values.items()}
-    return pa.record_batch({"fit": pa.array([fit], pa.int32()), **columns})
+def _as_batches(results: Mapping[int, tuple], name: str) -> Iterator[pa.RecordBatch]:
+    if results:
+        yield pa.record_batch(
+            {
+                "fit": pa.array(results.keys(), pa.int32()),
+                name: [values.tobytes() for values, _ in results.values()],
+                "ranked": [ranked.tobytes() for _, ranked in results.values()],
+            }
+        )
 
 
-def _decoded(batches: Batches) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _decoded(batches: Batches) -> Iterator[tuple]:
     for batch in batches:
-        for row in batch.to_pylist():
-            sums, top = np.frombuffer(row["sums"], np.int64), np.frombuffer(row["top"], RANKED)
-            yield row["fit"], sums, top
+        for fit, *cells in zip(batch["fit"], batch["sums"], batch["ranked"], strict=True):
+            yield fit.as_py(), *[np.frombuffer(cell.as_buffer(), np.int64) for cell in cells]

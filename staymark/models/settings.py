@@ -10,6 +10,7 @@ import numpy as np
 
 SEED = 42
 TREES = 100
+CANDIDATES = 12
 
 # The values tried for each setting when no candidates are given: 576 combinations.
 DEFAULT_GRID = {
@@ -40,7 +41,6 @@ class TreeSettings:
         reg_alpha: The L1 penalty on leaf values.
         gamma: The gain that a split must exceed.
         trees: The number of boosting rounds.
-        overlap: Whether a tree may start before the previous one is finished; see ``boosting``.
     """
 
     learning_rate: float = 0.05
@@ -52,7 +52,6 @@ class TreeSettings:
     reg_alpha: float = 0.0
     gamma: float = 0.0
     trees: int = TREES
-    overlap: bool = True
 
     def __post_init__(self) -> None:
         if not 1 <= self.max_depth <= MAX_DEPTH:
@@ -70,7 +69,7 @@ class TreeSettings:
         return cls(trees=trees, **{name: config[name] for name in DEFAULT_GRID})
 
 
-def draw_configs(count: int = 12, seed: int = SEED) -> list[dict[str, Any]]:
+def draw_configs(count: int = CANDIDATES, seed: int = SEED) -> list[dict[str, Any]]:
     """Distinct random points of the default grid, with ``config_id`` counting from 1."""
     shape = [len(values) for values in DEFAULT_GRID.values()]
     points = range(math.prod(shape))

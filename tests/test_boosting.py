@@ -2,11 +2,13 @@
 
 from dataclasses import replace
 
+import hypothesis
 import numpy as np
 import pytest
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from staymark.models import boosting
+from staymark.models import boosting, top_k
 from staymark.models.binning import learn_bins
 from staymark.models.boosting import boost
 from staymark.models.forest import Booster, Cells, Decisions
@@ -40,7 +42,7 @@ MIXED_FITS = [
     Fit(SAMPLED, seed=1),
     Fit(replace(SAMPLED, max_depth=2), held_out=1, patience=3),
     Fit(SAMPLED, held_out=2, patience=50),
-    Fit(SAMPLED, without=(0, 2)),
+    Fit(SAMPLED, without=(0,), only=(0, 1, 3, 4)),
 ]
 
 
@@ -99,13 +101,14 @@ def assert_same_fits(actual, expected):
         np.testing.assert_equal(tuple(got.booster.forest), tuple(wanted.booster.forest))
 
 
-def test_trees_grown_one_after_another_equal_plain_boosting(vectors):
-    strict = TreeSettings(learning_rate=0.3, max_depth=3, trees=5, overlap=False)
+def test_the_trees_equal_plain_boosting(vectors):
+    strict = TreeSettings(learning_rate=0.3, max_depth=3, trees=5)
     fits = [
+        Fit(TreeSettings(trees=4)),
         Fit(strict),
         Fit(replace(strict, reg_lambda=3, reg_alpha=0.5), held_out=2),
         Fit(replace(strict, gamma=2.0, min_child_weight=8), balanced=False),
-        Fit(replace(strict, max_depth=1, trees=14, overlap=True)),
+        Fit(replace(strict, max_depth=1, trees=14)),
     ]
     cuts = list(zip(*learn_bins(vectors, MEMBERS), strict=True))
     for fit, growth in zip(fits, boost(vectors, fits), strict=True):
@@ -113,11 +116,11 @@ def test_trees_grown_one_after_another_equal_plain_boosting(vectors):
         np.testing.assert_allclose(growth.booster.probabilities(CELLS), expected, atol=1e-4)
 
 
-def test_overlapping_trees_take_exact_newton_steps(vectors):
+def test_leaves_take_exact_newton_steps(vectors):
     settings = TreeSettings(learning_rate=0.5, trees=6)
     [growth] = boost(vectors, [Fit(settings, balanced=False)])
     intercept, forest = growth.booster
-    leaves = list(map(Decisions(CELLS, [forest]).leaves, forest.splits))
+    leaves = list(map(Decisions(CELLS, [forest.splits]).leaves, forest.splits))
     for tree in range(forest.size):
         chance = Booster(intercept, forest.trees(0, tree)).probabilities(CELLS)
         gradient = np.bincount(leaves[tree], chance - CHURN, 16)
@@ -125,11 +128,12 @@ def test_overlapping_trees_take_exact_newton_steps(vectors):
         np.testing.assert_allclose(forest.value[tree], -0.5 * gradient / (curvature + 1), atol=1e-4)
 
 
-def test_shards_lanes_and_merge_levels_change_no_bit(spark, vectors, fitted, monkeypatch):
+def test_shards_turns_and_merge_levels_change_no_bit(spark, vectors, fitted, monkeypatch):
     for name, value in {
         "MIN_MEMBERS_PER_SHARD": 200,
         "MERGE_FAN_IN": 2,
-        "REPLAYED_TREES_PER_FIT": 3,
+        "REPLAYED_TREES": 3,
+        "MAX_HISTOGRAM_CELLS": 700,
     }.items():
         monkeypatch.setattr(boosting, name, value)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
@@ -141,21 +145,21 @@ def test_losing_all_cached_data_before_every_pass_changes_nothing(
 ):
     step = Growth.step
 
-    def step_after_loss(growth, fit_no):
+    def step_after_loss(growth):
         spark.catalog.clearCache()
-        return step(growth, fit_no)
+        return step(growth)
 
     monkeypatch.setattr(Growth, "step", step_after_loss)
-    monkeypatch.setattr(boosting, "REPLAYED_TREES_PER_LANE", 4)
+    monkeypatch.setattr(boosting, "REPLAYED_TREES", 4)
     assert_same_fits(boost(vectors, MIXED_FITS[:1]), fitted[:1])
 
 
 @pytest.mark.parametrize("cores", [1, 8, 4000])
 @pytest.mark.parametrize("members", [2, 10**6, 10**10])
-def test_a_tasks_members_and_histograms_stay_bounded(members, cores):
-    shards, fits_per_lane = boosting.task_layout(members, 120, cells_per_fit=10**6, cores=cores)
+def test_there_are_always_several_shards_of_bounded_size(members, cores):
+    shards = boosting.shard_count(members, cores)
+    assert shards >= 2
     assert 1 <= members / shards <= 10**6
-    assert 1 <= fits_per_lane <= 10
 
 
 def test_a_stopped_fit_resumes_to_the_same_trees(spark, vectors, fitted, tmp_path, monkeypatch):
@@ -163,11 +167,11 @@ def test_a_stopped_fit_resumes_to_the_same_trees(spark, vectors, fitted, tmp_pat
     with stopped_at_commit(tmp_path.name, skip=1):
         boost(vectors, MIXED_FITS, StoredTable(spark, tmp_path))
     progress = StoredTable(spark, tmp_path)
-    assert progress.notes["fits"][0]["passes"] == 5
+    assert progress.notes["fits"][0]["levels"] == 5
 
     monkeypatch.setattr(boosting, "PASSES_PER_SAVE", 7)
     assert_same_fits(boost(vectors, MIXED_FITS, progress), fitted)
-    assert progress.notes["fits"][0]["passes"] == 12
+    assert progress.notes["fits"][0]["levels"] == 33
 
 
 def test_held_out_labels_never_shape_the_trees(vectors, fitted):
@@ -188,6 +192,42 @@ def test_early_stopping_follows_held_out_precision(fitted):
     assert len(fitted[2].hits) < SAMPLED.trees
 
 
+def test_a_quarter_of_a_large_fold_is_watched_exactly(spark):
+    members = 48_000
+    draws = [F.pmod(F.xxhash64("id", F.lit(no)), F.lit(size)) for no, size in enumerate([9, 50, 90])]
+    table = spark.range(members).select(
+        (F.col("id") * 7919 - 10**6).alias("member_id"),
+        (draws[2] < 3 * draws[0] + draws[1] / 2).cast("int").alias("churn"),
+        (F.col("id") % 2).cast("int").alias("fold"),
+        F.create_map(F.lit(0), draws[0] * 1.0, F.lit(1), draws[1] * 1.0).alias("features"),
+    )
+    [growth] = boost(table, [Fit(TreeSettings(trees=3, max_depth=2), held_out=1, patience=50)])
+
+    fold = table.where("fold = 1").orderBy("member_id").toArrow().combine_chunks()
+    cells, churn = Cells.from_maps(fold["features"].chunk(0)), fold["churn"].to_numpy()
+    assert (growth.top_k, len(growth.hits)) == (members // 8, 3)
+    for trees, hits in enumerate(growth.hits, start=1):
+        scores = Booster(growth.intercept, growth.forest.trees(0, trees)).probabilities(cells)
+        assert hits == churn[np.argsort(-scores, kind="stable")[: growth.top_k]].sum()
+
+
+@hypothesis.settings(deadline=None, database=None)
+@hypothesis.given(
+    st.dictionaries(
+        st.integers(-(2**63), 2**63 - 1), st.tuples(st.integers(-3, 3), st.booleans()), min_size=1
+    ),
+    st.integers(0),
+)
+def test_the_top_k_search_equals_sorting(members, place):
+    k, ids = place % len(members) + 1, np.array(list(members))
+    margins, churn = np.array(list(members.values())).T
+    search = top_k.Search.start(k, margins[None])
+    while search.open_places:
+        halves = [search.count(margins[no::2], ids[no::2], churn[no::2]) for no in (0, 1)]
+        search = search.narrowed(top_k.merge_counts(*halves))
+    assert search.hits == churn[np.lexsort((ids, -margins))[:k]].sum()
+
+
 def test_samples_follow_the_seed_and_the_settings(fitted):
     first, reseeded, *_, restricted = [growth.forest for growth in fitted]
     assert not np.array_equal(first.value, reseeded.value)
@@ -199,7 +239,7 @@ def test_samples_follow_the_seed_and_the_settings(fitted):
 
 def test_contributions_add_up_to_the_margin(fitted):
     forest = fitted[0].forest
-    margins = forest.margins(Decisions(CELLS, [forest]))
+    margins = forest.margins(Decisions(CELLS, [forest.splits]))
     average = ((forest.value * forest.cover).sum(axis=1) / forest.cover.sum(axis=1)).sum()
     features, parts = forest.contributions(CELLS)
     np.testing.assert_allclose(parts.sum(axis=1) + average, margins, atol=1e-12)
