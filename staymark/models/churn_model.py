@@ -14,7 +14,7 @@ from staymark.models.storage import read_boosters, tree_table
 from staymark.operators.features import feature_vectors
 from staymark.operators.metrics import DEFAULT_THRESHOLD
 from staymark.operators.vocabulary import Vocabulary
-from staymark.sources.stored import StoredTable
+from staymark.sources.stored import StoredTable, result_path
 from staymark.sources.tables import Bundle
 
 
@@ -43,11 +43,16 @@ class ChurnModel:
     @property
     def fingerprint(self) -> str:
         """A digest that changes whenever the scores could."""
-        digest = hashlib.sha256(repr((self.booster.intercept, self.vocabulary)).encode())
+        digest = hashlib.sha256(repr((self.booster.intercept, self.vocabulary.summary)).encode())
         for array in self.booster.forest:
             digest.update(array.tobytes())
         return digest.hexdigest()
 
+    @property
+    def needs_extra_labels(self) -> bool:
+        """Whether any label columns are among its inputs."""
+        return bool(self.vocabulary.label_inputs)
+
     def score(self, bundle: Bundle, end: Column | None = None) -> DataFrame:
         """Each label row with its ``churn_probability``, as of ``end`` or the bundle's own end."""
         vectors = feature_vectors(bundle, self.vocabulary, end)
@@ -55,21 +60,16 @@ class ChurnModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in one commit, in place of any model stored there before."""
-        notes = {
-            **self.vocabulary.as_notes(),
-            "settings": asdict(self.settings),
-            "threshold": self.threshold,
-        }
-        trees = tree_table(spark, {"churn": self.booster})
-        StoredTable(spark, path).replace(trees, notes)
+        notes = {"settings": asdict(self.settings), "threshold": self.threshold}
+        self.vocabulary.store(tree_table(spark, {"churn": self.booster}), path, notes)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        """The model stored at ``path``."""
-        table = StoredTable(spark, path)
+        """The model stored at ``path``, or by the job that had it as its output folder."""
+        table = StoredTable(spark, result_path(spark, path, "model"))
         return cls(
             booster=read_boosters(table.read())["churn"],
-            vocabulary=Vocabulary.from_notes(table.notes),
+            vocabulary=Vocabulary.load(spark, table.path),
             settings=TreeSettings(**table.notes["settings"]),
             threshold=table.notes["threshold"],
         )

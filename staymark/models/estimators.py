@@ -3,13 +3,13 @@
 from functools import partial
 
 from pyspark.ml import Estimator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staymark.functions.vectors import sparse_vector
 from staymark.models.folds import ClassCounts
 from staymark.models.training import TrainingSet
-from staymark.operators.features import dense_values
 from staymark.operators.frames import concurrently, union_all
 from staymark.sources.workspace import materialize
 
@@ -20,7 +20,7 @@ def estimator_held_out_scores(training: TrainingSet, estimator: Estimator) -> Da
     The estimator is given the columns ``features``, ``label`` and ``weight``, and has to produce
     ``probability``. The result feeds the same ranking and metric operators as any other scores.
     """
-    vector = array_to_vector(dense_values("features", len(training.vocabulary.features)))
+    vector = sparse_vector(F.sort_array(F.map_entries("features")), training.vocabulary.width)
     members = materialize(
         training.vectors.select("member_id", "churn", "fold", vector.alias("features"))
     )

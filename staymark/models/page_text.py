@@ -73,7 +73,7 @@ def _word_weights(readings: DataFrame, page_words: DataFrame, labels: DataFrame)
     classes = ClassCounts.of(labels).require_both_classes()
     totals = readings.groupBy("member_id").agg(F.sum("visits").alias("total"))
     readers = labels.select("member_id", "churn").join(totals, "member_id")
-    shares = readings.join(materialize(readers), "member_id").withColumn(
+    shares = lookup(readings, readers, ["member_id"], spread_by="page").withColumn(
         "share", F.col("visits") / F.col("total")
     )
     cells = {f"readers_{half}_{churn}": (half, churn) for half in HALVES for churn in (0, 1)}

@@ -1,32 +1,34 @@
-"""Segments of members with a similar mix of topics."""
+"""Segments of members with a similar mix of topics. Profiles stay sparse; only centres are dense."""
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from staymark.functions.numbers import or_zero
+from staymark.functions.vectors import sparse_vector
 from staymark.models.settings import SEED
-from staymark.operators.terms import TOPIC
+from staymark.operators.frames import lookup, named
 from staymark.operators.vocabulary import Vocabulary
 
 
 def topic_profiles(topic_counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``(member_id, visits, profile)``, the profile being each topic's share of the visits."""
-    numbered = topic_counts.join(vocabulary.term_table(topic_counts.sparkSession), ["kind", "term"])
+    """``(member_id, visits, profile)``: the topics read, by number, each with its share of visits."""
+    numbered = lookup(topic_counts, vocabulary.terms, ["kind", "term"], spread_by="member_id")
     members = numbered.groupBy("member_id").agg(
         F.sum("mentions").alias("visits"),
-        F.map_from_entries(F.collect_list(F.struct("term_no", "mentions"))).alias("by_topic"),
+        F.sort_array(F.collect_list(F.struct("term_no", "mentions"))).alias("topics"),
     )
-    topics = F.sequence(F.lit(1), F.lit(len(vocabulary.terms(TOPIC))))
-    shares = F.transform(topics, lambda no: or_zero(F.col("by_topic")[no]) / F.col("visits"))
-    return members.select("member_id", "visits", shares.alias("profile"))
 
+    def share(topic: Column) -> Column:
+        key = (topic.term_no - 1).cast("int")
+        return F.struct(*named(key=key, value=topic.mentions / F.col("visits")))
 
-def segment_profiles(profiles: DataFrame, segments: int, seed: int = SEED) -> DataFrame:
+    return members.select("member_id", "visits", F.transform("topics", share).alias("profile"))
+
+
+def segment_profiles(profiles: DataFrame, topics: int, segments: int, seed: int = SEED) -> DataFrame:
     """Add a k-means ``segment``, from 1, and the ``squared_distance`` to the segment's mean.
 
     ``profiles`` is read repeatedly, so it should be materialized.
@@ -34,15 +36,15 @@ def segment_profiles(profiles: DataFrame, segments: int, seed: int = SEED) -> Da
     if profiles.isEmpty():
         return profiles.withColumns({"segment": F.lit(1), "squared_distance": F.lit(0.0)})
     distinct = profiles.groupBy("profile").count()
-    distinct = distinct.withColumn("features", array_to_vector("profile"))
+    distinct = distinct.withColumn("features", sparse_vector(F.col("profile"), topics))
     learner = KMeans(k=segments, weightCol="count", seed=seed, maxIter=200, tol=1e-4)
     centres = learner.fit(distinct).clusterCenters()
 
     # K-means may leave centres unused; restart each from the worst-placed profile that can move.
     found = _describe(profiles, centres)
     while len(found) < segments and (mixed := [row for row in found if row.is_mixed]):
-        outlier = max(mixed, key=lambda row: row.radius).farthest
-        centres = [*[centres[row.centre] for row in found], outlier]
+        keys, shares = zip(*max(mixed, key=lambda row: row.radius).farthest, strict=True)
+        centres = [*[centres[row.centre] for row in found], np.bincount(keys, shares, topics)]
         found = _describe(profiles, centres)
 
     placed = _place([centres[row.centre] for row in found], [row.mean.toArray() for row in found])
@@ -56,7 +58,7 @@ def _describe(profiles: DataFrame, centres: list) -> list[Row]:
     """One row for each centre that is nearest to some member."""
     placed = profiles.withColumn("placed", _place(centres, centres)).select("profile", "placed.*")
     segments = placed.groupBy("centre").agg(
-        Summarizer.mean(array_to_vector("profile")).alias("mean"),
+        Summarizer.mean(sparse_vector(F.col("profile"), len(centres[0]))).alias("mean"),
         F.max("squared_distance").alias("radius"),
         F.max_by("profile", "squared_distance").alias("farthest"),
         (F.min("profile") != F.max("profile")).alias("is_mixed"),
@@ -66,14 +68,19 @@ def _describe(profiles: DataFrame, centres: list) -> list[Row]:
 
 def _place(centres: list, means: list) -> Column:
     """The index of the centre nearest to ``profile``, and the distance to that centre's mean."""
-    centres, means = np.array(centres), np.array(means)
 
     @F.arrow_udf("centre int, squared_distance double")
     def place(profiles: pa.Array) -> pa.Array:
-        points = profiles.flatten().to_numpy().reshape(len(profiles), -1)
-        nearest = np.argmin([((points - centre) ** 2).sum(axis=1) for centre in centres], axis=0)
-        distance = ((points - means[nearest]) ** 2).sum(axis=1)
-        names = ["centre", "squared_distance"]
-        return pa.StructArray.from_arrays([nearest.astype(np.int32), distance], names)
+        owners = np.repeat(np.arange(len(profiles)), profiles.value_lengths())
+        keys, shares = (field.to_numpy() for field in profiles.flatten().flatten())
+
+        def squared_distances(point: np.ndarray) -> np.ndarray:
+            own_part = np.bincount(owners, shares * (shares - 2 * point[keys]), len(profiles))
+            return np.maximum(own_part + point @ point, 0)
+
+        nearest = np.argmin([squared_distances(centre) for centre in centres], axis=0)
+        to_means = np.array([squared_distances(mean) for mean in means])
+        fields = [nearest.astype(np.int32), to_means[nearest, np.arange(len(profiles))]]
+        return pa.StructArray.from_arrays(fields, ["centre", "squared_distance"])
 
     return place("profile")

@@ -14,7 +14,7 @@ from staymark.models.folds import ClassCounts, assign_folds
 from staymark.models.forest import Booster, Cells
 from staymark.models.growth import PATIENCE, Fit, Growth
 from staymark.models.settings import SEED, TreeSettings
-from staymark.operators.features import feature_vectors, learn_vocabulary
+from staymark.operators.features import learn_features, to_vectors
 from staymark.operators.metrics import DEFAULT_THRESHOLD
 from staymark.operators.ranking import best_cutoffs, precision_curve
 from staymark.operators.vocabulary import Vocabulary
@@ -42,11 +42,10 @@ class TrainingSet:
         label_inputs: Sequence[str] = (),
     ) -> Self:
         """Prepare a bundle, with a stratified ``fold`` column if ``folds`` is given."""
-        vocabulary = learn_vocabulary(bundle.web_visits, bundle.claims)
-        vocabulary = vocabulary.with_label_inputs(label_inputs)
         if folds is not None:
             bundle = replace(bundle, churn_labels=assign_folds(bundle.churn_labels, folds, seed))
-        return cls(materialize(feature_vectors(bundle, vocabulary)), vocabulary)
+        members, vocabulary = learn_features(bundle, label_inputs)
+        return cls(materialize(to_vectors(members, vocabulary)), vocabulary)
 
     def fit(
         self,
@@ -65,7 +64,7 @@ class TrainingSet:
         fits = _fold_fits(self.vectors, {0: settings}, seed, patience=None)
         whole, *per_fold = boost(self.vectors, [Fit(settings, seed), *fits.values()])
         boosters = {key: growth.booster for key, growth in zip(fits, per_fold, strict=True)}
-        curve = precision_curve(materialize(held_out_scores(self.vectors, boosters)))
+        curve = precision_curve(held_out_scores(self.vectors, boosters))
         threshold = best_cutoffs(curve, [min_recall]).first().threshold
         return ChurnModel(whole.booster, self.vocabulary, settings, threshold)
 

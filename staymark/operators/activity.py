@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from staymark.functions.numbers import or_zero
 from staymark.functions.terms import PRIORITY_CONDITIONS, is_priority_code
 from staymark.functions.times import as_timestamp, event_date, whole_days_between
-from staymark.operators.frames import union_all
+from staymark.operators.frames import quoted_columns, union_all
 from staymark.sources.tables import Bundle
 
 APP_FEATURES = (
@@ -159,7 +159,7 @@ def features_from_summaries(
         "member_tenure_days": whole_days_between("signup_date", "window_end"),
     }
     measured = joined.withColumn("window_end", end).withColumns(measures)
-    features = measured.select(*labels.columns, *ACTIVITY_FEATURES)
+    features = measured.select(*quoted_columns(labels), *ACTIVITY_FEATURES)
     return features.fillna(0, [name for name in ACTIVITY_FEATURES if name != "session_count"])
 
 

@@ -7,44 +7,50 @@ produced only at the moment a wide table is written.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from staymark.functions.numbers import or_zero, sum_where
+from staymark.functions.vectors import dense_values
 from staymark.operators.activity import ACTIVITY_FEATURES, activity_features
-from staymark.operators.terms import CODE, TOPIC, term_mentions
+from staymark.operators.frames import lookup, quoted_columns
+from staymark.operators.terms import CODE, TOPIC, count_terms, term_mentions
 from staymark.operators.vocabulary import Vocabulary
 from staymark.sources.tables import Bundle
+from staymark.sources.workspace import materialize
 
-MIN_TERM_ROWS_SETTING = "spark.staymark.minTermRows"
 
+def learn_features(bundle: Bundle, label_inputs: Sequence[str] = ()) -> tuple[DataFrame, Vocabulary]:
+    """The ``member_features`` of a training bundle and its vocabulary, from one count of terms.
 
-def min_term_rows(spark: SparkSession) -> int:
-    """How many log rows a term needs to become a model feature; by default, one.
-
-    It is a session setting so that all jobs, in training and in scoring, agree on it. Raise it when
-    URLs carry so many one-off query strings that the vocabulary gets too large.
+    Treated and unlabelled members add to the vocabulary too. ``label_inputs`` names numeric label
+    columns that models may use beside the log features.
     """
-    return int(spark.conf.get(MIN_TERM_ROWS_SETTING, "1"))
+    fields = bundle.churn_labels.schema
+    numeric = [field.name for field in fields if isinstance(field.dataType, NumericType)]
+    if unusable := [name for name in label_inputs if name not in numeric]:
+        raise ValueError(f"the labels have no numeric columns {unusable}")
+    counts = materialize(count_terms(term_mentions(bundle.web_visits, bundle.claims)))
+    vocabulary = Vocabulary.learn(counts).with_label_inputs(label_inputs)
+    terms = term_features(counts, vocabulary)
+    return activity_features(bundle).join(terms, "member_id", "left"), vocabulary
 
 
-def learn_vocabulary(web_visits: DataFrame, claims: DataFrame) -> Vocabulary:
-    """The model vocabulary of the training logs, treated and unlabelled members included."""
-    usage = term_mentions(web_visits, claims).groupBy("kind", "term").count()
-    return Vocabulary.learn(usage.where(F.col("count") >= min_term_rows(usage.sparkSession)))
+def member_features(bundle: Bundle, vocabulary: Vocabulary, end: Column | None = None) -> DataFrame:
+    """Each label row with the activity features as columns and the term features as a map."""
+    terms = term_features(count_terms(term_mentions(bundle.web_visits, bundle.claims)), vocabulary)
+    return activity_features(bundle, end).join(terms, "member_id", "left")
 
 
-def term_features(mentions: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def term_features(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``(member_id, features)`` with the counts and ratios of the vocabulary's terms.
 
-    Unknown and null terms get no feature, but stay in the denominators of the ratios. They are
-    pooled before the shuffle, so no member has more rows than the vocabulary has terms.
+    ``counts`` has one row per member and term. Unknown and null terms get no feature, but stay in
+    the denominators of the ratios.
     """
-    counts = (
-        mentions.join(vocabulary.term_table(mentions.sparkSession), ["kind", "term"], "left")
-        .groupBy("member_id", "kind", "count_position", "ratio_position")
-        .agg(F.sum("mentions").alias("mentions"))
-    )
+    positions = vocabulary.term_table().select("kind", "term", "count_position", "ratio_position")
+    counts = lookup(counts, positions, ["kind", "term"], spread_by="member_id", how="left")
     is_topic = F.col("kind") == TOPIC
     cell = F.struct("count_position", "ratio_position", "mentions", is_topic.alias("is_topic"))
     # Partial lists would save no bytes, so the counts are shuffled as plain rows.
@@ -69,21 +75,14 @@ def term_features(mentions: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return members.select("member_id", features.alias("features"))
 
 
-def member_features(bundle: Bundle, vocabulary: Vocabulary, end: Column | None = None) -> DataFrame:
-    """Each label row with the activity features as columns and the term features as a map."""
-    terms = term_features(term_mentions(bundle.web_visits, bundle.claims), vocabulary)
-    return activity_features(bundle, end).join(terms, "member_id", "left")
-
-
 def model_input(vocabulary: Vocabulary, **assumed: Column) -> Column:
     """The complete feature map of a ``member_features`` row, with any ``assumed`` column values."""
     names = [*ACTIVITY_FEATURES, *vocabulary.label_inputs]
     from_columns = F.map_from_arrays(
-        F.lit([vocabulary.positions[name] for name in names]),
-        F.array(*[or_zero(assumed.get(name, name)).cast("double") for name in names]),
+        F.lit([vocabulary.spans[name].positions.start for name in names]),
+        F.array(*[or_zero(assumed.get(name, f"`{name}`")).cast("double") for name in names]),
     )
-    terms = F.coalesce("features", F.create_map().cast("map<int, double>"))
-    return F.map_concat(from_columns, terms)
+    return F.map_concat(from_columns, _term_map())
 
 
 def to_vectors(members: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -99,14 +98,16 @@ def feature_vectors(bundle: Bundle, vocabulary: Vocabulary, end: Column | None =
 def to_wide(members: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Spread the term map over one zero-filled column per term feature, in feature order."""
     present = members.columns
-    columns = [f"`{name}`" for name in present if name not in ("features", *ACTIVITY_FEATURES)]
-    for position, feature in enumerate(vocabulary.features):
-        if feature.term is not None:
-            cell_type = "double" if feature.is_ratio else "bigint"
-            columns.append(f"{cell_type}(coalesce(features[{position}], 0)) AS {feature.column}")
-        elif feature.column in ACTIVITY_FEATURES and feature.column in present:
-            columns.append(feature.column)
-    return members.selectExpr(*columns)
+    names = dict(vocabulary.feature_table().select("position", "column").collect())
+    columns = quoted_columns(members.drop("features", *ACTIVITY_FEATURES))
+    for name, span in vocabulary.spans.items():
+        if name.endswith(":"):
+            cell_type = "double" if name.endswith("_ratio:") else "bigint"
+            columns += [f"{cell_type}(features[{at}]) AS {names[at]}" for at in span.positions]
+        elif name in ACTIVITY_FEATURES and name in present:
+            columns.append(name)
+    dense = members.withColumn("features", dense_values(_term_map(), vocabulary.width))
+    return dense.selectExpr(*columns)
 
 
 def to_long(vectors: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ()) -> DataFrame:
@@ -118,7 +119,5 @@ def to_long(vectors: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ()
     return non_zero.select("member_id", "feature", "feature_value", *keep)
 
 
-def dense_values(features: str, width: int) -> Column:
-    """A feature map as an array of all ``width`` values."""
-    positions = F.sequence(F.lit(0), F.lit(width - 1))
-    return F.transform(positions, lambda position: or_zero(F.col(features)[position]))
+def _term_map() -> Column:
+    return F.coalesce("features", F.create_map().cast("map<int, double>"))

@@ -1,15 +1,17 @@
 """Which terms become features, under which names and in which order.
 
 The vocabulary is learned once from the training logs and travels with feature tables and models,
-so that a scored population always has the columns that the model was fitted on.
+so that a scored population always has the columns that the model was fitted on. It is a table of
+any size: only its counts, and the column names of a wide table, are ever collected.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import accumulate
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymark.operators.activity import (
@@ -18,66 +20,72 @@ from staymark.operators.activity import (
     TENURE_FEATURES,
     WEB_FEATURES,
 )
-from staymark.operators.frames import collect_bounded, small_table
+from staymark.operators.frames import lookup, named, small_table, stacked
+from staymark.operators.running import with_position
 from staymark.operators.terms import CHAPTER, CODE, TOPIC
-from staymark.sources.stored import Notes
-
-# Room for the whole of ICD-10. The vocabulary is broadcast, so its size is checked.
-MAX_TERMS = 100_000
+from staymark.sources.stored import Notes, StoredTable, store
+from staymark.sources.workspace import materialize
 
 _COLUMN_PREFIXES = {TOPIC: "topic", CHAPTER: "claim_chapter", CODE: "icd"}
 _READABLE_LENGTH = 40
 
+# All features by the data they come from, in the one order that tables, vectors and models share.
+# A name that ends in a colon stands for the counts, or the ratios, of all terms of a kind.
+_BLOCKS = {
+    "app": APP_FEATURES,
+    "web": (*WEB_FEATURES, f"{TOPIC}:", f"{TOPIC}_ratio:"),
+    "claims": (*CLAIMS_FEATURES, f"{CHAPTER}:", f"{CODE}:", f"{CODE}_ratio:"),
+    "tenure": TENURE_FEATURES,
+}
 
-class Term(NamedTuple):
-    """A topic, chapter or code, numbered from 1 within its kind in code point order."""
-
-    kind: str
-    text: str
-    number: int
-
-    def column(self, measure: str) -> str:
-        """A safe column name, in which the number keeps ``Sleep`` and ``sleep`` apart."""
-        safe = "".join(c if c.isascii() and c.isalnum() else "_" for c in self.text)
-        return f"{_COLUMN_PREFIXES[self.kind]}_{self.number}_{safe[:_READABLE_LENGTH]}_{measure}"
 
-
-class Feature(NamedTuple):
-    """A model input: its exact name, its column in wide tables, and the data it comes from."""
+class Span(NamedTuple):
+    """The positions of one named feature, or of one measure of all terms of a kind."""
 
     name: str
-    column: str
     block: str
-    term: Term | None = None
-    is_ratio: bool = False
+    positions: range
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The known ``(kind, text)`` pairs, sorted, and any numeric label columns used as inputs."""
-
-    entries: tuple[tuple[str, str], ...]
+    """The known terms, and any numeric label columns used as inputs.
+
+    Attributes:
+        terms: ``(kind, term, term_no)``, numbered from 1 within each kind in code point order.
+        sizes: The number of terms of each kind.
+        checksum: A hash of all terms.
+        label_inputs: The label columns that are the last features.
+    """
+
+    terms: DataFrame
+    sizes: Mapping[str, int]
+    checksum: str
     label_inputs: tuple[str, ...] = ()
 
     @classmethod
-    def of(cls, entries: Iterable[Sequence[str]]) -> Self:
-        """The vocabulary of these ``(kind, text)`` pairs, in whatever order they come."""
-        return cls(tuple(sorted((kind, text) for kind, text in entries)))
-
-    @classmethod
-    def learn(cls, mentions: DataFrame, max_terms: int = MAX_TERMS) -> Self:
+    def learn(cls, mentions: DataFrame) -> Self:
         """Every non-null term in a table with ``kind`` and ``term`` columns."""
         seen = mentions.select("kind", "term").where(F.col("term").isNotNull()).distinct()
-        return cls.of(collect_bounded(seen, max_terms, "distinct topics, chapters and codes"))
+        terms = materialize(with_position(seen, ["term"], "term_no", by=["kind"]))
+        counts = [F.count_if(F.col("kind") == kind) for kind in _COLUMN_PREFIXES]
+        checksum, *sizes = terms.agg(F.hex(F.bit_xor(F.xxhash64("kind", "term"))), *counts).first()
+        return cls(terms, dict(zip(_COLUMN_PREFIXES, sizes, strict=True)), checksum or "0")
 
     @classmethod
-    def from_notes(cls, notes: Notes) -> Self:
-        """The vocabulary that was committed with a stored table or model."""
-        return cls.of(notes["vocabulary"]).with_label_inputs(notes["label_inputs"])
-
-    def as_notes(self) -> Notes:
-        """The vocabulary as metadata to commit with a stored table or model."""
-        return {"vocabulary": self.entries, "label_inputs": self.label_inputs}
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The vocabulary of the table or model stored at ``path``."""
+        if (saved := StoredTable(spark, path).notes.get("vocabulary")) is None:
+            raise FileNotFoundError(f"no vocabulary has been written to {path}")
+        terms = StoredTable(spark, f"{path}/_vocabulary/{saved['checksum']}").read()
+        return cls(terms, saved["sizes"], saved["checksum"], tuple(saved["label_inputs"]))
+
+    def store(self, rows: DataFrame, path: str, notes: Notes | None = None) -> DataFrame:
+        """Replace the table at ``path`` with ``rows``, in one commit that names this vocabulary."""
+        terms = StoredTable(rows.sparkSession, f"{path}/_vocabulary/{self.checksum}")
+        if not terms.exists:
+            terms.replace(self.terms.hint("rebalance"))
+        return store(rows, path, {**(notes or {}), "vocabulary": self.summary})
 
     def with_label_inputs(self, columns: Sequence[str]) -> Self:
         """The vocabulary with these label columns, such as ``outreach``, as its last features."""
@@ -85,63 +93,76 @@ class Vocabulary:
             raise ValueError("churn is the target and cannot be a model input")
         return replace(self, label_inputs=tuple(columns))
 
-    def terms(self, kind: str) -> list[Term]:
-        """The terms of one kind."""
-        texts = [text for entry_kind, text in self.entries if entry_kind == kind]
-        return [Term(kind, text, number) for number, text in enumerate(texts, start=1)]
+    @property
+    def summary(self) -> Notes:
+        """What identifies the features, without the terms themselves."""
+        return {"sizes": self.sizes, "checksum": self.checksum, "label_inputs": self.label_inputs}
 
     @cached_property
-    def features(self) -> tuple[Feature, ...]:
-        """All features, in the one order that tables, vectors and models share."""
-        return (
-            *[Feature(name, name, "app") for name in APP_FEATURES],
-            *[Feature(name, name, "web") for name in WEB_FEATURES],
-            *[_count_of(term, "web") for term in self.terms(TOPIC)],
-            *[_ratio_of(term, "web") for term in self.terms(TOPIC)],
-            *[Feature(name, name, "claims") for name in CLAIMS_FEATURES],
-            *[_count_of(term, "claims") for term in self.terms(CHAPTER)],
-            *[_count_of(term, "claims") for term in self.terms(CODE)],
-            *[_ratio_of(term, "claims") for term in self.terms(CODE)],
-            *[Feature(name, name, "tenure") for name in TENURE_FEATURES],
-            *[Feature(name, name, "labels") for name in self.label_inputs],
+    def spans(self) -> dict[str, Span]:
+        """The runs of features by name, in order."""
+        blocks = {**_BLOCKS, "labels": self.label_inputs}
+        entries = [(name, block) for block, names in blocks.items() for name in names]
+        sizes = [
+            self.sizes[name[:-1].removesuffix("_ratio")] if name.endswith(":") else 1
+            for name, _ in entries
+        ]
+        return {
+            name: Span(name, block, range(end - size, end))
+            for (name, block), size, end in zip(entries, sizes, accumulate(sizes), strict=True)
+        }
+
+    @property
+    def width(self) -> int:
+        """The number of features."""
+        return sum(len(span.positions) for span in self.spans.values())
+
+    def term_table(self) -> DataFrame:
+        """The terms, each with the name of its count column and its two feature positions."""
+        return self.terms.withColumns(
+            {
+                "column_name": _column_name("count"),
+                "count_position": self._position(":"),
+                "ratio_position": self._position("_ratio:"),
+            }
         )
 
-    @cached_property
-    def positions(self) -> dict[str, int]:
-        """Each feature name's index in ``features``."""
-        return {feature.name: position for position, feature in enumerate(self.features)}
-
-    def feature_table(self, spark: SparkSession) -> DataFrame:
-        """``(position, feature, block)`` of every feature."""
-        rows = [(position, item.name, item.block) for position, item in enumerate(self.features)]
-        return small_table(spark, rows, "position int, feature string, block string")
-
-    def with_names(self, cells: DataFrame) -> DataFrame:
-        """Add the ``feature`` and ``block`` that each row's ``position`` stands for."""
-        return cells.join(F.broadcast(self.feature_table(cells.sparkSession)), "position")
-
-    def term_table(self, spark: SparkSession) -> DataFrame:
-        """Each term's number, count column and feature positions, marked for broadcast."""
-        rows = [
-            (
-                *term,
-                term.column("count"),
-                self.positions[f"{kind}:{term.text}"],
-                self.positions.get(f"{kind}_ratio:{term.text}"),
-            )
-            for kind in _COLUMN_PREFIXES
-            for term in self.terms(kind)
+    def feature_table(self) -> DataFrame:
+        """``(position, feature, block, column)``: every exact name, and its column in wide tables."""
+        fixed = [
+            (span.positions.start, name, span.block, name)
+            for name, span in self.spans.items()
+            if not name.endswith(":")
         ]
-        ddl = (
-            "kind string, term string, term_no long, column_name string, "
-            "count_position int, ratio_position int"
+        measures = stacked(
+            named(
+                position=self._position(suffix),
+                feature=F.concat("kind", F.lit(suffix), "term"),
+                block=F.when(F.col("kind") == TOPIC, "web").otherwise("claims"),
+                column=_column_name(measure),
+            )
+            for measure, suffix in (("count", ":"), ("ratio", "_ratio:"))
         )
-        return F.broadcast(small_table(spark, rows, ddl))
-
+        of_terms = self.terms.select(measures).dropna(subset="position")
+        ddl = "position int, feature string, block string, column string"
+        return small_table(self.terms.sparkSession, fixed, ddl).union(of_terms)
 
-def _count_of(term: Term, block: str) -> Feature:
-    return Feature(f"{term.kind}:{term.text}", term.column("count"), block, term)
+    def with_names(self, cells: DataFrame) -> DataFrame:
+        """Add the ``feature`` that the ``position`` in each row of a member stands for."""
+        names = self.feature_table().select("position", "feature")
+        return lookup(cells, names, ["position"], spread_by="member_id")
+
+    def _position(self, suffix: str) -> Column:
+        starts = [
+            F.when(F.col("kind") == kind, self.spans[kind + suffix].positions.start)
+            for kind in self.sizes
+            if kind + suffix in self.spans
+        ]
+        return (F.coalesce(*starts) + F.col("term_no") - 1).cast("int")
 
 
-def _ratio_of(term: Term, block: str) -> Feature:
-    return Feature(f"{term.kind}_ratio:{term.text}", term.column("ratio"), block, term, True)
+def _column_name(measure: str) -> Column:
+    """A safe column name, in which the term's number keeps ``Sleep`` and ``sleep`` apart."""
+    prefixes = [F.when(F.col("kind") == kind, prefix) for kind, prefix in _COLUMN_PREFIXES.items()]
+    safe = F.regexp_replace(F.substring("term", 1, _READABLE_LENGTH), "[^A-Za-z0-9]", "_")
+    return F.concat_ws("_", F.coalesce(*prefixes), F.col("term_no").cast("string"), safe, F.lit(measure))

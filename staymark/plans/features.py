@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymark.functions.terms import claim_chapter, visit_topic
+from staymark.functions.text import page_text
 from staymark.functions.times import event_date
 from staymark.operators import activity, features, snapshots, terms
-from staymark.operators.frames import union_all
+from staymark.operators.frames import named, quoted_columns, union_all
 from staymark.operators.vocabulary import Vocabulary
 from staymark.sources.schemas import SIDES, TEST, TRAIN, table_name
-from staymark.sources.stored import StoredTable, store
+from staymark.sources.stored import StoredTable, result_path
 from staymark.sources.tables import (
     Bundle,
     read_bundle,
@@ -111,12 +112,13 @@ def claim_chapter_matrix(
 ) -> DataFrame:
     """Write the wide member-by-chapter table of claim counts; return all its cells."""
     mentions = terms.chapter_mentions(read_table(spark, data_dir, "claims"))
-    vocabulary = Vocabulary.learn(mentions)
+    counts = materialize(terms.count_terms(mentions))
+    vocabulary = Vocabulary.learn(counts)
     path = f"{output_folder(spark, output_dir)}/claim_chapter_matrix"
-    wide = _store_matrix(mentions, vocabulary, path)
+    wide = _store_matrix(counts, vocabulary, path)
     cells = [
-        F.struct(F.lit(term.text), F.col(term.column("count")).alias("claim_count"))
-        for term in vocabulary.terms(terms.CHAPTER)
+        F.struct(*named(chapter=F.lit(row.term), claim_count=F.col(row.column_name)))
+        for row in vocabulary.term_table().collect()
     ]
     row = F.array(*cells).cast("array<struct<chapter: string, claim_count: long>>")
     return wide.select("member_id", F.inline(row))
@@ -135,9 +137,9 @@ def feature_vocabulary(
         .groupBy("kind", "term")
         .agg(*[F.count_if(F.col("side") == side).alias(f"{side}_rows") for side in SIDES])
     )
-    vocabulary = Vocabulary.learn(usage.where(F.col("train_rows") >= features.min_term_rows(spark)))
-    columns = vocabulary.term_table(spark).select("kind", "term", "term_no", "column_name")
-    store(columns, f"{output_folder(spark, output_dir)}/vocabulary", vocabulary.as_notes())
+    vocabulary = Vocabulary.learn(usage.where(F.col("train_rows") > 0))
+    columns = vocabulary.term_table().select("kind", "term", "term_no", "column_name")
+    vocabulary.store(columns, f"{output_folder(spark, output_dir)}/vocabulary")
     return usage.join(columns, ["kind", "term"], "left")
 
 
@@ -146,35 +148,63 @@ def training_feature_table(
 ) -> DataFrame:
     """Store one wide feature row per untreated member; return its label and activity columns.
 
-    The vocabulary behind the topic, chapter and code columns is committed with the table.
+    The vocabulary behind the topic, chapter and code columns is committed with the table. Label
+    columns beyond the declared four are kept.
+    """
+    bundle = read_training_bundle(spark, data_dir, extra_labels=True)
+    path = f"{output_folder(spark, output_dir)}/training_features"
+    return _store_feature_table(*features.learn_features(bundle), path)
+
+
+def csv_folder_features(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    label_inputs: Sequence[str] = (),
+) -> DataFrame:
+    """Store the training features of a CSV export; count the line breaks in each member's pages.
+
+    Undeclared label columns are kept, as numbers or as text. ``label_inputs`` names numeric ones as
+    model inputs in the stored vocabulary. ``line_breaks`` shows that quoted texts arrived whole.
     """
-    vocabulary = features.learn_vocabulary(*_term_logs(spark, data_dir, TRAIN))
+    bundle = read_training_bundle(spark, data_dir, extra_labels=True)
+    breaks = F.regexp_count(page_text(), F.lit("\n"))
+    visits = bundle.web_visits.withColumn("line_breaks", breaks).drop("description")
+    # Parsing costs far more than a scan, so each file is parsed once.
+    bundle = Bundle(*map(materialize, [bundle.app_usage, visits, bundle.claims, bundle.churn_labels]))
     path = f"{output_folder(spark, output_dir)}/training_features"
-    return _store_feature_table(read_training_bundle(spark, data_dir), vocabulary, path)
+    members = _store_feature_table(*features.learn_features(bundle, label_inputs), path)
+    totals = bundle.web_visits.groupBy("member_id").agg(F.sum("line_breaks").alias("line_breaks"))
+    return members.join(totals, "member_id", "left").fillna(0, "line_breaks")
 
 
 def scoring_feature_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    vocabulary_dir: str | None = None,
 ) -> DataFrame:
     """Store the scoring population's features, with its own window end and the training columns."""
-    vocabulary = features.learn_vocabulary(*_term_logs(spark, data_dir, TRAIN))
+    vocabulary = _training_vocabulary(spark, data_dir, vocabulary_dir)
+    bundle = read_scoring_bundle(spark, data_dir, extra_labels=True)
     path = f"{output_folder(spark, output_dir)}/scoring_features"
-    return _store_feature_table(read_scoring_bundle(spark, data_dir), vocabulary, path)
+    return _store_feature_table(features.member_features(bundle, vocabulary), vocabulary, path)
 
 
 def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the non-zero cells of the model's input for the untreated members, beside the target."""
-    bundle = read_training_bundle(spark, data_dir)
-    vocabulary = features.learn_vocabulary(bundle.web_visits, bundle.claims)
-    return features.to_long(features.feature_vectors(bundle, vocabulary), vocabulary, ["churn"])
+    members, vocabulary = features.learn_features(read_training_bundle(spark, data_dir))
+    return features.to_long(features.to_vectors(members, vocabulary), vocabulary, ["churn"])
 
 
-def aligned_scoring_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def aligned_scoring_matrix(
+    spark: SparkSession, data_dir: str, vocabulary_dir: str | None = None
+) -> DataFrame:
     """Express the scoring population's topics, chapters and codes in the training vocabulary."""
-    vocabulary = features.learn_vocabulary(*_term_logs(spark, data_dir, TRAIN))
-    mentions = terms.term_mentions(*_term_logs(spark, data_dir, TEST))
+    vocabulary = _training_vocabulary(spark, data_dir, vocabulary_dir)
+    counts = terms.count_terms(terms.term_mentions(*_term_logs(spark, data_dir, TEST)))
     roster = read_table(spark, data_dir, "test_churn_labels")
-    members = features.term_features(mentions, vocabulary).join(roster, "member_id", "left_semi")
+    members = features.term_features(counts, vocabulary).join(roster, "member_id", "left_semi")
     return features.to_long(members, vocabulary)
 
 
@@ -191,12 +221,13 @@ def weekly_feature_snapshots(
     """
     bundle = read_training_bundle(spark, data_dir)
     path = f"{output_folder(spark, output_dir)}/weekly_features"
-    table = StoredTable(spark, path, key=["snapshot_date"], partition_by=["snapshot_date"])
+    table = StoredTable(spark, path, partition_by="snapshot_date")
     if snapshot_dates is None:
         table.replace(snapshots.weekly_features(bundle, snapshots.week_ends(bundle)))
     else:
         mondays = snapshots.given_mondays(spark, snapshot_dates)
-        table.upsert(snapshots.weekly_features(bundle, mondays), withdrawn=mondays)
+        rebuilt = snapshots.weekly_features(bundle, mondays)
+        table.replace(rebuilt, partitions=set(map(str, snapshot_dates)))
     return table.read()
 
 
@@ -208,12 +239,17 @@ def _term_logs(spark: SparkSession, data_dir: str, side: str) -> list[DataFrame]
     return [read_table(spark, data_dir, table_name(side, log)) for log in ("web_visits", "claims")]
 
 
-def _store_matrix(mentions: DataFrame, vocabulary: Vocabulary, path: str) -> DataFrame:
-    wide = features.to_wide(features.term_features(mentions, vocabulary), vocabulary)
-    return store(wide, path, vocabulary.as_notes())
+def _training_vocabulary(spark: SparkSession, data_dir: str, stored_in: str | None) -> Vocabulary:
+    if stored_in is not None:
+        return Vocabulary.load(spark, result_path(spark, stored_in, "vocabulary"))
+    return Vocabulary.learn(terms.term_mentions(*_term_logs(spark, data_dir, TRAIN)))
+
+
+def _store_matrix(counts: DataFrame, vocabulary: Vocabulary, path: str) -> DataFrame:
+    wide = features.to_wide(features.term_features(counts, vocabulary), vocabulary)
+    return vocabulary.store(wide, path)
 
 
-def _store_feature_table(bundle: Bundle, vocabulary: Vocabulary, path: str) -> DataFrame:
-    wide = features.to_wide(features.member_features(bundle, vocabulary), vocabulary)
-    stored = store(wide, path, vocabulary.as_notes())
-    return stored.select(*bundle.churn_labels.columns, *activity.ACTIVITY_FEATURES)
+def _store_feature_table(members: DataFrame, vocabulary: Vocabulary, path: str) -> DataFrame:
+    stored = vocabulary.store(features.to_wide(members, vocabulary), path)
+    return stored.select(*quoted_columns(members.drop("features")))

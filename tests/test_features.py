@@ -4,18 +4,21 @@ import re
 from datetime import date
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from staymark.functions.times import as_timestamp
+from staymark.operators import frames
 from staymark.operators.activity import activity_features
-from staymark.operators.features import MIN_TERM_ROWS_SETTING
 from staymark.operators.terms import topic_mentions
 from staymark.operators.vocabulary import Vocabulary
-from staymark.plans import features, features_sql
+from staymark.plans import diagnostics, features, features_sql
+from staymark.sources.csv_files import read_csv
+from staymark.sources.schemas import SCHEMAS
 from staymark.sources.stored import StoredTable
 from staymark.sources.tables import read_table, read_training_bundle
-from tests.support import assert_matches_sql, assert_same_rows, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, read_stored, run_sql, write_tables
 
 # Member 3 is treated but sets the window end, 4 is inactive and signs up late, 9 has no label.
 EXPORT = {
@@ -100,10 +103,11 @@ def export_dir(tmp_path):
 def non_zero_cells(table):
     """``(member_id, feature name, value)`` of a stored wide table, by its stored vocabulary."""
     wide = table.read()
-    known = [f for f in Vocabulary.from_notes(table.notes).features if f.column in wide.columns]
+    vocabulary = Vocabulary.load(wide.sparkSession, table.path)
+    known = [f for f in vocabulary.feature_table().collect() if f.column in wide.columns]
     members = wide.collect()
-    assert all(row[f.column] is not None for row in members for f in known if f.term)
-    cells = [(row.member_id, f.name, row[f.column]) for row in members for f in known]
+    assert all(row[f.column] is not None for row in members for f in known if ":" in f.feature)
+    cells = [(row.member_id, f.feature, row[f.column]) for row in members for f in known]
     return [(member, name, float(value)) for member, name, value in cells if value]
 
 
@@ -122,17 +126,53 @@ def test_an_explicit_window_end_is_used(spark, export_dir):
 
 def test_callers_can_bring_their_own_topic_rule(spark, export_dir):
     mentions = topic_mentions(read_table(spark, export_dir, "web_visits"), F.col("title"))
-    assert Vocabulary.learn(mentions).entries == (("topic", "A"), ("topic", "B"))
-    with pytest.raises(ValueError, match="more than 1 distinct topics"):
-        Vocabulary.learn(mentions, max_terms=1)
-
-
-def test_rare_terms_can_be_left_out_but_stay_in_the_ratios(spark, export_dir):
-    session = spark.newSession()
-    session.conf.set(MIN_TERM_ROWS_SETTING, "2")
-    cells = features.model_matrix(session, export_dir).where("member_id = 2").collect()
-    term_cells = {cell.feature: cell.feature_value for cell in cells if ":" in cell.feature}
-    assert term_cells == {"topic:diet": 1, "topic_ratio:diet": 0.5, "chapter:E": 1}
+    assert sorted(Vocabulary.learn(mentions).terms.collect()) == [("topic", "A", 1), ("topic", "B", 2)]
+
+
+def test_150_000_topics_all_become_features(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_TEXT_BYTES", 1_000)
+    topics, labels = 150_000, [(member, None, member % 2, 0) for member in range(1_000)]
+    visits = [(no % 1_000, f"https://a.test/{no:06}", None, None, None) for no in range(topics)]
+    sides = {"web_visits": visits, "churn_labels": labels}
+    data_dir = write_tables(tmp_path / "in", **sides, **{f"test_{n}": rows for n, rows in sides.items()})
+
+    vocabulary = features.feature_vocabulary(spark, data_dir, tmp_path)
+    assert vocabulary.where("term_no = int(term) + 1").count() == topics
+    for cells in (
+        features.aligned_scoring_matrix(spark, data_dir, vocabulary_dir=tmp_path),
+        diagnostics.feature_churn_auc(spark, data_dir),
+    ):
+        assert cells.where("feature LIKE 'topic%'").select("feature").distinct().count() == 2 * topics
+
+
+def test_quoted_line_breaks_and_extra_label_columns_are_kept(spark, export_dir):
+    visit = '4,https://care.test/diet/2,"Two\nlines","x,\n2025-01-01\n",2024-03-04 09:00:00\n'
+    (export_dir / "train/web_visits.csv").write_text(EXPORT["web_visits"] + visit)
+    extras = ["age,b.m.i,plan", "40,21.5,basic", "NA,30,7", "55,,plus", "61,25.0,"]
+    lines = map(",".join, zip(EXPORT["churn_labels"].split(), extras, strict=True))
+    (export_dir / "train/churn_labels.csv").write_text("\n".join(lines))
+
+    members = features.csv_folder_features(spark, export_dir, export_dir, label_inputs=["age"])
+    shown = members.select("member_id", "age", "`b.m.i`", "plan", "web_visit_count", "line_breaks")
+    assert [kind for _, kind in shown.dtypes[1:4]] == ["bigint", "double", "string"]
+    expected = [(1, 40, 21.5, "basic", 3, 0), (2, None, 30.0, "7", 2, 0), (4, 61, 25.0, None, 1, 3)]
+    assert_same_rows(shown.collect(), expected)
+    assert Vocabulary.load(spark, export_dir / "training_features").label_inputs == ("age",)
+    with pytest.raises(ValueError, match="no numeric columns"):
+        features.csv_folder_features(spark, export_dir, label_inputs=["plan"])
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+@pytest.mark.parametrize(
+    ("ending", "complaint"), [("noon", "not a valid timestamp"), ("NA,more", "MALFORMED")]
+)
+def test_a_bad_record_fails_whichever_columns_are_used(spark, export_dir, multi_line, ending, complaint):
+    # A deliberately corrupted record, made up for the test.
+    path = export_dir / "train/web_visits.csv"
+    path.write_text(f"{EXPORT['web_visits']}2,url,title,x,{ending}\n")
+    visits = read_csv(spark, str(path), SCHEMAS["web_visits"], multi_line=multi_line)
+    with pytest.raises((PySparkException, Py4JJavaError), match=complaint):
+        visits.where("title = 'A'").select("url").collect()
 
 
 def test_an_unreadable_date_fails_a_plain_csv_read(spark, export_dir):
@@ -181,11 +221,13 @@ def test_wide_matrices_hold_the_returned_cells(spark, awkward_dir, tmp_path, job
 
 def test_rerunning_a_snapshot_rewrites_only_that_one(spark, awkward_dir, tmp_path):
     features.weekly_feature_snapshots(spark, awkward_dir, tmp_path)
-    before = set(tmp_path.rglob("*.parquet"))
+    before = set(tmp_path.glob("weekly_features/*/*.parquet"))
     rerun = features.weekly_feature_snapshots(spark, awkward_dir, tmp_path, [date(2025, 3, 10)])
 
-    added = set(tmp_path.rglob("*.parquet")) - before
+    added = set(tmp_path.glob("weekly_features/*/*.parquet")) - before
     assert {file.parent.name for file in added} == {"snapshot_date=2025-03-10"}
-    assert_matches_sql(rerun, awkward_dir, features_sql.WEEKLY_FEATURE_SNAPSHOTS)
+    written = read_stored(spark, tmp_path / "weekly_features").select(*rerun.columns)
+    for table in (rerun, written):
+        assert_matches_sql(table, awkward_dir, features_sql.WEEKLY_FEATURE_SNAPSHOTS)
     with pytest.raises(ValueError, match="Mondays"):
         features.weekly_feature_snapshots(spark, awkward_dir, tmp_path, [date(2025, 3, 11)])

@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from staymark.operators.running import running_totals
 from staymark.plans import cohorts, diagnostics, estimates, evaluation, features, sweeps
 
 
@@ -48,5 +50,17 @@ def test_members_are_ranked_within_slices(plan_of):
     assert all("_slice" in window for window in over_members)
 
 
+def test_terms_are_counted_once_for_the_vocabulary_and_the_features(plan_of):
+    assert len(re.findall("ReadSchema: .*url", plan_of(features.model_matrix))) == 1
+
+
+def test_a_running_total_shuffles_its_rows_once(spark, capsys):
+    rows = spark.range(1_000).selectExpr("id", "id % 7 AS amount", "string(id) AS payload")
+    running_totals(rows, ["id"], {"so_far": F.col("amount")}).explain("formatted")
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"Exchange\nInput .*payload", plan)) == 1
+    assert not re.search("Arguments: rangepartitioning|from_json", plan)
+
+
 def test_heavy_members_are_found_without_shuffling_by_member(plan_of):
     assert "hashpartitioning(member_id" not in plan_of(estimates.approx_heavy_members)
