@@ -1,10 +1,10 @@
 """CSV exports on storage: as typed tables if they are clean, as numbered lines if not."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from staymark.functions.csv_fields import cast_or_fail, null_if_missing
 from staymark.operators.frames import union_all
@@ -13,29 +13,59 @@ from staymark.sources.schemas import BUNDLE_SCHEMAS, SCHEMAS, csv_name
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, optional: Collection[str] = ()
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    optional: Collection[str] = (),
+    keep_extra: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
-    """Read a CSV file by its header. A malformed line or an unreadable value fails the job.
+    """Read CSV files by their header, which may call the event time ``timestamp``.
 
-    The header may call the event time ``timestamp``. Absent ``optional`` columns are null.
+    A record with the wrong number of fields or an unreadable value fails the job, whichever columns
+    and rows are used. Absent ``optional`` columns are null. With ``keep_extra``, undeclared columns
+    follow the declared ones: as numbers if all their values are, and otherwise as text.
+
+    A quoted field may hold line breaks, so a task has to read a file from its start. If none does,
+    turn ``multi_line`` off, and a large file is split between tasks.
     """
-    text = spark.read.csv(path, header=True, escape='"', mode="FAILFAST")
-    text = text.withColumnRenamed("timestamp", "event_ts")
+    reader = spark.read.options(columnPruning=False, multiLine=multi_line, mode="FAILFAST")
+    text = reader.csv(path, header=True, escape='"')
+    if "event_ts" in schema.names:
+        text = text.withColumnRenamed("timestamp", "event_ts")
     absent = [name for name in schema.names if name not in text.columns]
     if required := [name for name in absent if name not in optional]:
         raise ValueError(f"{path} lacks the columns {required}")
     for name in absent:
         text = text.withColumn(name, F.lit(None).cast("string"))
-    return cast_columns(text, schema)
+    extra = [name for name in text.columns if keep_extra and name not in schema.names]
+    return cast_columns(text, StructType([*schema, *_inferred_schema(text, extra)]))
 
 
 def cast_columns(text: DataFrame, schema: StructType) -> DataFrame:
     """Turn text columns into the ids, flags, dates and times that ``schema`` declares."""
-    typed = [
-        cast_or_fail(null_if_missing(text[name]), schema[name].dataType, name).alias(name)
+    typed = {
+        name: cast_or_fail(null_if_missing(text[f"`{name}`"]), schema[name].dataType, name)
         for name in schema.names
-    ]
-    return text.select(*typed)
+    }
+    parsed = [value for name, value in typed.items() if schema[name].dataType != StringType()]
+    # True for every row, but only after all its casts. The partition id makes the condition one
+    # that Spark may not drop, nor move a later filter ahead of.
+    is_readable = F.hash(F.spark_partition_id(), *parsed).bitwiseOR(F.lit(1)) != 0
+    return text.where(is_readable).select(*[value.alias(name) for name, value in typed.items()])
+
+
+def _inferred_schema(text: DataFrame, names: Sequence[str]) -> StructType:
+    """For each of these columns, the first of long, double and string that takes all its values."""
+    types = [LongType(), DoubleType(), StringType()]
+
+    def needed(name: str) -> Column:
+        value = null_if_missing(text[f"`{name}`"])
+        fitting = [F.when(value.try_cast(kind).isNotNull(), no) for no, kind in enumerate(types)]
+        return F.max(F.coalesce(*fitting))
+
+    found = text.agg(*map(needed, names)).first() if names else []
+    return StructType([StructField(name, types[no or 0]) for name, no in zip(names, found, strict=True)])
 
 
 def read_export_lines(

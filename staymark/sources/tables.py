@@ -5,6 +5,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from staymark.sources.csv_files import read_csv
 from staymark.sources.folders import Folder
@@ -17,7 +18,10 @@ from staymark.sources.schemas import (
     TRAIN,
     table_name,
 )
-from staymark.sources.stored import StoredTable
+from staymark.sources.stored import StoredTable, result_path
+
+# Where loading keeps the label lines of treated members, which may overrule earlier lines.
+TREATED_LABELS = "treated_labels"
 
 
 @dataclass(frozen=True)
@@ -47,17 +51,22 @@ def untreated(labels: DataFrame) -> DataFrame:
     return labels.where(F.col("outreach") == 0)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet``; failing that, the table as loaded from deliveries, or its CSV."""
-    folder = Folder(spark, data_dir)
-    parquet = f"{name}.parquet"
+def read_table(spark: SparkSession, data_dir: str, name: str, keep_extra: bool = False) -> DataFrame:
+    """Read ``<name>.parquet``; failing that, the table as a job stored it, or its CSV.
+
+    With ``keep_extra``, any columns that the table's schema does not declare follow the others.
+    """
+    folder, schema, parquet = Folder(spark, data_dir), SCHEMAS[name], f"{name}.parquet"
     if name in CSV_NAMES and not folder.has(parquet):
         if (loaded := StoredTable(spark, folder.child(name))).exists:
-            return _current_records(loaded.read(), name)
+            return _current_records(loaded.read(), folder, name)
         if folder.has(CSV_NAMES[name]):
             optional = ["churn"] if name == table_name(TEST, "churn_labels") else []
-            return read_csv(spark, folder.child(CSV_NAMES[name]), SCHEMAS[name], optional)
-    return spark.read.schema(SCHEMAS[name]).parquet(folder.child(parquet))
+            return read_csv(spark, folder.child(CSV_NAMES[name]), schema, optional, keep_extra)
+    if keep_extra:
+        found = spark.read.parquet(folder.child(parquet)).drop(*schema.names)
+        schema = StructType([*schema, *found.schema])
+    return spark.read.schema(schema).parquet(folder.child(parquet))
 
 
 def latest_labels(delivered: DataFrame) -> DataFrame:
@@ -67,29 +76,49 @@ def latest_labels(delivered: DataFrame) -> DataFrame:
     return latest.select("member_id", "line.*")
 
 
-def read_bundle(spark: SparkSession, data_dir: str, side: str) -> Bundle:
-    """Read the four tables of the ``train`` or ``test`` population, treated members included."""
-    return Bundle(
-        **{table: read_table(spark, data_dir, table_name(side, table)) for table in BUNDLE_SCHEMAS}
-    )
+def read_bundle(spark: SparkSession, data_dir: str, side: str, extra_labels: bool = False) -> Bundle:
+    """Read the four tables of the ``train`` or ``test`` population, treated members included.
+
+    With ``extra_labels``, the labels keep their undeclared columns.
+    """
+
+    def read(table: str) -> DataFrame:
+        keep_extra = extra_labels and table == "churn_labels"
+        return read_table(spark, data_dir, table_name(side, table), keep_extra)
 
+    return Bundle(**{table: read(table) for table in BUNDLE_SCHEMAS})
 
-def read_training_bundle(spark: SparkSession, data_dir: str) -> Bundle:
+
+def read_training_bundle(spark: SparkSession, data_dir: str, extra_labels: bool = False) -> Bundle:
     """The population that churn models learn from: the untreated training members."""
-    return read_bundle(spark, data_dir, TRAIN).untreated()
+    return read_bundle(spark, data_dir, TRAIN, extra_labels).untreated()
 
 
-def read_scoring_bundle(spark: SparkSession, data_dir: str) -> Bundle:
+def read_scoring_bundle(spark: SparkSession, data_dir: str, extra_labels: bool = False) -> Bundle:
     """The population to be scored. Its ``churn`` is null if outcomes are not known yet."""
-    return read_bundle(spark, data_dir, TEST)
+    return read_bundle(spark, data_dir, TEST, extra_labels)
+
+
+def read_scores(spark: SparkSession, data_dir: str, scores_dir: str | None = None) -> DataFrame:
+    """``(member_id, score)`` from a scoring job's ``scores_dir``, or else of the model in use."""
+    if scores_dir is None:
+        return read_table(spark, data_dir, "member_scores")
+    written = StoredTable(spark, result_path(spark, scores_dir, "scores")).read()
+    return written.withColumnRenamed("churn_probability", "score")
 
 
-def read_labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The label rows, with ``score``, of the members that the model in use has scored."""
-    scores = read_table(spark, data_dir, "member_scores").where(F.col("score").isNotNull())
+def read_labelled_scores(
+    spark: SparkSession, data_dir: str, scores_dir: str | None = None
+) -> DataFrame:
+    """The label rows, with ``score``, of the members who have one in ``read_scores``."""
+    scores = read_scores(spark, data_dir, scores_dir).where(F.col("score").isNotNull())
     return scores.join(read_table(spark, data_dir, "test_churn_labels"), "member_id")
 
 
-def _current_records(loaded: DataFrame, name: str) -> DataFrame:
-    records = latest_labels(loaded) if name.endswith("churn_labels") else loaded
-    return records.select(*SCHEMAS[name].names)
+def _current_records(stored: DataFrame, folder: Folder, name: str) -> DataFrame:
+    if name.endswith("churn_labels") and "line_no" in stored.columns:
+        if name == table_name(TRAIN, "churn_labels"):
+            treated = StoredTable(stored.sparkSession, folder.child(TREATED_LABELS))
+            stored = stored.unionByName(treated.read())
+        stored = latest_labels(stored)
+    return stored.select(*SCHEMAS[name].names)
