@@ -40,15 +40,15 @@ class DeliveryLoader:
     def __init__(self, spark: SparkSession, folder: str):
         self.tables = {name: StoredTable(spark, f"{folder}/{name}") for name in CSV_NAMES}
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
-        self.ledger = StoredTable(spark, f"{folder}/ledger", key=_FILE_KEY)
-        self._receipts = StoredTable(spark, f"{folder}/receipts", partition_by=["drop_id"])
+        self.ledger = StoredTable(spark, f"{folder}/ledger", partition_by="drop_id div 1000")
+        self._receipts = StoredTable(spark, f"{folder}/receipts", partition_by="drop_id")
 
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
         if is_due(self._receipts, batch_id):
             self._load(lines, batch_id)
         if is_due(self.ledger, batch_id):
-            receipts = self._receipts_of(self._receipts.read_last_write())
-            self.ledger.upsert(_ledger(receipts), applied(batch_id))
+            receipts = self._receipts.read_beside(lines)
+            self.ledger.upsert(_ledger(receipts), _FILE_KEY, applied(batch_id))
 
     def _load(self, lines: DataFrame, batch_id: int) -> None:
         arrivals = lines.groupBy(*lines.columns).agg(F.count("*").alias("copies"))
@@ -73,19 +73,15 @@ class DeliveryLoader:
                 parsed.withColumn("outcome", judged),
             ]
         ).select(*LINE_KEY, "copies", "outcome", "member_id")
-        self._receipts.compact().append(receipts, applied(batch_id))
+        self._receipts.append(receipts, applied(batch_id))
 
     def _mark_repeats(self, arrivals: DataFrame, lines: DataFrame) -> DataFrame:
         if not self._receipts.exists:
             return arrivals.withColumn("is_repeat", F.lit(False))
-        firsts = self._receipts_of(lines).where(F.col("outcome") != "repeated")
+        firsts = self._receipts.read_beside(lines).where(F.col("outcome") != "repeated")
         seen = firsts.select(*LINE_KEY, F.lit(True).alias("is_repeat"))
         return arrivals.join(seen, list(LINE_KEY), "left").fillna(False, "is_repeat")
 
-    def _receipts_of(self, rows: DataFrame) -> DataFrame:
-        """The receipts of the deliveries that ``rows`` belong to; no others are read."""
-        return self._receipts.read().where(F.col("drop_id").isin(deliveries.drop_ids(rows)))
-
 
 def _ledger(receipts: DataFrame) -> DataFrame:
     outcome = F.col("outcome")

@@ -1,20 +1,21 @@
 """Streaming jobs that watch engagement: by day, by session, after a diagnosis and when it stops."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymark.functions.numbers import or_zero, sum_where
-from staymark.functions.terms import is_priority_code
+from staymark.functions.numbers import sum_where
+from staymark.functions.terms import PRIORITY_CONDITIONS, is_priority_code
 from staymark.functions.times import event_date
 from staymark.operators.activity import with_member
 from staymark.operators.engagement import engagement_events
-from staymark.operators.frames import union_all
+from staymark.operators.frames import matching_names, union_all
+from staymark.sources.stored import StoredTable, member_table
 from staymark.sources.tables import read_table
 from staymark.sources.workspace import output_folder
 from staymark.streaming.lapses import LapseAlerts
-from staymark.streaming.runner import read_stream, run_stream
+from staymark.streaming.runner import applied, follow_totals, is_due, read_stream, run_stream
 from staymark.streaming.sessions import BrowsingSessions
-from staymark.streaming.tallies import TalliedTable
+from staymark.streaming.tallies import add_tallies, merge_tallies
 
 FOLLOW_UP_DAYS = 7
 
@@ -42,10 +43,17 @@ def stream_daily_engagement(
             F.count_distinct("member_id").alias("active_members"),
         )
 
-    table = TalliedTable(spark, folder, by_group, key="event_date")
+    days = StoredTable(spark, f"{folder}/tallies", partition_by="event_date")
+    table = StoredTable(spark, f"{folder}/current", partition_by="year(event_date)")
+
+    def recount_touched_days(batch: DataFrame, batch_id: int) -> None:
+        if is_due(table, batch_id):
+            touched = merge_tallies(days.read_beside(add_tallies(days, batch, batch_id)))
+            table.upsert(by_group(touched), ["event_date"], applied(batch_id))
+
     dated = with_member(events).withColumn("event_date", event_date())
-    run_stream(dated, table, folder, poll_interval)
-    return table.current.read()
+    run_stream(dated, recount_touched_days, folder, poll_interval)
+    return table.read()
 
 
 def stream_claim_followup(
@@ -54,20 +62,26 @@ def stream_claim_followup(
     output_dir: str | None = None,
     poll_interval: str | None = None,
 ) -> DataFrame:
-    """Match priority diagnoses with the member's visits in the following week, in either order."""
+    """Match priority diagnoses with the member's visits in the following week, in either order.
+
+    Spark's state store has one entry per member and day, which holds that day's diagnoses and the
+    visits of the week from it. A visit counts toward each of the weeks that it lies in.
+    """
     folder = f"{output_folder(spark, output_dir)}/claim_followup"
     diagnoses = read_stream(spark, data_dir, "claims").dropna().where(is_priority_code())
     visits = _timed(read_stream(spark, data_dir, "web_visits"))
-    # Both streams share one state table, in which the rows without a code are the visits.
-    events = union_all(
-        [
-            diagnoses.withColumnRenamed("diagnosis_date", "day"),
-            visits.select("member_id", event_date().alias("day"), "event_ts"),
-        ]
+    week_starts = F.explode(F.array(*[F.date_sub(event_date(), n) for n in range(FOLLOW_UP_DAYS)]))
+    in_weeks = visits.select("member_id", week_starts.alias("diagnosis_date"), "event_ts")
+    weeks = union_all([diagnoses, in_weeks]).groupBy("member_id", "diagnosis_date").agg(
+        F.count("event_ts").alias("visits"),
+        F.min("event_ts").alias("first_visit_ts"),
+        *[F.bool_or(F.col("icd_code") == c).alias(flag) for flag, c in PRIORITY_CONDITIONS.items()],
     )
-    table = TalliedTable(spark, folder, _follow_ups)
-    run_stream(events, table, folder, poll_interval)
-    return table.current.read()
+    codes = matching_names({code: F.col(flag) for flag, code in PRIORITY_CONDITIONS.items()})
+    key = ["member_id", "icd_code", "diagnosis_date"]
+    follow_ups = weeks.withColumn("icd_code", codes).select(*key, "visits", "first_visit_ts")
+    table = member_table(spark, f"{folder}/current")
+    return follow_totals(follow_ups, table, key, folder, poll_interval)
 
 
 def stream_browsing_sessions(
@@ -100,21 +114,3 @@ def stream_lapse_alerts(
 
 def _timed(log: DataFrame) -> DataFrame:
     return log.dropna(subset=["member_id", "event_ts"])
-
-
-def _follow_ups(tallies: DataFrame) -> DataFrame:
-    """Each diagnosis with the visits on its day and the days after, from one pass per member."""
-    is_visit = F.col("icd_code").isNull()
-    week = (
-        Window.partitionBy("member_id")
-        .orderBy(F.unix_date("day"))
-        .rangeBetween(Window.currentRow, FOLLOW_UP_DAYS - 1)
-    )
-    days = tallies.select(
-        "member_id",
-        "icd_code",
-        F.col("day").alias("diagnosis_date"),
-        or_zero(F.sum(F.when(is_visit, F.col("events"))).over(week)).alias("visits"),
-        F.min("first_ts").over(week).alias("first_visit_ts"),
-    )
-    return days.where(~is_visit)

@@ -4,47 +4,64 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staymark.functions.times import epoch_micros, event_date
-from staymark.sources.stored import StoredTable
+from staymark.sources.stored import StoredTable, member_table
+from staymark.sources.workspace import materialize
 from staymark.streaming.runner import applied, is_due
-from staymark.streaming.tallies import Tallies
+from staymark.streaming.tallies import tally
 
 LAPSE_HOURS = 336
 _LAPSE_MICROS = LAPSE_HOURS * 3600 * 10**6
+_DAY_MICROS = 24 * 3600 * 10**6
 
 
 class LapseAlerts:
     """A batch handler for ``(member_id, event_ts)`` sessions.
 
-    A lapse is longer than a day, so each member's first and last session of each day are all the
-    state needed. The clock is the latest session of any member.
+    The state is each member's spells of use, between which the lapses lie. The clock is the latest
+    session of any member. Silent members lapse without any row of their own, so the ends of recent
+    spells are also filed by day, and a batch looks up only the days that the clock has passed.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.current = StoredTable(spark, f"{folder}/current", key=["member_id"])
-        self._days = Tallies(spark, f"{folder}/tallies")
+        self.current = member_table(spark, f"{folder}/current")
+        self._spells = member_table(spark, f"{folder}/spells")
+        self._ends = StoredTable(spark, f"{folder}/spell_ends", "unix_date(CAST(last_ts AS date))")
 
     def __call__(self, sessions: DataFrame, batch_id: int) -> None:
         if not is_due(self.current, batch_id):
             return
-        arrived = self._days.add(sessions.withColumn("day", event_date()), batch_id)
-        earlier_clock = self.current.notes.get("clock")
-        last_micros = epoch_micros("last_ts")
-        clock = arrived.agg(F.greatest(F.max(last_micros), F.lit(earlier_clock))).first()[0]
+        arrived = materialize(_spells(tally(sessions.withColumn("day", event_date()))))
+        earlier, due = self.current.notes.get("clock"), epoch_micros("last_ts") + _LAPSE_MICROS
+        clock = arrived.agg(F.greatest(F.max(epoch_micros("last_ts")), F.lit(earlier))).first()[0]
+        for table, rows in ((self._spells, arrived), (self._ends, arrived.where(due > clock))):
+            if is_due(table, batch_id):
+                table.append(rows, applied(batch_id), _spells)
 
+        affected = arrived
+        if earlier is not None:
+            first, last = ((time - _LAPSE_MICROS) // _DAY_MICROS for time in (earlier, clock))
+            passed = self._ends.read({str(day) for day in range(first, last + 1)})
+            affected = arrived.unionByName(passed.where(due.between(earlier + 1, clock)))
+        members = affected.select("member_id").distinct()
+        spells = self._spells.read_beside(members).join(members, "member_id")
         notes = {**applied(batch_id), "clock": clock}
-        if earlier_clock is None:
-            self.current.replace(_lapses(arrived, clock), notes)
-            return
-        # Silent members lapse without any row of their own, as the clock passes them.
-        came_due = (last_micros + _LAPSE_MICROS).between(earlier_clock + 1, clock)
-        affected = arrived.unionByName(self._days.table.read().where(came_due))
-        alerts = _lapses(self._days.of_members(affected), clock)
-        self.current.upsert(alerts, notes, withdrawn=affected)
+        self.current.upsert(_lapses(_spells(spells), clock), ["member_id"], notes, withdrawn=members)
+
+
+def _spells(periods: DataFrame) -> DataFrame:
+    """Join each member's periods ``(first_ts, last_ts)`` that no lapse separates."""
+    in_order = Window.partitionBy("member_id").orderBy("first_ts", "last_ts")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    idle = epoch_micros("first_ts") - epoch_micros(F.max("last_ts").over(earlier))
+    opened = periods.withColumn("opens_spell", idle >= _LAPSE_MICROS)
+    numbered = opened.withColumn("spell_no", F.count_if("opens_spell").over(in_order))
+    bounds = F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+    return numbered.groupBy("member_id", "spell_no").agg(*bounds).drop("spell_no")
 
 
-def _lapses(days: DataFrame, clock: int | None) -> DataFrame:
-    next_session = F.lead("first_ts").over(Window.partitionBy("member_id").orderBy("day"))
-    pauses = days.select(
+def _lapses(spells: DataFrame, clock: int | None) -> DataFrame:
+    next_session = F.lead("first_ts").over(Window.partitionBy("member_id").orderBy("first_ts"))
+    pauses = spells.select(
         "member_id",
         F.col("last_ts").alias("last_session_ts"),
         (F.col("last_ts") + F.expr(f"INTERVAL {LAPSE_HOURS} HOURS")).alias("alert_ts"),

@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from staymark.functions.terms import visit_topic
 from staymark.functions.times import event_date
-from staymark.operators import activity, terms
+from staymark.operators import activity
 from staymark.operators.frames import named, union_all
 from staymark.operators.metrics import DEFAULT_THRESHOLD, is_flagged
 from staymark.operators.ranking import riskiest_first
-from staymark.sources.stored import StoredTable
+from staymark.sources.stored import StoredTable, member_table
 from staymark.sources.tables import read_table
 from staymark.sources.workspace import output_folder
-from staymark.streaming.runner import applied, is_due, read_stream, run_stream
-from staymark.streaming.tallies import TalliedTable
+from staymark.streaming.runner import applied, follow_totals, is_due, read_stream, run_stream
 
 
 def stream_member_activity(
@@ -50,17 +49,8 @@ def stream_member_activity(
             last_claim_date=F.max("diagnosis_date"),
         ),
     )
-    table = StoredTable(spark, f"{folder}/current", key=["member_id"])
-
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        if is_due(table, batch_id):
-            table.upsert(changed, applied(batch_id))
-        else:
-            # The state store advances only if a replayed batch is computed in full.
-            changed.write.format("noop").mode("append").save()
-
-    run_stream(totals, upsert, folder, poll_interval, output_mode="update")
-    return table.read()
+    table = member_table(spark, f"{folder}/current")
+    return follow_totals(totals, table, ["member_id"], folder, poll_interval)
 
 
 def stream_main_interest(
@@ -69,17 +59,40 @@ def stream_main_interest(
     output_dir: str | None = None,
     poll_interval: str | None = None,
 ) -> DataFrame:
-    """Keep each member's main interest current as web visits arrive."""
+    """Keep each member's main interest current as web visits arrive.
+
+    Spark's state store counts each member's visits per topic and, under a null topic, in all. Counts
+    only grow, so the new main interest is the stored one or one of the topics that just changed.
+    """
     folder = f"{output_folder(spark, output_dir)}/main_interest"
     visits = activity.with_member(read_stream(spark, data_dir, "web_visits"))
-    mentions = visits.select("member_id", visit_topic().alias("term"), "event_ts")
-
-    def interests(tallies: DataFrame) -> DataFrame:
-        return terms.main_interests(tallies.withColumnRenamed("events", "mentions"))
-
-    table = TalliedTable(spark, folder, interests)
-    run_stream(mentions, table, folder, poll_interval)
-    return table.current.read()
+    topic_and_all = F.explode(F.array(visit_topic(), F.lit(None)))
+    # In a stream, the current time is that of the micro-batch, and stays so if it is replayed.
+    mentions = visits.select("member_id", *named(topic=topic_and_all, seen=F.current_timestamp()))
+    totals = mentions.groupBy("member_id", "topic").agg(
+        *named(total=F.count("*"), new_topics=(F.min("seen") == F.max("seen")).cast("long"))
+    )
+    table = member_table(spark, f"{folder}/current")
+
+    def interests(changed: DataFrame) -> DataFrame:
+        if table.exists:
+            members = changed.where(F.isnull("topic")).select("member_id")
+            total = F.round(F.col("visits") * F.col("interest_ratio")).cast("long")
+            before = named(topic=F.col("main_interest"), total=total, new_topics=F.col("topics"))
+            stored = table.read_beside(members).join(members, "member_id")
+            changed = changed.unionByName(stored.select("member_id", *before))
+        is_topic = F.isnotnull("topic")
+        best = F.min(F.when(is_topic, F.struct((-F.col("total")).alias("lead"), "topic")))
+        return changed.groupBy("member_id").agg(
+            *named(
+                visits=F.max("total"),
+                topics=F.sum(F.when(is_topic, F.col("new_topics"))),
+                main_interest=best.topic,
+                interest_ratio=-best.lead / F.max("total"),
+            )
+        )
+
+    return follow_totals(totals, table, ["member_id"], folder, poll_interval, interests)
 
 
 def stream_outreach_queue(

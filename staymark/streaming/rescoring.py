@@ -8,14 +8,14 @@ from staymark.functions.times import as_timestamp, event_date
 from staymark.models.churn_model import ChurnModel, probability
 from staymark.operators import activity
 from staymark.operators.features import term_features, to_vectors
-from staymark.operators.frames import named, stacked, union_all
+from staymark.operators.frames import lookup, named, quoted_columns, stacked, union_all
 from staymark.operators.terms import CHAPTER, CODE, TOPIC
 from staymark.plans.training import store_default_model
-from staymark.sources.stored import StoredTable
+from staymark.sources.stored import StoredTable, member_table
 from staymark.sources.tables import read_scoring_bundle
 from staymark.sources.workspace import materialize, output_folder
 from staymark.streaming.runner import applied, is_due, read_stream, run_stream
-from staymark.streaming.tallies import Tallies
+from staymark.streaming.tallies import add_tallies, merge_tallies
 
 
 def stream_member_rescoring(
@@ -35,7 +35,7 @@ def stream_member_rescoring(
     if model_dir is None and not StoredTable(spark, f"{folder}/model").exists:
         store_default_model(spark, data_dir, folder)
     model = ChurnModel.load(spark, model_dir or f"{folder}/model")
-    bundle = read_scoring_bundle(spark, data_dir)
+    bundle = read_scoring_bundle(spark, data_dir, model.needs_extra_labels)
     if window_end is None:
         window_end = activity.log_ends(bundle).selectExpr("string(window_end)").first()[0]
 
@@ -65,24 +65,30 @@ class Rescorer:
         roster: DataFrame,
         window_end: str | None,
     ):
-        self.current = StoredTable(spark, f"{folder}/current", key=["member_id"])
-        self._tallies = Tallies(spark, f"{folder}/tallies")
+        self.current = member_table(spark, f"{folder}/current")
+        self._tallies = member_table(spark, f"{folder}/tallies")
         self._model, self._roster = model, roster
-        roster_hash = roster.agg(F.bit_xor(F.xxhash64(*roster.columns))).first()[0]
+        roster_hash = roster.agg(F.bit_xor(F.xxhash64(*quoted_columns(roster)))).first()[0]
         self._basis = {"model": model.fingerprint, "roster": roster_hash, "window_end": window_end}
         if self.current.exists and self.current.notes["basis"] != self._basis:
-            scores = self._scores(roster, self._tallies.of_members(roster))
+            scores = self._scores(roster, self._tallies_of(roster))
             self.current.replace(scores, {**self.current.notes, "basis": self._basis})
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
         if not is_due(self.current, batch_id):
             return
-        members, tallies = self._roster, self._tallies.add(events, batch_id)
+        members, tallies = self._roster, add_tallies(self._tallies, events, batch_id)
         if self.current.exists:
             members = members.join(tallies.select("member_id").distinct(), "member_id")
-            tallies = materialize(self._tallies.of_members(members))
+            tallies = self._tallies_of(members)
         notes = {**applied(batch_id), "basis": self._basis}
-        self.current.upsert(self._scores(members, tallies), notes)
+        self.current.upsert(self._scores(members, tallies), ["member_id"], notes)
+
+    def _tallies_of(self, members: DataFrame) -> DataFrame:
+        """The members' complete tallies; only their buckets are read, and only their rows shuffled."""
+        ids = members.select("member_id")
+        theirs = lookup(self._tallies.read_beside(ids), ids, ["member_id"], "term", how="left_semi")
+        return materialize(merge_tallies(theirs))
 
     def _scores(self, members: DataFrame, tallies: DataFrame) -> DataFrame:
         vocabulary = self._model.vocabulary

@@ -5,13 +5,14 @@ records the last micro-batch that it took in; a batch that Spark replays after a
 only to the tables that it had not reached.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staymark.operators.frames import small_table
 from staymark.sources.schemas import SCHEMAS
 from staymark.sources.stored import Notes, StoredTable
+from staymark.sources.workspace import materialize
 
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
@@ -52,6 +53,26 @@ def run_stream(
     handler(small_table(stream.sparkSession, [], stream.schema.toDDL()), SETUP_BATCH)
 
 
+def follow_totals(
+    totals: DataFrame,
+    table: StoredTable,
+    key: Sequence[str],
+    folder: str,
+    poll_interval: str | None = None,
+    derive: Callable[[DataFrame], DataFrame] = lambda changed: changed,
+) -> DataFrame:
+    """Run an aggregation in Spark's state store, and upsert what ``derive`` makes of its changes."""
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        # The state store advances only if every batch, a replayed one too, is computed in full.
+        changed = materialize(changed)
+        if is_due(table, batch_id):
+            table.upsert(derive(changed), key, applied(batch_id))
+
+    run_stream(totals, upsert, folder, poll_interval, output_mode="update")
+    return table.read()
+
+
 def is_due(table: StoredTable, batch_id: int) -> bool:
     """Whether a table has yet to take in this micro-batch."""
     return not table.exists or table.notes["batch_id"] < batch_id

@@ -2,6 +2,9 @@
 
 Visits in the same half-hour slot of the clock always share a session, so sessions are stitched from
 slots and never from single visits: even the busiest account has only 48 of them a day.
+
+Sessions are filed under the day they start, and the slots' page tallies under theirs. A micro-batch
+reads the days that it touches, their neighbours, and the few sessions that span over two days.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,40 +12,44 @@ from pyspark.sql import functions as F
 
 from staymark.functions.numbers import floor_div
 from staymark.functions.times import epoch_micros
-from staymark.operators.frames import union_all
-from staymark.sources.stored import StoredTable
+from staymark.operators.frames import collect_bounded, union_all
+from staymark.sources.stored import MAX_PARTITIONS, StoredTable
 from staymark.sources.workspace import materialize
 from staymark.streaming.runner import applied, is_due
-from staymark.streaming.tallies import Tallies
+from staymark.streaming.tallies import add_tallies
 
 IDLE_MINUTES = 30
 _IDLE_MICROS = IDLE_MINUTES * 60 * 10**6
 _SESSION_KEY = ["member_id", "session_start"]
+_LONG_SESSIONS = "99999999"
+_START_DAY = "unix_date(CAST(session_start AS date))"
+_SESSION_PARTITION = f"if(datediff(session_end, session_start) > 1, {_LONG_SESSIONS}, {_START_DAY})"
 
 
 class BrowsingSessions:
     """A batch handler for ``(member_id, url, event_ts)`` that rewrites changed sessions only."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.current = StoredTable(spark, f"{folder}/current", key=_SESSION_KEY)
-        self._pages = Tallies(spark, f"{folder}/tallies", sort_by="slot")
+        self.current = StoredTable(spark, f"{folder}/current", _SESSION_PARTITION)
+        self._pages = StoredTable(spark, f"{folder}/tallies", f"slot div {24 * 60 // IDLE_MINUTES}")
 
     def __call__(self, visits: DataFrame, batch_id: int) -> None:
         if not is_due(self.current, batch_id):
             return
-        arrived = self._pages.add(visits.withColumn("slot", _slot("event_ts")), batch_id)
+        arrived = add_tallies(self._pages, visits.withColumn("slot", _slot("event_ts")), batch_id)
         pieces = arrived.groupBy("member_id", "slot").agg(
             F.min("first_ts").alias("session_start"),
             F.max("last_ts").alias("session_end"),
             F.lit(True).alias("is_new"),
         )
         if self.current.exists:
-            stored = self.current.read().join(pieces, "member_id", "left_semi")
+            days = collect_bounded(pieces.selectExpr(_START_DAY).distinct(), MAX_PARTITIONS, "days")
+            nearby = {_LONG_SESSIONS, *[str(day + n) for (day,) in days for n in (-2, -1, 0, 1)]}
+            stored = self.current.read(nearby).join(pieces, "member_id", "left_semi")
             pieces = union_all([pieces, stored.withColumn("is_new", F.lit(False))])
         changed = materialize(_changed_pieces(pieces))
-        earliest = changed.agg(F.min(_slot("session_start"))).first()[0]
-        sessions = _measured(changed, self._pages.table.read().where(F.col("slot") >= earliest))
-        self.current.upsert(sessions, applied(batch_id), withdrawn=changed.where(~F.col("is_new")))
+        sessions, outdated = _measured(changed, self._pages), changed.where(~F.col("is_new"))
+        self.current.upsert(sessions, _SESSION_KEY, applied(batch_id), withdrawn=outdated)
 
 
 def _changed_pieces(pieces: DataFrame) -> DataFrame:
@@ -60,7 +67,7 @@ def _changed_pieces(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _measured(pieces: DataFrame, pages: DataFrame) -> DataFrame:
+def _measured(pieces: DataFrame, pages: StoredTable) -> DataFrame:
     """Count each session's visits and distinct pages from the tallies of the slots it spans."""
     spans = pieces.groupBy("member_id", "session_no").agg(
         F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end")
@@ -68,7 +75,8 @@ def _measured(pieces: DataFrame, pages: DataFrame) -> DataFrame:
     slots = spans.withColumn(
         "slot", F.explode(F.sequence(_slot("session_start"), _slot("session_end")))
     )
-    return slots.join(pages, ["member_id", "slot"]).groupBy(*_SESSION_KEY, "session_end").agg(
+    visited = slots.join(pages.read_beside(slots), ["member_id", "slot"])
+    return visited.groupBy(*_SESSION_KEY, "session_end").agg(
         F.sum("events").alias("visits"), F.count_distinct("url").alias("unique_urls")
     )
 

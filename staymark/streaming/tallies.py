@@ -1,22 +1,17 @@
-"""Mergeable state for streams: counts and time ranges per combination of a few columns.
+"""Counts and time ranges per combination of a few columns, for results that need a second step.
 
 Tallies add up in any order, which is what makes results independent of batch boundaries and of
-late rows. They are kept as a table rather than as one state value per member, so that a shared
-account with very many distinct pages spreads over all tasks.
+late rows. Spark's state store hands a job only the keys that changed, so where their neighbours
+matter too, tallies are kept in a partitioned table of which a micro-batch reads what it touches.
 """
 
-from collections.abc import Callable
-from typing import Literal
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymark.operators.frames import collect_bounded, lookup
 from staymark.sources.stored import StoredTable
+from staymark.sources.workspace import materialize
 from staymark.streaming.runner import applied, is_due
 
-MAX_DAYS = 100_000
-
 
 def tally(events: DataFrame) -> DataFrame:
     """``events``, ``first_ts`` and ``last_ts`` by every column other than ``event_ts``."""
@@ -36,60 +31,9 @@ def merge_tallies(tallies: DataFrame) -> DataFrame:
     )
 
 
-class Tallies:
-    """Stored tallies, to which each micro-batch appends its own.
-
-    Files are sorted by ``sort_by``, so that a filter on it skips most of their row groups.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, sort_by: str | None = None):
-        self.table = StoredTable(spark, path)
-        self._sort_by = sort_by
-
-    def add(self, events: DataFrame, batch_id: int) -> DataFrame:
-        """Take in a micro-batch, once, and return its own tallies."""
-        if is_due(self.table, batch_id):
-            self.table.compact(lambda tallies: self._sorted(merge_tallies(tallies)))
-            self.table.append(self._sorted(tally(events)), applied(batch_id))
-        return self.table.read_last_write()
-
-    def of_members(self, rows: DataFrame) -> DataFrame:
-        """The complete tallies of the members in ``rows``; only those are shuffled."""
-        members = rows.select("member_id").distinct()
-        theirs = lookup(self.table.read(), members, ["member_id"], "first_ts", how="left_semi")
-        return merge_tallies(theirs)
-
-    def of_days(self, rows: DataFrame) -> DataFrame:
-        """The complete tallies of each ``event_date`` in ``rows``.
-
-        This is a filter rather than a join, which would gather a whole day in one task.
-        """
-        days = collect_bounded(rows.select("event_date").distinct(), MAX_DAYS, "days in one batch")
-        is_wanted = F.col("event_date").isin([row.event_date for row in days])
-        return merge_tallies(self.table.read().where(is_wanted))
-
-    def _sorted(self, tallies: DataFrame) -> DataFrame:
-        return tallies.sortWithinPartitions(self._sort_by) if self._sort_by else tallies
-
-
-class TalliedTable:
-    """A batch handler that re-derives the stored rows of the members, or days, a batch touches."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        derive: Callable[[DataFrame], DataFrame],
-        key: Literal["member_id", "event_date"] = "member_id",
-    ):
-        self.current = StoredTable(spark, f"{folder}/current", key=[key])
-        by_day = key == "event_date"
-        self._tallies = Tallies(spark, f"{folder}/tallies", sort_by=key if by_day else None)
-        self._complete = self._tallies.of_days if by_day else self._tallies.of_members
-        self._derive = derive
-
-    def __call__(self, events: DataFrame, batch_id: int) -> None:
-        if is_due(self.current, batch_id):
-            arrived = self._tallies.add(events, batch_id)
-            tallies = self._complete(arrived) if self.current.exists else arrived
-            self.current.upsert(self._derive(tallies), applied(batch_id))
+def add_tallies(table: StoredTable, events: DataFrame, batch_id: int) -> DataFrame:
+    """Append a micro-batch's tallies to ``table``, once, and return them."""
+    arrived = materialize(tally(events))
+    if is_due(table, batch_id):
+        table.append(arrived, applied(batch_id), merge_tallies)
+    return arrived

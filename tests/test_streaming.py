@@ -59,8 +59,43 @@ def run_in_waves(spark, tmp_path, job, stop_at, **options):
     ],
 )
 def test_waves_a_stop_and_compaction_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, job):
-    monkeypatch.setattr(stored, "MAX_LIVE_VERSIONS", 1)
+    monkeypatch.setattr(stored, "MAX_SMALL_FILES", 1)
     assert_matches_sql(run_in_waves(spark, tmp_path, job, "current"), awkward_dir, sql_of(job))
+    assert_matches_sql(read_stored(spark, tmp_path / "*/current"), awkward_dir, sql_of(job))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        members.stream_main_interest,
+        engagement.stream_daily_engagement,
+        engagement.stream_claim_followup,
+        engagement.stream_browsing_sessions,
+        engagement.stream_lapse_alerts,
+    ],
+)
+def test_one_late_row_reads_only_a_part_of_what_is_stored(spark, tmp_path, monkeypatch, job):
+    def deliver(events):
+        timed = [(member, NOON + timedelta(days)) for member, days in events]
+        add_rows(tmp_path / "in", "app_usage", [(no, "session", at) for no, at in timed])
+        add_rows(tmp_path / "in", "web_visits", [(no, "page", None, None, at) for no, at in timed])
+        add_rows(tmp_path / "in", "claims", [(no, "I10", at.date()) for no, at in timed])
+        job(spark, tmp_path / "in", tmp_path / "out")
+
+    write_tables(tmp_path / "in")
+    deliver([(member, 20 * visit) for member in range(40) for visit in range(8)])
+    stored_files = {file.as_uri() for file in tmp_path.glob("out/**/part-*.parquet")}
+    read, files_read = stored.StoredTable.read, []
+
+    def watched_read(*arguments):
+        files_read.append((rows := read(*arguments)).inputFiles())
+        return rows
+
+    monkeypatch.setattr(stored.StoredTable, "read", watched_read)
+    deliver([(1, 20)])
+    *by_the_batch, _ = files_read
+    # About an eighth: the rows lie in eight buckets of members, or on eight days.
+    assert 0 < len(stored_files & set().union(*by_the_batch)) < len(stored_files) / 4
 
 
 def test_each_line_is_loaded_or_quarantined_once(spark, awkward_dir, tmp_path):
