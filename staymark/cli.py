@@ -20,6 +20,7 @@ from staymark.plans import (
     ingest,
     insights,
     outreach,
+    retraining,
     sweeps,
     training,
 )
@@ -28,6 +29,7 @@ from staymark.streaming import deliveries, engagement, members, rescoring
 
 JOB_MODULES = (
     training,
+    retraining,
     ingest,
     features,
     evaluation,
@@ -48,7 +50,12 @@ JOB_MODULES = (
 OPTION_HELP = {
     "data_dir": "the folder with the input tables",
     "output_dir": "where to write; by default a new folder below spark.checkpoint.dir",
-    "model_dir": "the folder of a stored model",
+    "model_dir": "the folder of a stored model, or the output folder of the job that stored it",
+    "search_dir": "the output folder of hyperparameter_search, to use its winner",
+    "scores_dir": "the output folder of score_members, to use in place of member_scores",
+    "vocabulary_dir": "a stored vocabulary, feature table or model, to spare the training logs",
+    "patience": "how many trees without a better held-out precision end a fit",
+    "candidates": "how many settings to draw from the default grid",
     "min_recall": "the share of all churners that a list has to reach",
     "threshold": "the lowest score that counts as predicted churn",
     "folds": "the number of cross-validation folds",

@@ -18,6 +18,8 @@ from staymark.models.settings import SEED, TREES, TreeSettings
 from staymark.models.training import TrainingSet
 from staymark.operators import activity, terms
 from staymark.operators.features import member_features, model_input
+from staymark.operators.frames import concurrently, union_all
+from staymark.operators.policies import policy_effects
 from staymark.operators.ranking import (
     CUTOFF_SUMMARY,
     DEFAULT_MIN_RECALL,
@@ -28,6 +30,7 @@ from staymark.operators.ranking import (
 from staymark.operators.running import with_position
 from staymark.operators.vocabulary import Vocabulary
 from staymark.sources.schemas import TRAIN
+from staymark.sources.stored import store
 from staymark.sources.tables import (
     Bundle,
     read_bundle,
@@ -36,7 +39,7 @@ from staymark.sources.tables import (
     read_training_bundle,
     untreated,
 )
-from staymark.sources.workspace import materialize
+from staymark.sources.workspace import materialize, output_folder
 
 DAYS_PER_YEAR = 365
 
@@ -56,7 +59,7 @@ def random_forest_challenger(
     """Cross-validate a random forest on the sweep's folds, for a row to hold against its winner."""
     training = TrainingSet.of(read_training_bundle(spark, data_dir), folds)
     forest = RandomForestClassifier(weightCol="weight", seed=SEED)
-    curve = precision_curve(materialize(estimator_held_out_scores(training, forest)))
+    curve = precision_curve(estimator_held_out_scores(training, forest))
     return best_cutoffs(curve, [min_recall]).select(*CUTOFF_SUMMARY)
 
 
@@ -73,21 +76,20 @@ def page_text_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def interest_segments(spark: SparkSession, data_dir: str, segments: int = 8) -> DataFrame:
     """Group members by the mix of topics they read, so that outreach content can be tailored."""
     mentions = terms.topic_mentions(read_table(spark, data_dir, "web_visits"))
-    profiles = topic_profiles(terms.count_terms(mentions), Vocabulary.learn(mentions))
-    return segment_profiles(materialize(profiles), segments).drop("profile")
+    counts = materialize(terms.count_terms(mentions))
+    vocabulary = Vocabulary.learn(counts)
+    profiles = materialize(topic_profiles(counts, vocabulary))
+    return segment_profiles(profiles, vocabulary.sizes[terms.TOPIC], segments).drop("profile")
 
 
 def outreach_weighted_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate churn with and without outreach, weighting by the inverse chance of each."""
-    bundle = read_bundle(spark, data_dir, TRAIN)
-    members = materialize(activity.with_row_counts(bundle.churn_labels, bundle.logs))
-    propensity = fit_logistic(members, _log_volumes(), "outreach")
-    weight = 1 / F.when(F.col("outreach") == 1, propensity).otherwise(1 - propensity)
-    return members.groupBy("outreach").agg(
+    weighted_rate = F.sum(F.col("weight") * F.col("churn")) / F.sum("weight")
+    return _weighted_members(read_bundle(spark, data_dir, TRAIN)).groupBy("outreach").agg(
         F.count("*").alias("members"),
         F.avg("churn").alias("churn_rate"),
-        F.avg(propensity).alias("mean_propensity"),
-        (F.sum(weight * F.col("churn")) / F.sum(weight)).alias("weighted_churn_rate"),
+        F.avg("propensity").alias("mean_propensity"),
+        weighted_rate.alias("weighted_churn_rate"),
     )
 
 
@@ -110,8 +112,52 @@ def outreach_uplift_scores(spark: SparkSession, data_dir: str, trees: int = TREE
         churn_chance(outreach=1).alias("treated_probability"),
     )
     uplift = F.col("untreated_probability") - F.col("treated_probability")
-    members = materialize(chances.withColumn("uplift", uplift))
-    return with_position(members, riskiest_first("uplift"), "rank")
+    return with_position(chances.withColumn("uplift", uplift), riskiest_first("uplift"), "rank")
+
+
+def outreach_policy_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    gain: int = 200,
+    cost: int = 50,
+    trees: int = TREES,
+) -> DataFrame:
+    """Estimate whom outreach really saves when it follows the current scores, risk or uplift.
+
+    For each policy and list size, the weighted churn of the listed members who were contacted is
+    held against that of those who were not. The rankings are written to ``policy_rankings``.
+    """
+    bundle = read_scoring_bundle(spark, data_dir)
+    members = _weighted_members(bundle).select("member_id", "weight", "outreach", "churn")
+
+    def risks() -> DataFrame:
+        model = TrainingSet.of(read_training_bundle(spark, data_dir)).fit(TreeSettings(trees=trees))
+        return model.score(bundle)
+
+    risk, uplift = concurrently(spark, [risks, lambda: outreach_uplift_scores(spark, data_dir, trees)])
+    policies = {
+        "current": read_table(spark, data_dir, "member_scores"),
+        "risk": risk.select("member_id", "churn_probability"),
+        "uplift": uplift.select("member_id", "uplift"),
+    }
+    valued = union_all(
+        members.withColumn("policy", F.lit(name)).join(
+            values.toDF("member_id", "value"), "member_id", "left"
+        )
+        for name, values in policies.items()
+    )
+    ranked = with_position(valued, riskiest_first("value"), "rank", by=["policy"])
+    rankings = store(ranked, f"{output_folder(spark, output_dir)}/policy_rankings")
+    return policy_effects(rankings, members.count(), gain, cost)
+
+
+def _weighted_members(bundle: Bundle) -> DataFrame:
+    """The labels with the ``propensity`` for outreach, and the inverse chance of what happened."""
+    members = materialize(activity.with_row_counts(bundle.churn_labels, bundle.logs))
+    propensity = fit_logistic(members, _log_volumes(), "outreach")
+    weight = 1 / F.when(F.col("outreach") == 1, propensity).otherwise(1 - propensity)
+    return members.withColumns({"propensity": propensity, "weight": weight})
 
 
 def _log_volumes() -> list[Column]:
