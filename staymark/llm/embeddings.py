@@ -107,7 +107,7 @@ def _placements(
 
 
 def _tiles(placed: DataFrame, cell_rows: int) -> DataFrame:
-    """Cut each cell into chunks, its own vectors first; a tile pairs one of those with any chunk."""
+    """Cut each cell into chunks, its own vectors first; a tile pairs one of those with any."""
     is_home, own, guests = F.col("home"), F.col("own"), F.col("guests")
     sizes = placed.groupBy("space", "cell").agg(
         F.ceil(F.count_if(is_home) / cell_rows).alias("own"),

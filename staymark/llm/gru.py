@@ -29,7 +29,7 @@ def initial_weights(features: int, units: int, random: np.random.Generator) -> W
 
 
 def forward(weights: Weights, inputs: np.ndarray) -> tuple[np.ndarray, Backward]:
-    """One output per sequence, and a function from their gradients to those of weights and inputs."""
+    """One output per sequence, and a function that passes their gradients back."""
     steps, sequences, _ = inputs.shape
     units = weights["recurrent"].shape[-1]
     both = np.stack([inputs, inputs[::-1]], axis=1)

@@ -49,7 +49,7 @@ class Banding(NamedTuple):
 
 
 def choose_banding(threshold: float, recall: float, max_hashes: int = MAX_HASHES) -> Banding:
-    """The most selective banding that finds a pair right at ``threshold`` with chance ``recall``."""
+    """The most selective banding that finds a pair at ``threshold`` with chance ``recall``."""
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("the threshold must be in (0, 1] and the recall in (0, 1)")
     for rows in range(max_hashes, 0, -1):

@@ -25,7 +25,7 @@ _LOWEST_THRESHOLD_BIN = 50
 
 @dataclass(frozen=True)
 class SpanModel:
-    """SQL for a candidate's probability from the array ``c.features``, and each kind's threshold."""
+    """SQL for a candidate's probability from the array ``c.features``, and thresholds by kind."""
 
     probability_sql: str
     thresholds: Mapping[str, float]
@@ -46,13 +46,17 @@ def fit_span_model(
     listed = F.transform("spans", lambda span: F.concat_ws(":", *[span[f] for f in fields]))
     is_listed = F.array_contains(listed, F.concat_ws(":", *[found[f] for f in fields]))
     label = F.coalesce(is_listed, F.lit(False)).cast("int")
-    described = proposed.select("held_out", "col.kind", *named(label=label, features=features(found)))
+    inputs = named(label=label, features=features(found))
+    described = proposed.select("held_out", "col.kind", *inputs)
     described = staged(described).dropna(subset="kind")
 
-    training = described.where(~F.col("held_out")).withColumn("features", array_to_vector("features"))
+    vectors = described.withColumn("features", array_to_vector("features"))
+    training = vectors.where(~F.col("held_out"))
     if training.isEmpty():
         return SpanModel("0D", {})
-    booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.5, minInstancesPerNode=3, seed=0)
+    booster = GBTClassifier(
+        maxIter=trees, maxDepth=depth, stepSize=0.5, minInstancesPerNode=3, seed=0
+    )
     probability_sql = _as_sql(booster.fit(training))
 
     scored = described.where("held_out").select("kind", "label", F.struct("features").alias("c"))

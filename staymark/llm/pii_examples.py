@@ -34,7 +34,7 @@ _PLAIN_FORMATS = {
               "!##-!##-####", "!##.!##.####", "0! ## ## ## ##", "(0!#) #### ####"),
     "national_id": ("!##-##-####",),
     "iban": ("DE?? #### #### #### #### ##", "ES??####################", "NL?? BANK #### #### ##"),
-    "secret": tuple(prefix + ("^" * 16 if prefix.isupper() else "*" * 32) for prefix in KEY_PREFIXES),
+    "secret": tuple(start + ("^" * 16 if start.isupper() else "*" * 32) for start in KEY_PREFIXES),
 }
 # Formats that are personal data only after a cue.
 _AMBIGUOUS_FORMATS = {

@@ -73,7 +73,7 @@ class Segment:
         return {"item": kind // 2, "doc": doc, "start": start, "end": end, "exact": kind % 2 == 1}
 
     def _occurrences(self, phrases: Phrases, slop: int) -> Iterator[np.ndarray]:
-        """Rows ``(2 * item + exact, start, end)``, from a bounded number of candidates at a time."""
+        """Rows ``(2 * item + exact, start, end)``, from a bounded set of candidates at a time."""
         local = pc.index_in(phrases.vocabulary, self._terms).fill_null(_NO_TERM).to_numpy()
         padding, terms = phrases.terms == _NO_TERM, local[phrases.terms].astype(np.int64)
         possible = (padding | (terms != _NO_TERM)).all(axis=1)

@@ -57,9 +57,9 @@ def score_quality(
     ``score`` is the posterior chance of being good, and ``kept`` whether it reaches ``threshold``.
 
     A null, empty or blank text scores 0, and long texts are measured whole. Null hosts form one
-    host, and null paths one path on it. Repeated rows and null ids each count and get a row. Without
-    labels of both classes there is no evidence, and the priors decide. Other columns are ignored,
-    and an empty table gives no rows.
+    host, and null paths one path on it. Repeated rows and null ids each count and get a row.
+    Without labels of both classes there is no evidence, and the priors decide. Other columns are
+    ignored, and an empty table gives no rows.
     """
 
     @F.arrow_udf("array<float>")

@@ -80,7 +80,8 @@ def _scan(
         if block["length"] % width:
             raise ValueError(f"{path} stops in the middle of an id")
         left = block["length"] // width - first
-        ids = np.frombuffer(read_range(path, first * width, min(left, block_tokens) * width), id_type)
+        content = read_range(path, first * width, min(left, block_tokens) * width)
+        ids = np.frombuffer(content, id_type)
         ends = first + 1 + np.flatnonzero(ids == end_id)
         if is_open := bool(left <= block_tokens and ids[-1] != end_id):
             ends = np.append(ends, first + left)

@@ -41,14 +41,16 @@ class TextEncoder:
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         if suffix:
-            self._ends_word[[id_ for name, id_ in vocabulary.items() if name.endswith(suffix)]] = True
+            word_ends = [id_ for name, id_ in vocabulary.items() if name.endswith(suffix)]
+            self._ends_word[word_ends] = True
         probe = pa.array([_PROBE])
         self._is_wordwise = bool(suffix) and self._wordwise(probe).equals(self._whole(probe))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each has; a null text is empty."""
         texts = texts.fill_null("")
-        ids, offsets = arrays.flat_lists((self._wordwise if self._is_wordwise else self._whole)(texts))
+        lists = self._wordwise(texts) if self._is_wordwise else self._whole(texts)
+        ids, offsets = arrays.flat_lists(lists)
         return np.insert(ids, offsets[1:], self._end_id), np.diff(offsets) + 1
 
     def _whole(self, texts: pa.Array) -> pa.ListArray:
@@ -57,12 +59,13 @@ class TextEncoder:
         return pa.array([np.array(each.ids, np.int32) for each in encodings], pa.list_(pa.int32()))
 
     def _wordwise(self, texts: pa.Array) -> pa.ListArray:
-        """Each word is cut in two, letters and closing punctuation, to leave fewer distinct ones."""
+        """Words are cut into letters and closing punctuation, to leave fewer distinct ones."""
         words = arrays.spaced_words(texts)
         data, offsets = arrays.flat_bytes(words.vocabulary)
         stems = pc.ascii_rtrim(words.vocabulary, string.punctuation)
         # From "İ" on, a letter may normalise to a letter and a mark, which joins the punctuation.
-        is_apart = pc.and_(pc.utf8_is_alpha(stems), pc.less(pc.utf8_slice_codeunits(stems, -1), "İ"))
+        ends_plainly = pc.less(pc.utf8_slice_codeunits(stems, -1), "İ")
+        is_apart = pc.and_(pc.utf8_is_alpha(stems), ends_plainly)
         stems = pc.if_else(is_apart, stems, words.vocabulary)
         cuts = np.repeat(offsets, 2)[:-1]
         cuts[1::2] += pc.binary_length(stems).to_numpy()

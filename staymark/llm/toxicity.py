@@ -39,7 +39,7 @@ _LEARNING_RATE = 0.03
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the inputs, and the weights: the network's, ``embeddings`` and ``text_bias``."""
+    """The inputs' hashes, and the weights: the network's, ``embeddings`` and ``text_bias``."""
 
     input_hashes: np.ndarray
     weights: gru.Weights
@@ -47,7 +47,8 @@ class ToxicityModel:
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The chance that each whole text is toxic."""
         words = input_words(texts)
-        _, evidence = _strongest(self.weights, words, find_inputs(words.vocabulary, self.input_hashes))
+        hits = find_inputs(words.vocabulary, self.input_hashes)
+        _, evidence = _strongest(self.weights, words, hits)
         log_odds = evidence.sum(axis=1, dtype=float) + self.weights["text_bias"]
         return np.exp(-np.logaddexp(0, -log_odds))
 
@@ -61,7 +62,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Train on a sample of the texts that ``labels (doc_id, toxic)`` marks 1 or 0.
 
-    The sample has at most ``max_rows`` whole texts and ``max_bytes``, half of each for either class.
+    The sample has at most ``max_rows`` whole texts and ``max_bytes``, half of each per class.
     It is drawn by hash, so partitioning does not matter, and copies of a text count once. Rows with
     a null id, text or label are not learned from. Without texts of both classes, the model gives
     every text the smoothed share of toxic labels.
@@ -93,7 +94,7 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ToxicityModel:
     weights = gru.initial_weights(_FEATURES, _UNITS, random)
     embeddings = random.normal(0, 0.01, (len(input_hashes), _FEATURES))
     embeddings[:, 0] = log_ratios / 4
-    weights |= {"embeddings": embeddings.astype(np.float32), "text_bias": np.full(1, -2, np.float32)}
+    weights.update(embeddings=embeddings.astype(np.float32), text_bias=np.full(1, -2, np.float32))
     if len(set(labels)) < 2:
         weights["output_bias"][:] = -np.inf
         weights["text_bias"][:] = np.log((labels.sum() + 0.1) / ((1 - labels).sum() + 0.9))
@@ -108,12 +109,13 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ToxicityModel:
         for rate in rates_of_pass:
             batch = random.integers(len(labels), size=_TEXTS_PER_STEP)
             codes = _window_codes(words, np.repeat(batch, STRONGEST_WINDOWS), chosen[batch].ravel())
-            optimiser.step(_gradients(weights, hits, codes, chosen[batch] >= 0, labels[batch]), rate)
+            gradients = _gradients(weights, hits, codes, chosen[batch] >= 0, labels[batch])
+            optimiser.step(gradients, rate)
     return ToxicityModel(input_hashes, weights)
 
 
 def _window_codes(words: arrays.Words, texts: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    """The word codes, by time, of the given windows; window 0 begins half a window before its text."""
+    """The word codes of the given windows, by time; window 0 lies half before its text."""
     places = words.offsets[texts] + (windows - 1) * _STRIDE + np.arange(WINDOW_WORDS)[:, None]
     inside = (places >= words.offsets[texts]) & (places < words.offsets[texts + 1])
     codes = np.full(places.shape, len(words.vocabulary))

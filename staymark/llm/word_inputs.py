@@ -19,7 +19,7 @@ _MIN_G = 12.0
 
 
 class Hits(NamedTuple):
-    """Which inputs the words of a vocabulary have; a word's vector is the weighted sum of theirs."""
+    """Which inputs the words of a vocabulary have; a word's vector is their weighted sum."""
 
     offsets: np.ndarray
     inputs: np.ndarray
@@ -92,7 +92,8 @@ def _hashed_inputs(
     for part in arrays.portions(pc.binary_length(vocabulary).to_numpy() + 2, _BYTES_AT_ONCE):
         if 0 in kinds:
             yield 0, np.arange(part.start, part.stop), arrays.word_hashes(vocabulary[part])
-        data, offsets = arrays.flat_bytes(pc.binary_join_element_wise("", vocabulary[part], "", " "))
+        between_spaces = pc.binary_join_element_wise("", vocabulary[part], "", " ")
+        data, offsets = arrays.flat_bytes(between_spaces)
         owners = arrays.owners_of(np.diff(offsets))
         room = offsets[owners + 1] - np.arange(len(data))
         ahead = np.ndarray(len(data), "<u8", data.tobytes() + bytes(7), strides=1).copy()

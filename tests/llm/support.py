@@ -28,7 +28,7 @@ def prose(seed, words=120):
 
 
 def odd_rows():
-    """``(doc_id, text)`` with nulls, blanks, repeats, a shared id, rare characters and a long text."""
+    """``(doc_id, text)``: nulls, blanks, repeats, a shared id, rare characters and long texts."""
     return [
         (1, prose(1)),
         (1, prose(1)),
@@ -59,7 +59,8 @@ def write_corpus(spark, folder, docs=(), labels=(), benchmark=(), embeddings=())
         "embeddings": (embeddings, "vec_id long, embedding array<float>, label int"),
     }
     for name, (rows, ddl) in tables.items():
-        small_table(spark, rows, ddl).coalesce(2).write.parquet(str(Path(folder, f"{name}.parquet")))
+        path = Path(folder, f"{name}.parquet")
+        small_table(spark, rows, ddl).coalesce(2).write.parquet(str(path))
     return str(folder)
 
 

@@ -76,7 +76,7 @@ def test_odd_rows_and_items_in_small_segments_and_blocks(spark):
 
 
 def test_a_word_put_in_between_makes_a_proximity_match(spark):
-    docs = documents(spark, [(1, "x a b c d y"), (2, "a b x c d"), (3, "a x b x c d"), (4, "b a c d")])
+    docs = documents(spark, enumerate(["x a b c d y", "a b x c d", "a x b x c d", "b a c d"], 1))
     benchmark = documents(spark, [("q1", "A b, c d")], "item_id string, text string")
     matches = find_matches(build_index(docs), benchmark, slop=1)
     spans = matches.select("doc_id", "item_id", "start", "end", "exact").collect()
@@ -105,9 +105,12 @@ def test_a_segment_finds_what_walking_the_words_finds(slop, texts, items):
 
 
 def test_the_job_gives_the_digests_of_the_sample(spark, sample_dir):
+    def digest(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
     rows = [row[:2] for row in read_rows(sample_dir, "documents")]
     expected = [
-        (*counts, len(ids), hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), hit)
+        (*counts, len(ids), digest(",".join(sorted(map(str, ids)))), hit)
         for *counts, ids, hit in slid(rows, read_rows(sample_dir, "benchmark"))
     ]
     assert any(row[-1] for row in expected)

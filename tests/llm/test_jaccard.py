@@ -50,7 +50,8 @@ def test_groups_chains_and_odd_rows_in_small_tiles(spark):
 
     kept = keep_one_per_class(docs, joined)
     assert kept.dtypes == docs.dtypes
-    assert_same_rows(kept.select("doc_id").collect(), joined.where("kept").select("doc_id").collect())
+    chosen = joined.where("kept").select("doc_id").collect()
+    assert_same_rows(kept.select("doc_id").collect(), chosen)
 
 
 def test_the_job_finds_every_link_of_the_sample(spark, sample_dir):

@@ -54,9 +54,10 @@ def test_the_strength_of_a_beta_prior_is_recovered(spark):
     draw = np.random.default_rng(0)
     sizes, rates = draw.integers(1, 60, 4_000), draw.beta(14, 6, 4_000)
     good = draw.binomial(sizes, rates)
-    groups = small_table(spark, zip(sizes.tolist(), good.tolist(), strict=True), "n long, good long")
+    groups = small_table(spark, np.column_stack([sizes, good]).tolist(), "n long, good long")
     parent = F.lit(good.sum() / sizes.sum()), F.lit(sizes.sum())
-    assert prior_strength(groups, *parent, np.mean(rates * (1 - rates))) == pytest.approx(20, rel=0.1)
+    strength = prior_strength(groups, *parent, within=np.mean(rates * (1 - rates)))
+    assert strength == pytest.approx(14 + 6, rel=0.1)
 
 
 @pytest.mark.parametrize("has_labels", [True, False])

@@ -70,7 +70,8 @@ def test_odd_rows_come_back_in_id_order_and_damage_is_noticed(spark, tmp_path):
     assert_same_rows([(r.doc_id, r.ids) for r in stored], [(no, library_ids(t)) for no, t in rows])
     known = sorted(no for no, _ in rows if no is not None)
     assert [row.doc_id for row in stored] == [*known, None, None]
-    assert [row.start for row in stored] == np.cumsum([0, *[len(r.ids) for r in stored]])[:-1].tolist()
+    *starts, _ = np.cumsum([0, *[len(row.ids) for row in stored]])
+    assert [row.start for row in stored] == starts
 
     uses = Counter(id_ for row in stored for id_ in row.ids)
     ranks = spark.read.parquet(str(folder / "ranks")).where("uses > 0").orderBy("rank").collect()

@@ -34,7 +34,8 @@ def model(spark):
 
 def test_backpropagation_equals_finite_differences():
     draw = np.random.default_rng(0)
-    weights = {name: draw.normal(size=w.shape) for name, w in gru.initial_weights(3, 2, draw).items()}
+    shapes = {name: values.shape for name, values in gru.initial_weights(3, 2, draw).items()}
+    weights = {name: draw.normal(size=shape) for name, shape in shapes.items()}
     inputs, d_output = draw.normal(size=(5, 4, 3)), draw.normal(size=4)
     gradients, d_inputs = gru.forward(weights, inputs)[1](d_output)
 
