@@ -84,7 +84,7 @@ def fit_booster(vectors: DataFrame, fit: Fit = Fit()) -> Booster:
 
 
 def shard_count(members: int, cores: int) -> int:
-    """More shards mean more histograms to shuffle, so there are no more than cores or size ask for."""
+    """Each shard adds histograms to shuffle, so there are only as many as cores or size need."""
     to_fill_cores = min(cores, math.ceil(members / MIN_MEMBERS_PER_SHARD))
     return max(MIN_SHARDS, to_fill_cores, math.ceil(members / MAX_MEMBERS_PER_SHARD))
 
@@ -113,7 +113,8 @@ class _TrainingTable:
             self._store_margins(running)
         for steps in self._turns(running):
             for fit_no, splits, ranked in self._splits(steps).collect():
-                running[fit_no].advance(np.frombuffer(splits, SPLIT), np.frombuffer(ranked, np.int64))
+                counts = np.frombuffer(ranked, np.int64)
+                running[fit_no].advance(np.frombuffer(splits, SPLIT), counts)
 
     def release(self) -> None:
         """Free the cached copy."""

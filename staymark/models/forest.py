@@ -73,7 +73,8 @@ class Decisions:
         leaf = np.zeros((*splits.shape[:-1], self.members), np.int16)
         for level in range(splits.shape[-1].bit_length()):
             is_at_node = leaf[..., None, :] == np.arange(2**level, dtype=np.int16)[:, None]
-            leaf += leaf + (is_at_node & self._goes_right[numbers[..., nodes_at(level)]]).any(axis=-2)
+            goes_right = self._goes_right[numbers[..., nodes_at(level)]]
+            leaf += leaf + (is_at_node & goes_right).any(axis=-2)
         return leaf.astype(np.intp)
 
 
@@ -118,7 +119,8 @@ class Forest(NamedTuple):
         at_once = max(_WALKED_CELLS // max(decisions.members * leaves, 1), 1)
         for first in range(0, self.size, at_once):
             trees = np.arange(first, min(first + at_once, self.size))
-            total += self.value.take(decisions.leaves(splits[trees]) + leaves * trees[:, None]).sum(0)
+            reached = decisions.leaves(splits[trees]) + leaves * trees[:, None]
+            total += self.value.take(reached).sum(axis=0)
         return total
 
     def contributions(self, cells: Cells) -> tuple[np.ndarray, np.ndarray]:

@@ -44,7 +44,7 @@ class Bins(NamedTuple):
 class Step(NamedTuple):
     """What one fit needs from one pass.
 
-    ``finished`` are the trees not yet added to the stored margins. The next tree has the ``growing``
+    ``finished`` are the trees not yet added to the stored margins. The next one has ``growing``
     splits so far, is due a split of all nodes at ``level``, and draws its samples from ``seed``.
     """
 

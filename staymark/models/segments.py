@@ -1,4 +1,4 @@
-"""Segments of members with a similar mix of topics. Profiles stay sparse; only centres are dense."""
+"""Segments of members with a similar mix of topics. Profiles are sparse, and centres dense."""
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from staymark.operators.vocabulary import Vocabulary
 
 
 def topic_profiles(topic_counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``(member_id, visits, profile)``: the topics read, by number, each with its share of visits."""
+    """``(member_id, visits, profile)``: the topics read, by number, with their shares."""
     numbered = lookup(topic_counts, vocabulary.terms, ["kind", "term"], spread_by="member_id")
     members = numbered.groupBy("member_id").agg(
         F.sum("mentions").alias("visits"),
@@ -28,7 +28,9 @@ def topic_profiles(topic_counts: DataFrame, vocabulary: Vocabulary) -> DataFrame
     return members.select("member_id", "visits", F.transform("topics", share).alias("profile"))
 
 
-def segment_profiles(profiles: DataFrame, topics: int, segments: int, seed: int = SEED) -> DataFrame:
+def segment_profiles(
+    profiles: DataFrame, topics: int, segments: int, seed: int = SEED
+) -> DataFrame:
     """Add a k-means ``segment``, from 1, and the ``squared_distance`` to the segment's mean.
 
     ``profiles`` is read repeatedly, so it should be materialized.

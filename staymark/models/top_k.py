@@ -35,12 +35,13 @@ class Search(NamedTuple):
         return cls(k, 0, [int(steps.min(1).sum()), ~_LARGEST], [int(steps.max(1).sum()), _LARGEST])
 
     def count(self, margin: np.ndarray, member_id: np.ndarray, churn: np.ndarray) -> np.ndarray:
-        """Per bin: members, churners, the least of both keys and the complements of the greatest."""
+        """Per bin: members, churners, both keys' minima and the complements of their maxima."""
         keys = np.column_stack([np.rint(-margin * MARGIN_GRID).astype(np.int64), member_id])
         undecided = ((keys >= self.low) & (keys <= self.high)).all(axis=1)
         keys, axis = keys[undecided], int(self.low[0] == self.high[0])
         width = (self.high[axis] - self.low[axis]) // BINS + 1
-        bins = ((keys[:, axis] - self.low[axis]).view(np.uint64) // np.uint64(width)).astype(np.intp)
+        above_low = (keys[:, axis] - self.low[axis]).view(np.uint64)
+        bins = (above_low // np.uint64(width)).astype(np.intp)
         counts = np.full((6, BINS), _LARGEST)
         counts[:2] = np.bincount(bins, minlength=BINS), np.bincount(bins, churn[undecided], BINS)
         for least, values in zip(counts[2:], [*keys.T, *~keys.T], strict=True):

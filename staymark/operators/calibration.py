@@ -76,7 +76,7 @@ def _pool_violators(steps: DataFrame, by: Sequence[str]) -> DataFrame:
 def _step_starts(members: np.ndarray, churners: np.ndarray) -> np.ndarray:
     """Where the pooled steps begin: at the corners of the lower hull of the running totals.
 
-    A run is one step unless some point lies below its chord, and then the lowest is a corner. Depths
+    A run is one step unless a point lies below its chord, and then the lowest is a corner. Depths
     are integer cross products, so equal rates always pool. Each run takes one vectorised pass.
     """
     exact = np.int64 if members.sum() < 2**31 else object

@@ -21,7 +21,9 @@ from staymark.sources.tables import Bundle
 from staymark.sources.workspace import materialize
 
 
-def learn_features(bundle: Bundle, label_inputs: Sequence[str] = ()) -> tuple[DataFrame, Vocabulary]:
+def learn_features(
+    bundle: Bundle, label_inputs: Sequence[str] = ()
+) -> tuple[DataFrame, Vocabulary]:
     """The ``member_features`` of a training bundle and its vocabulary, from one count of terms.
 
     Treated and unlabelled members add to the vocabulary too. ``label_inputs`` names numeric label

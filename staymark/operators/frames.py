@@ -87,12 +87,14 @@ def lookup(
     """
     on, table = list(on), materialize(table)
     texts = [field.name for field in table.schema if field.dataType == StringType()]
-    count, text_bytes = table.agg(F.count("*"), F.sum(F.octet_length(F.concat_ws("", *texts)))).first()
+    row_bytes = F.octet_length(F.concat_ws("", *texts))
+    count, text_bytes = table.agg(F.count("*"), F.sum(row_bytes)).first()
     if count <= max_broadcast_rows and (text_bytes or 0) <= MAX_BROADCAST_TEXT_BYTES:
         return rows.join(F.broadcast(table), on, how)
 
     key = F.xxhash64(*[F.col(name).cast("string") for name in on])
-    sizes = rows.groupBy(key.alias("_key")).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+    needed = F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts")
+    sizes = rows.groupBy(key.alias("_key")).agg(needed)
     hot = materialize(sizes.orderBy(F.desc("_salts")).limit(HOT_KEYS))
     salts = F.coalesce("_salts", F.lit(1))
 

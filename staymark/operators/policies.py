@@ -28,7 +28,8 @@ def policy_effects(rankings: DataFrame, members: int, gain: int, cost: int) -> D
     steps = rankings.groupBy("policy", first_pct).agg(*[F.sum(v).alias(n) for n, v in sums.items()])
     in_order = Window.partitionBy("policy").orderBy("first_pct")
     pcts = F.sequence("first_pct", F.lead("first_pct", default=101).over(in_order) - 1)
-    lists = steps.select("policy", pcts.alias("pcts"), *[F.sum(n).over(in_order).alias(n) for n in sums])
+    so_far = [F.sum(name).over(in_order).alias(name) for name in sums]
+    lists = steps.select("policy", pcts.alias("pcts"), *so_far)
 
     def churn_rate(group: str) -> Column:
         return F.col(f"{group}_churn").cast("double") / F.col(f"{group}_weight").cast("double")

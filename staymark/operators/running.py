@@ -42,7 +42,8 @@ def range_slices(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
     sample = keyed.sample(share, seed=0).agg(F.sort_array(F.collect_list("_key")).alias("keys"))
     step = F.ceil(F.size("keys") / slices)
     chosen = F.filter("keys", lambda _, place: (place > 0) & (place % step == 0))
-    cuts = F.from_json(F.lit(sample.select(F.to_json(chosen)).first()[0]), sample.schema[0].dataType)
+    [as_json] = sample.select(F.to_json(chosen)).first()
+    cuts = F.from_json(F.lit(as_json), sample.schema["keys"].dataType)
 
     # A binary search for the number of cuts up to each row's key.
     sliced = keyed.withColumn("_slice", F.lit(0))

@@ -128,7 +128,7 @@ class Vocabulary:
         )
 
     def feature_table(self) -> DataFrame:
-        """``(position, feature, block, column)``: every exact name, and its column in wide tables."""
+        """``(position, feature, block, column)``: each exact name and its wide-table column."""
         fixed = [
             (span.positions.start, name, span.block, name)
             for name, span in self.spans.items()
@@ -165,4 +165,5 @@ def _column_name(measure: str) -> Column:
     """A safe column name, in which the term's number keeps ``Sleep`` and ``sleep`` apart."""
     prefixes = [F.when(F.col("kind") == kind, prefix) for kind, prefix in _COLUMN_PREFIXES.items()]
     safe = F.regexp_replace(F.substring("term", 1, _READABLE_LENGTH), "[^A-Za-z0-9]", "_")
-    return F.concat_ws("_", F.coalesce(*prefixes), F.col("term_no").cast("string"), safe, F.lit(measure))
+    number = F.col("term_no").cast("string")
+    return F.concat_ws("_", F.coalesce(*prefixes), number, safe, F.lit(measure))

@@ -171,7 +171,8 @@ def csv_folder_features(
     breaks = F.regexp_count(page_text(), F.lit("\n"))
     visits = bundle.web_visits.withColumn("line_breaks", breaks).drop("description")
     # Parsing costs far more than a scan, so each file is parsed once.
-    bundle = Bundle(*map(materialize, [bundle.app_usage, visits, bundle.claims, bundle.churn_labels]))
+    tables = [bundle.app_usage, visits, bundle.claims, bundle.churn_labels]
+    bundle = Bundle(*map(materialize, tables))
     path = f"{output_folder(spark, output_dir)}/training_features"
     members = _store_feature_table(*features.learn_features(bundle, label_inputs), path)
     totals = bundle.web_visits.groupBy("member_id").agg(F.sum("line_breaks").alias("line_breaks"))

@@ -135,7 +135,8 @@ def outreach_policy_comparison(
         model = TrainingSet.of(read_training_bundle(spark, data_dir)).fit(TreeSettings(trees=trees))
         return model.score(bundle)
 
-    risk, uplift = concurrently(spark, [risks, lambda: outreach_uplift_scores(spark, data_dir, trees)])
+    fits = [risks, lambda: outreach_uplift_scores(spark, data_dir, trees)]
+    risk, uplift = concurrently(spark, fits)
     policies = {
         "current": read_table(spark, data_dir, "member_scores"),
         "risk": risk.select("member_id", "churn_probability"),

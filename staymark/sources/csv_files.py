@@ -65,7 +65,7 @@ def _inferred_schema(text: DataFrame, names: Sequence[str]) -> StructType:
         return F.max(F.coalesce(*fitting))
 
     found = text.agg(*map(needed, names)).first() if names else []
-    return StructType([StructField(name, types[no or 0]) for name, no in zip(names, found, strict=True)])
+    return StructType(list(map(StructField, names, [types[no or 0] for no in found])))
 
 
 def read_export_lines(

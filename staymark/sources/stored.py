@@ -58,7 +58,7 @@ class StoredTable:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._commit_no = _last_commit_no(self._folder)
-        self._commit = {"partition_by": partition_by, "format": file_format, "files": [], "notes": {}}
+        self._commit = dict(partition_by=partition_by, format=file_format, files=[], notes={})
         self._written_here: set[str] = set()
         if self.exists:
             self._commit = json.loads(self._folder.read_text(_commit_file(self._commit_no)))
@@ -116,7 +116,8 @@ class StoredTable:
         piled = [file for files in small.values() if len(files) > MAX_SMALL_FILES for file in files]
         if piled:
             reader = self._spark.read.schema(rows.schema).option("basePath", self.path)
-            rows = rows.unionByName(merge(reader.parquet(*[self._folder.child(f.name) for f in piled])))
+            earlier = reader.parquet(*[self._folder.child(file.name) for file in piled])
+            rows = rows.unionByName(merge(earlier))
         return self._write(rows, notes, retired=piled)
 
     def upsert(
@@ -126,7 +127,7 @@ class StoredTable:
         notes: Notes | None = None,
         withdrawn: DataFrame | None = None,
     ) -> Self:
-        """Put ``rows`` in place of the stored rows with their ``key``, or that of a ``withdrawn`` row.
+        """Put ``rows`` in place of the stored rows with their ``key`` or a ``withdrawn`` row's.
 
         The key need not be unique. Only the partitions of those rows are read and rewritten.
         """

@@ -51,7 +51,9 @@ def untreated(labels: DataFrame) -> DataFrame:
     return labels.where(F.col("outreach") == 0)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, keep_extra: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, keep_extra: bool = False
+) -> DataFrame:
     """Read ``<name>.parquet``; failing that, the table as a job stored it, or its CSV.
 
     With ``keep_extra``, any columns that the table's schema does not declare follow the others.
@@ -76,7 +78,9 @@ def latest_labels(delivered: DataFrame) -> DataFrame:
     return latest.select("member_id", "line.*")
 
 
-def read_bundle(spark: SparkSession, data_dir: str, side: str, extra_labels: bool = False) -> Bundle:
+def read_bundle(
+    spark: SparkSession, data_dir: str, side: str, extra_labels: bool = False
+) -> Bundle:
     """Read the four tables of the ``train`` or ``test`` population, treated members included.
 
     With ``extra_labels``, the labels keep their undeclared columns.

@@ -45,7 +45,8 @@ class LapseAlerts:
         members = affected.select("member_id").distinct()
         spells = self._spells.read_beside(members).join(members, "member_id")
         notes = {**applied(batch_id), "clock": clock}
-        self.current.upsert(_lapses(_spells(spells), clock), ["member_id"], notes, withdrawn=members)
+        alerts = _lapses(_spells(spells), clock)
+        self.current.upsert(alerts, ["member_id"], notes, withdrawn=members)
 
 
 def _spells(periods: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def stream_main_interest(
 ) -> DataFrame:
     """Keep each member's main interest current as web visits arrive.
 
-    Spark's state store counts each member's visits per topic and, under a null topic, in all. Counts
+    Spark's state store counts a member's visits per topic and, under a null topic, in all. Counts
     only grow, so the new main interest is the stored one or one of the topics that just changed.
     """
     folder = f"{output_folder(spark, output_dir)}/main_interest"

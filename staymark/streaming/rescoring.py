@@ -85,7 +85,7 @@ class Rescorer:
         self.current.upsert(self._scores(members, tallies), ["member_id"], notes)
 
     def _tallies_of(self, members: DataFrame) -> DataFrame:
-        """The members' complete tallies; only their buckets are read, and only their rows shuffled."""
+        """The members' complete tallies; only their buckets are read, and their rows shuffled."""
         ids = members.select("member_id")
         theirs = lookup(self._tallies.read_beside(ids), ids, ["member_id"], "term", how="left_semi")
         return materialize(merge_tallies(theirs))

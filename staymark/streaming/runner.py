@@ -61,7 +61,7 @@ def follow_totals(
     poll_interval: str | None = None,
     derive: Callable[[DataFrame], DataFrame] = lambda changed: changed,
 ) -> DataFrame:
-    """Run an aggregation in Spark's state store, and upsert what ``derive`` makes of its changes."""
+    """Aggregate in Spark's state store, and upsert what ``derive`` makes of the changed rows."""
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         # The state store advances only if every batch, a replayed one too, is computed in full.

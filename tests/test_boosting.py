@@ -194,7 +194,7 @@ def test_early_stopping_follows_held_out_precision(fitted):
 
 def test_a_quarter_of_a_large_fold_is_watched_exactly(spark):
     members = 48_000
-    draws = [F.pmod(F.xxhash64("id", F.lit(no)), F.lit(size)) for no, size in enumerate([9, 50, 90])]
+    draws = [F.pmod(F.xxhash64("id", F.lit(size)), F.lit(size)) for size in (9, 50, 90)]
     table = spark.range(members).select(
         (F.col("id") * 7919 - 10**6).alias("member_id"),
         (draws[2] < 3 * draws[0] + draws[1] / 2).cast("int").alias("churn"),

@@ -25,7 +25,10 @@ def sessions(*events):
 
 
 def visits(*events):
-    return [(no, f"https://a.test/{topic}", title, None, noon(day)) for no, topic, title, day in events]
+    return [
+        (member, f"https://a.test/{topic}", title, None, noon(day))
+        for member, topic, title, day in events
+    ]
 
 
 # Members 1 and 3 of the sweep churn. Configurations 1 to 3 tie in precision, 2 and 3 also in AUC.
@@ -46,7 +49,12 @@ TABLES = {
     "web_visits": visits(
         (1, "sleep", "Better SLEEP", 5), (3, "diet", "Diet, sleepless", 4), (3, "diet", "Diet", 11)
     ),
-    "claims": [(1, "E11.9", march(4)), (1, "I10", march(6)), (2, "E11.9", march(1)), (2, "I10", None)],
+    "claims": [
+        (1, "E11.9", march(4)),
+        (1, "I10", march(6)),
+        (2, "E11.9", march(1)),
+        (2, "I10", None),
+    ],
     "test_churn_labels": [
         (1, date(2025, 1, 1), 1, 1),
         (2, date(2025, 2, 1), 0, 0),
@@ -139,7 +147,10 @@ EXPECTED = {
         "feature_a = 'claim_count' AND feature_b = 'num_app_sessions'",
         [("claim_count", "num_app_sessions", 10 / sqrt(208), sqrt(3) / 2)],
     ),
-    "feature_drift": ("feature = 'claim_count'", [("claim_count", 4 / 3, 0.75, 5 / 12, log(2) / 6)]),
+    "feature_drift": (
+        "feature = 'claim_count'",
+        [("claim_count", 4 / 3, 0.75, 5 / 12, log(2) / 6)],
+    ),
     "outreach_balance": (
         "feature = 'claim_count'",
         [("claim_count", 0.0, 0.0, 4 / 3, sqrt(8) / 3, -2.0)],
@@ -166,7 +177,8 @@ EXPECTED = {
     ),
     "signup_cohort_retention": (
         "true",
-        [(date(2025, 1, 1), march(3), 2, 0.5, 2, 1.0), (date(2025, 1, 1), march(10), 2, 0.5, 1, 0.5),
+        [(date(2025, 1, 1), march(3), 2, 0.5, 2, 1.0),
+         (date(2025, 1, 1), march(10), 2, 0.5, 1, 0.5),
          (march(1), march(3), 1, 0.0, 1, 1.0), (march(1), march(10), 1, 0.0, 1, 1.0)],
     ),
     "frequent_diagnosis_sets": (
@@ -175,7 +187,8 @@ EXPECTED = {
     ),
     "stream_member_activity": (
         "member_id IN (1, 4)",
-        [(1, 4, 1, 2, 3, 1, 2, noon(10), noon(5), march(6)), (4, 1, 0, 0, 0, 0, 0, None, None, None)],
+        [(1, 4, 1, 2, 3, 1, 2, noon(10), noon(5), march(6)),
+         (4, 1, 0, 0, 0, 0, 0, None, None, None)],
     ),
     "stream_daily_engagement": (
         "day(event_date) IN (4, 5)",
@@ -211,7 +224,8 @@ def test_job_gives_the_values_worked_out_by_hand(results, name):
 
 def test_the_effect_of_a_policy_by_hand(spark):
     rows = [("p", 1, 0, 1, 3.0), ("p", 2, 1, 0, 2.0), ("p", 3, 0, 0, 1.0), ("p", 4, 1, 1, 2.0)]
-    rankings = small_table(spark, rows, "policy string, rank long, outreach int, churn int, weight double")
+    columns = "policy string, rank long, outreach int, churn int, weight double"
+    rankings = small_table(spark, rows, columns)
     effects = {row.list_pct: row[2:] for row in policy_effects(rankings, 4, 200, 50).collect()}
     assert sorted(effects) == list(range(1, 101))
     assert effects[1] == effects[25] == (1, 0, None, 1.0, None, None)

@@ -126,7 +126,8 @@ def test_an_explicit_window_end_is_used(spark, export_dir):
 
 def test_callers_can_bring_their_own_topic_rule(spark, export_dir):
     mentions = topic_mentions(read_table(spark, export_dir, "web_visits"), F.col("title"))
-    assert sorted(Vocabulary.learn(mentions).terms.collect()) == [("topic", "A", 1), ("topic", "B", 2)]
+    terms = Vocabulary.learn(mentions).terms.collect()
+    assert sorted(terms) == [("topic", "A", 1), ("topic", "B", 2)]
 
 
 def test_150_000_topics_all_become_features(spark, tmp_path, monkeypatch):
@@ -134,7 +135,8 @@ def test_150_000_topics_all_become_features(spark, tmp_path, monkeypatch):
     topics, labels = 150_000, [(member, None, member % 2, 0) for member in range(1_000)]
     visits = [(no % 1_000, f"https://a.test/{no:06}", None, None, None) for no in range(topics)]
     sides = {"web_visits": visits, "churn_labels": labels}
-    data_dir = write_tables(tmp_path / "in", **sides, **{f"test_{n}": rows for n, rows in sides.items()})
+    sides |= {f"test_{name}": rows for name, rows in sides.items()}
+    data_dir = write_tables(tmp_path / "in", **sides)
 
     vocabulary = features.feature_vocabulary(spark, data_dir, tmp_path)
     assert vocabulary.where("term_no = int(term) + 1").count() == topics
@@ -142,7 +144,8 @@ def test_150_000_topics_all_become_features(spark, tmp_path, monkeypatch):
         features.aligned_scoring_matrix(spark, data_dir, vocabulary_dir=tmp_path),
         diagnostics.feature_churn_auc(spark, data_dir),
     ):
-        assert cells.where("feature LIKE 'topic%'").select("feature").distinct().count() == 2 * topics
+        names = cells.where("feature LIKE 'topic%'").select("feature").distinct()
+        assert names.count() == 2 * topics
 
 
 def test_quoted_line_breaks_and_extra_label_columns_are_kept(spark, export_dir):
@@ -166,7 +169,9 @@ def test_quoted_line_breaks_and_extra_label_columns_are_kept(spark, export_dir):
 @pytest.mark.parametrize(
     ("ending", "complaint"), [("noon", "not a valid timestamp"), ("NA,more", "MALFORMED")]
 )
-def test_a_bad_record_fails_whichever_columns_are_used(spark, export_dir, multi_line, ending, complaint):
+def test_a_bad_record_fails_whichever_columns_are_used(
+    spark, export_dir, multi_line, ending, complaint
+):
     # A deliberately corrupted record, made up for the test.
     path = export_dir / "train/web_visits.csv"
     path.write_text(f"{EXPORT['web_visits']}2,url,title,x,{ending}\n")

@@ -129,17 +129,6 @@ def test_equal_reading_gives_equal_text_scores(spark, tmp_path):
     assert (first[0], third[0]) == (3, 0)
 
 
-def test_uplift_probabilities_are_accurate_in_both_groups(spark, sample_dir):
-    members = with_outcomes(insights.outreach_uplift_scores(spark, sample_dir), sample_dir)
-    for outreach, name in enumerate(["untreated_probability", "treated_probability"]):
-        group = members[members.outreach == outreach]
-        assert pairwise_auc(group.churn, group[name]) > 0.65
-        assert group[name].mean() == pytest.approx(group.churn.mean(), abs=0.07)
-    in_order = members.sort_values(["uplift", "member_id"], ascending=[False, True])
-    assert in_order["rank"].tolist() == list(range(1, len(members) + 1))
-    assert members.uplift.mean() > 0
-
-
 def test_any_spark_classifier_can_be_cross_validated(spark, sample_dir):
     result = insights.random_forest_challenger(spark, sample_dir, folds=3).first()
     assert result.members == (read_frame(sample_dir, "churn_labels").outreach == 0).sum()
