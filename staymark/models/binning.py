@@ -17,7 +17,8 @@ def learn_bins(vectors: DataFrame, members: int) -> Bins:
     """Cut each feature at 0, and again after every ``1 / QUANTILES`` of all members.
 
     Values are rounded before they are counted, which bounds each feature's window whatever the
-    number of members and, unlike a sketch, gives the same cuts for any partitioning.
+    number of members and, unlike a sketch, gives the same cuts for any partitioning. The cuts at 0
+    are not collected, and the others number at most ``QUANTILES`` times a member's mean entries.
     """
     cells = vectors.select(F.explode("features").alias("feature", "value"))
     counts = cells.groupBy("feature", _rounded_up(F.col("value")).alias("threshold")).count()
@@ -27,14 +28,12 @@ def learn_bins(vectors: DataFrame, members: int) -> Bins:
         (through - F.col("count")) * QUANTILES, members
     )
     has_larger = F.lead("threshold").over(in_order).isNotNull()
-    cuts = (
-        counts.withColumn("cut", F.when(ends_bin & has_larger, F.col("threshold")))
-        .groupBy("feature")
-        .agg(F.collect_list("cut").alias("cuts"))
-    )
-    pairs = sorted((row.feature, cut) for row in cuts.collect() for cut in {0.0, *row.cuts})
-    features, thresholds = zip(*pairs, strict=True)
-    return Bins(np.array(features, np.int32), np.array(thresholds))
+    is_cut = ends_bin & has_larger & (F.col("threshold") != 0)
+    cut = F.when(is_cut, F.struct("feature", "threshold"))
+    last, cuts = counts.withColumn("cut", cut).agg(F.max("feature"), F.collect_list("cut")).first()
+    at_zero = sort_key(np.arange(last + 1), 0.0)
+    keys = np.sort(np.append(at_zero, [sort_key(*pair) for pair in cuts]))
+    return Bins(keys.real.astype(np.int32), keys.imag.copy())
 
 
 def bins_of(features: Column | str, bins: Bins) -> Column:
