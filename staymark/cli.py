@@ -3,9 +3,10 @@
 import argparse
 import inspect
 import logging
+import tempfile
 from collections.abc import Callable, Sequence
 from datetime import date
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -64,11 +65,11 @@ OPTION_HELP = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that return a table, by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -76,11 +77,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser("staymark", description="Churn analytics on Apache Spark.")
+    parser = argparse.ArgumentParser("staymark", description="Run a job on Apache Spark.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -92,14 +93,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run one job, and show the first rows of its result or save all of them."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(modules).parse_args(argv))
     name, save_to, cores = (options.pop(option) for option in ("job", "save_to", "local"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("staymark").setLevel(logging.INFO)
-    spark = build_session(local_settings(cores) if cores else None)
-    result = jobs()[name](spark, **options)
+    local = local_settings(cores, tempfile.mkdtemp(prefix="staymark-")) if cores else None
+    spark = build_session(local)
+    result = jobs(modules)[name](spark, **options)
     if save_to:
         result.write.parquet(save_to)
     else:

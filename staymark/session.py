@@ -19,10 +19,11 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def local_settings(cores: int, memory: str = "6g") -> dict[str, str]:
-    """Settings for running on this machine alone."""
+def local_settings(cores: int, scratch_dir: str, memory: str = "6g") -> dict[str, str]:
+    """Settings for running on this machine alone, with intermediate results in ``scratch_dir``."""
     return {
         "spark.master": f"local[{cores}]",
+        "spark.checkpoint.dir": str(scratch_dir),
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": str(cores),

@@ -1,22 +1,27 @@
 """Intermediate results, kept where they survive the loss of any executor."""
 
+import os
 import re
-import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "STAYMARK_LOCAL_DIR"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset.
+
+    It then uses the folder in the variable ``STAYMARK_LOCAL_DIR``, or else one in its warehouse.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="staymark-")
+        in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/staymark-scratch"
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE, in_warehouse)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

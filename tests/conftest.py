@@ -10,8 +10,9 @@ from tests.support import CLUSTER_LIKE, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session({**local_settings(cores=8), "spark.ui.showConsoleProgress": "false"})
+def spark(tmp_path_factory):
+    local = local_settings(cores=8, scratch_dir=tmp_path_factory.mktemp("scratch"))
+    session = build_session({**local, "spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
