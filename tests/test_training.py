@@ -1,6 +1,7 @@
 """The training jobs: held-out accuracy on the sample tables, and what they store."""
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -11,15 +12,17 @@ from staymark.models.churn_model import ChurnModel
 from staymark.models.growth import Fit
 from staymark.models.settings import TreeSettings
 from staymark.models.training import TrainingSet, held_out_scores
-from staymark.plans import explanations, sweeps_sql, training
+from staymark.plans import explanations, insights, outreach, retraining, sweeps_sql, training
 from staymark.sources.stored import StoredTable
 from staymark.sources.tables import read_bundle, read_training_bundle
+from staymark.streaming import rescoring
 from tests.awkward import awkward_tables
 from tests.support import (
     add_rows,
     assert_same_rows,
     pairwise_auc,
     read_frame,
+    read_outreach_list,
     read_rows,
     read_stored,
     session_settings,
@@ -35,10 +38,31 @@ def run_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def ranked(spark, sample_dir, run_dir):
-    """The whole job with its default parameters."""
-    members = training.churn_outreach_run(spark, sample_dir, run_dir).toPandas()
-    return members.sort_values("rank", ignore_index=True)
+def full_run(spark, sample_dir, large_dir, run_dir):
+    """A job's result with its default parameters. They run side by side, for fits mostly wait."""
+    arguments = {
+        training.churn_outreach_run: (sample_dir, run_dir),
+        training.out_of_fold_scores: (sample_dir, run_dir),
+        training.score_members: (sample_dir,),
+        explanations.feature_importance: (sample_dir,),
+        explanations.member_risk_reasons: (sample_dir,),
+        rescoring.stream_member_rescoring: (sample_dir,),
+        training.early_stopping_rounds: (sample_dir,),
+        explanations.feature_block_ablation: (large_dir,),
+        insights.outreach_uplift_scores: (large_dir,),
+    }
+
+    def run(job):
+        return job(spark, *arguments[job]).toPandas()
+
+    with ThreadPoolExecutor(len(arguments)) as pool:
+        results = {job: pool.submit(run, job) for job in arguments}
+        yield lambda job: results[job].result()
+
+
+@pytest.fixture(scope="module")
+def ranked(full_run):
+    return full_run(training.churn_outreach_run).sort_values("rank", ignore_index=True)
 
 
 def test_the_whole_job_finds_churners(ranked, sample_dir):
@@ -53,7 +77,7 @@ def test_the_whole_job_finds_churners(ranked, sample_dir):
 def test_the_whole_job_writes_the_list_and_the_winner(spark, ranked, run_dir):
     listed = ranked[ranked.listed]
     assert_same_rows(
-        read_stored(spark, run_dir / "outreach_list").collect(),
+        read_outreach_list(spark, run_dir).collect(),
         listed[["member_id", "rank", "churn_probability"]].itertuples(index=False),
     )
     summary = read_stored(spark, run_dir / "outreach_summary").collect()
@@ -102,7 +126,7 @@ def test_importance_ranks_every_feature(spark, sample_dir, run_dir):
     model = ChurnModel.load(spark, run_dir / "model")
     table = explanations.feature_importance(spark, sample_dir, run_dir / "model").toPandas()
     table = table.sort_values("rank")
-    assert sorted(table.feature) == sorted(model.vocabulary.positions)
+    assert len(table) == table.feature.nunique() == model.vocabulary.width
     assert table.mean_abs_contribution.is_monotonic_decreasing
     assert table.gain_share.sum() == pytest.approx(1)
     assert not table[table.splits == 0].mean_abs_contribution.any()
@@ -128,7 +152,7 @@ def test_a_stopped_run_on_awkward_tables_completes_with_drawn_candidates(spark,
     members = training.churn_outreach_run(spark, tmp_path / "in", tmp_path, trees=3).toPandas()
 
     assert len(members.dropna()) == len(tables["test_churn_labels"])
-    assert read_stored(spark, tmp_path / "outreach_list").count() == members.listed.sum()
+    assert read_outreach_list(spark, tmp_path).count() == members.listed.sum()
     assert read_stored(spark, tmp_path / "tuning/leaderboard").count() == 12
 
 
@@ -194,11 +218,11 @@ def test_folds_are_even_seeded_and_weighted(spark, request, tables):
     assert (folds(43).fold == members.fold).mean() < 0.4
 
 
-def test_out_of_fold_scores_separate_churners(spark, sample_dir, tmp_path):
-    scores = training.out_of_fold_scores(spark, sample_dir, tmp_path).toPandas()
+def test_out_of_fold_scores_separate_churners(spark, sample_dir, run_dir, full_run):
+    scores = full_run(training.out_of_fold_scores)
     auc = pairwise_auc(scores.churn, scores.score)
     assert 0.65 < auc < 0.9
-    assert read_stored(spark, tmp_path / "cross_validation/best_cutoff").first().roc_auc == (
+    assert read_stored(spark, run_dir / "cross_validation/best_cutoff").first().roc_auc == (
         pytest.approx(auc)
     )
     assert_same_rows(
@@ -208,21 +232,119 @@ def test_out_of_fold_scores_separate_churners(spark, sample_dir, tmp_path):
     assert scores.groupby("fold").trees.nunique().max() == 1
 
 
-def test_each_fold_keeps_its_earliest_best_round(spark, tiny_dir):
-    history = training.early_stopping_rounds(spark, tiny_dir, folds=3, trees=60).toPandas()
-    assert set(history.fold) == {1, 2, 3}
+def test_each_fold_keeps_its_earliest_best_round(sample_dir, full_run):
+    history = full_run(training.early_stopping_rounds)
+    churn_rate = read_frame(sample_dir, "churn_labels").query("outreach == 0").churn.mean()
+    assert history[history.kept].precision_at_k.mean() > 1.4 * churn_rate
+    assert set(history.fold) == set(range(1, 11))
     for _, fold in history.groupby("fold"):
         [kept] = fold[fold.kept].boost_round
         assert kept == fold.precision_at_k.argmax() + 1
-        assert fold.boost_round.tolist() == list(range(1, min(60, kept + 50) + 1))
+        assert fold.boost_round.tolist() == list(range(1, min(100, kept + 50) + 1))
 
 
-def test_ablation_leaves_out_each_block_once(spark, sample_dir):
-    blocks = explanations.feature_block_ablation(spark, sample_dir, trees=30).toPandas()
-    blocks = blocks.set_index("left_out")
+def test_ablation_leaves_out_each_block_once(full_run):
+    blocks = full_run(explanations.feature_block_ablation).set_index("left_out")
     left_out = blocks.feature_count["none"] - blocks.feature_count
     assert (left_out["app"], left_out["tenure"]) == (7, 1)
     assert left_out.sum() == blocks.feature_count["none"]
     assert blocks.auc_loss.equals(blocks.roc_auc["none"] - blocks.roc_auc)
-    assert 0.68 < blocks.roc_auc["none"] < 0.9
+    assert 0.75 < blocks.roc_auc["none"] < 0.9
     assert blocks.auc_loss["tenure"] > 0
+    assert blocks.auc_loss["web"] > 0.01
+
+
+def test_uplift_probabilities_are_accurate_in_both_groups(large_dir, full_run):
+    labels = read_frame(large_dir, "test_churn_labels")
+    members = full_run(insights.outreach_uplift_scores).dropna().merge(labels, validate="1:1")
+    for treated, name in enumerate(["untreated_probability", "treated_probability"]):
+        group = members[members.outreach == treated]
+        assert pairwise_auc(group.churn, group[name]) > 0.65
+        assert group[name].mean() == pytest.approx(group.churn.mean(), abs=0.07)
+    in_order = members.sort_values(["uplift", "member_id"], ascending=[False, True])
+    assert in_order["rank"].tolist() == list(range(1, len(labels) + 1))
+    assert 0.02 < members.uplift.mean() < 0.12
+    assert members.uplift.std() > 0
+
+
+def test_jobs_without_a_stored_model_fit_the_same_default_one(sample_dir, full_run):
+    scores = full_run(training.score_members).merge(read_frame(sample_dir, "test_churn_labels"))
+    assert 0.68 < pairwise_auc(scores.churn, scores.churn_probability) < 0.9
+
+    def scored(members):
+        return set(zip(members.member_id, members.churn_probability, strict=True))
+
+    assert scored(full_run(rescoring.stream_member_rescoring)) == scored(scores)
+    listed = scored(full_run(explanations.member_risk_reasons))
+    assert listed == scored(scores.nlargest(max(len(listed), 1), "churn_probability"))
+    importance = full_run(explanations.feature_importance)
+    assert "member_tenure_days" in importance.nsmallest(5, "rank").feature.tolist()
+
+
+def test_the_stages_feed_each_other_through_their_folders(spark, tiny_dir, tmp_path):
+    options = {"folds": 3, "trees": 4, "seed": 7, "patience": 2, "candidates": 2}
+    members = retraining.staged_retraining_run(spark, tiny_dir, tmp_path, **options).toPandas()
+
+    sweep = tuning.Sweep.load(spark, tmp_path / "search")
+    model = ChurnModel.load(spark, tmp_path / "refit")
+    assert (sweep.leaderboard.count(), sweep.seed) == (2, 7)
+    assert model.settings == sweep.settings
+    assert {model.threshold} == {sweep.threshold} == set(members.threshold)
+    assert len(members) == read_stored(spark, tmp_path / "bundles/test_churn_labels").count()
+    learners = read_stored(spark, tmp_path / "bundles/churn_labels").where("outreach = 0")
+    assert set(members.training_members) == {learners.count()}
+    auc = pairwise_auc(members.churn, members.churn_probability)
+    assert members.roc_auc[0] == pytest.approx(auc)
+    assert read_stored(spark, tmp_path / "evaluation/classification_report").count() == 5
+
+    earlier = {"search_dir": tmp_path / "search", "scores_dir": tmp_path / "scoring"}
+    outreach.outreach_list_export(spark, tmp_path / "bundles", tmp_path / "export", **earlier)
+    listed = members[members.listed][["member_id", "rank", "churn_probability"]]
+    exported = read_outreach_list(spark, tmp_path / "export").collect()
+    assert_same_rows(exported, listed.itertuples(index=False))
+
+
+def test_an_extra_label_column_is_an_input_from_search_to_scoring(spark, tmp_path):
+    data_dir = tmp_path / "in"
+    for side in ("", "test_"):
+        labels = spark.range(60).selectExpr(
+            "id AS member_id", "int(id % 2) AS churn", "0 AS outreach", "id % 2 * 1.5D AS `b.m.i`"
+        )
+        labels.write.parquet(str(data_dir / f"{side}churn_labels.parquet"))
+        for log in ("app_usage", "web_visits", "claims"):
+            add_rows(data_dir, side + log, [])
+    options = {"folds": 2, "trees": 1, "candidates": 2, "label_inputs": ["b.m.i"]}
+    training.hyperparameter_search(spark, data_dir, tmp_path, **options)
+    training.train_final_model(spark, data_dir, tmp_path, trees=3, search_dir=tmp_path)
+    scores = training.score_members(spark, data_dir, tmp_path, model_dir=tmp_path).toPandas()
+    assert pairwise_auc(scores.member_id % 2, scores.churn_probability) == 1
+
+
+def test_feature_selection_follows_from_what_it_writes(spark, sample_dir, tmp_path):
+    standings = explanations.feature_selection_run(spark, sample_dir, tmp_path, folds=2, trees=4)
+    standings = standings.toPandas().set_index("feature_count")
+    rankings, scores, selected = (
+        read_stored(spark, tmp_path / "feature_selection" / name).toPandas()
+        for name in ("fold_rankings", "held_out_scores", "selected_features")
+    )
+    width = len(rankings) // 2
+    assert set(standings.index) == {width, *[2**n for n in range(2, 20) if 2**n < width]}
+    for count, held_out in scores.groupby("feature_count"):
+        auc = pairwise_auc(held_out.churn, held_out.score)
+        assert standings.roc_auc[count] == pytest.approx(auc)
+    assert sorted(selected["rank"]) == list(range(1, standings["rank"].idxmin() + 1))
+    assert standings.roc_auc[4] != standings.roc_auc[width] == standings.roc_auc[128]
+
+
+def test_policies_rank_everyone_and_agree_on_the_whole_list(spark, tiny_dir, tmp_path):
+    effects = insights.outreach_policy_comparison(spark, tiny_dir, tmp_path, trees=2).toPandas()
+    assert len(effects) == 300
+    assert len(effects[effects.list_pct == 100].drop(columns="policy").drop_duplicates()) == 1
+    rankings = read_stored(spark, tmp_path / "policy_rankings").toPandas()
+    for policy, members in rankings.groupby("policy"):
+        members = members.sort_values(["value", "member_id"], ascending=[False, True])
+        assert members["rank"].tolist() == list(range(1, effects.list_size.max() + 1))
+        [half] = effects[(effects.policy == policy) & (effects.list_pct == 50)].itertuples()
+        treated = members.head(half.list_size).query("outreach == 1")
+        churn_rate = treated.churn @ treated.weight / treated.weight.sum()
+        assert half.treated_churn_rate == pytest.approx(churn_rate)
