@@ -57,7 +57,8 @@ def made_up_examples(spark: SparkSession, rows: int = EXAMPLES) -> DataFrame:
     """``(text, spans)``: one value per sentence, listed in ``spans`` if it is personal data.
 
     Half of the values follow a cue of their kind, and the rest filler or a cue of something else.
-    One in four card and account numbers gets random check digits, which makes it a look-alike.
+    Card and account numbers also follow other numbers, and one in four of them gets random check
+    digits, which makes it a look-alike.
     """
     formats = [
         *[f"{kind}|plain|{form}" for kind, forms in _PLAIN_FORMATS.items() for form in forms],
@@ -85,9 +86,12 @@ def made_up_examples(spark: SparkSession, rows: int = EXAMPLES) -> DataFrame:
     own_cue = F.coalesce(*[F.when(kind == name, _pick(cues, "own")) for name, cues in CUES.items()])
     unrelated = (cue == 2) & (rule != "plain")
     lead = F.when(cue < 2, own_cue).when(unrelated, _pick(OTHER_CUES, "other"))
+    in_a_row = (cue == 2) & kind.isin("card", "iban")
+    lead = lead.when(in_a_row, _filled(F.lit("!#-!##")))
     unit = F.when(unrelated & (_draw(3, "unit") == 0), F.concat(F.lit(" "), _pick(UNITS, "which")))
     filler = _filled(F.lit("~~~ ~~~~~ ~~ "))
-    before = F.concat_ws("", filler, F.concat(lead, _pick(_JOINTS, "joint")))
+    joint = F.when(in_a_row, " ").otherwise(_pick(_JOINTS, "joint"))
+    before = F.concat_ws("", filler, F.concat(lead, joint))
     personal = is_valid(value) & ((rule == "plain") | ((rule == "cued") & (cue < 2)))
     span = F.struct(kind, *named(start=F.length(before), end=F.length(before) + F.length(value)))
     return drawn.select(

@@ -65,6 +65,7 @@ def test_the_trees_add_what_the_base_rules_miss_and_spare_look_alikes(spark, mod
         "Ask jo.doe [at] example [dot] org about it": "Ask [EMAIL] about it",
         "It was 378282246310005 all along": "It was [CARD] all along",
         "é +1 (269) 555-3296 4111111111111111 and": "é [PHONE] [CARD] and",
+        "paid with 4665471787434696 43.144.35.254 then": "paid with [CARD] [IP] then",
         "My SSN is 219-09-9999.": "My SSN is [NATIONAL_ID].",
         "Pay DE89 3704 0044 0532 0130 00 today": "Pay [IBAN] today",
         "from 2001:db8:85a3::8a2e:370:7334 again": "from [IP] again",
