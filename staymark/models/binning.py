@@ -8,24 +8,24 @@ from pyspark.sql import functions as F
 from staymark.functions.numbers import floor_div
 from staymark.models.forest import Cells, sort_key
 from staymark.models.histograms import Bins, pack
+from staymark.models.settings import QUANTILES
 
-QUANTILES = 64
 SIGNIFICANT_BITS = 8
 
 
-def learn_bins(vectors: DataFrame, members: int) -> Bins:
-    """Cut each feature at 0, and again after every ``1 / QUANTILES`` of all members.
+def learn_bins(vectors: DataFrame, members: int, quantiles: int = QUANTILES) -> Bins:
+    """Cut each feature at 0, and again after every ``1 / quantiles`` of all members.
 
     Values are rounded before they are counted, which bounds each feature's window whatever the
     number of members and, unlike a sketch, gives the same cuts for any partitioning. The cuts at 0
-    are not collected, and the others number at most ``QUANTILES`` times a member's mean entries.
+    are not collected, and the others number at most ``quantiles`` times a member's mean entries.
     """
     cells = vectors.select(F.explode("features").alias("feature", "value"))
     counts = cells.groupBy("feature", _rounded_up(F.col("value")).alias("threshold")).count()
     in_order = Window.partitionBy("feature").orderBy("threshold")
     through = F.sum("count").over(in_order)
-    ends_bin = floor_div(through * QUANTILES, members) > floor_div(
-        (through - F.col("count")) * QUANTILES, members
+    ends_bin = floor_div(through * quantiles, members) > floor_div(
+        (through - F.col("count")) * quantiles, members
     )
     has_larger = F.lead("threshold").over(in_order).isNotNull()
     is_cut = ends_bin & has_larger & (F.col("threshold") != 0)

@@ -28,9 +28,9 @@ from staymark.models.storage import read_boosters, tree_table
 from staymark.sources.stored import StoredTable
 from staymark.sources.workspace import materialize
 
-# There are always several shards, and up to one per core if each can have this many members.
+# There are always several shards, and up to one per core if each can have this much work.
 MIN_SHARDS = 2
-MIN_MEMBERS_PER_SHARD = 1_500
+MIN_MEMBERS_TIMES_FITS_PER_SHARD = 100_000
 # A task works in blocks and emits one histogram per fit however large its shard, so shards are big.
 MAX_MEMBERS_PER_SHARD = 1_000_000
 # Fits whose histograms together have more cells than this take turns in a pass.
@@ -58,7 +58,7 @@ def boost(
         vectors = vectors.withColumn("fold", F.lit(0))
     classes = ClassCounts.of(vectors).require_both_classes()
     members = classes.counts.total()
-    bins = learn_bins(vectors, members)
+    bins = learn_bins(vectors, members, max(fit.settings.quantiles for fit in fits))
     growths = [Growth(fit, classes) for fit in fits]
     if progress is not None and progress.exists:
         _restore(growths, progress)
@@ -83,9 +83,9 @@ def fit_booster(vectors: DataFrame, fit: Fit = Fit()) -> Booster:
     return boost(vectors, [fit])[0].booster
 
 
-def shard_count(members: int, cores: int) -> int:
+def shard_count(members: int, fits: int, cores: int) -> int:
     """Each shard adds histograms to shuffle, so there are only as many as cores or size need."""
-    to_fill_cores = min(cores, math.ceil(members / MIN_MEMBERS_PER_SHARD))
+    to_fill_cores = min(cores, math.ceil(members * fits / MIN_MEMBERS_TIMES_FITS_PER_SHARD))
     return max(MIN_SHARDS, to_fill_cores, math.ceil(members / MAX_MEMBERS_PER_SHARD))
 
 
@@ -94,7 +94,8 @@ class _TrainingTable:
 
     def __init__(self, vectors: DataFrame, bins: Bins, members: int, growths: Sequence[Growth]):
         self._bins, self._growths = bins, growths
-        self._shards = shard_count(members, vectors.sparkSession.sparkContext.defaultParallelism)
+        cores = vectors.sparkSession.sparkContext.defaultParallelism
+        self._shards = shard_count(members, len(growths), cores)
         binned = vectors.select(
             "member_id",
             "churn",

@@ -11,6 +11,7 @@ import numpy as np
 SEED = 42
 TREES = 100
 CANDIDATES = 12
+QUANTILES = 64
 
 # The values tried for each setting when no candidates are given: 576 combinations.
 DEFAULT_GRID = {
@@ -41,6 +42,7 @@ class TreeSettings:
         reg_alpha: The L1 penalty on leaf values.
         gamma: The gain that a split must exceed.
         trees: The number of boosting rounds.
+        quantiles: How finely features are binned; models fitted together share the finest.
     """
 
     learning_rate: float = 0.05
@@ -52,14 +54,15 @@ class TreeSettings:
     reg_alpha: float = 0.0
     gamma: float = 0.0
     trees: int = TREES
+    quantiles: int = QUANTILES
 
     def __post_init__(self) -> None:
         if not 1 <= self.max_depth <= MAX_DEPTH:
             raise ValueError(f"max_depth must be from 1 to {MAX_DEPTH}")
         if not (0 < self.subsample <= 1 and 0 < self.colsample_bytree <= 1):
             raise ValueError("subsample and colsample_bytree must be above 0 and at most 1")
-        if self.trees < 1 or self.learning_rate <= 0:
-            raise ValueError("trees and learning_rate must be positive")
+        if min(self.trees, self.quantiles) < 1 or self.learning_rate <= 0:
+            raise ValueError("trees, quantiles and learning_rate must be positive")
         if min(self.min_child_weight, self.reg_lambda, self.reg_alpha, self.gamma) < 0:
             raise ValueError("weights, penalties and gains cannot be negative")
 

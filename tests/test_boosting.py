@@ -130,7 +130,7 @@ def test_leaves_take_exact_newton_steps(vectors):
 
 def test_shards_turns_and_merge_levels_change_no_bit(spark, vectors, fitted, monkeypatch):
     for name, value in {
-        "MIN_MEMBERS_PER_SHARD": 200,
+        "MIN_MEMBERS_TIMES_FITS_PER_SHARD": 1_000,
         "MERGE_FAN_IN": 2,
         "REPLAYED_TREES": 3,
         "MAX_HISTOGRAM_CELLS": 700,
@@ -157,7 +157,7 @@ def test_losing_all_cached_data_before_every_pass_changes_nothing(
 @pytest.mark.parametrize("cores", [1, 8, 4000])
 @pytest.mark.parametrize("members", [2, 10**6, 10**10])
 def test_there_are_always_several_shards_of_bounded_size(members, cores):
-    shards = boosting.shard_count(members, cores)
+    shards = boosting.shard_count(members, 120, cores)
     assert shards >= 2
     assert 1 <= members / shards <= 10**6
 
