@@ -104,12 +104,12 @@ def to_wide(members: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     columns = quoted_columns(members.drop("features", *ACTIVITY_FEATURES))
     for name, span in vocabulary.spans.items():
         if name.endswith(":"):
-            cell_type = "double" if name.endswith("_ratio:") else "bigint"
-            columns += [f"{cell_type}(features[{at}]) AS {names[at]}" for at in span.positions]
+            values = "features" if name.endswith("_ratio:") else "_counts"
+            columns += [f"get({values}, {at}) AS {names[at]}" for at in span.positions]
         elif name in ACTIVITY_FEATURES and name in present:
             columns.append(name)
     dense = members.withColumn("features", dense_values(_term_map(), vocabulary.width))
-    return dense.selectExpr(*columns)
+    return dense.withColumn("_counts", F.col("features").cast("array<long>")).selectExpr(*columns)
 
 
 def to_long(vectors: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ()) -> DataFrame:

@@ -8,7 +8,7 @@ from staymark.operators.frames import small_table
 from staymark.sources import stored
 from staymark.sources.folders import Folder
 from staymark.sources.stored import StoredTable
-from staymark.sources.workspace import shared_folder
+from staymark.sources.workspace import LOCAL_FOLDER_VARIABLE, shared_folder
 from tests.support import Stopped, assert_same_rows, read_stored, stopped_at_commit
 
 
@@ -97,6 +97,15 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_local_session_falls_back_on_a_variable_or_its_warehouse(monkeypatch):
+    context = SimpleNamespace(master="local", getCheckpointDir=lambda: None, setCheckpointDir=id)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "tables"})
+    monkeypatch.setenv(LOCAL_FOLDER_VARIABLE, "scratch")
+    assert shared_folder(session) == "scratch"
+    monkeypatch.delenv(LOCAL_FOLDER_VARIABLE)
+    assert shared_folder(session) == "tables/staymark-scratch"
+
+
 def test_the_configured_shared_folder_is_used():
     chosen = []
     context = SimpleNamespace(getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
