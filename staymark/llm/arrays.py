@@ -58,6 +58,25 @@ class Speller:
         self._spellings = pa.array([], pa.list_(pa.int32()))
 
 
+def release_memory() -> None:
+    """Hand freed memory back, for Spark keeps idle workers and each would hold on to its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def frugal(task: Callable, **arguments: object) -> Callable:
+    """``task`` over a partition's batches, releasing memory after each result and at the end."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for result in task(batches, **arguments):
+            yield result
+            del result
+            release_memory()
+        release_memory()
+
+    return run
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths begin, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -13,8 +13,7 @@ Decoding joins ids to the token-byte table, which the rank file bounds, on the m
 
 import base64
 import heapq
-from collections.abc import Iterator, Mapping
-from functools import partial
+from collections.abc import Callable, Iterator, Mapping
 from itertools import chain, pairwise
 
 import numpy as np
@@ -30,11 +29,10 @@ from staymark.llm.tables import shuffle_partitions, staged_in_buckets, texts_of
 
 # The pre-token pattern that the public 50k rank files were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 12 << 20
 
 _SPLIT_BYTES = 1 << 20
 _PACKET_BYTES_AT_ONCE = 4 << 20
-_IDS_AT_ONCE = 2_000_000
+_IDS_AT_ONCE = 500_000
 _BLOCK_SCHEMA = """
     doc_ids array<long>, word_counts array<long>, layout binary, word_buckets binary,
     packets array<struct<bucket: int, lengths: binary, content: binary>>
@@ -51,23 +49,15 @@ def encode(
     docs: DataFrame,
     ranks: Mapping[bytes, int],
     pattern: str = SPLIT_PATTERN,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int = arrays.BLOCK_BYTES,
 ) -> DataFrame:
     """``(doc_id, ids)`` for every row, without special tokens.
 
     A null or empty text has no ids, and one of any length is encoded whole. Repeated rows and null
     ids keep their rows, other columns are ignored, and an empty table gives no rows.
     """
-    buckets = shuffle_partitions(docs.sparkSession)
-    split = partial(_split_blocks, pattern=pattern, block_bytes=block_bytes, buckets=buckets)
-    blocks = texts_of(docs).mapInArrow(split, _BLOCK_SCHEMA)
-    blocks = staged_in_buckets(blocks.withColumn("block", F.monotonically_increasing_id()), "block")
-
-    words = blocks.select("block", F.inline("packets")).repartitionById(buckets, "bucket")
-    spellings = words.mapInArrow(partial(_merge_packets, ranks=ranks), words.schema)
-
-    together = blocks.drop("packets").groupBy("block").cogroup(spellings.groupBy("block"))
-    return together.applyInArrow(_reassemble, "doc_id long, ids array<int>")
+    schema = "doc_id long, ids array<int>"
+    return _per_encoded_block(docs, ranks, pattern, block_bytes, _reassemble, schema)
 
 
 def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -75,24 +65,38 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
     A null array decodes to no bytes. A null or unknown id inside an array is an error.
     """
-    token_bytes = pa.record_batch({"id": pa.array(ranks.values(), pa.int32()), "bytes": [*ranks]})
-
-    def joined(ids: pa.Array) -> pa.Array:
-        values, text_offsets = arrays.flat_lists(ids)
-        partners = pc.index_in(values, token_bytes["id"])
-        if partners.null_count:
-            raise ValueError("found an id that is not in the rank file")
-        data, offsets = arrays.flat_bytes(token_bytes["bytes"].take(partners))
-        return arrays.cut_bytes(data, offsets[text_offsets], pa.binary())
+    token_bytes = _token_bytes(ranks)
 
     @F.arrow_udf("binary")
     def decoded(ids: pa.Array) -> pa.Array:
-        parts = arrays.portions(pc.list_value_length(ids).fill_null(0).to_numpy(), _IDS_AT_ONCE)
-        return pa.concat_arrays([joined(ids[part]) for part in parts])
+        return _decoded(ids, token_bytes)
 
     return encoded.withColumn("decoded", decoded("ids"))
 
 
+def round_trip(
+    docs: DataFrame,
+    ranks: Mapping[bytes, int],
+    pattern: str = SPLIT_PATTERN,
+    block_bytes: int = arrays.BLOCK_BYTES,
+) -> DataFrame:
+    """``(doc_id, ids, id_bytes, decoded)``: ``encode`` and ``decode`` with one worker per task.
+
+    ``id_bytes`` holds the ids as little-endian unsigned 32-bit integers.
+    """
+    token_bytes = _token_bytes(ranks)
+
+    def reassemble_and_decode(block: pa.Table, packets: pa.Table) -> pa.Table:
+        encoded = _reassemble(block, packets)
+        values, offsets = arrays.flat_lists(ids := encoded["ids"].chunk(0))
+        id_bytes = arrays.cut_bytes(np.asarray(values, "<i4"), 4 * offsets, pa.binary())
+        encoded = encoded.append_column("id_bytes", id_bytes)
+        return encoded.append_column("decoded", _decoded(ids, token_bytes))
+
+    schema = "doc_id long, ids array<int>, id_bytes binary, decoded binary"
+    return _per_encoded_block(docs, ranks, pattern, block_bytes, reassemble_and_decode, schema)
+
+
 def merge(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """The ids of one word: keep joining the lowest-ranked neighbours, the leftmost of a tie."""
     if word in ranks:
@@ -120,6 +124,27 @@ def merge(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in end_of.items()]
 
 
+def _per_encoded_block(
+    docs: DataFrame,
+    ranks: Mapping[bytes, int],
+    pattern: str,
+    block_bytes: int,
+    finish: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Shuffle and merge the words, and call ``finish`` on each block and its packets of ids."""
+    buckets = shuffle_partitions(docs.sparkSession)
+    split = arrays.frugal(_split_blocks, pattern=pattern, block_bytes=block_bytes, buckets=buckets)
+    blocks = texts_of(docs).mapInArrow(split, _BLOCK_SCHEMA)
+    blocks = staged_in_buckets(blocks.withColumn("block", F.monotonically_increasing_id()), "block")
+
+    words = blocks.select("block", F.inline("packets")).repartitionById(buckets, "bucket")
+    spellings = words.mapInArrow(arrays.frugal(_merge_packets, ranks=ranks), words.schema)
+
+    together = blocks.drop("packets").groupBy("block").cogroup(spellings.groupBy("block"))
+    return together.applyInArrow(finish, schema)
+
+
 def _split_blocks(
     batches: Iterator[pa.RecordBatch], pattern: str, block_bytes: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
@@ -195,8 +220,26 @@ def _reassemble(block: pa.Table, packets: pa.Table) -> pa.Table:
     by_code = by_bucket.take(np.argsort(np.argsort(unpacked(block["word_buckets"]), kind="stable")))
     text_offsets = arrays.offsets_of(block["word_counts"][0].values.to_numpy())
     ids = arrays.spelled_out(by_code, unpacked(block["layout"]), text_offsets)
+    arrays.release_memory()
     return pa.table({"doc_id": block["doc_ids"][0].values, "ids": ids})
 
 
+def _token_bytes(ranks: Mapping[bytes, int]) -> pa.RecordBatch:
+    return pa.record_batch({"id": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)})
+
+
+def _decoded(ids: pa.Array, token_bytes: pa.RecordBatch) -> pa.Array:
+    """Join each list's ids to the token-byte table, and concatenate their bytes."""
+    texts = []
+    for part in arrays.portions(pc.list_value_length(ids).fill_null(0).to_numpy(), _IDS_AT_ONCE):
+        values, text_offsets = arrays.flat_lists(ids[part])
+        partners = pc.index_in(values, token_bytes["id"])
+        if partners.null_count:
+            raise ValueError("found an id that is not in the rank file")
+        data, offsets = arrays.flat_bytes(token_bytes["bytes"].take(partners))
+        texts.append(arrays.cut_bytes(data, offsets[text_offsets], pa.binary()))
+    return pa.concat_arrays(texts)
+
+
 def _binary(values: list[bytes]) -> pa.Array:
     return pa.array(values, pa.binary())

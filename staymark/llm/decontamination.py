@@ -11,7 +11,6 @@ Words are the runs of ASCII letters, digits and non-ASCII characters, with A-Z l
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -41,7 +40,8 @@ def build_index(
             yield pa.record_batch({**names, **postings.invert(block["text"])})
 
     schema = f"doc_id array<long>, doc_key array<string>, {postings.SEGMENT_SCHEMA}"
-    segments = texts_of(docs).withColumn("doc_key", doc_key()).mapInArrow(index, schema)
+    texts = texts_of(docs).withColumn("doc_key", doc_key())
+    segments = texts.mapInArrow(arrays.frugal(index), schema)
     return staged(segments.withColumn("segment", F.monotonically_increasing_id()), path)
 
 
@@ -66,7 +66,7 @@ def find_matches(
         doc long, start long, end long, exact boolean
     """
     searches = (
-        partial(_search, items=items, window_words=window_words, slop=slop)
+        arrays.frugal(_search, items=items, window_words=window_words, slop=slop)
         for items in _query_blocks(benchmark, query_block_bytes)
     )
     return union_all(staged(index.mapInArrow(search, schema)) for search in searches)

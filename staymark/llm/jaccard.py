@@ -11,7 +11,6 @@
 
 import math
 from collections.abc import Iterator
-from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -76,7 +75,7 @@ def jaccard_join(
     Long texts are compared whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = texts_of(docs).withColumn("tie", doc_key())
-    sign = partial(_signatures, size=shingle_words, banding=choose_banding(threshold, recall))
+    sign = arrays.frugal(_signatures, size=shingle_words, banding=choose_banding(threshold, recall))
     members = links.stage_members(texts.mapInArrow(sign, _SIGNATURE_SCHEMA))
     points = links.stage_points(members, "size", "bands")
 

@@ -4,17 +4,13 @@ The folder holds ``documents (doc_id, text, lang, source, n_chars)``, ``labels (
 toxic)``, ``benchmark (item_id, text)`` and ``embeddings (vec_id, embedding, label)``.
 """
 
-import hashlib
 import zlib
-from collections.abc import Callable
-from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymark.llm import (
-    arrays,
     byte_bpe,
     decontamination,
     embeddings,
@@ -46,20 +42,22 @@ def source_site() -> quality.Site:
     return quality.Site(F.col("source"), F.col("lang"))
 
 
+def round_trip_digests() -> list[Column]:
+    """For a result of ``byte_bpe.round_trip``: the number of ids, and digests of ids and bytes."""
+    return named(
+        n_tokens=F.size("ids").cast("long"),
+        ids_sha256=F.sha2("id_bytes", 256),
+        decoded_sha256=F.sha2("decoded", 256),
+    )
+
+
 def byte_bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode every text with byte-level BPE and decode it again; give digests of both."""
     ranks = byte_bpe.read_ranks(tokenizer_path(RANK_FILE, tokenizer_dir))
-    encoded = byte_bpe.encode(read_corpus_table(spark, data_dir), ranks)
-    return with_digests(byte_bpe.decode(encoded, ranks)).drop("ids")
-
-
-def with_digests(decoded: DataFrame) -> DataFrame:
-    """Each document's ids, beside their number and SHA-256 digests of them and of their bytes."""
-    ids_sha256 = _digest_of_ids(lambda ids: hashlib.sha256(ids).hexdigest(), "string")
-    digests = named(ids_sha256=ids_sha256, decoded_sha256=F.sha2("decoded", 256))
-    return decoded.select("doc_id", _token_count(), *digests, "ids")
+    tokens = byte_bpe.round_trip(read_corpus_table(spark, data_dir), ranks)
+    return tokens.select("doc_id", *round_trip_digests())
 
 
 def token_file_export(
@@ -72,22 +70,28 @@ def token_file_export(
     """Write all texts as binary token files; read back each document's place and checksum."""
     folder = f"{output_folder(spark, output_dir)}/token_files"
     tokenizer_file = tokenizer_path(WORD_TOKENIZER_FILE, tokenizer_dir)
-    token_files.write_token_files(read_corpus_table(spark, data_dir), folder, tokenizer_file, end_id)
-    ids_crc32 = _digest_of_ids(zlib.crc32, "long").alias("ids_crc32")
-    stored = token_files.read_token_files(spark, folder)
-    return stored.select("doc_id", "start", _token_count(), ids_crc32)
+    docs = read_corpus_table(spark, data_dir)
+    token_files.write_token_files(docs, folder, tokenizer_file, end_id)
+
+    @F.arrow_udf("long")
+    def crc32_as_uint32(ids: pa.Array) -> pa.Array:
+        return pa.array([zlib.crc32(row.values.to_numpy().astype("<u4")) for row in ids])
+
+    measures = named(n_tokens=F.size("ids").cast("long"), ids_crc32=crc32_as_uint32("ids"))
+    return token_files.read_token_files(spark, folder).select("doc_id", "start", *measures)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document's quality from its text and the record of its source and language."""
     labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
     scores = quality.score_quality(read_corpus_table(spark, data_dir), labels, source_site())
-    verdict = named(held_out=is_held_out(), score=F.col("score"), predicted=F.col("kept").cast("int"))
+    predicted = F.col("kept").cast("int")
+    verdict = named(held_out=is_held_out(), score=F.col("score"), predicted=predicted)
     return scores.select("doc_id", *verdict, "kept", "evidence", "host_rate", "path_rate")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str, slop: int = 2) -> DataFrame:
-    """Count each document's words that repeat benchmark items, exactly or with a few put between."""
+    """Count each document's words that repeat benchmark items, exactly or in proximity."""
     index = decontamination.build_index(read_corpus_table(spark, data_dir))
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
     matches = decontamination.find_matches(index, benchmark, slop=slop)
@@ -130,7 +134,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the toxicity network on the labels that are not held out, and score every text."""
     docs = read_corpus_table(spark, data_dir)
     labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
-    scored, score = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)), F.col("toxicity")
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
+    score = F.col("toxicity")
     verdict = named(held_out=is_held_out(), score=score, predicted=(score >= 0.5).cast("int"))
     return scored.select("doc_id", *verdict)
 
@@ -138,22 +143,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
     """Give every document its shard and slot, and the shard that it would have with one more."""
     data = F.coalesce("text", F.lit("")).cast("binary")
-    measures = named(size=F.length(data).cast("long") + 1, text_crc32=F.crc32(data), law=F.lit("key"))
-    docs = read_corpus_table(spark, data_dir).select("doc_id", *measures)
+    measures = named(size=F.length(data).cast("long") + 1, text_crc32=F.crc32(data))
+    docs = read_corpus_table(spark, data_dir).select("doc_id", *measures, F.lit("key").alias("law"))
     placed = sharding.assign_shards(docs, shards)
     return placed.withColumn("grown_shard", sharding.shard_of("doc_id", shards + 1))
-
-
-def _token_count() -> Column:
-    return F.size("ids").cast("long").alias("n_tokens")
-
-
-def _digest_of_ids(digest: Callable[[memoryview], object], result_type: str) -> Column:
-    """``digest`` of each row's ``ids`` as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf(result_type)
-    def digests(ids: pa.Array) -> pa.Array:
-        values, offsets = arrays.flat_lists(ids)
-        return pa.array([digest(values[a:b].astype("<u4").data) for a, b in pairwise(offsets)])
-
-    return digests("ids")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymark.llm import arrays
-from staymark.llm.tables import doc_key, known_labels, staged, without
+from staymark.llm.tables import doc_key, known_labels, limit_arrow_batches, staged, without
 from staymark.llm.text_signals import SIGNALS, SignalClassifier, measure
 from staymark.operators.frames import lookup, named
 
@@ -68,6 +68,7 @@ def score_quality(
         offsets = np.arange(len(texts) + 1) * len(SIGNALS)
         return arrays.list_array(values.astype(np.float32).ravel(), offsets)
 
+    limit_arrow_batches(docs.sparkSession)
     host = F.xxhash64(site.host)
     places = named(row_key=_row_key(site), host=host, path=F.xxhash64(host, site.path))
     measured = staged(docs.select("doc_id", *places, signals("text").alias("signals")))

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from staymark.sources.workspace import output_folder
 
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Rows may be megabytes long, so sizes are checked at once and row groups stay small.
 _STAGING_OPTIONS = {
     "compression": "zstd",
@@ -20,8 +23,18 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Keep the session's Arrow batches small, unless its owner has chosen their size.
+
+    By default a batch of texts grows to 64 MB, and a task holds several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and ``text``, with the types that tasks expect."""
+    """Only ``doc_id`` and ``text``, in the types and the small batches that Python tasks expect."""
+    limit_arrow_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
-from staymark.llm import byte_bpe, jobs
+from staymark.llm import arrays, byte_bpe, jobs
 from staymark.llm.tokenising import tokenizer_path
 from staymark.operators.frames import small_table
 from tests.llm.support import documents, odd_rows, prose
@@ -21,7 +21,7 @@ LIBRARY = tiktoken.Encoding(
 )
 
 
-@pytest.mark.parametrize("block_bytes", [600, byte_bpe.BLOCK_BYTES])
+@pytest.mark.parametrize("block_bytes", [600, arrays.BLOCK_BYTES])
 def test_odd_rows_encode_like_the_library_and_decode_exactly(spark, block_bytes):
     every_script = "".join(f"{chr(point)}a {chr(point)}" for point in range(1, 0x3100))
     rows = [*odd_rows(), (9, every_script), *[(no, prose(no)) for no in range(10, 30)]]
