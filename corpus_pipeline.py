@@ -57,7 +57,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     The ids are decoded again for the second digest. A null or empty text has none.
     """
     ranks = byte_bpe.read_ranks(tokenizer_path(jobs.RANK_FILE))
-    return jobs.with_digests(byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks))
+    return byte_bpe.round_trip(docs, ranks).select("doc_id", *jobs.round_trip_digests(), "ids")
 
 
 STAGES = [
