@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymark.llm import arrays, links
-from staymark.llm.tables import staged
+from staymark.llm.tables import hash_sample, staged
 from staymark.llm.tiles import FINDINGS_SCHEMA, tile_findings, tile_sides
 from staymark.operators.frames import named
 
@@ -56,11 +56,12 @@ def near_duplicate_vectors(
     points = links.stage_points(members, "space", "embedding")
 
     comparable = points.where(F.isnotnull("space"))
-    sample = comparable.orderBy("fingerprint").limit(max_pivots).select("embedding").toArrow()
+    sample = hash_sample(comparable, F.xxhash64("fingerprint"), max_pivots).select("embedding")
+    pivots = sample.toArrow()["embedding"].combine_chunks()
     pivot_count = F.least(F.ceil(F.count("*") / cell_rows), F.lit(max_pivots)).alias("pivots")
     spaces = staged(comparable.groupBy("space").agg(pivot_count))
     radius = math.sqrt(max(2 - 2 * min_cosine, 0))
-    place = partial(_placements, sample=sample["embedding"].combine_chunks(), radius=radius)
+    place = partial(_placements, sample=pivots, radius=radius)
     sized = comparable.join(spaces, "space").select("node", "space", "pivots", "embedding")
     placed = staged(sized.mapInArrow(place, "node long, space string, cell long, home boolean"))
 

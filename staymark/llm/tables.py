@@ -75,6 +75,15 @@ def dealt_out(work: DataFrame, per_task: int) -> DataFrame:
     return work.repartition(max(count // per_task, min(count, cores), 1))
 
 
+def hash_sample(rows: DataFrame, draw: Column, size: int) -> DataFrame:
+    """At most ``size`` rows: those with the lowest ``draw``, a 64-bit hash.
+
+    A filter first leaves about twice as many, or else every partition would send its own ``size``.
+    """
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(size)
+
+
 def packed(rows: DataFrame, **beside: Column) -> DataFrame:
     """All columns inside one struct ``row``, out of the way of the working columns ``beside``."""
     return rows.select(F.struct("*").alias("row"), *[c.alias(n) for n, c in beside.items()])
