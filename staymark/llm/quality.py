@@ -20,7 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymark.llm import arrays
-from staymark.llm.tables import doc_key, known_labels, limit_arrow_batches, staged, without
+from staymark.llm.tables import (
+    doc_key,
+    hash_sample,
+    known_labels,
+    limit_arrow_batches,
+    staged,
+    without,
+)
 from staymark.llm.text_signals import SIGNALS, SignalClassifier, measure
 from staymark.operators.frames import lookup, named
 
@@ -119,7 +126,7 @@ def _matrix(signals: pa.Array) -> np.ndarray:
 
 
 def _fit(labelled: DataFrame, max_rows: int) -> SignalClassifier:
-    drawn = labelled.dropna(subset="label").orderBy(F.xxhash64("row_key")).limit(max_rows)
+    drawn = hash_sample(labelled.dropna(subset="label"), F.xxhash64("row_key"), max_rows)
     sample = drawn.select("signals", "label").toArrow()
     signals = _matrix(sample["signals"].combine_chunks())
     return SignalClassifier.fit(signals, sample["label"].to_numpy())

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymark.llm import arrays, gru
-from staymark.llm.tables import known_labels, staged, texts_of
+from staymark.llm.tables import hash_sample, known_labels, staged, texts_of
 from staymark.llm.word_inputs import Hits, choose_inputs, find_inputs, input_words
 from staymark.operators.frames import named, small_table
 
@@ -180,7 +180,7 @@ def _balanced_sample(
     drawn, rates = [], []
     for label in (0, 1):
         of_class = pool.where((F.col("label") == label) & (F.col("size") <= max_bytes // 2))
-        first = of_class.orderBy("draw").limit(max_rows // 2).collect()
+        first = hash_sample(of_class, F.col("draw"), max_rows // 2).collect()
         fitting = sum(used <= max_bytes // 2 for used in accumulate(row.size for row in first))
         drawn += [(row.draw, label) for row in first[:fitting]]
         rates.append(max(fitting, 1) / totals.get(label, 1))
