@@ -199,8 +199,8 @@ def _drawn_bins(step: Step, bins: Bins) -> np.ndarray:
     """The bins of the features that the growing tree drew."""
     opens_feature = np.diff(bins.feature, prepend=NO_SPLIT) > 0
     features = bins.feature[opens_feature]
-    is_usable = np.isin(features, step.without, invert=True)
-    usable = np.flatnonzero(is_usable if step.only is None else is_usable & np.isin(features, step.only))
+    is_offered = step.only is None or np.isin(features, step.only)
+    usable = np.flatnonzero(is_offered & ~np.isin(features, step.without))
     count = int(np.ceil(step.settings["colsample_bytree"] * len(usable)))
     drawn = np.zeros(len(features), bool)
     drawn[np.random.default_rng(step.seed).permutation(usable)[:count]] = True

@@ -69,10 +69,11 @@ class Folder:
         return sizes
 
     def move(self, source: str, target: str) -> None:
-        """Give a file another place inside this folder, unless it is there already."""
-        destination = self._entry(target)
-        self._file_system.mkdirs(destination.getParent())
-        if not (self.has(target) or self._file_system.rename(self._entry(source), destination)):
+        """Give a file another place inside this folder, unless it has been moved already."""
+        if self.has(source):
+            self._file_system.mkdirs(self._entry(target).getParent())
+            self._file_system.rename(self._entry(source), self._entry(target))
+        if self.has(source):
             raise OSError(f"could not move {self.child(source)} to {self.child(target)}")
 
     def remove(self, name: str) -> None:

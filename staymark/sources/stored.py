@@ -25,7 +25,7 @@ from staymark.sources.workspace import materialize
 MAX_PARTITIONS = 1_000_000
 # An append merges a partition's small files once there are more than this many.
 MAX_SMALL_FILES = 16
-SMALL_FILE_BYTES = 8 << 20
+SMALL_FILE_BYTES = 2 << 20
 
 _FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true", "escape": '"'}}
 _HIDDEN = "hidden_partition"
@@ -174,12 +174,16 @@ class StoredTable:
         """Write the rows; give the files as the table will hold them, and where each is now."""
         partition_by, file_format = self._commit["partition_by"], self._commit["format"]
         is_hidden = partition_by is not None and partition_by not in rows.columns
+        path, options = self._folder.child(draft), _FORMAT_OPTIONS[file_format]
         if is_hidden:
+            if not self.exists:
+                # A file without rows tells other readers the columns while the table is empty.
+                rows.limit(0).write.save(path, file_format, **options)
             rows, partition_by = rows.withColumn(_HIDDEN, F.expr(partition_by)), _HIDDEN
         writer = rows.write
         if partition_by:
             writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-        writer.save(self._folder.child(draft), file_format, **_FORMAT_OPTIONS[file_format])
+        writer.save(path, file_format, mode="append", **options)
 
         added = {}
         for source, size in self._folder.files_below(draft).items():

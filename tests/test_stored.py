@@ -69,6 +69,11 @@ def test_upserts_replace_whole_keys_and_rewrite_only_their_partitions(spark, tmp
     assert table.read_beside(rows((5, None))).inputFiles() == odd_files
 
 
+def test_an_empty_bucketed_table_has_columns_for_any_reader(spark, tmp_path, rows):
+    StoredTable(spark, tmp_path, "key % 2").replace(rows())
+    assert read_stored(spark, tmp_path).dtypes == rows().dtypes
+
+
 def test_appends_merge_the_small_files_that_pile_up(spark, tmp_path, rows, monkeypatch):
     monkeypatch.setattr(stored, "MAX_SMALL_FILES", 2)
     table = StoredTable(spark, tmp_path, "key")
