@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymark.llm import arrays, postings
-from staymark.llm.tables import doc_key, staged, texts_of, without
+from staymark.llm.sifting import without
+from staymark.llm.tables import doc_key, staged, texts_of
 from staymark.operators.frames import named, union_all
 from staymark.operators.running import running_totals
 

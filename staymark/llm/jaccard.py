@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymark.llm import arrays, links, shingles
+from staymark.llm.sifting import sift
 from staymark.llm.tables import doc_key, packed, staged, texts_of
 from staymark.llm.tiles import FINDINGS_SCHEMA, tile_findings, tile_sides
 from staymark.operators.frames import named
@@ -80,8 +81,9 @@ def jaccard_join(
     points = links.stage_points(members, "size", "bands")
 
     visitors = _meetings(points, chunk_texts).join(points, "node")
-    visitors = visitors.select("node", "copies", "chunk", "met", "senior.tie")
-    with_text = visitors.join(texts.select("tie", "text").dropDuplicates(["tie"]), "tie")
+    visitors = staged(visitors.select("node", "copies", "chunk", "met", "senior.tie"))
+    wanted, _ = sift(texts.select("tie", "text"), visitors.select("tie"))
+    with_text = visitors.hint("merge").join(wanted.dropDuplicates(["tie"]), "tie")
     visits = with_text.select("node", "copies", "chunk", "text", F.explode("met").alias("met"))
     tiles = visits.withColumns({"low": F.least("chunk", "met"), "high": F.greatest("chunk", "met")})
 
@@ -98,9 +100,12 @@ def jaccard_join(
 
 def keep_one_per_class(docs: DataFrame, joined: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``jaccard_join`` kept; a repeated row stays once."""
-    kept = joined.where("kept").select("doc_key")
-    distinct = packed(docs, doc_key=doc_key()).dropDuplicates(["doc_key"])
-    return distinct.join(kept, "doc_key", "left_semi").select("row.*")
+    decisions = staged(joined.select("doc_key", "kept"))
+    dropped = decisions.where(~F.col("kept")).select("doc_key")
+    suspects, cleared = sift(packed(docs, doc_key=doc_key()), dropped)
+    kept = decisions.where("kept").hint("merge")
+    survivors = suspects.dropDuplicates(["doc_key"]).join(kept, "doc_key", "left_semi")
+    return cleared.unionByName(survivors).select("row.*")
 
 
 def _signatures(

@@ -20,14 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymark.llm import arrays
-from staymark.llm.tables import (
-    doc_key,
-    hash_sample,
-    known_labels,
-    limit_arrow_batches,
-    staged,
-    without,
-)
+from staymark.llm.sifting import without
+from staymark.llm.tables import doc_key, hash_sample, known_labels, limit_arrow_batches, staged
 from staymark.llm.text_signals import SIGNALS, SignalClassifier, measure
 from staymark.operators.frames import lookup, named
 
@@ -80,7 +74,7 @@ def score_quality(
     places = named(row_key=_row_key(site), host=host, path=F.xxhash64(host, site.path))
     measured = staged(docs.select("doc_id", *places, signals("text").alias("signals")))
     identified, known = F.isnotnull("doc_id"), staged(known_labels(labels, "quality"))
-    labelled = measured.where(identified).join(known, "doc_id", "left")
+    labelled = measured.where(identified).join(known.hint("merge"), "doc_id", "left")
     labelled = labelled.unionByName(measured.where(~identified), allowMissingColumns=True)
     judged = staged(_with_evidence(labelled, _fit(labelled, max_training_rows)))
 

@@ -93,9 +93,3 @@ def known_labels(labels: DataFrame, column: str) -> DataFrame:
     """``(doc_id, label)`` once per id. Only 0 and 1 count, and an id with both counts as 1."""
     usable = labels.where(F.col(column).isin(0, 1) & F.col("doc_id").isNotNull())
     return usable.groupBy("doc_id").agg(F.max(column).cast("int").alias("label"))
-
-
-def without(docs: DataFrame, unwanted: DataFrame, key: Column) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose ``key`` is not in the one column of ``unwanted``."""
-    keys = staged(unwanted.toDF("key").distinct())
-    return packed(docs, key=key).join(keys, "key", "left_anti").select("row.*")
