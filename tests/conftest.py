@@ -1,20 +1,38 @@
 """One small Spark session, and the sample tables under ``TEST_DATA_DIR``."""
 
 import os
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
 
 import pytest
 
-from staymark.session import build_session, local_settings
+from tests import full_fits
 from tests.awkward import awkward_tables
-from tests.support import CLUSTER_LIKE, session_settings, write_tables
+from tests.support import CLUSTER_LIKE, quiet_session, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    local = local_settings(cores=8, scratch_dir=tmp_path_factory.mktemp("scratch"))
-    session = build_session({**local, "spark.ui.showConsoleProgress": "false"})
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return quiet_session(tmp_path_factory.mktemp("scratch"))
+
+
+@pytest.fixture(scope="session")
+def run_dir(tmp_path_factory):
+    return tmp_path_factory.mktemp("run")
+
+
+@pytest.fixture(scope="session")
+def full_run(sample_dir, large_dir, run_dir):
+    """A function from a model job to its result with the default parameters."""
+    with ProcessPoolExecutor(1, get_context("spawn")) as pool:
+        results = pool.submit(full_fits.run_all, sample_dir, large_dir, run_dir)
+        yield lambda job: results.result()[job]
+
+
+@pytest.fixture(scope="session", autouse=True)
+def start_full_runs_early(request):
+    if any("full_run" in item.fixturenames for item in request.session.items):
+        request.getfixturevalue("full_run")
 
 
 @pytest.fixture

@@ -16,6 +16,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from staymark.session import build_session, local_settings
 from staymark.sources.folders import Folder
 from staymark.sources.schemas import SCHEMAS
 
@@ -40,6 +41,14 @@ _SPARK_TYPES = {
 }
 
 
+def quiet_session(scratch_dir):
+    """A local Spark session that prints only errors."""
+    local = local_settings(cores=8, scratch_dir=scratch_dir)
+    session = build_session({**local, "spark.ui.showConsoleProgress": "false"})
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
 def add_rows(data_dir, name, rows):
     """Add one Parquet file of ``rows`` to an input table."""
     folder = Path(data_dir) / f"{name}.parquet"

@@ -1,7 +1,6 @@
 """The training jobs: held-out accuracy on the sample tables, and what they store."""
 
 import shutil
-from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -32,34 +31,6 @@ from tests.support import (
 )
 
 
-@pytest.fixture(scope="module")
-def run_dir(tmp_path_factory):
-    return tmp_path_factory.mktemp("run")
-
-
-@pytest.fixture(scope="module")
-def full_run(spark, sample_dir, large_dir, run_dir):
-    """A job's result with its default parameters. They run side by side, for fits mostly wait."""
-    arguments = {
-        training.churn_outreach_run: (sample_dir, run_dir),
-        training.out_of_fold_scores: (sample_dir, run_dir),
-        training.score_members: (sample_dir,),
-        explanations.feature_importance: (sample_dir,),
-        explanations.member_risk_reasons: (sample_dir,),
-        rescoring.stream_member_rescoring: (sample_dir,),
-        training.early_stopping_rounds: (sample_dir,),
-        explanations.feature_block_ablation: (large_dir,),
-        insights.outreach_uplift_scores: (large_dir,),
-    }
-
-    def run(job):
-        return job(spark, *arguments[job]).toPandas()
-
-    with ThreadPoolExecutor(len(arguments)) as pool:
-        results = {job: pool.submit(run, job) for job in arguments}
-        yield lambda job: results[job].result()
-
-
 @pytest.fixture(scope="module")
 def ranked(full_run):
     return full_run(training.churn_outreach_run).sort_values("rank", ignore_index=True)
