@@ -4,9 +4,6 @@ The folder holds ``documents (doc_id, text, lang, source, n_chars)``, ``labels (
 toxic)``, ``benchmark (item_id, text)`` and ``embeddings (vec_id, embedding, label)``.
 """
 
-import zlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,13 +69,9 @@ def token_file_export(
     tokenizer_file = tokenizer_path(WORD_TOKENIZER_FILE, tokenizer_dir)
     docs = read_corpus_table(spark, data_dir)
     token_files.write_token_files(docs, folder, tokenizer_file, end_id)
-
-    @F.arrow_udf("long")
-    def crc32_as_uint32(ids: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(row.values.to_numpy().astype("<u4")) for row in ids])
-
-    measures = named(n_tokens=F.size("ids").cast("long"), ids_crc32=crc32_as_uint32("ids"))
-    return token_files.read_token_files(spark, folder).select("doc_id", "start", *measures)
+    measures = named(n_tokens=(F.length("ids") / 4).cast("long"), ids_crc32=F.crc32("ids"))
+    stored = token_files.read_token_files(spark, folder, packed=True)
+    return stored.select("doc_id", "start", *measures)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +79,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
     scores = quality.score_quality(read_corpus_table(spark, data_dir), labels, source_site())
     predicted = F.col("kept").cast("int")
-    verdict = named(held_out=is_held_out(), score=F.col("score"), predicted=predicted)
-    return scores.select("doc_id", *verdict, "kept", "evidence", "host_rate", "path_rate")
+    decision = named(held_out=is_held_out(), score=F.col("score"), predicted=predicted)
+    return scores.select("doc_id", *decision, "kept", "evidence", "host_rate", "path_rate")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str, slop: int = 2) -> DataFrame:
@@ -136,8 +129,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
     scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
     score = F.col("toxicity")
-    verdict = named(held_out=is_held_out(), score=score, predicted=(score >= 0.5).cast("int"))
-    return scored.select("doc_id", *verdict)
+    decision = named(held_out=is_held_out(), score=score, predicted=(score >= 0.5).cast("int"))
+    return scored.select("doc_id", *decision)
 
 
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:

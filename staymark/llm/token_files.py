@@ -16,7 +16,6 @@ then the number of tokens (uint32); the control bytes; the data bytes.
 import struct
 import zlib
 from collections.abc import Iterator
-from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -37,6 +36,7 @@ from staymark.sources.folders import Folder
 
 FRAME_BYTES = 4 << 20
 _FRAMES_PER_TASK = 8
+_FRAME_SCHEMA = "file string, offset long, size long, n_tokens long"
 _MAGIC = b"SVB1"
 _HEADER = "<4sIII"
 
@@ -55,7 +55,7 @@ def write_token_files(
     id_count = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
     id_type = np.min_scalar_type(id_count - 1)
 
-    tokenise = partial(_tokenise, definition=definition, end_id=end_id, id_type=id_type)
+    tokenise = arrays.frugal(_tokenise, definition=definition, end_id=end_id, id_type=id_type)
     tokenised = texts_of(docs).mapInArrow(tokenise, "doc_id long, ids binary")
     tie_breaks = {"content": F.xxhash64("ids"), "copy": F.monotonically_increasing_id()}
     tokenised = staged(tokenised.withColumns(tie_breaks))
@@ -69,17 +69,20 @@ def write_token_files(
     order = [F.asc_nulls_last("doc_id"), *tie_breaks]
     in_order = tokenised.repartitionByRange(*order).sortWithinPartitions(*order)
     rank_of = np.argsort(by_rank).astype(np.uint32)
-    write = partial(_write_file, folder=folder, rank_of=rank_of, id_type=id_type, size=frame_bytes)
-    frames = staged(in_order.mapInArrow(write, "file string, offset long, size long, n_tokens long"))
+    write = arrays.frugal(
+        _write_file, folder=folder, rank_of=rank_of, id_type=id_type, size=frame_bytes
+    )
+    frames = staged(in_order.mapInArrow(write, _FRAME_SCHEMA))
     totals = running_totals(frames, ["file", "offset"], {"end": F.col("n_tokens")})
     start = (F.col("end") - F.col("n_tokens")).alias("start")
     totals.select(*frames.columns, start).write.parquet(f"{folder}/frames")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_token_files(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
     """``(doc_id, start, ids)`` per document; ``start`` counts the ids of all documents before it.
 
-    A frame that does not match its checksum is an error.
+    ``ids`` is an array or, if ``packed``, the bytes of little-endian 32-bit integers, which reach
+    the JVM much faster. A frame that does not match its checksum is an error.
     """
     folder = Folder(spark, folder).uri
     by_rank = spark.read.parquet(f"{folder}/ranks").toArrow().sort_by("rank")["token_id"].to_numpy()
@@ -88,13 +91,17 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         for frame in chain.from_iterable(batch.to_pylist() for batch in batches):
             content = read_range(f"{folder}/{frame['file']}", frame["offset"], frame["size"])
             doc_ids, counts, ranks = _parse_frame(content)
-            offsets = arrays.offsets_of(counts)
-            ids = arrays.list_array(by_rank.take(ranks), offsets)
+            values, offsets = by_rank.take(ranks), arrays.offsets_of(counts)
+            if packed:
+                ids = arrays.cut_bytes(values.astype("<u4"), 4 * offsets, pa.binary())
+            else:
+                ids = arrays.list_array(values, offsets)
             starts = frame["start"] + offsets[:-1]
             yield pa.record_batch({"doc_id": doc_ids, "start": starts, "ids": ids})
 
     frames = dealt_out(spark.read.parquet(f"{folder}/frames"), _FRAMES_PER_TASK)
-    return frames.mapInArrow(read, "doc_id long, start long, ids array<int>")
+    id_type = "binary" if packed else "array<int>"
+    return frames.mapInArrow(read, f"doc_id long, start long, ids {id_type}")
 
 
 def _tokenise(
@@ -126,7 +133,11 @@ def _count_uses(tokenised: DataFrame, id_type: np.dtype, id_count: int) -> np.nd
 
 
 def _write_file(
-    batches: Iterator[pa.RecordBatch], folder: str, rank_of: np.ndarray, id_type: np.dtype, size: int
+    batches: Iterator[pa.RecordBatch],
+    folder: str,
+    rank_of: np.ndarray,
+    id_type: np.dtype,
+    size: int,
 ) -> Iterator[pa.RecordBatch]:
     blocks = arrays.text_blocks(batches, size, column="ids")
     if (first := next(blocks, None)) is None:
