@@ -11,8 +11,9 @@ from tokenizers import Tokenizer
 
 from staymark.llm import arrays
 
-_WORDS_PER_CALL = 100
-_PROBE = " One two,\tTHREE!?\n\nfour's:  (five).\r\n67 8\x0b!\x0cnineteenthly... \u0301eΣ Σ "
+# Latin letters, which normalise to letters whatever stands beside them; "İ" does not.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(ord("İ")))))
+_PROBE = " One two,\tTHREE!?\n\nfour's:  (five).\r\n67 8\x0b!\x0cGrößenwahn... \u0301eΣ Σ "
 
 
 def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
@@ -37,14 +38,11 @@ class TextEncoder:
         self._end_id = end_id
         self._speller = arrays.Speller(self._spell)
 
-        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        vocabulary = self._tokenizer.get_vocab()
-        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        if suffix:
-            word_ends = [id_ for name, id_ in vocabulary.items() if name.endswith(suffix)]
-            self._ends_word[word_ends] = True
-        probe = pa.array([_PROBE])
-        self._is_wordwise = bool(suffix) and self._wordwise(probe).equals(self._whole(probe))
+        self._is_wordwise = False
+        if getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            self._model_letters = {ord(c): self._as_the_model_sees(c) for c in _PLAIN_LETTERS}
+            probe = pa.array([_PROBE, _PLAIN_LETTERS])
+            self._is_wordwise = self._wordwise(probe).equals(self._whole(probe))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each has; a null text is empty."""
@@ -63,29 +61,31 @@ class TextEncoder:
         words = arrays.spaced_words(texts)
         data, offsets = arrays.flat_bytes(words.vocabulary)
         stems = pc.ascii_rtrim(words.vocabulary, string.punctuation)
-        # From "İ" on, a letter may normalise to a letter and a mark, which joins the punctuation.
-        ends_plainly = pc.less(pc.utf8_slice_codeunits(stems, -1), "İ")
-        is_apart = pc.and_(pc.utf8_is_alpha(stems), ends_plainly)
-        stems = pc.if_else(is_apart, stems, words.vocabulary)
+        stems = pc.if_else(_are_plain(stems), stems, words.vocabulary)
         cuts = np.repeat(offsets, 2)[:-1]
         cuts[1::2] += pc.binary_length(stems).to_numpy()
         ids, ends = arrays.flat_lists(self._speller(arrays.cut_bytes(data, cuts, pa.string())))
         return arrays.spelled_out(arrays.list_array(ids, ends[::2]), words.codes, words.offsets)
 
     def _spell(self, words: pa.Array) -> pa.ListArray:
-        is_letters = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
-        letters = words.filter(is_letters)
-        starts = range(0, len(letters), _WORDS_PER_CALL)
-        spelled = [self._spell_letters(letters.slice(start, _WORDS_PER_CALL)) for start in starts]
-        together = pa.concat_arrays([self._whole(words.filter(~is_letters)), *spelled])
-        return together.take(np.argsort(np.argsort(is_letters, kind="stable")))
-
-    def _spell_letters(self, words: pa.Array) -> pa.ListArray:
-        """Many words in one call, told apart by their end marks unless one has several."""
-        line = " ".join(words.to_numpy(zero_copy_only=False))
-        encoding = self._tokenizer.encode_batch_fast([line], add_special_tokens=False)[0]
-        ids = np.array(encoding.ids, np.int32)
-        ends = np.flatnonzero(self._ends_word[ids]) + 1
-        if len(ends) != len(words):
-            return self._whole(words)
-        return arrays.list_array(ids, np.append(0, ends))
+        """Words of plain letters are prepared letter by letter, and go straight to the model."""
+        is_plain, tokenize = _are_plain(words), self._tokenizer.model.tokenize
+        line = " ".join(words.filter(is_plain).to_numpy(zero_copy_only=False))
+        ids, ends = [], [0]
+        for word in line.translate(self._model_letters).split():
+            ids += [token.id for token in tokenize(word)]
+            ends.append(len(ids))
+        plain = arrays.list_array(np.array(ids, np.int32), np.array(ends))
+        together = pa.concat_arrays([self._whole(words.filter(~is_plain)), plain])
+        return together.take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _as_the_model_sees(self, letter: str) -> str:
+        if normalizer := self._tokenizer.normalizer:
+            letter = normalizer.normalize_str(letter)
+        if splitter := self._tokenizer.pre_tokenizer:
+            letter = "".join(piece for piece, _ in splitter.pre_tokenize_str(letter))
+        return letter
+
+
+def _are_plain(words: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(words, f"^[{_PLAIN_LETTERS}]+$").to_numpy(zero_copy_only=False)
