@@ -141,12 +141,13 @@ def activity_features(bundle: Bundle, end: Column | None = None) -> DataFrame:
 
 
 def features_from_summaries(
-    labels: DataFrame, summaries: Sequence[DataFrame], end: Column
+    labels: DataFrame, summaries: Sequence[DataFrame], end: Column, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Derive ``ACTIVITY_FEATURES`` from per-member summaries of the three logs.
 
     Inactive members stay and unlabelled ones go. Whatever is undefined is 0, except that
-    ``session_count`` stays null for a member who never used the app.
+    ``session_count`` stays null for a member who never used the app. ``keep`` names other columns
+    of the summaries to pass on.
     """
     joined = labels
     for summary in summaries:
@@ -159,7 +160,7 @@ def features_from_summaries(
         "member_tenure_days": whole_days_between("signup_date", "window_end"),
     }
     measured = joined.withColumn("window_end", end).withColumns(measures)
-    features = measured.select(*quoted_columns(labels), *ACTIVITY_FEATURES)
+    features = measured.select(*quoted_columns(labels), *ACTIVITY_FEATURES, *keep)
     return features.fillna(0, [name for name in ACTIVITY_FEATURES if name != "session_count"])
 
 

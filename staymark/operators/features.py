@@ -13,9 +13,10 @@ from pyspark.sql.types import NumericType
 
 from staymark.functions.numbers import or_zero, sum_where
 from staymark.functions.vectors import dense_values
-from staymark.operators.activity import ACTIVITY_FEATURES, activity_features
+from staymark.operators.activity import ACTIVITY_FEATURES, features_from_summaries, with_member
+from staymark.operators.digests import activity_summary, digest_logs, latest_time
 from staymark.operators.frames import lookup, quoted_columns
-from staymark.operators.terms import CODE, TOPIC, count_terms, term_mentions
+from staymark.operators.terms import CODE, TOPIC
 from staymark.operators.vocabulary import Vocabulary
 from staymark.sources.tables import Bundle
 from staymark.sources.workspace import materialize
@@ -24,7 +25,7 @@ from staymark.sources.workspace import materialize
 def learn_features(
     bundle: Bundle, label_inputs: Sequence[str] = ()
 ) -> tuple[DataFrame, Vocabulary]:
-    """The ``member_features`` of a training bundle and its vocabulary, from one count of terms.
+    """The ``member_features`` of a training bundle and its vocabulary, from one scan of the logs.
 
     Treated and unlabelled members add to the vocabulary too. ``label_inputs`` names numeric label
     columns that models may use beside the log features.
@@ -33,23 +34,35 @@ def learn_features(
     numeric = [field.name for field in fields if isinstance(field.dataType, NumericType)]
     if unusable := [name for name in label_inputs if name not in numeric]:
         raise ValueError(f"the labels have no numeric columns {unusable}")
-    counts = materialize(count_terms(term_mentions(bundle.web_visits, bundle.claims)))
-    vocabulary = Vocabulary.learn(counts).with_label_inputs(label_inputs)
-    terms = term_features(counts, vocabulary)
-    return activity_features(bundle).join(terms, "member_id", "left"), vocabulary
+    digest = materialize(digest_logs(bundle))
+    vocabulary = Vocabulary.learn(with_member(digest)).with_label_inputs(label_inputs)
+    return digest_features(bundle.churn_labels, digest, vocabulary, latest_time(digest)), vocabulary
 
 
 def member_features(bundle: Bundle, vocabulary: Vocabulary, end: Column | None = None) -> DataFrame:
     """Each label row with the activity features as columns and the term features as a map."""
-    terms = term_features(count_terms(term_mentions(bundle.web_visits, bundle.claims)), vocabulary)
-    return activity_features(bundle, end).join(terms, "member_id", "left")
+    digest = digest_logs(bundle)
+    if end is None:
+        digest = materialize(digest)
+        end = latest_time(digest)
+    return digest_features(bundle.churn_labels, digest, vocabulary, end)
 
 
-def term_features(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``(member_id, features)`` with the counts and ratios of the vocabulary's terms.
+def digest_features(
+    labels: DataFrame, digest: DataFrame, vocabulary: Vocabulary, end: Column
+) -> DataFrame:
+    """``member_features`` from a digest of the logs, by one aggregation and one join."""
+    summary = term_features(with_member(digest), vocabulary, beside=activity_summary())
+    return features_from_summaries(labels, [summary], end, keep=["features"])
+
+
+def term_features(
+    counts: DataFrame, vocabulary: Vocabulary, beside: Sequence[Column] = ()
+) -> DataFrame:
+    """``(member_id, *beside, features)`` with the counts and ratios of the vocabulary's terms.
 
     ``counts`` has one row per member and term. Unknown and null terms get no feature, but stay in
-    the denominators of the ratios.
+    the denominators of the ratios. ``beside`` are further aggregates over each member's rows.
     """
     positions = vocabulary.term_table().select("kind", "term", "count_position", "ratio_position")
     counts = lookup(counts, positions, ["kind", "term"], spread_by="member_id", how="left")
@@ -60,6 +73,7 @@ def term_features(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         F.collect_list(F.when(F.col("count_position").isNotNull(), cell)).alias("cells"),
         sum_where(is_topic, "mentions").alias("visits"),
         sum_where(F.col("kind") == CODE, "mentions").alias("claims"),
+        *beside,
     )
 
     def count_entry(cell: Column) -> Column:
@@ -74,7 +88,7 @@ def term_features(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         F.map_from_entries(F.transform("cells", count_entry)),
         F.map_from_entries(F.transform(with_ratio, ratio_entry)),
     )
-    return members.select("member_id", features.alias("features"))
+    return members.withColumn("features", features).drop("cells", "visits", "claims")
 
 
 def model_input(vocabulary: Vocabulary, **assumed: Column) -> Column:

@@ -1,15 +1,14 @@
 """The streaming job that rescores members whenever activity of theirs arrives."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymark.functions.terms import claim_chapter, visit_topic
-from staymark.functions.times import as_timestamp, event_date
+from staymark.functions.times import as_timestamp
 from staymark.models.churn_model import ChurnModel, probability
 from staymark.operators import activity
-from staymark.operators.features import term_features, to_vectors
-from staymark.operators.frames import lookup, named, quoted_columns, stacked, union_all
-from staymark.operators.terms import CHAPTER, CODE, TOPIC
+from staymark.operators.digests import digest_tallies, log_events
+from staymark.operators.features import digest_features, to_vectors
+from staymark.operators.frames import lookup, quoted_columns
 from staymark.plans.training import store_default_model
 from staymark.sources.stored import StoredTable, member_table
 from staymark.sources.tables import read_scoring_bundle
@@ -42,7 +41,7 @@ def stream_member_rescoring(
     roster = bundle.churn_labels.drop("churn")
     rescorer = Rescorer(spark, folder, model, roster, window_end)
     logs = [read_stream(spark, data_dir, f"test_{name}") for name in bundle.logs]
-    run_stream(_feature_events(*logs), rescorer, folder, poll_interval)
+    run_stream(activity.with_member(log_events(*logs)), rescorer, folder, poll_interval)
 
     from_batch = model.score(bundle, as_timestamp(F.lit(window_end))).select(
         "member_id", F.col("churn_probability").alias("batch_probability")
@@ -93,55 +92,8 @@ class Rescorer:
     def _scores(self, members: DataFrame, tallies: DataFrame) -> DataFrame:
         vocabulary = self._model.vocabulary
         end = as_timestamp(F.lit(self._basis["window_end"]))
-        features = activity.features_from_summaries(members, [_summary(tallies)], end)
-        counts = tallies.where(F.col("kind").isin(TOPIC, CHAPTER, CODE))
-        terms = term_features(counts.withColumnRenamed("events", "mentions"), vocabulary)
+        features = digest_features(members, digest_tallies(tallies), vocabulary, end)
         log_rows = sum(F.col(name) for name in activity.ROW_COUNTS.values())
-        complete = features.join(terms, "member_id", "left").withColumn("activity_rows", log_rows)
+        complete = features.withColumn("activity_rows", log_rows)
         score = probability(self._model.booster).alias("churn_probability")
         return to_vectors(complete, vocabulary).select("member_id", "activity_rows", score)
-
-
-def _feature_events(app_usage: DataFrame, web_visits: DataFrame, claims: DataFrame) -> DataFrame:
-    """``(member_id, event_ts, kind, term)`` for everything that a feature counts."""
-
-    def events(log: DataFrame, time: str, terms: dict[str, Column]) -> DataFrame:
-        kinds = stacked(named(kind=F.lit(kind), term=term) for kind, term in terms.items())
-        timed = as_timestamp(time).alias("event_ts")
-        return activity.with_member(log).select("member_id", timed, kinds)
-
-    day = event_date().cast("string")
-    pages = {"web_day": day, "url": F.col("url"), "title": F.col("title"), TOPIC: visit_topic()}
-    return union_all(
-        [
-            events(app_usage, "event_ts", {"app_day": day}),
-            events(web_visits, "event_ts", pages),
-            events(claims, "diagnosis_date", {CHAPTER: claim_chapter(), CODE: F.col("icd_code")}),
-        ]
-    )
-
-
-def _summary(tallies: DataFrame) -> DataFrame:
-    """The per-member summaries that ``activity`` takes from whole logs, taken from tallies."""
-
-    def of(kind: str, column: str) -> Column:
-        return F.when(F.col("kind") == kind, F.col(column))
-
-    timed_events = F.when(F.col("term").isNotNull(), F.col("events")).otherwise(0)
-    return tallies.withColumn("timed_events", timed_events).groupBy("member_id").agg(
-        *named(
-            num_app_sessions=F.sum(of("app_day", "events")),
-            timed_sessions=F.sum(of("app_day", "timed_events")),
-            active_session_days=F.count(of("app_day", "term")),
-            first_session_ts=F.min(of("app_day", "first_ts")),
-            last_session_ts=F.max(of("app_day", "last_ts")),
-            web_visit_count=F.sum(of("web_day", "events")),
-            unique_urls=F.count(of("url", "term")),
-            unique_titles=F.count(of("title", "term")),
-            web_active_days=F.count(of("web_day", "term")),
-            last_web_visit=F.max(of("web_day", "last_ts")),
-            claim_count=F.sum(of(CODE, "events")),
-            unique_icd_codes=F.count(of(CODE, "term")),
-            last_claim_date=F.max(of(CODE, "last_ts")),
-        )
-    )

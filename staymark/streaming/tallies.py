@@ -8,20 +8,12 @@ matter too, tallies are kept in a partitioned table of which a micro-batch reads
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staymark.operators.digests import tally
 from staymark.sources.stored import StoredTable
 from staymark.sources.workspace import materialize
 from staymark.streaming.runner import applied, is_due
 
 
-def tally(events: DataFrame) -> DataFrame:
-    """``events``, ``first_ts`` and ``last_ts`` by every column other than ``event_ts``."""
-    return events.groupBy(*events.drop("event_ts").columns).agg(
-        F.count("*").alias("events"),
-        F.min("event_ts").alias("first_ts"),
-        F.max("event_ts").alias("last_ts"),
-    )
-
-
 def merge_tallies(tallies: DataFrame) -> DataFrame:
     """Add up the tallies that describe the same thing."""
     return tallies.groupBy(*tallies.drop("events", "first_ts", "last_ts").columns).agg(

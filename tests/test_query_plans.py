@@ -5,8 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from staymark.operators.digests import digest_logs
 from staymark.operators.running import running_totals
 from staymark.plans import cohorts, diagnostics, estimates, evaluation, features, sweeps
+from staymark.sources.tables import read_training_bundle
+
+
+def log_digest(spark, data_dir):
+    return digest_logs(read_training_bundle(spark, data_dir))
 
 
 @pytest.fixture
@@ -21,6 +27,7 @@ def plan_of(spark, tiny_dir, capsys):
 @pytest.mark.parametrize(
     "job",
     [
+        log_digest,
         features.model_matrix,
         features.web_features,
         cohorts.engagement_trend,
@@ -36,7 +43,7 @@ def test_no_python_and_no_cross_join(plan_of, job):
 
 
 def test_feature_scans_are_pruned_and_filtered(plan_of):
-    plan = plan_of(features.model_matrix)
+    plan = plan_of(log_digest) + plan_of(features.model_matrix)
     read_schemas = " ".join(re.findall("ReadSchema: .*", plan))
     assert "url" in read_schemas
     assert not re.search("description|event_type", read_schemas)
@@ -50,8 +57,13 @@ def test_members_are_ranked_within_slices(plan_of):
     assert all("_slice" in window for window in over_members)
 
 
-def test_terms_are_counted_once_for_the_vocabulary_and_the_features(plan_of):
-    assert len(re.findall("ReadSchema: .*url", plan_of(features.model_matrix))) == 1
+def test_vocabulary_features_and_window_end_come_from_one_scan_of_each_log(plan_of):
+    digest = plan_of(log_digest)
+    assert digest.count("ReadSchema") == 3
+    assert digest.count("Arguments: hashpartitioning") == 2
+    assert "Expand" not in digest
+    [labels] = re.findall("ReadSchema: .*", plan_of(features.model_matrix))
+    assert "churn" in labels
 
 
 def test_a_running_total_shuffles_its_rows_once(spark, capsys):
