@@ -105,10 +105,9 @@ def sql_of(job):
 def run_sql(data_dir, sql):
     """The ``(name, Spark type)`` columns and the rows of a DuckDB query over the input tables."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir) / f"{name}.parquet"
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     described = connection.execute(f"DESCRIBE {sql}").fetchall()
     columns = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind, *_ in described]
     return columns, connection.execute(sql).fetchall()
