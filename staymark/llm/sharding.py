@@ -45,16 +45,13 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     """Add ``shard`` and ``slot``, the row's place in its shard, gapless from 0 in key order.
 
     Rows with equal keys, null ones too, share a shard and are ordered by a hash of their content;
-    repeated rows get a slot each. No shard is sorted in one task. An empty table stays empty.
+    repeated rows get a slot each. No shard is sorted in one task, and neither are the repeats of
+    one row, which are told apart by their input partitions. An empty table stays empty.
     """
-    placed = packed(rows, shard=shard_of(key, shards), key=F.col(key))
-    placed = placed.withColumn("content", F.xxhash64(F.to_json("row")))
-    numbered = with_position(placed, ["key", "content"], "position", by=["shard"])
-    return numbered.select(
-        *[F.col("row")[c].alias(c) for c in rows.columns if c.lower() not in ("shard", "slot")],
-        "shard",
-        (F.col("position") - 1).alias("slot"),
-    )
+    placed = _placed(rows, shards, key).withColumn("content", F.xxhash64(F.to_json("row")))
+    numbered = with_position(placed, ["key", "content", "origin"], "position", by=["shard"])
+    slot = (F.col("position") - 1).alias("slot")
+    return numbered.select(*_columns_but(rows, "shard", "slot"), "shard", slot)
 
 
 def moved_rows(rows: DataFrame, shards: int, grown_shards: int, key: str = "doc_id") -> DataFrame:
@@ -64,7 +61,18 @@ def moved_rows(rows: DataFrame, shards: int, grown_shards: int, key: str = "doc_
 
 
 def write_shards(rows: DataFrame, shards: int, path: str, key: str = "doc_id") -> None:
-    """Write a new folder with one ``shard=N`` folder per shard, each filled by many tasks."""
-    placed = rows.withColumn("shard", shard_of(key, shards))
-    ordered = placed.repartitionByRange("shard", key).sortWithinPartitions("shard", key)
-    ordered.write.partitionBy("shard").parquet(path)
+    """Write a new folder with one ``shard=N`` folder per shard, whose files are in key order.
+
+    Many tasks fill each shard, and they share the rows of a frequent key too.
+    """
+    spread = _placed(rows, shards, key).repartitionByRange("shard", "key", "origin")
+    ordered = spread.sortWithinPartitions("shard", "key")
+    ordered.select(*_columns_but(rows, "shard"), "shard").write.partitionBy("shard").parquet(path)
+
+
+def _placed(rows: DataFrame, shards: int, key: str) -> DataFrame:
+    return packed(rows, shard=shard_of(key, shards), key=F.col(key), origin=F.spark_partition_id())
+
+
+def _columns_but(rows: DataFrame, *replaced: str) -> list[Column]:
+    return [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in replaced]
