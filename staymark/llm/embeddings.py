@@ -108,7 +108,10 @@ def _placements(
 
 
 def _tiles(placed: DataFrame, cell_rows: int) -> DataFrame:
-    """Cut each cell into chunks, its own vectors first; a tile pairs one of those with any."""
+    """Cut each cell into chunks, its own vectors first; a tile pairs one of those with any.
+
+    Labels share their pivots, so a cell may hold only guests. It gets no tile: they meet elsewhere.
+    """
     is_home, own, guests = F.col("home"), F.col("own"), F.col("guests")
     sizes = placed.groupBy("space", "cell").agg(
         F.ceil(F.count_if(is_home) / cell_rows).alias("own"),
@@ -117,7 +120,7 @@ def _tiles(placed: DataFrame, cell_rows: int) -> DataFrame:
     draw = F.xxhash64("node")
     chunk = F.when(is_home, F.pmod(draw, own)).otherwise(own + F.pmod(draw, guests))
     met = F.explode(F.sequence(F.lit(0), F.when(is_home, own + guests).otherwise(own) - 1))
-    visits = placed.join(staged(sizes), ["space", "cell"]).select(
+    visits = placed.join(staged(sizes.where(own > 0)), ["space", "cell"]).select(
         "node", "space", "cell", *named(chunk=chunk, met=met)
     )
     return visits.withColumns({"low": F.least("chunk", "met"), "high": F.greatest("chunk", "met")})
