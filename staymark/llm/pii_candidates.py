@@ -40,6 +40,8 @@ class Generator(NamedTuple):
 
     Only texts that match the cheap ``hint`` can have any. A match that passes ``check`` is valid.
     A ``base`` generator proposes only those, and they are personal data whatever a model thinks.
+    An ``overlapping`` one proposes a match wherever one starts, so that a match which fails its
+    checksum hides no other. Its pattern must be of bounded length and capture no groups.
     """
 
     kind: str
@@ -47,6 +49,7 @@ class Generator(NamedTuple):
     hint: str
     check: Callable[[Column], Column] | None = None
     base: bool = False
+    overlapping: bool = False
 
 
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -132,6 +135,7 @@ GENERATORS = (
         r"(?![0-9])",
         "[0-9]{4}",
         is_card,
+        overlapping=True,
     ),
     Generator(
         "phone",
@@ -146,6 +150,7 @@ GENERATORS = (
         r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?!\w)",
         "[A-Z][0-9]",
         is_iban,
+        overlapping=True,
     ),
     Generator("secret", r"(?<![\w-])(?=[A-Za-z_-]*+[0-9]|[A-Z]{20})[\w-]{8,}+", "[0-9]|[A-Z]{20}"),
 )
@@ -190,25 +195,17 @@ def features(candidate: Column) -> Column:
 
 
 def _proposals(text: Column, generator: Generator) -> Column:
+    search = _overlapping_matches if generator.overlapping else _leftmost_matches
+    return F.when(text.rlike(generator.hint), search(text, generator)).otherwise(F.array())
+
+
+def _leftmost_matches(text: Column, generator: Generator) -> Column:
     """The gaps between a pattern's matches give both the matches' positions and their context."""
 
     def describe(values: Column, gaps: Column, ends: Column) -> Column:
-        def one(value: Column, i: Column) -> Column:
-            valid = generator.check(value) if generator.check else F.lit(True)
-            return F.struct(
-                *named(
-                    kind=F.lit(generator.kind),
-                    start=ends[i] - F.length(value),
-                    end=ends[i],
-                    value=value,
-                    before=F.right(gaps[i], F.lit(CONTEXT_CHARACTERS)),
-                    after=F.left(gaps[i + 1], F.lit(CONTEXT_CHARACTERS)),
-                    valid=valid,
-                    base=F.lit(generator.base),
-                )
-            )
-
-        return F.transform(values, one)
+        return F.transform(
+            values, lambda value, i: _candidate(generator, value, ends[i], gaps[i], gaps[i + 1])
+        )
 
     def locate(cut: Column) -> Column:
         values, gaps = cut[0], cut[1]
@@ -216,5 +213,48 @@ def _proposals(text: Column, generator: Generator) -> Column:
         return bound(running(steps, lambda a, b: a + b), lambda ends: describe(values, gaps, ends))
 
     matches = F.regexp_extract_all(text, F.lit(generator.pattern), 0)
-    located = bound(F.array(matches, F.split(text, generator.pattern)), locate)
-    return F.when(text.rlike(generator.hint), located).otherwise(F.array())
+    return bound(F.array(matches, F.split(text, generator.pattern)), locate)
+
+
+def _overlapping_matches(text: Column, generator: Generator) -> Column:
+    """Each match uses up only its first character, and looks ahead for the rest and its context."""
+    opening = f"(?=({generator.pattern})((?s:.{{0,{CONTEXT_CHARACTERS}}})))."
+
+    def describe(values: Column, afters: Column, steps: Column) -> Column:
+        def one(used: Column, i: Column) -> Column:
+            latest = F.sequence(F.greatest(i - CONTEXT_CHARACTERS, F.lit(0)), i)
+            behind = F.array_join(F.transform(latest, lambda j: steps[j]), "")
+            before = F.left(behind, F.length(behind) - 1)
+            end = used - 1 + F.length(values[i])
+            return _candidate(generator, values[i], end, before, afters[i])
+
+        lengths = F.transform(steps, lambda step: F.length(step))
+        return F.transform(running(lengths, lambda a, b: a + b), one)
+
+    def locate(cut: Column) -> Column:
+        values, afters, gaps = cut[0], cut[1], cut[2]
+        steps = F.transform(values, lambda value, i: F.concat(gaps[i], F.left(value, F.lit(1))))
+        return bound(steps, lambda steps: describe(values, afters, steps))
+
+    def if_any(values: Column) -> Column:
+        cut = F.array(values, F.regexp_extract_all(text, F.lit(opening), 2), F.split(text, opening))
+        return F.when(F.size(values) > 0, bound(cut, locate)).otherwise(F.array())
+
+    return bound(F.regexp_extract_all(text, F.lit(opening), 1), if_any)
+
+
+def _candidate(
+    generator: Generator, value: Column, end: Column, before: Column, after: Column
+) -> Column:
+    return F.struct(
+        *named(
+            kind=F.lit(generator.kind),
+            start=end - F.length(value),
+            end=end,
+            value=value,
+            before=F.right(before, F.lit(CONTEXT_CHARACTERS)),
+            after=F.left(after, F.lit(CONTEXT_CHARACTERS)),
+            valid=generator.check(value) if generator.check else F.lit(True),
+            base=F.lit(generator.base),
+        )
+    )

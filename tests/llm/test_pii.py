@@ -11,6 +11,7 @@ import pytest
 
 from staymark.llm import jobs
 from staymark.llm.pii import SpanModel, find_personal_data, fit_span_model, redact
+from staymark.llm.pii_candidates import CONTEXT_CHARACTERS, candidates
 from staymark.llm.pii_examples import made_up_examples
 from tests.llm.support import documents, odd_rows
 from tests.support import assert_same_rows, read_rows
@@ -86,6 +87,33 @@ def test_the_trees_add_what_the_base_rules_miss_and_spare_look_alikes(spark, mod
     assert redacted == {no: after for no, (_, after) in enumerate(cases)}
 
 
+def test_a_match_that_fails_its_check_does_not_hide_the_next(spark, model):
+    cases = [
+        ("2019 4111 1111 1111 1111", "2019 [CARD]"),
+        ("😀 in 2018 2019 4111-1111-1111-1111 paid", "😀 in 2018 2019 [CARD] paid"),
+        ("2019 4111 1111 1111 1112", "2019 4111 1111 1111 1112"),
+        ("Pay FY19 DE89 3704 0044 0532 0130 00 today", "Pay FY19 [IBAN] today"),
+    ]
+    docs = documents(spark, [(no, before) for no, (before, _) in enumerate(cases)])
+    redacted = dict(redact(docs, model).select("doc_id", "text").collect())
+    assert redacted == {no: after for no, (_, after) in enumerate(cases)}
+
+
+def test_every_group_of_a_run_starts_a_card_candidate_with_its_own_context(spark):
+    run = " ".join(map(str, range(1000, 1015)))
+    text = f"{run} é😀 card\n{run}\n😀 end"
+    docs = documents(spark, [(1, text)])
+    found = docs.select(candidates(docs.text)).first()[0]
+    cards = [span[1:6] for span in found if span.kind == "card"]
+
+    spans = [match.span(1) for match in re.finditer("(?=([0-9]{4}( [0-9]{4}){3}))", text)]
+    assert len(spans) == 24
+    assert cards == [
+        (a, b, text[a:b], text[:a][-CONTEXT_CHARACTERS:], text[b:][:CONTEXT_CHARACTERS])
+        for a, b in spans
+    ]
+
+
 def test_unseen_examples_are_found_precisely(spark, model):
     fresh = made_up_examples(spark, 7_000).offset(6_000)
     rows = find_personal_data(fresh, model).collect()
