@@ -26,6 +26,7 @@ from staymark.plans import (
     training,
 )
 from staymark.session import build_session, local_settings
+from staymark.sources.tables import MULTI_LINE_SETTING
 from staymark.streaming import deliveries, engagement, members, rescoring
 
 JOB_MODULES = (
@@ -90,6 +91,11 @@ def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.Argume
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
         command.add_argument("--save-to", help="write the result to this new Parquet folder")
         command.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+        command.add_argument(
+            "--multi-line",
+            action=argparse.BooleanOptionalAction,
+            help="whether quoted CSV fields may hold line breaks; if not, large files are split",
+        )
     return parser
 
 
@@ -101,6 +107,8 @@ def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_
     logging.getLogger("staymark").setLevel(logging.INFO)
     local = local_settings(cores, tempfile.mkdtemp(prefix="staymark-")) if cores else None
     spark = build_session(local)
+    if (multi_line := options.pop("multi_line")) is not None:
+        spark.conf.set(MULTI_LINE_SETTING, multi_line)
     result = jobs(modules)[name](spark, **options)
     if save_to:
         result.write.parquet(save_to)

@@ -22,6 +22,8 @@ from staymark.sources.stored import StoredTable, result_path
 
 # Where loading keeps the label lines of treated members, which may overrule earlier lines.
 TREATED_LABELS = "treated_labels"
+# Set to false for exports without quoted line breaks, and every job splits their large files.
+MULTI_LINE_SETTING = "spark.staymark.csv.multiLine"
 
 
 @dataclass(frozen=True)
@@ -52,11 +54,16 @@ def untreated(labels: DataFrame) -> DataFrame:
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, keep_extra: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    keep_extra: bool = False,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Read ``<name>.parquet``; failing that, the table as a job stored it, or its CSV.
 
     With ``keep_extra``, any columns that the table's schema does not declare follow the others.
+    ``multi_line`` is as in ``read_csv``, and by default follows ``MULTI_LINE_SETTING``.
     """
     folder, schema, parquet = Folder(spark, data_dir), SCHEMAS[name], f"{name}.parquet"
     if name in CSV_NAMES and not folder.has(parquet):
@@ -64,7 +71,10 @@ def read_table(
             return _current_records(loaded.read(), folder, name)
         if folder.has(CSV_NAMES[name]):
             optional = ["churn"] if name == table_name(TEST, "churn_labels") else []
-            return read_csv(spark, folder.child(CSV_NAMES[name]), schema, optional, keep_extra)
+            if multi_line is None:
+                multi_line = spark.conf.get(MULTI_LINE_SETTING, "true").lower() != "false"
+            path = folder.child(CSV_NAMES[name])
+            return read_csv(spark, path, schema, optional, keep_extra, multi_line)
     if keep_extra:
         found = spark.read.parquet(folder.child(parquet)).drop(*schema.names)
         schema = StructType([*schema, *found.schema])
