@@ -120,15 +120,16 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
 
 
-def pack_integers(values: np.ndarray) -> bytes:
-    """Compress 32-bit integers byte plane by byte plane, which suits mostly small ones."""
-    return zstandard.compress(values.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+def pack_integers(values: np.ndarray, width: int = 4) -> bytes:
+    """Compress integers of ``width`` bytes plane by plane, which suits mostly small ones."""
+    planes = values.astype(f"<i{width}").view(np.uint8).reshape(-1, width).T
+    return zstandard.compress(planes.tobytes(), 1)
 
 
-def unpack_integers(packed: bytes) -> np.ndarray:
+def unpack_integers(packed: bytes, width: int = 4) -> np.ndarray:
     """The inverse of ``pack_integers``."""
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-    return np.stack(planes, axis=1).view("<i4").ravel()
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(width, -1)
+    return np.stack(planes, axis=1).view(f"<i{width}").ravel()
 
 
 def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray | None = None) -> pa.ListArray:
@@ -193,6 +194,19 @@ def spaced_words(texts: pa.Array, unicode_spaces: bool = False) -> Words:
     )
 
 
+def is_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII white space."""
+    return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+
+
+def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where in ``flat_bytes`` the words between ASCII white space begin."""
+    spaces = is_space(data)
+    follows_break = np.append(True, spaces)
+    follows_break[offsets] = True
+    return np.flatnonzero(follows_break[:-1] & ~spaces)
+
+
 def plain_words(texts: pa.Array) -> Words:
     """Lower-case A-Z and take the runs of ASCII letters, digits and non-ASCII characters."""
     data, offsets = flat_bytes(texts)

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from staymark.llm import (
     byte_bpe,
+    centroids,
     decontamination,
     embeddings,
+    infilling,
     jaccard,
     pii,
     quality,
     sharding,
+    substrings,
     token_files,
     toxicity,
 )
@@ -140,3 +143,41 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
     docs = read_corpus_table(spark, data_dir).select("doc_id", *measures, F.lit("key").alias("law"))
     placed = sharding.assign_shards(docs, shards)
     return placed.withColumn("grown_shard", sharding.shard_of("doc_id", shards + 1))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every run of 13 words that an earlier document has; give a digest of the words left."""
+    cut = substrings.remove_repeated_passages(read_corpus_table(spark, data_dir))
+    single_spaced = F.trim(F.regexp_replace("text", r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " "))
+    digest = F.sha2(single_spaced, 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange half of the texts for fill-in-the-middle and restore them; give both digests."""
+    examples = infilling.with_examples(read_corpus_table(spark, data_dir))
+    digests = named(
+        output_sha256=F.sha2("text", 256),
+        restored_sha256=F.sha2(infilling.restored("text", "form"), 256),
+    )
+    return examples.select("doc_id", "example.*").select(
+        "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars", *digests
+    )
+
+
+def embedding_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    clusters: int = centroids.CLUSTERS,
+    rounds: int = centroids.ROUNDS,
+) -> DataFrame:
+    """Cluster the vectors by k-means; give each one's cluster and distance, and the inertias."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    found = centroids.cluster_vectors(vectors, clusters, rounds)
+    spelled = F.lit([",".join(map(str, centroid)) for centroid in found.centroids])
+    of_cluster = named(
+        cluster_inertia=F.lit(found.inertias).cast("array<long>")[F.col("cluster")],
+        inertia=F.lit(sum(found.inertias)).cast("long"),
+        centroid_sha256=F.sha2(spelled.cast("array<string>")[F.col("cluster")], 256),
+    )
+    return found.assignments.select("*", *of_cluster)

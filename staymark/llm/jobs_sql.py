@@ -1,4 +1,4 @@
-"""What the two similarity jobs return, stated by brute force in DuckDB SQL for unique ids."""
+"""What some of the corpus jobs return, stated by brute force in DuckDB SQL for unique ids."""
 
 _CLASSES = """
 reached(id, other) AS (
@@ -59,3 +59,57 @@ links AS (
 {_CLASSES}
 SELECT id AS vec_id, n_links, class_id AS component_id, kept FROM classes
 """
+
+REPEATED_PASSAGES = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+placed AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts),
+windows AS (
+    SELECT *, CASE WHEN count(*) OVER ahead = 13 THEN string_agg(word, ' ') OVER ahead END AS words
+    FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
+),
+judged AS (
+    SELECT *, words IS NOT NULL AND doc_id > min(doc_id) OVER (PARTITION BY words) AS repeated
+    FROM windows
+),
+covered AS (
+    SELECT *, bool_or(repeated) OVER behind AS removed
+    FROM judged
+    WINDOW behind AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 12 PRECEDING AND CURRENT ROW)
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM texts LEFT JOIN covered USING (doc_id)
+GROUP BY doc_id
+"""
+
+INFILLING_EXAMPLES = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+        regexp_extract_all(whole, '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+') AS units,
+        len(units) AS n,
+        [('0x' || substr(sha256('42:' || doc_id), 8 * i + 1, 8))::BIGINT FOR i IN range(4)] AS h
+    FROM documents
+),
+cut AS (
+    SELECT *, list_sort([h[1] % (n + 1), h[2] % (n + 1)]) AS cuts,
+        coalesce(array_to_string(units[1:cuts[1]], ''), '') AS head,
+        coalesce(array_to_string(units[cuts[1] + 1:cuts[2]], ''), '') AS middle,
+        coalesce(array_to_string(units[cuts[2] + 1:n], ''), '') AS tail,
+        CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 50 THEN 'plain'
+            WHEN h[4] % 100 < 80 THEN 'spm' ELSE 'psm' END AS form
+    FROM texts
+)
+SELECT doc_id, n, form,
+    CASE WHEN form <> 'plain' THEN length(head) END AS prefix_chars,
+    CASE WHEN form <> 'plain' THEN length(middle) END AS middle_chars,
+    sha256(CASE form
+        WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+        WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle
+        ELSE whole END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM cut
+"""

@@ -13,7 +13,8 @@ SYLLABLES = ("an", "ble", "er", "ing", "on", "re", "sh", "th", "ti", "ü", "é",
 CLASHING_NAMES = (
     "row", "key", "id", "ids", "tie", "doc_key", "row_key", "block", "bucket", "node", "label",
     "score", "kept", "host", "path", "start", "segment", "draw", "size", "content", "position",
-    "_slice", "c", "col", "features", "odd.name",
+    "_slice", "c", "col", "features", "odd.name", "point", "cluster", "distance", "nearest", "form",
+    "removed", "n_words", "places",
 )
 
 

@@ -55,6 +55,9 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
         jobs.near_duplicate_embeddings,
         jobs.toxicity_scores,
         jobs.document_shards,
+        jobs.repeated_passages,
+        jobs.infilling_examples,
+        jobs.embedding_clusters,
     ]
     with ThreadPoolExecutor(3) as pool:
         assert not any(pool.map(lambda job: job(spark, data_dir).collect(), all_jobs))
