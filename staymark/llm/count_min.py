@@ -95,7 +95,8 @@ def estimated_repeated(hashes: np.ndarray, full: pa.Table, shape: Shape) -> np.n
     counters, places = _added(_decoded(full)), np.arange(len(hashes))
     for row in range(shape.depth):
         of_row = counters[counters % shape.depth == row]
-        places = places[_is_in(shape.counters(hashes[places], row), of_row)]
+        is_full = pc.is_in(shape.counters(hashes[places], row), pa.array(of_row))
+        places = places[is_full.to_numpy(zero_copy_only=False)]
     return places
 
 
@@ -115,9 +116,8 @@ def _passed_on(stripes: pa.Table, answers: pa.Table) -> pa.Table:
 
 
 def _restricted(stripes: pa.Table, sketches: Sequence[np.ndarray], full: np.ndarray) -> pa.Table:
-    cuts = arrays.offsets_of([len(counters) for counters in sketches])[1:-1]
-    masks = np.split(_is_in(np.concatenate(sketches), full), cuts)
-    kept = [_encoded(counters[mask]) for counters, mask in zip(sketches, masks, strict=True)]
+    padded = np.append(full, -1)
+    kept = [_encoded(some[padded[np.searchsorted(full, some)] == some]) for some in sketches]
     return stripes.select(["source", "stripe"]).append_column("counters", [kept])
 
 
@@ -138,7 +138,3 @@ def _encoded(counters: np.ndarray) -> bytes:
 
 def _decoded(stripes: pa.Table) -> list[np.ndarray]:
     return [arrays.unpack_integers(gaps, 8).cumsum() for gaps in stripes["counters"].to_pylist()]
-
-
-def _is_in(values: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return pc.is_in(pa.array(values), pa.array(others)).to_numpy(zero_copy_only=False)

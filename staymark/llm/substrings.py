@@ -66,7 +66,8 @@ def remove_repeated_passages(
     earliest = F.min("first_id").over(Window.partitionBy("high", "low"))
     judged = suspect_windows(blocks, window_words, shape).withColumn("earliest", earliest)
     repeats = judged.where(F.isnull("first_id") | (F.col("first_id") > F.col("earliest")))
-    by_block = repeats.select("source", "places").groupBy("source")
+    places = repeats.select("source", F.explode("places").alias("place")).groupBy("source")
+    by_block = places.agg(F.collect_list("place").alias("places")).groupBy("source")
     cut = partial(_without_repeats, size=window_words)
     return blocks.groupBy("source").cogroup(by_block).applyInArrow(cut, _RESULT_SCHEMA)
 
@@ -81,7 +82,7 @@ def store_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
                 {
                     "doc_ids": arrays.list_array(block["doc_id"]),
                     "sizes": [arrays.pack_integers(np.diff(offsets))],
-                    "content": [zstandard.compress(data, 1)],
+                    "content": [zstandard.compress(data)],
                     "bytes": [len(data)],
                 }
             )
