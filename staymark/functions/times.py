@@ -1,8 +1,14 @@
 """Calendar arithmetic on zone-less UTC timestamps."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from staymark.functions.numbers import floor_div
+
+DAY = timedelta(days=1)
+
 
 def as_timestamp(value: Column | str) -> Column:
     """A date as its midnight; a timestamp as it is."""
@@ -33,5 +39,15 @@ def epoch_micros(value: Column | str) -> Column:
     return (elapsed.cast("decimal(18, 6)") * 1_000_000).cast("long")
 
 
+def micros_in(length: timedelta) -> int:
+    """A length of time in microseconds."""
+    return length // timedelta(microseconds=1)
+
+
+def period_no(micros: Column, length: timedelta) -> Column:
+    """Which period of this length, counted from 1970 and negative before it, holds a time."""
+    return floor_div(micros - F.pmod(micros, F.lit(micros_in(length))), micros_in(length))
+
+
 def _time_of_day(timestamp: Column) -> Column:
     return timestamp - as_timestamp(event_date(timestamp))

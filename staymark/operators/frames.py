@@ -1,16 +1,17 @@
 """General DataFrame helpers, including the size checks around collects and broadcasts."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from staymark.sources.workspace import materialize
 
@@ -19,6 +20,14 @@ MAX_BROADCAST_TEXT_BYTES = 64 << 20
 MAX_CONCURRENT_ACTIONS = 10
 HOT_KEYS = 10_000
 ROWS_PER_SALT = 1_000_000
+MAX_FILTER_VALUES = 1_000_000
+
+
+class TableSize(NamedTuple):
+    """A table's rows, and the bytes in its texts and arrays."""
+
+    rows: int
+    text_bytes: int
 
 
 def named(**columns: Column) -> list[Column]:
@@ -26,9 +35,21 @@ def named(**columns: Column) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def quoted(name: str) -> str:
+    """A column name, quoted so that ``select`` takes it as it is, dots and all."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def quoted_columns(rows: DataFrame) -> list[str]:
-    """The column names, quoted so that ``select`` takes them as they are, dots and all."""
-    return ["`" + name.replace("`", "``") + "`" for name in rows.columns]
+    """All column names, ``quoted``."""
+    return list(map(quoted, rows.columns))
+
+
+def require_distinct_names(*names: str) -> None:
+    """Fail if a result would have two columns of one name."""
+    counts = Counter(name.lower() for name in names)
+    if repeated := [name for name, count in counts.items() if count > 1]:
+        raise ValueError(f"the result would have the columns {repeated} twice; rename them first")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -72,6 +93,19 @@ def prefiltered(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
+def restricted(rows: DataFrame, column: str, others: DataFrame) -> DataFrame:
+    """The rows whose day or delivery ``column`` occurs in ``others``, as a filter for the scan."""
+    values = collect_bounded(others.select(column).distinct(), MAX_FILTER_VALUES, f"of {column}")
+    return rows.where(F.col(column).isin([value for (value,) in values]))
+
+
+def table_size(table: DataFrame) -> TableSize:
+    """Measure a table in one pass."""
+    unbounded = [f.name for f in table.schema if isinstance(f.dataType, StringType | ArrayType)]
+    as_text = F.concat_ws("", *[F.col(quoted(name)).cast("string") for name in unbounded])
+    return TableSize(*table.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length(as_text)))).first())
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -79,17 +113,19 @@ def lookup(
     spread_by: str,
     how: str = "inner",
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    size: TableSize | None = None,
 ) -> DataFrame:
     """Join ``table`` to ``rows`` in which one key may dominate.
 
     The table is broadcast if its rows are few and its texts short. Otherwise the most frequent keys
     are salted: their rows spread over tasks by ``spread_by``, and their table rows are replicated.
+    It is first stored and measured, unless it is stored already and its ``size`` is given.
     """
-    on, table = list(on), materialize(table)
-    texts = [field.name for field in table.schema if field.dataType == StringType()]
-    row_bytes = F.octet_length(F.concat_ws("", *texts))
-    count, text_bytes = table.agg(F.count("*"), F.sum(row_bytes)).first()
-    if count <= max_broadcast_rows and (text_bytes or 0) <= MAX_BROADCAST_TEXT_BYTES:
+    on = list(on)
+    if size is None:
+        table = materialize(table)
+        size = table_size(table)
+    if size.rows <= max_broadcast_rows and size.text_bytes <= MAX_BROADCAST_TEXT_BYTES:
         return rows.join(F.broadcast(table), on, how)
 
     key = F.xxhash64(*[F.col(name).cast("string") for name in on])

@@ -15,19 +15,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymark.operators.activity import (
+    ACTIVITY_FEATURES,
     APP_FEATURES,
     CLAIMS_FEATURES,
     TENURE_FEATURES,
     WEB_FEATURES,
 )
-from staymark.operators.frames import lookup, named, small_table, stacked
+from staymark.operators.frames import TableSize, lookup, named, small_table, stacked
 from staymark.operators.running import with_position
 from staymark.operators.terms import CHAPTER, CODE, TOPIC
-from staymark.sources.stored import Notes, StoredTable, store
+from staymark.sources.stored import Notes, StoredTable
 from staymark.sources.workspace import materialize
 
 _COLUMN_PREFIXES = {TOPIC: "topic", CHAPTER: "claim_chapter", CODE: "icd"}
 _READABLE_LENGTH = 40
+_TERMS = "_vocabulary/terms"
 
 # All features by the data they come from, in the one order that tables, vectors and models share.
 # A name that ends in a colon stands for the counts, or the ratios, of all terms of a kind.
@@ -55,12 +57,14 @@ class Vocabulary:
         terms: ``(kind, term, term_no)``, numbered from 1 within each kind in code point order.
         sizes: The number of terms of each kind.
         checksum: A hash of all terms.
+        text_bytes: The length of all terms.
         label_inputs: The label columns that are the last features.
     """
 
     terms: DataFrame
     sizes: Mapping[str, int]
     checksum: str
+    text_bytes: int
     label_inputs: tuple[str, ...] = ()
 
     @classmethod
@@ -69,39 +73,48 @@ class Vocabulary:
         seen = mentions.select("kind", "term").where(F.col("term").isNotNull()).distinct()
         terms = materialize(with_position(seen, ["term"], "term_no", by=["kind"]))
         counts = [F.count_if(F.col("kind") == kind) for kind in _COLUMN_PREFIXES]
-        checksum, *sizes = terms.agg(F.hex(F.bit_xor(F.xxhash64("kind", "term"))), *counts).first()
-        return cls(terms, dict(zip(_COLUMN_PREFIXES, sizes, strict=True)), checksum or "0")
+        digest = F.hex(F.zeroifnull(F.bit_xor(F.xxhash64("kind", "term"))))
+        length = F.zeroifnull(F.sum(F.octet_length("term")))
+        checksum, text_bytes, *sizes = terms.agg(digest, length, *counts).first()
+        return cls(terms, dict(zip(_COLUMN_PREFIXES, sizes, strict=True)), checksum, text_bytes)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        """The vocabulary of the table or model stored at ``path``."""
+        """The vocabulary of the table or model stored at ``path``, good until that is replaced."""
         if (saved := StoredTable(spark, path).notes.get("vocabulary")) is None:
             raise FileNotFoundError(f"no vocabulary has been written to {path}")
-        terms = StoredTable(spark, f"{path}/_vocabulary/{saved['checksum']}").read()
-        return cls(terms, saved["sizes"], saved["checksum"], tuple(saved["label_inputs"]))
+        reader = spark.read.schema("kind string, term string, term_no long")
+        terms = reader.parquet(f"{path}/{_TERMS}")
+        return cls(terms, **saved).with_label_inputs(saved["label_inputs"])
 
     def store(self, rows: DataFrame, path: str, notes: Notes | None = None) -> DataFrame:
-        """Replace the table at ``path`` with ``rows``, in one commit that names this vocabulary."""
-        terms = StoredTable(rows.sparkSession, f"{path}/_vocabulary/{self.checksum}")
-        if not terms.exists:
-            terms.replace(self.terms.hint("rebalance"))
-        return store(rows, path, {**(notes or {}), "vocabulary": self.summary})
+        """Replace the table at ``path`` with ``rows``, in one commit with this vocabulary."""
+        notes = {**(notes or {}), "vocabulary": self.summary}
+        table = StoredTable(rows.sparkSession, path)
+        return table.replace(rows, notes, attached={_TERMS: self.terms}).read()
 
     def with_label_inputs(self, columns: Sequence[str]) -> Self:
-        """The vocabulary with these label columns, such as ``outreach``, as its last features."""
+        """The vocabulary with these label columns, such as ``outreach``, as its last features.
+
+        One that is named like an activity feature takes that feature's place instead.
+        """
         if "churn" in columns:
             raise ValueError("churn is the target and cannot be a model input")
+        if reserved := [name for name in columns if name.lower() == "fold" or name.endswith(":")]:
+            raise ValueError(f"rename {reserved} to use them as model inputs")
         return replace(self, label_inputs=tuple(columns))
 
     @property
     def summary(self) -> Notes:
         """What identifies the features, without the terms themselves."""
-        return {"sizes": self.sizes, "checksum": self.checksum, "label_inputs": self.label_inputs}
+        names = ("sizes", "checksum", "text_bytes", "label_inputs")
+        return {name: getattr(self, name) for name in names}
 
     @cached_property
     def spans(self) -> dict[str, Span]:
         """The runs of features by name, in order."""
-        blocks = {**_BLOCKS, "labels": self.label_inputs}
+        added = [name for name in self.label_inputs if name not in ACTIVITY_FEATURES]
+        blocks = {**_BLOCKS, "labels": added}
         entries = [(name, block) for block, names in blocks.items() for name in names]
         sizes = [
             self.sizes[name[:-1].removesuffix("_ratio")] if name.endswith(":") else 1
@@ -117,6 +130,11 @@ class Vocabulary:
         """The number of features."""
         return sum(len(span.positions) for span in self.spans.values())
 
+    @property
+    def size(self) -> TableSize:
+        """How large the table of terms is."""
+        return TableSize(sum(self.sizes.values()), self.text_bytes)
+
     def term_table(self) -> DataFrame:
         """The terms, each with the name of its count column and its two feature positions."""
         return self.terms.withColumns(

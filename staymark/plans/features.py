@@ -222,13 +222,18 @@ def weekly_feature_snapshots(
     """
     bundle = read_training_bundle(spark, data_dir)
     path = f"{output_folder(spark, output_dir)}/weekly_features"
-    table = StoredTable(spark, path, partition_by="snapshot_date")
+    table = StoredTable(spark, path)
     if snapshot_dates is None:
-        table.replace(snapshots.weekly_features(bundle, snapshots.week_ends(bundle)))
+        mondays = snapshots.week_ends(bundle)
     else:
         mondays = snapshots.given_mondays(spark, snapshot_dates)
-        rebuilt = snapshots.weekly_features(bundle, mondays)
-        table.replace(rebuilt, partitions=set(map(str, snapshot_dates)))
+    rebuilt = snapshots.weekly_features(bundle, mondays)
+    if snapshot_dates is None or not table.exists:
+        return table.replace(rebuilt, partition_by="snapshot_date").read()
+    rebuilt = materialize(rebuilt)
+    for monday in set(snapshot_dates):
+        snapshot = rebuilt.where(F.col("snapshot_date") == monday).drop("snapshot_date")
+        StoredTable(spark, f"{path}/snapshot_date={monday}").replace(snapshot)
     return table.read()
 
 

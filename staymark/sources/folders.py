@@ -1,5 +1,6 @@
 """Small-file access through the same Hadoop file systems that Spark reads tables from."""
 
+from copy import copy
 from typing import Self
 from uuid import uuid4
 
@@ -20,6 +21,25 @@ class Folder:
         """The folder's absolute path with its scheme, which means the same on every machine."""
         return self._file_system.makeQualified(self._hadoop_path(self.path)).toString()
 
+    @property
+    def name(self) -> str:
+        """The last part of the folder's path."""
+        return self.uri.rpartition("/")[2]
+
+    @property
+    def parent(self) -> Self:
+        """The folder that holds this one."""
+        return self._at(self.uri.rpartition("/")[0])
+
+    def below(self, name: str) -> Self:
+        """A folder inside this one."""
+        return self._at(self.child(name))
+
+    def is_empty(self) -> bool:
+        """Whether the folder is missing or has no entries."""
+        path, file_system = self._hadoop_path(self.path), self._file_system
+        return not (file_system.exists(path) and len(file_system.listStatus(path)))
+
     def create(self) -> Self:
         """Make the folder, unless it exists."""
         self._file_system.mkdirs(self._hadoop_path(self.path))
@@ -52,33 +72,23 @@ class Folder:
         if self.has(name) or not self._file_system.rename(draft, self._entry(name)):
             raise FileExistsError(f"{self.child(name)} was written by another job")
 
-    def touch(self, name: str) -> None:
-        """Create an empty file, unless it exists."""
-        self._file_system.createNewFile(self._entry(name))
-
-    def files_below(self, name: str) -> dict[str, int]:
-        """The sizes of all files below a folder, by their paths from it."""
-        sizes = {}
-        for status in self._file_system.listStatus(self._entry(name)):
-            child = status.getPath().getName()
-            if status.isDirectory():
-                inner = self.files_below(f"{name}/{child}")
-                sizes |= {f"{child}/{path}": size for path, size in inner.items()}
-            else:
-                sizes[child] = status.getLen()
-        return sizes
-
     def move(self, source: str, target: str) -> None:
-        """Give a file another place inside this folder, unless it has been moved already."""
-        if self.has(source):
+        """Rename an entry, with all that is in it, unless it has been moved already."""
+        if not self.has(target):
             self._file_system.mkdirs(self._entry(target).getParent())
-            self._file_system.rename(self._entry(source), self._entry(target))
-        if self.has(source):
-            raise OSError(f"could not move {self.child(source)} to {self.child(target)}")
+            if not self._file_system.rename(self._entry(source), self._entry(target)):
+                raise OSError(f"could not move {self.child(source)} to {self.child(target)}")
+        elif self.has(source):
+            raise FileExistsError(f"{self.child(target)} was written by another job")
 
     def remove(self, name: str) -> None:
         """Delete an entry that the caller created earlier in this run."""
         self._file_system.delete(self._entry(name), True)
 
+    def _at(self, path: str) -> Self:
+        other = copy(self)
+        other.path = path
+        return other
+
     def _entry(self, name: str):
         return self._hadoop_path(self.child(name))

@@ -1,124 +1,125 @@
-"""Result tables that a rerun replaces, and that any Parquet or CSV reader can read.
+"""Results that a rerun replaces or adds to, and that any Parquet or CSV reader can read.
 
-A table's folder holds its current files and nothing else that a reader would see. New files are
-written below ``_drafts``. Once a small file in ``_commits`` lists them, together with any progress
-markers (``notes``), they move into place, and the files that they replace move to ``_history``. So
-a job that stops before its commit leaves the old table, and one that stops after it leaves moves
-that are completed when the table is next opened.
+Spark writes each version, or each step, as a draft folder. A small marker file in it holds the
+schema and any progress ``notes``, and renaming the folder commits data and marker together. Files
+are never listed or moved one by one; their layout and pruning are Spark's own.
 
-A table has one writer at a time. Nothing that an earlier run wrote is ever deleted.
+A result has one writer at a time. Nothing that an earlier run wrote is ever deleted.
 """
 
 import json
-from collections.abc import Callable, Collection, Mapping, Sequence
-from typing import Any, NamedTuple, Self
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from typing import Any, Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from staymark.operators.frames import collect_bounded
+from staymark.operators.frames import lookup, quoted, table_size
 from staymark.sources.folders import Folder
 from staymark.sources.workspace import materialize
 
-MAX_PARTITIONS = 1_000_000
-# An append merges a partition's small files once there are more than this many.
-MAX_SMALL_FILES = 16
-SMALL_FILE_BYTES = 2 << 20
-
+_MARKER = "_commit.json"
 _FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true", "escape": '"'}}
-_HIDDEN = "hidden_partition"
 
 Notes = Mapping[str, Any]
+# Writes something into the folder at the given path, which does not exist yet.
+Writer = Callable[[str], None]
 
 
-class _File(NamedTuple):
-    name: str
-    partition: str
-    size: int
-
-
-class StoredTable:
-    """A Parquet or CSV table in a folder, as of the moment it is opened.
+class StoredFolder:
+    """A folder that is replaced as a whole, as of the moment it is opened.
 
-    ``partition_by`` divides it into parts that are read and rewritten separately. It is a column,
-    which gets one folder per value, or an SQL expression, which readers never see; the values must
-    be non-null numbers or dates. An existing table remembers its partitioning and its format, so
-    readers pass only the path. What was read from a table is good until its next write.
+    A new version is committed as ``_versions/<name>/next`` beside the folder. The old version then
+    moves into ``_versions/<name>`` too, and the new one takes its place. A stop between those two
+    renames leaves no folder, never a partial one, and whoever opens it next completes the swap.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: str | None = None,
-        file_format: str = "parquet",
-    ):
-        self._spark = spark
-        self._folder = Folder(spark, path)
-        self._commit_no = _last_commit_no(self._folder)
-        self._commit = dict(partition_by=partition_by, format=file_format, files=[], notes={})
-        self._written_here: set[str] = set()
-        if self.exists:
-            self._commit = json.loads(self._folder.read_text(_commit_file(self._commit_no)))
-            self._move_files()
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._folder = spark, Folder(spark, path)
+        self._parent, self._versions = self._folder.parent, f"_versions/{self._folder.name}"
+        self._complete_swap()
+        self._marker = _read_marker(self._folder)
+        self._is_written_here = False
 
     @property
     def path(self) -> str:
-        """The table's folder."""
+        """Where the current version is."""
         return self._folder.path
 
     @property
     def exists(self) -> bool:
-        """Whether any write was ever completed."""
-        return self._commit_no > 0
+        """Whether any write was ever committed."""
+        return bool(self._marker)
 
     @property
     def notes(self) -> Notes:
-        """The metadata committed with the latest write."""
-        return self._commit["notes"]
+        """The metadata committed with the current version."""
+        return self._marker.get("notes", {})
+
+    def publish(self, write: Writer, notes: Notes | None = None, **layout: Any) -> Self:
+        """Put what ``write`` writes in place of the current version."""
+        is_ours = self._folder.has(_MARKER) or self._parent.has(_MARKER)
+        if not (is_ours or self._folder.is_empty()):
+            raise FileExistsError(f"{self.path} holds files that are not a stored result")
+        version, is_there = self._marker.get("version", 0), self._parent.has(self._folder.name)
+        retired = f"{self._versions}/{version:08d}-{uuid4().hex[:8]}" if is_there else None
+
+        def write_unless_overtaken(path: str) -> None:
+            write(path)
+            if _read_marker(self._folder) != self._marker:
+                raise FileExistsError(f"{self.path} was written by another job")
+
+        marker = {"version": version + 1, "retires": retired, "notes": dict(notes or {}), **layout}
+        target = f"{self._versions}/next"
+        _commit(self._parent, self._folder.name, write_unless_overtaken, marker, target)
+        self._complete_swap()
+        if self._is_written_here and retired:
+            self._parent.remove(retired)
+        self._marker, self._is_written_here = _read_marker(self._folder), True
+        return self
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table's current rows; given ``partitions``, no other's files are touched."""
-        if not self.exists:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
-        schema, file_format = StructType.fromJson(self._commit["schema"]), self._commit["format"]
-        reader = self._spark.read.format(file_format).schema(schema)
-        reader.options(basePath=self.path, pathGlobFilter="part-*", **_FORMAT_OPTIONS[file_format])
-        if partitions is None:
-            rows = reader.load(self.path)
-        else:
-            rows = reader.load([self._folder.child(file.name) for file in self._files(partitions)])
-        return rows.select(*schema.names) if self._commit["partition_by"] in schema.names else rows
+    def _complete_swap(self) -> None:
+        waiting = f"{self._versions}/next"
+        if marker := _read_marker(self._parent.below(waiting)):
+            if marker["retires"] and not self._parent.has(marker["retires"]):
+                self._parent.move(self._folder.name, marker["retires"])
+            self._parent.move(waiting, self._folder.name)
 
-    def read_beside(self, rows: DataFrame) -> DataFrame:
-        """The current rows of only those partitions that ``rows`` belong in."""
-        return self.read(self._partitions_of(rows))
 
-    def replace(
-        self, rows: DataFrame, notes: Notes | None = None, partitions: Collection[str] | None = None
-    ) -> Self:
-        """Put ``rows`` in place of the whole table, or only of the given ``partitions``."""
-        return self._write(rows, notes, retired=self._files(partitions))
+class StoredTable(StoredFolder):
+    """A Parquet or CSV table that is replaced as a whole.
 
-    def append(
+    An existing table remembers its format, so readers pass only the path. What was read from a
+    table is good until its next write.
+    """
+
+    def read(self) -> DataFrame:
+        """The table's current rows."""
+        return _load(self._spark, self.path, self._marker)
+
+    def replace(
         self,
         rows: DataFrame,
         notes: Notes | None = None,
-        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        partition_by: str | None = None,
+        file_format: str = "parquet",
+        attached: Mapping[str, DataFrame] | None = None,
     ) -> Self:
-        """Add ``rows``. Small files that have piled up are rewritten, through ``merge``."""
-        small: dict[str, list[_File]] = {}
-        for file in self._files():
-            if file.size < SMALL_FILE_BYTES:
-                small.setdefault(file.partition, []).append(file)
-        piled = [file for files in small.values() if len(files) > MAX_SMALL_FILES for file in files]
-        if piled:
-            reader = self._spark.read.schema(rows.schema).option("basePath", self.path)
-            earlier = reader.parquet(*[self._folder.child(file.name) for file in piled])
-            rows = rows.unionByName(merge(earlier))
-        return self._write(rows, notes, retired=piled)
+        """Put ``rows`` in place of the table.
+
+        With ``partition_by``, each value of that column gets a folder, which can later be opened
+        and replaced like a table of its own. ``attached`` tables are committed in the same folder,
+        under their names; those have to begin with an underscore, so that readers skip them.
+        """
+
+        def write(path: str) -> None:
+            _save(rows, path, file_format, partition_by)
+            for name, table in (attached or {}).items():
+                _save(table, f"{path}/{name}")
+
+        return self.publish(write, notes, format=file_format, schema=rows.schema.jsonValue())
 
     def upsert(
         self,
@@ -129,77 +130,57 @@ class StoredTable:
     ) -> Self:
         """Put ``rows`` in place of the stored rows with their ``key`` or a ``withdrawn`` row's.
 
-        The key need not be unique. Only the partitions of those rows are read and rewritten.
+        The key need not be unique. The other rows are copied, and shuffled only if many change.
         """
         if not self.exists:
             return self.replace(rows, notes)
         rows = materialize(rows)
-        gone = rows if withdrawn is None else rows.unionByName(withdrawn, allowMissingColumns=True)
-        partitions = self._partitions_of(gone)
-        kept = self.read(partitions).join(gone.select(*key).distinct(), list(key), "left_anti")
-        return self.replace(rows.unionByName(kept), notes, partitions)
-
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
-        values = rows.select(F.expr(self._commit["partition_by"]).cast("string")).distinct()
-        return {value for (value,) in collect_bounded(values, MAX_PARTITIONS, "partitions")}
-
-    def _files(self, partitions: Collection[str] | None = None) -> list[_File]:
-        files = map(_File._make, self._commit["files"])
-        return [file for file in files if partitions is None or file.partition in partitions]
-
-    def _write(self, rows: DataFrame, notes: Notes | None, retired: Sequence[_File]) -> Self:
-        draft, commit_no = f"_drafts/{uuid4().hex}", self._commit_no + 1
-        added = self._write_draft(rows, draft)
-        commit = self._commit | {
-            "schema": rows.schema.jsonValue(),
-            "notes": dict(notes or {}),
-            "files": sorted(set(self._files()).difference(retired).union(added)),
-            "moves": {
-                **{file.name: f"_history/{commit_no:08d}/{file.name}" for file in retired},
-                **{source: file.name for file, source in added.items()},
-            },
-        }
-        self._folder.publish_text(_commit_file(commit_no), json.dumps(commit))
-        self._commit, self._commit_no = commit, commit_no
-        self._move_files()
-
-        self._folder.remove(draft)
-        for name in self._written_here.intersection(file.name for file in retired):
-            self._folder.remove(commit["moves"][name])
-            self._written_here.remove(name)
-        self._written_here.update(file.name for file in added)
-        return self
+        gone = rows.select(*key)
+        if withdrawn is not None:
+            gone = gone.union(withdrawn.select(*key))
+        kept = lookup(self.read(), gone, key, key[0], "left_anti", size=table_size(gone))
+        return self.replace(rows.unionByName(kept), notes)
+
+
+class AppendedTable:
+    """A Parquet table that grows in steps, each in a folder ``step=N``, counted from 1.
+
+    Readers see ``step`` as one more column. ``partition_by`` names a column that divides each step
+    further, so that Spark skips the folders that a filter on it rules out.
+    """
 
-    def _write_draft(self, rows: DataFrame, draft: str) -> dict[_File, str]:
-        """Write the rows; give the files as the table will hold them, and where each is now."""
-        partition_by, file_format = self._commit["partition_by"], self._commit["format"]
-        is_hidden = partition_by is not None and partition_by not in rows.columns
-        path, options = self._folder.child(draft), _FORMAT_OPTIONS[file_format]
-        if is_hidden:
-            if not self.exists:
-                # A file without rows tells other readers the columns while the table is empty.
-                rows.limit(0).write.save(path, file_format, **options)
-            rows, partition_by = rows.withColumn(_HIDDEN, F.expr(partition_by)), _HIDDEN
-        writer = rows.write
-        if partition_by:
-            writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-        writer.save(path, file_format, mode="append", **options)
-
-        added = {}
-        for source, size in self._folder.files_below(draft).items():
-            folder, _, leaf = source.rpartition("/")
-            if leaf.startswith("part-"):
-                partition = folder.partition("=")[2]
-                name = leaf.replace("part-", f"part-{partition}-") if is_hidden else source
-                added[_File(name, partition, size)] = f"{draft}/{source}"
-        return added
-
-    def _move_files(self) -> None:
-        marker = f"{_commit_file(self._commit_no)}.moved"
-        if not self._folder.has(marker):
-            for source, target in self._commit["moves"].items():
-                self._folder.move(source, target)
-            self._folder.touch(marker)
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+        self._spark, self._folder, self._partition_by = spark, Folder(spark, path), partition_by
+        self.steps = _last_step(self._folder)
+        self._marker = _read_marker(self._folder.below(f"step={self.steps}"))
+
+    @property
+    def exists(self) -> bool:
+        """Whether any step was ever committed."""
+        return bool(self._marker)
+
+    @property
+    def notes(self) -> Notes:
+        """The metadata committed with the latest step."""
+        return self._marker.get("notes", {})
+
+    def read(self, after_step: int = 0) -> DataFrame:
+        """The rows of all steps, or only of the later ones."""
+        rows = _load(self._spark, self._folder.path, self._marker, "step")
+        return rows.where(rows.step > after_step).drop("step")
+
+    def read_stream(self) -> DataFrame:
+        """An unpartitioned table's rows as a stream, whose micro-batches are whole steps."""
+        reader = self._spark.readStream.schema(StructType.fromJson(self._marker["schema"]))
+        return reader.parquet(self._folder.path, recursiveFileLookup=True)
+
+    def append(self, rows: DataFrame, notes: Notes | None = None) -> Self:
+        """Add ``rows`` as the next step."""
+        marker = dict(format="parquet", schema=rows.schema.jsonValue(), notes=dict(notes or {}))
+        write = partial(_save, rows, partition_by=self._partition_by)
+        _commit(self._folder, self._folder.name, write, marker, f"step={self.steps + 1}")
+        self.steps, self._marker = self.steps + 1, marker
+        return self
 
 
 def store(rows: DataFrame, path: str, notes: Notes | None = None) -> DataFrame:
@@ -207,30 +188,54 @@ def store(rows: DataFrame, path: str, notes: Notes | None = None) -> DataFrame:
     return StoredTable(rows.sparkSession, path).replace(rows, notes).read()
 
 
-def member_table(spark: SparkSession, path: str) -> StoredTable:
-    """A table in hash buckets of ``member_id``: one per shuffle partition of its first session."""
-    buckets = spark.conf.get("spark.sql.shuffle.partitions")
-    return StoredTable(spark, path, partition_by=f"pmod(hash(member_id), {buckets})")
-
-
 def result_path(spark: SparkSession, folder: str, name: str) -> str:
     """Where a job's result ``name`` is, given that job's output folder or the result's own."""
     given = Folder(spark, folder)
-    return given.child(name) if given.has(name) else given.path
+    is_inside = given.has(name) or StoredFolder(spark, given.child(name)).exists
+    return given.child(name) if is_inside else given.path
+
+
+def _commit(home: Folder, name: str, write: Writer, marker: Notes, target: str) -> None:
+    drafts = f"_drafts/{uuid4().hex}"
+    draft = home.below(f"{drafts}/{name}")
+    write(draft.path)
+    draft.publish_text(_MARKER, json.dumps(marker))
+    home.move(f"{drafts}/{name}", target)
+    home.remove(drafts)
+
+
+def _read_marker(folder: Folder) -> Notes:
+    return json.loads(folder.read_text(_MARKER)) if folder.has(_MARKER) else {}
+
+
+def _save(
+    rows: DataFrame, path: str, file_format: str = "parquet", partition_by: str | None = None
+) -> None:
+    writer = rows.write
+    if partition_by:
+        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+    writer.save(path, file_format, **_FORMAT_OPTIONS[file_format])
 
 
-def _commit_file(commit_no: int) -> str:
-    return f"_commits/{commit_no:08d}.json"
+def _load(spark: SparkSession, path: str, marker: Notes, *numbered_folders: str) -> DataFrame:
+    if not marker:
+        raise FileNotFoundError(f"no table has been written to {path}")
+    schema, file_format = StructType.fromJson(marker["schema"]), marker["format"]
+    for name in numbered_folders:
+        schema.add(name, "long")
+    options = {"pathGlobFilter": "part-*", **_FORMAT_OPTIONS[file_format]}
+    rows = spark.read.load(path, file_format, schema, **options)
+    return rows if rows.columns == schema.names else rows.select(*map(quoted, schema.names))
 
 
-def _last_commit_no(folder: Folder) -> int:
-    """Commits are numbered without gaps, so bisection finds the last without a listing."""
+def _last_step(folder: Folder) -> int:
+    """Steps are numbered without gaps, so bisection finds the last without a listing."""
     present, absent = 0, 1
-    while folder.has(_commit_file(absent)):
+    while folder.has(f"step={absent}"):
         present, absent = absent, 2 * absent
     while absent - present > 1:
         middle = (present + absent) // 2
-        if folder.has(_commit_file(middle)):
+        if folder.has(f"step={middle}"):
             present = middle
         else:
             absent = middle

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from staymark.operators.frames import union_all
 from staymark.sources.csv_files import read_csv
 from staymark.sources.folders import Folder
 from staymark.sources.schemas import (
@@ -18,7 +19,7 @@ from staymark.sources.schemas import (
     TRAIN,
     table_name,
 )
-from staymark.sources.stored import StoredTable, result_path
+from staymark.sources.stored import AppendedTable, StoredTable, result_path
 
 # Where loading keeps the label lines of treated members, which may overrule earlier lines.
 TREATED_LABELS = "treated_labels"
@@ -47,6 +48,23 @@ class Bundle:
         """
         return replace(self, churn_labels=untreated(self.churn_labels))
 
+    def to_records(self) -> DataFrame:
+        """All four tables as one, for interfaces that take a single DataFrame.
+
+        Each row names its ``table`` and has its values in the struct column of that name. Spark
+        folds a filter on that constant, so ``from_records`` reads each table as if never stacked.
+        """
+        return union_all(
+            rows.select(F.lit(name).alias("table"), F.struct("*").alias(name))
+            for name, rows in vars(self).items()
+        )
+
+    @classmethod
+    def from_records(cls, records: DataFrame) -> Self:
+        """The inverse of ``to_records``."""
+        tables = {name: records.where(F.col("table") == name) for name in BUNDLE_SCHEMAS}
+        return cls(**{name: rows.select(f"{name}.*") for name, rows in tables.items()})
+
 
 def untreated(labels: DataFrame) -> DataFrame:
     """The members whose outcome was not influenced by outreach."""
@@ -67,8 +85,9 @@ def read_table(
     """
     folder, schema, parquet = Folder(spark, data_dir), SCHEMAS[name], f"{name}.parquet"
     if name in CSV_NAMES and not folder.has(parquet):
-        if (loaded := StoredTable(spark, folder.child(name))).exists:
-            return _current_records(loaded.read(), folder, name)
+        for kind in (StoredTable, AppendedTable):
+            if (loaded := kind(spark, folder.child(name))).exists:
+                return _current_records(loaded.read(), folder, name)
         if folder.has(CSV_NAMES[name]):
             optional = ["churn"] if name == table_name(TEST, "churn_labels") else []
             if multi_line is None:
@@ -131,8 +150,8 @@ def read_labelled_scores(
 
 def _current_records(stored: DataFrame, folder: Folder, name: str) -> DataFrame:
     if name.endswith("churn_labels") and "line_no" in stored.columns:
-        if name == table_name(TRAIN, "churn_labels"):
-            treated = StoredTable(stored.sparkSession, folder.child(TREATED_LABELS))
+        treated = StoredTable(stored.sparkSession, folder.child(TREATED_LABELS))
+        if name == table_name(TRAIN, "churn_labels") and treated.exists:
             stored = stored.unionByName(treated.read())
         stored = latest_labels(stored)
     return stored.select(*SCHEMAS[name].names)

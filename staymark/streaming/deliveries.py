@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from staymark.operators import deliveries
 from staymark.operators.deliveries import LINE_KEY
-from staymark.operators.frames import concurrently, union_all
+from staymark.operators.frames import concurrently, restricted, union_all
 from staymark.sources.schemas import CSV_NAMES
-from staymark.sources.stored import StoredTable
+from staymark.sources.stored import AppendedTable, StoredTable
 from staymark.sources.workspace import materialize, output_folder
 from staymark.streaming.runner import applied, is_due, read_stream, run_stream
 
@@ -38,16 +38,16 @@ class DeliveryLoader:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.tables = {name: StoredTable(spark, f"{folder}/{name}") for name in CSV_NAMES}
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine")
-        self.ledger = StoredTable(spark, f"{folder}/ledger", partition_by="drop_id div 1000")
-        self._receipts = StoredTable(spark, f"{folder}/receipts", partition_by="drop_id")
+        self.tables = {name: AppendedTable(spark, f"{folder}/{name}") for name in CSV_NAMES}
+        self.quarantine = AppendedTable(spark, f"{folder}/quarantine")
+        self.ledger = StoredTable(spark, f"{folder}/ledger")
+        self._receipts = AppendedTable(spark, f"{folder}/receipts", partition_by="drop_id")
 
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
         if is_due(self._receipts, batch_id):
             self._load(lines, batch_id)
         if is_due(self.ledger, batch_id):
-            receipts = self._receipts.read_beside(lines)
+            receipts = restricted(self._receipts.read(), "drop_id", lines)
             self.ledger.upsert(_ledger(receipts), _FILE_KEY, applied(batch_id))
 
     def _load(self, lines: DataFrame, batch_id: int) -> None:
@@ -78,7 +78,8 @@ class DeliveryLoader:
     def _mark_repeats(self, arrivals: DataFrame, lines: DataFrame) -> DataFrame:
         if not self._receipts.exists:
             return arrivals.withColumn("is_repeat", F.lit(False))
-        firsts = self._receipts.read_beside(lines).where(F.col("outcome") != "repeated")
+        earlier = restricted(self._receipts.read(), "drop_id", lines)
+        firsts = earlier.where(F.col("outcome") != "repeated")
         seen = firsts.select(*LINE_KEY, F.lit(True).alias("is_repeat"))
         return arrivals.join(seen, list(LINE_KEY), "left").fillna(False, "is_repeat")
 

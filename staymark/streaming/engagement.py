@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from staymark.functions.numbers import sum_where
 from staymark.functions.terms import PRIORITY_CONDITIONS, is_priority_code
 from staymark.functions.times import event_date
+from staymark.operators import lapses
 from staymark.operators.activity import with_member
 from staymark.operators.engagement import engagement_events
-from staymark.operators.frames import matching_names, union_all
-from staymark.sources.stored import StoredTable, member_table
+from staymark.operators.frames import matching_names, restricted, union_all
+from staymark.sources.stored import AppendedTable, StoredTable
 from staymark.sources.tables import read_table
 from staymark.sources.workspace import output_folder
-from staymark.streaming.lapses import LapseAlerts
 from staymark.streaming.runner import applied, follow_totals, is_due, read_stream, run_stream
 from staymark.streaming.sessions import BrowsingSessions
 from staymark.streaming.tallies import add_tallies, merge_tallies
@@ -43,12 +43,13 @@ def stream_daily_engagement(
             F.count_distinct("member_id").alias("active_members"),
         )
 
-    days = StoredTable(spark, f"{folder}/tallies", partition_by="event_date")
-    table = StoredTable(spark, f"{folder}/current", partition_by="year(event_date)")
+    days = AppendedTable(spark, f"{folder}/tallies", partition_by="event_date")
+    table = StoredTable(spark, f"{folder}/current")
 
     def recount_touched_days(batch: DataFrame, batch_id: int) -> None:
         if is_due(table, batch_id):
-            touched = merge_tallies(days.read_beside(add_tallies(days, batch, batch_id)))
+            arrived = add_tallies(days, batch, batch_id)
+            touched = merge_tallies(restricted(days.read(), "event_date", arrived))
             table.upsert(by_group(touched), ["event_date"], applied(batch_id))
 
     dated = with_member(events).withColumn("event_date", event_date())
@@ -80,8 +81,7 @@ def stream_claim_followup(
     codes = matching_names({code: F.col(flag) for flag, code in PRIORITY_CONDITIONS.items()})
     key = ["member_id", "icd_code", "diagnosis_date"]
     follow_ups = weeks.withColumn("icd_code", codes).select(*key, "visits", "first_visit_ts")
-    table = member_table(spark, f"{folder}/current")
-    return follow_totals(follow_ups, table, key, folder, poll_interval)
+    return follow_totals(follow_ups, key, folder, poll_interval)
 
 
 def stream_browsing_sessions(
@@ -104,12 +104,24 @@ def stream_lapse_alerts(
     output_dir: str | None = None,
     poll_interval: str | None = None,
 ) -> DataFrame:
-    """Warn when a member has not used the app for two weeks, and note when they return."""
+    """Warn when a member has not used the app for two weeks, and note when they return.
+
+    The state is each member's spells of use, between which the lapses lie. Silent members lapse
+    without any row of their own, so every micro-batch derives all alerts from the spells.
+    """
     folder = f"{output_folder(spark, output_dir)}/lapse_alerts"
     sessions = _timed(read_stream(spark, data_dir, "app_usage"))
-    alerts = LapseAlerts(spark, folder)
-    run_stream(sessions.select("member_id", "event_ts"), alerts, folder, poll_interval)
-    return alerts.current.read()
+    spells, alerts = (StoredTable(spark, f"{folder}/{name}") for name in ("spells", "current"))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        if is_due(spells, batch_id):
+            earlier = spells.read() if spells.exists else None
+            spells.replace(lapses.spells_of_use(batch, earlier), applied(batch_id))
+        if is_due(alerts, batch_id):
+            alerts.replace(lapses.between(spells.read()).drop("lapse_end"), applied(batch_id))
+
+    run_stream(sessions.select("member_id", "event_ts"), update, folder, poll_interval)
+    return alerts.read()
 
 
 def _timed(log: DataFrame) -> DataFrame:

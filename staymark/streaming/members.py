@@ -3,15 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staymark.functions.terms import visit_topic
 from staymark.functions.times import event_date
-from staymark.operators import activity
-from staymark.operators.frames import named, union_all
+from staymark.operators import activity, terms
+from staymark.operators.frames import lookup, named, union_all
 from staymark.operators.metrics import DEFAULT_THRESHOLD, is_flagged
 from staymark.operators.ranking import riskiest_first
-from staymark.sources.stored import StoredTable, member_table
+from staymark.sources.stored import StoredTable
 from staymark.sources.tables import read_table
-from staymark.sources.workspace import output_folder
+from staymark.sources.workspace import materialize, output_folder
 from staymark.streaming.runner import applied, follow_totals, is_due, read_stream, run_stream
 
 
@@ -49,8 +48,7 @@ def stream_member_activity(
             last_claim_date=F.max("diagnosis_date"),
         ),
     )
-    table = member_table(spark, f"{folder}/current")
-    return follow_totals(totals, table, ["member_id"], folder, poll_interval)
+    return follow_totals(totals, ["member_id"], folder, poll_interval)
 
 
 def stream_main_interest(
@@ -61,38 +59,25 @@ def stream_main_interest(
 ) -> DataFrame:
     """Keep each member's main interest current as web visits arrive.
 
-    Spark's state store counts a member's visits per topic and, under a null topic, in all. Counts
-    only grow, so the new main interest is the stored one or one of the topics that just changed.
+    Spark's state store counts the visits per member and topic, so a shared account spreads over all
+    tasks. The counts are published as ``topic_counts``, and changed members are summed up from it.
     """
     folder = f"{output_folder(spark, output_dir)}/main_interest"
-    visits = activity.with_member(read_stream(spark, data_dir, "web_visits"))
-    topic_and_all = F.explode(F.array(visit_topic(), F.lit(None)))
-    # In a stream, the current time is that of the micro-batch, and stays so if it is replayed.
-    mentions = visits.select("member_id", *named(topic=topic_and_all, seen=F.current_timestamp()))
-    totals = mentions.groupBy("member_id", "topic").agg(
-        *named(total=F.count("*"), new_topics=(F.min("seen") == F.max("seen")).cast("long"))
-    )
-    table = member_table(spark, f"{folder}/current")
-
-    def interests(changed: DataFrame) -> DataFrame:
-        if table.exists:
-            members = changed.where(F.isnull("topic")).select("member_id")
-            total = F.round(F.col("visits") * F.col("interest_ratio")).cast("long")
-            before = named(topic=F.col("main_interest"), total=total, new_topics=F.col("topics"))
-            stored = table.read_beside(members).join(members, "member_id")
-            changed = changed.unionByName(stored.select("member_id", *before))
-        is_topic = F.isnotnull("topic")
-        best = F.min(F.when(is_topic, F.struct((-F.col("total")).alias("lead"), "topic")))
-        return changed.groupBy("member_id").agg(
-            *named(
-                visits=F.max("total"),
-                topics=F.sum(F.when(is_topic, F.col("new_topics"))),
-                main_interest=best.topic,
-                interest_ratio=-best.lead / F.max("total"),
-            )
-        )
-
-    return follow_totals(totals, table, ["member_id"], folder, poll_interval, interests)
+    totals = terms.count_terms(terms.topic_mentions(read_stream(spark, data_dir, "web_visits")))
+    counts, table = (StoredTable(spark, f"{folder}/{name}") for name in ("topic_counts", "current"))
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        complete = changed = materialize(changed.drop("kind"))
+        if is_due(counts, batch_id):
+            counts.upsert(changed, ["member_id", "term"], applied(batch_id))
+        if is_due(table, batch_id):
+            if table.exists:
+                members = changed.select("member_id").distinct()
+                complete = lookup(counts.read(), members, ["member_id"], "term", "left_semi")
+            table.upsert(terms.main_interests(complete), ["member_id"], applied(batch_id))
+
+    run_stream(totals, publish, folder, poll_interval, output_mode="update")
+    return table.read()
 
 
 def stream_outreach_queue(

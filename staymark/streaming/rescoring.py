@@ -1,5 +1,7 @@
 """The streaming job that rescores members whenever activity of theirs arrives."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from staymark.operators.digests import digest_tallies, log_events
 from staymark.operators.features import digest_features, to_vectors
 from staymark.operators.frames import lookup, quoted_columns
 from staymark.plans.training import store_default_model
-from staymark.sources.stored import StoredTable, member_table
+from staymark.sources.stored import AppendedTable, StoredTable
 from staymark.sources.tables import read_scoring_bundle
 from staymark.sources.workspace import materialize, output_folder
 from staymark.streaming.runner import applied, is_due, read_stream, run_stream
@@ -64,8 +66,10 @@ class Rescorer:
         roster: DataFrame,
         window_end: str | None,
     ):
-        self.current = member_table(spark, f"{folder}/current")
-        self._tallies = member_table(spark, f"{folder}/tallies")
+        self.current = StoredTable(spark, f"{folder}/current")
+        self._tallies = AppendedTable(spark, f"{folder}/tallies")
+        # A copy of the terms lets the job go on while its model's folder is being replaced.
+        self._vocabulary = replace(model.vocabulary, terms=materialize(model.vocabulary.terms))
         self._model, self._roster = model, roster
         roster_hash = roster.agg(F.bit_xor(F.xxhash64(*quoted_columns(roster)))).first()[0]
         self._basis = {"model": model.fingerprint, "roster": roster_hash, "window_end": window_end}
@@ -84,14 +88,13 @@ class Rescorer:
         self.current.upsert(self._scores(members, tallies), ["member_id"], notes)
 
     def _tallies_of(self, members: DataFrame) -> DataFrame:
-        """The members' complete tallies; only their buckets are read, and their rows shuffled."""
+        """The members' complete tallies; no one else's are added up."""
         ids = members.select("member_id")
-        theirs = lookup(self._tallies.read_beside(ids), ids, ["member_id"], "term", how="left_semi")
+        theirs = lookup(self._tallies.read(), ids, ["member_id"], "term", how="left_semi")
         return materialize(merge_tallies(theirs))
 
     def _scores(self, members: DataFrame, tallies: DataFrame) -> DataFrame:
-        vocabulary = self._model.vocabulary
-        end = as_timestamp(F.lit(self._basis["window_end"]))
+        vocabulary, end = self._vocabulary, as_timestamp(F.lit(self._basis["window_end"]))
         features = digest_features(members, digest_tallies(tallies), vocabulary, end)
         log_rows = sum(F.col(name) for name in activity.ROW_COUNTS.values())
         complete = features.withColumn("activity_rows", log_rows)

@@ -1,17 +1,18 @@
 """Reading tables as streams, and applying each micro-batch to stored tables exactly once.
 
-Claims arrive weeks late and still count, so no job uses a watermark. Instead every stored table
-records the last micro-batch that it took in; a batch that Spark replays after a stop is applied
-only to the tables that it had not reached.
+Every stored table records the last micro-batch that it took in; a batch that Spark replays after a
+stop is applied only to the tables that it had not reached.
 """
 
 from collections.abc import Callable, Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staymark.operators.frames import small_table
+from staymark.sources.folders import Folder
 from staymark.sources.schemas import SCHEMAS
-from staymark.sources.stored import Notes, StoredTable
+from staymark.sources.stored import AppendedTable, Notes, StoredTable
 from staymark.sources.workspace import materialize
 
 MAX_BYTES_PER_BATCH = 64 * 2**30
@@ -22,9 +23,14 @@ BatchHandler = Callable[[DataFrame, int], None]
 SETUP_BATCH = -1
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Stream ``<name>.parquet``: a single file, or a folder to which files are added."""
-    reader = spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=MAX_BYTES_PER_BATCH)
+def read_stream(spark: SparkSession, data_dir: str, name: str, whole: bool = False) -> DataFrame:
+    """Stream ``<name>.parquet``: a single file, or a folder to which files are added.
+
+    Micro-batches are of bounded size, unless the files that arrived together have to stay ``whole``.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if not whole:
+        reader = reader.options(maxBytesPerTrigger=MAX_BYTES_PER_BATCH)
     # The file source accepts a single file only when a pattern names it.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
 
@@ -53,27 +59,43 @@ def run_stream(
     handler(small_table(stream.sparkSession, [], stream.schema.toDDL()), SETUP_BATCH)
 
 
+def catch_up(stream: DataFrame, handler: BatchHandler, folder: str, output_mode: str) -> None:
+    """Like ``run_stream`` for a watermarked stream; return once all that is due has been emitted.
+
+    A watermark takes effect in the micro-batch after the one that moved it. Spark runs such a batch
+    without data, but forgets it if the job stops just before. So every call also sends an empty
+    file of its own through the stream, which makes sure of one batch.
+    """
+    spark, starts = stream.sparkSession, Folder(stream.sparkSession, f"{folder}/starts")
+    runs_without_data = spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled") == "true"
+    for _ in range(1 if runs_without_data else 2):
+        starts.publish_text(uuid4().hex, "")
+        nothing = spark.readStream.schema(stream.schema).json(starts.path)
+        run_stream(stream.union(nothing), handler, folder, output_mode=output_mode)
+
+
 def follow_totals(
-    totals: DataFrame,
-    table: StoredTable,
-    key: Sequence[str],
-    folder: str,
-    poll_interval: str | None = None,
-    derive: Callable[[DataFrame], DataFrame] = lambda changed: changed,
+    totals: DataFrame, key: Sequence[str], folder: str, poll_interval: str | None = None
 ) -> DataFrame:
-    """Aggregate in Spark's state store, and upsert what ``derive`` makes of the changed rows."""
+    """Aggregate in Spark's state store, and upsert the changed rows into the table ``current``."""
+    table = StoredTable(totals.sparkSession, f"{folder}/current")
+    run_stream(totals, upserting(table, key), folder, poll_interval, output_mode="update")
+    return table.read()
+
+
+def upserting(table: StoredTable, key: Sequence[str]) -> BatchHandler:
+    """A handler that upserts what a stateful stream emits."""
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         # The state store advances only if every batch, a replayed one too, is computed in full.
         changed = materialize(changed)
-        if is_due(table, batch_id):
-            table.upsert(derive(changed), key, applied(batch_id))
+        if is_due(table, batch_id) and not (table.exists and changed.isEmpty()):
+            table.upsert(changed, key, applied(batch_id))
 
-    run_stream(totals, upsert, folder, poll_interval, output_mode="update")
-    return table.read()
+    return upsert
 
 
-def is_due(table: StoredTable, batch_id: int) -> bool:
+def is_due(table: StoredTable | AppendedTable, batch_id: int) -> bool:
     """Whether a table has yet to take in this micro-batch."""
     return not table.exists or table.notes["batch_id"] < batch_id
 

@@ -3,8 +3,7 @@
 Visits in the same half-hour slot of the clock always share a session, so sessions are stitched from
 slots and never from single visits: even the busiest account has only 48 of them a day.
 
-Sessions are filed under the day they start, and the slots' page tallies under theirs. A micro-batch
-reads the days that it touches, their neighbours, and the few sessions that span over two days.
+The slots' page tallies are filed by day, and a micro-batch reads the days of the changed sessions.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,8 +11,8 @@ from pyspark.sql import functions as F
 
 from staymark.functions.numbers import floor_div
 from staymark.functions.times import epoch_micros
-from staymark.operators.frames import collect_bounded, union_all
-from staymark.sources.stored import MAX_PARTITIONS, StoredTable
+from staymark.operators.frames import prefiltered, restricted, union_all
+from staymark.sources.stored import AppendedTable, StoredTable
 from staymark.sources.workspace import materialize
 from staymark.streaming.runner import applied, is_due
 from staymark.streaming.tallies import add_tallies
@@ -21,31 +20,26 @@ from staymark.streaming.tallies import add_tallies
 IDLE_MINUTES = 30
 _IDLE_MICROS = IDLE_MINUTES * 60 * 10**6
 _SESSION_KEY = ["member_id", "session_start"]
-_LONG_SESSIONS = "99999999"
-_START_DAY = "unix_date(CAST(session_start AS date))"
-_SESSION_PARTITION = f"if(datediff(session_end, session_start) > 1, {_LONG_SESSIONS}, {_START_DAY})"
 
 
 class BrowsingSessions:
-    """A batch handler for ``(member_id, url, event_ts)`` that rewrites changed sessions only."""
+    """A batch handler for ``(member_id, url, event_ts)`` that recounts changed sessions only."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.current = StoredTable(spark, f"{folder}/current", _SESSION_PARTITION)
-        self._pages = StoredTable(spark, f"{folder}/tallies", f"slot div {24 * 60 // IDLE_MINUTES}")
+        self.current = StoredTable(spark, f"{folder}/current")
+        self._pages = AppendedTable(spark, f"{folder}/tallies", partition_by="day")
 
     def __call__(self, visits: DataFrame, batch_id: int) -> None:
         if not is_due(self.current, batch_id):
             return
-        arrived = add_tallies(self._pages, visits.withColumn("slot", _slot("event_ts")), batch_id)
+        arrived = add_tallies(self._pages, _filed(visits, _slot("event_ts")), batch_id)
         pieces = arrived.groupBy("member_id", "slot").agg(
             F.min("first_ts").alias("session_start"),
             F.max("last_ts").alias("session_end"),
             F.lit(True).alias("is_new"),
         )
         if self.current.exists:
-            days = collect_bounded(pieces.selectExpr(_START_DAY).distinct(), MAX_PARTITIONS, "days")
-            nearby = {_LONG_SESSIONS, *[str(day + n) for (day,) in days for n in (-2, -1, 0, 1)]}
-            stored = self.current.read(nearby).join(pieces, "member_id", "left_semi")
+            stored = prefiltered(self.current.read(), arrived.select("member_id").distinct())
             pieces = union_all([pieces, stored.withColumn("is_new", F.lit(False))])
         changed = materialize(_changed_pieces(pieces))
         sessions, outdated = _measured(changed, self._pages), changed.where(~F.col("is_new"))
@@ -67,20 +61,23 @@ def _changed_pieces(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _measured(pieces: DataFrame, pages: StoredTable) -> DataFrame:
+def _measured(pieces: DataFrame, pages: AppendedTable) -> DataFrame:
     """Count each session's visits and distinct pages from the tallies of the slots it spans."""
     spans = pieces.groupBy("member_id", "session_no").agg(
         F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end")
     )
-    slots = spans.withColumn(
-        "slot", F.explode(F.sequence(_slot("session_start"), _slot("session_end")))
-    )
-    visited = slots.join(pages.read_beside(slots), ["member_id", "slot"])
+    slots = _filed(spans, F.explode(F.sequence(_slot("session_start"), _slot("session_end"))))
+    visited = slots.join(restricted(pages.read(), "day", slots), ["member_id", "slot"])
     return visited.groupBy(*_SESSION_KEY, "session_end").agg(
         F.sum("events").alias("visits"), F.count_distinct("url").alias("unique_urls")
     )
 
 
+def _filed(rows: DataFrame, slot: Column) -> DataFrame:
+    day = floor_div(F.col("slot"), 24 * 60 // IDLE_MINUTES)
+    return rows.withColumn("slot", slot).withColumn("day", day)
+
+
 def _slot(time: str) -> Column:
     micros = epoch_micros(time)
     return floor_div(micros - F.pmod(micros, F.lit(_IDLE_MICROS)), _IDLE_MICROS)

@@ -2,14 +2,14 @@
 
 Tallies add up in any order, which is what makes results independent of batch boundaries and of
 late rows. Spark's state store hands a job only the keys that changed, so where their neighbours
-matter too, tallies are kept in a partitioned table of which a micro-batch reads what it touches.
+matter too, each micro-batch appends its tallies to a plain Parquet table.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymark.operators.digests import tally
-from staymark.sources.stored import StoredTable
+from staymark.sources.stored import AppendedTable
 from staymark.sources.workspace import materialize
 from staymark.streaming.runner import applied, is_due
 
@@ -23,9 +23,9 @@ def merge_tallies(tallies: DataFrame) -> DataFrame:
     )
 
 
-def add_tallies(table: StoredTable, events: DataFrame, batch_id: int) -> DataFrame:
+def add_tallies(table: AppendedTable, events: DataFrame, batch_id: int) -> DataFrame:
     """Append a micro-batch's tallies to ``table``, once, and return them."""
     arrived = materialize(tally(events))
     if is_due(table, batch_id):
-        table.append(arrived, applied(batch_id), merge_tallies)
+        table.append(arrived, applied(batch_id))
     return arrived

@@ -164,9 +164,9 @@ def test_there_are_always_several_shards_of_bounded_size(members, cores):
 
 def test_a_stopped_fit_resumes_to_the_same_trees(spark, vectors, fitted, tmp_path, monkeypatch):
     monkeypatch.setattr(boosting, "PASSES_PER_SAVE", 5)
-    with stopped_at_commit(tmp_path.name, skip=1):
-        boost(vectors, MIXED_FITS, StoredTable(spark, tmp_path))
-    progress = StoredTable(spark, tmp_path)
+    with stopped_at_commit("progress", skip=1):
+        boost(vectors, MIXED_FITS, StoredTable(spark, tmp_path / "progress"))
+    progress = StoredTable(spark, tmp_path / "progress")
     assert progress.notes["fits"][0]["levels"] == 5
 
     monkeypatch.setattr(boosting, "PASSES_PER_SAVE", 7)

@@ -1,13 +1,14 @@
 """Stored tables are replaced whole, read plainly, and never delete what they did not write."""
 
+from itertools import count
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from staymark.operators.frames import small_table
-from staymark.sources import stored
 from staymark.sources.folders import Folder
-from staymark.sources.stored import StoredTable
+from staymark.sources.stored import AppendedTable, StoredTable
 from staymark.sources.workspace import LOCAL_FOLDER_VARIABLE, shared_folder
 from tests.support import Stopped, assert_same_rows, read_stored, stopped_at_commit
 
@@ -17,77 +18,103 @@ def rows(spark):
     return lambda *values: small_table(spark, values, "key long, value string")
 
 
-def test_a_rerun_replaces_the_table_and_keeps_what_the_earlier_run_wrote(spark, tmp_path, rows):
-    StoredTable(spark, tmp_path).replace(rows((1, "a")))
-    later_run = StoredTable(spark, tmp_path)
+@pytest.fixture
+def path(tmp_path):
+    return tmp_path / "table"
+
+
+def test_a_rerun_replaces_the_table_and_keeps_what_the_earlier_run_wrote(spark, path, rows):
+    StoredTable(spark, path).replace(rows((1, "a")))
+    later_run = StoredTable(spark, path)
     for value in "bcd":
         later_run.replace(rows((2, value)), {"value": value})
 
-    assert_same_rows(read_stored(spark, tmp_path).collect(), [(2, "d")])
-    assert_same_rows(read_stored(spark, tmp_path / "_history/*").collect(), [(1, "a")])
-    assert StoredTable(spark, tmp_path).notes == {"value": "d"}
+    assert_same_rows(read_stored(spark, path).collect(), [(2, "d")])
+    assert_same_rows(read_stored(spark, path.parent / "_versions/table/*").collect(), [(1, "a")])
+    assert StoredTable(spark, path).notes == {"value": "d"}
 
 
-def test_other_files_in_the_folder_are_left_alone(spark, tmp_path, rows):
-    (tmp_path / "notes.txt").write_text("not the table's")
-    for value in "ab":
-        table = StoredTable(spark, tmp_path).replace(rows((1, value)))
-    assert table.read().collect() == [(1, "b")]
-    assert (tmp_path / "notes.txt").exists()
+def test_a_folder_with_other_files_is_left_alone(spark, path, rows):
+    path.mkdir()
+    (path / "notes.txt").write_text("not a table's")
+    with pytest.raises(FileExistsError, match="not a stored result"):
+        StoredTable(spark, path).replace(rows((1, "a")))
+    assert [file.name for file in path.iterdir()] == ["notes.txt"]
 
 
-def test_a_stop_before_the_commit_leaves_the_previous_table(spark, tmp_path, rows):
-    table = StoredTable(spark, tmp_path, "key % 2").replace(rows((1, "a")), {"step": 1})
-    with stopped_at_commit(tmp_path.name):
+def test_a_stop_before_the_commit_leaves_the_previous_table(spark, path, rows):
+    table = StoredTable(spark, path).replace(rows((1, "a")), {"step": 1})
+    with stopped_at_commit(path.name):
         table.upsert(rows((1, "b")), ["key"], {"step": 2})
-    assert_same_rows(read_stored(spark, tmp_path).collect(), [(1, "a")])
-    assert StoredTable(spark, tmp_path).notes == {"step": 1}
+    assert_same_rows(read_stored(spark, path).collect(), [(1, "a")])
+    assert StoredTable(spark, path).notes == {"step": 1}
 
 
-def test_a_stop_after_the_commit_is_completed_by_the_next_run(spark, tmp_path, rows, monkeypatch):
-    table, move = StoredTable(spark, tmp_path).replace(rows((1, "a"))), Folder.move
+@pytest.mark.parametrize(("renames", "seen"), [(1, "a"), (2, None), (3, "b")])
+def test_a_stop_in_the_swap_never_shows_a_partial_table_and_is_completed(
+    spark, path, rows, monkeypatch, renames, seen
+):
+    table, move, moves = StoredTable(spark, path).replace(rows((1, "a"))), Folder.move, count(1)
 
     def move_and_stop(*arguments):
         move(*arguments)
-        raise Stopped
+        if next(moves) == renames:
+            raise Stopped
 
     with monkeypatch.context() as patched, pytest.raises(Stopped):
         patched.setattr(Folder, "move", move_and_stop)
         table.replace(rows((1, "b")), {"step": 2})
-    assert StoredTable(spark, tmp_path).notes == {"step": 2}
-    assert_same_rows(read_stored(spark, tmp_path).collect(), [(1, "b")])
+    if seen is None:
+        with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+            read_stored(spark, path)
+    else:
+        assert read_stored(spark, path).collect() == [(1, seen)]
+    assert StoredTable(spark, path).notes == {"step": 2}
+    assert read_stored(spark, path).collect() == [(1, "b")]
+
+
+def test_a_swap_takes_three_renames_however_many_files_there_are(spark, path, monkeypatch):
+    numbers, move, moves = spark.range(40, numPartitions=40), Folder.move, []
+    table = StoredTable(spark, path).replace(numbers)
+    monkeypatch.setattr(Folder, "move", lambda *arguments: moves.append(move(*arguments)))
+    assert len(table.replace(numbers).read().inputFiles()) == 40
+    assert len(moves) == 3
 
 
-def test_upserts_replace_whole_keys_and_rewrite_only_their_partitions(spark, tmp_path, rows):
-    table = StoredTable(spark, tmp_path, "key % 2")
+def test_upserts_replace_whole_keys(spark, path, rows):
+    table = StoredTable(spark, path)
     table.upsert(rows((1, "a"), (1, "b"), (2, "a"), (3, "a")), ["key"])
     table.upsert(rows((1, "c"), (4, "c")), ["key"])
-    odd_files = table.read(["1"]).inputFiles()
     table.upsert(rows((4, "d")), ["key"], withdrawn=rows((2, None), (4, None)))
+    assert_same_rows(read_stored(spark, path).collect(), [(1, "c"), (3, "a"), (4, "d")])
 
-    assert_same_rows(read_stored(spark, tmp_path).collect(), [(1, "c"), (3, "a"), (4, "d")])
-    assert table.read_beside(rows((5, None))).inputFiles() == odd_files
 
+def test_an_empty_table_has_columns_for_any_reader(spark, path, rows):
+    StoredTable(spark, path).replace(rows())
+    assert read_stored(spark, path).dtypes == rows().dtypes
 
-def test_an_empty_bucketed_table_has_columns_for_any_reader(spark, tmp_path, rows):
-    StoredTable(spark, tmp_path, "key % 2").replace(rows())
-    assert read_stored(spark, tmp_path).dtypes == rows().dtypes
 
+def test_each_append_is_a_whole_step_or_nothing(spark, path, rows):
+    table = AppendedTable(spark, path, partition_by="key").append(rows())
+    assert table.read().collect() == []
+    table.append(rows((1, "a"), (2, "a")), {"batch": 1})
+    with stopped_at_commit(path.name):
+        table.append(rows((1, "lost")), {"batch": 2})
 
-def test_appends_merge_the_small_files_that_pile_up(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_SMALL_FILES", 2)
-    table = StoredTable(spark, tmp_path, "key")
-    for value in "abcdef":
-        table.append(rows((1, value)))
-        assert len(table.read().inputFiles()) <= 3
-    assert_same_rows(table.read().collect(), [(1, value) for value in "abcdef"])
+    reopened = AppendedTable(spark, path, partition_by="key")
+    assert (reopened.steps, reopened.notes) == (2, {"batch": 1})
+    assert reopened.append(rows((1, "b"))).read(after_step=2).collect() == [(1, "b")]
+    plain = read_stored(spark, path).select("step", "key", "value")
+    assert_same_rows(plain.collect(), [(2, 1, "a"), (2, 2, "a"), (3, 1, "b")])
 
 
-def test_a_second_writer_is_refused(spark, tmp_path, rows):
-    first, second = StoredTable(spark, tmp_path), StoredTable(spark, tmp_path)
-    first.append(rows((1, "a")))
+@pytest.mark.parametrize(("kind", "write"), [(StoredTable, "replace"), (AppendedTable, "append")])
+def test_a_second_writer_is_refused(spark, path, rows, kind, write):
+    first, second = kind(spark, path), kind(spark, path)
+    getattr(first, write)(rows((1, "a")))
     with pytest.raises(FileExistsError, match="another job"):
-        second.append(rows((2, "b")))
+        getattr(second, write)(rows((2, "b")))
+    assert kind(spark, path).read().collect() == [(1, "a")]
 
 
 def test_reading_an_unwritten_table_is_an_error(spark, tmp_path):

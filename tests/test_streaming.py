@@ -10,8 +10,7 @@ import pytest
 from staymark.models.settings import TreeSettings
 from staymark.models.training import TrainingSet
 from staymark.plans import ingest_sql
-from staymark.sources import stored
-from staymark.sources.tables import read_training_bundle
+from staymark.sources.tables import read_table, read_training_bundle
 from staymark.streaming import deliveries, engagement, members, rescoring
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -58,57 +57,42 @@ def run_in_waves(spark, tmp_path, job, stop_at, **options):
         engagement.stream_lapse_alerts,
     ],
 )
-def test_waves_a_stop_and_compaction_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, job):
-    monkeypatch.setattr(stored, "MAX_SMALL_FILES", 1)
+def test_waves_and_a_stop_change_nothing(spark, awkward_dir, tmp_path, job):
     assert_matches_sql(run_in_waves(spark, tmp_path, job, "current"), awkward_dir, sql_of(job))
     assert_matches_sql(read_stored(spark, tmp_path / "*/current"), awkward_dir, sql_of(job))
 
 
 @pytest.mark.parametrize(
-    "job",
-    [
-        members.stream_main_interest,
-        engagement.stream_daily_engagement,
-        engagement.stream_claim_followup,
-        engagement.stream_browsing_sessions,
-        engagement.stream_lapse_alerts,
-    ],
+    "job", [engagement.stream_daily_engagement, engagement.stream_browsing_sessions]
 )
-def test_one_late_row_reads_only_a_part_of_what_is_stored(spark, tmp_path, monkeypatch, job):
+def test_one_late_row_reads_the_tallies_of_its_own_day_only(spark, tmp_path, job):
     def deliver(events):
-        timed = [(member, NOON + timedelta(days)) for member, days in events]
-        add_rows(tmp_path / "in", "app_usage", [(no, "session", at) for no, at in timed])
-        add_rows(tmp_path / "in", "web_visits", [(no, "page", None, None, at) for no, at in timed])
-        add_rows(tmp_path / "in", "claims", [(no, "I10", at.date()) for no, at in timed])
-        job(spark, tmp_path / "in", tmp_path / "out")
+        visits = [(no, "page", None, None, NOON + timedelta(days)) for no, days in events]
+        add_rows(data_dir, "web_visits", visits)
+        return job(spark, data_dir, tmp_path / "out")
 
-    write_tables(tmp_path / "in")
+    data_dir = write_tables(tmp_path / "in")
     deliver([(member, 20 * visit) for member in range(40) for visit in range(8)])
-    stored_files = {file.as_uri() for file in tmp_path.glob("out/**/part-*.parquet")}
-    read, files_read = stored.StoredTable.read, []
-
-    def watched_read(*arguments):
-        files_read.append((rows := read(*arguments)).inputFiles())
-        return rows
-
-    monkeypatch.setattr(stored.StoredTable, "read", watched_read)
-    deliver([(1, 20)])
-    *by_the_batch, _ = files_read
-    # About an eighth: the rows lie in eight buckets of members, or on eight days.
-    assert 0 < len(stored_files & set().union(*by_the_batch)) < len(stored_files) / 4
+    _, *later_days = sorted(tmp_path.glob("out/*/tallies/step=1/*/part-*"))
+    assert len(later_days) == 7
+    for file in later_days:
+        file.write_text("spoiled on purpose, so that reading it would fail")
+    assert_matches_sql(deliver([(1, 0)]), data_dir, sql_of(job))
 
 
 def test_each_line_is_loaded_or_quarantined_once(spark, awkward_dir, tmp_path):
     job = deliveries.stream_csv_ingest
     assert_matches_sql(run_in_waves(spark, tmp_path, job, "receipts"), awkward_dir, sql_of(job))
 
-    quarantine = read_stored(spark, tmp_path / "csv_ingest/quarantine")
+    quarantine = read_stored(spark, tmp_path / "csv_ingest/quarantine").drop("step")
     assert_matches_sql(quarantine, awkward_dir, ingest_sql.CSV_QUARANTINE)
     claims = f"""
         SELECT drop_id, file_name, line_no, member_id, icd_code, diagnosis_date
         FROM ({ingest_sql.LOAD_SCORING_BUNDLE}) WHERE file_name = 'test/test_claims.csv'
     """
-    assert_matches_sql(read_stored(spark, tmp_path / "csv_ingest/test_claims"), awkward_dir, claims)
+    loaded = read_stored(spark, tmp_path / "csv_ingest/test_claims").drop("step")
+    assert_matches_sql(loaded, awkward_dir, claims)
+    assert read_table(spark, tmp_path / "csv_ingest", "test_claims").count() == loaded.count()
 
 
 def test_streamed_scores_equal_batch_scores(spark, awkward_dir, tmp_path):
