@@ -18,6 +18,7 @@ from staymark.operators.features import learn_features, to_vectors
 from staymark.operators.metrics import DEFAULT_THRESHOLD
 from staymark.operators.ranking import best_cutoffs, precision_curve
 from staymark.operators.vocabulary import Vocabulary
+from staymark.sources.schemas import LABEL_VALUES
 from staymark.sources.stored import StoredTable
 from staymark.sources.tables import Bundle
 from staymark.sources.workspace import materialize
@@ -42,9 +43,11 @@ class TrainingSet:
         label_inputs: Sequence[str] = (),
     ) -> Self:
         """Prepare a bundle, with a stratified ``fold`` column if ``folds`` is given."""
+        used = {"member_id", *LABEL_VALUES, *label_inputs}
+        labels = bundle.churn_labels.drop(*set(bundle.churn_labels.columns) - used)
         if folds is not None:
-            bundle = replace(bundle, churn_labels=assign_folds(bundle.churn_labels, folds, seed))
-        members, vocabulary = learn_features(bundle, label_inputs)
+            labels = assign_folds(labels, folds, seed)
+        members, vocabulary = learn_features(replace(bundle, churn_labels=labels), label_inputs)
         return cls(materialize(to_vectors(members, vocabulary)), vocabulary)
 
     def fit(

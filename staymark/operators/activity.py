@@ -42,6 +42,9 @@ ROW_COUNTS = {
     "claims": "claim_count",
 }
 
+# The struct in which a whole label row travels, so that no derived column can clash with its own.
+LABEL_ROW = "_label_row"
+
 
 def with_member(log: DataFrame) -> DataFrame:
     """The rows of a log that can be attributed to a member."""
@@ -135,9 +138,8 @@ def activity_features(bundle: Bundle, end: Column | None = None) -> DataFrame:
         web_activity(bundle.web_visits),
         claims_activity(bundle.claims),
     ]
-    return features_from_summaries(
-        bundle.churn_labels, summaries, window_end(bundle) if end is None else end
-    )
+    end = window_end(bundle) if end is None else end
+    return with_label_columns(features_from_summaries(bundle.churn_labels, summaries, end))
 
 
 def features_from_summaries(
@@ -147,9 +149,9 @@ def features_from_summaries(
 
     Inactive members stay and unlabelled ones go. Whatever is undefined is 0, except that
     ``session_count`` stays null for a member who never used the app. ``keep`` names other columns
-    of the summaries to pass on.
+    of the summaries to pass on. A label column with one of those names is only in ``LABEL_ROW``.
     """
-    joined = labels
+    joined = labels.select("member_id", F.struct("*").alias(LABEL_ROW))
     for summary in summaries:
         joined = joined.join(summary, "member_id", "left")
     measures = {
@@ -157,13 +159,26 @@ def features_from_summaries(
         **app_measures(),
         **web_measures(),
         **claims_measures(),
-        "member_tenure_days": whole_days_between("signup_date", "window_end"),
+        "member_tenure_days": whole_days_between(f"{LABEL_ROW}.signup_date", "window_end"),
     }
     measured = joined.withColumn("window_end", end).withColumns(measures)
-    features = measured.select(*quoted_columns(labels), *ACTIVITY_FEATURES, *keep)
+    derived = [*ACTIVITY_FEATURES, *keep, LABEL_ROW]
+    own = [f"{LABEL_ROW}.{name}" for name in quoted_columns(labels.drop("member_id", *derived))]
+    features = measured.select("member_id", *own, *derived)
     return features.fillna(0, [name for name in ACTIVITY_FEATURES if name != "session_count"])
 
 
+def label_names(members: DataFrame) -> list[str]:
+    """The columns of the labels that a table of features was built on, if any."""
+    return members.schema[LABEL_ROW].dataType.names if LABEL_ROW in members.columns else []
+
+
+def with_label_columns(members: DataFrame) -> DataFrame:
+    """All label columns unchanged, and then the features; of two with one name, the label wins."""
+    features = members.drop(LABEL_ROW, *label_names(members))
+    return members.select(f"{LABEL_ROW}.*", *quoted_columns(features))
+
+
 def activity_values(features: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``ACTIVITY_FEATURES`` in long form, as ``(*keep, feature, value)`` without nulls."""
     values = [or_zero(name).cast("double").alias(name) for name in ACTIVITY_FEATURES]

@@ -13,9 +13,15 @@ from pyspark.sql.types import NumericType
 
 from staymark.functions.numbers import or_zero, sum_where
 from staymark.functions.vectors import dense_values
-from staymark.operators.activity import ACTIVITY_FEATURES, features_from_summaries, with_member
+from staymark.operators.activity import (
+    ACTIVITY_FEATURES,
+    LABEL_ROW,
+    features_from_summaries,
+    label_names,
+    with_member,
+)
 from staymark.operators.digests import activity_summary, digest_logs, latest_time
-from staymark.operators.frames import lookup, quoted_columns
+from staymark.operators.frames import lookup
 from staymark.operators.terms import CODE, TOPIC
 from staymark.operators.vocabulary import Vocabulary
 from staymark.sources.tables import Bundle
@@ -65,7 +71,7 @@ def term_features(
     the denominators of the ratios. ``beside`` are further aggregates over each member's rows.
     """
     positions = vocabulary.term_table().select("kind", "term", "count_position", "ratio_position")
-    counts = lookup(counts, positions, ["kind", "term"], spread_by="member_id", how="left")
+    counts = lookup(counts, positions, ["kind", "term"], "member_id", "left", size=vocabulary.size)
     is_topic = F.col("kind") == TOPIC
     cell = F.struct("count_position", "ratio_position", "mentions", is_topic.alias("is_topic"))
     # Partial lists would save no bytes, so the counts are shuffled as plain rows.
@@ -93,17 +99,19 @@ def term_features(
 
 def model_input(vocabulary: Vocabulary, **assumed: Column) -> Column:
     """The complete feature map of a ``member_features`` row, with any ``assumed`` column values."""
-    names = [*ACTIVITY_FEATURES, *vocabulary.label_inputs]
+    from_labels = {name: F.col(LABEL_ROW)[name] for name in vocabulary.label_inputs}
+    values = {name: F.col(name) for name in ACTIVITY_FEATURES} | from_labels | assumed
     from_columns = F.map_from_arrays(
-        F.lit([vocabulary.spans[name].positions.start for name in names]),
-        F.array(*[or_zero(assumed.get(name, f"`{name}`")).cast("double") for name in names]),
+        F.lit([vocabulary.spans[name].positions.start for name in values]),
+        F.array(*[or_zero(value).cast("double") for value in values.values()]),
     )
     return F.map_concat(from_columns, _term_map())
 
 
 def to_vectors(members: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Fold the activity columns of ``member_features`` into the map."""
-    return members.withColumn("features", model_input(vocabulary)).drop(*ACTIVITY_FEATURES)
+    folded = members.withColumn("features", model_input(vocabulary))
+    return folded.drop(*ACTIVITY_FEATURES, LABEL_ROW)
 
 
 def feature_vectors(bundle: Bundle, vocabulary: Vocabulary, end: Column | None = None) -> DataFrame:
@@ -112,18 +120,24 @@ def feature_vectors(bundle: Bundle, vocabulary: Vocabulary, end: Column | None =
 
 
 def to_wide(members: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Spread the term map over one zero-filled column per term feature, in feature order."""
-    present = members.columns
+    """Spread the term map over one zero-filled column per term feature, in feature order.
+
+    The label columns come first, unchanged, and a feature that is named like one is left out.
+    """
+    present, columns = members.columns, {}
     names = dict(vocabulary.feature_table().select("position", "column").collect())
-    columns = quoted_columns(members.drop("features", *ACTIVITY_FEATURES))
     for name, span in vocabulary.spans.items():
         if name.endswith(":"):
             values = "features" if name.endswith("_ratio:") else "_counts"
-            columns += [f"get({values}, {at}) AS {names[at]}" for at in span.positions]
+            columns |= {names[at]: f"get({values}, {at})" for at in span.positions}
         elif name in ACTIVITY_FEATURES and name in present:
-            columns.append(name)
+            columns[name] = name
+    taken = {name.lower() for name in label_names(members)}
     dense = members.withColumn("features", dense_values(_term_map(), vocabulary.width))
-    return dense.withColumn("_counts", F.col("features").cast("array<long>")).selectExpr(*columns)
+    return dense.withColumn("_counts", F.col("features").cast("array<long>")).selectExpr(
+        f"{LABEL_ROW}.*" if taken else "member_id",
+        *[f"{value} AS {name}" for name, value in columns.items() if name.lower() not in taken],
+    )
 
 
 def to_long(vectors: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ()) -> DataFrame:

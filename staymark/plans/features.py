@@ -149,7 +149,7 @@ def training_feature_table(
     """Store one wide feature row per untreated member; return its label and activity columns.
 
     The vocabulary behind the topic, chapter and code columns is committed with the table. Label
-    columns beyond the declared four are kept.
+    columns beyond the declared four are kept unchanged, in place of any feature of the same name.
     """
     bundle = read_training_bundle(spark, data_dir, extra_labels=True)
     path = f"{output_folder(spark, output_dir)}/training_features"
@@ -175,6 +175,8 @@ def csv_folder_features(
     bundle = Bundle(*map(materialize, tables))
     path = f"{output_folder(spark, output_dir)}/training_features"
     members = _store_feature_table(*features.learn_features(bundle, label_inputs), path)
+    if "line_breaks" in map(str.lower, members.columns):
+        return members
     totals = bundle.web_visits.groupBy("member_id").agg(F.sum("line_breaks").alias("line_breaks"))
     return members.join(totals, "member_id", "left").fillna(0, "line_breaks")
 
@@ -258,4 +260,4 @@ def _store_matrix(counts: DataFrame, vocabulary: Vocabulary, path: str) -> DataF
 
 def _store_feature_table(members: DataFrame, vocabulary: Vocabulary, path: str) -> DataFrame:
     stored = vocabulary.store(features.to_wide(members, vocabulary), path)
-    return stored.select(*quoted_columns(members.drop("features")))
+    return stored.select(*quoted_columns(activity.with_label_columns(members.drop("features"))))

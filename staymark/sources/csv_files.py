@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from staymark.functions.csv_fields import cast_or_fail, null_if_missing
-from staymark.operators.frames import union_all
+from staymark.operators.frames import quoted, union_all
 from staymark.operators.running import with_position
 from staymark.sources.schemas import BUNDLE_SCHEMAS, SCHEMAS, csv_name
 
+# What has to be written for a value to count as a number; Spark's casts also take 12D or 0x1p3.
+_NUMBER_FORMS = {
+    LongType(): r"[+-]?[0-9]+",
+    DoubleType(): r"[+-]?(?![0-9]{19,}\z)(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?",
+}
+
 
 def read_csv(
     spark: SparkSession,
@@ -24,13 +30,14 @@ def read_csv(
 
     A record with the wrong number of fields or an unreadable value fails the job, whichever columns
     and rows are used. Absent ``optional`` columns are null. With ``keep_extra``, undeclared columns
-    follow the declared ones: as numbers if all their values are, and otherwise as text.
+    follow the declared ones: as numbers if all their values are, and otherwise as text. The files
+    of a folder must all have the same header, or else the job fails.
 
     A quoted field may hold line breaks, so a task has to read a file from its start. If none does,
     turn ``multi_line`` off, and a large file is split between tasks.
     """
     reader = spark.read.options(columnPruning=False, multiLine=multi_line, mode="FAILFAST")
-    text = reader.csv(path, header=True, escape='"')
+    text = reader.csv(path, header=True, escape='"', enforceSchema=False)
     if "event_ts" in schema.names:
         text = text.withColumnRenamed("timestamp", "event_ts")
     absent = [name for name in schema.names if name not in text.columns]
@@ -45,7 +52,7 @@ def read_csv(
 def cast_columns(text: DataFrame, schema: StructType) -> DataFrame:
     """Turn text columns into the ids, flags, dates and times that ``schema`` declares."""
     typed = {
-        name: cast_or_fail(null_if_missing(text[f"`{name}`"]), schema[name].dataType, name)
+        name: cast_or_fail(null_if_missing(text[quoted(name)]), schema[name].dataType, name)
         for name in schema.names
     }
     parsed = [value for name, value in typed.items() if schema[name].dataType != StringType()]
@@ -57,12 +64,15 @@ def cast_columns(text: DataFrame, schema: StructType) -> DataFrame:
 
 def _inferred_schema(text: DataFrame, names: Sequence[str]) -> StructType:
     """For each of these columns, the first of long, double and string that takes all its values."""
-    types = [LongType(), DoubleType(), StringType()]
+    types = [*_NUMBER_FORMS, StringType()]
 
     def needed(name: str) -> Column:
-        value = null_if_missing(text[f"`{name}`"])
-        fitting = [F.when(value.try_cast(kind).isNotNull(), no) for no, kind in enumerate(types)]
-        return F.max(F.coalesce(*fitting))
+        value = null_if_missing(text[quoted(name)])
+        fitting = [
+            F.when(value.rlike(rf"\A{form}\z") & value.try_cast(kind).isNotNull(), no)
+            for no, (kind, form) in enumerate(_NUMBER_FORMS.items())
+        ]
+        return F.max(F.coalesce(*fitting, F.when(value.isNotNull(), len(fitting))))
 
     found = text.agg(*map(needed, names)).first() if names else []
     return StructType(list(map(StructField, names, [types[no or 0] for no in found])))

@@ -9,8 +9,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from staymark.functions.times import as_timestamp
+from staymark.models.training import TrainingSet
 from staymark.operators import frames
 from staymark.operators.activity import activity_features
+from staymark.operators.features import to_long
 from staymark.operators.terms import topic_mentions
 from staymark.operators.vocabulary import Vocabulary
 from staymark.plans import diagnostics, features, features_sql
@@ -165,6 +167,51 @@ def test_quoted_line_breaks_and_extra_label_columns_are_kept(spark, export_dir):
         features.csv_folder_features(spark, export_dir, label_inputs=["plan"])
 
 
+def add_label_columns(export_dir, columns):
+    """Give the exported labels more columns, whose values repeat down the members."""
+    header, *lines = EXPORT["churn_labels"].split()
+    cells = zip(*[(values * len(lines))[: len(lines)] for values in columns.values()], strict=True)
+    rows = [(header, *columns), *[(line, *more) for line, more in zip(lines, cells, strict=True)]]
+    (export_dir / "train/churn_labels.csv").write_text("\n".join(map(",".join, rows)))
+
+
+def test_extra_label_columns_survive_unchanged_whatever_their_names(spark, export_dir):
+    names = [
+        *["window_end", "claim_count", "Unique_URLs", "features", "timed_sessions", "line_breaks"],
+        *["icd_3_I10_count", "_counts", "_label_row", "fold", "visits", "odd`name", "a b"],
+    ]
+    add_label_columns(export_dir, dict.fromkeys(names, ["77", "NA"]))
+    members = features.csv_folder_features(spark, export_dir, export_dir / "out")
+    stored = StoredTable(spark, export_dir / "out/training_features").read()
+    for table in (members, stored):
+        assert len({name.lower() for name in table.columns}) == len(table.columns)
+        rows = sorted(table.collect())
+        assert {tuple(row[name] for row in rows) for name in names} == {(77, None, None)}
+        assert tuple(row.member_tenure_days for row in rows) == EXPECTED["member_tenure_days"]
+
+    bundle = read_training_bundle(spark, export_dir, extra_labels=True)
+    training = TrainingSet.of(bundle, folds=2, label_inputs=["claim_count", "features"])
+    cells = to_long(training.vectors, training.vocabulary).where("feature_value = 77")
+    assert_same_rows(cells.collect(), [(1, "claim_count", 77.0), (1, "features", 77.0)])
+
+
+def test_undeclared_columns_are_numbers_only_if_written_as_numbers(spark, export_dir):
+    texts = {"a": ["12D", "3F"], "b": ["0x1p3", "1"], "c": ["Infinity", "2"], "d": ["9" * 25, "1"]}
+    add_label_columns(export_dir, {**texts, "e": ["-5", "+7"], "f": ["1e-3", ".5"]})
+    labels = read_table(spark, export_dir, "churn_labels", keep_extra=True)
+    columns = list(zip(*sorted(labels.collect())[:2], strict=True))[4:]
+    assert columns == [*map(tuple, texts.values()), (-5, 7), (0.001, 0.5)]
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_files_whose_headers_differ_in_order_are_refused(spark, tmp_path, multi_line):
+    for name, header in (("a", "url,title"), ("b", "title,url")):
+        (tmp_path / name).write_text(f"member_id,{header},description,timestamp\n1,{header},,\n")
+    visits = read_csv(spark, str(tmp_path), SCHEMAS["web_visits"], multi_line=multi_line)
+    with pytest.raises((PySparkException, Py4JJavaError), match="header does not conform"):
+        visits.select("member_id").collect()
+
+
 @pytest.mark.parametrize("multi_line", [True, False])
 @pytest.mark.parametrize(
     ("ending", "complaint"), [("noon", "not a valid timestamp"), ("NA,more", "MALFORMED")]
