@@ -130,13 +130,13 @@ def lookup(
 
     key = F.xxhash64(*[F.col(name).cast("string") for name in on])
     needed = F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts")
-    sizes = rows.groupBy(key.alias("_key")).agg(needed)
+    sizes = rows.groupBy(key.alias("_key_hash")).agg(needed)
     hot = materialize(sizes.orderBy(F.desc("_salts")).limit(HOT_KEYS))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        keyed = side.withColumn("_key", key).join(F.broadcast(hot), "_key", "left")
-        return keyed.withColumn("_salt", salt).drop("_key", "_salts")
+        keyed = side.withColumn("_key_hash", key).join(F.broadcast(hot), "_key_hash", "left")
+        return keyed.withColumn("_salt", salt).drop("_key_hash", "_salts")
 
     spread = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
     copies = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -8,18 +8,23 @@ own and shifted by the sums of the slices before it, which are combined map-side
 An order is a list of keys that ascend with nulls first; ``descending`` gives those of a number.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from staymark.functions.numbers import or_zero
-from staymark.operators.frames import quoted_columns
+from staymark.operators.frames import lookup, quoted_columns
 from staymark.sources.workspace import materialize
 
 Order = Sequence[Column | str]
 
+ROWS_PER_SLICE = 1_000_000
 SAMPLES_PER_SLICE = 50
+# The most parts that one sample cuts a range into. More slices are cut in two levels.
+MAX_PARTS = 512
 
 
 def descending(number: str) -> list[Column]:
@@ -30,28 +35,32 @@ def descending(number: str) -> list[Column]:
 def range_slices(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
     """Add ``_slice``, which rises with ``order`` and cuts the rows into parts; give their number.
 
-    There is one part per partition of ``rows``, or per core if the session shuffles that widely.
+    There is one part per ``ROWS_PER_SLICE`` rows, or per core if the session shuffles that widely.
+    Beyond ``MAX_PARTS``, each part is cut again from a sample of its own. So neither the sample
+    that one task sorts nor the cuts in the plan grow with the input.
     """
     spark, rows = rows.sparkSession, materialize(rows)
-    widest = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slices = max(rows.rdd.getNumPartitions(), min(widest, spark.sparkContext.defaultParallelism))
+    count, widest = rows.count(), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = max(count / ROWS_PER_SLICE, min(widest, spark.sparkContext.defaultParallelism))
+    inner = min(math.ceil(wanted / MAX_PARTS), MAX_PARTS)
+    outer = min(math.ceil(wanted / inner), MAX_PARTS)
     keys = [F.col(key) if isinstance(key, str) else key for key in order]
     keyed = rows.withColumn("_key", F.struct(*[key.alias(f"k{no}") for no, key in enumerate(keys)]))
 
-    share = min(SAMPLES_PER_SLICE * slices / max(rows.count(), 1), 1.0)
-    sample = keyed.sample(share, seed=0).agg(F.sort_array(F.collect_list("_key")).alias("keys"))
-    step = F.ceil(F.size("keys") / slices)
-    chosen = F.filter("keys", lambda _, place: (place > 0) & (place % step == 0))
-    [as_json] = sample.select(F.to_json(chosen)).first()
-    cuts = F.from_json(F.lit(as_json), sample.schema["keys"].dataType)
-
-    # A binary search for the number of cuts up to each row's key.
-    sliced = keyed.withColumn("_slice", F.lit(0))
-    for bit in reversed(range((slices - 1).bit_length())):
-        ahead = F.col("_slice") + 2**bit
-        is_past = F.get(cuts, ahead - 1) <= F.col("_key")
-        sliced = sliced.withColumn("_slice", F.when(is_past, ahead).otherwise(F.col("_slice")))
-    return sliced.drop("_key"), slices
+    def sample(slices: int) -> DataFrame:
+        return keyed.sample(min(SAMPLES_PER_SLICE * slices / max(count, 1), 1.0), seed=0)
+
+    [as_json] = sample(outer).agg(F.to_json(_cuts(outer))).first()
+    cuts = F.from_json(F.lit(as_json), ArrayType(keyed.schema["_key"].dataType))
+    if inner == 1:
+        return _located(keyed, cuts, outer, "_slice").drop("_key"), outer
+
+    sampled = _located(sample(outer * inner), cuts, outer, "_range")
+    inner_cuts = sampled.groupBy("_range").agg(_cuts(inner).alias("_cuts"))
+    ranges = lookup(_located(keyed, cuts, outer, "_range"), inner_cuts, ["_range"], "_key", "left")
+    sliced = _located(ranges, F.col("_cuts"), inner, "_slice")
+    number = F.col("_range") * inner + F.col("_slice")
+    return sliced.select(*quoted_columns(rows), number.alias("_slice")), outer * inner
 
 
 def running_totals(
@@ -88,10 +97,27 @@ def with_position(rows: DataFrame, order: Order, name: str, by: Sequence[str] =
     return running_totals(rows, order, {name: F.lit(1)}, by).drop(f"{name}_total")
 
 
+def _cuts(parts: int) -> Column:
+    """Aggregate: the keys that divide a sample into at most so many equal parts."""
+    step = F.ceil(F.count("*") / parts)
+    keys = F.sort_array(F.collect_list("_key"))
+    return F.filter(keys, lambda _, place: (place > 0) & (place % step == 0))
+
+
+def _located(keyed: DataFrame, cuts: Column, parts: int, name: str) -> DataFrame:
+    """Add the number of ``cuts`` up to each row's key, found by binary search."""
+    located = keyed.withColumn(name, F.lit(0))
+    for bit in reversed(range((parts - 1).bit_length())):
+        ahead = F.col(name) + 2**bit
+        is_past = F.get(cuts, ahead - 1) <= F.col("_key")
+        located = located.withColumn(name, F.when(is_past, ahead).otherwise(F.col(name)))
+    return located
+
+
 def _slice_offsets(
     sliced: DataFrame, group: Sequence[str], sums: Mapping[str, Column]
 ) -> DataFrame:
-    """One row per group and slice; its windows hold at most one row per shuffle partition."""
+    """One row per group and slice; its windows hold at most one row per slice."""
     slices = sliced.groupBy(*group, "_slice").agg(
         *[F.sum(value).alias(name) for name, value in sums.items()]
     )

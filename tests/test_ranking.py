@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from staymark.operators import frames, metrics, ranking
+from staymark.operators import frames, metrics, ranking, running
 from staymark.operators.frames import lookup, small_table
 from staymark.operators.running import range_slices
 from staymark.plans import evaluation, outreach
@@ -55,6 +55,32 @@ def test_one_huge_tie_is_spread_over_all_slices(spark):
     assert max(sizes.values()) < 15_000
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, frames.MAX_BROADCAST_TEXT_BYTES])
+def test_many_slices_come_from_two_levels_of_bounded_samples(spark, monkeypatch, broadcast_bytes):
+    cuts, bound = running._cuts, 2 * 8 * running.SAMPLES_PER_SLICE
+
+    def cuts_of_a_bounded_sample(parts):
+        assert parts <= 8
+        return F.when(F.count("*") <= bound, cuts(parts)).otherwise(F.raise_error("too large"))
+
+    for name, value in {"_cuts": cuts_of_a_bounded_sample, "MAX_PARTS": 8}.items():
+        monkeypatch.setattr(running, name, value)
+    monkeypatch.setattr(running, "ROWS_PER_SLICE", 500)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_TEXT_BYTES", broadcast_bytes)
+    shuffled = spark.range(30_000).select((F.col("id") * 7919 % 30_000).alias("number"))
+
+    sliced, slices = range_slices(shuffled, ["number"])
+    sizes = dict(sliced.groupBy("_slice").count().collect())
+    assert len(sizes) == slices == 64
+    assert max(sizes.values()) < 2 * 500
+    ranked = running.with_position(shuffled, ["number"], "rank")
+    assert ranked.where("rank = number + 1").count() == 30_000
+
+
+def test_slices_follow_the_rows_and_not_their_partitions(spark):
+    assert range_slices(spark.range(1_000, numPartitions=100), ["id"])[1] == 8
+
+
 def test_a_table_too_large_to_broadcast_is_joined_by_salt(spark, scored, monkeypatch):
     monkeypatch.setattr(frames, "HOT_KEYS", 1)
     monkeypatch.setattr(frames, "ROWS_PER_SALT", 1)
