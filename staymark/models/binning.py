@@ -31,9 +31,8 @@ def learn_bins(vectors: DataFrame, members: int, quantiles: int = QUANTILES) ->
     is_cut = ends_bin & has_larger & (F.col("threshold") != 0)
     cut = F.when(is_cut, F.struct("feature", "threshold"))
     last, cuts = counts.withColumn("cut", cut).agg(F.max("feature"), F.collect_list("cut")).first()
-    at_zero = sort_key(np.arange(last + 1), 0.0)
-    keys = np.sort(np.append(at_zero, [sort_key(*pair) for pair in cuts]))
-    return Bins(keys.real.astype(np.int32), keys.imag.copy())
+    feature, threshold = np.array(sorted(cuts)).reshape(-1, 2).T
+    return Bins.of((last or 0) + 1, feature.astype(np.int32), threshold)
 
 
 def bins_of(features: Column | str, bins: Bins) -> Column:

@@ -11,7 +11,7 @@ reliable checkpoint, so a lost executor costs one task's work.
 
 import logging
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -33,8 +33,8 @@ MIN_SHARDS = 2
 MIN_MEMBERS_TIMES_FITS_PER_SHARD = 100_000
 # A task works in blocks and emits one histogram per fit however large its shard, so shards are big.
 MAX_MEMBERS_PER_SHARD = 1_000_000
-# Fits whose histograms together have more cells than this take turns in a pass.
-MAX_HISTOGRAM_CELLS = 10_000_000
+# About the most non-zero histogram cells that a task holds.
+MAX_HISTOGRAM_CELLS = 8_000_000
 # No task adds up more than this many partial histograms of a fit.
 MERGE_FAN_IN = 64
 # Tasks replay a fit's latest trees until there are this many; then the margins are checkpointed.
@@ -112,53 +112,45 @@ class _TrainingTable:
         running = {no: growth for no, growth in enumerate(self._growths) if not growth.is_done}
         if max(g.finished_trees - g.trees_in_margins for g in running.values()) >= REPLAYED_TREES:
             self._store_margins(running)
-        for steps in self._turns(running):
-            for fit_no, splits, ranked in self._splits(steps).collect():
-                counts = np.frombuffer(ranked, np.int64)
-                running[fit_no].advance(np.frombuffer(splits, SPLIT), counts)
+        steps = {fit_no: growth.step() for fit_no, growth in running.items()}
+        for fit_no, splits, ranked in self._splits(steps).collect():
+            running[fit_no].advance(np.frombuffer(splits, SPLIT), np.frombuffer(ranked, np.int64))
 
     def release(self) -> None:
         """Free the cached copy."""
         self._rows.unpersist()
 
-    def _turns(self, running: dict[int, Growth]) -> Iterator[Steps]:
-        steps, cells = {}, 0
-        for fit_no, growth in running.items():
-            steps[fit_no] = growth.step()
-            cells += 2 ** steps[fit_no].level * len(self._bins.feature)
-            if cells >= MAX_HISTOGRAM_CELLS:
-                yield steps
-                steps, cells = {}, 0
-        if steps:
-            yield steps
-
     def _splits(self, steps: Steps) -> DataFrame:
         sums = self._rows.mapInArrow(self._task(histograms.sum_gradients, steps), SUMS_SCHEMA)
         steps = {fit_no: step.without_trees() for fit_no, step in steps.items()}
         choose = self._task(histograms.choose_splits, steps)
-        return self._gather_by_fit(sums).mapInArrow(choose, SPLITS_SCHEMA)
+        return self._gather_by_fit(sums, steps).mapInArrow(choose, SPLITS_SCHEMA)
 
     def _store_margins(self, running: dict[int, Growth]) -> None:
-        update = self._task(histograms.store_margins, {no: g.step() for no, g in running.items()})
+        steps = {fit_no: growth.step() for fit_no, growth in running.items()}
+        update = partial(histograms.store_margins, steps=steps, bins=self._bins)
         updated = materialize(self._rows.mapInArrow(update, self._rows.schema))
         self.release()
         self._rows = updated.persist()
         for growth in running.values():
             growth.trees_in_margins = growth.finished_trees
 
-    def _gather_by_fit(self, sums: DataFrame) -> DataFrame:
-        """Bring each fit's sums into one partition, with at most ``MERGE_FAN_IN`` rows per fit."""
+    def _gather_by_fit(self, sums: DataFrame, steps: Steps) -> DataFrame:
+        """Bring each fit's sums into one partition, from at most ``MERGE_FAN_IN`` tasks."""
+        merge = partial(histograms.merge_sums, max_cells=MAX_HISTOGRAM_CELLS)
         fits, rows_per_fit = len(self._growths), self._shards
         while rows_per_fit > MERGE_FAN_IN:
             groups = math.ceil(rows_per_fit / MERGE_FAN_IN)
             task = F.col("fit") * groups + F.col("source") % groups
             spread = sums.withColumn("source", F.spark_partition_id())
             spread = spread.repartitionById(fits * groups, task)
-            sums, rows_per_fit = spread.mapInArrow(histograms.merge_sums, SUMS_SCHEMA), groups
-        return sums.repartitionById(min(fits, self._shards), F.col("fit"))
+            sums, rows_per_fit = spread.mapInArrow(merge, SUMS_SCHEMA), groups
+        cells = sum(2**step.level for step in steps.values()) * len(self._bins.feature)
+        tasks = max(self._shards, math.ceil(cells / MAX_HISTOGRAM_CELLS))
+        return sums.repartitionById(min(fits, tasks), F.col("fit"))
 
     def _task(self, function: Callable, steps: Steps) -> Callable:
-        return partial(function, steps=steps, bins=self._bins)
+        return partial(function, steps=steps, bins=self._bins, max_cells=MAX_HISTOGRAM_CELLS)
 
 
 def _save(growths: Sequence[Growth], progress: StoredTable, vectors: DataFrame) -> None:

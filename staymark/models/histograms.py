@@ -2,10 +2,17 @@
 
 Gradients are summed as fixed-point integers. The sums are therefore exact, and a model does not
 depend on how members are partitioned or on the order in which partial sums arrive.
+
+A histogram has a cell for each node and bin, and one more per node for its total. Only the cells
+that are not zero are kept, as three rows: their numbers, their gradients and their curvatures. So
+its cost follows the members' non-zero entries, however many features there are.
 """
 
 import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -21,6 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Within a block, a gradient and a curvature share one int64: 2^12 rows of 2^18 units fit a half.
 BLOCK_ROWS = 2**12
 UNITS = 2**18
+# Values are added into a dense array as long as that has at most this many cells for each.
+_DENSE_CELLS_PER_VALUE = 8
 
 SUMS_SCHEMA = "fit int, sums binary, ranked binary"
 SPLITS_SCHEMA = "fit int, splits binary, ranked binary"
@@ -40,6 +49,19 @@ class Bins(NamedTuple):
     feature: np.ndarray
     threshold: np.ndarray
 
+    @classmethod
+    def of(cls, features: int, feature: np.ndarray, threshold: np.ndarray) -> Self:
+        """The given sorted cuts, and one at 0 for each of so many ``features``."""
+        numbers = np.arange(features, dtype=np.int32)
+        places = feature + (threshold > 0)
+        zeros = np.zeros(features)
+        return cls(np.insert(numbers, places, feature), np.insert(zeros, places, threshold))
+
+    def __reduce__(self) -> tuple:
+        """Tasks are sent only the cuts that are not at 0, which do not grow with the features."""
+        is_sent = self.threshold != 0
+        return self.of, (int(self.feature[-1]) + 1, self.feature[is_sent], self.threshold[is_sent])
+
 
 class Step(NamedTuple):
     """What one fit needs from one pass.
@@ -96,39 +118,46 @@ class Block:
         self.lottery = batch["lottery"].to_numpy().view(np.uint64)
         self.margins = unpack(batch["margins"], np.float64)[0].reshape(batch.num_rows, -1).T.copy()
         numbers, self.sizes = unpack(batch["bins"], np.int32)
-        self.bin = numbers.astype(np.intp)
+        # The bins that occur here, each entry's place among them, and a last bin for the totals.
+        used, self.slot = _renumbered(numbers)
+        self.bins = np.append(used, len(bins.feature))
         rows = np.repeat(np.arange(batch.num_rows), self.sizes)
         # Any value inside a bin takes the same way through a tree as the member's real one.
-        inside_bin = (bins.feature, np.nextafter(bins.threshold, np.inf))
-        cells = Cells(batch.num_rows, rows, *(side.take(self.bin) for side in inside_bin))
+        inside_bin = (bins.feature[used], np.nextafter(bins.threshold[used], np.inf))
+        cells = Cells(batch.num_rows, rows, *(side.take(self.slot) for side in inside_bin))
         splits = [some for step in steps.values() for some in (step.finished.splits, step.growing)]
         self.decisions = Decisions(cells, splits)
         for fit, step in steps.items():
             self.margins[fit] += step.finished.margins(self.decisions)
 
 
-def sum_gradients(batches: Batches, steps: Steps, bins: Bins) -> Iterator[pa.RecordBatch]:
-    """Map: reduce a shard to one row of histograms and held-out counts per fit."""
+def sum_gradients(
+    batches: Batches, steps: Steps, bins: Bins, max_cells: int
+) -> Iterator[pa.RecordBatch]:
+    """Map: reduce a shard to a row of histograms and held-out counts per fit.
+
+    Sums that outgrow ``max_cells`` are emitted early, so that one scan serves any number of fits.
+    """
     parts = (
-        (fit, _histograms(block, fit, step, len(bins.feature)), _held_out_counts(block, fit, step))
+        (fit, _histograms(block, fit, step), _held_out_counts(block, fit, step))
         for block in _blocks(batches, steps, bins)
         for fit, step in steps.items()
     )
-    return _as_batches(_added_up(parts), "sums")
+    return (_as_batch(totals, "sums") for totals in _added_up(parts, max_cells, in_portions=True))
 
 
-def merge_sums(batches: Batches) -> Iterator[pa.RecordBatch]:
+def merge_sums(batches: Batches, max_cells: int) -> Iterator[pa.RecordBatch]:
     """Combine: add up the rows of each fit."""
-    return _as_batches(_added_up(_decoded(batches)), "sums")
+    return (_as_batch(totals, "sums") for totals in _added_up(_decoded(batches), max_cells))
 
 
-def choose_splits(batches: Batches, steps: Steps, bins: Bins) -> Iterator[pa.RecordBatch]:
+def choose_splits(
+    batches: Batches, steps: Steps, bins: Bins, max_cells: int
+) -> Iterator[pa.RecordBatch]:
     """Reduce: from all rows of a fit, its nodes' best splits and its held-out counts."""
-    chosen = {
-        fit: (_best_splits(sums.reshape(2, -1, len(bins.feature) + 1), steps[fit], bins), ranked)
-        for fit, (sums, ranked) in _added_up(_decoded(batches)).items()
-    }
-    return _as_batches(chosen, "splits")
+    for totals in _added_up(_decoded(batches), max_cells):
+        chosen = [(fit, _best_splits(sums, steps[fit], bins), rest) for fit, sums, rest in totals]
+        yield _as_batch(chosen, "splits")
 
 
 def store_margins(batches: Batches, steps: Steps, bins: Bins) -> Iterator[pa.RecordBatch]:
@@ -139,8 +168,7 @@ def store_margins(batches: Batches, steps: Steps, bins: Bins) -> Iterator[pa.Rec
         yield block.batch.set_column(column_no, "margins", pack(block.margins.T.ravel(), offsets))
 
 
-def _histograms(block: Block, fit: int, step: Step, bin_count: int) -> np.ndarray:
-    """Gradient sums, then curvature sums, by node and bin; a last bin has the node's total."""
+def _histograms(block: Block, fit: int, step: Step) -> np.ndarray:
     probability = sigmoid(step.intercept + block.margins[fit])
     weight = np.where(block.churn == 1, step.churner_weight, 1.0) / _unit(step)
     # Multiplying a member's hash by the tree's odd seed gives a fresh uniform draw.
@@ -150,12 +178,15 @@ def _histograms(block: Block, fit: int, step: Step, bin_count: int) -> np.ndarra
     curvature = np.rint(probability * (1 - probability) * weight).astype(np.int64)
     both = (gradient << 32) + curvature
 
-    start = block.decisions.leaves(step.growing) * (bin_count + 1)
-    sums = np.zeros(2**step.level * (bin_count + 1), np.int64)
-    cell = np.repeat(start, block.sizes)
-    np.add.at(sums, np.add(cell, block.bin, out=cell), np.repeat(both, block.sizes))
-    np.add.at(sums, start + bin_count, both)
-    return np.concatenate([sums >> 32, sums & 0xFFFFFFFF])
+    width = len(block.bins)
+    start = block.decisions.leaves(step.growing) * width
+    slots = np.repeat(start, block.sizes)
+    slots += block.slot
+    entries = [(slots, np.repeat(both, block.sizes)[None]), (start + width - 1, both[None])]
+    slots, [sums] = _by_cell(entries, 2**step.level * width)
+    node = slots // width
+    cells = node * (block.bins[-1] + 1) + block.bins[slots - node * width]
+    return np.stack([cells, sums >> 32, sums & 0xFFFFFFFF])
 
 
 def _held_out_counts(block: Block, fit: int, step: Step) -> np.ndarray:
@@ -168,43 +199,57 @@ def _held_out_counts(block: Block, fit: int, step: Step) -> np.ndarray:
 def _best_splits(sums: np.ndarray, step: Step, bins: Bins) -> np.ndarray:
     """The regularised second-order split of Chen and Guestrin (2016), for every node."""
     settings = step.settings
-    total = sums[..., -1:]
-    running = sums[..., :-1].cumsum(axis=-1)
-    last_of_feature = np.searchsorted(bins.feature, bins.feature, side="right") - 1
-    above = running[..., last_of_feature] - running + sums[..., :-1]
-    # Candidate 0 sends nobody right, and wins if no real split is allowed.
-    right = np.concatenate([np.zeros_like(total), above], axis=-1)
-    gradient, cover = np.stack([total - right, right], axis=1) * _unit(step)
+    nodes = np.arange(2**step.level)
+    node, bin_no = np.divmod(sums[0], len(bins.feature) + 1)
+    is_total = bin_no == len(bins.feature)
+    total = np.zeros((2, len(nodes)), np.int64)
+    total[:, node[is_total]] = sums[1:, is_total]
+
+    drawn = _drawn_features(step, bins.feature[-1] + 1)
+    offered = np.flatnonzero(~is_total & drawn[bins.feature.take(bin_no, mode="clip")])
+    node, bin_no, own = node[offered], bin_no[offered], sums[1:].take(offered, axis=1)
+    feature = bins.feature[bin_no]
+    opens_run = (np.diff(node, prepend=-1) != 0) | (np.diff(feature, prepend=-1) != 0)
+    ends_of_runs = np.append(np.flatnonzero(opens_run), len(node)) - 1
+    running = own.cumsum(axis=1)
+    above = running.take(ends_of_runs[opens_run.cumsum()], axis=1) - running + own
+    # A node's first candidate sends nobody right, and wins if no real split is allowed.
+    node, right = np.append(nodes, node), np.hstack([np.zeros_like(total), above])
+    gradient, cover = np.stack([total.take(node, axis=1) - right, right], axis=1) * _unit(step)
 
     shrunk = gradient - gradient.clip(-settings["reg_alpha"], settings["reg_alpha"])
     newton_step = -shrunk / np.maximum(cover + settings["reg_lambda"], 1e-6)
     score = -(shrunk * newton_step).sum(axis=0)
-    gain = score - score[:, :1]
+    gain = score - score[node]
     allowed = (gain > max(settings["gamma"], 1e-6)) & (cover >= settings["min_child_weight"]).all(0)
-    allowed[:, 1:] &= _drawn_bins(step, bins)
-    node, best = np.arange(len(gain)), (gain * allowed).argmax(axis=1)
-
-    splits = np.empty(len(gain), SPLIT)
-    splits["feature"] = np.append(NO_SPLIT, bins.feature)[best]
-    splits["threshold"] = np.append(0.0, bins.threshold)[best]
-    splits["gain"] = gain[node, best]
-    splits["cover"] = cover[:, node, best].T
+    merit, highest = gain * allowed, np.zeros(len(nodes))
+    np.maximum.at(highest, node, merit)
+    leading = np.flatnonzero(merit == highest[node])
+    best = leading[np.unique(node[leading], return_index=True)[1]]
+
+    splits = np.empty(len(nodes), SPLIT)
+    splits["feature"] = np.append(np.full(len(nodes), NO_SPLIT), feature)[best]
+    # The cuts across a stretch of empty bins all split alike, and the lowest is taken.
+    after_previous = np.append(np.zeros_like(nodes), (np.roll(bin_no, 1) + 1) * ~opens_run)[best]
+    lowest = np.maximum(after_previous, np.searchsorted(bins.feature, splits["feature"]))
+    splits["threshold"] = np.where(splits["feature"] == NO_SPLIT, 0.0, bins.threshold[lowest])
+    splits["gain"] = gain[best]
+    splits["cover"] = cover[:, best].T
     # On a binary grid, margins come out the same however the trees are grouped for summing.
-    value = settings["learning_rate"] * newton_step[:, node, best].T
+    value = settings["learning_rate"] * newton_step[:, best].T
     splits["value"] = np.rint(value * MARGIN_GRID) / MARGIN_GRID
     return splits
 
 
-def _drawn_bins(step: Step, bins: Bins) -> np.ndarray:
-    """The bins of the features that the growing tree drew."""
-    opens_feature = np.diff(bins.feature, prepend=NO_SPLIT) > 0
-    features = bins.feature[opens_feature]
-    is_offered = step.only is None or np.isin(features, step.only)
-    usable = np.flatnonzero(is_offered & ~np.isin(features, step.without))
+def _drawn_features(step: Step, features: int) -> np.ndarray:
+    """Which features the growing tree drew."""
+    numbers = np.arange(features)
+    drawn = (step.only is None or np.isin(numbers, step.only)) & ~np.isin(numbers, step.without)
+    usable = np.flatnonzero(drawn)
     count = int(np.ceil(step.settings["colsample_bytree"] * len(usable)))
-    drawn = np.zeros(len(features), bool)
-    drawn[np.random.default_rng(step.seed).permutation(usable)[:count]] = True
-    return drawn[opens_feature.cumsum() - 1]
+    if count < len(usable):
+        drawn[np.random.default_rng(step.seed).permutation(usable)[count:]] = False
+    return drawn
 
 
 def _unit(step: Step) -> float:
@@ -217,27 +262,64 @@ def _blocks(batches: Batches, steps: Steps, bins: Bins) -> Iterator[Block]:
             yield Block(batch.slice(start, BLOCK_ROWS), steps, bins)
 
 
-def _added_up(parts: Iterable[tuple]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    totals = {}
-    for fit, sums, ranked in parts:
-        if fit in totals:
-            sums, ranked = sums + totals[fit][0], merge_counts(ranked, totals[fit][1])
-        totals[fit] = sums, ranked
+def _renumbered(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct numbers in order, and each one's place among them; faster than ``np.unique``."""
+    encoded = pa.array(numbers).dictionary_encode()
+    distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, places.take(encoded.indices.to_numpy())
+
+
+def _by_cell(entries: Sequence[tuple], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Add up ``(cells, rows of values)``, all below ``size``; give the cells that are not zero."""
+    places, names = [cells for cells, _ in entries], None
+    ends = np.cumsum(list(map(len, places)))
+    if size > _DENSE_CELLS_PER_VALUE * ends[-1]:
+        names, renumbered = _renumbered(np.concatenate(places))
+        places, size = np.split(renumbered, ends[:-1]), len(names)
+    sums = np.zeros((len(entries[0][1]), size), np.int64)
+    for cells, (_, rows) in zip(places, entries, strict=True):
+        for total, values in zip(sums, rows, strict=True):
+            np.add.at(total, cells, values)
+    kept = np.flatnonzero((sums != 0).any(axis=0))
+    return kept if names is None else names[kept], sums.take(kept, axis=1)
+
+
+def _added_up(parts: Iterable[tuple], max_cells: int, in_portions: bool = False) -> Iterator[list]:
+    """Lists with one ``(fit, sums, ranked)`` per fit: one list, or several of bounded size."""
+    waiting, cells = [], 0
+    for part in parts:
+        waiting.append(part)
+        cells += part[1].shape[1]
+        if cells > max_cells:
+            waiting = _one_per_fit(waiting)
+            cells = sum(sums.shape[1] for _, sums, _ in waiting)
+            if in_portions and cells > max_cells // 2:
+                yield waiting
+                waiting, cells = [], 0
+            max_cells = max(max_cells, 2 * cells)
+    if waiting:
+        yield _one_per_fit(waiting)
+
+
+def _one_per_fit(parts: Iterable[tuple]) -> list[tuple]:
+    totals = []
+    for fit, own in groupby(sorted(parts, key=itemgetter(0)), itemgetter(0)):
+        _, histograms, counts = zip(*own, strict=True)
+        if len(histograms) > 1:
+            size = max(sums[0].max(initial=0) for sums in histograms) + 1
+            histograms = [np.vstack(_by_cell([(sums[0], sums[1:]) for sums in histograms], size))]
+        totals.append((fit, histograms[0], reduce(merge_counts, counts)))
     return totals
 
 
-def _as_batches(results: Mapping[int, tuple], name: str) -> Iterator[pa.RecordBatch]:
-    if results:
-        yield pa.record_batch(
-            {
-                "fit": pa.array(results.keys(), pa.int32()),
-                name: [values.tobytes() for values, _ in results.values()],
-                "ranked": [ranked.tobytes() for _, ranked in results.values()],
-            }
-        )
+def _as_batch(results: Sequence[tuple], name: str) -> pa.RecordBatch:
+    fits, *arrays = zip(*results, strict=True)
+    values, ranked = ([array.tobytes() for array in column] for column in arrays)
+    return pa.record_batch({"fit": pa.array(fits, pa.int32()), name: values, "ranked": ranked})
 
 
 def _decoded(batches: Batches) -> Iterator[tuple]:
     for batch in batches:
         for fit, *cells in zip(batch["fit"], batch["sums"], batch["ranked"], strict=True):
-            yield fit.as_py(), *[np.frombuffer(cell.as_buffer(), np.int64) for cell in cells]
+            sums, ranked = (np.frombuffer(cell.as_buffer(), np.int64) for cell in cells)
+            yield fit.as_py(), sums.reshape(3, -1), ranked

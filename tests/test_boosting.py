@@ -6,18 +6,21 @@ import hypothesis
 import numpy as np
 import pytest
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from staymark.models import boosting, top_k
+from staymark.models import boosting, histograms, top_k
 from staymark.models.binning import learn_bins
 from staymark.models.boosting import boost
 from staymark.models.forest import Booster, Cells, Decisions
 from staymark.models.growth import Fit, Growth
 from staymark.models.settings import DEFAULT_GRID, TreeSettings, draw_configs
 from staymark.models.storage import read_boosters, tree_table
+from staymark.models.training import TrainingSet
 from staymark.operators.frames import small_table
 from staymark.sources.stored import StoredTable
-from tests.support import session_settings, stopped_at_commit
+from staymark.sources.tables import read_training_bundle
+from tests.support import pairwise_auc, session_settings, stopped_at_commit, write_tables
 
 MEMBERS = 600
 _draw = np.random.default_rng(5)
@@ -128,7 +131,7 @@ def test_leaves_take_exact_newton_steps(vectors):
         np.testing.assert_allclose(forest.value[tree], -0.5 * gradient / (curvature + 1), atol=1e-4)
 
 
-def test_shards_turns_and_merge_levels_change_no_bit(spark, vectors, fitted, monkeypatch):
+def test_shards_portions_and_merge_levels_change_no_bit(spark, vectors, fitted, monkeypatch):
     for name, value in {
         "MIN_MEMBERS_TIMES_FITS_PER_SHARD": 1_000,
         "MERGE_FAN_IN": 2,
@@ -140,6 +143,35 @@ def test_shards_turns_and_merge_levels_change_no_bit(spark, vectors, fitted, mon
         assert_same_fits(boost(vectors.orderBy(F.rand(1)), MIXED_FITS), fitted)
 
 
+def test_a_fit_on_150_000_topics_costs_what_the_non_zero_entries_do(spark, tmp_path, monkeypatch):
+    labels = [(member, None, member % 2, 0) for member in range(2_000)]
+    topics = [(no % 2_000, f"{no:06}") for no in range(150_000)]
+    topics += [(member, f"leaving{member % 6}") for member in range(1, 2_000, 2)]
+    visits = [(member, f"https://a.test/{topic}", None, None, None) for member, topic in topics]
+    data_dir = write_tables(tmp_path, web_visits=visits, churn_labels=labels)
+    bundle = read_training_bundle(spark, data_dir)
+    training, gather, sent = TrainingSet.of(bundle), boosting._TrainingTable._gather_by_fit, []
+
+    def measured(table, sums, steps):
+        sent.append(sums.agg(F.sum(F.length("sums"))).first()[0] // 24)
+        assert len(cloudpickle.dumps(table._bins)) < 20_000
+        return gather(table, sums, steps)
+
+    monkeypatch.setattr(boosting._TrainingTable, "_gather_by_fit", measured)
+    scores = training.fit(TreeSettings(trees=1, max_depth=5)).score(bundle).toPandas()
+    assert pairwise_auc(scores.churn, scores.churn_probability) == 1
+    entries = training.vectors.agg(F.sum(F.size("features"))).first()[0]
+    assert len(sent) == 5
+    assert training.vocabulary.width > 300_000 and max(sent) <= entries
+
+
+@pytest.mark.parametrize("size", [50, 10**12])
+def test_cells_add_up_alike_in_a_dense_array_and_by_name(size):
+    given = [([7, 3, 7], [1, 2, 3]), ([3, 49], [-2, 5])]
+    entries = [(np.array(cells), np.array([values])) for cells, values in given]
+    np.testing.assert_equal(histograms._by_cell(entries, size), ([7, 49], [[4, 5]]))
+
+
 def test_losing_all_cached_data_before_every_pass_changes_nothing(
     spark, vectors, fitted, monkeypatch
 ):
