@@ -1,8 +1,10 @@
 """Settings of the boosted trees, and the grid that tuning draws them from."""
 
+import json
 import math
 import random
 from collections.abc import Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import Any, Self
 
@@ -71,6 +73,20 @@ class TreeSettings:
         """The settings named in a row of a configuration table."""
         return cls(trees=trees, **{name: config[name] for name in DEFAULT_GRID})
 
+    @classmethod
+    def parse(cls, text: str) -> Self:
+        """Settings written like ``max_depth=3,learning_rate=0.1``."""
+        return cls(**parse_settings(text))
+
+
+def parse_settings(text: str) -> dict[str, Any]:
+    """Comma-separated ``name=value`` pairs; a value that is not JSON is text."""
+    settings = dict(pair.split("=") for pair in text.split(",") if pair)
+    for name, value in settings.items():
+        with suppress(json.JSONDecodeError):
+            settings[name] = json.loads(value)
+    return settings
+
 
 def draw_configs(count: int = CANDIDATES, seed: int = SEED) -> list[dict[str, Any]]:
     """Distinct random points of the default grid, with ``config_id`` counting from 1."""

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from staymark.functions.numbers import or_zero
 from staymark.functions.times import event_date
+from staymark.ml.search import Search
 from staymark.models.boosting import fit_booster
 from staymark.models.churn_model import probability
-from staymark.models.estimators import estimator_held_out_scores
 from staymark.models.folds import FOLDS
 from staymark.models.growth import Fit
 from staymark.models.linear import fit_logistic
@@ -58,8 +58,8 @@ def random_forest_challenger(
 ) -> DataFrame:
     """Cross-validate a random forest on the sweep's folds, for a row to hold against its winner."""
     training = TrainingSet.of(read_training_bundle(spark, data_dir), folds)
-    forest = RandomForestClassifier(weightCol="weight", seed=SEED)
-    curve = precision_curve(estimator_held_out_scores(training, forest))
+    search = Search(training, {1: RandomForestClassifier(seed=SEED)})
+    curve = precision_curve(search.held_out_scores())
     return best_cutoffs(curve, [min_recall]).select(*CUTOFF_SUMMARY)
 
 

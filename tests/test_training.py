@@ -275,6 +275,17 @@ def test_the_stages_feed_each_other_through_their_folders(spark, tiny_dir, tmp_p
     assert_same_rows(exported, listed.itertuples(index=False))
 
 
+def test_a_callers_grid_is_searched_and_its_winner_refitted(spark, tiny_dir, tmp_path):
+    grid = [TreeSettings(max_depth=1, trees=2, learning_rate=0.4), TreeSettings(max_depth=2)]
+    training.hyperparameter_search(spark, tiny_dir, tmp_path, folds=2, trees=3, grid=grid)
+    training.train_final_model(spark, tiny_dir, tmp_path, search_dir=tmp_path)
+
+    sweep = tuning.Sweep.load(spark, tmp_path)
+    tried = sweep.leaderboard.select("config_id", "max_depth", "trees", "learning_rate")
+    assert_same_rows(tried.collect(), [(1, 1, 2, 0.4), (2, 2, 3, 0.05)])
+    assert ChurnModel.load(spark, tmp_path).settings == sweep.settings
+
+
 def test_an_extra_label_column_is_an_input_from_search_to_scoring(spark, tmp_path):
     data_dir = tmp_path / "in"
     for side in ("", "test_"):
