@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from staymark.functions.numbers import floor_div
 
 DAY = timedelta(days=1)
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def as_timestamp(value: Column | str) -> Column:
@@ -35,10 +36,15 @@ def whole_days_between(start: Column | str, end: Column | str) -> Column:
 
 def epoch_micros(value: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00."""
-    elapsed = as_timestamp(value) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    elapsed = as_timestamp(value) - F.expr(_EPOCH)
     return (elapsed.cast("decimal(18, 6)") * 1_000_000).cast("long")
 
 
+def from_epoch_micros(micros: Column) -> Column:
+    """The inverse of ``epoch_micros``."""
+    return F.expr(_EPOCH) + F.lit(timedelta(microseconds=1)) * micros
+
+
 def micros_in(length: timedelta) -> int:
     """A length of time in microseconds."""
     return length // timedelta(microseconds=1)

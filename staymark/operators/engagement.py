@@ -4,7 +4,7 @@ Logs are first reduced to one row per member and day. Windows and joins by membe
 most one row per calendar day, however busy the account is.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from staymark.functions.numbers import sum_where
@@ -53,3 +53,23 @@ def activity_around(anchors: DataFrame, anchor_date: str, daily: DataFrame, days
         for period, inside in periods.items()
     ]
     return anchors.join(daily, "member_id", "left").groupBy(*anchors.columns).agg(*counts)
+
+
+def trailing_sum(value: Column, days: int) -> Column:
+    """Over rows per member and ``day_no``: the sum in the so many calendar days up to each.
+
+    The frame is a range of day numbers, so days without a row take up their place in it. All such
+    columns of one ``select`` share one shuffle and one sort.
+    """
+    if days < 1:
+        raise ValueError("a trailing window has at least one day")
+    return F.sum(value).over(_by_day_no().rangeBetween(1 - days, Window.currentRow))
+
+
+def days_since_previous() -> Column:
+    """Over rows per member and ``day_no``: the days since the row before, null for the first."""
+    return (F.col("day_no") - F.lag("day_no").over(_by_day_no())).cast("long")
+
+
+def _by_day_no() -> WindowSpec:
+    return Window.partitionBy("member_id").orderBy("day_no")

@@ -13,7 +13,7 @@ LAPSE = timedelta(hours=336)
 
 
 def spells_of_use(sessions: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """``(member_id, first_ts, last_ts)``: runs of sessions, and ``earlier`` spells, without a lapse.
+    """``(member_id, first_ts, last_ts)``: runs of sessions and ``earlier`` spells with no lapse.
 
     No lapse fits into a day, so sessions are first reduced to each day's first and last.
     """

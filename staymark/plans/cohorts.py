@@ -4,16 +4,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymark.functions.numbers import or_zero
-from staymark.functions.terms import PRIORITY_CONDITIONS, is_priority_code
+from staymark.functions.terms import PRIORITY_CONDITIONS, is_priority_code, visit_topic
 from staymark.functions.text import THEME_WORDS, page_text, themes_in
 from staymark.functions.times import event_date, week_start
 from staymark.operators import activity, engagement
-from staymark.operators.frames import matching_names, small_table, union_all
+from staymark.operators.frames import matching_names, named, small_table, union_all
 from staymark.operators.itemsets import frequent_code_sets
+from staymark.operators.subtotals import Grouping, audience_subtotals
 from staymark.sources.schemas import LOG_TIME_COLUMNS, TRAIN
 from staymark.sources.tables import read_bundle, read_table, untreated
 
 
+def engagement_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report visits, readers and churn by topic, month, signup year and outreach, with subtotals.
+
+    ``rolled_up`` adds 8, 4, 2 and 1 for those dimensions, in that order, that a row totals over.
+    """
+    visits = read_table(spark, data_dir, "web_visits").select(
+        "member_id", *named(topic=visit_topic(), visit_month=F.trunc(event_date(), "month"))
+    )
+    labels = read_table(spark, data_dir, "churn_labels")
+    churn = F.col("churn")
+    cells = audience_subtotals(
+        visits,
+        labels.withColumn("signup_year", F.year("signup_date")),
+        Grouping.cube("topic", "visit_month"),
+        Grouping.cube("signup_year", "outreach"),
+        {"readers": F.lit(True), "labelled_readers": churn.isNotNull(), "churners": churn == 1},
+    )
+    churn_rate = F.try_divide("churners", "labelled_readers")
+    return cells.withColumnRenamed("events", "visits").withColumn("churn_rate", churn_rate)
+
+
 def priority_cohort_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report churn and engagement per combination of priority conditions and outreach."""
     bundle = read_bundle(spark, data_dir, TRAIN)

@@ -1,6 +1,7 @@
 """DuckDB statements of what the jobs in ``cohorts`` return."""
 
 from staymark.functions.text import THEME_WORDS
+from staymark.plans.features_sql import TOPIC
 
 PRIORITY_CLAIMS = "FROM claims WHERE icd_code IN ('E11.9', 'I10', 'Z71.3')"
 
@@ -110,3 +111,16 @@ SELECT codes, len(codes)::INT AS set_size, count(*) AS members, sum(churn)::BIGI
        avg(churn) AS churn_rate
 FROM holders WHERE len(codes) > 0 GROUP BY codes
 """
+
+ENGAGEMENT_CUBE = f"""
+SELECT grouping(topic, visit_month, signup_year, outreach)::INT AS rolled_up,
+       topic, visit_month, signup_year, outreach, count(*) AS visits,
+       count(DISTINCT member_id) AS readers,
+       count(DISTINCT member_id) FILTER (churn IS NOT NULL) AS labelled_readers,
+       count(DISTINCT member_id) FILTER (churn = 1) AS churners,
+       churners / nullif(labelled_readers, 0) AS churn_rate
+FROM (SELECT *, {TOPIC} AS topic, date_trunc('month', event_ts)::DATE AS visit_month,
+             year(signup_date)::INT AS signup_year
+      FROM web_visits LEFT JOIN churn_labels USING (member_id))
+GROUP BY CUBE (topic, visit_month, signup_year, outreach) HAVING visits > 0
+"""
