@@ -65,6 +65,14 @@ SCHEMAS = {
     "csv_lines": _schema(
         drop_id=LongType(), file_name=StringType(), line_no=LongType(), line_text=StringType()
     ),
+    "events": _schema(
+        event_id=LongType(),
+        ts=TimestampNTZType(),
+        user_id=LongType(),
+        event_type=StringType(),
+        value=DoubleType(),
+        props=StringType(),
+    ),
     "member_scores": _schema(member_id=LongType(), score=DoubleType()),
     "sweep_scores": _schema(
         member_id=LongType(),
