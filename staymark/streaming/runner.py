@@ -26,7 +26,7 @@ SETUP_BATCH = -1
 def read_stream(spark: SparkSession, data_dir: str, name: str, whole: bool = False) -> DataFrame:
     """Stream ``<name>.parquet``: a single file, or a folder to which files are added.
 
-    Micro-batches are of bounded size, unless the files that arrived together have to stay ``whole``.
+    Micro-batches are of bounded size, unless files that arrived together have to stay ``whole``.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if not whole:

@@ -6,11 +6,13 @@ slots and never from single visits: even the busiest account has only 48 of them
 The slots' page tallies are filed by day, and a micro-batch reads the days of the changed sessions.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staymark.functions.numbers import floor_div
-from staymark.functions.times import epoch_micros
+from staymark.functions.times import epoch_micros, period_no
 from staymark.operators.frames import prefiltered, restricted, union_all
 from staymark.sources.stored import AppendedTable, StoredTable
 from staymark.sources.workspace import materialize
@@ -79,5 +81,4 @@ def _filed(rows: DataFrame, slot: Column) -> DataFrame:
 
 
 def _slot(time: str) -> Column:
-    micros = epoch_micros(time)
-    return floor_div(micros - F.pmod(micros, F.lit(_IDLE_MICROS)), _IDLE_MICROS)
+    return period_no(epoch_micros(time), timedelta(minutes=IDLE_MINUTES))
