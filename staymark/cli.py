@@ -12,27 +12,32 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import DataFrame
 
 from staymark.plans import (
+    cleaning,
     cohorts,
     diagnostics,
     estimates,
     evaluation,
     explanations,
+    families,
     features,
     ingest,
     insights,
     outreach,
     retraining,
     sweeps,
+    timelines,
     training,
 )
 from staymark.session import build_session, local_settings
 from staymark.sources.tables import MULTI_LINE_SETTING
-from staymark.streaming import deliveries, engagement, members, rescoring
+from staymark.streaming import closing, deliveries, engagement, journeys, members, rescoring
 
 JOB_MODULES = (
     training,
     retraining,
+    families,
     ingest,
+    cleaning,
     features,
     evaluation,
     sweeps,
@@ -41,10 +46,13 @@ JOB_MODULES = (
     insights,
     diagnostics,
     cohorts,
+    timelines,
     estimates,
     deliveries,
+    closing,
     members,
     engagement,
+    journeys,
     rescoring,
 )
 
@@ -57,7 +65,8 @@ OPTION_HELP = {
     "scores_dir": "the output folder of score_members, to use in place of member_scores",
     "vocabulary_dir": "a stored vocabulary, feature table or model, to spare the training logs",
     "patience": "how many trees without a better held-out precision end a fit",
-    "candidates": "how many settings to draw from the default grid",
+    "candidates": "the candidates to try, or how many to draw from the default grid",
+    "grid": "your own settings to try, each like max_depth=3,learning_rate=0.1",
     "min_recall": "the share of all churners that a list has to reach",
     "threshold": "the lowest score that counts as predicted churn",
     "folds": "the number of cross-validation folds",
@@ -130,4 +139,4 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     if get_origin(kind) is Sequence:
         [kind] = get_args(kind)
         option["nargs"] = "+"
-    return {**option, "type": date.fromisoformat if kind is date else kind}
+    return {**option, "type": date.fromisoformat if kind is date else getattr(kind, "parse", kind)}

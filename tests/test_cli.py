@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 from staymark import cli
+from staymark.models.settings import TreeSettings
 
 
 def test_options_follow_the_parameters_of_a_job():
@@ -16,6 +17,8 @@ def test_options_follow_the_parameters_of_a_job():
     assert parse("threshold_transfer --min-recall-pcts 5 25").min_recall_pcts == [5, 25]
     snapshots = parse("weekly_feature_snapshots --snapshot-dates 2025-03-10")
     assert snapshots.snapshot_dates == [date(2025, 3, 10)]
+    grid = parse("staged_retraining_run --grid max_depth=2 gamma=0.5,trees=7").grid
+    assert grid == [TreeSettings(max_depth=2), TreeSettings(gamma=0.5, trees=7)]
 
 
 def test_a_job_runs_and_saves_its_result(spark, tiny_dir, tmp_path):
