@@ -102,3 +102,15 @@ class Adam:
             self._means[name] += 0.1 * (gradient - self._means[name])
             self._squares[name] += 0.01 * (gradient**2 - self._squares[name])
             self._weights[name] -= rate * self._means[name] / (np.sqrt(self._squares[name]) + 1e-4)
+
+
+class RowAdaGrad:
+    """AdaGrad (Duchi et al., 2011) with a step size per row; it changes ``table`` in place."""
+
+    def __init__(self, table: np.ndarray, first_squares: float):
+        self._table, self._squares = table, np.full((len(table), 1), first_squares, table.dtype)
+
+    def step(self, rows: np.ndarray, gradients: np.ndarray, rate: float) -> None:
+        """Move only the given distinct rows against their gradients."""
+        self._squares[rows] += (gradients**2).sum(axis=1, keepdims=True)
+        self._table[rows] -= rate * gradients / np.sqrt(self._squares[rows])

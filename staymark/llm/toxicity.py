@@ -1,12 +1,12 @@
 """Toxicity from a bidirectional gated recurrent network with attention pooling.
 
-A word enters as its own embedding plus those of its character n-grams, so inflected and decorated
-forms are recognised too. A text is read in windows that overlap by half, which puts every word in
-two of them. The network gives each window an amount of evidence, and the text's log-odds are a
-bias plus the evidence of its strongest windows. A toxic passage thus counts the same wherever it
-stands and however much harmless text surrounds it.
+Every word enters as its own embedding plus those of its character n-grams, so inflected and unseen
+forms are recognised too. A text is read in overlapping windows. The network gives each window an
+amount of evidence, and the text's log-odds are a bias plus the evidence of its strongest windows.
+A toxic passage thus counts the same wherever it stands and however much harmless text surrounds it.
 
-Only texts are labelled, so training alternates: find each text's strongest windows, then fit those.
+All weights start at random. Only texts are labelled, so each epoch first scores all windows of the
+sample, and then fits the strongest ones of every text.
 """
 
 from dataclasses import dataclass
@@ -18,37 +18,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymark.llm import arrays, gru
-from staymark.llm.tables import hash_sample, known_labels, staged, texts_of
-from staymark.llm.word_inputs import Hits, choose_inputs, find_inputs, input_words
+from staymark.llm.tables import hash_sample, known_labels, limit_arrow_batches, staged, texts_of
+from staymark.llm.word_inputs import ROW_BITS, Inputs, input_words, row_sums, word_vectors
 from staymark.operators.frames import named, small_table
 
 WINDOW_WORDS = 32
+STRIDE_WORDS = 24
 STRONGEST_WINDOWS = 6
 MAX_TRAINING_ROWS = 6_000
 MAX_TRAINING_BYTES = 12 << 20
 
-_STRIDE = WINDOW_WORDS // 2
-_FEATURES = 8
-_UNITS = 8
-_WINDOWS_AT_ONCE = 1_024
-_PASSES = 3
-_STEPS_PER_PASS = 80
-_TEXTS_PER_STEP = 32
-_LEARNING_RATE = 0.03
+_WINDOWS_AT_ONCE = 256
+# The summed squared gradient that each embedding starts with, which damps its first steps.
+_FIRST_SQUARES = 1e-6
+
+
+@dataclass(frozen=True)
+class Training:
+    """The network's size, and how it is fitted.
+
+    Attributes:
+        features: The length of an embedding.
+        units: The recurrent units in each direction.
+        epochs: How often every text of the sample is learned from.
+        steps_per_epoch: Into how many batches an epoch is cut.
+        rate: Adam's highest learning rate for the network, which the first epochs build up to.
+        embedding_rate: AdaGrad's learning rate for the embeddings.
+        word_dropout: The share of words that a batch hides.
+        seed: The seed of the first weights, the batches and the dropout.
+    """
+
+    features: int = 16
+    units: int = 24
+    epochs: int = 5
+    steps_per_epoch: int = 80
+    rate: float = 0.01
+    embedding_rate: float = 0.5
+    word_dropout: float = 0.1
+    seed: int = 0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The inputs' hashes, and the weights: the network's, ``embeddings`` and ``text_bias``."""
+    """The hashed embeddings, and the network's weights together with ``text_bias``."""
 
-    input_hashes: np.ndarray
+    embeddings: np.ndarray
     weights: gru.Weights
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The chance that each whole text is toxic."""
-        words = input_words(texts)
-        hits = find_inputs(words.vocabulary, self.input_hashes)
-        _, evidence = _strongest(self.weights, words, hits)
+        _, evidence = _strongest(self, input_words(texts))
         log_odds = evidence.sum(axis=1, dtype=float) + self.weights["text_bias"]
         return np.exp(-np.logaddexp(0, -log_odds))
 
@@ -58,7 +77,7 @@ def fit_toxicity(
     labels: DataFrame,
     max_rows: int = MAX_TRAINING_ROWS,
     max_bytes: int = MAX_TRAINING_BYTES,
-    seed: int = 0,
+    training: Training = Training(),
 ) -> ToxicityModel:
     """Train on a sample of the texts that ``labels (doc_id, toxic)`` marks 1 or 0.
 
@@ -68,7 +87,7 @@ def fit_toxicity(
     every text the smoothed share of toxic labels.
     """
     texts, targets, log_odds_shift = _balanced_sample(docs, labels, max_rows, max_bytes)
-    model = train(texts, targets, seed)
+    model = train(texts, targets, training)
     model.weights["text_bias"] += log_odds_shift
     return model
 
@@ -76,7 +95,7 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``, from 0 to 1, judged on every window of ``text`` and on nothing else.
 
-    A null or empty text scores like one of unknown words. Every row keeps its place and columns,
+    A null or empty text scores as one blank window. Every row keeps its place and columns,
     repeated rows score alike, and an empty table stays empty.
     """
 
@@ -84,62 +103,58 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def toxicity(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([model.scores(some) for some in arrays.text_slices(texts)]))
 
+    limit_arrow_batches(docs.sparkSession)
     return docs.withColumn("toxicity", toxicity("text"))
 
 
-def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ToxicityModel:
+def train(texts: pa.Array, labels: np.ndarray, training: Training = Training()) -> ToxicityModel:
     """Fit the network to texts that are labelled 0 or 1, by backpropagation through time."""
-    random, words = np.random.default_rng(seed), input_words(texts)
-    input_hashes, log_ratios = choose_inputs(words, labels)
-    weights = gru.initial_weights(_FEATURES, _UNITS, random)
-    embeddings = random.normal(0, 0.01, (len(input_hashes), _FEATURES))
-    embeddings[:, 0] = log_ratios / 4
-    weights.update(embeddings=embeddings.astype(np.float32), text_bias=np.full(1, -2, np.float32))
+    random, words = np.random.default_rng(training.seed), input_words(texts)
+    embeddings = random.normal(0, 0.01, (2**ROW_BITS, training.features)).astype(np.float32)
+    weights = gru.initial_weights(training.features, training.units, random)
+    prior = np.log((labels.sum() + 0.1) / ((1 - labels).sum() + 0.9))
+    model = ToxicityModel(embeddings, weights | {"text_bias": np.full(1, prior, np.float32)})
     if len(set(labels)) < 2:
         weights["output_bias"][:] = -np.inf
-        weights["text_bias"][:] = np.log((labels.sum() + 0.1) / ((1 - labels).sum() + 0.9))
-        return ToxicityModel(input_hashes, weights)
-
-    # One unit starts out attending to telling inputs, so the first choice of windows makes sense.
-    weights["input"][0, 2 * _UNITS, 0], weights["attention"][0], weights["output"][0] = 1, 3, 3
-    hits, optimiser = find_inputs(words.vocabulary, input_hashes), gru.Adam(weights)
-    rates = np.linspace(_LEARNING_RATE, _LEARNING_RATE / 10, _PASSES * _STEPS_PER_PASS)
-    for rates_of_pass in rates.reshape(_PASSES, -1).tolist():
-        chosen, _ = _strongest(weights, words, hits)
-        for rate in rates_of_pass:
-            batch = random.integers(len(labels), size=_TEXTS_PER_STEP)
+        return model
+
+    # The biases start where the first scores are near the share of toxic texts.
+    weights["output_bias"][:] = -2
+    model.weights["text_bias"] -= STRONGEST_WINDOWS * np.logaddexp(0, weights["output_bias"])
+    network, table = gru.Adam(model.weights), gru.RowAdaGrad(embeddings, _FIRST_SQUARES)
+    steps = min(training.steps_per_epoch, len(labels))
+    for epoch in range(training.epochs):
+        chosen, _ = _strongest(model, words)
+        for step, batch in enumerate(np.array_split(random.permutation(len(labels)), steps)):
             codes = _window_codes(words, np.repeat(batch, STRONGEST_WINDOWS), chosen[batch].ravel())
-            gradients = _gradients(weights, hits, codes, chosen[batch] >= 0, labels[batch])
-            optimiser.step(gradients, rate)
-    return ToxicityModel(input_hashes, weights)
+            codes[random.random(codes.shape) < training.word_dropout] = len(words.vocabulary)
+            of_network, of_rows = _gradients(model, words, codes, chosen[batch] >= 0, labels[batch])
+            # A network that moves before the embeddings mean anything learns to ignore them.
+            warm_up, left = min((epoch + step / steps) / 2, 1) ** 2, 1 - epoch / training.epochs
+            network.step(of_network, training.rate * warm_up * left)
+            table.step(*of_rows, training.embedding_rate * left)
+    return model
 
 
 def _window_codes(words: arrays.Words, texts: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    """The word codes of the given windows, by time; window 0 lies half before its text."""
-    places = words.offsets[texts] + (windows - 1) * _STRIDE + np.arange(WINDOW_WORDS)[:, None]
-    inside = (places >= words.offsets[texts]) & (places < words.offsets[texts + 1])
+    """The word codes of the given windows, by time; the code after the last word's is padding."""
+    places = words.offsets[texts] + windows * STRIDE_WORDS + np.arange(WINDOW_WORDS)[:, None]
+    inside = (windows >= 0) & (places < words.offsets[texts + 1])
     codes = np.full(places.shape, len(words.vocabulary))
     codes[inside] = words.codes[places[inside]]
     return codes
 
 
-def _row_sums(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
-    """Add up the vectors ``values`` into the given ``rows`` of a matrix with ``count`` rows."""
-    sums = [np.bincount(rows, feature, count) for feature in values.T]
-    return np.stack(sums, axis=1, dtype=np.float32)
-
-
-def _strongest(weights: gru.Weights, words: arrays.Words, hits: Hits) -> tuple[np.ndarray, ...]:
+def _strongest(model: ToxicityModel, words: arrays.Words) -> tuple[np.ndarray, np.ndarray]:
     """Score every window; give each text's strongest ones, padded by -1, and their evidence."""
-    parts = weights["embeddings"][hits.inputs] * hits.shares[:, None]
-    vectors = _row_sums(arrays.owners_of(np.diff(hits.offsets)), parts, len(hits.offsets) - 1)
-    counts = -(-words.counts // _STRIDE) + 1
+    vectors = word_vectors(words.vocabulary, model.embeddings)
+    counts = np.maximum(-((WINDOW_WORDS - words.counts) // STRIDE_WORDS), 0) + 1
     texts, windows = arrays.owners_of(counts), arrays.ranges(0, counts)
     evidence = np.empty(len(texts), np.float32)
     for first in range(0, len(texts), _WINDOWS_AT_ONCE):
         part = slice(first, first + _WINDOWS_AT_ONCE)
         inputs = vectors.take(_window_codes(words, texts[part], windows[part]), axis=0)
-        evidence[part] = np.logaddexp(0, gru.forward(weights, inputs)[0])
+        evidence[part] = np.logaddexp(0, gru.forward(model.weights, inputs)[0])
 
     ranked, is_top = np.lexsort((-evidence, texts)), windows < STRONGEST_WINDOWS
     cells, shape = (texts[is_top], windows[is_top]), (len(counts), STRONGEST_WINDOWS)
@@ -149,22 +164,25 @@ def _strongest(weights: gru.Weights, words: arrays.Words, hits: Hits) -> tuple[n
 
 
 def _gradients(
-    weights: gru.Weights, hits: Hits, codes: np.ndarray, exists: np.ndarray, labels: np.ndarray
-) -> gru.Weights:
+    model: ToxicityModel,
+    words: arrays.Words,
+    codes: np.ndarray,
+    exists: np.ndarray,
+    labels: np.ndarray,
+) -> tuple[gru.Weights, tuple[np.ndarray, np.ndarray]]:
     """The gradients of the texts' mean logistic loss, given the windows of each that ``exists``."""
-    counts = hits.offsets[codes.ravel() + 1] - hits.offsets[codes.ravel()]
-    cells, entries = arrays.owners_of(counts), arrays.ranges(hits.offsets[codes.ravel()], counts)
-    used, shares = hits.inputs[entries], hits.shares[entries, None]
-    inputs = _row_sums(cells, weights["embeddings"][used] * shares, codes.size)
-    outputs, backward = gru.forward(weights, inputs.reshape(*codes.shape, _FEATURES))
+    used, places = np.unique(np.append(codes, len(words.vocabulary)), return_inverse=True)
+    vocabulary, places = words.vocabulary.take(used[:-1]), places[:-1]
+    inputs = word_vectors(vocabulary, model.embeddings).take(places.reshape(codes.shape), axis=0)
+    outputs, backward = gru.forward(model.weights, inputs)
 
     outputs = outputs.reshape(exists.shape)
-    log_odds = (np.logaddexp(0, outputs) * exists).sum(axis=1) + weights["text_bias"]
+    log_odds = (np.logaddexp(0, outputs) * exists).sum(axis=1) + model.weights["text_bias"]
     errors = ((arrays.sigmoid(log_odds) - labels) / len(labels)).astype(np.float32)
     gradients, d_inputs = backward((errors[:, None] * exists * arrays.sigmoid(outputs)).ravel())
-    d_parts = d_inputs.reshape(-1, _FEATURES)[cells] * shares
-    d_embeddings = _row_sums(used, d_parts, len(weights["embeddings"]))
-    return gradients | {"embeddings": d_embeddings, "text_bias": errors.sum(keepdims=True)}
+    d_vectors = row_sums(places, d_inputs.reshape(len(places), -1), len(used))[:-1]
+    gradients["text_bias"] = errors.sum(keepdims=True)
+    return gradients, Inputs.of(vocabulary).gradients(d_vectors)
 
 
 def _balanced_sample(

@@ -1,7 +1,10 @@
-"""The word and character inputs of a text network: which ones it has, and where they occur."""
+"""The word and character inputs of a text network, as hashed rows of one table of embeddings.
 
-from collections.abc import Iterator
-from typing import NamedTuple
+Every word has a row of its own and one for each of its character n-grams, whether or not training
+ever saw it. So there is no vocabulary to build, and the table's size does not depend on the data.
+"""
+
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -9,21 +12,44 @@ import pyarrow.compute as pc
 
 from staymark.llm import arrays
 
-GRAM_BYTES = range(3, 8)
-_BYTES_AT_ONCE = 200_000
-_COMMON_WORDS = 100
-_MAX_TELLING_INPUTS = 6_000
-# A telling input is this many times as frequent in positive texts, with this G statistic or more.
-_MIN_RATE_RATIO = 5.0
-_MIN_G = 12.0
+ROW_BITS = 18
+GRAM_BYTES = (4, 6)
+
+_BYTES_AT_ONCE = 20_000
+_GRAM_MASKS = np.array([(1 << 8 * size) - 1 for size in GRAM_BYTES], np.uint64)
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-class Hits(NamedTuple):
-    """Which inputs the words of a vocabulary have; a word's vector is their weighted sum."""
+class Inputs(NamedTuple):
+    """Each word's own row, and the rows of its n-grams, which begin at its place in ``offsets``."""
 
+    word_rows: np.ndarray
+    gram_rows: np.ndarray
     offsets: np.ndarray
-    inputs: np.ndarray
-    shares: np.ndarray
+
+    @classmethod
+    def of(cls, words: pa.Array) -> Self:
+        """N-grams start at the space before a word and at each of its UTF-8 bytes."""
+        data, offsets = arrays.flat_bytes(pc.binary_join_element_wise(" ", words, " " * 7, ""))
+        starts = np.diff(offsets) - 7
+        ahead = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=1)
+        grams = ahead[arrays.ranges(offsets[:-1], starts), None] & _GRAM_MASKS
+        offsets = arrays.offsets_of(starts * len(GRAM_BYTES))
+        return cls(_rows(arrays.word_hashes(words)), _rows(grams.ravel()), offsets)
+
+    def vectors(self, embeddings: np.ndarray) -> np.ndarray:
+        """Each word's embedding, plus the scaled sum of those of its n-grams."""
+        sums = np.add.reduceat(embeddings.take(self.gram_rows, axis=0), self.offsets[:-1])
+        return embeddings.take(self.word_rows, axis=0) + sums * self._gram_share()
+
+    def gradients(self, d_vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows in use and their gradients, given those of ``vectors``."""
+        d_grams = np.repeat(d_vectors * self._gram_share(), np.diff(self.offsets), axis=0)
+        rows, places = np.unique(np.append(self.word_rows, self.gram_rows), return_inverse=True)
+        return rows, row_sums(places, np.concatenate([d_vectors, d_grams]), len(rows))
+
+    def _gram_share(self) -> np.ndarray:
+        return np.diff(self.offsets).astype(np.float32)[:, None] ** -0.5
 
 
 def input_words(texts: pa.Array) -> arrays.Words:
@@ -33,79 +59,20 @@ def input_words(texts: pa.Array) -> arrays.Words:
     return arrays.Words(lowered.dictionary, lowered.indices.to_numpy()[words.codes], words.offsets)
 
 
-def choose_inputs(words: arrays.Words, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the inputs worth an embedding, and the log of each one's rate ratio.
-
-    They are the commonest words, as context, and the words and character n-grams that are clearly
-    more frequent in positive texts. Leaving out the rest keeps a network from learning a small
-    sample by heart.
-    """
-    pairs = arrays.sorted_distinct(arrays.owners_of(words.counts) << 32 | words.codes)
-    codes, size = pairs.astype(np.int32), len(words.vocabulary)
-    positive = np.bincount(codes[labels[pairs >> 32] == 1], minlength=size)
-    negative = np.bincount(codes, minlength=size) - positive
-    share = (positive.sum() + 1) / (len(pairs) + 2)
-
-    telling = [(np.empty(0, np.uint64), np.empty(0), np.empty(0))]
-    for kind in (0, *GRAM_BYTES):
-        counts = [
-            _summed(pa.table({"hash": hashes, "a": positive[owners], "b": negative[owners]}))
-            for _, owners, hashes in _hashed_inputs(words.vocabulary, [kind])
-        ]
-        if counts:
-            hashes, a, b = (column.to_numpy() for column in _summed(pa.concat_tables(counts)))
-            ratio = (a + share) / (b + 1 - share) * (1 - share) / share
-            g = 2 * (_weighted_log(a, (a + b) * share) + _weighted_log(b, (a + b) * (1 - share)))
-            clear = (ratio >= _MIN_RATE_RATIO) & (g >= _MIN_G)
-            telling.append((hashes[clear], np.log(ratio[clear]), g[clear]))
-    hashes, log_ratios, g = map(np.concatenate, zip(*telling, strict=True))
-    best = np.lexsort((hashes, -g))[:_MAX_TELLING_INPUTS]
-
-    commonest = np.argsort(-(positive + negative), kind="stable")[:_COMMON_WORDS]
-    context = np.setdiff1d(arrays.word_hashes(words.vocabulary.take(commonest)), hashes[best])
-    return np.append(hashes[best], context), np.append(log_ratios[best], np.zeros(len(context)))
-
-
-def find_inputs(vocabulary: pa.Array, input_hashes: np.ndarray) -> Hits:
-    """The inputs of each word, and none for one more word that pads sequences.
-
-    A word's own input counts fully, and its n-grams share one more count between all of them.
-    """
-    lengths = pc.binary_length(vocabulary).to_numpy() + 2
-    gram_counts = sum(np.maximum(lengths - size + 1, 0) for size in GRAM_BYTES)
-    found = [(np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0))]
-    for kind, owners, hashes in _hashed_inputs(vocabulary, [0, *GRAM_BYTES]):
-        inputs = pc.index_in(hashes, pa.array(input_hashes))
-        owners = owners[inputs.is_valid().to_numpy(zero_copy_only=False)]
-        shares = 1 / gram_counts[owners] if kind else np.ones(len(owners))
-        found.append((owners, inputs.drop_null().to_numpy(), shares))
-    owners, inputs, shares = map(np.concatenate, zip(*found, strict=True))
-    order = np.argsort(owners, kind="stable")
-    offsets = arrays.offsets_of(np.bincount(owners, minlength=len(vocabulary) + 1))
-    return Hits(offsets, inputs[order], shares[order].astype(np.float32))
-
-
-def _hashed_inputs(
-    vocabulary: pa.Array, kinds: list[int]
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """``(kind, words, hashes)``: kind 0 is the whole word, and kind n its runs of n UTF-8 bytes."""
-    for part in arrays.portions(pc.binary_length(vocabulary).to_numpy() + 2, _BYTES_AT_ONCE):
-        if 0 in kinds:
-            yield 0, np.arange(part.start, part.stop), arrays.word_hashes(vocabulary[part])
-        between_spaces = pc.binary_join_element_wise("", vocabulary[part], "", " ")
-        data, offsets = arrays.flat_bytes(between_spaces)
-        owners = arrays.owners_of(np.diff(offsets))
-        room = offsets[owners + 1] - np.arange(len(data))
-        ahead = np.ndarray(len(data), "<u8", data.tobytes() + bytes(7), strides=1).copy()
-        for size in filter(None, kinds):
-            fits = room >= size
-            yield size, part.start + owners[fits], ahead[fits] & np.uint64((1 << 8 * size) - 1)
-
-
-def _summed(counts: pa.Table) -> pa.Table:
-    sums = counts.group_by("hash", use_threads=False).aggregate([("a", "sum"), ("b", "sum")])
-    return sums.select(["hash", "a_sum", "b_sum"]).rename_columns(counts.column_names)
-
-
-def _weighted_log(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    return observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-9))
+def word_vectors(words: pa.Array, embeddings: np.ndarray) -> np.ndarray:
+    """The vector of each word, and then one of zeros that pads sequences."""
+    parts = arrays.portions(pc.binary_length(words).to_numpy() + 1, _BYTES_AT_ONCE)
+    vectors = [Inputs.of(words[part]).vectors(embeddings) for part in parts]
+    return np.concatenate([*vectors, np.zeros_like(embeddings[:1])])
+
+
+def row_sums(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    """Add up the vectors ``values`` into the given ``rows`` of a matrix with ``count`` rows."""
+    width = values.shape[1]
+    sums = np.zeros(count * width, values.dtype)
+    np.add.at(sums, (rows[:, None] * width + np.arange(width)).ravel(), values.ravel())
+    return sums.reshape(count, width)
+
+
+def _rows(hashes: np.ndarray) -> np.ndarray:
+    return (hashes * _ODD_MULTIPLIER >> np.uint64(64 - ROW_BITS)).view(np.int64)

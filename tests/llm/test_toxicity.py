@@ -1,6 +1,7 @@
 """The toxicity network: its gradients, held-out accuracy and reach over whole texts."""
 
 import random
+import re
 import zlib
 
 import numpy as np
@@ -8,7 +9,8 @@ import pyarrow as pa
 import pytest
 
 from staymark.llm import gru, jobs
-from staymark.llm.toxicity import fit_toxicity, score_toxicity, train
+from staymark.llm.toxicity import Training, fit_toxicity, score_toxicity, train
+from staymark.llm.word_inputs import Inputs, word_vectors
 from staymark.operators.frames import small_table
 from tests.llm.support import documents, odd_rows, prose
 from tests.support import assert_same_rows, pairwise_auc, read_frame
@@ -47,6 +49,46 @@ def test_backpropagation_equals_finite_differences():
         assert change == pytest.approx((gradient * nudge).sum(), rel=1e-3)
 
 
+def plain_score(model, text):
+    """A text's score from loops over its windows, directions and words."""
+    weights = {name: values.astype(float) for name, values in model.weights.items()}
+
+    def vector(word):
+        [own], grams, _ = Inputs.of(pa.array([word]))
+        return model.embeddings[own] + model.embeddings[grams].sum(axis=0) / len(grams) ** 0.5
+
+    def states(vectors, direction):
+        state = np.zeros(weights["recurrent"].shape[-1])
+        for one in vectors:
+            drive = weights["input"][direction] @ one + weights["bias"][direction, :, 0]
+            drive, echo = np.split(drive, 3), np.split(weights["recurrent"][direction] @ state, 3)
+            update, reset = (1 / (1 + np.exp(-drive[gate] - echo[gate])) for gate in (0, 1))
+            state = (1 - update) * state + update * np.tanh(drive[2] + reset * echo[2])
+            yield state
+
+    vectors, evidence = [vector(word) for word in re.findall(r"\w+", text.lower())], []
+    for start in range(0, max(len(vectors) - 8, 1), 24):
+        window = [*vectors[start:], *np.zeros_like(model.embeddings[:32])][:32]
+        hidden = np.hstack([[*states(window, 0)], [*states(window[::-1], 1)][::-1]])
+        pooled = np.average(hidden, axis=0, weights=np.exp(hidden @ weights["attention"]))
+        evidence.append(np.log1p(np.exp(pooled @ weights["output"] + weights["output_bias"][0])))
+    return 1 / (1 + np.exp(-weights["text_bias"][0] - sum(sorted(evidence)[-6:])))
+
+
+def test_scores_equal_plain_loops(model):
+    texts = [*[prose(no, no) for no in (0, 1, 32, 33, 56, 57, 400)], insulting(3), "a Zaplunk!"]
+    expected = [plain_score(model, text) for text in texts]
+    assert model.scores(pa.array(texts)) == pytest.approx(expected, rel=1e-3)
+
+
+def test_every_word_has_inputs_and_shares_those_of_its_pieces(model):
+    words = ["never", "seen", "x", "東京", "7" * 30_000]
+    *vectors, padding = word_vectors(pa.array(words), model.embeddings)
+    assert len({vector.tobytes() for vector in [*vectors, padding]}) == len(words) + 1
+    first, second = (set(Inputs.of(pa.array([word])).gram_rows) for word in ("zaplunk", "zaplunks"))
+    assert len(first & second) == 5 + 3
+
+
 def test_insults_count_anywhere_in_a_long_text_and_in_any_dress(model):
     filler, passage = prose(0, 30_000), insulting(1, 20)
     shouted = "!! ".join(passage.upper().split())
@@ -59,7 +101,7 @@ def test_insults_count_anywhere_in_a_long_text_and_in_any_dress(model):
 
 def test_odd_rows_are_scored_by_their_text_alone(spark, model):
     docs = documents(spark, odd_rows())
-    scored = score_toxicity(docs, model)
+    scored = score_toxicity(docs.withColumn("toxicity", docs.text), model)
     assert scored.columns == [*docs.columns, "toxicity"]
     rows = scored.collect()
     assert_same_rows([row[:2] for row in rows], odd_rows())
@@ -73,6 +115,13 @@ def test_one_class_gives_every_text_the_same_score():
     assert model.scores(pa.array([None, insulting(1)])) == pytest.approx([0.01, 0.01])
 
 
+def test_an_untrained_network_is_near_chance(large_dir):
+    sample = read_frame(large_dir, "documents").merge(read_frame(large_dir, "labels")).head(1_500)
+    texts = pa.array(sample.text.tolist())
+    untrained = train(texts, sample.toxic.to_numpy(), Training(epochs=0))
+    assert pairwise_auc(sample.toxic, untrained.scores(texts)) == pytest.approx(0.5, abs=0.07)
+
+
 def test_held_out_documents_of_the_sample_are_judged_right(spark, large_dir):
     scores = jobs.toxicity_scores(spark, large_dir).toPandas()
     assert scores.held_out.tolist() == [zlib.crc32(b"%d" % no) % 5 == 0 for no in scores.doc_id]
