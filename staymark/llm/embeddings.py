@@ -1,15 +1,14 @@
 """Near-duplicate vectors by an exact metric range join.
 
 On unit vectors, a cosine of at least ``c`` is a distance of at most ``r = sqrt(2 - 2c)``. Pivots
-partition each label's vectors into cells: a vector's home is its nearest pivot. By the triangle
-inequality, it can only be within ``r`` of a vector of another cell if that cell's pivot is at most
-``2r`` farther from it than its own, and only then is it replicated there. Of two cells, just one
-receives the other's vectors, so every pair is compared once. Cells join independently, and a
-crowded cell is cut into tiles. The choice of pivots affects the cost, never the result.
+drawn from a label's own vectors partition them into cells: a vector's home is its nearest pivot. By
+the triangle inequality, it can only be within ``r`` of a vector of another cell if that cell's
+pivot is at most ``2r`` farther from it than its own, and only then is it replicated there. Of two
+cells, just one receives the other's vectors, so every pair is compared once. Cells join
+independently, and a crowded one is cut into tiles. The pivots affect the cost, never the result.
 """
 
 import math
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -18,13 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymark.llm import arrays, links
-from staymark.llm.tables import hash_sample, staged
+from staymark.llm.tables import staged
 from staymark.llm.tiles import FINDINGS_SCHEMA, tile_findings, tile_sides
 from staymark.operators.frames import named
 
 MIN_COSINE = 0.93
 CELL_ROWS = 2_000
+MIN_PIVOTS = 16
 MAX_PIVOTS = 2_048
+_ROWS_PER_PART = 20_000
 _ROWS_AT_ONCE = 1_024
 # Rounding must never keep a vector out of a cell, so the bounds are loosened by this much.
 _SLACK = 1e-6
@@ -44,26 +45,11 @@ def near_duplicate_vectors(
     links reach, and exactly one row per component is ``kept``, even among repeated rows; null ids
     rank last. Other columns are ignored, and an empty table gives no rows.
 
-    A label gets one pivot per ``cell_rows`` distinct vectors, from a sample of ``max_pivots``.
+    A label gets one pivot per ``cell_rows`` distinct vectors, up to ``max_pivots``, and at least
+    ``MIN_PIVOTS`` or the square root of their number.
     """
-    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
-    usable = F.isnotnull("label") & finite & F.exists("embedding", lambda x: x != 0)
-    space = F.when(usable, F.to_json(F.struct("label", F.size("embedding").alias("length"))))
-    digest = F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 256))
-    rows = vectors.select("embedding", *named(id=F.col("vec_id"), tie=digest, space=space))
-    fingerprint = F.when(F.isnotnull("space"), F.col("tie"))
-    members = links.stage_members(rows.withColumn("fingerprint", fingerprint))
-    points = links.stage_points(members, "space", "embedding")
-
-    comparable = points.where(F.isnotnull("space"))
-    sample = hash_sample(comparable, F.xxhash64("fingerprint"), max_pivots).select("embedding")
-    pivots = sample.toArrow()["embedding"].combine_chunks()
-    pivot_count = F.least(F.ceil(F.count("*") / cell_rows), F.lit(max_pivots)).alias("pivots")
-    spaces = staged(comparable.groupBy("space").agg(pivot_count))
-    radius = math.sqrt(max(2 - 2 * min_cosine, 0))
-    place = partial(_placements, sample=pivots, radius=radius)
-    sized = comparable.join(spaces, "space").select("node", "space", "pivots", "embedding")
-    placed = staged(sized.mapInArrow(place, "node long, space string, cell long, home boolean"))
+    members, points = distinct_vectors(vectors)
+    placed = placements(points, math.sqrt(max(2 - 2 * min_cosine, 0)), cell_rows, max_pivots)
 
     def compare(tile: pa.Table) -> pa.Table:
         units, (low, high) = _unit_rows(tile["embedding"].combine_chunks()), tile_sides(tile)
@@ -77,6 +63,48 @@ def near_duplicate_vectors(
     )
 
 
+def distinct_vectors(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members and points of ``links``; only points of one non-null ``space`` can link."""
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
+    usable = F.isnotnull("label") & finite & F.exists("embedding", lambda x: x != 0)
+    space = F.when(usable, F.to_json(F.struct("label", F.size("embedding").alias("length"))))
+    digest = F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 256))
+    rows = vectors.select("embedding", *named(id=F.col("vec_id"), tie=digest, space=space))
+    fingerprint = F.when(F.isnotnull("space"), F.col("tie"))
+    members = links.stage_members(rows.withColumn("fingerprint", fingerprint))
+    return members, links.stage_points(members, "space", "embedding")
+
+
+def placements(
+    points: DataFrame, radius: float, cell_rows: int = CELL_ROWS, max_pivots: int = MAX_PIVOTS
+) -> DataFrame:
+    """``(node, space, cell, home)`` for each point's own cell and those that it is replicated to.
+
+    A space's points are placed in parts of bounded size, each beside a copy of the space's pivots.
+    """
+    size, draw = F.count("*"), F.xxhash64("fingerprint").alias("draw")
+    wanted = F.greatest(size / cell_rows, F.least(F.sqrt(size), F.lit(MIN_PIVOTS)))
+    counts = named(
+        size=size,
+        pivots=F.least(F.ceil(wanted), F.lit(max_pivots)).cast("int"),
+        parts=F.ceil(size / _ROWS_PER_PART),
+    )
+    spaces = staged(points.dropna(subset="space").groupBy("space").agg(*counts))
+    sized = points.select("node", "space", "embedding", draw).join(spaces, "space")
+
+    # A filter leaves about twice as many as are needed, so that no large space is gathered.
+    share = (2 * F.col("pivots") + 100) / F.col("size")
+    drawn = sized.where(F.col("draw") / 2.0**64 + 0.5 <= share)
+    lowest = F.slice(F.sort_array(F.collect_list(F.struct("draw", "embedding"))), 1, "pivots")
+    pivots = drawn.groupBy("space", "pivots", "parts").agg(lowest["embedding"].alias("vectors"))
+    copies = pivots.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+
+    parts = sized.withColumn("part", F.pmod("draw", "parts")).groupBy("space", "part")
+    together = parts.cogroup(staged(copies).groupBy("space", "part"))
+    schema = "node long, space string, cell long, home boolean"
+    return staged(together.applyInArrow(partial(_place, radius=radius), schema))
+
+
 def cells_of(units: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
     """Each vector's home cell, and a mask of all the cells that it goes to."""
     squares = _squared_distances(units, pivots)
@@ -91,26 +119,20 @@ def cells_of(units: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.n
     return home, (in_reach & receives) | (cells == home[:, None])
 
 
-def _placements(
-    batches: Iterator[pa.RecordBatch], sample: pa.Array, radius: float
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        shapes = np.column_stack([batch["embedding"].value_lengths(), batch["pivots"]])
-        for length, count in np.unique(shapes, axis=0):
-            pivots = _unit_rows(sample[:count], length)
-            alike = batch.filter((shapes == (length, count)).all(axis=1))
-            for start in range(0, len(alike), _ROWS_AT_ONCE):
-                some = alike.slice(start, _ROWS_AT_ONCE)
-                home, goes = cells_of(_unit_rows(some["embedding"]), pivots, radius)
-                rows, cells = np.nonzero(goes)
-                placed = some.select(["node", "space"]).take(rows).append_column("cell", cells)
-                yield placed.append_column("home", cells == home[rows])
+def _place(points: pa.Table, pivots: pa.Table, radius: float) -> pa.Table:
+    units, placed = _unit_rows(pivots["vectors"][0].values), []
+    for some in points.to_batches(_ROWS_AT_ONCE):
+        home, goes = cells_of(_unit_rows(some["embedding"]), units, radius)
+        rows, cells = np.nonzero(goes)
+        visits = some.select(["node", "space"]).take(rows).append_column("cell", cells)
+        placed.append(visits.append_column("home", cells == home[rows]))
+    return pa.Table.from_batches(placed)
 
 
 def _tiles(placed: DataFrame, cell_rows: int) -> DataFrame:
     """Cut each cell into chunks, its own vectors first; a tile pairs one of those with any.
 
-    Labels share their pivots, so a cell may hold only guests. It gets no tile: they meet elsewhere.
+    Of two pivots with one direction, one has only guests. It gets no tile: they meet elsewhere.
     """
     is_home, own, guests = F.col("home"), F.col("own"), F.col("guests")
     sizes = placed.groupBy("space", "cell").agg(
@@ -126,17 +148,12 @@ def _tiles(placed: DataFrame, cell_rows: int) -> DataFrame:
     return visits.withColumns({"low": F.least("chunk", "met"), "high": F.greatest("chunk", "met")})
 
 
-def _unit_rows(vectors: pa.Array, length: int | None = None) -> np.ndarray:
-    """Vectors as rows of norm 1, after cutting or padding them to ``length``."""
-    values, offsets = arrays.flat_lists(vectors)
-    lengths = np.diff(offsets)
-    length = length or lengths[0]
-    used = np.minimum(lengths, length)
-    rows = np.zeros((len(vectors), length))
-    rows[np.arange(length) < used[:, None]] = values[arrays.ranges(offsets[:-1], used)]
+def _unit_rows(vectors: pa.Array) -> np.ndarray:
+    """Vectors of one length as rows of norm 1."""
+    rows = arrays.flat_lists(vectors)[0].astype(float).reshape(len(vectors), -1)
     # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
     rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 0.5)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
 def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
