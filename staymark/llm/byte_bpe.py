@@ -19,12 +19,12 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymark.llm import arrays
+from staymark.llm.splitting import Splitter
 from staymark.llm.tables import shuffle_partitions, staged_in_buckets, texts_of
 
 # The pre-token pattern that the public 50k rank files were trained with.
@@ -134,7 +134,8 @@ def _per_encoded_block(
 ) -> DataFrame:
     """Shuffle and merge the words, and call ``finish`` on each block and its packets of ids."""
     buckets = shuffle_partitions(docs.sparkSession)
-    split = arrays.frugal(_split_blocks, pattern=pattern, block_bytes=block_bytes, buckets=buckets)
+    sizes = {"block_bytes": block_bytes, "buckets": buckets}
+    split = arrays.frugal(_split_blocks, splitter=Splitter(pattern), **sizes)
     blocks = texts_of(docs).mapInArrow(split, _BLOCK_SCHEMA)
     blocks = staged_in_buckets(blocks.withColumn("block", F.monotonically_increasing_id()), "block")
 
@@ -146,10 +147,10 @@ def _per_encoded_block(
 
 
 def _split_blocks(
-    batches: Iterator[pa.RecordBatch], pattern: str, block_bytes: int, buckets: int
+    batches: Iterator[pa.RecordBatch], splitter: Splitter, block_bytes: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
     for block in arrays.text_blocks(batches, block_bytes):
-        words = _pre_tokens(block["text"], pattern)
+        words = _pre_tokens(block["text"], splitter)
         word_buckets = (arrays.word_hashes(words.vocabulary) % np.uint64(buckets)).astype(np.int32)
         by_bucket = words.vocabulary.take(np.argsort(word_buckets, kind="stable"))
         data, offsets = arrays.flat_bytes(by_bucket)
@@ -171,11 +172,11 @@ def _split_blocks(
         )
 
 
-def _pre_tokens(texts: pa.Array, pattern: str) -> arrays.Words:
+def _pre_tokens(texts: pa.Array, splitter: Splitter) -> arrays.Words:
     """The commonest words get the smallest codes, so that the layout compresses well."""
-    find_words, counts, parts = regex.compile(pattern).findall, [], []
+    counts, parts = [], []
     for some in arrays.text_slices(texts, _SPLIT_BYTES):
-        found = [find_words(text or "", concurrent=False) for text in some.to_pylist()]
+        found = splitter(some)
         counts += map(len, found)
         parts.append(pa.array(list(chain.from_iterable(found)), pa.string()))
     words = pa.concat_arrays(parts).dictionary_encode()

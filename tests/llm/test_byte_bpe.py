@@ -27,7 +27,17 @@ def test_odd_rows_encode_like_the_library_and_decode_exactly(spark, block_bytes)
     rows = [*odd_rows(), (9, every_script), *[(no, prose(no)) for no in range(10, 30)]]
     encoded = byte_bpe.encode(documents(spark, rows), RANKS, block_bytes=block_bytes)
     expected = [(no, LIBRARY.encode_ordinary(t or ""), (t or "").encode()) for no, t in rows]
-    assert_same_rows(byte_bpe.decode(encoded, RANKS).collect(), expected)
+    clashing = encoded.withColumn("decoded", encoded.doc_id)
+    assert_same_rows(byte_bpe.decode(clashing, RANKS).collect(), expected)
+
+
+def test_every_code_point_is_split_off_as_the_library_does(spark):
+    points = [point for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    runs = (points[start : start + 256] for start in range(0, len(points), 256))
+    rows = [(run[0], "".join(f"a{chr(point)}'s " for point in run)) for run in runs]
+    encoded = byte_bpe.encode(documents(spark, rows, partitions=8), RANKS).toArrow()
+    found = dict(zip(encoded["doc_id"].to_pylist(), encoded["ids"].to_numpy(), strict=True))
+    assert [no for no, text in rows if found[no].tolist() != LIBRARY.encode_ordinary(text)] == []
 
 
 @settings(max_examples=300, deadline=None, database=None)
