@@ -10,16 +10,17 @@ segment, and intersects them with the offset-adjusted postings of the others, ra
 Words are the runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymark.llm import arrays, postings
+from staymark.llm.raw_files import parquet_rows
 from staymark.llm.sifting import without
 from staymark.llm.tables import doc_key, staged, texts_of
-from staymark.operators.frames import named, union_all
+from staymark.operators.frames import named
 from staymark.operators.running import running_totals
 
 WINDOW_WORDS = 10
@@ -59,18 +60,19 @@ def find_matches(
     without words has none. It occurs exactly, or in proximity: in order, with up to ``slop`` other
     words in between. An item's overlapping occurrences merge into one row ``(segment, doc, doc_id,
     doc_key, item_id, start, end, exact)``, in word positions with the end excluded. Repeated items
-    count once. Items go to the tasks in blocks of ``query_block_bytes``, one index scan for each.
+    count once.
+
+    The windows are stored in the shared folder, in blocks of ``query_block_bytes`` of items. The
+    index is scanned once: a task decodes a segment, and then streams all blocks past it.
     """
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     schema = f"""
         segment long, doc_id long, doc_key string, item_id {id_type},
         doc long, start long, end long, exact boolean
     """
-    searches = (
-        arrays.frugal(_search, items=items, window_words=window_words, slop=slop)
-        for items in _query_blocks(benchmark, query_block_bytes)
-    )
-    return union_all(staged(index.mapInArrow(search, schema)) for search in searches)
+    files = _query_blocks(benchmark, window_words, query_block_bytes).inputFiles()
+    search = arrays.frugal(_search, files=files, window_words=window_words, slop=slop)
+    return staged(index.mapInArrow(search, schema))
 
 
 def contamination(index: DataFrame, matches: DataFrame) -> DataFrame:
@@ -104,32 +106,47 @@ def drop_contaminated(docs: DataFrame, matches: DataFrame) -> DataFrame:
     return without(docs, matches.select("doc_key"), doc_key())
 
 
-def _query_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items, at most ``block_bytes`` and one item at a time; at least one block."""
+def _query_blocks(benchmark: DataFrame, window_words: int, block_bytes: int) -> DataFrame:
+    """A stored row of windows for every ``block_bytes`` of distinct items, or one longer item."""
+
+    def windows(items: pa.Table) -> pa.Table:
+        phrases = postings.windows_of(items["text"].combine_chunks(), window_words)
+        return pa.table(
+            {
+                "item_id": arrays.list_array(items["item_id"].combine_chunks()),
+                "vocabulary": arrays.list_array(phrases.vocabulary),
+                "terms": [arrays.pack_integers(phrases.terms.ravel())],
+                "items": [arrays.pack_integers(phrases.items)],
+            }
+        )
+
     items = benchmark.select("item_id", F.col("text").cast("string")).dropna(subset="text")
     items = items.distinct().withColumn("draw", F.xxhash64("item_id", "text"))
     used = running_totals(items, ["draw"], {"used": F.octet_length("text") + arrays.ROW_BYTES})
-    items = staged(used.select("item_id", "text", F.expr(f"used div {block_bytes} AS block")))
-    for block in range((items.agg(F.max("block")).first()[0] or 0) + 1):
-        yield items.where(F.col("block") == block).toArrow()
+    blocks = used.select("item_id", "text", F.expr(f"used div {block_bytes} AS block"))
+    id_type = benchmark.schema["item_id"].dataType.simpleString()
+    schema = f"item_id array<{id_type}>, vocabulary array<string>, terms binary, items binary"
+    return staged(blocks.groupBy("block").applyInArrow(windows, schema))
 
 
 def _search(
-    batches: Iterator[pa.RecordBatch], items: pa.Table, window_words: int, slop: int
+    batches: Iterator[pa.RecordBatch], files: Sequence[str], window_words: int, slop: int
 ) -> Iterator[pa.RecordBatch]:
-    phrases = None
     for row in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
-        phrases = phrases or postings.windows_of(items["text"].combine_chunks(), window_words)
-        found = postings.Segment(row).search(phrases, slop)
-        yield pa.record_batch(
-            {
-                "segment": pa.repeat(row["segment"][0], len(found["doc"])),
-                "doc_id": row["doc_id"].flatten().take(found["doc"]),
-                "doc_key": row["doc_key"].flatten().take(found["doc"]),
-                "item_id": items["item_id"].combine_chunks().take(found.pop("item")),
-                **found,
-            }
-        )
+        segment = postings.Segment(row)
+        for block in parquet_rows(files):
+            terms, items = (arrays.unpack_integers(block[n][0].as_py()) for n in ("terms", "items"))
+            vocabulary, terms = block["vocabulary"].flatten(), terms.reshape(-1, window_words)
+            found = segment.search(postings.Phrases(vocabulary, terms, items), slop)
+            yield pa.record_batch(
+                {
+                    "segment": pa.repeat(row["segment"][0], len(found["doc"])),
+                    "doc_id": row["doc_id"].flatten().take(found["doc"]),
+                    "doc_key": row["doc_key"].flatten().take(found["doc"]),
+                    "item_id": block["item_id"].flatten().take(found.pop("item")),
+                    **found,
+                }
+            )
 
 
 def _covered(spans: Column) -> Column:

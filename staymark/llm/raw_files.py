@@ -1,11 +1,12 @@
 """Byte access from tasks to files in a folder that all executors share."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 
 
@@ -16,6 +17,13 @@ def read_range(path: str, offset: int, length: int) -> bytes:
         return file.read_at(length, offset)
 
 
+def parquet_rows(uris: Iterable[str]) -> Iterator[pa.RecordBatch]:
+    """The rows of a table's ``inputFiles``, one at a time."""
+    for file_system, name in map(FileSystem.from_uri, uris):
+        with pq.ParquetFile(name, filesystem=file_system, pre_buffer=False) as file:
+            yield from file.iter_batches(1, use_threads=False)
+
+
 @contextmanager
 def new_file(path: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears whole or not at all, so that a task can safely run twice."""

@@ -75,6 +75,24 @@ def test_odd_rows_and_items_in_small_segments_and_blocks(spark):
     assert_same_rows(clean.select("doc_id", "text").collect(), untouched)
 
 
+def test_a_benchmark_of_many_blocks_takes_one_scan_of_the_index(spark):
+    items = [(no, prose(no, 12)) for no in range(60)]
+    index = build_index(documents(spark, items[::2]), segment_bytes=2_000)
+    segments_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            segments_read.add(len(batch))
+            yield batch
+
+    benchmark = documents(spark, items, "item_id long, text string")
+    watched = index.mapInArrow(counted, index.schema)
+    matches = find_matches(watched, benchmark, query_block_bytes=1_000)
+    found = matches.select("doc_id", "item_id").collect()
+    assert_same_rows(found, [(no, no) for no in range(0, 60, 2)])
+    assert segments_read.value == index.count() > 1
+
+
 def test_a_word_put_in_between_makes_a_proximity_match(spark):
     docs = documents(spark, enumerate(["x a b c d y", "a b x c d", "a x b x c d", "b a c d"], 1))
     benchmark = documents(spark, [("q1", "A b, c d")], "item_id string, text string")
