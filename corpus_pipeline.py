@@ -47,7 +47,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Every row stays. A null text stays null, and so does its length.
     """
-    redacted = pii.redact(docs, pii.fit_span_model(made_up_examples(spark)))
+    redacted = pii.redact(docs, pii.fit_span_model(made_up_examples(spark, docs=docs)))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 

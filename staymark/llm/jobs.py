@@ -104,8 +104,8 @@ def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the personal data in every text, and count the spans that the base rules fix."""
-    model = pii.fit_span_model(made_up_examples(spark))
-    found = pii.find_personal_data(read_corpus_table(spark, data_dir), model)
+    docs = read_corpus_table(spark, data_dir)
+    found = pii.find_personal_data(docs, pii.fit_span_model(made_up_examples(spark, docs=docs)))
     base = F.filter("pii", lambda span: span["base"])
 
     def of_kind(spans: Column, kind: str) -> Column:

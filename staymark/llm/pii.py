@@ -8,6 +8,7 @@ expression, so that finding and redacting are a projection of each row, without
 from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import chain
+from statistics import median_high
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
@@ -20,7 +21,6 @@ from staymark.operators.frames import named
 
 PRECISION = 0.99
 _SCORE_BINS = 100
-_LOWEST_THRESHOLD_BIN = 50
 
 
 @dataclass(frozen=True)
@@ -37,8 +37,9 @@ def fit_span_model(
     """Learn from texts whose personal data is listed in ``spans``, an array ``(kind, start, end)``.
 
     The trees see the candidates of three quarters of the texts. On the others, each kind gets the
-    lowest threshold, from 0.5 up, at which the spans that the trees select have ``precision``. A
-    kind that never reaches it, or has no examples, is left to the base rules.
+    threshold with the fewest errors among those at which its spans have ``precision``, and of
+    equally good ones the middle. A kind that never reaches it, or has no examples, is left to the
+    base rules.
     """
     held_out = (F.pmod(F.xxhash64("text"), F.lit(4)) == 0).alias("held_out")
     proposed = examples.select("spans", held_out, F.explode_outer(candidates(F.col("text"))))
@@ -64,10 +65,15 @@ def fit_span_model(
     tallies = bins.agg(*named(proposed=F.count("*"), right=F.sum("label"))).collect()
     thresholds = {}
     for kind in KINDS:
-        for lowest in range(_SCORE_BINS - 1, _LOWEST_THRESHOLD_BIN - 1, -1):
+        merits = {}
+        for lowest in range(1, _SCORE_BINS):
             selected = [row for row in tallies if row.kind == kind and row.bin >= lowest]
-            if selected and sum(row.right - precision * row.proposed for row in selected) >= 0:
-                thresholds[kind] = lowest / _SCORE_BINS
+            right, count = (sum(row[name] for row in selected) for name in ("right", "proposed"))
+            if right >= precision * count > 0:
+                merits[lowest / _SCORE_BINS] = right - (count - right)
+        if merits:
+            best = max(merits.values())
+            thresholds[kind] = median_high(at for at, merit in merits.items() if merit == best)
     return SpanModel(probability_sql, thresholds)
 
 

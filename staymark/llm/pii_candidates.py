@@ -14,13 +14,14 @@ from staymark.operators.frames import named
 
 KINDS = ("email", "ip", "card", "phone", "national_id", "iban", "secret")
 CONTEXT_CHARACTERS = 30
+_COUNTED_CHARACTERS = ("0-9", "A-Z", "a-z", " ", "./:-", "!#$%&*+=?@")
 
 # Words that announce each kind, in English, German, French and Spanish.
 CUES = {
     "email": ("email", "e-mail", "mail", "write to", "contact", "courriel", "correo"),
     "ip": ("ip", "address", "host", "client", "logged in from", "adresse", "servidor"),
     "card": ("card", "visa", "amex", "mastercard", "kreditkarte", "carte", "tarjeta"),
-    "phone": ("phone", "call", "tel", "mobile", "fax", "telefon", "téléphone", "teléfono"),
+    "phone": ("phone", "call", "tel", "ring", "mobile", "fax", "telefon", "téléphone", "teléfono"),
     "national_id": ("ssn", "social security", "tax id", "sozialversicherung", "seguro social"),
     "iban": ("iban", "account", "transfer to", "konto", "compte", "cuenta"),
     "secret": ("password", "passwd", "token", "secret", "api_key", "bearer", "passwort", "clave"),
@@ -116,6 +117,13 @@ def _is_phone(value: Column) -> Column:
 _MAILBOX = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++"
 _SPELLED_AT = r"(?: ?[\[(](?:at|AT)[\])] ?| at | AT )"
 _SPELLED_DOT = r"(?: ?[\[(](?:dot|DOT)[\])] ?| dot | DOT )"
+_SECRET_CUE = f"(?i:{'|'.join(CUES['secret'])})"
+# A cheap look behind comes first, so that the long one is tried only after an = or a colon.
+_AFTER_SECRET_CUE = (
+    rf"""(?:(?<=[=:] ?["']?)(?<={_SECRET_CUE}\w{{0,20}}["']? ?[=:] ?["']?)"""
+    rf"|(?<= )(?<={_SECRET_CUE} |{_SECRET_CUE} is ))"
+)
+_WHOLE_VALUE = r"""(?:(?<=")[^"\n]{6,200}+(?=")|[^\s"'=:][^\s"']{4,}[^\s"'.,;)])"""
 GENERATORS = (
     Generator("email", _MAILBOX + r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@", base=True),
     Generator("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", r"[0-9]\.[0-9]", _is_ip, base=True),
@@ -153,9 +161,10 @@ GENERATORS = (
         overlapping=True,
     ),
     Generator("secret", r"(?<![\w-])(?=[A-Za-z_-]*+[0-9]|[A-Z]{20})[\w-]{8,}+", "[0-9]|[A-Z]{20}"),
+    Generator("secret", _AFTER_SECRET_CUE + _WHOLE_VALUE, _SECRET_CUE),
 )
 # What every text with a candidate contains; most texts are let off after this one search.
-_ANY_HINT = "[0-9@:]|dot|DOT|[A-Z]{20}"
+_ANY_HINT = "[0-9@:=]|dot|DOT|[A-Z]{20}"
 
 
 def candidates(text: Column) -> Column:
@@ -177,7 +186,7 @@ def features(candidate: Column) -> Column:
         *[kind == name for name in KINDS],
         candidate["valid"],
         F.length(value),
-        *[F.length(_only(value, characters)) for characters in ("0-9", "A-Z", "a-z", " ./:-")],
+        *[F.length(_only(value, characters)) for characters in _COUNTED_CHARACTERS],
         value.rlike(r"^\+|[(\[]|::"),
         value.startswith("0"),
         value.rlike(r"[0-9]{3}[ .-][0-9]{2,3}[ .-][0-9]{4}$"),

@@ -1,4 +1,4 @@
-"""Made-up sentences with personal data or a look-alike of it, for when no texts are annotated.
+"""Made-up personal data and look-alikes, planted in passages, for when no texts are annotated.
 
 All values are drawn at random from formats, so none belongs to anybody.
 """
@@ -6,13 +6,23 @@ All values are drawn at random from formats, so none belongs to anybody.
 import string
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staymark.llm.pii_candidates import CUES, KEY_PREFIXES, OTHER_CUES, UNITS, is_card, is_iban
+from staymark.llm.pii_candidates import (
+    CUES,
+    KEY_PREFIXES,
+    OTHER_CUES,
+    UNITS,
+    candidates,
+    is_card,
+    is_iban,
+)
+from staymark.llm.tables import hash_sample, staged
 from staymark.operators.frames import named
 
-EXAMPLES = 6_000
+EXAMPLES = 8_000
+_PASSAGE_CHARACTERS = 200
 
 # What each placeholder of a format stands for; "??" is two check digits.
 _ALPHABETS = {
@@ -22,6 +32,7 @@ _ALPHABETS = {
     "^": string.ascii_uppercase + "234567",
     "&": "0123456789abcdef",
     "*": string.ascii_letters + string.digits,
+    "$": "!#$%&*+/?",
 }
 # Formats that are personal data wherever they stand.
 _PLAIN_FORMATS = {
@@ -31,42 +42,53 @@ _PLAIN_FORMATS = {
     "card": ("4#############??", "5### #### #### ##??", "4###-####-####-##??", "37###########??",
              "34## ###### ###??", "4##########??"),
     "phone": ("+1 (!##) !##-####", "+4# !# #### ####", "+3#!########", "(!##) !##-####",
-              "!##-!##-####", "!##.!##.####", "0! ## ## ## ##", "(0!#) #### ####"),
+              "!##-!##-####", "!##.!##.####", "0! ## ## ## ##", "(0!#) #### ####", "0!# #### ####"),
     "national_id": ("!##-##-####",),
     "iban": ("DE?? #### #### #### #### ##", "ES??####################", "NL?? BANK #### #### ##"),
     "secret": tuple(start + ("^" * 16 if start.isupper() else "*" * 32) for start in KEY_PREFIXES),
 }
 # Formats that are personal data only after a cue.
 _AMBIGUOUS_FORMATS = {
-    "phone": ("!#########", "0!# #######", "!## ### ###", "!##-####", "0!##/######"),
+    "phone": ("!#########", "0!# #######", "!## ### ###", "!##-####", "0!##/######",
+              "!## ### ####"),
     "national_id": ("!########",),
-    "secret": ("&" * 12, "&" * 20, "&" * 32, "&" * 40, "#" + "*" * 23, "~~~~~~###"),
+    "secret": ("&" * 12, "&" * 20, "&" * 32, "&" * 40, "#" + "*" * 23, "~~~~~~###",
+               "^~#~~#~~~$#~~~", "**$**#***", "*" * 13 + "/" + "*" * 6 + "#+" + "*" * 18),
 }
+# Plain words, which are a secret only where a cue assigns them.
+_ASSIGNED_FORMATS = ("~" * 7, "~" * 10, "~" * 19)
 # Formats that look like personal data and are not.
 _LOOK_ALIKES = (
     "20##-0#-1#", "1#.0#.19##", "1#/0#/20##", "19##-20##", "1#:3#:0#", "!# ### ###", "!##.###.###",
     "!#####", "!###.####", "1#.#.!####.!##", "978-#-###-#####-#", "~~~~ at ~~~ dot ~~~~~~",
     "&&&&&&&&-&&&&-4&&&-&&&&-&&&&&&&&&&&&", "XR##^^^^####", "~~~~~-19", "~~~_~~~~#_~~~~~",
-    "INTERNATIONALISATION", "1###########", "!###-##-###-#####",
+    "INTERNATIONALISATION", "1###########", "!###-##-###-#####", "1## ### ####",
 )
-_JOINTS = (" ", ": ", " is ", "=", ' = "', " no. ", " me on ")
+_ASSIGNMENTS = (": ", "=", ' = "')
+_JOINTS = (*_ASSIGNMENTS, " ", " is ", " no. ", " me on ")
 _ENDINGS = (" ", ". ", ", ", "\n", '" ', ") ")
 
 
-def made_up_examples(spark: SparkSession, rows: int = EXAMPLES) -> DataFrame:
-    """``(text, spans)``: one value per sentence, listed in ``spans`` if it is personal data.
+def made_up_examples(
+    spark: SparkSession, rows: int = EXAMPLES, docs: DataFrame | None = None, seed: int = 0
+) -> DataFrame:
+    """``(text, spans)``: one value per text, listed in ``spans`` if it is personal data.
+
+    The values are planted in passages from at most ``rows`` of ``docs``, or else amid filler. What
+    a passage itself holds has no labels, so only those serve in which nothing is proposed.
 
-    Half of the values follow a cue of their kind, and the rest filler or a cue of something else.
+    Half of the values follow a cue of their kind, and the rest no cue or one of something else.
     Card and account numbers also follow other numbers, and one in four of them gets random check
     digits, which makes it a look-alike.
     """
     formats = [
         *[f"{kind}|plain|{form}" for kind, forms in _PLAIN_FORMATS.items() for form in forms],
         *[f"{kind}|cued|{form}" for kind, forms in _AMBIGUOUS_FORMATS.items() for form in forms],
+        *[f"secret|assigned|{form}" for form in _ASSIGNED_FORMATS],
         *[f"|never|{form}" for form in _LOOK_ALIKES],
     ]
     entry, kind = F.split(_pick(formats, "format"), r"\|"), F.col("kind")
-    drawn = spark.range(rows).select(
+    drawn = spark.range(seed * rows, (seed + 1) * rows).select(
         "id", *named(kind=entry[0], rule=entry[1], value=_filled(entry[2]), cue=_draw(4, "cue"))
     )
 
@@ -89,17 +111,44 @@ def made_up_examples(spark: SparkSession, rows: int = EXAMPLES) -> DataFrame:
     in_a_row = (cue == 2) & kind.isin("card", "iban")
     lead = lead.when(in_a_row, _filled(F.lit("!#-!##")))
     unit = F.when(unrelated & (_draw(3, "unit") == 0), F.concat(F.lit(" "), _pick(UNITS, "which")))
-    filler = _filled(F.lit("~~~ ~~~~~ ~~ "))
     joint = F.when(in_a_row, " ").otherwise(_pick(_JOINTS, "joint"))
-    before = F.concat_ws("", filler, F.concat(lead, joint))
-    personal = is_valid(value) & ((rule == "plain") | ((rule == "cued") & (cue < 2)))
+    before = F.concat_ws("", "opening", F.concat(lead, joint))
+    ending = F.when(before.endswith('"'), '" ').otherwise(_pick(_ENDINGS, "ending"))
+    is_cued = (cue < 2) & ((rule == "cued") | ((rule == "assigned") & joint.isin(*_ASSIGNMENTS)))
+    personal = is_valid(value) & ((rule == "plain") | is_cued)
     span = F.struct(kind, *named(start=F.length(before), end=F.length(before) + F.length(value)))
-    return drawn.select(
-        F.concat_ws("", before, value, unit, _pick(_ENDINGS, "ending"), filler).alias("text"),
+    return _with_surroundings(staged(drawn), docs, rows, seed).select(
+        F.concat_ws("", before, value, unit, ending, "closing").alias("text"),
         F.when(personal, F.array(span)).otherwise(F.array()).alias("spans"),
     )
 
 
+def _with_surroundings(drawn: DataFrame, docs: DataFrame | None, rows: int, seed: int) -> DataFrame:
+    """Add the ``opening`` before each value and the ``closing`` after it."""
+    passages = None if docs is None else staged(_passages(docs, rows, seed))
+    if passages is None or not (count := passages.count()):
+        filler = _filled(F.lit("~~~ ~~~~~ ~~ "))
+        return drawn.withColumns({"opening": filler, "closing": filler})
+    return drawn.withColumn("passage", F.col("id") % count + 1).join(passages, "passage")
+
+
+def _passages(docs: DataFrame, rows: int, seed: int) -> DataFrame:
+    """``(passage, opening, closing)``: numbered stretches of texts, cut at a middle space."""
+    draw = F.xxhash64("text", F.lit(seed))
+    start = F.pmod(draw, F.greatest(F.length("text") - _PASSAGE_CHARACTERS, F.lit(1))) + 1
+    stretches = docs.select(*named(draw=draw, text=F.substring("text", start, _PASSAGE_CHARACTERS)))
+    halves = f"(?s)^(.{{0,{_PASSAGE_CHARACTERS // 2}}} )(.*)"
+    sample = staged(hash_sample(stretches, F.col("draw"), rows))
+    is_usable = sample.text.rlike(halves) & (F.size(candidates(sample.text)) == 0)
+    return sample.where(is_usable).select(
+        *named(
+            passage=F.row_number().over(Window.orderBy("draw")),
+            opening=F.regexp_extract("text", halves, 1),
+            closing=F.regexp_extract("text", halves, 2),
+        )
+    )
+
+
 def _draw(choices: int | Column, *purpose: str | Column) -> Column:
     return F.pmod(F.xxhash64("id", *map(F.lit, purpose)), F.lit(choices)).cast("int")
 

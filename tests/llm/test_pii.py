@@ -11,8 +11,9 @@ import pytest
 
 from staymark.llm import jobs
 from staymark.llm.pii import SpanModel, find_personal_data, fit_span_model, redact
-from staymark.llm.pii_candidates import CONTEXT_CHARACTERS, candidates
+from staymark.llm.pii_candidates import CONTEXT_CHARACTERS, KINDS, candidates
 from staymark.llm.pii_examples import made_up_examples
+from staymark.llm.tables import read_corpus_table
 from tests.llm.support import documents, odd_rows
 from tests.support import assert_same_rows, read_rows
 
@@ -48,6 +49,11 @@ def model(spark):
     return fit_span_model(made_up_examples(spark))
 
 
+@pytest.fixture(scope="module")
+def planted_model(spark, sample_dir):
+    return fit_span_model(made_up_examples(spark, docs=read_corpus_table(spark, sample_dir)))
+
+
 def test_base_spans_equal_the_plain_patterns_on_jumbled_texts(spark, model):
     pieces = [
         *["a@b.cd", "10.0.255.1", "256", "0" * 25, "4111 1111 1111 1111", "4111111111111111"],
@@ -87,6 +93,36 @@ def test_the_trees_add_what_the_base_rules_miss_and_spare_look_alikes(spark, mod
     assert redacted == {no: after for no, (_, after) in enumerate(cases)}
 
 
+def test_the_whole_value_after_a_cue_is_redacted(spark, planted_model):
+    changed = {
+        "password=Tr0ub4dor&3xyz": "password=[SECRET]",
+        "aws_secret_access_key = kQ3vXb8TzLmWp/R7YHNDE/cUfJsoGEXAMPLEKEY\n": (
+            "aws_secret_access_key = [SECRET]\n"
+        ),
+        "password: correcthorsebattery.": "password: [SECRET].",
+        'token = "x7!Kq/2b9" is set': 'token = "[SECRET]" is set',
+        "Ring 020 7946 0958": "Ring [PHONE]",
+    }
+    unchanged = ["Scores were 100 200 3000", "The secret ingredient", "That token is invalid."]
+    cases = [*changed.items(), *zip(unchanged, unchanged, strict=True)]
+    docs = documents(spark, [(no, before) for no, (before, _) in enumerate(cases)])
+    redacted = dict(redact(docs, planted_model).select("doc_id", "text").collect())
+    assert redacted == {no: after for no, (_, after) in enumerate(cases)}
+
+
+def test_spans_planted_in_other_texts_are_found_for_every_kind(spark, planted_model, large_dir):
+    fresh = made_up_examples(spark, 4_000, read_corpus_table(spark, large_dir), seed=100)
+    rows = find_personal_data(fresh.withColumn("pii", fresh.text), planted_model).collect()
+    for kind in KINDS:
+        wanted, found = (
+            {(no, *one[:3]) for no, row in enumerate(rows) for one in row[name] if one[0] == kind}
+            for name in ("spans", "pii")
+        )
+        right = len(found & wanted)
+        print(f"{kind}: precision {right / len(found):.3f}, recall {right / len(wanted):.3f}")
+        assert right > 0.95 * max(len(wanted), len(found))
+
+
 def test_a_match_that_fails_its_check_does_not_hide_the_next(spark, model):
     cases = [
         ("2019 4111 1111 1111 1111", "2019 [CARD]"),
@@ -115,7 +151,7 @@ def test_every_group_of_a_run_starts_a_card_candidate_with_its_own_context(spark
 
 
 def test_unseen_examples_are_found_precisely(spark, model):
-    fresh = made_up_examples(spark, 7_000).offset(6_000)
+    fresh = made_up_examples(spark, 1_000, seed=100)
     rows = find_personal_data(fresh, model).collect()
     wanted = {(no, *span) for no, row in enumerate(rows) for span in row.spans}
     found = {(no, *span[:3]) for no, row in enumerate(rows) for span in row.pii}
@@ -125,6 +161,7 @@ def test_unseen_examples_are_found_precisely(spark, model):
 
 def test_odd_rows_and_long_runs_pass_through(spark, model):
     runs = [(20, "1" * 50_000), (21, "a" * 200_000 + " @"), (22, "1 " * 3_000)]
+    runs.append((25, "token: " + "." * 100_000))
     crowded = [(23, "x@y" + ".z" * 30_000), (24, "é a@b.cd " * 3_000)]
     docs = documents(spark, [*odd_rows(), *runs, *crowded])
     redacted = redact(docs, model)
