@@ -1,11 +1,14 @@
 """The pipeline on planted cases, and every job on empty tables."""
 
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
 import corpus_pipeline
 from staymark.llm import byte_bpe, jobs
+from staymark.llm.tables import staged
 from staymark.llm.tokenising import tokenizer_path
-from tests.llm.support import prose, write_corpus
+from tests.llm.support import documents, odd_rows, prose, write_corpus
+from tests.support import assert_same_rows
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
@@ -46,6 +49,31 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert decoded == {**good, 203: redacted, None: planted[None]}
 
 
+def test_every_stage_takes_odd_rows_long_texts_and_extra_columns(spark, tmp_path):
+    rows = [(doc_id, text, None, None, None) for doc_id, text in odd_rows()]
+    columns = "doc_id long, text string, lang string, source string, n_chars long"
+    docs = documents(spark, rows, columns)
+    last_words = " ".join(dict(odd_rows())[-8].split()[-10:])
+    data_dir = write_corpus(spark, tmp_path, labels=[(1, 1, 0)], benchmark=[(1, last_words)])
+    with ThreadPoolExecutor() as pool:
+        *results, tokens = pool.map(
+            lambda stage: staged(stage[1](spark, docs, data_dir)), corpus_pipeline.STAGES
+        )
+
+    kept = [
+        [row for row in odd_rows() if (row[1] or "").strip()],
+        odd_rows()[1:],
+        [row for row in odd_rows() if row[0] != -8],
+        odd_rows(),
+    ]
+    for result, expected in zip(results, kept, strict=True):
+        assert result.dtypes == docs.dtypes
+        assert_same_rows([row[:2] for row in result.collect()], expected)
+        assert {value for row in result.collect() for value in row[5:]} == {"extra"}
+    digests = [(no, hashlib.sha256((text or "").encode()).hexdigest()) for no, text in odd_rows()]
+    assert_same_rows(tokens.select("doc_id", "decoded_sha256").collect(), digests)
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     data_dir = write_corpus(spark, tmp_path)
     all_jobs = [

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +51,32 @@ def test_the_same_text_is_judged_by_its_host_and_path(spark):
     assert corpus_rate < score["sparse.test/a"] < 0.9
 
 
+def test_rates_and_posteriors_equal_a_plain_recomputation(spark):
+    draw = np.random.default_rng(1)
+    pages = pd.DataFrame({"host": draw.integers(6, size=240), "path": draw.integers(3, size=240)})
+    pages["good"] = (draw.random(240) < pages.host / 10 + pages.path / 5).astype(int)
+    rows = [
+        (no, prose(no, 30 + no % 50 + 20 * good), f"https://{host}.test/{path}/page")
+        for no, host, path, good in pages.itertuples()
+    ]
+    labels = small_table(spark, pages.good.items(), LABELS)
+    scores = score_quality(documents(spark, rows, PAGES), labels, site_of_url()).toPandas()
+    scores = scores.sort_values("doc_id", ignore_index=True)
+
+    levels = [pages.groupby(keys).good for keys in (["host"], ["host", "path"])]
+    within = ((pages.good - levels[1].transform("mean")) ** 2).sum() / (240 - levels[1].ngroups)
+    rate, parent_mean, parent_size = pages.good.mean(), pages.good.mean(), 240
+    for level, found in zip(levels, (scores.host_rate, scores.path_rate), strict=True):
+        mean, size = level.transform("mean"), level.transform("size")
+        spread = ((mean - parent_mean) ** 2 - within * (1 / size - 1 / parent_size)).sum()
+        strength = within * (1 - size / parent_size).sum() / spread
+        rate = (mean * size - pages.good + strength * rate) / (size - 1 + strength)
+        np.testing.assert_allclose(found, rate)
+        parent_mean, parent_size = mean, size
+    odds = rate / (1 - rate) * np.exp(scores.evidence)
+    np.testing.assert_allclose(scores.score, odds / (1 + odds))
+
+
 def test_the_strength_of_a_beta_prior_is_recovered(spark):
     draw = np.random.default_rng(0)
     sizes, rates = draw.integers(1, 60, 4_000), draw.beta(14, 6, 4_000)
