@@ -6,7 +6,7 @@
    shares any bucket with, and groups are cut into chunks of bounded size. A point visits the tile
    of its own chunk and each chunk that it meets in a bucket. So a candidate pair is in exactly one
    tile however many bands it shares, and a huge bucket spreads over many tasks with nothing cut.
-4. A tile verifies its texts against each other on their full shingle sets.
+4. Tiles are dealt to tasks by size, and verify their texts on their full shingle sets.
 """
 
 import math
@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from staymark.llm import arrays, links, shingles
 from staymark.llm.sifting import sift
-from staymark.llm.tables import doc_key, packed, staged, texts_of
+from staymark.llm.tables import doc_key, packed, shuffle_partitions, staged, texts_of
 from staymark.llm.tiles import FINDINGS_SCHEMA, tile_findings, tile_sides
 from staymark.operators.frames import named
+from staymark.operators.running import running_totals
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -81,18 +82,19 @@ def jaccard_join(
     points = links.stage_points(members, "size", "bands")
 
     visitors = _meetings(points, chunk_texts).join(points, "node")
-    visitors = staged(visitors.select("node", "copies", "chunk", "met", "senior.tie"))
+    visitors = visitors.select("node", "copies", "chunk", "met", "size", "senior.tie")
+    visitors, tasks = _dealt(visitors)
     wanted, _ = sift(texts.select("tie", "text"), visitors.select("tie"))
     with_text = visitors.hint("merge").join(wanted.dropDuplicates(["tie"]), "tie")
-    visits = with_text.select("node", "copies", "chunk", "text", F.explode("met").alias("met"))
-    tiles = visits.withColumns({"low": F.least("chunk", "met"), "high": F.greatest("chunk", "met")})
+    visits = with_text.select("node", "copies", "chunk", "text", F.inline("tiles"))
 
     def verify(tile: pa.Table) -> pa.Table:
         sides, tile_texts = tile_sides(tile), tile["text"].combine_chunks()
         similarity = shingles.jaccard_matrix(tile_texts, shingle_words, *sides)
         return tile_findings(tile, similarity >= threshold)
 
-    findings = tiles.groupBy("low", "high").applyInArrow(verify, FINDINGS_SCHEMA)
+    by_tile = visits.repartitionById(tasks, "task").groupBy("task", "low", "high")
+    findings = by_tile.applyInArrow(verify, FINDINGS_SCHEMA)
     return links.classes(members, points, findings).select(
         F.col("id").alias("doc_id"), "n_links", "class_id", "kept", F.col("tie").alias("doc_key")
     )
@@ -154,3 +156,23 @@ def _meetings(points: DataFrame, chunk_texts: int) -> DataFrame:
     present = placed.groupBy("bucket").agg(F.sort_array(F.collect_set("chunk")).alias("met"))
     met = F.array_distinct(F.flatten(F.collect_set("met"))).alias("met")
     return placed.join(staged(present), "bucket").groupBy("node", "chunk").agg(met)
+
+
+def _dealt(visitors: DataFrame) -> tuple[DataFrame, int]:
+    """Each visitor with its ``tiles (low, high, task)``, and the number of tasks.
+
+    Hashing could pile several full tiles on one task. Instead the tiles are laid end to end, and
+    that line is cut into equal stretches, of at least half the largest tile.
+    """
+    visits = visitors.withColumn("met", F.explode("met"))
+    tile = {"low": F.least("chunk", "met"), "high": F.greatest("chunk", "met")}
+    visits = staged(visits.withColumns(tile))
+    sizes = staged(visits.groupBy(*tile).agg(F.sum("size").alias("size")))
+    total, largest = (value or 1 for value in sizes.agg(F.sum("size"), F.max("size")).first())
+    stretch = math.ceil(max(total / shuffle_partitions(visitors.sparkSession), largest / 2))
+    laid_out = running_totals(sizes, list(tile), {"end": F.col("size")})
+    dealt = staged(laid_out.selectExpr(*tile, f"int((end - size) div {stretch}) AS task"))
+
+    tiles = F.collect_list(F.struct(*dealt.columns)).alias("tiles")
+    routed = visits.join(dealt, list(tile)).groupBy("node", "copies", "chunk", "tie").agg(tiles)
+    return staged(routed), math.ceil(total / stretch)
