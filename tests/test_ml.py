@@ -42,7 +42,8 @@ def contest(spark, tiny_dir, tmp_path_factory):
         *Candidate.grid("forest", forest, depths.build()),
         Candidate("linear", Pipeline(stages=[scaler, linear])),
     ]
-    families.model_family_run(spark, tiny_dir, folder, candidates=candidates[1:2], folds=2)
+    earlier = Candidate.parse("tree:maxDepth=1")
+    families.model_family_run(spark, tiny_dir, folder, candidates=[earlier], folds=2)
     scores = families.model_family_run(spark, tiny_dir, folder, candidates=candidates, folds=3)
     return scores.toPandas(), folder / "model_families"
 
@@ -114,6 +115,7 @@ def test_a_stored_unit_alone_scores_unlabelled_members(spark, contest, tiny_dir,
     roster = [(*label[:2], None, 0) for label in read_rows(tiny_dir, "test_churn_labels")]
     add_rows(tmp_path, "test_churn_labels", roster)
 
+    assert {path.name for path in folder.glob("models/*/")} == {"boosted", "forest", "linear"}
     unit = shutil.copytree(folder / "models/forest", tmp_path / "elsewhere")
     expected = scores[scores.family == "forest"][["member_id", "churn_probability"]]
     found = training.score_members(spark, tmp_path, model_dir=unit).collect()
