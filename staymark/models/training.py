@@ -23,8 +23,8 @@ from staymark.sources.stored import StoredTable
 from staymark.sources.tables import Bundle
 from staymark.sources.workspace import materialize
 
-# A configuration's id and the fold that its model held out.
-FoldKey = tuple[int, int]
+# A configuration's id and the fold that its model held out, if any.
+FoldKey = tuple[int, int | None]
 
 
 @dataclass(frozen=True)
@@ -78,9 +78,16 @@ def fit_folds(
     seed: int = SEED,
     patience: int = PATIENCE,
     progress: StoredTable | None = None,
+    with_refits: bool = False,
 ) -> dict[FoldKey, Growth]:
-    """Fit every candidate once per fold, on the other folds, stopping early on the held-out one."""
+    """Fit every candidate once per fold, on the other folds, stopping early on the held-out one.
+
+    ``with_refits``, each is also fitted on all members. That is one more fold's work in passes that
+    run anyway, and it spares the winner hundreds of passes of its own.
+    """
     fits = _fold_fits(vectors, candidates, seed, patience)
+    if with_refits:
+        fits |= {(no, None): Fit(settings, seed) for no, settings in sorted(candidates.items())}
     return dict(zip(fits, boost(vectors, list(fits.values()), progress), strict=True))
 
 

@@ -11,6 +11,10 @@ from tests.awkward import awkward_tables
 from tests.support import CLUSTER_LIKE, quiet_session, session_settings, write_tables
 
 
+def pytest_addoption(parser):
+    parser.addoption("--full-size", action="store_true", help="also run whole searches at sf0.1")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     return quiet_session(tmp_path_factory.mktemp("scratch"))

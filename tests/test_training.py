@@ -120,8 +120,10 @@ def test_a_stopped_run_on_awkward_tables_completes_with_drawn_candidates(spark,
         add_rows(tmp_path / "in", name, tables[name])
     with stopped_at_commit("outreach_list"):
         training.churn_outreach_run(spark, tmp_path / "in", tmp_path, trees=3)
+    fitted_in_the_sweep = ChurnModel.load(spark, tmp_path).fingerprint
     members = training.churn_outreach_run(spark, tmp_path / "in", tmp_path, trees=3).toPandas()
 
+    assert ChurnModel.load(spark, tmp_path).fingerprint == fitted_in_the_sweep
     assert len(members.dropna()) == len(tables["test_churn_labels"])
     assert read_outreach_list(spark, tmp_path).count() == members.listed.sum()
     assert read_stored(spark, tmp_path / "tuning/leaderboard").count() == 12
