@@ -7,7 +7,7 @@ The rare texts that hold such a character are split by the tokenizers library in
 
 import sys
 from functools import cache
-from itertools import chain, groupby
+from itertools import groupby, product
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,6 +16,8 @@ from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
 _CHARACTER_CLASSES = (r"\p{L}", r"\p{M}", r"\p{N}", r"\s")
+_PAGE = 0x800
+_SURROGATE_PAGE = 0xD800
 
 
 class Splitter:
@@ -41,10 +43,10 @@ def _library_matches(pattern: str, text: str) -> list[str]:
 @cache
 def _disputed_characters() -> str:
     """A pattern for the characters that the two engines put into different classes."""
-    every = "".join(map(chr, chain(range(0xD800), range(0xE000, sys.maxunicode + 1))))
-    disputed = set()
-    for name in _CHARACTER_CLASSES:
-        found = regex.findall(f"{name}+", every), _library_matches(f"{name}+", every)
+    starts = [start for start in range(0, sys.maxunicode, _PAGE) if start != _SURROGATE_PAGE]
+    pages, disputed = ["".join(map(chr, range(start, start + _PAGE))) for start in starts], set()
+    for name, page in product(_CHARACTER_CLASSES, pages):
+        found = regex.findall(f"{name}+", page), _library_matches(f"{name}+", page)
         disputed |= set("".join(found[0])) ^ set("".join(found[1]))
     numbered = enumerate(sorted(map(ord, disputed)))
     runs = [[point for _, point in run] for _, run in groupby(numbered, lambda p: p[1] - p[0])]
