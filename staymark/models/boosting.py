@@ -6,7 +6,8 @@ chosen splits come back. Fitted one by one, a sweep of 12 settings by 10 folds b
 about 50,000 Spark jobs; sharing the passes, it is about 500.
 
 There is one binned copy of the members for all fits. It holds their running margins and lives in a
-reliable checkpoint, so a lost executor costs one task's work.
+reliable checkpoint, so a lost executor costs one task's work. Only if the members are too few to
+fill the cores are the fits divided too, into lanes that each get a copy of those few.
 """
 
 import logging
@@ -31,6 +32,8 @@ from staymark.sources.workspace import materialize
 # There are always several shards, and up to one per core if each can have this much work.
 MIN_SHARDS = 2
 MIN_MEMBERS_TIMES_FITS_PER_SHARD = 100_000
+# The histograms of fewer members would cost more to shuffle than to compute.
+MIN_MEMBERS_PER_SHARD = 8_192
 # A task works in blocks and emits one histogram per fit however large its shard, so shards are big.
 MAX_MEMBERS_PER_SHARD = 1_000_000
 # About the most non-zero histogram cells that a task holds.
@@ -90,21 +93,25 @@ def shard_count(members: int, fits: int, cores: int) -> int:
 
 
 class _TrainingTable:
-    """The binned members in shards, each with one margin per fit."""
+    """The binned members in shards, each with one margin per fit of its lane."""
 
     def __init__(self, vectors: DataFrame, bins: Bins, members: int, growths: Sequence[Growth]):
         self._bins, self._growths = bins, growths
         cores = vectors.sparkSession.sparkContext.defaultParallelism
-        self._shards = shard_count(members, len(growths), cores)
+        tasks = shard_count(members, len(growths), cores)
+        self._shards = min(tasks, max(MIN_SHARDS, math.ceil(members / MIN_MEMBERS_PER_SHARD)))
+        self._lanes = lanes = tasks // self._shards
         binned = vectors.select(
             "member_id",
             "churn",
             "fold",
             F.xxhash64("member_id").alias("lottery"),
             bins_of("features", bins).alias("bins"),
-        )
-        shards = binned.repartition(self._shards, "member_id")
-        margins = F.lit(np.zeros(len(growths)).tobytes())
+            F.lit(lanes).alias("lanes"),
+        ).withColumn("lane", F.explode(F.lit(list(range(lanes)))))
+        task = F.pmod(F.hash("member_id"), F.lit(self._shards)) * lanes + F.col("lane")
+        shards = binned.repartitionById(self._shards * lanes, task)
+        margins = F.lit(np.zeros(math.ceil(len(growths) / lanes)).tobytes())
         self._rows = materialize(shards.withColumn("margins", margins)).persist()
 
     def run_pass(self) -> None:
@@ -146,7 +153,7 @@ class _TrainingTable:
             spread = spread.repartitionById(fits * groups, task)
             sums, rows_per_fit = spread.mapInArrow(merge, SUMS_SCHEMA), groups
         cells = sum(2**step.level for step in steps.values()) * len(self._bins.feature)
-        tasks = max(self._shards, math.ceil(cells / MAX_HISTOGRAM_CELLS))
+        tasks = max(self._shards * self._lanes, math.ceil(cells / MAX_HISTOGRAM_CELLS))
         return sums.repartitionById(min(fits, tasks), F.col("fit"))
 
     def _task(self, function: Callable, steps: Steps) -> Callable:

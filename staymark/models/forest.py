@@ -53,7 +53,7 @@ class Decisions:
 
     def __init__(self, cells: Cells, splits: Sequence[np.ndarray]):
         self.members = cells.members
-        self._splits = np.unique(np.concatenate([some.ravel() for some in splits]))
+        self._splits = np.unique(np.concatenate([np.empty(0, complex), *map(np.ravel, splits)]))
         features, column = np.unique(self._splits.real.astype(np.intp), return_inverse=True)
         # Features that no split uses share one spare, last column.
         column_of = np.full(max(cells.feature.max(initial=0), features.max(initial=0)) + 2, -1)

@@ -108,7 +108,7 @@ Batches = Iterable[pa.RecordBatch]
 
 
 class Block:
-    """Up to ``BLOCK_ROWS`` binned members, and their way through the trees of the given steps."""
+    """Up to ``BLOCK_ROWS`` binned members, and their way through the trees of their lane."""
 
     def __init__(self, batch: pa.RecordBatch, steps: Steps, bins: Bins):
         self.batch = batch
@@ -116,7 +116,10 @@ class Block:
         self.churn = batch["churn"].to_numpy()
         self.fold = batch["fold"].to_numpy()
         self.lottery = batch["lottery"].to_numpy().view(np.uint64)
-        self.margins = unpack(batch["margins"], np.float64)[0].reshape(batch.num_rows, -1).T.copy()
+        self.stored = unpack(batch["margins"], np.float64)[0].reshape(batch.num_rows, -1).T.copy()
+        lane, lanes = batch["lane"][0].as_py(), batch["lanes"][0].as_py()
+        self.steps = steps = {fit: step for fit, step in steps.items() if fit % lanes == lane}
+        self.margins = {fit: self.stored[fit // lanes] for fit in steps}
         numbers, self.sizes = unpack(batch["bins"], np.int32)
         # The bins that occur here, each entry's place among them, and a last bin for the totals.
         used, self.slot = _renumbered(numbers)
@@ -141,7 +144,7 @@ def sum_gradients(
     parts = (
         (fit, _histograms(block, fit, step), _held_out_counts(block, fit, step))
         for block in _blocks(batches, steps, bins)
-        for fit, step in steps.items()
+        for fit, step in block.steps.items()
     )
     return (_as_batch(totals, "sums") for totals in _added_up(parts, max_cells, in_portions=True))
 
@@ -163,9 +166,9 @@ def choose_splits(
 def store_margins(batches: Batches, steps: Steps, bins: Bins) -> Iterator[pa.RecordBatch]:
     """Add the finished trees to each member's stored margins."""
     for block in _blocks(batches, steps, bins):
-        offsets = np.arange(0, block.margins.size + 1, len(block.margins))
+        offsets = np.arange(0, block.stored.size + 1, len(block.stored))
         column_no = block.batch.schema.get_field_index("margins")
-        yield block.batch.set_column(column_no, "margins", pack(block.margins.T.ravel(), offsets))
+        yield block.batch.set_column(column_no, "margins", pack(block.stored.T.ravel(), offsets))
 
 
 def _histograms(block: Block, fit: int, step: Step) -> np.ndarray:
@@ -193,7 +196,7 @@ def _held_out_counts(block: Block, fit: int, step: Step) -> np.ndarray:
     if step.search is None:
         return np.empty(0, np.int64)
     rows = np.flatnonzero(block.fold == step.held_out)
-    return step.search.count(block.margins[fit, rows], block.member_id[rows], block.churn[rows])
+    return step.search.count(block.margins[fit][rows], block.member_id[rows], block.churn[rows])
 
 
 def _best_splits(sums: np.ndarray, step: Step, bins: Bins) -> np.ndarray:

@@ -131,9 +131,10 @@ def test_leaves_take_exact_newton_steps(vectors):
         np.testing.assert_allclose(forest.value[tree], -0.5 * gradient / (curvature + 1), atol=1e-4)
 
 
-def test_shards_portions_and_merge_levels_change_no_bit(spark, vectors, fitted, monkeypatch):
+def test_shards_lanes_portions_and_merge_levels_change_no_bit(spark, vectors, fitted, monkeypatch):
     for name, value in {
-        "MIN_MEMBERS_TIMES_FITS_PER_SHARD": 1_000,
+        "MIN_MEMBERS_TIMES_FITS_PER_SHARD": 500,
+        "MIN_MEMBERS_PER_SHARD": 200,
         "MERGE_FAN_IN": 2,
         "REPLAYED_TREES": 3,
         "MAX_HISTOGRAM_CELLS": 700,
