@@ -5,10 +5,11 @@
    low, so the windows that are estimated to occur once, which are most, are cleared for good.
 3. A second pass groups the other windows on a 128-bit digest of their words, to find the first
    document of each. A block pre-aggregates its own, so even the commonest passage enters the
-   shuffle only once per block.
+   shuffle only once per block, and very many blocks first meet in teams of bounded size.
 4. The places of the repeated windows return to their blocks, where the words are cut out.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -17,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymark.llm import arrays, count_min
@@ -63,9 +64,8 @@ def remove_repeated_passages(
     sources, total_bytes = blocks.agg(F.count("*"), F.zeroifnull(F.sum("bytes"))).first()
     shape = count_min.Shape.of(depth, int(total_bytes * counters_per_byte) + 1, sources, fan_in)
 
-    earliest = F.min("first_id").over(Window.partitionBy("high", "low"))
-    judged = suspect_windows(blocks, window_words, shape).withColumn("earliest", earliest)
-    repeats = judged.where(F.isnull("first_id") | (F.col("first_id") > F.col("earliest")))
+    suspects = judged_in_teams(suspect_windows(blocks, window_words, shape), sources, fan_in**2)
+    repeats = _judged(suspects).where(F.isnull("first_id"))
     places = repeats.select("source", F.explode("places").alias("place")).groupBy("source")
     by_block = places.agg(F.collect_list("place").alias("places")).groupBy("source")
     cut = partial(_without_repeats, size=window_words)
@@ -110,6 +110,27 @@ def suspect_windows(blocks: DataFrame, size: int, shape: count_min.Shape) -> Dat
     return blocks.groupBy("source").cogroup(full).applyInArrow(suspect, _SUSPECT_SCHEMA)
 
 
+def judged_in_teams(suspects: DataFrame, sources: int, team_size: int) -> DataFrame:
+    """``suspect_windows`` in which about ``team_size`` rows of a window, at most, are still open.
+
+    A window that is not the first within a team of blocks is a sure repeat. Teams are judged in as
+    many levels as it takes, so a passage that is in every block never fills a task.
+    """
+    teams = sources
+    while (teams := math.ceil(teams / team_size)) > 1:
+        suspects = _judged(suspects, F.pmod(F.xxhash64("source", F.lit(teams)), F.lit(teams)))
+    return suspects
+
+
+def _judged(suspects: DataFrame, *team: Column) -> DataFrame:
+    """File the rows of a window, but for those of its first id, with their blocks' sure repeats."""
+    earliest = F.min("first_id").over(Window.partitionBy("high", "low", *team))
+    as_repeat = {"high": F.col("source"), "low": F.col("source"), "first_id": F.lit(None)}
+    is_first = F.col("first_id") == F.col("earliest")
+    filed = {name: F.when(is_first, F.col(name)).otherwise(new) for name, new in as_repeat.items()}
+    return suspects.withColumn("earliest", earliest).withColumns(filed).drop("earliest")
+
+
 def _texts(block: pa.Table | pa.RecordBatch) -> pa.Array:
     offsets = arrays.offsets_of(arrays.unpack_integers(block["sizes"][0].as_py()))
     return arrays.cut_bytes(zstandard.decompress(block["content"][0].as_py()), offsets, pa.string())

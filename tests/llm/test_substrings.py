@@ -92,6 +92,24 @@ def test_merged_sketches_equal_one_dense_sketch_and_miss_no_repeat(spark, fan_in
         assert {at for at, item in enumerate(some) if counts[item] > 1} < set(suspects)
 
 
+def test_a_window_that_every_block_has_is_never_gathered_whole(spark):
+    suspects = spark.range(1, 2_001).selectExpr(
+        "-1L AS high", "-2L AS low", "id AS source", "5000 - id AS first_id", "array(7) AS places"
+    )
+    rows = substrings.judged_in_teams(suspects, sources=2_000, team_size=20).collect()
+    assert sorted((row.source, row.places) for row in rows) == [(no, [7]) for no in range(1, 2_001)]
+    assert max(Counter((row.high, row.low) for row in rows).values()) <= 20
+    assert min(row.first_id for row in rows if row.first_id is not None) == 3_000
+
+
+def test_a_passage_in_every_block_stays_only_in_the_first_document(spark):
+    rows = [(no * 37 % 101, f"{prose(no, 30)} {prose(500, 20)}") for no in range(1, 41)]
+    found = remove_repeated_passages(documents(spark, rows), block_bytes=100, fan_in=2).collect()
+    actual = [(*row[:-1], list(map(tuple, row.removed))) for row in found]
+    assert_same_rows(actual, plain_removal(rows, 13))
+    assert [row.doc_id for row in found if not row.n_removed] == [min(rows)[0]]
+
+
 def test_unique_windows_are_cleared_and_texts_are_never_shuffled(spark, capsys):
     rows = [(no, prose(no, 512)) for no in range(40)]
     blocks = substrings.store_blocks(documents(spark, rows), block_bytes=20_000)
