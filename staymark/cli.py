@@ -87,8 +87,10 @@ def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[...,
     }
 
 
-def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
+def build_parser(
+    modules: Sequence[ModuleType] = JOB_MODULES, as_text: bool = False
+) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job. ``as_text`` leaves the job's own values unconverted."""
     parser = argparse.ArgumentParser("staymark", description="Run a job on Apache Spark.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
     for name, job in jobs(modules).items():
@@ -97,7 +99,10 @@ def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.Argume
         command = commands.add_parser(name, help=summary, description=description)
         command.formatter_class = argparse.RawDescriptionHelpFormatter
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
+            option = _option(parameter)
+            if as_text:
+                option.pop("type", None)
+            command.add_argument(f"--{parameter.name.replace('_', '-')}", **option)
         command.add_argument("--save-to", help="write the result to this new Parquet folder")
         command.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
         command.add_argument(
@@ -110,12 +115,14 @@ def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.Argume
 
 def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run one job, and show the first rows of its result or save all of them."""
-    options = vars(build_parser(modules).parse_args(argv))
-    name, save_to, cores = (options.pop(option) for option in ("job", "save_to", "local"))
+    cores = build_parser(modules, as_text=True).parse_args(argv).local
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("staymark").setLevel(logging.INFO)
     local = local_settings(cores, tempfile.mkdtemp(prefix="staymark-")) if cores else None
     spark = build_session(local)
+    # Some values, such as Spark ML candidates, cannot be built before there is a session.
+    options = vars(build_parser(modules).parse_args(argv))
+    name, save_to, _ = (options.pop(option) for option in ("job", "save_to", "local"))
     if (multi_line := options.pop("multi_line")) is not None:
         spark.conf.set(MULTI_LINE_SETTING, multi_line)
     result = jobs(modules)[name](spark, **options)

@@ -3,7 +3,10 @@
 from datetime import date
 from pathlib import Path
 
+import pytest
+
 from staymark import cli
+from staymark.ml.search import Candidate
 from staymark.models.settings import TreeSettings
 
 
@@ -27,6 +30,20 @@ def test_a_job_runs_and_saves_its_result(spark, tiny_dir, tmp_path):
     assert {row.predicted_churn for row in spark.read.parquet(target).dropna().collect()} == {1}
 
 
+def test_candidates_are_built_only_once_there_is_a_session(monkeypatch):
+    calls = []
+
+    def refuse(text):
+        calls.append(text)
+        raise ValueError(text)
+
+    monkeypatch.setattr(cli, "build_session", lambda settings: calls.append("session"))
+    monkeypatch.setattr(Candidate, "parse", refuse)
+    with pytest.raises(SystemExit):
+        cli.main(["model_family_run", "--data-dir", "data", "--candidates", "forest"])
+    assert calls == ["session", "forest"]
+
+
 def test_the_readme_lists_every_job():
     readme = (Path(__file__).parents[1] / "README.md").read_text()
     assert [name for name in cli.jobs() if f"`{name}`" not in readme] == []
