@@ -3,11 +3,12 @@
 No pairs are formed. Both tables are stacked, and a running aggregate carries the latest right row
 forward to the left rows. It runs within slices of time, so a key with a large share of all rows
 spreads over many tasks. What enters a slice from earlier ones comes from a summary with one row per
-key and slice, which is combined map-side.
+key and slice, which is combined map-side. Looking forward is the same on a mirrored time axis.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
+from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from staymark.functions.times import DAY, epoch_micros, micros_in, period_no
 from staymark.operators.frames import named, quoted, require_distinct_names, union_all
 from staymark.sources.workspace import materialize
 
+Direction = Literal["backward", "forward", "nearest"]
+
 
 def asof_join(
     left: DataFrame,
@@ -27,6 +30,7 @@ def asof_join(
     strict: bool = False,
     tolerance: timedelta | None = None,
     slice_length: timedelta = DAY,
+    direction: Direction = "backward",
 ) -> DataFrame:
     """Every left row once, with the other columns of its latest right row that agrees in ``on``.
 
@@ -34,33 +38,46 @@ def asof_join(
     ``tolerance`` earlier. Times are timestamps, or dates for midnight. Among right rows of one time
     the first wins, by its columns in their order with nulls last. Null keys and times match
     nothing, and a left row without a match gets nulls. ``slice_length`` affects only the cost.
+
+    The ``direction`` "forward" takes the earliest row from the left one's time on instead, and
+    "nearest" the closer of the two, or the earlier one if they are equally far.
     """
+    if direction not in get_args(Direction):
+        raise ValueError(f"{direction!r} is none of {get_args(Direction)}")
     values = right.drop(*on).columns
     require_distinct_names(*left.columns, *values)
     key = F.struct(*on).alias("key")
-    answers = right.dropna(subset=[*on, right_time]).select(key, _match(right_time, values))
-    if left.schema[left_time].dataType == DateType():
-        # Only the last row before each midnight can match, and that is found map-side.
-        day = period_no(-F.col("match.age") - (0 if strict else 1), DAY).alias("day")
-        answers = answers.groupBy("key", day).agg(F.min("match").alias("match")).drop("day")
+    complete, time, match = right.dropna(subset=[*on, right_time]), F.col("time"), F.col("match")
 
-    has_key = ~F.array_contains(F.array(*map(F.isnull, on)), True)
-    time = F.when(has_key, epoch_micros(left_time))
-    questions = left.select(key, *named(row=F.struct("*"), time=time))
-    events = materialize(union_all([questions, answers.withColumn("time", -F.col("match.age"))]))
-    timed = events.dropna(subset="time").withColumn("slice", period_no(F.col("time"), slice_length))
-    answered = union_all([_answered(timed, strict), events.where(F.isnull("time"))])
+    def looking(questions: DataFrame, sign: int) -> DataFrame:
+        """Add the ``match`` behind each question, or for -1 ahead; its age is its distance."""
+        answers = complete.select(key, _match(sign * epoch_micros(right_time), values))
+        if left.schema[left_time].dataType == DateType():
+            # Only the last row before each midnight can match, and that is found map-side.
+            day = period_no(-match["age"] - (0 if strict else 1), DAY).alias("day")
+            answers = answers.groupBy("key", day).agg(F.min(match).alias("match")).drop("day")
+        questions = questions.withColumn("time", sign * time)
+        events = materialize(union_all([questions, answers.withColumn("time", -match["age"])]))
+        timed = events.dropna(subset="time").withColumn("slice", period_no(time, slice_length))
+        answered = union_all([_answered(timed, strict).drop("slice"), events.where(time.isNull())])
+        aged = match.withField("age", time + match["age"])
+        return answered.withColumns({"time": sign * time, "match": aged})
 
-    match = F.col("match")
+    has_key = ~F.array_contains(F.array(*map(F.isnull, on)), True)
+    packed = named(row=F.struct("*"), time=F.when(has_key, epoch_micros(left_time)))
+    answered = looking(left.select(key, *packed), -1 if direction == "forward" else 1)
+    if direction == "nearest":
+        answered = looking(answered.withColumnRenamed("match", "earlier"), -1)
+        match = F.coalesce(F.when(match["age"] < F.col("earlier.age"), match), "earlier", match)
     if tolerance is not None:
-        match = F.when(F.col("time") + match["age"] <= micros_in(tolerance), match)
+        match = F.when(match["age"] <= micros_in(tolerance), match)
     found = [match[f"value_{no}"].alias(name) for no, name in enumerate(values)]
     return answered.select("row.*", *found)
 
 
-def _match(time: str, values: Sequence[str]) -> Column:
+def _match(micros: Column, values: Sequence[str]) -> Column:
     """A right row as a struct that is the smaller, the better the row matches."""
-    fields = [(-epoch_micros(time)).alias("age")]
+    fields = [(-micros).alias("age")]
     for no, name in enumerate(map(quoted, values)):
         fields += [F.isnull(name).alias(f"null_{no}"), F.col(name).alias(f"value_{no}")]
     return F.struct(*fields).alias("match")

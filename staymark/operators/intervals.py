@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymark.functions.numbers import ceil_div
-from staymark.functions.times import as_timestamp, epoch_micros, micros_in
-from staymark.operators.frames import named, quoted_columns, require_distinct_names
+from staymark.functions.times import as_timestamp, epoch_micros, micros_in, period_no
+from staymark.operators.frames import named, quoted_columns, require_distinct_names, union_all
 from staymark.sources.workspace import materialize
 
 # From one level of bins to the next, their length grows by this many doublings.
@@ -24,19 +24,32 @@ def merge_intervals(
     start: str,
     end: str,
     min_gap: timedelta = timedelta.resolution,
+    slice_length: timedelta | None = None,
 ) -> DataFrame:
     """``(*by, start, end)``, after merging a group's intervals that are under ``min_gap`` apart.
 
-    By default those are the ones that overlap or touch. A group is sorted in one task, so reduce
-    the rows of a busy account first, to one a day for instance.
+    By default those are the ones that overlap or touch. Reversed intervals and those with a null
+    bound are left out.
+
+    Groups of bounded size, with one row a day for instance, take a single sort. If a group can be
+    of any size, give a ``slice_length``. Each slice of time is then merged on its own, knowing how
+    far the earlier ones reach, and only its first and last run meet those of other slices.
     """
-    in_order = Window.partitionBy(*by).orderBy(start, end)
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    gap = epoch_micros(start) - epoch_micros(F.max(end).over(earlier))
-    opened = rows.withColumn("_opens", gap >= micros_in(min_gap))
-    numbered = opened.withColumn("_run", F.count_if("_opens").over(in_order))
-    bounds = F.min(start).alias(start), F.max(end).alias(end)
-    return numbered.groupBy(*by, "_run").agg(*bounds).drop("_run")
+    rows = rows.select(*by, start, end).where(F.col(start) <= F.col(end))
+    if slice_length is None:
+        return _runs(rows, by, start, end, min_gap).drop("_run")
+
+    within = [*by, "_slice"]
+    sliced = materialize(rows.withColumn("_slice", period_no(epoch_micros(start), slice_length)))
+    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    ends = sliced.groupBy(within).agg(F.max(end).alias(end))
+    # A carried row has no start, and so comes first in its slice.
+    carried = ends.withColumn(end, F.max(end).over(earlier))
+    runs = _runs(union_all([sliced, carried]), within, start, end, min_gap).dropna(subset=start)
+    is_inner = F.col("_run").between(1, F.max("_run").over(Window.partitionBy(within)) - 1)
+    runs = materialize(runs.withColumn("_is_inner", is_inner))
+    stitched = merge_intervals(runs.where("NOT _is_inner"), by, start, end, min_gap)
+    return stitched.union(runs.where("_is_inner").select(*by, start, end))
 
 
 def interval_join(
@@ -73,6 +86,18 @@ def interval_join(
     return pairs.withColumns({"overlap_start": F.greatest(*starts), "overlap_end": F.least(*ends)})
 
 
+def _runs(
+    rows: DataFrame, by: Sequence[str], start: str, end: str, min_gap: timedelta
+) -> DataFrame:
+    """``(*by, _run, start, end)``: each group's merged intervals, numbered from 0."""
+    in_order = Window.partitionBy(*by).orderBy(start, end)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    gap = epoch_micros(start) - epoch_micros(F.max(end).over(earlier))
+    opened = rows.withColumn("_opens", gap >= micros_in(min_gap))
+    numbered = opened.withColumn("_run", F.count_if("_opens").over(in_order))
+    return numbered.groupBy(*by, "_run").agg(F.min(start).alias(start), F.max(end).alias(end))
+
+
 def _levelled(rows: DataFrame, on: Sequence[str], start: str, end: str) -> DataFrame:
     """``(key, row, start, end, level)``; a level's bins are ``2 ** level`` microseconds long."""
     bounds = named(start=epoch_micros(start), end=epoch_micros(end))

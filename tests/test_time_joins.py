@@ -30,15 +30,19 @@ def as_time(value):
 
 
 @pytest.mark.parametrize(
-    ("kind", "strict", "tolerance", "slice_length"),
+    ("kind", "strict", "tolerance", "slice_length", "way"),
     [
-        ("timestamp_ntz", False, None, timedelta(hours=5)),
-        ("timestamp_ntz", True, timedelta(hours=12), timedelta(days=7)),
-        ("date", False, timedelta(0), timedelta(days=1)),
-        ("date", True, None, timedelta(days=3)),
+        ("timestamp_ntz", False, None, timedelta(hours=5), "backward"),
+        ("timestamp_ntz", True, timedelta(hours=12), timedelta(days=7), "backward"),
+        ("date", False, timedelta(0), timedelta(days=1), "backward"),
+        ("date", True, None, timedelta(days=3), "backward"),
+        ("timestamp_ntz", True, timedelta(hours=12), timedelta(hours=5), "forward"),
+        ("date", False, None, timedelta(days=3), "forward"),
+        ("timestamp_ntz", False, timedelta(hours=12), timedelta(days=1), "nearest"),
+        ("date", True, None, timedelta(days=2), "nearest"),
     ],
 )
-def test_the_asof_join_equals_a_nested_loop(spark, kind, strict, tolerance, slice_length):
+def test_the_asof_join_equals_a_nested_loop(spark, kind, strict, tolerance, slice_length, way):
     draw = random.Random(3)
 
     def key():
@@ -53,18 +57,20 @@ def test_the_asof_join_equals_a_nested_loop(spark, kind, strict, tolerance, slic
         if None in (*row[:3], other[3]) or row[:2] != other[:2]:
             return False
         age = as_time(row[2]) - other[3]
+        age = {"backward": age, "forward": -age, "nearest": abs(age)}[way]
         return age >= strict * TICK and (tolerance is None or age <= tolerance)
 
-    def latest(row):
+    def closest(row):
         found = [other[2:] for other in right if matches(row, other)]
-        return min(found, key=lambda m: (ORIGIN - m[1], m[0] is None, m[0]), default=(None, None))
+        found.sort(key=lambda m: (abs(as_time(row[2]) - m[1]), m[1], m[0] is None, m[0]))
+        return found[0] if found else (None, None)
 
     lefts = small_table(spark, left, f"member long, key string, time {kind}, row int")
     rights = small_table(spark, right, "member int, key string, `a.b` string, match timestamp_ntz")
     on = ["member", "key"]
-    joined = asof_join(lefts, rights, on, "time", "match", strict, tolerance, slice_length)
+    joined = asof_join(lefts, rights, on, "time", "match", strict, tolerance, slice_length, way)
     assert joined.columns == [*lefts.columns, "a.b", "match"]
-    assert_same_rows(joined.collect(), [(*row, *latest(row)) for row in left])
+    assert_same_rows(joined.collect(), [(*row, *closest(row)) for row in left])
 
 
 def test_one_key_with_all_rows_is_spread_over_all_tasks(spark):
@@ -116,6 +122,28 @@ def test_intervals_merge_if_they_touch_or_one_holds_the_other(spark):
     assert sorted((row.a.day, row.b.day) for row in merged.collect()) == [(1, 22), (23, 24)]
 
 
+@pytest.mark.parametrize("slice_length", [None, timedelta(hours=7), timedelta(days=9)])
+def test_merging_in_slices_equals_one_plain_sweep(spark, slice_length):
+    draw, min_gap, expected = random.Random(5), timedelta(hours=2), []
+
+    def interval():
+        start = ORIGIN + timedelta(hours=draw.randrange(2_000))
+        hours = draw.choices([0, 1, 5, 300], [30, 30, 30, 1])[0]
+        return draw.choice([1, 1, 1, None]), start, start + timedelta(hours=hours)
+
+    rows = [interval() for _ in range(400)] * 2
+    for key, start, end in sorted(rows, key=lambda row: (row[0] or 0, row[1])):
+        if expected and expected[-1][0] == key and start - expected[-1][2] < min_gap:
+            expected[-1][2] = max(expected[-1][2], end)
+        else:
+            expected.append([key, start, end])
+
+    rows += [(1, None, ORIGIN), (2, ORIGIN, None), (3, ORIGIN, ORIGIN - TICK)]
+    table = small_table(spark, rows, "key int, a timestamp_ntz, b timestamp_ntz")
+    merged = merge_intervals(table, ["key"], "a", "b", min_gap, slice_length)
+    assert_same_rows(merged.collect(), expected)
+
+
 def test_episodes_and_lapses_by_hand(spark, tmp_path):
     claims = [*[(1, "I10", date(2025, 1, day)) for day in (1, 31)], (1, "", date(2025, 3, 1))]
     times = [datetime(2025, 1, 10), datetime(2025, 1, 24), datetime(2025, 2, 6, 23, 30)]
