@@ -5,15 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymark.functions.terms import visit_topic
+from staymark.functions.terms import is_priority_code, visit_topic
 from staymark.functions.times import event_date, whole_days_between
-from staymark.operators import lapses
+from staymark.operators import lapses, survival
+from staymark.operators.activity import window_end
 from staymark.operators.asof import asof_join
-from staymark.operators.engagement import days_since_previous, trailing_sum
+from staymark.operators.engagement import days_since_previous, engagement_events, trailing_sum
 from staymark.operators.frames import named, union_all
 from staymark.operators.intervals import interval_join, merge_intervals
 from staymark.sources.schemas import LOG_TIME_COLUMNS, TRAIN
-from staymark.sources.tables import read_bundle, read_table
+from staymark.sources.tables import read_bundle, read_table, read_training_bundle
 from staymark.sources.workspace import materialize
 
 _COUNTED_AS = {"app_usage": "sessions", "web_visits": "visits", "claims": "claims"}
@@ -40,6 +41,32 @@ def claim_prior_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select(*claims.columns, "visit_ts", "url", *of_visit, "session_ts")
 
 
+def diagnosis_response_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long members stay silent after a priority diagnosis, to time a follow-up call.
+
+    An untreated member waits from the day of their first claim with a code until their next app
+    session or web visit; if none comes, they are ``censored`` when the logs end. Per code, outcome
+    and number of days, ``silent_share`` estimates who is still waiting afterwards. A code's
+    ``log_rank_z`` is below about -2 if its churners take clearly longer than the others.
+    """
+    bundle = read_training_bundle(spark, data_dir)
+    diagnoses = bundle.claims.dropna().where(is_priority_code()).groupBy("member_id", "icd_code")
+    firsts = diagnoses.agg(F.min("diagnosis_date").alias("first_date"))
+    cases = firsts.join(bundle.churn_labels.select("member_id", "churn"), "member_id")
+    uses = engagement_events(bundle.app_usage, bundle.web_visits).drop("is_app")
+    followed = asof_join(cases, uses, ["member_id"], "first_date", "event_ts", direction="forward")
+
+    last_day = event_date(F.coalesce("event_ts", window_end(bundle)))
+    waits = followed.withColumn("days", F.datediff(last_day, "first_date").cast("long"))
+    groups = ["icd_code", "churn"]
+    table = materialize(survival.life_table(waits, groups, "days", F.isnotnull("event_ts")))
+    comparison = survival.log_rank(table, ["icd_code"], "days", F.col("churn") == 1)
+    curve = survival.survival_curve(table, groups, "days").join(comparison, "icd_code")
+    names = {"at_risk": "waiting", "events": "responded", "survival": "silent_share"}
+    figures = ["at_risk", "events", "censored", "survival", "std_error", "log_rank_z"]
+    return curve.select(*groups, "days", *figures).withColumnsRenamed(names)
+
+
 def care_episode_lapses(spark: SparkSession, data_dir: str, cover_days: int = 30) -> DataFrame:
     """Find when members were silent in the app while under care, and for how many hours.
 

@@ -1,5 +1,6 @@
 """DuckDB statements of what the jobs in ``timelines`` return."""
 
+from staymark.functions.terms import PRIORITY_CONDITIONS
 from staymark.plans.features_sql import TOPIC, whole_days
 
 CLAIM_PRIOR_ACTIVITY = f"""
@@ -14,6 +15,48 @@ FROM claims claim LEFT JOIN LATERAL (
 ) ON true
 """
 
+DIAGNOSIS_RESPONSE_CURVE = f"""
+WITH uses AS (
+    SELECT member_id, event_ts FROM app_usage UNION ALL SELECT member_id, event_ts FROM web_visits
+), cases AS (
+    SELECT member_id, icd_code, churn, min(diagnosis_date) AS first_date
+    FROM claims JOIN churn_labels USING (member_id)
+    WHERE outreach = 0 AND diagnosis_date IS NOT NULL
+      AND icd_code IN {tuple(PRIORITY_CONDITIONS.values())}
+    GROUP BY ALL
+), waits AS (
+    SELECT icd_code, churn, count(event_ts) > 0 AS has_responded,
+           coalesce(min(event_ts), greatest((SELECT max(event_ts) FROM uses),
+                                            (SELECT max(diagnosis_date) FROM claims)))::DATE
+               - first_date AS days
+    FROM cases LEFT JOIN uses ON cases.member_id = uses.member_id AND event_ts >= first_date
+    GROUP BY cases.member_id, icd_code, churn, first_date
+), steps AS (
+    SELECT icd_code, churn, step.days, count(*) AS waiting,
+           count(*) FILTER (waits.days = step.days AND has_responded) AS responded,
+           count(*) FILTER (waits.days = step.days AND NOT has_responded) AS censored
+    FROM (SELECT DISTINCT icd_code, days FROM waits) step JOIN waits USING (icd_code)
+    WHERE waits.days >= step.days
+    GROUP BY icd_code, churn, step.days
+), pooled AS (
+    SELECT icd_code, sum(waiting) AS n, sum(responded) AS d, sum(responded * churn) AS observed,
+           sum(waiting * churn) / sum(waiting) AS p
+    FROM steps GROUP BY icd_code, days
+), comparison AS (
+    SELECT icd_code, sum(observed - d * p)
+               / sqrt(nullif(sum(d * p * (1 - p) * (n - d) / nullif(n - 1, 0)), 0)) AS log_rank_z
+    FROM pooled GROUP BY icd_code
+)
+SELECT steps.*, product(1 - responded / waiting) OVER so_far AS silent_share,
+       nullif(silent_share, 0)
+           * sqrt(sum(responded / nullif(waiting * (waiting - responded), 0)) OVER so_far)
+           AS std_error,
+       log_rank_z
+FROM steps JOIN comparison USING (icd_code)
+WHERE responded + censored > 0
+WINDOW so_far AS (PARTITION BY icd_code, churn ORDER BY days)
+"""
+
 CARE_EPISODE_LAPSES = """
 WITH covered AS (
     SELECT DISTINCT member_id, icd_code, diagnosis_date + unnest(range(30))::INT AS day
