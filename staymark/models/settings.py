@@ -3,8 +3,7 @@
 import json
 import math
 import random
-from collections.abc import Mapping
-from contextlib import suppress
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, Self
 
@@ -82,19 +81,28 @@ class TreeSettings:
 def parse_settings(text: str) -> dict[str, Any]:
     """Comma-separated ``name=value`` pairs; a value that is not JSON is text."""
     settings = dict(pair.split("=") for pair in text.split(",") if pair)
-    for name, value in settings.items():
-        with suppress(json.JSONDecodeError):
-            settings[name] = json.loads(value)
-    return settings
+    return {name: parse_value(value) for name, value in settings.items()}
+
+
+def parse_value(text: str) -> Any:
+    """A JSON value, or else the text itself."""
+    try:
+        return json.loads(text)
+    except json.JSONDecodeError:
+        return text
+
+
+def draw_points(grid: Mapping[Any, Sequence], count: int, seed: int = SEED) -> list[dict]:
+    """Up to ``count`` distinct random combinations of a grid's values, which are never listed."""
+    shape = [len(values) for values in grid.values()]
+    numbers, points = range(math.prod(shape)), []
+    for number in random.Random(seed).sample(numbers, min(count, len(numbers))):
+        choices = zip(grid.items(), np.unravel_index(number, shape), strict=True)
+        points.append({name: values[choice] for (name, values), choice in choices})
+    return points
 
 
 def draw_configs(count: int = CANDIDATES, seed: int = SEED) -> list[dict[str, Any]]:
     """Distinct random points of the default grid, with ``config_id`` counting from 1."""
-    shape = [len(values) for values in DEFAULT_GRID.values()]
-    points = range(math.prod(shape))
-    configs = []
-    for point in random.Random(seed).sample(points, min(count, len(points))):
-        choices = zip(DEFAULT_GRID.items(), np.unravel_index(point, shape), strict=True)
-        chosen = {name: values[choice] for (name, values), choice in choices}
-        configs.append({"config_id": len(configs) + 1, **chosen})
-    return configs
+    points = draw_points(DEFAULT_GRID, count, seed)
+    return [{"config_id": no, **point} for no, point in enumerate(points, start=1)]

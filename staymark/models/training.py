@@ -7,6 +7,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from staymark.models.boosting import boost, fit_booster
 from staymark.models.churn_model import ChurnModel
@@ -50,6 +51,11 @@ class TrainingSet:
         members, vocabulary = learn_features(replace(bundle, churn_labels=labels), label_inputs)
         return cls(materialize(to_vectors(members, vocabulary)), vocabulary)
 
+    def checksum(self) -> int | None:
+        """A hash of all members with their labels, folds and features."""
+        row_hash = F.xxhash64("member_id", "churn", "fold", F.sort_array(F.map_entries("features")))
+        return self.vectors.agg(F.bit_xor(row_hash)).first()[0]
+
     def fit(
         self,
         settings: TreeSettings = TreeSettings(),

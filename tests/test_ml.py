@@ -1,6 +1,7 @@
 """The Spark ML stages inside Spark's own pipelines and tuners, and the search over any of them."""
 
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -8,13 +9,15 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel, classification
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import MaxAbsScaler, VectorAssembler
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit, TrainValidationSplitModel
 
 from staymark import cli
 from staymark.ml import boosted_trees
 from staymark.ml.boosted_trees import BoostedTreesClassifier
+from staymark.ml.evaluation import OutreachEvaluator
 from staymark.ml.search import Candidate, Search
 from staymark.ml.stages import MemberFeatures, OutreachCutoff, pipeline_scores
+from staymark.models import boosting
 from staymark.models.settings import TreeSettings
 from staymark.models.training import TrainingSet
 from staymark.plans import families, sweeps_sql, training
@@ -87,6 +90,72 @@ def test_sparks_tuner_fits_in_shared_passes_on_vectors_that_omit_zeros(spark, mo
     assert model.transform(vectors).where("prediction <> label").isEmpty()
 
 
+def test_sparks_tuner_picks_by_list_precision_and_its_result_reloads(spark, tmp_path):
+    rows = spark.range(200).selectExpr("id", "id % 10 AS x", "int(id * 7 % 13 < x) AS label")
+    vectors = VectorAssembler(inputCols=["x"], outputCol="features").transform(rows)
+    trees = BoostedTreesClassifier(idCol="id", trees=1, max_depth=2)
+    grid = ParamGridBuilder().addGrid(trees.gamma, [1e9, 0.0]).build()
+    evaluator = OutreachEvaluator(idCol="id", minRecall=0.6)
+    tuned = TrainValidationSplit(estimator=trees, estimatorParamMaps=grid, evaluator=evaluator)
+    tuned.setSeed(1).fit(vectors).save(str(tmp_path / "tuned"))
+    reloaded = TrainValidationSplitModel.load(str(tmp_path / "tuned"))
+    assert reloaded.bestModel.getOrDefault("gamma") == 0
+
+    predictions = reloaded.transform(vectors)
+    ranked = sorted(predictions.collect(), key=lambda row: (-row.probability[1], row.id))
+    found = np.cumsum([row.label for row in ranked])
+    precisions = found / np.arange(1, 201)
+    best = precisions[found / found[-1] >= 0.6].max()
+    assert reloaded.getEvaluator().evaluate(predictions) == best < precisions.max()
+
+
+def test_choices_are_drawn_without_repeats_for_any_stage(spark):
+    forests = Candidate.parse("forest:numTrees=7,maxDepth=2|4|8,impurity=gini|entropy")
+
+    def drawn(count, seed):
+        return [candidate.settings for candidate in forests.drawn(count, seed)]
+
+    assert drawn(4, seed=1) == drawn(4, seed=1) != drawn(4, seed=2)
+    assert len(set(drawn(4, seed=1))) == 4
+    assert sorted(drawn(100, seed=1)) == [
+        f"impurity={impurity},maxDepth={depth},numTrees=7"
+        for impurity in ("entropy", "gini")
+        for depth in (2, 4, 8)
+    ]
+    assert [each.settings for each in Candidate.parse("boosted:trees=3").drawn()] == ["trees=3"]
+
+    scaler = MaxAbsScaler()
+    pipeline = Pipeline(stages=[scaler, classification.LogisticRegression()])
+    scaled = Candidate("linear", pipeline, {scaler.outputCol: ["a", "b"]}).drawn()
+    assert {each.estimator.getStages()[0].getOutputCol() for each in scaled} == {"a", "b"}
+
+
+def test_a_rerun_fits_only_what_is_new_or_changed(spark, tmp_path, monkeypatch):
+    labels = [(member, None, int(member % 3 == 0), 0) for member in range(30)]
+    sessions = [(member, None, None) for member in range(0, 30, 6)]
+    data_dir = write_tables(tmp_path / "in", churn_labels=labels, app_usage=sessions)
+    members = TrainingSet.of(read_training_bundle(spark, data_dir), folds=2)
+    table, work = boosting._TrainingTable, []
+    fit, run_pass = Search._fit, table.run_pass
+    monkeypatch.setattr(Search, "_fit", lambda *given: work.append(given[1]) or fit(*given))
+    monkeypatch.setattr(table, "run_pass", lambda self: work.append(0) or run_pass(self))
+    monkeypatch.setattr(boosting, "PASSES_PER_SAVE", 2)
+
+    def search(training_set, *written):
+        work.clear()
+        estimators = {no: Candidate.parse(text).estimator for no, text in enumerate(written, 1)}
+        scores = Search(training_set, estimators, progress_dir=tmp_path).held_out_scores()
+        return scores.where("candidate_id < 3").collect(), sorted(work)
+
+    both = "tree:maxDepth=1", "boosted:trees=3,max_depth=1,min_child_weight=0.1"
+    first, first_work = search(members, *both, "tree:maxDepth=2")
+    again, later_work = search(members, *both, "tree:maxDepth=3")
+    assert (first_work, later_work) == ([0, 0, 0, 1, 1, 3, 3], [0, 3, 3])
+    assert_same_rows(again, first)
+    fewer = replace(members, vectors=members.vectors.where("member_id > 0"))
+    assert search(fewer, both[0])[1] == [1, 1]
+
+
 def test_the_leaderboard_and_the_list_follow_from_the_written_scores(spark, contest, tmp_path):
     scores, folder = contest
     held_out = read_stored(spark, folder / "held_out_scores")
