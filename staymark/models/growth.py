@@ -2,14 +2,13 @@
 
 import hashlib
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 from staymark.models.folds import ClassCounts
 from staymark.models.forest import Booster, Forest, nodes_at
-from staymark.models.histograms import Step
+from staymark.models.histograms import Positions, Step
 from staymark.models.settings import SEED, TreeSettings
 from staymark.models.top_k import Search
 
@@ -29,7 +28,7 @@ class Fit:
         held_out: A fold whose labels never shape the trees.
         patience: Stop after this many boosting rounds without a better held-out precision.
         balanced: Whether churners are weighted to count as much as non-churners.
-        without: The positions of features that it may not use.
+        without: The positions, single or as ranges, of features that it may not use.
         only: If given, the positions of the only features that it may use.
     """
 
@@ -38,8 +37,8 @@ class Fit:
     held_out: int | None = None
     patience: int | None = None
     balanced: bool = True
-    without: Sequence[int] = ()
-    only: Sequence[int] | None = None
+    without: Positions = ()
+    only: Positions | None = None
 
 
 class Growth:

@@ -38,6 +38,9 @@ SPLIT = np.dtype(
     [("feature", "i4"), ("threshold", "f8"), ("gain", "f8"), ("value", "2f8"), ("cover", "2f8")]
 )
 
+# Features by position. Runs keep a set of many features small enough to go out with every pass.
+Positions = Sequence[int | range]
+
 
 class Bins(NamedTuple):
     """Candidate splits, sorted by feature and threshold.
@@ -74,8 +77,8 @@ class Step(NamedTuple):
     intercept: float
     churner_weight: float
     held_out: int | None
-    without: Sequence[int]
-    only: Sequence[int] | None
+    without: Positions
+    only: Positions | None
     level: int
     seed: int
     search: Search | None
@@ -246,8 +249,7 @@ def _best_splits(sums: np.ndarray, step: Step, bins: Bins) -> np.ndarray:
 
 def _drawn_features(step: Step, features: int) -> np.ndarray:
     """Which features the growing tree drew."""
-    numbers = np.arange(features)
-    drawn = (step.only is None or np.isin(numbers, step.only)) & ~np.isin(numbers, step.without)
+    drawn = (step.only is None or _marked(step.only, features)) & ~_marked(step.without, features)
     usable = np.flatnonzero(drawn)
     count = int(np.ceil(step.settings["colsample_bytree"] * len(usable)))
     if count < len(usable):
@@ -255,6 +257,13 @@ def _drawn_features(step: Step, features: int) -> np.ndarray:
     return drawn
 
 
+def _marked(positions: Positions, features: int) -> np.ndarray:
+    marked = np.zeros(features, bool)
+    for run in (some if isinstance(some, range) else range(some, some + 1) for some in positions):
+        marked[run.start : run.stop : run.step] = True
+    return marked
+
+
 def _unit(step: Step) -> float:
     return max(step.churner_weight, 1.0) / UNITS
 

@@ -173,6 +173,11 @@ def test_cells_add_up_alike_in_a_dense_array_and_by_name(size):
     np.testing.assert_equal(histograms._by_cell(entries, size), ([7, 49], [[4, 5]]))
 
 
+def test_features_can_be_named_singly_or_in_runs():
+    marked = histograms._marked([0, range(2, 4), range(5, 5), range(6, 99, 2), 50], features=9)
+    assert np.flatnonzero(marked).tolist() == [0, 2, 3, 6, 8]
+
+
 def test_losing_all_cached_data_before_every_pass_changes_nothing(
     spark, vectors, fitted, monkeypatch
 ):

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from staymark.models import tuning
+from staymark.models import explain, tuning
 from staymark.models.boosting import boost
 from staymark.models.churn_model import ChurnModel
 from staymark.models.growth import Fit
@@ -320,6 +320,23 @@ def test_feature_selection_follows_from_what_it_writes(spark, sample_dir, tmp_pa
     assert standings.roc_auc[4] != standings.roc_auc[width] == standings.roc_auc[128]
 
 
+def test_leading_features_of_a_wide_vocabulary_come_as_a_few_runs(spark, tmp_path):
+    labels = [(member, None, member % 2, 0) for member in range(60)]
+    topics = [(no % 60, no) for no in range(5_000)] + [(no, 2_500) for no in range(1, 60, 2)]
+    visits = [(member, f"https://a.test/{topic}", None, None, None) for member, topic in topics]
+    data_dir = write_tables(tmp_path, web_visits=visits, churn_labels=labels)
+    prepared = TrainingSet.of(read_training_bundle(spark, data_dir))
+    model = prepared.fit(TreeSettings(trees=2, max_depth=2, colsample_bytree=0.5))
+    ranking = explain.importances(model, prepared.vectors).selectExpr("*", "3 AS fold").checkpoint()
+
+    in_order = [row.position for row in ranking.orderBy("rank").collect()]
+    leading = explain.leading_features(ranking, [1, 64, 8_192], len(in_order))
+    assert leading.keys() == {(1, 3), (64, 3), (8_192, 3)}
+    for (count, _), runs in leading.items():
+        assert [position for run in runs for position in run] == sorted(in_order[:count])
+        assert len(runs) < 30
+
+
 def test_policies_rank_everyone_and_agree_on_the_whole_list(spark, tiny_dir, tmp_path):
     effects = insights.outreach_policy_comparison(spark, tiny_dir, tmp_path, trees=2).toPandas()
     assert len(effects) == 300
