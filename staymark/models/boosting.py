@@ -13,18 +13,17 @@ fill the cores are the fits divided too, into lanes that each get a copy of thos
 import logging
 import math
 from collections.abc import Callable, Sequence
-from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymark.models import histograms
 from staymark.models.binning import bins_of, learn_bins
 from staymark.models.folds import ClassCounts
 from staymark.models.forest import Booster
 from staymark.models.growth import Fit, Growth
-from staymark.models.histograms import SPLIT, SPLITS_SCHEMA, SUMS_SCHEMA, Bins, Steps
+from staymark.models.histograms import SPLIT, SPLITS_SCHEMA, SUMS_SCHEMA, Bins, Passes, Steps
+from staymark.models.shipping import Shipped
 from staymark.models.storage import read_boosters, tree_table
 from staymark.sources.stored import StoredTable
 from staymark.sources.workspace import materialize
@@ -97,6 +96,7 @@ class _TrainingTable:
 
     def __init__(self, vectors: DataFrame, bins: Bins, members: int, growths: Sequence[Growth]):
         self._bins, self._growths = bins, growths
+        self._passes = Shipped(vectors.sparkSession, Passes(bins, MAX_HISTOGRAM_CELLS))
         cores = vectors.sparkSession.sparkContext.defaultParallelism
         tasks = shard_count(members, len(growths), cores)
         self._shards = min(tasks, max(MIN_SHARDS, math.ceil(members / MIN_MEMBERS_PER_SHARD)))
@@ -124,27 +124,28 @@ class _TrainingTable:
             running[fit_no].advance(np.frombuffer(splits, SPLIT), np.frombuffer(ranked, np.int64))
 
     def release(self) -> None:
-        """Free the cached copy."""
+        """Free the cached copy and the broadcast bins."""
         self._rows.unpersist()
+        self._passes.release()
 
     def _splits(self, steps: Steps) -> DataFrame:
-        sums = self._rows.mapInArrow(self._task(histograms.sum_gradients, steps), SUMS_SCHEMA)
+        sums = self._rows.mapInArrow(self._task("sum_gradients", steps), SUMS_SCHEMA)
         steps = {fit_no: step.without_trees() for fit_no, step in steps.items()}
-        choose = self._task(histograms.choose_splits, steps)
+        choose = self._task("choose_splits", steps)
         return self._gather_by_fit(sums, steps).mapInArrow(choose, SPLITS_SCHEMA)
 
     def _store_margins(self, running: dict[int, Growth]) -> None:
         steps = {fit_no: growth.step() for fit_no, growth in running.items()}
-        update = partial(histograms.store_margins, steps=steps, bins=self._bins)
+        update = self._task("store_margins", steps)
         updated = materialize(self._rows.mapInArrow(update, self._rows.schema))
-        self.release()
+        self._rows.unpersist()
         self._rows = updated.persist()
         for growth in running.values():
             growth.trees_in_margins = growth.finished_trees
 
     def _gather_by_fit(self, sums: DataFrame, steps: Steps) -> DataFrame:
         """Bring each fit's sums into one partition, from at most ``MERGE_FAN_IN`` tasks."""
-        merge = partial(histograms.merge_sums, max_cells=MAX_HISTOGRAM_CELLS)
+        merge = self._passes.task("merge_sums")
         fits, rows_per_fit = len(self._growths), self._shards
         while rows_per_fit > MERGE_FAN_IN:
             groups = math.ceil(rows_per_fit / MERGE_FAN_IN)
@@ -156,8 +157,8 @@ class _TrainingTable:
         tasks = max(self._shards * self._lanes, math.ceil(cells / MAX_HISTOGRAM_CELLS))
         return sums.repartitionById(min(fits, tasks), F.col("fit"))
 
-    def _task(self, function: Callable, steps: Steps) -> Callable:
-        return partial(function, steps=steps, bins=self._bins, max_cells=MAX_HISTOGRAM_CELLS)
+    def _task(self, method: str, steps: Steps) -> Callable:
+        return self._passes.task(method, {fit_no: step.plain() for fit_no, step in steps.items()})
 
 
 def _save(growths: Sequence[Growth], progress: StoredTable, vectors: DataFrame) -> None:

@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -54,28 +55,35 @@ class Decisions:
     def __init__(self, cells: Cells, splits: Sequence[np.ndarray]):
         self.members = cells.members
         self._splits = np.unique(np.concatenate([np.empty(0, complex), *map(np.ravel, splits)]))
-        features, column = np.unique(self._splits.real.astype(np.intp), return_inverse=True)
-        # Features that no split uses share one spare, last column.
-        column_of = np.full(max(cells.feature.max(initial=0), features.max(initial=0)) + 2, -1)
-        column_of[features] = np.arange(len(features))
-        values = np.full((len(features) + 1, self.members), -np.inf)
-        values.put(column_of.take(cells.feature) * self.members + cells.row, cells.value)
+        features, firsts = np.unique(self._splits.real.astype(np.intp), return_index=True)
+        # Features that no split uses sort last. The narrowest type makes it a radix sort.
+        highest = max(cells.feature.max(initial=0), features.max(initial=0))
+        number_of = np.full(highest + 2, len(features), np.min_scalar_type(len(features)))
+        number_of[features] = np.arange(len(features))
+        numbers = number_of.take(cells.feature)
+        ends = np.bincount(numbers, minlength=len(features) + 1).cumsum()
+        entries = np.split(numbers.argsort(kind="stable"), ends)[: len(features)]
+
         self._goes_right = np.empty((len(self._splits), self.members), bool)
-        for split, threshold in enumerate(self._splits.imag):
-            np.greater(values[column[split]], threshold, out=self._goes_right[split])
+        thresholds = self._splits.imag[:, None]
+        for own, (first, end) in zip(entries, pairwise([*firsts, len(thresholds)]), strict=True):
+            values = np.full(self.members, -np.inf)
+            values[cells.row.take(own)] = cells.value.take(own)
+            np.greater(values, thresholds[first:end], out=self._goes_right[first:end])
 
     def leaves(self, splits: np.ndarray) -> np.ndarray:
         """Where each member comes out, counted from the left, below a tree's given top splits.
 
         Given one row of splits per tree, it walks all those trees at once.
         """
-        numbers = np.searchsorted(self._splits, splits)
-        leaf = np.zeros((*splits.shape[:-1], self.members), np.int16)
-        for level in range(splits.shape[-1].bit_length()):
-            is_at_node = leaf[..., None, :] == np.arange(2**level, dtype=np.int16)[:, None]
-            goes_right = self._goes_right[numbers[..., nodes_at(level)]]
-            leaf += leaf + (is_at_node & goes_right).any(axis=-2)
-        return leaf.astype(np.intp)
+        numbers, nodes = np.searchsorted(self._splits, splits), splits.shape[-1]
+        # From the bottom up, the leaf that each member would reach from each node of a level.
+        leaf = np.arange(nodes + 1, dtype=np.min_scalar_type(nodes))[:, None]
+        for level in reversed(range(nodes.bit_length())):
+            left, right = leaf[..., ::2, :], leaf[..., 1::2, :]
+            leaf = self._goes_right[numbers[..., nodes_at(level)]].view(np.uint8) * (right - left)
+            leaf += left
+        return np.broadcast_to(leaf[..., 0, :], (*splits.shape[:-1], self.members)).astype(np.intp)
 
 
 class Forest(NamedTuple):

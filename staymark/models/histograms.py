@@ -25,13 +25,15 @@ from staymark.models.top_k import MARGIN_GRID, Search, merge_counts
 # Tasks receive this module with their closure, so executors need only NumPy and PyArrow.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Within a block, a gradient and a curvature share one int64: 2^12 rows of 2^18 units fit a half.
-BLOCK_ROWS = 2**12
+# Within a block, a gradient and a curvature share one int64. A member's curvature is at most a
+# quarter of the units, so those of fewer than 2^14 rows fit the low bits, and gradients the rest.
+BLOCK_ROWS = 10_000
 UNITS = 2**18
+_CURVATURE_BITS = 30
 # Values are added into a dense array as long as that has at most this many cells for each.
 _DENSE_CELLS_PER_VALUE = 8
 
-SUMS_SCHEMA = "fit int, sums binary, ranked binary"
+SUMS_SCHEMA = "fit int, sums binary, ranked binary, width int"
 SPLITS_SCHEMA = "fit int, splits binary, ranked binary"
 
 SPLIT = np.dtype(
@@ -89,6 +91,18 @@ class Step(NamedTuple):
         """All that merging sums and choosing splits need, which is much less to send."""
         return self._replace(finished=None, growing=None)
 
+    def plain(self) -> tuple:
+        """The step as built-in tuples, which are pickled without the code of any class."""
+        *scalars, search, finished, growing = self
+        return scalars, search and tuple(search), finished and tuple(finished), growing
+
+    @classmethod
+    def from_plain(
+        cls, scalars: list, search: tuple | None, finished: tuple | None, growing: np.ndarray | None
+    ) -> Self:
+        """The step that ``plain`` gave these values for."""
+        return cls(*scalars, search and Search(*search), finished and Forest(*finished), growing)
+
 
 def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Runs of numbers as binary values, which cross to and from the JVM far faster than arrays."""
@@ -107,6 +121,7 @@ def unpack(column: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
 
 # The steps of the fits that take part in a pass, by their numbers.
 Steps = Mapping[int, Step]
+SentSteps = Mapping[int, tuple]
 Batches = Iterable[pa.RecordBatch]
 
 
@@ -137,41 +152,59 @@ class Block:
             self.margins[fit] += step.finished.margins(self.decisions)
 
 
-def sum_gradients(
-    batches: Batches, steps: Steps, bins: Bins, max_cells: int
-) -> Iterator[pa.RecordBatch]:
-    """Map: reduce a shard to a row of histograms and held-out counts per fit.
+class Passes:
+    """What tasks do in all the passes over one binned table.
 
-    Sums that outgrow ``max_cells`` are emitted early, so that one scan serves any number of fits.
+    Attributes:
+        bins: The candidate splits.
+        max_cells: About the most non-zero histogram cells that a task holds.
     """
-    parts = (
-        (fit, _histograms(block, fit, step), _held_out_counts(block, fit, step))
-        for block in _blocks(batches, steps, bins)
-        for fit, step in block.steps.items()
-    )
-    return (_as_batch(totals, "sums") for totals in _added_up(parts, max_cells, in_portions=True))
-
-
-def merge_sums(batches: Batches, max_cells: int) -> Iterator[pa.RecordBatch]:
-    """Combine: add up the rows of each fit."""
-    return (_as_batch(totals, "sums") for totals in _added_up(_decoded(batches), max_cells))
-
 
-def choose_splits(
-    batches: Batches, steps: Steps, bins: Bins, max_cells: int
-) -> Iterator[pa.RecordBatch]:
-    """Reduce: from all rows of a fit, its nodes' best splits and its held-out counts."""
-    for totals in _added_up(_decoded(batches), max_cells):
-        chosen = [(fit, _best_splits(sums, steps[fit], bins), rest) for fit, sums, rest in totals]
-        yield _as_batch(chosen, "splits")
-
-
-def store_margins(batches: Batches, steps: Steps, bins: Bins) -> Iterator[pa.RecordBatch]:
-    """Add the finished trees to each member's stored margins."""
-    for block in _blocks(batches, steps, bins):
-        offsets = np.arange(0, block.stored.size + 1, len(block.stored))
-        column_no = block.batch.schema.get_field_index("margins")
-        yield block.batch.set_column(column_no, "margins", pack(block.stored.T.ravel(), offsets))
+    def __init__(self, bins: Bins, max_cells: int):
+        self.bins, self.max_cells = bins, max_cells
+
+    def sum_gradients(self, batches: Batches, sent: SentSteps) -> Iterator[pa.RecordBatch]:
+        """Map: reduce a shard to a row of histograms and held-out counts per fit.
+
+        Sums that outgrow ``max_cells`` are emitted early, so one scan serves any number of fits.
+        Only the cells of the features that a fit's growing tree drew leave the task.
+        """
+        steps = _received(sent)
+        parts = (
+            (fit, _histograms(block, fit, step), _held_out_counts(block, fit, step))
+            for block in _blocks(batches, steps, self.bins)
+            for fit, step in block.steps.items()
+        )
+        for totals in _added_up(parts, self.max_cells, in_portions=True):
+            yield _encoded([(no, self._drawn(sums, steps[no]), rest) for no, sums, rest in totals])
+
+    def merge_sums(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        """Combine: add up the rows of each fit."""
+        return map(_encoded, _added_up(_decoded(batches), self.max_cells))
+
+    def choose_splits(self, batches: Batches, sent: SentSteps) -> Iterator[pa.RecordBatch]:
+        """Reduce: from all rows of a fit, its nodes' best splits and its held-out counts."""
+        steps, bins = _received(sent), self.bins
+        for totals in _added_up(_decoded(batches), self.max_cells):
+            chosen = [(no, _best_splits(sums, steps[no], bins), rest) for no, sums, rest in totals]
+            yield _as_batch(chosen, "splits")
+
+    def store_margins(self, batches: Batches, sent: SentSteps) -> Iterator[pa.RecordBatch]:
+        """Add the finished trees to each member's stored margins."""
+        for block in _blocks(batches, _received(sent), self.bins):
+            offsets = np.arange(0, block.stored.size + 1, len(block.stored))
+            margins = pack(block.stored.T.ravel(), offsets)
+            column_no = block.batch.schema.get_field_index("margins")
+            yield block.batch.set_column(column_no, "margins", margins)
+
+    def _drawn(self, sums: np.ndarray, step: Step) -> np.ndarray:
+        feature = self.bins.feature
+        is_wanted = np.append(_drawn_features(step, feature[-1] + 1).take(feature), True)
+        return sums.compress(is_wanted.take(sums[0] % len(is_wanted)), axis=1)
+
+
+def _received(sent: SentSteps) -> Steps:
+    return {fit: Step.from_plain(*values) for fit, values in sent.items()}
 
 
 def _histograms(block: Block, fit: int, step: Step) -> np.ndarray:
@@ -182,7 +215,7 @@ def _histograms(block: Block, fit: int, step: Step) -> np.ndarray:
     weight *= is_drawn & (block.fold != step.held_out)
     gradient = np.rint((probability - block.churn) * weight).astype(np.int64)
     curvature = np.rint(probability * (1 - probability) * weight).astype(np.int64)
-    both = (gradient << 32) + curvature
+    both = (gradient << _CURVATURE_BITS) + curvature
 
     width = len(block.bins)
     start = block.decisions.leaves(step.growing) * width
@@ -192,7 +225,7 @@ def _histograms(block: Block, fit: int, step: Step) -> np.ndarray:
     slots, [sums] = _by_cell(entries, 2**step.level * width)
     node = slots // width
     cells = node * (block.bins[-1] + 1) + block.bins[slots - node * width]
-    return np.stack([cells, sums >> 32, sums & 0xFFFFFFFF])
+    return np.stack([cells, sums >> _CURVATURE_BITS, sums & (2**_CURVATURE_BITS - 1)])
 
 
 def _held_out_counts(block: Block, fit: int, step: Step) -> np.ndarray:
@@ -211,8 +244,7 @@ def _best_splits(sums: np.ndarray, step: Step, bins: Bins) -> np.ndarray:
     total = np.zeros((2, len(nodes)), np.int64)
     total[:, node[is_total]] = sums[1:, is_total]
 
-    drawn = _drawn_features(step, bins.feature[-1] + 1)
-    offered = np.flatnonzero(~is_total & drawn[bins.feature.take(bin_no, mode="clip")])
+    offered = np.flatnonzero(~is_total)
     node, bin_no, own = node[offered], bin_no[offered], sums[1:].take(offered, axis=1)
     feature = bins.feature[bin_no]
     opens_run = (np.diff(node, prepend=-1) != 0) | (np.diff(feature, prepend=-1) != 0)
@@ -325,13 +357,28 @@ def _one_per_fit(parts: Iterable[tuple]) -> list[tuple]:
 
 
 def _as_batch(results: Sequence[tuple], name: str) -> pa.RecordBatch:
-    fits, *arrays = zip(*results, strict=True)
-    values, ranked = ([array.tobytes() for array in column] for column in arrays)
-    return pa.record_batch({"fit": pa.array(fits, pa.int32()), name: values, "ranked": ranked})
+    def packed(arrays: Sequence[np.ndarray]) -> pa.Array:
+        raw = [array.ravel().view(np.uint8) for array in arrays]
+        return pack(np.concatenate(raw), np.cumsum([0, *map(len, raw)]))
+
+    fits, values, ranked = zip(*results, strict=True)
+    fit = pa.array(fits, pa.int32())
+    return pa.record_batch({"fit": fit, name: packed(values), "ranked": packed(ranked)})
+
+
+def _encoded(totals: Sequence[tuple]) -> pa.RecordBatch:
+    """Rows of ``SUMS_SCHEMA``, in which a histogram takes 32 bits a number if they all fit."""
+    narrowed = [
+        (fit, sums.astype(np.int32) if np.abs(sums).max(initial=0) < 2**31 else sums, ranked)
+        for fit, sums, ranked in totals
+    ]
+    widths = pa.array([sums.itemsize for _, sums, _ in narrowed], pa.int32())
+    return _as_batch(narrowed, "sums").append_column("width", widths)
 
 
 def _decoded(batches: Batches) -> Iterator[tuple]:
     for batch in batches:
-        for fit, *cells in zip(batch["fit"], batch["sums"], batch["ranked"], strict=True):
-            sums, ranked = (np.frombuffer(cell.as_buffer(), np.int64) for cell in cells)
-            yield fit.as_py(), sums.reshape(3, -1), ranked
+        columns = batch.select(["fit", "sums", "ranked", "width"]).columns
+        for fit, sums, ranked, width in zip(*columns, strict=True):
+            numbers = np.frombuffer(sums.as_buffer(), f"i{width.as_py()}").astype(np.int64)
+            yield fit.as_py(), numbers.reshape(3, -1), np.frombuffer(ranked.as_buffer(), np.int64)

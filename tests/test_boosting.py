@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import hypothesis
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import strategies as st
 from pyspark import cloudpickle
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 from staymark.models import boosting, histograms, top_k
 from staymark.models.binning import learn_bins
 from staymark.models.boosting import boost
-from staymark.models.forest import Booster, Cells, Decisions
+from staymark.models.forest import NO_SPLIT, Booster, Cells, Decisions, Forest, sort_key
 from staymark.models.growth import Fit, Growth
 from staymark.models.settings import DEFAULT_GRID, TreeSettings, draw_configs
+from staymark.models.shipping import Shipped
 from staymark.models.storage import read_boosters, tree_table
 from staymark.models.training import TrainingSet
 from staymark.operators.frames import small_table
@@ -154,7 +156,7 @@ def test_a_fit_on_150_000_topics_costs_what_the_non_zero_entries_do(spark, tmp_p
     training, gather, sent = TrainingSet.of(bundle), boosting._TrainingTable._gather_by_fit, []
 
     def measured(table, sums, steps):
-        sent.append(sums.agg(F.sum(F.length("sums"))).first()[0] // 24)
+        sent.append(sums.agg(F.sum(F.length("sums") / F.col("width"))).first()[0] // 3)
         assert len(cloudpickle.dumps(table._bins)) < 20_000
         return gather(table, sums, steps)
 
@@ -173,6 +175,59 @@ def test_cells_add_up_alike_in_a_dense_array_and_by_name(size):
     np.testing.assert_equal(histograms._by_cell(entries, size), ([7, 49], [[4, 5]]))
 
 
+@pytest.mark.parametrize("members", [3, histograms.BLOCK_ROWS, 2 * histograms.BLOCK_ROWS + 1])
+@pytest.mark.parametrize(
+    ("margin", "churn", "gradient", "curvature"),
+    [(50.0, 0, 1, 0), (-50.0, 1, -1, 0), (0.0, 1, -0.5, 0.25)],
+)
+def test_the_most_extreme_sums_survive_packing(members, margin, churn, gradient, curvature):
+    member = {"member_id": 0, "churn": churn, "fold": 0, "lottery": 0, "lane": 0, "lanes": 1}
+    member |= {"bins": np.int32(0).tobytes(), "margins": np.float64(margin).tobytes()}
+    trees = Forest.blank(0, 1), np.empty(0, complex)
+    step = histograms.Step(vars(TreeSettings()), 0.0, 1.0, None, (), None, 0, 1, None, *trees)
+    passes = histograms.Passes(histograms.Bins(np.zeros(1, np.int32), np.zeros(1)), max_cells=100)
+
+    sent = passes.sum_gradients([pa.RecordBatch.from_pylist([member] * members)], {0: step.plain()})
+    [(_, sums, _)] = histograms._decoded(passes.merge_sums(sent))
+    whole = members * histograms.UNITS
+    assert sums.tolist() == [[0, 1], [gradient * whole] * 2, [curvature * whole] * 2]
+
+
+@pytest.mark.parametrize("depth", [0, 1, 4, 8, 9])
+def test_trees_of_any_depth_are_walked_as_in_a_plain_loop(depth):
+    draw, shape = np.random.default_rng(depth), (2, 2**depth - 1)
+    features, thresholds = draw.integers(NO_SPLIT, 7, shape), draw.integers(-2, 3, shape) / 2
+    values = dict(zip(zip(CELLS.row, CELLS.feature, strict=True), CELLS.value, strict=True))
+
+    def leaf(tree, member):
+        node = 0
+        for _ in range(depth):
+            value = values.get((member, features[tree, node]), -np.inf)
+            node = 2 * node + 1 + (value > thresholds[tree, node])
+        return node - shape[1]
+
+    splits = sort_key(features, thresholds)
+    expected = [[leaf(tree, member) for member in range(MEMBERS)] for tree in (0, 1)]
+    assert Decisions(CELLS, [splits]).leaves(splits).tolist() == expected
+
+
+def test_a_shipped_object_stays_out_of_its_tasks_closures(spark):
+    class Squares:
+        table = np.arange(100_000) ** 2
+
+        def look_up(self, batches, offset):
+            for batch in batches:
+                yield pa.record_batch({"id": self.table[batch["id"].to_numpy() + offset]})
+
+    shipped = Shipped(spark, Squares())
+    for offset in (0, 7):
+        task = shipped.task("look_up", offset)
+        squares = spark.range(5).mapInArrow(task, "id long").collect()
+        assert [row.id for row in squares] == [(no + offset) ** 2 for no in range(5)]
+        assert len(cloudpickle.dumps(task)) < 5_000
+        shipped.release()
+
+
 def test_features_can_be_named_singly_or_in_runs():
     marked = histograms._marked([0, range(2, 4), range(5, 5), range(6, 99, 2), 50], features=9)
     assert np.flatnonzero(marked).tolist() == [0, 2, 3, 6, 8]
