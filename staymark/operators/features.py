@@ -57,8 +57,13 @@ def member_features(bundle: Bundle, vocabulary: Vocabulary, end: Column | None =
 def digest_features(
     labels: DataFrame, digest: DataFrame, vocabulary: Vocabulary, end: Column
 ) -> DataFrame:
-    """``member_features`` from a digest of the logs, by one aggregation and one join."""
-    summary = term_features(with_member(digest), vocabulary, beside=activity_summary())
+    """``member_features`` from a digest of the logs, which is shuffled once.
+
+    Members outside ``labels`` are dropped before any terms are gathered for them, and before the
+    shuffle too if Spark finds the labels small enough to broadcast.
+    """
+    labelled = with_member(digest).join(labels.select("member_id"), "member_id", "left_semi")
+    summary = term_features(labelled, vocabulary, beside=activity_summary())
     return features_from_summaries(labels, [summary], end, keep=["features"])
 
 

@@ -9,6 +9,7 @@ from staymark.operators.digests import digest_logs
 from staymark.operators.running import running_totals
 from staymark.plans import cohorts, diagnostics, estimates, evaluation, features, sweeps
 from staymark.sources.tables import read_training_bundle
+from tests.support import session_settings
 
 
 def log_digest(spark, data_dir):
@@ -62,8 +63,18 @@ def test_vocabulary_features_and_window_end_come_from_one_scan_of_each_log(plan_
     assert digest.count("ReadSchema") == 3
     assert digest.count("Arguments: hashpartitioning") == 2
     assert "Expand" not in digest
-    [labels] = re.findall("ReadSchema: .*", plan_of(features.model_matrix))
+    [labels, cohort] = re.findall("ReadSchema: (.*)", plan_of(features.model_matrix))
     assert "churn" in labels
+    assert cohort == "struct<member_id:bigint,outreach:int>"
+
+
+@pytest.mark.parametrize(("broadcast_limit", "is_dropped_first"), [("10m", True), ("-1", False)])
+def test_only_the_cohorts_terms_are_gathered(spark, plan_of, broadcast_limit, is_dropped_first):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        plan = plan_of(features.model_matrix)
+    [shuffle] = re.finditer(r"\) Exchange\nInput .*mentions", plan)
+    assert plan.index("Join type: LeftSemi") < plan.index("partial_collect_list")
+    assert (plan.index("Join type: LeftSemi") < shuffle.start()) == is_dropped_first
 
 
 def test_a_running_total_shuffles_its_rows_once(spark, capsys):
