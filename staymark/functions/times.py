@@ -37,7 +37,9 @@ def whole_days_between(start: Column | str, end: Column | str) -> Column:
 def epoch_micros(value: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00."""
     elapsed = as_timestamp(value) - F.expr(_EPOCH)
-    return (elapsed.cast("decimal(18, 6)") * 1_000_000).cast("long")
+    seconds = elapsed.cast("long")
+    rest = elapsed - F.lit(timedelta(seconds=1)) * seconds
+    return seconds * 1_000_000 + (rest * 1_000_000).cast("long")
 
 
 def from_epoch_micros(micros: Column) -> Column:

@@ -1,13 +1,19 @@
-"""One member's care journeys, replayed from a summary of each day on which they were active.
+"""Members' care journeys, replayed from a summary of each day on which they were active.
 
 A journey starts and expires at a midnight. So all that matters of a day is its diagnoses, its first
 visit, its first session and the first session from that visit on, and the state of even the busiest
 account has one entry per day. Later rows can only raise the count and make the times earlier.
+
+Spark calls Python once for each key, which takes far longer than to replay one member. So members
+share their keys, and a key's state holds the days of its whole group.
 """
 
 import sys
+import zlib
 from collections.abc import Iterable, Iterator
 from datetime import date
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +30,7 @@ NEVER = np.iinfo(np.int64).max
 # the clock shows one second for each day since the year 1.
 CLOCK_OFFSET = date(1970, 1, 1).toordinal()
 
-STATE_SCHEMA = "days array<long>"
+STATE_SCHEMA = "days binary"
 JOURNEY_SCHEMA = """
     member_id long, start long, diagnoses long, visit long, session long, status string
 """
@@ -40,6 +46,9 @@ class Day(NamedTuple):
     session_from_visit: int
 
 
+_COLUMNS = ["member_id", *Day._fields]
+
+
 class Journey(NamedTuple):
     """The way from a diagnosis on day ``start`` through a visit to a session."""
 
@@ -70,25 +79,43 @@ def journeys_of(days: Iterable[Day], today: int, timeout_days: int) -> Iterator[
         yield running._replace(status="expired") if has_expired else running
 
 
-def follow_member(
+def follow_members(
     key: tuple[int], batches: Iterable[pd.DataFrame], state: GroupState, timeout_days: int
 ) -> Iterator[pd.DataFrame]:
-    """Take in a member's changed days, or their timeout, and give all their journeys anew."""
-    known = np.array(state.get[0] if state.exists else [], np.int64).reshape(-1, len(Day._fields))
-    days = {day.day: day for day in map(Day._make, known.tolist())}
+    """Take in a group's changed days, or its timeout, and give all its members' journeys anew."""
+    known = np.frombuffer(zlib.decompress(state.get[0]) if state.exists else b"", np.int64)
+    parts = [known.reshape(len(_COLUMNS), -1)]
     today = round(state.getCurrentWatermarkMs() / 1000) - CLOCK_OFFSET
     for batch in () if state.hasTimedOut else batches:
         today = max(today, int(batch["today"].max()))
-        for day, diagnoses, *times in zip(*[batch[name] for name in Day._fields], strict=True):
-            _, counted, *earlier = days.get(day, (day, diagnoses, *times))
-            days[day] = Day(day, max(diagnoses, counted), *map(min, times, earlier))
-
-    in_order = sorted(days.values())
-    state.update(([value for day in in_order for value in day],))
-    if journeys := list(journeys_of(in_order, today, timeout_days)):
-        if journeys[-1].status == "open":
-            # Half a second early, for a timeout fires once the watermark is strictly past it.
-            deadline = journeys[-1].start + timeout_days + CLOCK_OFFSET
-            state.setTimeoutTimestamp(deadline * 1000 - 500)
-        rows = [(*key, *journey) for journey in journeys]
+        parts.append(np.stack([batch[name].to_numpy(np.int64) for name in _COLUMNS]))
+
+    days = _merged(np.hstack(parts))
+    state.update((zlib.compress(days.tobytes(), 1),))
+    rows = [
+        (member, *journey)
+        for member, own in groupby(_after_diagnoses(days, timeout_days).T.tolist(), itemgetter(0))
+        for journey in journeys_of((Day._make(day[1:]) for day in own), today, timeout_days)
+    ]
+    if open_since := [start for _, start, *_, status in rows if status == "open"]:
+        # Half a second early, for a timeout fires once the watermark is strictly past it.
+        deadline = min(open_since) + timeout_days + CLOCK_OFFSET
+        state.setTimeoutTimestamp(deadline * 1000 - 500)
+    if rows:
         yield pd.DataFrame(rows, columns=["member_id", *Journey._fields])
+
+
+def _merged(days: np.ndarray) -> np.ndarray:
+    """One summary for each member and day, in order: the most diagnoses and the earliest times."""
+    days = days[:, np.lexsort((days[1], days[0]))]
+    firsts = np.flatnonzero(np.append(True, (days[:2, 1:] != days[:2, :-1]).any(axis=0)))
+    counted = np.maximum.reduceat(days[:3], firsts, axis=1)
+    return np.vstack([counted, np.minimum.reduceat(days[3:], firsts, axis=1)])
+
+
+def _after_diagnoses(days: np.ndarray, timeout_days: int) -> np.ndarray:
+    """The days on which a journey can be running."""
+    member, day, diagnoses = days[:3]
+    latest = np.maximum.accumulate(np.arange(len(day)) * (diagnoses > 0))
+    is_diagnosed = (diagnoses[latest] > 0) & (member[latest] == member)
+    return days[:, is_diagnosed & (day - day[latest] < timeout_days)]

@@ -2,7 +2,8 @@
 
 Keyed state gets its rows without any map-side combining, so raw events would pile a shared account
 onto one task. A first stream therefore sums up each member's changed days with plain aggregations.
-A second stream keeps those summaries as keyed state, with a timeout on every open journey.
+A second stream keeps those summaries as keyed state for groups of members, each with a timeout on
+its earliest open journey.
 """
 
 from functools import partial
@@ -32,6 +33,10 @@ from staymark.streaming.tallies import add_tallies
 
 _MEMBER_DAY = ["member_id", "day"]
 
+# Unless it is given, the first micro-batch sets the number of groups by its tallies.
+MIN_GROUPS = 1024
+TALLIES_PER_GROUP = 5_000
+
 
 def stream_care_journeys(
     spark: SparkSession,
@@ -39,12 +44,16 @@ def stream_care_journeys(
     output_dir: str | None = None,
     poll_interval: str | None = None,
     timeout_days: int = 14,
+    member_groups: int | None = None,
 ) -> DataFrame:
     """Follow members from a priority diagnosis through a web visit to an app session, or a timeout.
 
     A diagnosis starts a journey unless one is running. The first session from its first visit on
     completes it. Otherwise it expires ``timeout_days`` after its start, going by the latest event
     of any member. Rows count however late they come, and can change any earlier journey.
+
+    A task holds the days of one of ``member_groups`` at a time. The first run fixes their number,
+    by default to suit its own input; give a larger one if that will grow a thousandfold.
     """
     folder = f"{output_folder(spark, output_dir)}/care_journeys"
     kinds = {
@@ -58,7 +67,7 @@ def stream_care_journeys(
         )
         for log, time in LOG_TIME_COLUMNS.items()
     )
-    follower = JourneyFollower(spark, folder, timeout_days)
+    follower = JourneyFollower(spark, folder, timeout_days, member_groups)
     run_stream(events.dropna(subset=["member_id", "event_ts"]), follower, folder, poll_interval)
     return follower.current.read()
 
@@ -66,14 +75,21 @@ def stream_care_journeys(
 class JourneyFollower:
     """A batch handler for ``(member_id, kind, event_ts)`` that drives the stateful stream."""
 
-    def __init__(self, spark: SparkSession, folder: str, timeout_days: int):
+    def __init__(
+        self, spark: SparkSession, folder: str, timeout_days: int, groups: int | None = None
+    ):
         self.current = StoredTable(spark, f"{folder}/current")
         self._folder, self._timeout_days = folder, timeout_days
         self._tallies = AppendedTable(spark, f"{folder}/tallies", partition_by="day")
         self._days = AppendedTable(spark, f"{folder}/changed_days")
         if timeout_days < 1 or self._days.notes.get("timeout_days", timeout_days) != timeout_days:
             raise ValueError("the timeout has to be at least a day, and cannot change between runs")
+        self._groups = self._days.notes.get("groups") if self._days.exists else groups
+        if groups is not None and not 1 <= groups == self._groups:
+            raise ValueError("there has to be a group, and their number cannot change between runs")
         if self._days.exists:
+            if self._groups is None:
+                raise ValueError(f"{folder} keeps its state by member; start in a new folder")
             self._follow()
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
@@ -89,13 +105,15 @@ class JourneyFollower:
             tallies = materialize(nearby.join(touched, _MEMBER_DAY, "left_semi"))
 
         earlier = F.lit(self._days.notes.get("today"))
-        [today] = arrived.agg(F.greatest(F.max("day"), earlier)).first()
-        notes = {**applied(batch_id), "today": today, "timeout_days": self._timeout_days}
+        today, count = arrived.agg(F.greatest(F.max("day"), earlier), F.count("*")).first()
+        self._groups = self._groups or max(MIN_GROUPS, count // TALLIES_PER_GROUP)
+        fixed = {"timeout_days": self._timeout_days, "groups": self._groups}
+        notes = {**applied(batch_id), "today": today, **fixed}
         self._days.append(_summaries(tallies).withColumn("today", F.lit(today).cast("int")), notes)
         self._follow()
 
     def _follow(self) -> None:
-        journeys = _journeys(self._days.read_stream(), self._timeout_days)
+        journeys = _journeys(self._days.read_stream(), self._timeout_days, self._groups)
         publish = upserting(self.current, ["member_id"])
         catch_up(journeys, publish, f"{self._folder}/state", "update")
 
@@ -116,12 +134,13 @@ def _summaries(tallies: DataFrame) -> DataFrame:
     )
 
 
-def _journeys(days: DataFrame, timeout_days: int) -> DataFrame:
+def _journeys(days: DataFrame, timeout_days: int, groups: int) -> DataFrame:
     """Each row carries the clock of its arrival, so the watermark fires timeouts but drops none."""
     clocked = days.withColumn("clock", F.timestamp_seconds(F.col("today") + CLOCK_OFFSET))
-    members = clocked.withWatermark("clock", "1 millisecond").groupBy("member_id")
+    grouped = clocked.withColumn("group", F.pmod(F.xxhash64("member_id"), F.lit(groups)))
+    members = grouped.withWatermark("clock", "1 millisecond").groupBy("group")
     journeys = members.applyInPandasWithState(
-        partial(journey_state.follow_member, timeout_days=timeout_days),
+        partial(journey_state.follow_members, timeout_days=timeout_days),
         journey_state.JOURNEY_SCHEMA,
         journey_state.STATE_SCHEMA,
         "update",
