@@ -1,9 +1,9 @@
 """The streaming job that publishes each day's activity counts once and for good.
 
-Deliveries are admitted one at a time into an inbox, which a second stream reads. That one counts
-records in watermarked windows of a day: Spark emits a day when the watermark passes its end, drops
-its state, and from then on ignores its records. It does so silently, so admission applies the same
-rule to keep those late records.
+Deliveries are admitted in order into an inbox, which a second stream reads. That one counts records
+in watermarked windows of a day: Spark emits a day when the watermark passes its end, and drops its
+state. Admission judges each record by the clock before its own delivery and keeps the late ones, so
+many deliveries can share one run of that stream.
 """
 
 from datetime import date, timedelta
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from staymark.functions.times import DAY, as_timestamp, epoch_micros, event_date, micros_in
 from staymark.operators import deliveries
-from staymark.operators.deliveries import LINE_KEY
-from staymark.operators.frames import named, restricted, union_all
+from staymark.operators.deliveries import LINE_KEY, MAX_DELIVERIES
+from staymark.operators.frames import collect_bounded, named, restricted, union_all
 from staymark.sources.schemas import LOG_TIME_COLUMNS
 from staymark.sources.stored import AppendedTable
 from staymark.sources.workspace import materialize, output_folder
@@ -23,6 +23,8 @@ from staymark.streaming.runner import applied, catch_up, is_due, read_stream, ru
 # Spark's watermark starts at 1970, so event times are moved on by the days before that year.
 _SHIFT = date(1970, 1, 1) - date.min
 _DAY_KEY = ["log_name", "event_date"]
+# Each turn starts the second stream, which takes seconds however few records it has.
+MAX_TURNS = 2
 
 
 def stream_day_closing(
@@ -49,6 +51,7 @@ class DayCloser:
 
     The inbox recognises lines that it already has, so a replayed batch admits only what is left of
     it. Its notes list each delivery that closed any dates, with the number of the last such day.
+    A late record has no ``time`` there.
     """
 
     def __init__(self, spark: SparkSession, folder: str, lateness: timedelta):
@@ -66,8 +69,14 @@ class DayCloser:
         if self._inbox.exists:
             known = restricted(self._inbox.read(), "drop_id", lines)
             records = records.join(known, list(LINE_KEY), "left_anti")
-        for drop_id, delivery in deliveries.one_by_one(records):
-            self._admit(delivery, drop_id)
+        # A turn that was stopped after its late records has to be repeated with the same ones.
+        stopped = self._late.notes.get("through") if self._late.steps > self._inbox.steps else None
+        if stopped is not None:
+            records = materialize(records)
+            self._admit(records.where(F.col("drop_id") <= stopped), stopped)
+            records = records.where(F.col("drop_id") > stopped)
+        for drop_id, delivered in deliveries.one_by_one(records, MAX_TURNS):
+            self._admit(delivered, drop_id)
         if not self._inbox.exists:
             self._admit(records, None)
 
@@ -88,16 +97,20 @@ class DayCloser:
     def _closings(self) -> list[list[int]]:
         return self._inbox.notes.get("closings", [])
 
-    def _admit(self, records: DataFrame, drop_id: int | None) -> None:
-        if self._late.steps == self._inbox.steps:
-            self._late.append(records.where(self._is_closed()).drop("time"))
-        closings, [latest] = self._closings, records.agg(F.max(epoch_micros("time"))).first()
-        if latest is not None:
+    def _admit(self, records: DataFrame, through: int | None) -> None:
+        clocks = records.groupBy("drop_id").agg(epoch_micros(F.max("time")))
+        closings = list(self._closings)
+        for drop_id, latest in sorted(collect_bounded(clocks, MAX_DELIVERIES, "deliveries")):
             last_day = (latest - self._lateness) // micros_in(DAY) - 1
             if not closings or last_day > closings[-1][0]:
-                closings = [*closings, [last_day, drop_id]]
+                closings.append([last_day, drop_id])
+        closed_here = _closing_drop(closings[len(self._closings) :])
+        is_late = self._is_closed() | F.coalesce(closed_here < F.col("drop_id"), F.lit(False))
+        if self._late.steps == self._inbox.steps:
+            self._late.append(records.where(is_late).drop("time"), {"through": through})
         notes = {"lateness": self._lateness, "closings": closings}
-        self._inbox.append(records.select(*LINE_KEY, *_DAY_KEY, "time"), notes)
+        time = F.when(~is_late, F.col("time")).alias("time")
+        self._inbox.append(records.select(*LINE_KEY, *_DAY_KEY, time), notes)
         self._close_due_days()
 
     def _close_due_days(self) -> None:
@@ -115,8 +128,13 @@ class DayCloser:
         return F.col("event_date") <= F.date_from_unix_date(F.lit(self._closings[-1][0]))
 
     def _closed_by(self) -> Column:
-        closings = F.from_json(F.lit(str(self._closings)), "array<array<long>>")
-        return F.get(F.filter(closings, lambda pair: pair[0] >= F.unix_date("event_date")), 0)[1]
+        return _closing_drop(self._closings)
+
+
+def _closing_drop(closings: list[list[int]]) -> Column:
+    """The first of these deliveries that closed ``event_date``, or null."""
+    pairs = F.from_json(F.lit(str(closings)), "array<array<long>>")
+    return F.get(F.filter(pairs, lambda pair: pair[0] >= F.unix_date("event_date")), 0)[1]
 
 
 def _timed_records(lines: DataFrame) -> DataFrame:
@@ -130,7 +148,7 @@ def _timed_records(lines: DataFrame) -> DataFrame:
 
 def _daily_counts(records: DataFrame, lateness_micros: int) -> DataFrame:
     shifted = F.timestamp_micros(epoch_micros("time") + micros_in(_SHIFT))
-    events = records.select("log_name", shifted.alias("time"))
+    events = records.where(F.isnotnull("time")).select("log_name", shifted.alias("time"))
     watermarked = events.withWatermark("time", f"{lateness_micros} microseconds")
     windows = watermarked.groupBy("log_name", F.window("time", "1 day")).count()
     day_no = F.unix_micros("window.start") / micros_in(DAY) - _SHIFT.days
