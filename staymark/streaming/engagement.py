@@ -1,6 +1,6 @@
 """Streaming jobs that watch engagement: by day, by session, after a diagnosis and when it stops."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymark.functions.numbers import sum_where
@@ -9,7 +9,7 @@ from staymark.functions.times import event_date
 from staymark.operators import lapses
 from staymark.operators.activity import with_member
 from staymark.operators.engagement import engagement_events
-from staymark.operators.frames import matching_names, restricted, union_all
+from staymark.operators.frames import matching_names, named, restricted, stacked, union_all
 from staymark.sources.stored import AppendedTable, StoredTable
 from staymark.sources.tables import read_table
 from staymark.sources.workspace import output_folder
@@ -65,20 +65,38 @@ def stream_claim_followup(
 ) -> DataFrame:
     """Match priority diagnoses with the member's visits in the following week, in either order.
 
-    Spark's state store has one entry per member and day, which holds that day's diagnoses and the
-    visits of the week from it. A visit counts toward each of the weeks that it lies in.
+    Spark's state store has one entry per member and period of seven days. For each of those days,
+    it holds the diagnoses and the visits of the week from it. A visit goes to one or two entries.
     """
     folder = f"{output_folder(spark, output_dir)}/claim_followup"
     diagnoses = read_stream(spark, data_dir, "claims").dropna().where(is_priority_code())
     visits = _timed(read_stream(spark, data_dir, "web_visits"))
-    week_starts = F.explode(F.array(*[F.date_sub(event_date(), n) for n in range(FOLLOW_UP_DAYS)]))
-    in_weeks = visits.select("member_id", week_starts.alias("diagnosis_date"), "event_ts")
-    weeks = union_all([diagnoses, in_weeks]).groupBy("member_id", "diagnosis_date").agg(
-        F.count("event_ts").alias("visits"),
-        F.min("event_ts").alias("first_visit_ts"),
-        *[F.bool_or(F.col("icd_code") == c).alias(flag) for flag, c in PRIORITY_CONDITIONS.items()],
+    visited, diagnosed = F.unix_date(event_date()), F.unix_date("diagnosis_date")
+    starts = F.array(_period_start(visited - FOLLOW_UP_DAYS + 1), _period_start(visited))
+    visits = visits.select("member_id", "event_ts", visited.alias("day"))
+    in_periods = [
+        diagnoses.withColumns({"day": diagnosed, "start": _period_start(diagnosed)}),
+        visits.withColumn("start", F.explode(F.array_distinct(starts))),
+    ]
+    days, offset = range(FOLLOW_UP_DAYS), F.col("day") - F.col("start")
+    in_week = [F.when(offset.between(n, n + FOLLOW_UP_DAYS - 1), F.col("event_ts")) for n in days]
+    # Each condition has a bit for each day of the period.
+    first_bits = {code: no * len(days) for no, code in enumerate(PRIORITY_CONDITIONS.values())}
+    first_bit = F.coalesce(*[F.when(F.col("icd_code") == c, no) for c, no in first_bits.items()])
+    periods = union_all(in_periods).groupBy("member_id", "start").agg(
+        *[F.count(in_week[n]).alias(f"visits_{n}") for n in days],
+        *[F.min(in_week[n]).alias(f"first_{n}") for n in days],
+        F.bit_or(F.pow(F.lit(2), first_bit + offset).cast("long")).alias("diagnosed"),
+    )
+    of_days = [
+        named(n=F.lit(n), visits=F.col(f"visits_{n}"), first_visit_ts=F.col(f"first_{n}"))
+        for n in days
+    ]
+    weeks = periods.where(F.isnotnull("diagnosed")).select("*", stacked(of_days))
+    weeks = weeks.withColumn("diagnosis_date", F.date_from_unix_date(F.col("start") + F.col("n")))
+    codes = matching_names(
+        {code: F.getbit("diagnosed", F.col("n") + no) == 1 for code, no in first_bits.items()}
     )
-    codes = matching_names({code: F.col(flag) for flag, code in PRIORITY_CONDITIONS.items()})
     key = ["member_id", "icd_code", "diagnosis_date"]
     follow_ups = weeks.withColumn("icd_code", codes).select(*key, "visits", "first_visit_ts")
     return follow_totals(follow_ups, key, folder, poll_interval)
@@ -126,3 +144,7 @@ def stream_lapse_alerts(
 
 def _timed(log: DataFrame) -> DataFrame:
     return log.dropna(subset=["member_id", "event_ts"])
+
+
+def _period_start(day: Column) -> Column:
+    return day - F.pmod(day, F.lit(FOLLOW_UP_DAYS))
