@@ -15,7 +15,7 @@ from staymark.sources.tables import read_table
 from staymark.sources.workspace import output_folder
 from staymark.streaming.runner import applied, follow_totals, is_due, read_stream, run_stream
 from staymark.streaming.sessions import BrowsingSessions
-from staymark.streaming.tallies import add_tallies, merge_tallies
+from staymark.streaming.tallies import add_tallies, by_member, merge_tallies
 
 FOLLOW_UP_DAYS = 7
 
@@ -49,7 +49,7 @@ def stream_daily_engagement(
     def recount_touched_days(batch: DataFrame, batch_id: int) -> None:
         if is_due(table, batch_id):
             arrived = add_tallies(days, batch, batch_id)
-            touched = merge_tallies(restricted(days.read(), "event_date", arrived))
+            touched = merge_tallies(by_member(restricted(days.read(), "event_date", arrived)))
             table.upsert(by_group(touched), ["event_date"], applied(batch_id))
 
     dated = with_member(events).withColumn("event_date", event_date())

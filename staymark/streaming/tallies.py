@@ -5,6 +5,8 @@ late rows. Spark's state store hands a job only the keys that changed, so where
 matter too, each micro-batch appends its tallies to a plain Parquet table.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,18 @@ from staymark.sources.stored import AppendedTable
 from staymark.sources.workspace import materialize
 from staymark.streaming.runner import applied, is_due
 
+TALLIES_PER_TASK = 500_000
+
+
+def by_member(tallies: DataFrame) -> DataFrame:
+    """Stored tallies in as many partitions as their number needs, each member's in one.
+
+    Merging them, joining them by member and counting members then need no further shuffle.
+    """
+    cores = tallies.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(tallies.count() / TALLIES_PER_TASK))
+    return tallies.repartition(tasks, "member_id")
+
 
 def merge_tallies(tallies: DataFrame) -> DataFrame:
     """Add up the tallies that describe the same thing."""
