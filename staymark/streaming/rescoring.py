@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from staymark.functions.times import as_timestamp
 from staymark.models.churn_model import ChurnModel, probability
 from staymark.operators import activity
-from staymark.operators.digests import digest_tallies, log_events
+from staymark.operators.digests import digest_tallies, log_events, log_rows
 from staymark.operators.features import digest_features, to_vectors
 from staymark.operators.frames import lookup, quoted_columns
 from staymark.plans.training import store_default_model
@@ -43,7 +43,7 @@ def stream_member_rescoring(
     roster = bundle.churn_labels.drop("churn")
     rescorer = Rescorer(spark, folder, model, roster, window_end)
     logs = [read_stream(spark, data_dir, f"test_{name}") for name in bundle.logs]
-    run_stream(activity.with_member(log_events(*logs)), rescorer, folder, poll_interval)
+    run_stream(activity.with_member(log_events(log_rows(*logs))), rescorer, folder, poll_interval)
 
     from_batch = model.score(bundle, as_timestamp(F.lit(window_end))).select(
         "member_id", F.col("churn_probability").alias("batch_probability")
