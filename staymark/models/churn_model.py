@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from staymark.models.forest import Booster, Cells
 from staymark.models.settings import TreeSettings
 from staymark.models.storage import read_boosters, tree_table
+from staymark.operators.digests import Digest
 from staymark.operators.features import feature_vectors
 from staymark.operators.metrics import DEFAULT_THRESHOLD
 from staymark.operators.vocabulary import Vocabulary
@@ -53,9 +54,11 @@ class ChurnModel:
         """Whether any label columns are among its inputs."""
         return bool(self.vocabulary.label_inputs)
 
-    def score(self, bundle: Bundle, end: Column | None = None) -> DataFrame:
+    def score(
+        self, bundle: Bundle, end: Column | None = None, digest: Digest | None = None
+    ) -> DataFrame:
         """Each label row with its ``churn_probability``, as of ``end`` or the bundle's own end."""
-        vectors = feature_vectors(bundle, self.vocabulary, end)
+        vectors = feature_vectors(bundle, self.vocabulary, end, digest)
         return vectors.withColumn("churn_probability", probability(self.booster)).drop("features")
 
     def save(self, spark: SparkSession, path: str) -> None:

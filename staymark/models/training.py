@@ -15,6 +15,7 @@ from staymark.models.folds import ClassCounts, assign_folds
 from staymark.models.forest import Booster, Cells
 from staymark.models.growth import PATIENCE, Fit, Growth
 from staymark.models.settings import SEED, TreeSettings
+from staymark.operators.digests import Digest
 from staymark.operators.features import learn_features, to_vectors
 from staymark.operators.metrics import DEFAULT_THRESHOLD
 from staymark.operators.ranking import best_cutoffs, precision_curve
@@ -42,13 +43,15 @@ class TrainingSet:
         folds: int | None = None,
         seed: int = SEED,
         label_inputs: Sequence[str] = (),
+        digest: Digest | None = None,
     ) -> Self:
         """Prepare a bundle, with a stratified ``fold`` column if ``folds`` is given."""
         used = {"member_id", *LABEL_VALUES, *label_inputs}
         labels = bundle.churn_labels.drop(*set(bundle.churn_labels.columns) - used)
         if folds is not None:
             labels = assign_folds(labels, folds, seed)
-        members, vocabulary = learn_features(replace(bundle, churn_labels=labels), label_inputs)
+        labelled = replace(bundle, churn_labels=labels)
+        members, vocabulary = learn_features(labelled, label_inputs, digest)
         return cls(materialize(to_vectors(members, vocabulary)), vocabulary)
 
     def checksum(self) -> int | None:

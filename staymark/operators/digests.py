@@ -10,7 +10,7 @@ tells which accounts are busy; theirs shuffle on member and term, and so spread
 """
 
 import math
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from staymark.functions.times import as_timestamp, event_date
 from staymark.operators.frames import named, union_all
 from staymark.operators.terms import CHAPTER, CODE, TOPIC
 from staymark.sources.tables import Bundle
+from staymark.sources.workspace import materialize
 
 APP_DAY = "app_day"
 WEB_DAY = "web_day"
@@ -38,6 +39,25 @@ MAX_BUSY_ACCOUNTS = 10_000
 MAX_EQUAL_ROWS = 2_000_000
 
 
+class Digest(NamedTuple):
+    """The stored digest of a bundle's logs, which serves any cohort and any vocabulary.
+
+    Attributes:
+        rows: The result of ``digest_logs``.
+        terms: Each ``kind`` and ``term``, with its ``last_ts`` and any one known ``member_id``.
+    """
+
+    rows: DataFrame
+    terms: DataFrame
+
+    @classmethod
+    def of(cls, bundle: Bundle) -> Self:
+        """Digest the logs and store the result."""
+        rows = materialize(digest_logs(bundle))
+        latest = [F.max(name).alias(name) for name in ("member_id", "last_ts")]
+        return cls(rows, materialize(rows.groupBy("kind", "term").agg(*latest)))
+
+
 class _Volume(NamedTuple):
     """Estimates: the rows of the logs, the busiest accounts, and the most events in one tally."""
 

@@ -20,38 +20,39 @@ from staymark.operators.activity import (
     label_names,
     with_member,
 )
-from staymark.operators.digests import activity_summary, digest_logs, latest_time
+from staymark.operators.digests import Digest, activity_summary, digest_logs, latest_time
 from staymark.operators.frames import lookup
 from staymark.operators.terms import CODE, TOPIC
 from staymark.operators.vocabulary import Vocabulary
 from staymark.sources.tables import Bundle
-from staymark.sources.workspace import materialize
 
 
 def learn_features(
-    bundle: Bundle, label_inputs: Sequence[str] = ()
+    bundle: Bundle, label_inputs: Sequence[str] = (), digest: Digest | None = None
 ) -> tuple[DataFrame, Vocabulary]:
     """The ``member_features`` of a training bundle and its vocabulary, from one scan of the logs.
 
     Treated and unlabelled members add to the vocabulary too. ``label_inputs`` names numeric label
-    columns that models may use beside the log features.
+    columns that models may use beside the log features. ``digest`` is the logs', if already stored.
     """
     fields = bundle.churn_labels.schema
     numeric = [field.name for field in fields if isinstance(field.dataType, NumericType)]
     if unusable := [name for name in label_inputs if name not in numeric]:
         raise ValueError(f"the labels have no numeric columns {unusable}")
-    digest = materialize(digest_logs(bundle))
-    vocabulary = Vocabulary.learn(with_member(digest)).with_label_inputs(label_inputs)
-    return digest_features(bundle.churn_labels, digest, vocabulary, latest_time(digest)), vocabulary
+    rows, terms = digest or Digest.of(bundle)
+    vocabulary = Vocabulary.learn(with_member(terms)).with_label_inputs(label_inputs)
+    return digest_features(bundle.churn_labels, rows, vocabulary, latest_time(terms)), vocabulary
 
 
-def member_features(bundle: Bundle, vocabulary: Vocabulary, end: Column | None = None) -> DataFrame:
+def member_features(
+    bundle: Bundle, vocabulary: Vocabulary, end: Column | None = None, digest: Digest | None = None
+) -> DataFrame:
     """Each label row with the activity features as columns and the term features as a map."""
-    digest = digest_logs(bundle)
     if end is None:
-        digest = materialize(digest)
-        end = latest_time(digest)
-    return digest_features(bundle.churn_labels, digest, vocabulary, end)
+        digest = digest or Digest.of(bundle)
+        end = latest_time(digest.terms)
+    rows = digest.rows if digest else digest_logs(bundle)
+    return digest_features(bundle.churn_labels, rows, vocabulary, end)
 
 
 def digest_features(
@@ -119,9 +120,11 @@ def to_vectors(members: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return folded.drop(*ACTIVITY_FEATURES, LABEL_ROW)
 
 
-def feature_vectors(bundle: Bundle, vocabulary: Vocabulary, end: Column | None = None) -> DataFrame:
+def feature_vectors(
+    bundle: Bundle, vocabulary: Vocabulary, end: Column | None = None, digest: Digest | None = None
+) -> DataFrame:
     """Each label row, target included, with its complete model input as ``features``."""
-    return to_vectors(member_features(bundle, vocabulary, end), vocabulary)
+    return to_vectors(member_features(bundle, vocabulary, end, digest), vocabulary)
 
 
 def to_wide(members: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -1,5 +1,8 @@
 """Jobs that fit models beside the main one: baselines, segments and the effect of outreach."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +20,7 @@ from staymark.models.segments import segment_profiles, topic_profiles
 from staymark.models.settings import SEED, TREES, TreeSettings
 from staymark.models.training import TrainingSet
 from staymark.operators import activity, terms
+from staymark.operators.digests import Digest
 from staymark.operators.features import member_features, model_input
 from staymark.operators.frames import concurrently, union_all
 from staymark.operators.policies import policy_effects
@@ -100,13 +104,24 @@ def outreach_uplift_scores(spark: SparkSession, data_dir: str, trees: int = TREE
     feature, and scores each member both ways. The estimate is causal only as far as the features
     explain who was contacted.
     """
-    training = TrainingSet.of(read_bundle(spark, data_dir, TRAIN), label_inputs=["outreach"])
+    bundles = read_bundle(spark, data_dir, TRAIN), read_scoring_bundle(spark, data_dir)
+    return _uplift_scores(*bundles, *_digests(spark, bundles), trees)
+
+
+def _digests(spark: SparkSession, bundles: Sequence[Bundle]) -> list[Digest]:
+    return concurrently(spark, [partial(Digest.of, bundle) for bundle in bundles])
+
+
+def _uplift_scores(
+    learners: Bundle, scored: Bundle, of_learners: Digest, of_scored: Digest, trees: int
+) -> DataFrame:
+    training = TrainingSet.of(learners, label_inputs=["outreach"], digest=of_learners)
     booster = fit_booster(training.vectors, Fit(TreeSettings(trees=trees), balanced=False))
 
     def churn_chance(outreach: int) -> Column:
         return probability(booster, model_input(training.vocabulary, outreach=F.lit(outreach)))
 
-    chances = member_features(read_scoring_bundle(spark, data_dir), training.vocabulary).select(
+    chances = member_features(scored, training.vocabulary, digest=of_scored).select(
         "member_id",
         churn_chance(outreach=0).alias("untreated_probability"),
         churn_chance(outreach=1).alias("treated_probability"),
@@ -128,14 +143,15 @@ def outreach_policy_comparison(
     For each policy and list size, the weighted churn of the listed members who were contacted is
     held against that of those who were not. The rankings are written to ``policy_rankings``.
     """
-    bundle = read_scoring_bundle(spark, data_dir)
+    learners, bundle = read_bundle(spark, data_dir, TRAIN), read_scoring_bundle(spark, data_dir)
     members = _weighted_members(bundle).select("member_id", "weight", "outreach", "churn")
+    of_learners, of_scored = _digests(spark, [learners, bundle])
 
     def risks() -> DataFrame:
-        model = TrainingSet.of(read_training_bundle(spark, data_dir)).fit(TreeSettings(trees=trees))
-        return model.score(bundle)
+        training = TrainingSet.of(learners.untreated(), digest=of_learners)
+        return training.fit(TreeSettings(trees=trees)).score(bundle, digest=of_scored)
 
-    fits = [risks, lambda: outreach_uplift_scores(spark, data_dir, trees)]
+    fits = [risks, lambda: _uplift_scores(learners, bundle, of_learners, of_scored, trees)]
     risk, uplift = concurrently(spark, fits)
     policies = {
         "current": read_table(spark, data_dir, "member_scores"),
