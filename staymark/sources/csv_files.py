@@ -9,6 +9,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from staymark.functions.csv_fields import cast_or_fail, null_if_missing
 from staymark.operators.frames import quoted, union_all
 from staymark.operators.running import with_position
+from staymark.sources.csv_pieces import bounded_files
 from staymark.sources.schemas import BUNDLE_SCHEMAS, SCHEMAS, csv_name
 
 # What has to be written for a value to count as a number; Spark's casts also take 12D or 0x1p3.
@@ -33,11 +34,12 @@ def read_csv(
     follow the declared ones: as numbers if all their values are, and otherwise as text. The files
     of a folder must all have the same header, or else the job fails.
 
-    A quoted field may hold line breaks, so a task has to read a file from its start. If none does,
-    turn ``multi_line`` off, and a large file is split between tasks.
+    A quoted field may hold line breaks, so a large file is first copied in pieces for many tasks.
+    If none does, turn ``multi_line`` off, and it is split between them without a copy.
     """
     reader = spark.read.options(columnPruning=False, multiLine=multi_line, mode="FAILFAST")
-    text = reader.csv(path, header=True, escape='"', enforceSchema=False)
+    files = bounded_files(spark, path) if multi_line else path
+    text = reader.csv(files, header=True, escape='"', enforceSchema=False)
     if "event_ts" in schema.names:
         text = text.withColumnRenamed("timestamp", "event_ts")
     absent = [name for name in schema.names if name not in text.columns]

@@ -61,6 +61,14 @@ class Folder:
         finally:
             stream.close()
 
+    def first_bytes(self, name: str, count: int) -> bytes:
+        """The beginning of a file of any size."""
+        stream = self._file_system.open(self._entry(name))
+        try:
+            return bytes(stream.readNBytes(count))
+        finally:
+            stream.close()
+
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that readers see either whole or not at all."""
         draft = self._entry(f"{name}.{uuid4().hex}.draft")
