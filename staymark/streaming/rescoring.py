@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from staymark.functions.times import as_timestamp
 from staymark.models.churn_model import ChurnModel, probability
 from staymark.operators import activity
-from staymark.operators.digests import digest_tallies, log_events, log_rows
+from staymark.operators.digests import digest_tallies, log_rows, tally_logs
 from staymark.operators.features import digest_features, to_vectors
 from staymark.operators.frames import lookup, quoted_columns
 from staymark.plans.training import store_default_model
@@ -43,7 +43,7 @@ def stream_member_rescoring(
     roster = bundle.churn_labels.drop("churn")
     rescorer = Rescorer(spark, folder, model, roster, window_end)
     logs = [read_stream(spark, data_dir, f"test_{name}") for name in bundle.logs]
-    run_stream(activity.with_member(log_events(log_rows(*logs))), rescorer, folder, poll_interval)
+    run_stream(activity.with_member(log_rows(*logs)), rescorer, folder, poll_interval)
 
     from_batch = model.score(bundle, as_timestamp(F.lit(window_end))).select(
         "member_id", F.col("churn_probability").alias("batch_probability")
@@ -77,10 +77,10 @@ class Rescorer:
             scores = self._scores(roster, self._tallies_of(roster))
             self.current.replace(scores, {**self.current.notes, "basis": self._basis})
 
-    def __call__(self, events: DataFrame, batch_id: int) -> None:
+    def __call__(self, rows: DataFrame, batch_id: int) -> None:
         if not is_due(self.current, batch_id):
             return
-        members, tallies = self._roster, add_tallies(self._tallies, events, batch_id)
+        members, tallies = self._roster, add_tallies(self._tallies, rows, batch_id, tally_logs)
         if self.current.exists:
             members = members.join(tallies.select("member_id").distinct(), "member_id")
             tallies = self._tallies_of(members)
@@ -96,7 +96,7 @@ class Rescorer:
     def _scores(self, members: DataFrame, tallies: DataFrame) -> DataFrame:
         vocabulary, end = self._vocabulary, as_timestamp(F.lit(self._basis["window_end"]))
         features = digest_features(members, digest_tallies(tallies), vocabulary, end)
-        log_rows = sum(F.col(name) for name in activity.ROW_COUNTS.values())
-        complete = features.withColumn("activity_rows", log_rows)
+        row_count = sum(F.col(name) for name in activity.ROW_COUNTS.values())
+        complete = features.withColumn("activity_rows", row_count)
         score = probability(self._model.booster).alias("churn_probability")
         return to_vectors(complete, vocabulary).select("member_id", "activity_rows", score)

@@ -6,6 +6,7 @@ matter too, each micro-batch appends its tallies to a plain Parquet table.
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,9 +38,14 @@ def merge_tallies(tallies: DataFrame) -> DataFrame:
     )
 
 
-def add_tallies(table: AppendedTable, events: DataFrame, batch_id: int) -> DataFrame:
-    """Append a micro-batch's tallies to ``table``, once, and return them."""
-    arrived = materialize(tally(events))
+def add_tallies(
+    table: AppendedTable,
+    events: DataFrame,
+    batch_id: int,
+    count: Callable[[DataFrame], DataFrame] = tally,
+) -> DataFrame:
+    """Append a micro-batch's tallies, as ``count`` makes them, to ``table`` once; return them."""
+    arrived = materialize(count(events))
     if is_due(table, batch_id):
         table.append(arrived, applied(batch_id))
     return arrived
