@@ -109,7 +109,7 @@ def outreach_uplift_scores(spark: SparkSession, data_dir: str, trees: int = TREE
 
 
 def _digests(spark: SparkSession, bundles: Sequence[Bundle]) -> list[Digest]:
-    return concurrently(spark, [partial(Digest.of, bundle) for bundle in bundles])
+    return concurrently(spark, [partial(Digest.packed, bundle) for bundle in bundles])
 
 
 def _uplift_scores(
