@@ -13,12 +13,13 @@ from staymark.ml.search import Search
 from staymark.models.boosting import fit_booster
 from staymark.models.churn_model import probability
 from staymark.models.folds import FOLDS
+from staymark.models.forest import Booster
 from staymark.models.growth import Fit
 from staymark.models.linear import fit_logistic
 from staymark.models.page_text import text_churn_scores
 from staymark.models.segments import segment_profiles, topic_profiles
 from staymark.models.settings import SEED, TREES, TreeSettings
-from staymark.models.training import TrainingSet
+from staymark.models.training import TrainingSet, fit_beside_digest
 from staymark.operators import activity, terms
 from staymark.operators.digests import Digest
 from staymark.operators.features import member_features, model_input
@@ -104,20 +105,23 @@ def outreach_uplift_scores(spark: SparkSession, data_dir: str, trees: int = TREE
     feature, and scores each member both ways. The estimate is causal only as far as the features
     explain who was contacted.
     """
-    bundles = read_bundle(spark, data_dir, TRAIN), read_scoring_bundle(spark, data_dir)
-    return _uplift_scores(*bundles, *_digests(spark, bundles), trees)
+    training = TrainingSet.of(read_bundle(spark, data_dir, TRAIN), label_inputs=["outreach"])
+    scored = read_scoring_bundle(spark, data_dir)
+    booster, of_scored = fit_beside_digest(partial(_unweighted_fit, training, trees), scored)
+    return _uplift_scores(training, booster, scored, of_scored)
 
 
 def _digests(spark: SparkSession, bundles: Sequence[Bundle]) -> list[Digest]:
     return concurrently(spark, [partial(Digest.packed, bundle) for bundle in bundles])
 
 
+def _unweighted_fit(training: TrainingSet, trees: int) -> Booster:
+    return fit_booster(training.vectors, Fit(TreeSettings(trees=trees), balanced=False))
+
+
 def _uplift_scores(
-    learners: Bundle, scored: Bundle, of_learners: Digest, of_scored: Digest, trees: int
+    training: TrainingSet, booster: Booster, scored: Bundle, of_scored: Digest
 ) -> DataFrame:
-    training = TrainingSet.of(learners, label_inputs=["outreach"], digest=of_learners)
-    booster = fit_booster(training.vectors, Fit(TreeSettings(trees=trees), balanced=False))
-
     def churn_chance(outreach: int) -> Column:
         return probability(booster, model_input(training.vocabulary, outreach=F.lit(outreach)))
 
@@ -151,8 +155,11 @@ def outreach_policy_comparison(
         training = TrainingSet.of(learners.untreated(), digest=of_learners)
         return training.fit(TreeSettings(trees=trees)).score(bundle, digest=of_scored)
 
-    fits = [risks, lambda: _uplift_scores(learners, bundle, of_learners, of_scored, trees)]
-    risk, uplift = concurrently(spark, fits)
+    def uplifts() -> DataFrame:
+        training = TrainingSet.of(learners, label_inputs=["outreach"], digest=of_learners)
+        return _uplift_scores(training, _unweighted_fit(training, trees), bundle, of_scored)
+
+    risk, uplift = concurrently(spark, [risks, uplifts])
     policies = {
         "current": read_table(spark, data_dir, "member_scores"),
         "risk": risk.select("member_id", "churn_probability"),

@@ -7,7 +7,7 @@ import pytest
 
 from staymark.models.training import TrainingSet
 from staymark.operators.digests import Digest
-from staymark.plans import explanations
+from staymark.plans import explanations, insights
 
 
 class Met(Exception):
@@ -38,3 +38,9 @@ def test_risk_reasons_digest_while_they_fit(spark, empty_dir, prepared, meet):
     prepared.fit_with_threshold = meet
     with pytest.raises(Met):
         explanations.member_risk_reasons(spark, empty_dir)
+
+
+def test_uplift_scores_digest_while_they_fit(spark, empty_dir, prepared, meet, monkeypatch):
+    monkeypatch.setattr(insights, "fit_booster", meet)
+    with pytest.raises(Met):
+        insights.outreach_uplift_scores(spark, empty_dir)
