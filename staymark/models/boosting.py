@@ -53,7 +53,7 @@ MAX_HISTOGRAM_CELLS = 8_000_000
 MERGE_FAN_IN = 64
 # Partial histograms are collected instead of shuffled, if they have at most this share of a task's
 # cells. Merged ones are kept for the next level up to the second share.
-COLLECTED_SHARE = 1 / 32
+COLLECTED_SHARE = 1 / 4
 KEPT_SHARE = 1 / 8
 # Tasks replay a fit's latest trees until that is this much work for one of them, and they are at
 # least so many; then the margins are cached anew.

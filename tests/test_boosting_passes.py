@@ -42,3 +42,10 @@ def test_passes_plan_no_query_and_survive_the_loss_of_their_blocks(table, monkey
 )
 def test_a_sweep_divides_its_fits_before_shards_get_small(members, fits, grid):
     assert boosting.task_grid(members, fits, cores=12) == grid
+
+
+def test_ten_folds_of_a_moderate_vocabulary_need_no_shuffle(table, monkeypatch):
+    monkeypatch.setattr(boosting, "MIN_SHARDS", 8)
+    monkeypatch.delattr(boosting._TrainingTable, "_gather_by_fit")
+    growths = boosting.boost(table, [Fit(TreeSettings(trees=1), seed) for seed in range(10)])
+    assert [growth.finished_trees for growth in growths] == [1] * 10
