@@ -44,3 +44,9 @@ def test_uplift_scores_digest_while_they_fit(spark, empty_dir, prepared, meet, m
     monkeypatch.setattr(insights, "fit_booster", meet)
     with pytest.raises(Met):
         insights.outreach_uplift_scores(spark, empty_dir)
+
+
+def test_the_ablation_digests_while_it_fits(spark, empty_dir, prepared, meet, monkeypatch):
+    monkeypatch.setattr(explanations, "boost", meet)
+    with pytest.raises(Met):
+        explanations.feature_block_ablation(spark, empty_dir)
