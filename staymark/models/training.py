@@ -50,10 +50,14 @@ class TrainingSet:
         """Prepare a bundle, with a stratified ``fold`` column if ``folds`` is given."""
         used = {"member_id", *LABEL_VALUES, *label_inputs}
         labels = bundle.churn_labels.drop(*set(bundle.churn_labels.columns) - used)
-        if folds is not None:
-            labels = assign_folds(labels, folds, seed)
-        labelled = replace(bundle, churn_labels=labels)
-        digest = digest or Digest.packed(bundle)
+        dealt, digest = concurrently(
+            labels.sparkSession,
+            [
+                lambda: labels if folds is None else assign_folds(labels, folds, seed),
+                lambda: digest or Digest.packed(bundle),
+            ],
+        )
+        labelled = replace(bundle, churn_labels=dealt)
         members, vocabulary = learn_features(labelled, label_inputs, digest)
         return cls(materialize(to_vectors(members, vocabulary)), vocabulary)
 

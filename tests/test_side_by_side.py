@@ -5,9 +5,11 @@ from unittest.mock import MagicMock
 
 import pytest
 
+from staymark.models import training as training_sets
 from staymark.models.training import TrainingSet
 from staymark.operators.digests import Digest
 from staymark.plans import explanations, insights
+from staymark.sources.tables import read_training_bundle
 
 
 class Met(Exception):
@@ -50,3 +52,10 @@ def test_the_ablation_digests_while_it_fits(spark, empty_dir, prepared, meet, mo
     monkeypatch.setattr(explanations, "boost", meet)
     with pytest.raises(Met):
         explanations.feature_block_ablation(spark, empty_dir)
+
+
+def test_folds_are_dealt_while_the_logs_are_digested(spark, empty_dir, meet, monkeypatch):
+    monkeypatch.setattr(Digest, "packed", meet)
+    monkeypatch.setattr(training_sets, "assign_folds", meet)
+    with pytest.raises(Met):
+        TrainingSet.of(read_training_bundle(spark, empty_dir), folds=2)
