@@ -79,11 +79,11 @@ class Digest(NamedTuple):
 
 
 class _Volume(NamedTuple):
-    """Estimates: the tasks that the logs need, the busiest accounts, and the largest tally."""
+    """Estimates: the tasks that the logs need, the busiest accounts, and the most rows of one."""
 
     tasks: int
     busy: list[int | None]
-    most_equal: float
+    most_rows: float
 
     @property
     def is_busy(self) -> Column:
@@ -134,7 +134,9 @@ def tally_logs(rows: DataFrame) -> DataFrame:
     a single term too often for one task, all events are combined map-side instead.
     """
     volume = _sampled_volume(rows)
-    if len(volume.busy) > MAX_BUSY_ACCOUNTS or volume.most_equal > MAX_EQUAL_ROWS:
+    if len(volume.busy) > MAX_BUSY_ACCOUNTS or (
+        volume.most_rows > MAX_EQUAL_ROWS and _most_equal(rows) > MAX_EQUAL_ROWS
+    ):
         return tally(log_events(rows))
     spread = F.when(volume.is_busy, F.hash(_term())).otherwise(0)
     placed = _visits_split(rows, volume.is_busy).withColumn("spread", spread)
@@ -241,14 +243,18 @@ def _sampled_share() -> float:
 
 def _sampled_volume(rows: DataFrame) -> _Volume:
     share, cores = _sampled_share(), rows.sparkSession.sparkContext.defaultParallelism
-    accounts = tally(log_events(rows.sample(share, seed=0))).groupBy("member_id").agg(
-        (sum_where(~F.col("kind").isin(PAGE, TITLE), "events") / share).alias("rows"),
-        (F.max("events") / share).alias("most_equal"),
-    )
+    sample = rows.select("member_id").sample(share, seed=0)
+    accounts = sample.groupBy("member_id").agg((F.count("*") / share).alias("rows"))
     # All other accounts are added up under null.
     account = F.when(F.col("rows") > BUSY_ROWS, F.col("member_id")).alias("account")
-    volumes = accounts.groupBy(account).agg(F.sum("rows"), F.max("most_equal"))
+    volumes = accounts.groupBy(account).agg(F.sum("rows"), F.max("rows"))
     found = volumes.limit(MAX_BUSY_ACCOUNTS + 1).collect()
-    busy, sizes, most_equal = zip(*found or [(None, 0, 0)], strict=True)
+    busy, sizes, most_rows = zip(*found or [(None, 0, 0)], strict=True)
     waves = max(math.ceil(sum(sizes) / LOG_ROWS_PER_TASK / cores), 1)
-    return _Volume(cores * waves, list(busy), max(most_equal))
+    return _Volume(cores * waves, list(busy), max(most_rows))
+
+
+def _most_equal(rows: DataFrame) -> float:
+    """An estimate of the most events in one tally."""
+    tallies = tally(log_events(rows.sample(_sampled_share(), seed=0)))
+    return (tallies.agg(F.max("events")).first()[0] or 0) / _sampled_share()

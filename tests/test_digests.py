@@ -37,3 +37,8 @@ def test_only_busy_accounts_are_tallied_in_several_tasks(rows, cluster_like):
 def test_extreme_accounts_are_combined_before_the_shuffle(rows, monkeypatch, bound):
     monkeypatch.setattr(digests, bound, 1)
     assert digests.tally_logs(rows).sameSemantics(digests.tally(digests.log_events(rows)))
+
+
+def test_finding_busy_accounts_reads_no_texts(rows):
+    unreadable = rows.withColumn("text", F.raise_error(F.lit("read")).cast("string"))
+    assert set(digests._sampled_volume(unreadable).busy) == {BUSY, None}
