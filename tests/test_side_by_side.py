@@ -8,7 +8,7 @@ import pytest
 from staymark.models import training as training_sets
 from staymark.models.training import TrainingSet
 from staymark.operators.digests import Digest
-from staymark.plans import explanations, insights
+from staymark.plans import explanations, insights, training
 from staymark.sources.tables import read_training_bundle
 
 
@@ -59,3 +59,10 @@ def test_folds_are_dealt_while_the_logs_are_digested(spark, empty_dir, meet, mon
     monkeypatch.setattr(training_sets, "assign_folds", meet)
     with pytest.raises(Met):
         TrainingSet.of(read_training_bundle(spark, empty_dir), folds=2)
+
+
+def test_the_winner_is_found_while_the_features_are_built(spark, empty_dir, meet, monkeypatch):
+    monkeypatch.setattr(TrainingSet, "of", meet)
+    monkeypatch.setattr(training, "_given_sweep", meet)
+    with pytest.raises(Met):
+        training.train_final_model(spark, empty_dir)
