@@ -148,14 +148,16 @@ class Forest(NamedTuple):
         decisions, expected = Decisions(cells, [self.splits]), self._expected_values()
         features = np.unique(self.feature)
         credited = np.searchsorted(features, self.feature)
-        member = np.arange(cells.members)
+        row_start = np.arange(cells.members) * len(features)
         parts = np.zeros((cells.members, len(features)))
         for tree, splits in enumerate(self.splits):
-            node = decisions.leaves(splits) + len(splits)
+            # The way up is worked out once per leaf, and members look it up.
+            leaf, node = decisions.leaves(splits), np.arange(len(splits) + 1) + len(splits)
             for _ in range(len(splits).bit_length()):
                 parent = (node - 1) // 2
                 change = expected[tree, node] - expected[tree, parent]
-                parts[member, credited[tree, parent]] += change
+                places = row_start + credited[tree, parent].take(leaf)
+                np.add.at(parts.ravel(), places, change.take(leaf))
                 node = parent
         return features, parts
 
