@@ -51,9 +51,11 @@ MAX_MEMBERS_PER_SHARD = 1_000_000
 MAX_HISTOGRAM_CELLS = 8_000_000
 # No task adds up more than this many partial histograms of a fit.
 MERGE_FAN_IN = 64
-# Partial histograms are collected instead of shuffled, if they have at most this share of a task's
-# cells. Merged ones are kept for the next level up to the second share.
+# Partial histograms are collected instead of shuffled, if all fits' have at most this share of a
+# task's cells and no one fit's more than the second. Merged ones are kept for the next level up to
+# the third share.
 COLLECTED_SHARE = 1 / 4
+COLLECTED_SHARE_PER_FIT = 1 / 32
 KEPT_SHARE = 1 / 8
 # Tasks replay a fit's latest trees until that is this much work for one of them, and they are at
 # least so many; then the margins are cached anew.
@@ -181,8 +183,9 @@ class _TrainingTable:
         """Run a pass, and give its rows of ``SPLITS_SCHEMA``."""
         sums = self._blocks.mapPartitions(self._task("sum_gradients", steps))
         sent = {fit_no: step.without_trees().plain() for fit_no, step in steps.items()}
-        nodes = self._shards * sum(step.summed_nodes for step in steps.values())
-        is_small = nodes * len(self._bins.feature) <= MAX_HISTOGRAM_CELLS * COLLECTED_SHARE
+        per_node = self._shards * len(self._bins.feature) / MAX_HISTOGRAM_CELLS
+        shares = [step.summed_nodes * per_node for step in steps.values()]
+        is_small = sum(shares) <= COLLECTED_SHARE and max(shares) <= COLLECTED_SHARE_PER_FIT
         if is_small and self._shards <= MERGE_FAN_IN:
             chosen = self._worker.choose_splits(sums.collect(), sent, self._above)
             return [tuple(row.values()) for batch in chosen for row in batch.to_pylist()]
