@@ -49,3 +49,17 @@ def test_ten_folds_of_a_moderate_vocabulary_need_no_shuffle(table, monkeypatch):
     monkeypatch.delattr(boosting._TrainingTable, "_gather_by_fit")
     growths = boosting.boost(table, [Fit(TreeSettings(trees=1), seed) for seed in range(10)])
     assert [growth.finished_trees for growth in growths] == [1] * 10
+
+
+def test_margins_are_cached_once_replaying_has_added_up(table, monkeypatch):
+    fits, replayed = [Fit(TreeSettings(trees=9, max_depth=2))], []
+    undisturbed, splits = boosting.boost(table, fits), boosting._TrainingTable._splits
+
+    def counted(training_table, steps):
+        replayed.append(steps[0].finished.size)
+        return splits(training_table, steps)
+
+    monkeypatch.setattr(boosting._TrainingTable, "_splits", counted)
+    monkeypatch.setattr(boosting, "REPLAYED_MEMBERS_TIMES_TREES", 3_000)
+    assert_same_fits(boosting.boost(table, fits), undisturbed)
+    assert max(replayed) == 3

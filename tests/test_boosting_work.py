@@ -77,6 +77,16 @@ def test_only_the_drawn_members_of_lighter_children_are_summed(members, rows_rea
     assert sum(rows_read) < everyone * 5 / 8
 
 
+def test_a_stored_block_is_read_without_a_copy(members):
+    step = Growth(Fit(), ClassCounts(Counter({(0, 0): 1, (0, 1): 1}))).step()
+    stored = list(histograms.Passes(BINS, 10**6).store_margins([members], {0: step.plain()}))
+    [(block, _, _)] = histograms._stored(stored, {0: step}, BINS)
+    np.testing.assert_equal(tuple(block), tuple(Block.of(members, BINS.feature)[0]))
+    content = np.frombuffer(stored[0]["content"].buffers()[2], np.uint8)
+    for array in (block.lottery, block.holders, *block.tables, *block.columns.values()):
+        assert array.flags.aligned and np.shares_memory(array, content)
+
+
 def test_cached_margins_and_collected_sums_change_no_bit(spark, monkeypatch):
     draws = [F.pmod(F.xxhash64("id", F.lit(size)), F.lit(size)) for size in (9, 50, 90)]
     table = spark.range(900).select(
